@@ -1,0 +1,110 @@
+"""A Parquet table that takes appends and upserts exactly once.
+
+Each change is a labelled folder of new or changed rows, so its cost follows the change and not
+the table. Committing a label again does nothing, which makes reruns and replayed stream batches
+safe, and a change that stops half way is invisible to readers.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from reelrank.session import broadcast_if_small, materialize
+from reelrank.sources.files import list_published, publishing, require_plain_name
+
+# The label of a table's first contents.
+INITIAL = "initial"
+
+_PREFIX = "commit="
+_FULL, _CHANGE = "full", "change"
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """The table at `path`. With `keys` a later row replaces an earlier one; without, rows add up.
+
+    Expects one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+
+    def _commits(self) -> dict[str, str]:
+        """Folder names, `commit=NUMBER-KIND-LABEL`, by label and oldest first."""
+        folders = list_published(self.spark, self.path, _PREFIX)
+        return {folder.split("-", 2)[2]: folder for folder in folders}
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, commit string"
+        empty = self.spark.createDataFrame([], schema).limit(0)
+        if not folders:
+            return empty
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(empty.columns)
+
+    def _write(self, label: str, rows: DataFrame, replaces_all: bool) -> None:
+        require_plain_name(label, "a commit label")
+        commits = self._commits()
+        if label in commits:
+            return
+        kind = _FULL if replaces_all or not commits else _CHANGE
+        folder = f"{self.path}/{_PREFIX}{len(commits):08d}-{kind}-{label}"
+        with publishing(self.spark, folder) as staging:
+            typed = rows.to(self._scan([]).drop("commit").schema)
+            typed.write.partitionBy(*self.partition_by).parquet(staging)
+
+    def labels(self) -> list[str]:
+        """The labels committed so far, oldest first."""
+        return list(self._commits())
+
+    def next_label(self, purpose: str) -> str:
+        """An unused label, for changes that are worked out from what the table lacks."""
+        return f"{purpose}-{len(self._commits())}"
+
+    def commit(self, label: str, rows: DataFrame) -> None:
+        """Add `rows`, one per key, unless `label` is committed already."""
+        self._write(label, rows, replaces_all=False)
+
+    def committed(self, *labels: str) -> DataFrame:
+        """The rows that were committed under `labels`."""
+        commits = self._commits()
+        return self._scan([commits[label] for label in labels]).drop("commit")
+
+    def read(self) -> DataFrame:
+        """The current rows. Only the changes are sorted; the bulk of the table is just scanned."""
+        folders = list(self._commits().values())
+        full = [place for place, name in enumerate(folders) if name.split("-")[1] == _FULL]
+        folders = folders[max(full, default=0) :]
+        if not self.keys or len(folders) < 2:
+            return self._scan(folders).drop("commit")
+        base, changes = self._scan(folders[:1]), self._scan(folders[1:])
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
+        latest = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        kept = base.join(changes, list(self.keys), "left_anti").select(base.columns)
+        return kept.unionByName(latest.drop("age")).drop("commit")
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with some row of `wanted` in all of that one's columns.
+
+        When `wanted` is small, the table is filtered as it is scanned and never shuffled.
+        """
+        return self.read().join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+
+    def beside(self, incoming: DataFrame) -> DataFrame:
+        """`incoming`, one row per key, with that key's current columns or nulls beside it."""
+        incoming, keys = materialize(incoming), list(self.keys)
+        return incoming.join(self.matching(incoming.select(keys)), keys, "left")
+
+    def missing(self, incoming: DataFrame) -> DataFrame:
+        """The rows of `incoming` that the table does not hold."""
+        incoming = materialize(incoming)
+        return incoming.join(self.matching(incoming), incoming.columns, "left_anti")
+
+    def compact(self) -> None:
+        """Fold all changes into one full copy, so that reads no longer merge them."""
+        self._write(self.next_label("compaction"), self.read(), replaces_all=True)
