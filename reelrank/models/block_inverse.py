@@ -1,0 +1,85 @@
+"""Inverting a symmetric positive definite matrix that is held as a table of square tiles.
+
+This is Gauss-Jordan elimination by blocks, in its symmetric form, the sweep operator. Only the
+tiles with row <= col exist, and no task needs more than three of them at a time.
+"""
+
+from math import isqrt
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.session import materialize
+
+TILE_SCHEMA = "row int, col int, cells binary"
+
+# A tile is updated as own - left @ right.T.
+_OWN, _LEFT, _RIGHT = "own", "left", "right"
+
+
+def tile_table(tiles: list[tuple[int, int, np.ndarray]]) -> pa.Table:
+    rows, cols, cells = zip(*tiles)
+    return pa.table(
+        {
+            "row": pa.array(rows, pa.int32()),
+            "col": pa.array(cols, pa.int32()),
+            "cells": [values.tobytes() for values in cells],
+        }
+    )
+
+
+def read_tiles(table: pa.Table | pa.RecordBatch) -> list[tuple[int, int, np.ndarray]]:
+    flat = [np.frombuffer(cells.as_buffer()) for cells in table["cells"]]
+    squares = [values.reshape(isqrt(len(values)), -1) for values in flat]
+    return list(zip(table["row"].to_pylist(), table["col"].to_pylist(), squares))
+
+
+def _divide_panel(panel: DataFrame, pivot: int, n_blocks: int) -> DataFrame:
+    """Sweep the pivot's own row and column, and give the two factors each block needs from it."""
+
+    def divide(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
+        block = key[0].as_py()
+        tiles = {(row, col): cells for row, col, cells in read_tiles(group)}
+        if block == pivot:
+            swept = tile_table([(pivot, pivot, -np.linalg.inv(tiles[pivot, pivot]))])
+            return swept.append_column("role", [[_OWN]])
+        right = tiles[block, pivot] if block < pivot else tiles[pivot, block].T
+        left = np.linalg.solve(tiles[pivot, pivot], right.T).T
+        own = (block, pivot, left) if block < pivot else (pivot, block, left.T)
+        swept = tile_table([own, (block, block, left), (block, block, right)])
+        return swept.append_column("role", [[_OWN, _LEFT, _RIGHT]])
+
+    row, col = F.col("row"), F.col("col")
+    everyone = F.sequence(F.lit(0), F.lit(n_blocks - 1))
+    blocks = F.when(row == col, everyone).otherwise(F.array(row + col - pivot))
+    grouped = panel.withColumn("block", F.explode(blocks)).repartitionById(n_blocks, "block")
+    return grouped.groupBy("block").applyInArrow(divide, f"{TILE_SCHEMA}, role string")
+
+
+def _update_tile(group: pa.Table) -> pa.Table:
+    parts = dict(zip(group["role"].to_pylist(), read_tiles(group)))
+    row, col, own = parts[_OWN]
+    return tile_table([(row, col, own - parts[_LEFT][2] @ parts[_RIGHT][2].T if _LEFT in parts else own)])
+
+
+def _sweep(tiles: DataFrame, pivot: int, n_blocks: int) -> DataFrame:
+    row, col, role = F.col("row"), F.col("col"), F.col("role")
+    in_panel = (row == pivot) | (col == pivot)
+    # A block's left factor travels along its row of tiles, its right factor up its column.
+    messages = (
+        _divide_panel(tiles.where(in_panel), pivot, n_blocks)
+        .withColumn("col", F.explode(F.sequence(col, F.when(role == _LEFT, n_blocks - 1).otherwise(col))))
+        .withColumn("row", F.explode(F.sequence(F.when(role == _RIGHT, 0).otherwise(row), row)))
+        .where((role == _OWN) | ~in_panel)
+    )
+    others = tiles.where(~in_panel).withColumn("role", F.lit(_OWN))
+    return others.unionByName(messages).groupBy("row", "col").applyInArrow(_update_tile, TILE_SCHEMA)
+
+
+def negated_inverse(tiles: DataFrame, n_blocks: int) -> DataFrame:
+    """The tiles of minus the inverse, which is what sweeping every block once leaves."""
+    for pivot in range(n_blocks):
+        tiles = _sweep(materialize(tiles), pivot, n_blocks)
+    return tiles

@@ -1,0 +1,229 @@
+"""Variational autoencoders of a user's 0/1 film vector, with a multinomial likelihood."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from math import log
+
+import numpy as np
+
+from reelrank.models.learned.gradients import (
+    Tensor,
+    exp,
+    gelu,
+    log_sum_exp,
+    relu,
+    sigmoid,
+    stack,
+    standardize,
+    tanh,
+)
+from reelrank.models.learned.network import (
+    Arrays,
+    Batch,
+    Films,
+    Network,
+    Weights,
+    dense,
+    dense_weights,
+    embedding,
+    layer_norm,
+    norm_weights,
+)
+
+
+def _unit_rows(watched: np.ndarray) -> np.ndarray:
+    return watched / np.sqrt(np.maximum(watched.sum(axis=1, keepdims=True), 1))
+
+
+def _training_only(w: Weights, wanted: Callable[[str], bool]) -> Weights:
+    """The same weights, with those whose name is not `wanted` cut off from the gradient."""
+    return {name: tensor if wanted(name) else Tensor(tensor.value) for name, tensor in w.items()}
+
+
+@dataclass(frozen=True)
+class VariationalAutoencoder(Network):
+    """Liang et al., "Variational Autoencoders for Collaborative Filtering" (2018).
+
+    Given `attributes`, the encoder also reads the attributes of the user's films.
+    """
+
+    hidden: int = 600
+    latent: int = 200
+    attribute_size: int = 32
+    dropout: float = 0.5
+    divergence_weight: float = 0.2
+    epochs: int = 8
+    passes: int = 2
+    batch_users: int = 128
+    learning_rate: float = 0.005
+
+    def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
+        return {
+            "token": embedding(rng, films.n_tokens, self.attribute_size),
+            "taste": embedding(rng, self.attribute_size, self.hidden),
+            **dense_weights(rng, "encode", films.n_rows, self.hidden),
+            **dense_weights(rng, "mean", self.hidden, self.latent),
+            **dense_weights(rng, "log_variance", self.hidden, self.latent),
+            **dense_weights(rng, "decode_hidden", self.latent, self.hidden),
+            **dense_weights(rng, "decode", self.hidden, films.n_rows),
+        }
+
+    def activate(self, w: Weights, first_layer: Tensor) -> Tensor:
+        return tanh(first_layer)
+
+    def encode(self, w: Weights, films: Films, inputs: np.ndarray) -> tuple[Tensor, Tensor]:
+        """The mean and log variance of each user's latent vector."""
+        layer, rows = dense(w, "encode", inputs), np.arange(films.n_rows)
+        for attribute in self.attributes:
+            layer = layer + inputs @ films.pooled(w["token"], attribute, rows) @ w["taste"]
+        hidden = self.activate(w, layer)
+        return dense(w, "mean", hidden), dense(w, "log_variance", hidden)
+
+    def decode(self, w: Weights, latent: Tensor) -> Tensor:
+        return dense(w, "decode", tanh(dense(w, "decode_hidden", latent)))
+
+    def sample(
+        self, w: Weights, films: Films, inputs: np.ndarray, batch: Batch
+    ) -> tuple[Tensor, Tensor, Tensor]:
+        """A latent vector drawn for each user, with the mean and log variance it came from."""
+        mean, log_variance = self.encode(w, films, inputs)
+        noise = batch.rng.standard_normal(mean.shape, np.float32)
+        return mean + exp(0.5 * log_variance) * noise, mean, log_variance
+
+    @staticmethod
+    def surprise(logits: Tensor, watched: np.ndarray) -> Tensor:
+        """Each user's negative log-likelihood."""
+        return log_sum_exp(logits).sum(1) * watched.sum(axis=1) - (logits * watched).sum(1)
+
+    def bound(self, surprise: Tensor, mean: Tensor, log_variance: Tensor) -> Tensor:
+        """The evidence lower bound, negated, with a weakened pull to the standard normal."""
+        divergence = 0.5 * (mean * mean + exp(log_variance) - log_variance - 1).sum(1)
+        return (surprise + self.divergence_weight * divergence).mean()
+
+    def loss(self, w: Weights, films: Films, batch: Batch) -> Tensor:
+        watched = batch.watched(films.n_rows)
+        inputs = batch.dropout(_unit_rows(watched), self.dropout)
+        latent, mean, log_variance = self.sample(w, films, inputs, batch)
+        return self.bound(self.surprise(self.decode(w, latent), watched), mean, log_variance)
+
+    def scorer(self, w: Weights, films: Films, rows: np.ndarray) -> Callable[[Batch], np.ndarray]:
+        def score(batch: Batch) -> np.ndarray:
+            mean, _ = self.encode(w, films, _unit_rows(batch.watched(films.n_rows)))
+            return self.decode(w, mean).value.take(rows, axis=1)
+
+        return score
+
+
+def _log_density(point: Tensor, mean: Tensor | np.ndarray, log_variance: Tensor) -> Tensor:
+    """Of a normal distribution, per dimension and up to a constant."""
+    offset = point - mean
+    return -0.5 * (log_variance + offset * offset * exp(-log_variance))
+
+
+@dataclass(frozen=True)
+class CompositePriorAutoencoder(VariationalAutoencoder):
+    """Shenbin et al., "RecVAE" (2020).
+
+    The encoder is densely connected and the decoder linear, and they take turns to learn. The
+    prior mixes a narrow and a wide normal with the posterior at the start of the epoch, and its
+    pull grows with the user's number of films.
+    """
+
+    depth: int = 3
+    encoder_turns: int = 1
+    passes: int = 3
+    divergence_weight: float = 0.005
+
+    def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
+        weights = super().initial(films, rng) | dense_weights(rng, "decode", self.latent, films.n_rows)
+        for layer in range(self.depth):
+            weights |= norm_weights(f"norm{layer}", self.hidden)
+            if layer:
+                weights |= dense_weights(rng, f"encode{layer}", self.hidden, self.hidden)
+        return {name: values for name, values in weights.items() if "decode_hidden" not in name}
+
+    def activate(self, w: Weights, first_layer: Tensor) -> Tensor:
+        layers = [layer_norm(w, "norm0", gelu(first_layer))]
+        for layer in range(1, self.depth):
+            joined = dense(w, f"encode{layer}", layers[-1]) + sum(layers)
+            layers.append(layer_norm(w, f"norm{layer}", gelu(joined)))
+        return layers[-1]
+
+    def decode(self, w: Weights, latent: Tensor) -> Tensor:
+        return dense(w, "decode", latent)
+
+    def loss(self, w: Weights, films: Films, batch: Batch) -> Tensor:
+        decoder_turn = batch.step % (self.encoder_turns + 1) == self.encoder_turns
+        w = _training_only(w, lambda name: name.startswith("decode") == decoder_turn)
+        watched = batch.watched(films.n_rows)
+        inputs = batch.dropout(_unit_rows(watched), 0.0 if decoder_turn else self.dropout)
+        latent, mean, log_variance = self.sample(w, films, inputs, batch)
+        old_mean, old_log_variance = self.encode(batch.weights_at_start, films, _unit_rows(watched))
+        zeros = np.zeros_like(mean.value)
+        # Share, mean and log variance of each part of the prior.
+        mixture = [
+            (0.15, zeros, zeros),
+            (0.75, old_mean.value, old_log_variance.value),
+            (0.10, zeros, zeros + 10),
+        ]
+        parts = [_log_density(latent, at, Tensor(spread)) + log(share) for share, at, spread in mixture]
+        divergence = _log_density(latent, mean, log_variance) - log_sum_exp(stack(parts), 0).sum(0)
+        pull = divergence.sum(1) * (self.divergence_weight * watched.sum(axis=1))
+        return (self.surprise(self.decode(w, latent), watched) + pull).mean()
+
+
+def _ranking_quality(logits: np.ndarray, shown: np.ndarray, held: np.ndarray, depth: int) -> np.ndarray:
+    """Each user's NDCG at `depth` for the `held` films, among those not `shown` to the encoder."""
+    best = np.argsort(np.where(shown > 0, np.inf, -logits), axis=1)[:, :depth]
+    discounts = 1 / np.log2(np.arange(best.shape[1], dtype=np.float32) + 2)
+    ideal = discounts.cumsum()[np.clip(held.sum(axis=1).astype(int), 1, len(discounts)) - 1]
+    return np.take_along_axis(held, best, axis=1) @ discounts / ideal
+
+
+@dataclass(frozen=True)
+class ActorCriticAutoencoder(VariationalAutoencoder):
+    """Lobel et al., "Towards Amortized Ranking-Critical Training" (2020).
+
+    Throughout, a critic learns to predict the ranking quality of the autoencoder's output, which
+    has no gradient, from its likelihood, which has. After pretraining on the likelihood, the
+    autoencoder is tuned to raise the critic's verdict instead.
+    """
+
+    critic_hidden: int = 32
+    ranking_depth: int = 100
+    pretrain_epochs: int = 6
+    tuning_rate: float = 0.0002
+    attributes: tuple[str, ...] = ("genre", "year")
+
+    def rate_in(self, epoch: int) -> float:
+        return self.learning_rate if epoch <= self.pretrain_epochs else self.tuning_rate
+
+    def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
+        return {
+            **super().initial(films, rng),
+            **dense_weights(rng, "critic_hidden", 3, self.critic_hidden),
+            **dense_weights(rng, "critic", self.critic_hidden, 1, scale=0.0),
+        }
+
+    def _verdict(self, w: Weights, surprise: Tensor, shown: np.ndarray, held: np.ndarray) -> Tensor:
+        n_shown, n_held = shown.sum(axis=1), held.sum(axis=1)
+        per_film = surprise * (1 / np.maximum(n_held, 1))
+        features = standardize(stack([per_film, Tensor(np.log1p(n_shown)), Tensor(np.log1p(n_held))]))
+        hidden = relu(dense(w, "critic_hidden", features.transpose(1, 0)))
+        return sigmoid(dense(w, "critic", hidden)).reshape(-1)
+
+    def loss(self, w: Weights, films: Films, batch: Batch) -> Tensor:
+        watched = batch.watched(films.n_rows)
+        inputs = batch.dropout(_unit_rows(watched), self.dropout)
+        shown = np.sign(inputs)
+        held = watched - shown
+        latent, mean, log_variance = self.sample(w, films, inputs, batch)
+        logits = self.decode(w, latent)
+        surprise = self.surprise(logits, held)
+        quality = _ranking_quality(logits.value, shown, held, self.ranking_depth)
+        error = self._verdict(w, Tensor(surprise.value), shown, held) - quality
+        critic_loss = (error * error).mean()
+        if batch.epoch <= self.pretrain_epochs:
+            return critic_loss + self.bound(self.surprise(logits, watched), mean, log_variance)
+        judge = _training_only(w, lambda name: not name.startswith("critic"))
+        return critic_loss - self._verdict(judge, surprise, shown, held).mean()

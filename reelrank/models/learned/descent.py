@@ -1,0 +1,64 @@
+"""The work of one training task: Adam steps over its own shard of users."""
+
+import numpy as np
+
+from reelrank.models.learned.gradients import Tensor
+from reelrank.models.learned.network import Arrays, Batch, Films, Network
+
+_MOMENTUM, _SMOOTHING = 0.9, 0.99
+
+
+class _Adam:
+    """Updates one array in place, with decoupled weight decay (Kingma and Ba, 2015)."""
+
+    def __init__(self, values: np.ndarray, rate: float, decay: float):
+        self.values, self.rate, self.shrink = values, rate, 1 - rate * decay
+        self.mean, self.square, self.steps = np.zeros_like(values), np.zeros_like(values), 0
+
+    def step(self, gradient: np.ndarray | None) -> None:
+        if gradient is None:
+            return
+        self.steps += 1
+        self.mean *= _MOMENTUM
+        self.mean += gradient
+        self.square *= _SMOOTHING
+        self.square += np.square(gradient)
+        to_mean = (1 - _MOMENTUM) / (1 - _MOMENTUM**self.steps)
+        to_square = (1 - _SMOOTHING) / (1 - _SMOOTHING**self.steps)
+        change = np.sqrt(self.square)
+        change += 1e-8
+        np.divide(self.mean, change, out=change)
+        change *= self.rate * to_mean / to_square**0.5
+        self.values *= self.shrink
+        self.values -= change
+
+
+def descend(
+    network: Network,
+    films: Films,
+    start: Arrays,
+    histories: list[np.ndarray],
+    user_vectors: np.ndarray,
+    epoch: int,
+    rng: np.random.Generator,
+) -> tuple[Arrays, np.ndarray]:
+    """The shared weights and these users' vectors after one epoch on their histories alone."""
+    rate, decay = network.rate_in(epoch), network.weight_decay
+    shared = {name: _Adam(values.copy(), rate, decay) for name, values in start.items()}
+    at_start = {name: Tensor(values) for name, values in start.items()}
+    n_batches = -(-len(histories) // network.batch_users)
+    groups = np.array_split(rng.permutation(len(histories)), n_batches)
+    # A user's vector moves once per pass, not once per batch, so it takes longer strides.
+    owned = [_Adam(user_vectors[group], network.user_learning_rate, decay) for group in groups]
+    for step in range(network.passes * n_batches):
+        group, own = groups[step % n_batches], owned[step % n_batches]
+        w = {name: Tensor(adam.values) for name, adam in shared.items()}
+        members = [histories[user] for user in group]
+        batch = Batch(members, Tensor(own.values), rng, epoch, step, at_start)
+        network.loss(w, films, batch).backward()
+        own.step(batch.users.grad)
+        for name, adam in shared.items():
+            adam.step(w[name].grad)
+    vectors = np.empty_like(user_vectors)
+    vectors[np.concatenate(groups)] = np.concatenate([own.values for own in owned])
+    return {name: adam.values for name, adam in shared.items()}, vectors

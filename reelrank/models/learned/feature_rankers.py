@@ -1,0 +1,214 @@
+"""Networks that tell seen from unseen films by the interactions of user, film and attributes.
+
+The user, the film and each attribute are one field. A field with several values, such as genre,
+is the mean of their embeddings.
+"""
+
+from abc import abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+from reelrank.models.learned.gradients import (
+    Tensor,
+    log_sum_exp,
+    relu,
+    sigmoid,
+    softmax,
+    softplus,
+    stack,
+)
+from reelrank.models.learned.network import (
+    Arrays,
+    Batch,
+    Films,
+    Network,
+    Weights,
+    dense,
+    dense_weights,
+    embedding,
+)
+
+
+@dataclass(frozen=True)
+class FactorizationMachine(Network):
+    """Linear terms plus the dot product of every two fields (Rendle, 2010).
+
+    The last number of every embedding is its linear term.
+    """
+
+    size: int = 32
+    negatives: int = 4
+    epochs: int = 5
+    passes: int = 3
+    batch_users: int = 128
+    learning_rate: float = 0.02
+    weight_decay: float = 0.1
+    attributes: tuple[str, ...] = ("year", "genre", "director", "writer")
+
+    @property
+    def user_size(self) -> int:
+        return self.size + 1
+
+    def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
+        return {
+            "bias": np.float32([-np.log(self.negatives)]),
+            "film": embedding(rng, films.n_rows, self.size + 1),
+            "token": embedding(rng, films.n_tokens, self.size + 1),
+        }
+
+    def film_fields(self, w: Weights, films: Films, rows: np.ndarray) -> Tensor:
+        """Fields by films by embedding."""
+        pooled = [films.pooled(w["token"], attribute, rows) for attribute in self.attributes]
+        return stack([w["film"][rows], *pooled])
+
+    def second_order(self, w: Weights, fields: Tensor) -> Callable[[Tensor], Tensor]:
+        """From users to their logits for these films. What involves no user is computed once."""
+        factors = fields[:, :, :-1]
+        total = factors.sum(0)
+        among_fields = 0.5 * (total * total - (factors * factors).sum(0)).sum(1)
+        own, pull = w["bias"] + fields[:, :, -1].sum(0) + among_fields, total.transpose(1, 0)
+        return lambda users: users[:, :-1] @ pull + users[:, -1:] + own
+
+    def pair_logits(
+        self, w: Weights, users: Tensor, fields: Tensor, pairs: tuple[np.ndarray, np.ndarray]
+    ) -> Tensor:
+        return self.second_order(w, fields)(users)[pairs]
+
+    def loss(self, w: Weights, films: Films, batch: Batch) -> Tensor:
+        owners, positives = batch.pairs()
+        drawn = np.column_stack([positives, batch.negatives(owners, self.negatives, films.n_rows)])
+        rows, places = np.unique(drawn.ravel(), return_inverse=True)
+        pairs = owners.repeat(drawn.shape[1]), places
+        logits = self.pair_logits(w, batch.users, self.film_fields(w, films, rows), pairs)
+        signs = np.float32([-1] + [1] * self.negatives)
+        return softplus(logits.reshape(*drawn.shape) * signs).mean()
+
+    def scorer(self, w: Weights, films: Films, rows: np.ndarray) -> Callable[[Batch], np.ndarray]:
+        logits = self.second_order(w, self.film_fields(w, films, rows))
+        return lambda batch: logits(batch.users).value
+
+
+@dataclass(frozen=True)
+class _WithHigherOrders(FactorizationMachine):
+    """A factorization machine plus a non-linear term over the same fields.
+
+    As much as possible is computed per user and per film, so that the whole catalogue can be
+    scored. Those parts have the user or film as their last axis, which keeps NumPy's loops long.
+    """
+
+    size: int = 16
+    negatives: int = 2
+    passes: int = 2
+    user_learning_rate: float = 0.15
+    attributes: tuple[str, ...] = ("genre", "title", "director", "writer")
+
+    @abstractmethod
+    def user_parts(self, w: Weights, users: Tensor) -> list[Tensor]: ...
+
+    @abstractmethod
+    def film_parts(self, w: Weights, fields: Tensor) -> list[Tensor]: ...
+
+    @abstractmethod
+    def combine(self, w: Weights, user: list[Tensor], film: list[Tensor]) -> Tensor: ...
+
+    def pair_logits(
+        self, w: Weights, users: Tensor, fields: Tensor, pairs: tuple[np.ndarray, np.ndarray]
+    ) -> Tensor:
+        user = [part.take_last(pairs[0]) for part in self.user_parts(w, users[:, :-1])]
+        film = [part.take_last(pairs[1]) for part in self.film_parts(w, fields[:, :, :-1])]
+        return super().pair_logits(w, users, fields, pairs) + self.combine(w, user, film)
+
+    def scorer(self, w: Weights, films: Films, rows: np.ndarray) -> Callable[[Batch], np.ndarray]:
+        fields = self.film_fields(w, films, rows)
+        logits, film = self.second_order(w, fields), self.film_parts(w, fields[:, :, :-1])
+
+        def score(batch: Batch) -> np.ndarray:
+            scores, parts = logits(batch.users).value, self.user_parts(w, batch.users[:, :-1])
+            for user, line in enumerate(scores):
+                line += self.combine(w, [part[..., user, None] for part in parts], film).value
+            return scores
+
+        return score
+
+
+@dataclass(frozen=True)
+class DeepFactorizationMachine(_WithHigherOrders):
+    """Adds a two-layer perceptron over all fields (Guo et al., "DeepFM", 2017)."""
+
+    hidden: int = 32
+
+    def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
+        film_inputs = self.size * (1 + len(self.attributes))
+        return {
+            **super().initial(films, rng),
+            **dense_weights(rng, "from_user", self.size, self.hidden),
+            **dense_weights(rng, "from_film", film_inputs, self.hidden),
+            **dense_weights(rng, "second", self.hidden, self.hidden),
+            "output": embedding(rng, 1, self.hidden),
+        }
+
+    def user_parts(self, w: Weights, users: Tensor) -> list[Tensor]:
+        return [dense(w, "from_user", users).transpose(1, 0)]
+
+    def film_parts(self, w: Weights, fields: Tensor) -> list[Tensor]:
+        side_by_side = fields.transpose(1, 0, 2).reshape(fields.shape[1], -1)
+        return [dense(w, "from_film", side_by_side).transpose(1, 0)]
+
+    def combine(self, w: Weights, user: list[Tensor], film: list[Tensor]) -> Tensor:
+        second = relu(w["second"] @ relu(user[0] + film[0]) + w["second.bias"].reshape(-1, 1))
+        return (w["output"] @ second).reshape(-1)
+
+
+@dataclass(frozen=True)
+class AttentiveInteractions(_WithHigherOrders):
+    """Adds one layer of self-attention among the fields (Song et al., "AutoInt", 2019).
+
+    Parts are laid out as heads by fields by head size by users or films.
+    """
+
+    heads: int = 2
+    head_size: int = 4
+
+    def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
+        n_fields = 2 + len(self.attributes)
+        output = embedding(rng, self.heads * n_fields, self.head_size)
+        return {
+            **super().initial(films, rng),
+            **dense_weights(rng, "project", self.size, 4 * self.heads * self.head_size),
+            "output": output.reshape(self.heads, n_fields, self.head_size, 1),
+        }
+
+    def _project(self, w: Weights, fields: Tensor) -> list[Tensor]:
+        """Query, key, value and residual."""
+        projected = dense(w, "project", fields)
+        split = projected.reshape(*fields.shape[:2], 4, self.heads, self.head_size)
+        parts = split.transpose(2, 3, 0, 4, 1)
+        return [parts[role] for role in range(4)]
+
+    def user_parts(self, w: Weights, users: Tensor) -> list[Tensor]:
+        return self._project(w, users.reshape(1, *users.shape))
+
+    def film_parts(self, w: Weights, fields: Tensor) -> list[Tensor]:
+        """Also the attention of the film's fields to each other, and its log normaliser."""
+        query, key, value, residual = self._project(w, fields)
+        logits = (query[:, :, None] * key[:, None]).sum(3, keepdims=True)
+        mixed = (softmax(logits, 2) * value[:, None]).sum(2)
+        return [query, key, value, residual, mixed, log_sum_exp(logits, 2).sum(2)]
+
+    def combine(self, w: Weights, user: list[Tensor], film: list[Tensor]) -> Tensor:
+        user_query, user_key, user_value, user_residual = user
+        film_query, film_key, film_value, film_residual, film_mixed, film_norm = film
+
+        def attend(query: Tensor, mixed: Tensor, norm: Tensor, residual: Tensor) -> Tensor:
+            """Extend a softmax over the film's fields by the user's field."""
+            to_user = sigmoid((query * user_key).sum(2, keepdims=True) - norm)
+            return relu(mixed + to_user * (user_value - mixed) + residual)
+
+        logits = (user_query * film_key).sum(2, keepdims=True)
+        user_mixed = (softmax(logits, 1) * film_value).sum(1, keepdims=True)
+        from_user = attend(user_query, user_mixed, log_sum_exp(logits, 1), user_residual)
+        from_film = attend(film_query, film_mixed, film_norm, film_residual)
+        weighted = (from_user * w["output"][:, :1]).sum(1) + (from_film * w["output"][:, 1:]).sum(1)
+        return weighted.sum(0).sum(0)

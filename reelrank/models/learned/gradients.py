@@ -1,0 +1,181 @@
+"""Gradients of NumPy expressions, so that each network states only its forward pass."""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+
+# An input of an operation, and how the output's gradient becomes that input's gradient.
+_Input = tuple["Tensor | np.ndarray | float", Callable[[np.ndarray], np.ndarray]]
+
+
+def _value(operand: "Tensor | np.ndarray | float") -> np.ndarray | float:
+    return operand.value if isinstance(operand, Tensor) else operand
+
+
+def _sum_to_shape(gradient: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """Undo broadcasting."""
+    padded = (1,) * (gradient.ndim - len(shape)) + shape
+    axes = tuple(axis for axis, size in enumerate(padded) if size != gradient.shape[axis])
+    return (gradient.sum(axes) if axes else gradient).reshape(shape)
+
+
+class Tensor:
+    """An array that remembers how it was computed. Plain arrays and numbers are constants."""
+
+    __array_ufunc__ = None
+
+    def __init__(self, value: np.ndarray, *inputs: _Input):
+        self.value, self.shape, self.grad = value, value.shape, None
+        self._inputs = [pair for pair in inputs if isinstance(pair[0], Tensor)]
+
+    def backward(self) -> None:
+        """Set `grad` on the tensors this scalar was computed from, freeing the steps between."""
+        order: dict[Tensor, None] = {}
+
+        def visit(node: Tensor) -> None:
+            for source, _ in node._inputs:
+                if source not in order:
+                    visit(source)
+            order[node] = None
+
+        visit(self)
+        self.grad = np.ones_like(self.value)
+        while order:
+            node, _ = order.popitem()
+            for source, pull_back in node._inputs:
+                gradient = _sum_to_shape(pull_back(node.grad), source.shape)
+                source.grad = gradient if source.grad is None else source.grad + gradient
+            node._inputs = []
+
+    def __add__(self, other):
+        return Tensor(self.value + _value(other), (self, lambda g: g), (other, lambda g: g))
+
+    def __sub__(self, other):
+        return Tensor(self.value - _value(other), (self, lambda g: g), (other, np.negative))
+
+    def __neg__(self):
+        return Tensor(-self.value, (self, np.negative))
+
+    def __mul__(self, other):
+        a, b = self.value, _value(other)
+        return Tensor(a * b, (self, lambda g: g * b), (other, lambda g: g * a))
+
+    __radd__, __rmul__ = __add__, __mul__
+
+    def __matmul__(self, other):
+        a, b = self.value, _value(other)
+        return Tensor(a @ b, (self, lambda g: g @ b.mT), (other, lambda g: a.mT @ g))
+
+    def __rmatmul__(self, constant):
+        return Tensor(constant @ self.value, (self, lambda g: constant.mT @ g))
+
+    def __getitem__(self, index):
+        parts = index if isinstance(index, tuple) else (index,)
+
+        def scatter(gradient: np.ndarray) -> np.ndarray:
+            total = np.zeros(self.shape, gradient.dtype)
+            if any(isinstance(part, np.ndarray) for part in parts):
+                cells = np.arange(total.size).reshape(self.shape)[index]
+                np.add.at(total.reshape(-1), cells.ravel(), gradient.ravel())
+            else:
+                total[index] = gradient
+            return total
+
+        return Tensor(self.value[index], (self, scatter))
+
+    def take_last(self, places: np.ndarray) -> "Tensor":
+        """`self[..., places]`, laid out contiguously."""
+        taken = self.reshape(-1, self.shape[-1]).transpose(1, 0)[places]
+        return taken.transpose(1, 0).reshape(*self.shape[:-1], len(places))
+
+    def reshape(self, *shape: int) -> "Tensor":
+        return Tensor(self.value.reshape(shape), (self, lambda g: g.reshape(self.shape)))
+
+    def transpose(self, *axes: int) -> "Tensor":
+        moved = np.ascontiguousarray(self.value.transpose(axes))
+        return Tensor(moved, (self, lambda g: g.transpose(np.argsort(axes))))
+
+    def sum(self, axis: int | None = None, keepdims: bool = False) -> "Tensor":
+        kept = self.value.sum(axis, keepdims=True)
+        total = kept if keepdims else kept.squeeze(axis)
+        return Tensor(total, (self, lambda g: np.broadcast_to(g.reshape(kept.shape), self.shape)))
+
+    def mean(self) -> "Tensor":
+        """The mean of all elements, and 0 if there are none."""
+        return self.sum() * (1 / max(self.value.size, 1))
+
+
+def exp(x: Tensor) -> Tensor:
+    y = np.exp(x.value)
+    return Tensor(y, (x, lambda g: g * y))
+
+
+def tanh(x: Tensor) -> Tensor:
+    y = np.tanh(x.value)
+    return Tensor(y, (x, lambda g: g * (1 - y * y)))
+
+
+def logistic(x: np.ndarray) -> np.ndarray:
+    return 0.5 * np.tanh(0.5 * x) + 0.5
+
+
+def sigmoid(x: Tensor) -> Tensor:
+    y = logistic(x.value)
+    return Tensor(y, (x, lambda g: g * y * (1 - y)))
+
+
+def relu(x: Tensor) -> Tensor:
+    return Tensor(np.maximum(x.value, 0), (x, lambda g: g * (x.value > 0)))
+
+
+def gelu(x: Tensor) -> Tensor:
+    """In its logistic form (Hendrycks and Gimpel, 2016)."""
+    gate = logistic(1.702 * x.value)
+    y = x.value * gate
+    return Tensor(y, (x, lambda g: g * (gate + 1.702 * y * (1 - gate))))
+
+
+def softplus(x: Tensor) -> Tensor:
+    """ln(1 + e^x), which is -ln sigmoid(-x)."""
+    y = np.maximum(x.value, 0) + np.log1p(np.exp(-np.abs(x.value)))
+    return Tensor(y, (x, lambda g: g * logistic(x.value)))
+
+
+def log_sum_exp(x: Tensor, axis: int = -1) -> Tensor:
+    """Keeps `axis`, with length 1."""
+    peak = x.value.max(axis, keepdims=True)
+    powers = np.exp(x.value - peak)
+    total = powers.sum(axis, keepdims=True)
+    return Tensor(peak + np.log(total), (x, lambda g: powers * (g / total)))
+
+
+def softmax(x: Tensor, axis: int = -1) -> Tensor:
+    y = np.exp(x.value - x.value.max(axis, keepdims=True))
+    y /= y.sum(axis, keepdims=True)
+    return Tensor(y, (x, lambda g: y * (g - (g * y).sum(axis, keepdims=True))))
+
+
+def standardize(x: Tensor) -> Tensor:
+    """Zero mean and unit variance along the last axis."""
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        return values.mean(-1, keepdims=True)
+
+    centred = x.value - mean(x.value)
+    scale = 1 / np.sqrt(mean(centred * centred) + 1e-6)
+    y = centred * scale
+    return Tensor(y, (x, lambda g: scale * (g - mean(g) - y * mean(g * y))))
+
+
+def stack(parts: Sequence[Tensor]) -> Tensor:
+    inputs = [(part, lambda g, place=place: g[place]) for place, part in enumerate(parts)]
+    return Tensor(np.stack([part.value for part in parts]), *inputs)
+
+
+def sum_by_group(x: Tensor, groups: np.ndarray, n_groups: int) -> Tensor:
+    """Add up the rows of a matrix that have the same number in `groups`."""
+    width = x.shape[1]
+    cells = (groups[:, None] * width + np.arange(width)).ravel()
+    sums = np.zeros(n_groups * width, x.value.dtype)
+    np.add.at(sums, cells, x.value.ravel())
+    return Tensor(sums.reshape(n_groups, width), (x, lambda g: g[groups]))

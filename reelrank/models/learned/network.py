@@ -1,0 +1,152 @@
+"""What the trainer asks of a network, and the pieces that several networks share.
+
+Networks see films as rows of an embedding table. Row 0 is padding, and also stands for any film
+that training has not met.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from typing import ClassVar
+
+import numpy as np
+
+from reelrank.models.learned.gradients import Tensor, softplus, standardize, sum_by_group
+
+Arrays = dict[str, np.ndarray]
+Weights = Mapping[str, Tensor]
+
+
+@dataclass(frozen=True)
+class Films:
+    """The sizes of the film and attribute tables, and which attribute tokens each film row has."""
+
+    n_rows: int
+    n_tokens: int
+    # Per attribute: where each film row's tokens start, and all the tokens.
+    tokens: Mapping[str, tuple[np.ndarray, np.ndarray]]
+
+    def pooled(self, table: Tensor, attribute: str, rows: np.ndarray) -> Tensor:
+        """The mean embedding of each film's tokens for `attribute`; zeros if it has none."""
+        starts, tokens = self.tokens[attribute]
+        counts = starts[rows + 1] - starts[rows]
+        owners = np.repeat(np.arange(len(rows)), counts)
+        places = np.arange(len(owners)) + (starts[rows + 1] - counts.cumsum())[owners]
+        shares = (1 / np.maximum(counts, 1)).astype(np.float32)[:, None]
+        return sum_by_group(table[tokens[places]], owners, len(rows)) * shares
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Some users: their film rows in time order and, if the network has them, their own vectors.
+
+    `rng` is set only while training, which is what turns dropout and sampling on.
+    """
+
+    histories: list[np.ndarray]
+    users: Tensor | None = None
+    rng: np.random.Generator | None = None
+    epoch: int = 0
+    step: int = 0
+    weights_at_start: Weights | None = None
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The batch's user number and the film row of everything watched."""
+        lengths = [len(history) for history in self.histories]
+        return np.repeat(np.arange(len(lengths)), lengths), np.concatenate(self.histories)
+
+    def watched(self, n_rows: int) -> np.ndarray:
+        """The users-by-film-rows 0/1 matrix."""
+        matrix = np.zeros((len(self.histories), n_rows), np.float32)
+        matrix[self.pairs()] = 1
+        matrix[:, 0] = 0
+        return matrix
+
+    def negatives(self, users: np.ndarray, count: int, n_rows: int) -> np.ndarray:
+        """For each of `users`, `count` uniform rows outside their history; 0 if there is none."""
+        free = self.watched(n_rows) == 0
+        free[:, 0] = ~free[:, 1:].any(axis=1)
+        sizes = free.sum(axis=1)
+        picks = (self.rng.random((len(users), count)) * sizes[users, None]).astype(np.int64)
+        return np.flatnonzero(free)[(sizes.cumsum() - sizes)[users, None] + picks] % n_rows
+
+    def dropout(self, x: Tensor | np.ndarray, rate: float) -> Tensor | np.ndarray:
+        if self.rng is None or not rate:
+            return x
+        return x * ((self.rng.random(x.shape, np.float32) >= rate) * np.float32(1 / (1 - rate)))
+
+
+@dataclass(frozen=True)
+class Network(ABC):
+    """The settings and the mathematics of one learned recommender.
+
+    An epoch makes `passes` passes over the users, `batch_users` at a time. Training stops once
+    `patience` epochs in a row bring no better validation recall. The first `pretrain_epochs`
+    optimise another objective and are never chosen. `attributes` are the film facts it reads.
+    No embedding table gets more than `max_rows` rows, which bounds the size of the weights.
+    """
+
+    epochs: int = 10
+    passes: int = 1
+    batch_users: int = 32
+    learning_rate: float = 0.01
+    user_learning_rate: float = 0.1
+    weight_decay: float = 0.0
+    patience: int = 4
+    pretrain_epochs: int = 0
+    attributes: tuple[str, ...] = ()
+    max_rows: int = 2**16
+    seed: int = 42
+
+    # Whether it reads a history as a sequence, and so gains from views later than its training.
+    sequential: ClassVar[bool] = False
+
+    @property
+    def user_size(self) -> int:
+        """Numbers learned per user. They stay in the user's row and are never broadcast."""
+        return 0
+
+    def rate_in(self, epoch: int) -> float:
+        return self.learning_rate
+
+    @abstractmethod
+    def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
+        """The shared weights before training."""
+
+    @abstractmethod
+    def loss(self, w: Weights, films: Films, batch: Batch) -> Tensor:
+        """The mean loss of a training batch."""
+
+    @abstractmethod
+    def scorer(self, w: Weights, films: Films, rows: np.ndarray) -> Callable[[Batch], np.ndarray]:
+        """A function that gives each user of a batch a score for each of the film `rows`."""
+
+
+def embedding(rng: np.random.Generator, rows: int, size: int, scale: float = 0.02) -> np.ndarray:
+    return scale * rng.standard_normal((rows, size), np.float32)
+
+
+def dense_weights(
+    rng: np.random.Generator, name: str, inputs: int, outputs: int, scale: float | None = None
+) -> Arrays:
+    scale = (2 / (inputs + outputs)) ** 0.5 if scale is None else scale
+    matrix = embedding(rng, inputs, outputs, scale)
+    return {name: matrix, f"{name}.bias": np.zeros(outputs, np.float32)}
+
+
+def dense(w: Weights, name: str, x: Tensor | np.ndarray) -> Tensor:
+    y = x.reshape(-1, x.shape[-1]) @ w[name] + w[f"{name}.bias"]
+    return y.reshape(*x.shape[:-1], y.shape[-1])
+
+
+def norm_weights(name: str, size: int) -> Arrays:
+    return {name: np.ones(size, np.float32), f"{name}.bias": np.zeros(size, np.float32)}
+
+
+def layer_norm(w: Weights, name: str, x: Tensor) -> Tensor:
+    return standardize(x) * w[name] + w[f"{name}.bias"]
+
+
+def pairwise_loss(positive: Tensor, negative: Tensor) -> Tensor:
+    """The mean of -ln sigmoid(positive - negative) (Rendle et al., "BPR", 2009)."""
+    return softplus(negative - positive).mean()

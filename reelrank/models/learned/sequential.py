@@ -1,0 +1,278 @@
+"""Networks that predict a user's next film from the ones before it.
+
+A history is cut into windows of `max_length`, and every place of a window is trained at once, so
+each view is a target exactly once per pass.
+"""
+
+from abc import abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import ClassVar
+
+import numpy as np
+
+from reelrank.models.learned.gradients import Tensor, gelu, logistic, softmax, standardize
+from reelrank.models.learned.network import (
+    Arrays,
+    Batch,
+    Films,
+    Network,
+    Weights,
+    dense,
+    dense_weights,
+    embedding,
+    layer_norm,
+    norm_weights,
+    pairwise_loss,
+)
+
+
+def _padded(sequences: list[np.ndarray], length: int) -> np.ndarray:
+    matrix = np.zeros((len(sequences), length), np.int64)
+    for line, sequence in zip(matrix, sequences):
+        line[: len(sequence)] = sequence
+    return matrix
+
+
+def _windows(batch: Batch, length: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
+    """Padded windows that cover each history from its end backwards, and the user of each."""
+    cuts = [
+        (user, history[max(end - length, 0) : end])
+        for user, history in enumerate(batch.histories)
+        for end in range(len(history), 0, -stride)
+    ]
+    users, windows = zip(*cuts)
+    return _padded(list(windows), length), np.array(users)
+
+
+@dataclass(frozen=True)
+class _NextFilm(Network):
+    """A film's vector is its own embedding plus those of its attributes, in input and output."""
+
+    size: int = 64
+    max_length: int = 50
+    negatives: int = 1
+    dropout: float = 0.1
+    batch_users: int = 8
+
+    sequential: ClassVar[bool] = True
+
+    @abstractmethod
+    def encode(self, w: Weights, inputs: Tensor, batch: Batch) -> Tensor:
+        """A state for every place of every window, from that place and the earlier ones."""
+
+    def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
+        return {
+            "film": embedding(rng, films.n_rows, self.size),
+            "token": embedding(rng, films.n_tokens, self.size),
+        }
+
+    def attribute_vectors(self, w: Weights, films: Films) -> Tensor | int:
+        rows = np.arange(films.n_rows)
+        return sum(films.pooled(w["token"], attribute, rows) for attribute in self.attributes)
+
+    def film_vectors(self, w: Weights, films: Films) -> Tensor:
+        return w["film"] + self.attribute_vectors(w, films)
+
+    def target_loss(
+        self, states: Tensor, targets: np.ndarray, users: np.ndarray, vectors: Tensor, batch: Batch
+    ) -> Tensor:
+        """Rank the non-zero `targets` of each window over unseen films, by dot product."""
+        places = np.nonzero(targets)
+        negatives = batch.negatives(users[places[0]], self.negatives, vectors.shape[0])
+        candidates = vectors[np.column_stack([targets[places], negatives])]
+        scores = (candidates * states[places].reshape(-1, 1, self.size)).sum(2)
+        return pairwise_loss(scores[:, :1], scores[:, 1:])
+
+    def loss(self, w: Weights, films: Films, batch: Batch) -> Tensor:
+        windows, users = _windows(batch, self.max_length + 1, self.max_length)
+        vectors = self.film_vectors(w, films)
+        states = self.encode(w, vectors[windows[:, :-1]], batch)
+        return self.target_loss(states, windows[:, 1:], users, vectors, batch)
+
+    def next_states(self, w: Weights, vectors: Tensor, batch: Batch) -> np.ndarray:
+        latest = [history[-self.max_length :] for history in batch.histories]
+        states = self.encode(w, vectors[_padded(latest, self.max_length)], batch).value
+        return states[np.arange(len(latest)), [max(len(films), 1) - 1 for films in latest]]
+
+    def scorer(self, w: Weights, films: Films, rows: np.ndarray) -> Callable[[Batch], np.ndarray]:
+        vectors = self.film_vectors(w, films)
+        candidates = vectors.value[rows]
+        return lambda batch: self.next_states(w, vectors, batch) @ candidates.T
+
+
+def _gated_recurrence(drive: Tensor, recurrent: Tensor) -> Tensor:
+    """GRU states for inputs `drive`, already projected to steps by windows by three gates."""
+    size = recurrent.shape[0]
+    states, saved = [np.zeros_like(drive.value[0, :, :size])], []
+    for given in drive.value:
+        echo = states[-1] @ recurrent.value
+        gates = logistic(given[:, : 2 * size] + echo[:, : 2 * size])
+        reset, keep, memory = gates[:, :size], gates[:, size:], echo[:, 2 * size :]
+        fresh = np.tanh(given[:, 2 * size :] + reset * memory)
+        saved.append((reset, keep, memory, fresh))
+        states.append(fresh + keep * (states[-1] - fresh))
+    to_echo = np.empty_like(drive.value)
+
+    def to_drive(gradient: np.ndarray) -> np.ndarray:
+        result, carried = np.empty_like(drive.value), 0
+        for step, (reset, keep, memory, fresh) in reversed(list(enumerate(saved))):
+            to_state = gradient[step] + carried
+            to_fresh = to_state * (1 - keep) * (1 - fresh * fresh)
+            to_keep = to_state * (states[step] - fresh) * keep * (1 - keep)
+            to_reset = to_fresh * memory * reset * (1 - reset)
+            result[step] = np.hstack([to_reset, to_keep, to_fresh])
+            to_echo[step] = np.hstack([to_reset, to_keep, to_fresh * reset])
+            carried = to_state * keep + to_echo[step] @ recurrent.value.T
+        return result
+
+    def to_recurrent(_: np.ndarray) -> np.ndarray:
+        """Runs after `to_drive`, which fills `to_echo`."""
+        return np.concatenate(states[:-1]).T @ to_echo.reshape(-1, 3 * size)
+
+    return Tensor(np.stack(states[1:]), (drive, to_drive), (recurrent, to_recurrent))
+
+
+@dataclass(frozen=True)
+class Recurrent(_NextFilm):
+    """One layer of gated recurrent units (Hidasi et al., "GRU4Rec", 2016)."""
+
+    hidden: int = 64
+    epochs: int = 20
+    patience: int = 5
+    batch_users: int = 16
+    learning_rate: float = 0.025
+
+    def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
+        return {
+            **super().initial(films, rng),
+            **dense_weights(rng, "drive", self.size, 3 * self.hidden),
+            **dense_weights(rng, "output", self.hidden, self.size),
+            "recurrent": embedding(rng, self.hidden, 3 * self.hidden, 0.5 * self.hidden**-0.5),
+        }
+
+    def encode(self, w: Weights, inputs: Tensor, batch: Batch) -> Tensor:
+        steps = batch.dropout(standardize(inputs), self.dropout).transpose(1, 0, 2)
+        drive = dense(w, "drive", steps)
+        return dense(w, "output", _gated_recurrence(drive, w["recurrent"])).transpose(1, 0, 2)
+
+
+@dataclass(frozen=True)
+class SelfAttention(_NextFilm):
+    """A causal transformer (Kang and McAuley, "SASRec", 2018)."""
+
+    layers: int = 2
+    heads: int = 2
+    inner: int = 256
+    negatives: int = 5
+    dropout: float = 0.2
+    learning_rate: float = 0.003
+
+    def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
+        weights = super().initial(films, rng) | norm_weights("input_norm", self.size)
+        weights["position"] = embedding(rng, self.max_length, self.size)
+        for layer in range(self.layers):
+            for name in ("query", "key", "value", "merge"):
+                weights |= dense_weights(rng, f"{name}{layer}", self.size, self.size, 0.02)
+            weights |= dense_weights(rng, f"widen{layer}", self.size, self.inner, 0.02)
+            weights |= dense_weights(rng, f"narrow{layer}", self.inner, self.size, 0.02)
+            weights |= norm_weights(f"attention_norm{layer}", self.size)
+            weights |= norm_weights(f"output_norm{layer}", self.size)
+        return weights
+
+    def transform(self, w: Weights, inputs: Tensor, visible: np.ndarray, batch: Batch) -> Tensor:
+        """The encoder, with each place attending to the places that are `visible` to it."""
+        windows, length, head_size = *inputs.shape[:2], self.size // self.heads
+        blind = np.where(visible, np.float32(0), np.float32(-1e9))
+
+        def by_head(name: str, x: Tensor, *axes: int) -> Tensor:
+            return dense(w, name, x).reshape(windows, length, self.heads, head_size).transpose(*axes)
+
+        x = batch.dropout(layer_norm(w, "input_norm", inputs + w["position"]), self.dropout)
+        for layer in range(self.layers):
+            query = by_head(f"query{layer}", x, 0, 2, 1, 3) * head_size**-0.5
+            attention = softmax(query @ by_head(f"key{layer}", x, 0, 2, 3, 1) + blind)
+            read = (attention @ by_head(f"value{layer}", x, 0, 2, 1, 3)).transpose(0, 2, 1, 3)
+            merged = dense(w, f"merge{layer}", read.reshape(*x.shape))
+            x = layer_norm(w, f"attention_norm{layer}", x + batch.dropout(merged, self.dropout))
+            narrowed = dense(w, f"narrow{layer}", gelu(dense(w, f"widen{layer}", x)))
+            x = layer_norm(w, f"output_norm{layer}", x + batch.dropout(narrowed, self.dropout))
+        return x
+
+    def encode(self, w: Weights, inputs: Tensor, batch: Batch) -> Tensor:
+        return self.transform(w, inputs, np.tri(self.max_length, dtype=bool), batch)
+
+
+@dataclass(frozen=True)
+class _GapFilling(SelfAttention):
+    """A transformer that can also look both ways, to fill in hidden places."""
+
+    mask_ratio: float = 0.2
+
+    def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
+        return super().initial(films, rng) | {"gap": embedding(rng, 1, self.size)}
+
+    def fill(
+        self, w: Weights, vectors: Tensor, windows: np.ndarray, hidden: np.ndarray, batch: Batch
+    ) -> Tensor:
+        gaps = hidden[:, :, None].astype(np.float32)
+        inputs = vectors[windows] * (1 - gaps) + w["gap"] * gaps
+        return self.transform(w, inputs, ((windows > 0) | hidden)[:, None, None, :], batch)
+
+    def random_gaps(self, windows: np.ndarray, batch: Batch) -> np.ndarray:
+        return (batch.rng.random(windows.shape) < self.mask_ratio) & (windows > 0)
+
+
+@dataclass(frozen=True)
+class Bidirectional(_GapFilling):
+    """Learns to fill gaps, and scores by filling one after the end (Sun et al., "BERT4Rec", 2019)."""
+
+    def loss(self, w: Weights, films: Films, batch: Batch) -> Tensor:
+        windows, users = _windows(batch, self.max_length, self.max_length)
+        hidden, vectors = self.random_gaps(windows, batch), self.film_vectors(w, films)
+        states = self.fill(w, vectors, windows, hidden, batch)
+        return self.target_loss(states, windows * hidden, users, vectors, batch)
+
+    def next_states(self, w: Weights, vectors: Tensor, batch: Batch) -> np.ndarray:
+        latest = [history[1 - self.max_length :] for history in batch.histories]
+        after_end = np.arange(self.max_length) == np.array([[len(films)] for films in latest])
+        states = self.fill(w, vectors, _padded(latest, self.max_length), after_end, batch)
+        return states.value[after_end]
+
+
+@dataclass(frozen=True)
+class SelfSupervised(_GapFilling):
+    """A causal transformer pretrained on four self-supervised tasks (Zhou et al., "S3-Rec", 2020).
+
+    Pretraining predicts hidden films, the attributes of hidden and of visible films, and which
+    segment was cut out of a window.
+    """
+
+    pretrain_epochs: int = 2
+    attributes: tuple[str, ...] = ("title", "year", "genre", "director", "writer")
+
+    def _segment_loss(self, w: Weights, vectors: Tensor, windows: np.ndarray, batch: Batch) -> Tensor:
+        """A window's own segment should match its remainder better than another window's does."""
+        lengths, places = (windows > 0).sum(axis=1, keepdims=True), np.arange(self.max_length)
+        first = batch.rng.integers(0, lengths // 2 + 1)
+        inside = (first <= places) & (places < first + lengths // 2)
+        remainder = self.fill(w, vectors, windows, inside, batch)[:, 0]
+        cut_out = _padded([films[part] for films, part in zip(windows, inside)], self.max_length)
+        segment = self.fill(w, vectors, cut_out, np.zeros_like(inside), batch)[:, 0]
+        other = segment[batch.rng.permutation(len(windows))]
+        remainder = remainder * (1 / self.size**0.5)
+        return pairwise_loss((remainder * segment).sum(1), (remainder * other).sum(1))
+
+    def loss(self, w: Weights, films: Films, batch: Batch) -> Tensor:
+        if batch.epoch > self.pretrain_epochs:
+            return super().loss(w, films, batch)
+        windows, users = _windows(batch, self.max_length, self.max_length)
+        hidden, attributes = self.random_gaps(windows, batch), self.attribute_vectors(w, films)
+        vectors = w["film"] + attributes
+        states = self.fill(w, vectors, windows, hidden, batch)
+        return (
+            self.target_loss(states, windows * hidden, users, vectors, batch)
+            + self.target_loss(states, windows * hidden, users, attributes, batch)
+            + 0.2 * self.target_loss(states, windows * ~hidden, users, attributes, batch)
+            + 0.5 * self._segment_loss(w, vectors, windows, batch)
+        )

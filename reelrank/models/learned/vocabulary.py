@@ -1,0 +1,98 @@
+"""Turning films, their attributes and users' histories into rows of embedding tables.
+
+Values get rows in order of frequency. When there are more values than rows, the rare ones share
+the upper half of the table, so no film is dropped and the model's size stays bounded.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.arrays import sorted_structs
+from reelrank.functions.arrow import flat_values, list_lengths
+from reelrank.models.learned.network import Films
+from reelrank.models.retrieval import table_bytes
+from reelrank.operators.catalogue import CREDIT_TABLES, attach, person_credits
+from reelrank.operators.numbering import PADDING_INDEX, with_row_number
+from reelrank.session import broadcast_if_small
+from reelrank.sources.tables import Tables
+
+ATTRIBUTE_TABLES = {
+    "title": "film_titles",
+    "year": "film_years",
+    "genre": "film_genres",
+    **CREDIT_TABLES,
+}
+
+MAX_TOKEN_BYTES = 256 * 2**20
+
+
+def _attribute_values(tables: Tables, attribute: str) -> DataFrame:
+    """item_id, attribute and value. A title's values are all its words, in lower case."""
+    if attribute in CREDIT_TABLES:
+        values = person_credits(tables, attribute)
+    else:
+        words = F.explode(F.regexp_extract_all(F.lower("title"), F.lit(r"([\p{L}\p{N}]+)")))
+        column = {"title": words, "year": "release_year", "genre": "genre"}[attribute]
+        values = tables[ATTRIBUTE_TABLES[attribute]].select("item_id", column)
+    known = values.toDF("item_id", "value").where(F.col("value").isNotNull())
+    return known.withColumns({"value": F.col("value").cast("string"), "attribute": F.lit(attribute)})
+
+
+def _assign_rows(occurrences: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """Per distinct key: its `row` below `max_rows`, and whether it is the `first` in that row."""
+    ranked = with_row_number(occurrences.groupBy(*keys).count(), [F.desc("count"), *keys], "number")
+    number, half = F.col("number"), max_rows // 2
+    row = F.when(number < max_rows, number).otherwise(half + number % half)
+    return ranked.select(*keys, row.cast("int").alias("row"), (number < max_rows).alias("first"))
+
+
+def film_vocabulary(
+    train: DataFrame, tables: Tables, attributes: Sequence[str], max_rows: int
+) -> DataFrame:
+    """Per film of `train`: item_id, row, first, and a list of token rows for each attribute."""
+    films = _assign_rows(train, ["item_id"], max_rows)
+    if not attributes:
+        return films
+    values = reduce(DataFrame.unionByName, (_attribute_values(tables, name) for name in attributes))
+    values = values.join(films, "item_id", "left_semi").distinct()
+    tokens = values.join(_assign_rows(values, ["attribute", "value"], max_rows), ["attribute", "value"])
+    lists = [
+        F.sort_array(F.collect_list(F.when(F.col("attribute") == name, F.col("row")))).alias(name)
+        for name in attributes
+    ]
+    return attach(films, tokens.groupBy("item_id").agg(*lists))
+
+
+def load_films(vocabulary: DataFrame, attributes: Sequence[str]) -> Films:
+    """The arrays that tasks need of a vocabulary: one entry per embedding row, so bounded."""
+    rows = vocabulary.where("first").select("row", *attributes)
+    if attributes and table_bytes(rows) > MAX_TOKEN_BYTES:
+        raise ValueError("the films' attribute tokens are too large to share; lower max_rows")
+    table = rows.toArrow().sort_by("row")
+    tokens = {
+        name: (np.cumsum([0, 0, *list_lengths(table[name])]), flat_values(table[name]))
+        for name in attributes
+    }
+    last_token = max((int(values.max(initial=0)) for _, values in tokens.values()), default=0)
+    return Films(len(table) + 1, last_token + 1, tokens)
+
+
+def encode_histories(
+    history: DataFrame, vocabulary: DataFrame, also_seen: DataFrame | None = None
+) -> DataFrame:
+    """Per user: the embedding `rows` of their (user_id, item_id, ts) pairs in time order.
+
+    `seen` lists the same films by id, together with those of `also_seen`.
+    """
+    pairs = attach(history, broadcast_if_small(vocabulary.select("item_id", "row")))
+    pairs = pairs.fillna({"row": PADDING_INDEX})
+    if also_seen is not None:
+        pairs = pairs.unionByName(also_seen, allowMissingColumns=True)
+    users = pairs.groupBy("user_id").agg(sorted_structs("ts", "item_id", "row").alias("steps"))
+    return users.select(
+        "user_id", F.array_compact("steps.row").alias("rows"), F.col("steps.item_id").alias("seen")
+    )

@@ -1,0 +1,65 @@
+"""A network's shared weights as a Spark table, in chunks that can be averaged in parallel."""
+
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+WEIGHTS_SCHEMA = "name string, shape array<bigint>, chunk bigint, cells binary"
+
+# Weights are copied to every training task, so their size is checked before training starts.
+MAX_WEIGHT_BYTES = 512 * 2**20
+
+_CHUNK_CELLS = 2**16
+
+
+def require_shareable(weights: dict[str, np.ndarray]) -> None:
+    size = sum(values.nbytes for values in weights.values())
+    if size > MAX_WEIGHT_BYTES:
+        raise ValueError(f"{size} bytes of weights are too many to share; lower max_rows")
+
+
+def to_chunks(weights: dict[str, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(
+        [
+            {
+                "name": name,
+                "shape": list(values.shape),
+                "chunk": chunk,
+                "cells": values.ravel()[start : start + _CHUNK_CELLS].astype(np.float32).tobytes(),
+            }
+            for name, values in weights.items()
+            for chunk, start in enumerate(range(0, values.size, _CHUNK_CELLS))
+        ]
+    )
+
+
+def from_chunks(chunks: DataFrame) -> dict[str, np.ndarray]:
+    """Fetch one copy of the weights."""
+    pieces = defaultdict(list)
+    for row in chunks.toArrow().sort_by("chunk").to_pylist():
+        pieces[row["name"], tuple(row["shape"])].append(row["cells"])
+    return {
+        name: np.frombuffer(b"".join(cells), np.float32).reshape(shape)
+        for (name, shape), cells in pieces.items()
+    }
+
+
+def _mean_per_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums, copies = defaultdict(float), defaultdict(int)
+    for batch in batches:
+        for row in batch.to_pylist():
+            key = row["name"], tuple(row["shape"]), row["chunk"]
+            sums[key] += np.frombuffer(row["cells"], np.float32).astype(np.float64)
+            copies[key] += 1
+    for (name, shape, chunk), total in sums.items():
+        cells = (total / copies[name, shape, chunk]).astype(np.float32).tobytes()
+        yield pa.record_batch({"name": [name], "shape": [shape], "chunk": [chunk], "cells": [cells]})
+
+
+def average_copies(chunks: DataFrame) -> DataFrame:
+    """The mean of many tasks' copies of the weights. Each task averages only some chunks."""
+    by_chunk = chunks.select("name", "shape", "chunk", "cells").repartition("name", "chunk")
+    return by_chunk.mapInArrow(_mean_per_chunk, WEIGHTS_SCHEMA)
