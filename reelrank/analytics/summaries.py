@@ -40,7 +40,9 @@ def dataset_summary(tables: Tables, film_tables: Sequence[str] = FILM_TABLES) ->
     shapes = {"train_ratings": _log_shape(tables["train_ratings"])}
     shapes.update({name: tables[name].agg(*counts) for name in film_tables})
     rows = [
-        shape.withColumns({"table_name": F.lit(name), "n_columns": F.lit(len(tables[name].columns))})
+        shape.withColumns(
+            {"table_name": F.lit(name), "n_columns": F.lit(len(tables[name].columns))}
+        )
         for name, shape in shapes.items()
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows).select(

@@ -50,6 +50,11 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return from_lengths(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions covered by each range, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts + lengths - lengths.cumsum(), lengths)
+
+
 def locate(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of `wanted` in non-empty `sorted_keys`, and whether each is really there."""
     positions = np.minimum(np.searchsorted(sorted_keys, wanted), len(sorted_keys) - 1)

@@ -60,22 +60,32 @@ def _divide_panel(panel: DataFrame, pivot: int, n_blocks: int) -> DataFrame:
 
 def _update_tile(group: pa.Table) -> pa.Table:
     parts = dict(zip(group["role"].to_pylist(), read_tiles(group)))
-    row, col, own = parts[_OWN]
-    return tile_table([(row, col, own - parts[_LEFT][2] @ parts[_RIGHT][2].T if _LEFT in parts else own)])
+    row, col, cells = parts[_OWN]
+    if _LEFT in parts:
+        (*_, left), (*_, right) = parts[_LEFT], parts[_RIGHT]
+        cells = cells - left @ right.T
+    return tile_table([(row, col, cells)])
 
 
 def _sweep(tiles: DataFrame, pivot: int, n_blocks: int) -> DataFrame:
     row, col, role = F.col("row"), F.col("col"), F.col("role")
     in_panel = (row == pivot) | (col == pivot)
     # A block's left factor travels along its row of tiles, its right factor up its column.
+    last_col = F.when(role == _LEFT, n_blocks - 1).otherwise(col)
+    first_row = F.when(role == _RIGHT, 0).otherwise(row)
     messages = (
         _divide_panel(tiles.where(in_panel), pivot, n_blocks)
-        .withColumn("col", F.explode(F.sequence(col, F.when(role == _LEFT, n_blocks - 1).otherwise(col))))
-        .withColumn("row", F.explode(F.sequence(F.when(role == _RIGHT, 0).otherwise(row), row)))
+        .withColumn("col", F.explode(F.sequence(col, last_col)))
+        .withColumn("row", F.explode(F.sequence(first_row, row)))
         .where((role == _OWN) | ~in_panel)
     )
-    others = tiles.where(~in_panel).withColumn("role", F.lit(_OWN))
-    return others.unionByName(messages).groupBy("row", "col").applyInArrow(_update_tile, TILE_SCHEMA)
+    return (
+        tiles.where(~in_panel)
+        .withColumn("role", F.lit(_OWN))
+        .unionByName(messages)
+        .groupBy("row", "col")
+        .applyInArrow(_update_tile, TILE_SCHEMA)
+    )
 
 
 def negated_inverse(tiles: DataFrame, n_blocks: int) -> DataFrame:

@@ -33,7 +33,9 @@ SHARD_PAIRS = 8_000_000
 MERGE_FAN_IN = 64
 
 _ROWS_PER_BATCH = 128
-_SCHEMA = "shard int, src_item bigint, src_users bigint, dst_items array<bigint>, counts array<bigint>"
+_SCHEMA = (
+    "shard int, src_item bigint, src_users bigint, dst_items array<bigint>, counts array<bigint>"
+)
 
 # A source film, its number of viewers, the films they saw, and how many of them saw each.
 _Row = tuple[int, int, np.ndarray, np.ndarray]
@@ -69,7 +71,9 @@ def _strongest(row: _Row, neighbours: int) -> _Row:
     return film, n_users, others[best], counts[best]
 
 
-def _to_batches(shard: int, rows: Iterable[_Row], neighbours: int | None) -> Iterator[pa.RecordBatch]:
+def _to_batches(
+    shard: int, rows: Iterable[_Row], neighbours: int | None
+) -> Iterator[pa.RecordBatch]:
     rows = (row if neighbours is None else _strongest(row, neighbours) for row in rows)
     while chunk := list(islice(rows, _ROWS_PER_BATCH)):
         films, n_users, others, counts = zip(*chunk)
@@ -186,7 +190,8 @@ def approx_item_neighbours(
         .groupBy("user_id")
         .agg(F.collect_list("item_id").alias("sources"))
     )
-    entries = row_entries(cooccurrence_rows(materialize(baskets.join(panels, "user_id")), neighbours))
+    panel_baskets = materialize(baskets.join(panels, "user_id"))
+    entries = row_entries(cooccurrence_rows(panel_baskets, neighbours))
     estimate = F.col("shared_users") * (F.col("n_users") / F.col("src_users"))
     return entries.join(audiences, F.col("src_item") == F.col("item_id")).select(
         "src_item", "rank", "dst_item", estimate.alias("approx_shared")
@@ -195,8 +200,8 @@ def approx_item_neighbours(
 
 def pair_counts(baskets: DataFrame) -> DataFrame:
     """`n_users` for every pair item_a <= item_b that someone has seen both of."""
-    entries = row_entries(cooccurrence_rows(baskets)).where(F.col("src_item") <= F.col("dst_item"))
-    return entries.select("src_item", "dst_item", "shared_users").toDF("item_a", "item_b", "n_users")
+    entries = row_entries(cooccurrence_rows(baskets)).select("src_item", "dst_item", "shared_users")
+    return entries.toDF("item_a", "item_b", "n_users").where(F.col("item_a") <= F.col("item_b"))
 
 
 def added_pair_counts(seen: DataFrame, added: DataFrame) -> DataFrame:
@@ -211,4 +216,5 @@ def added_pair_counts(seen: DataFrame, added: DataFrame) -> DataFrame:
         F.struct(F.col("new").alias("sources"), F.concat(before, "new").alias("item_ids")),
         F.struct(before.alias("sources"), F.col("new").alias("item_ids")),
     )
-    return pair_counts(materialize(new.join(old, "user_id", "left").select("user_id", F.inline(meetings))))
+    baskets = new.join(old, "user_id", "left").select("user_id", F.inline(meetings))
+    return pair_counts(materialize(baskets))

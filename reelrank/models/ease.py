@@ -20,9 +20,9 @@ from reelrank.models.block_inverse import TILE_SCHEMA, negated_inverse, read_til
 from reelrank.models.cooccurrence import cooccurrence_rows
 from reelrank.models.retrieval import Scorer, rank_catalogue
 from reelrank.operators.interactions import basket_pairs
-from reelrank.operators.numbering import with_offset
+from reelrank.operators.numbering import encode_ids
 from reelrank.operators.ranking import TOP_K
-from reelrank.session import broadcast_if_small, materialize
+from reelrank.session import broadcast_if_small, hint_if_small, materialize
 
 # 8 MB per tile.
 MAX_TILE_SIDE = 1_024
@@ -103,25 +103,32 @@ def _weight_rows(tiles: DataFrame, side: int, n_films: int) -> DataFrame:
     )
 
 
-def fit_ease(baskets: DataFrame, l2: float = 250.0, max_tile_side: int = MAX_TILE_SIDE) -> DataFrame:
+def fit_ease(
+    baskets: DataFrame, l2: float = 250.0, max_tile_side: int = MAX_TILE_SIDE
+) -> DataFrame:
     """One row per film: item_id, its `position`, and the `weights` to it from every position."""
-    distinct = basket_pairs(baskets).select("item_id").distinct()
-    films = broadcast_if_small(with_offset(distinct, ["item_id"], F.lit(1)).toDF("item_id", "position"))
+    numbered = encode_ids(basket_pairs(baskets), "item_id", "position")
+    films = broadcast_if_small(numbered.withColumn("position", F.col("position") - 1))
     n_films = films.count()
     n_blocks = ceil(n_films / max_tile_side)
     side = ceil(n_films / n_blocks) if n_films else 1
-    positioned = _positioned_baskets(baskets, films).select("user_id", F.col("positions").alias("item_ids"))
-    gram = _gram_tiles(cooccurrence_rows(materialize(positioned)), side, n_blocks, l2)
-    rows = _weight_rows(negated_inverse(gram, n_blocks), side, n_films)
-    return rows.join(films, "position").select("item_id", "position", "weights")
+    users = _positioned_baskets(baskets, films).select("user_id", "positions")
+    rows = cooccurrence_rows(materialize(users.toDF("user_id", "item_ids")))
+    inverse = negated_inverse(_gram_tiles(rows, side, n_blocks, l2), n_blocks)
+    weights = _weight_rows(inverse, side, n_films)
+    return weights.join(films, "position").select("item_id", "position", "weights")
 
 
 def _sum_of_weights(targets: pa.Table) -> Scorer:
     by_source = np.ascontiguousarray(to_matrix(targets["weights"]).T)
-    return lambda users: np.stack([by_source[own].sum(axis=0) for own in to_rows(users["positions"])])
+
+    def score(users: pa.RecordBatch) -> np.ndarray:
+        return np.stack([by_source[own].sum(axis=0) for own in to_rows(users["positions"])])
+
+    return score
 
 
 def recommend_ease(baskets: DataFrame, model: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each user's `k` best unseen films by the summed weights, rounded to nine decimals."""
-    users = _positioned_baskets(baskets, broadcast_if_small(model.select("item_id", "position")))
+    users = _positioned_baskets(baskets, hint_if_small(model.select("item_id", "position")))
     return rank_catalogue(users, model.drop("position"), _sum_of_weights, k, decimals=9)

@@ -1,77 +1,37 @@
 """Smoothing user and film vectors over the graph of who has seen what.
 
 A node's next layer sums its neighbours' vectors, each divided by the root of the two degrees
-(He et al., "LightGCN", 2020). Edges stay packed in their user's row and are never shuffled; sums
-towards a popular film are combined within each task first.
+(He et al., "LightGCN", 2020). Edges stay packed in their user's row, and sums towards a popular
+film are combined within each task before they are shuffled.
 """
 
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.interactions import basket_pairs, user_baskets
-from reelrank.session import MAX_BROADCAST_ROWS, broadcast_if_small, materialize
+from reelrank.session import MAX_BROADCAST_ROWS, hint_if_small, materialize, task_count
 
 
 def _scaled(vector: Column | str, divisor: Column | int) -> Column:
-    return F.transform(vector, lambda value: value / divisor).alias("embedding")
-
+    return F.transform(vector, lambda value: value / divisor)
 
-def _vector_sum(size: int) -> Column:
-    return F.array([F.sum(F.col("embedding")[place]) for place in range(size)]).alias("embedding")
 
+def _root_degree() -> Column:
+    return F.sqrt(F.greatest("degree", F.lit(1)))
 
-@dataclass(frozen=True)
-class ViewingGraph:
-    """Materialized user baskets and film degrees, for vectors of length `size`."""
 
-    baskets: DataFrame
-    film_degrees: DataFrame
-    size: int
+def _with_layer(nodes: DataFrame, layer: Column, total: Column) -> DataFrame:
+    """Set the `message` that a node sends its neighbours next, and the `total` of its layers."""
+    return nodes.withColumns({"message": _scaled(layer, _root_degree()), "total": total})
 
-    @classmethod
-    def from_log(cls, log: DataFrame, size: int) -> "ViewingGraph":
-        baskets = materialize(user_baskets(log))
-        degrees = basket_pairs(baskets).groupBy("item_id").agg(F.count("*").alias("degree"))
-        return cls(baskets, materialize(degrees), size)
 
-    def _gather(self, messages: DataFrame, node: str) -> DataFrame:
-        sums = messages.groupBy(node).agg(_vector_sum(self.size), F.sqrt(F.count("*")).alias("root"))
-        return sums.select(node, _scaled("embedding", F.col("root")))
-
-    def to_films(self, users: DataFrame) -> DataFrame:
-        """The films' next layer from the (user_id, embedding) of all their users."""
-        senders = self.baskets.join(users, "user_id").select(
-            "item_ids", _scaled("embedding", F.sqrt(F.size("item_ids")))
-        )
-        return self._gather(senders.withColumn("item_id", F.explode("item_ids")), "item_id")
-
-    def to_users(self, films: DataFrame) -> DataFrame:
-        """The users' next layer from the (item_id, embedding) of all their films."""
-        senders = films.join(self.film_degrees, "item_id").select(
-            "item_id", _scaled("embedding", F.sqrt("degree"))
-        )
-        senders = broadcast_if_small(senders, MAX_BROADCAST_ROWS * 8 // (8 + self.size))
-        return self._gather(basket_pairs(self.baskets).join(senders, "item_id"), "user_id")
-
-    def layers(
-        self, users: DataFrame, films: DataFrame, depth: int
-    ) -> tuple[list[DataFrame], list[DataFrame]]:
-        """Layers 0 to `depth` of the users and of the films. A node without edges has only 0."""
-        user_layers, film_layers = [users], [films]
-        for layer in range(1, depth + 1):
-            users, films = self.to_users(films), self.to_films(users)
-            if layer < depth:
-                users, films = materialize(users), materialize(films)
-            user_layers.append(users)
-            film_layers.append(films)
-        return user_layers, film_layers
-
-    def mean_of_layers(self, layers: list[DataFrame], node: str) -> DataFrame:
-        sums = reduce(DataFrame.unionByName, layers).groupBy(node).agg(_vector_sum(self.size))
-        return sums.select(node, _scaled("embedding", len(layers)))
+def _receive(nodes: DataFrame, messages: DataFrame, node: str, size: int) -> DataFrame:
+    """Advance `nodes` by one layer. One that gets no message has no edges, and keeps its total."""
+    sums = ", ".join(f"sum(message[{place}])" for place in range(size))
+    inbox = messages.groupBy(node).agg(F.expr(f"array({sums})").alias("received"))
+    layer = _scaled("received", _root_degree())
+    total = F.coalesce(F.zip_with("total", layer, lambda so_far, new: so_far + new), "total")
+    return _with_layer(nodes.join(inbox, node, "left"), layer, total).drop("received")
 
 
 def lightgcn_propagate(
@@ -79,29 +39,33 @@ def lightgcn_propagate(
 ) -> DataFrame:
     """node_type, node_id, degree and the mean of layers 0 to `depth` for every given vector.
 
-    Only views between a user and a film that both have a vector are edges.
+    Only views between a user and a film that both have a vector, of length `size`, are edges.
     """
-    edges = basket_pairs(
-        user_baskets(log.join(film_vectors, "item_id", "left_semi")).join(
-            user_vectors, "user_id", "left_semi"
-        )
-    )
-    graph = ViewingGraph.from_log(edges, size)
-    as_double = {"embedding": F.col("embedding").cast("array<double>")}
-    user_layers, film_layers = graph.layers(
-        user_vectors.withColumns(as_double), film_vectors.withColumns(as_double), depth
-    )
-
-    def nodes(node_type: str, node: str, layers: list[DataFrame], degrees: DataFrame) -> DataFrame:
-        smoothed = graph.mean_of_layers(layers, node).join(degrees, node, "left")
-        return smoothed.select(
+    layer0 = F.col("embedding").cast("array<double>")
+    baskets = user_baskets(log.join(film_vectors, "item_id", "left_semi"))
+    baskets = baskets.withColumn("degree", F.size("item_ids"))
+    users = user_vectors.join(baskets, "user_id", "left")
+    users = _with_layer(users, layer0, layer0).drop("embedding")
+    users = materialize(users.repartition(task_count(log.sparkSession)))
+    degrees = basket_pairs(users).groupBy("item_id").agg(F.count("*").alias("degree"))
+    films = _with_layer(film_vectors.join(degrees, "item_id", "left"), layer0, layer0)
+    films = films.drop("embedding")
+    max_film_rows = MAX_BROADCAST_ROWS * 8 // (8 + size)
+    for layer in range(depth):
+        users = materialize(users) if layer else users
+        films = materialize(films)
+        senders = hint_if_small(films.select("item_id", "message"), max_film_rows)
+        to_users = basket_pairs(users).join(senders, "item_id")
+        to_films = users.select(F.explode("item_ids").alias("item_id"), "message")
+        users = _receive(users, to_users, "user_id", size)
+        films = _receive(films, to_films, "item_id", size)
+
+    def result(nodes: DataFrame, node_type: str, node: str) -> DataFrame:
+        return nodes.select(
             F.lit(node_type).alias("node_type"),
             F.col(node).alias("node_id"),
             F.zeroifnull("degree").cast("bigint").alias("degree"),
-            "embedding",
+            _scaled("total", depth + 1).alias("embedding"),
         )
 
-    user_degrees = graph.baskets.select("user_id", F.size("item_ids").alias("degree"))
-    return nodes("user", "user_id", user_layers, user_degrees).unionByName(
-        nodes("film", "item_id", film_layers, graph.film_degrees)
-    )
+    return result(users, "user", "user_id").unionByName(result(films, "film", "item_id"))

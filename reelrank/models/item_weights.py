@@ -1,12 +1,20 @@
-"""Recommending from sparse film-to-film weights (src_item, dst_item, weight)."""
+"""Recommending from sparse film-to-film weights (src_item, dst_item, weight).
 
+A film's score is the sum of the weights that lead to it from the user's films.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import sorted_structs
+from reelrank.functions.arrow import expand_ranges, flat_values, locate, row_of_values
 from reelrank.models.cooccurrence import cooccurrence_rows, row_entries
+from reelrank.models.retrieval import Scorer, rank_catalogue
 from reelrank.operators.interactions import PAIR, basket_pairs
 from reelrank.operators.ranking import TOP_K, top_k_per_user
-from reelrank.session import broadcast_if_small, task_count
+from reelrank.session import MAX_BROADCAST_ROWS, broadcast_if_small, task_count
 
 
 def fit_cooccurrence(baskets: DataFrame, neighbours: int = 20) -> DataFrame:
@@ -19,7 +27,7 @@ def reach_unseen(baskets: DataFrame, weights: DataFrame, *sums: Column) -> DataF
     """Aggregate `sums` over the weights that lead from a user's basket to each film outside it.
 
     Every reachable film also gets a weightless edge to itself, which marks it as seen in the
-    same aggregate. With broadcast weights, scoring and ranking then need no shuffle at all.
+    same aggregate and so saves an anti-join.
     """
     marks = weights.select(F.col("dst_item").alias("src_item"), "dst_item").distinct()
     edges = broadcast_if_small(weights.unionByName(marks, allowMissingColumns=True))
@@ -36,10 +44,48 @@ def reach_unseen(baskets: DataFrame, weights: DataFrame, *sums: Column) -> DataF
 
 
 def score_item_weights(baskets: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each reachable unseen film's `score`: the sum of the weights from the user's films."""
+    """The `score` of every unseen film that some weight reaches."""
     return reach_unseen(baskets, weights, F.sum("weight").alias("score"))
 
 
-def recommend_by_weights(baskets: DataFrame, weights: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Each user's `k` best unseen films. Films that no weight reaches are left out."""
-    return top_k_per_user(score_item_weights(baskets, weights), k)
+def _sum_of_weights(films: pa.Table) -> Scorer:
+    src_items = flat_values(films["src_items"])
+    by_source = np.argsort(src_items, kind="stable")
+    sources, starts, sizes = np.unique(src_items[by_source], return_index=True, return_counts=True)
+    targets = row_of_values(films["src_items"])[by_source]
+    weights = flat_values(films["weights"])[by_source].astype(np.float64)
+
+    def score(users: pa.RecordBatch) -> np.ndarray:
+        source, known = locate(sources, flat_values(users["seen"]))
+        fan_out = sizes[source] * known
+        edges = expand_ranges(starts[source], fan_out)
+        cells = np.repeat(row_of_values(users["seen"]) * len(films), fan_out) + targets[edges]
+        scores = np.full(len(users) * len(films), -np.inf)
+        scores[cells] = 0.0
+        np.add.at(scores, cells, weights[edges])
+        return scores.reshape(len(users), len(films))
+
+    return score
+
+
+def recommend_by_weights(
+    baskets: DataFrame,
+    weights: DataFrame,
+    k: int = TOP_K,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Each user's `k` best unseen films, from stored `weights`. Unreached films are left out.
+
+    Few weights go to the users, whose scores then never become rows. Many are joined instead.
+    """
+    if weights.count() > max_broadcast_rows:
+        return top_k_per_user(score_item_weights(baskets, weights), k)
+    catalogue = (
+        weights.groupBy(F.col("dst_item").alias("item_id"))
+        .agg(sorted_structs("src_item", "weight").alias("edges"))
+        .select("item_id", "edges.src_item", "edges.weight")
+        .toDF("item_id", "src_items", "weights")
+    )
+    users = baskets.select("user_id", F.sort_array("item_ids").alias("seen"))
+    lists = rank_catalogue(users, catalogue, _sum_of_weights, k)
+    return lists.withColumn("score", F.col("score").cast(weights.schema["weight"].dataType))

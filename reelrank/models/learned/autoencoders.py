@@ -135,7 +135,8 @@ class CompositePriorAutoencoder(VariationalAutoencoder):
     divergence_weight: float = 0.005
 
     def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
-        weights = super().initial(films, rng) | dense_weights(rng, "decode", self.latent, films.n_rows)
+        weights = super().initial(films, rng)
+        weights |= dense_weights(rng, "decode", self.latent, films.n_rows)
         for layer in range(self.depth):
             weights |= norm_weights(f"norm{layer}", self.hidden)
             if layer:
@@ -166,13 +167,17 @@ class CompositePriorAutoencoder(VariationalAutoencoder):
             (0.75, old_mean.value, old_log_variance.value),
             (0.10, zeros, zeros + 10),
         ]
-        parts = [_log_density(latent, at, Tensor(spread)) + log(share) for share, at, spread in mixture]
+        parts = [
+            _log_density(latent, at, Tensor(spread)) + log(share) for share, at, spread in mixture
+        ]
         divergence = _log_density(latent, mean, log_variance) - log_sum_exp(stack(parts), 0).sum(0)
         pull = divergence.sum(1) * (self.divergence_weight * watched.sum(axis=1))
         return (self.surprise(self.decode(w, latent), watched) + pull).mean()
 
 
-def _ranking_quality(logits: np.ndarray, shown: np.ndarray, held: np.ndarray, depth: int) -> np.ndarray:
+def _ranking_quality(
+    logits: np.ndarray, shown: np.ndarray, held: np.ndarray, depth: int
+) -> np.ndarray:
     """Each user's NDCG at `depth` for the `held` films, among those not `shown` to the encoder."""
     best = np.argsort(np.where(shown > 0, np.inf, -logits), axis=1)[:, :depth]
     discounts = 1 / np.log2(np.arange(best.shape[1], dtype=np.float32) + 2)
@@ -208,7 +213,9 @@ class ActorCriticAutoencoder(VariationalAutoencoder):
     def _verdict(self, w: Weights, surprise: Tensor, shown: np.ndarray, held: np.ndarray) -> Tensor:
         n_shown, n_held = shown.sum(axis=1), held.sum(axis=1)
         per_film = surprise * (1 / np.maximum(n_held, 1))
-        features = standardize(stack([per_film, Tensor(np.log1p(n_shown)), Tensor(np.log1p(n_held))]))
+        features = standardize(
+            stack([per_film, Tensor(np.log1p(n_shown)), Tensor(np.log1p(n_held))])
+        )
         hidden = relu(dense(w, "critic_hidden", features.transpose(1, 0)))
         return sigmoid(dense(w, "critic", hidden)).reshape(-1)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 
@@ -60,22 +61,40 @@ class GraphFactors(PairwiseFactors):
     follow from their own films, so they are computed on the spot.
     """
 
-    def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
-        layer = np.zeros((films.n_rows, self.size), np.float32)
-        degree = np.zeros((films.n_rows, 1), np.float32)
-        return {**super().initial(films, rng), "layer1": layer, "layer2": layer, "degree": degree}
+    epochs: int = 5
+    learning_rate: float = 0.03
+    user_learning_rate: float = 0.15
+
+    has_totals: ClassVar[bool] = True
 
-    def smoothed_films(self, w: Weights) -> Tensor:
+    def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
+        return super().initial(films, rng) | {"degree": np.zeros(films.n_rows, np.float32)}
+
+    @staticmethod
+    def _edges(w: Weights, watched: np.ndarray) -> np.ndarray:
+        """Each edge over the root of its two degrees; 0 while the film degrees are unknown."""
+        degrees = watched.sum(axis=1, keepdims=True) * w["degree"].value
+        return np.divide(watched, np.sqrt(degrees), out=np.zeros_like(degrees), where=degrees > 0)
+
+    def totals(self, w: Weights, films: Films, batch: Batch) -> Arrays:
+        watched = batch.watched(films.n_rows)
+        edges = self._edges(w, watched)
+        return {
+            "degree": watched.sum(axis=0),
+            "layer1": edges.T @ batch.users.value,
+            "layer2": edges.T @ (edges @ w["film"].value),
+        }
+
+    def _smooth_films(self, w: Weights) -> Tensor:
         return (w["film"] + (w["layer1"].value + w["layer2"].value)) * (1 / 3)
 
-    def smoothed_users(self, w: Weights, films: Films, batch: Batch) -> Tensor:
-        edges = batch.watched(films.n_rows)
-        edges /= np.sqrt(np.maximum(edges.sum(axis=1, keepdims=True) * w["degree"].value.T, 1))
+    def _smooth_users(self, w: Weights, films: Films, batch: Batch) -> Tensor:
+        edges = self._edges(w, batch.watched(films.n_rows))
         return (batch.users + edges @ (w["film"] + w["layer1"].value)) * (1 / 3)
 
     def loss(self, w: Weights, films: Films, batch: Batch) -> Tensor:
-        return self.ranking_loss(self.smoothed_users(w, films, batch), self.smoothed_films(w), batch)
+        return self.ranking_loss(self._smooth_users(w, films, batch), self._smooth_films(w), batch)
 
     def scorer(self, w: Weights, films: Films, rows: np.ndarray) -> Callable[[Batch], np.ndarray]:
-        film_vectors = self.smoothed_films(w).value[rows]
-        return lambda batch: self.smoothed_users(w, films, batch).value @ film_vectors.T
+        film_vectors = self._smooth_films(w).value[rows]
+        return lambda batch: self._smooth_users(w, films, batch).value @ film_vectors.T

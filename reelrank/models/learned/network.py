@@ -11,6 +11,7 @@ from typing import ClassVar
 
 import numpy as np
 
+from reelrank.functions.arrow import expand_ranges
 from reelrank.models.learned.gradients import Tensor, softplus, standardize, sum_by_group
 
 Arrays = dict[str, np.ndarray]
@@ -31,7 +32,7 @@ class Films:
         starts, tokens = self.tokens[attribute]
         counts = starts[rows + 1] - starts[rows]
         owners = np.repeat(np.arange(len(rows)), counts)
-        places = np.arange(len(owners)) + (starts[rows + 1] - counts.cumsum())[owners]
+        places = expand_ranges(starts[rows], counts)
         shares = (1 / np.maximum(counts, 1)).astype(np.float32)[:, None]
         return sum_by_group(table[tokens[places]], owners, len(rows)) * shares
 
@@ -100,6 +101,7 @@ class Network(ABC):
 
     # Whether it reads a history as a sequence, and so gains from views later than its training.
     sequential: ClassVar[bool] = False
+    has_totals: ClassVar[bool] = False
 
     @property
     def user_size(self) -> int:
@@ -109,6 +111,10 @@ class Network(ABC):
     def rate_in(self, epoch: int) -> float:
         return self.learning_rate
 
+    def totals(self, w: Weights, films: Films, batch: Batch) -> Arrays:
+        """A batch's part of the weights that are not learned but summed over all users."""
+        return {}
+
     @abstractmethod
     def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
         """The shared weights before training."""

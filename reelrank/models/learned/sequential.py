@@ -186,7 +186,8 @@ class SelfAttention(_NextFilm):
         blind = np.where(visible, np.float32(0), np.float32(-1e9))
 
         def by_head(name: str, x: Tensor, *axes: int) -> Tensor:
-            return dense(w, name, x).reshape(windows, length, self.heads, head_size).transpose(*axes)
+            heads = dense(w, name, x).reshape(windows, length, self.heads, head_size)
+            return heads.transpose(*axes)
 
         x = batch.dropout(layer_norm(w, "input_norm", inputs + w["position"]), self.dropout)
         for layer in range(self.layers):
@@ -225,7 +226,7 @@ class _GapFilling(SelfAttention):
 
 @dataclass(frozen=True)
 class Bidirectional(_GapFilling):
-    """Learns to fill gaps, and scores by filling one after the end (Sun et al., "BERT4Rec", 2019)."""
+    """Learns to fill gaps, and scores a gap after the end (Sun et al., "BERT4Rec", 2019)."""
 
     def loss(self, w: Weights, films: Films, batch: Batch) -> Tensor:
         windows, users = _windows(batch, self.max_length, self.max_length)
@@ -251,7 +252,9 @@ class SelfSupervised(_GapFilling):
     pretrain_epochs: int = 2
     attributes: tuple[str, ...] = ("title", "year", "genre", "director", "writer")
 
-    def _segment_loss(self, w: Weights, vectors: Tensor, windows: np.ndarray, batch: Batch) -> Tensor:
+    def _segment_loss(
+        self, w: Weights, vectors: Tensor, windows: np.ndarray, batch: Batch
+    ) -> Tensor:
         """A window's own segment should match its remainder better than another window's does."""
         lengths, places = (windows > 0).sum(axis=1, keepdims=True), np.arange(self.max_length)
         first = batch.rng.integers(0, lengths // 2 + 1)

@@ -1,0 +1,81 @@
+"""The Spark stages that run a network over users: training, summing and scoring.
+
+User rows hold user_id, the embedding `rows` of their history and, once learned, an `embedding`.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+
+from reelrank.functions.arrow import from_matrix, to_matrix, to_rows
+from reelrank.models.learned.descent import descend
+from reelrank.models.learned.gradients import Tensor
+from reelrank.models.learned.network import Batch, Films, Network, Weights, embedding
+from reelrank.models.learned.weights import WEIGHTS_SCHEMA, to_chunks
+from reelrank.models.retrieval import Scorer
+
+
+@dataclass(frozen=True)
+class SharedNetwork:
+    """A network with its film arrays and one version of its weights, both broadcast."""
+
+    network: Network
+    films: Broadcast
+    weights: Broadcast
+
+    def _open(self) -> tuple[Weights, Films]:
+        tensors = {name: Tensor(values) for name, values in self.weights.value.items()}
+        return tensors, Films(**self.films.value)
+
+    def _batches(self, users: pa.RecordBatch) -> Iterator[Batch]:
+        """`users` in pieces of the size that the network trains on, which stay in cache."""
+        step = max(self.network.batch_users, 32)
+        histories = to_rows(users["rows"])
+        vectors = np.zeros((len(users), self.network.user_size), np.float32)
+        if "embedding" in users.column_names:
+            vectors = to_matrix(users["embedding"], np.float32)
+        for start in range(0, len(users), step):
+            yield Batch(histories[start : start + step], Tensor(vectors[start : start + step]))
+
+    def scoring_model(self, catalogue: pa.Table) -> Scorer:
+        score = self.network.scorer(*self._open(), catalogue["row"].to_numpy())
+        return lambda users: np.concatenate([score(batch) for batch in self._batches(users)])
+
+    def train(self, shards: DataFrame, epoch: int) -> DataFrame:
+        """From one `shard` per partition to each one's weight chunks and its users' embeddings."""
+
+        def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not (batches := list(batches)):
+                return
+            network, users = self.network, pa.Table.from_batches(batches).sort_by("user_id")
+            rng = np.random.default_rng([network.seed, epoch, users["shard"][0].as_py()])
+            vectors = embedding(rng, len(users), network.user_size)
+            if "embedding" in users.column_names:
+                vectors = to_matrix(users["embedding"], np.float32)
+            films, histories = Films(**self.films.value), to_rows(users["rows"])
+            shared, vectors = descend(
+                network, films, self.weights.value, histories, vectors, epoch, rng
+            )
+            own = pa.table({"user_id": users["user_id"], "embedding": from_matrix(vectors)})
+            parts = [pa.table(to_chunks(shared)), own if network.user_size else own.slice(0, 0)]
+            yield from pa.concat_tables(parts, promote_options="default").to_batches()
+
+        schema = f"{WEIGHTS_SCHEMA}, user_id bigint, embedding array<float>"
+        return shards.mapInArrow(train_shard, schema)
+
+    def totals(self, users: DataFrame) -> DataFrame:
+        """Each partition's sum of the network's `totals`, as weight chunks."""
+
+        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (w, films), sums = self._open(), {}
+            for batch in (piece for rows in batches for piece in self._batches(rows)):
+                for name, part in self.network.totals(w, films, batch).items():
+                    sums[name] = sums.get(name, 0) + part.astype(np.float64)
+            if sums:
+                yield to_chunks(sums)
+
+        return users.mapInArrow(sum_partition, WEIGHTS_SCHEMA)

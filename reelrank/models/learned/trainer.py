@@ -11,42 +11,36 @@ is run again gives the same result.
 import hashlib
 import logging
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrow import from_matrix, to_matrix, to_rows
-from reelrank.functions.numbers import random_below
-from reelrank.models.graph import ViewingGraph
-from reelrank.models.learned.descent import descend
-from reelrank.models.learned.factors import GraphFactors
-from reelrank.models.learned.gradients import Tensor
-from reelrank.models.learned.network import Arrays, Batch, Films, Network, embedding
+from reelrank.functions.numbers import floor_div, random_below
+from reelrank.models.learned.network import Arrays, Films, Network
+from reelrank.models.learned.tasks import SharedNetwork
 from reelrank.models.learned.vocabulary import encode_histories, film_vocabulary, load_films
 from reelrank.models.learned.weights import (
-    WEIGHTS_SCHEMA,
-    average_copies,
+    combine_copies,
     from_chunks,
     require_shareable,
     to_chunks,
 )
-from reelrank.models.retrieval import CatalogueRanker, Scorer, ScoringModel, rank_catalogue
-from reelrank.operators.metrics import evaluate
-from reelrank.session import materialize, task_count
+from reelrank.models.retrieval import CatalogueRanker, rank_catalogue
+from reelrank.operators.interactions import PAIR
+from reelrank.operators.metrics import recall_shares
+from reelrank.session import broadcast_if_small, materialize, task_count
 from reelrank.sources.files import is_published, list_published, publishing
 from reelrank.sources.model_store import load_model, save_model
 from reelrank.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-_UPDATE_SCHEMA = f"{WEIGHTS_SCHEMA}, user_id bigint, embedding array<float>"
-
 
 @dataclass(frozen=True)
 class Sharding:
@@ -57,45 +51,22 @@ class Sharding:
 
     def replicas_and_waves(self, n_users: int, cores: int) -> tuple[int, int]:
         replicas = max(1, min(cores, n_users // self.min_users))
-        return replicas, ceil(n_users / (replicas * self.max_users))
-
-
-def _scoring_model(network: Network, films: Broadcast, weights: Broadcast) -> ScoringModel:
-    def for_catalogue(catalogue: pa.Table) -> Scorer:
-        w = {name: Tensor(values) for name, values in weights.value.items()}
-        score = network.scorer(w, Films(**films.value), catalogue["row"].to_numpy())
+        return replicas, max(1, ceil(n_users / (replicas * self.max_users)))
 
-        def score_users(users: pa.RecordBatch) -> np.ndarray:
-            own = Tensor(to_matrix(users["embedding"], np.float32)) if network.user_size else None
-            return score(Batch(to_rows(users["rows"]), own))
 
-        return score_users
-
-    return for_catalogue
+@dataclass(frozen=True)
+class _State:
+    """Shared weights, user vectors if there are any, and each finished epoch's valid recall."""
 
+    weights: Arrays
+    users: DataFrame | None = None
+    recalls: tuple[float | None, ...] = ()
 
-def _train_shards(
-    shards: DataFrame, network: Network, films: Broadcast, weights: Broadcast, epoch: int
-) -> DataFrame:
-    """From one shard per partition to each one's copy of the weights, and its users' vectors."""
-
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        users = pa.Table.from_batches(batches).sort_by("user_id")
-        rng = np.random.default_rng([network.seed, epoch, users["shard"][0].as_py()])
-        if "embedding" in users.column_names:
-            vectors = to_matrix(users["embedding"], np.float32)
-        else:
-            vectors = embedding(rng, len(users), network.user_size)
-        shared, vectors = descend(
-            network, Films(**films.value), weights.value, to_rows(users["rows"]), vectors, epoch, rng
-        )
-        own = pa.table({"user_id": users["user_id"], "embedding": from_matrix(vectors)})
-        parts = [pa.table(to_chunks(shared)), own if network.user_size else own.slice(0, 0)]
-        yield from pa.concat_tables(parts, promote_options="default").to_batches()
 
-    return shards.mapInArrow(train_shard, _UPDATE_SCHEMA)
+def best_epoch(recalls: tuple[float | None, ...]) -> int:
+    """The earliest epoch with the highest recall, or the last if none was measured."""
+    measured = [recall for recall in recalls if recall is not None]
+    return recalls.index(max(measured)) + 1 if measured else len(recalls)
 
 
 class Trainer:
@@ -112,13 +83,13 @@ class Trainer:
         sharding: Sharding = Sharding(),
     ):
         self.network, self.k, self.spark = network, k, train.sparkSession
-        self.valid = materialize(valid.select("user_id", "item_id"))
+        context = self.spark.sparkContext
+        self.targets = broadcast_if_small(recall_shares(valid))
         self.vocabulary = materialize(
             film_vocabulary(train, tables, network.attributes, network.max_rows)
         )
         histories = encode_histories(train, self.vocabulary)
         self.histories = materialize(histories.repartition(task_count(self.spark)))
-        context = self.spark.sparkContext
         self.films = context.broadcast(vars(load_films(self.vocabulary, network.attributes)))
         self.ranker = CatalogueRanker(self.vocabulary.select("item_id", "row"))
         self.replicas, self.waves = sharding.replicas_and_waves(
@@ -126,21 +97,41 @@ class Trainer:
         )
         self.folder = f"{folder}/{self._fingerprint()}"
 
+    def fit(self) -> Tables:
+        """The tables of the best epoch, with the `progress` of all epochs and the vocabulary."""
+        network, state = self.network, self._resume()
+        for epoch in range(len(state.recalls) + 1, network.epochs + 1):
+            if epoch - best_epoch(state.recalls) > network.patience:
+                break
+            state = self._with_totals(self._run_epoch(state, epoch))
+            recall = None if epoch <= network.pretrain_epochs else self._valid_recall(state)
+            state = replace(state, recalls=(*state.recalls, recall))
+            self._save(state)
+            logger.info("epoch %d: validation recall %s", epoch, recall)
+        best = self._load(best_epoch(state.recalls[: network.epochs]))
+        progress = self._load(len(state.recalls))["progress"]
+        return {**best, "progress": progress, "vocabulary": self.vocabulary}
+
     def _fingerprint(self) -> str:
         """Names the data and settings, so that only the same training is ever resumed."""
-        inputs = (self.histories, self.valid, self.vocabulary)
-        hashes = reduce(DataFrame.union, (rows.select(F.xxhash64(*rows.columns)) for rows in inputs))
-        content = hashes.toDF("hash").agg(F.bit_xor("hash")).first()[0]
+        inputs = (self.histories, self.targets, self.vocabulary)
+        hashes = (rows.select(F.xxhash64(*rows.columns).alias("hash")) for rows in inputs)
+        content = reduce(DataFrame.union, hashes).agg(F.bit_xor("hash")).first()[0]
         settings = replace(self.network, epochs=self.network.pretrain_epochs + 1, patience=1)
         return hashlib.sha256(f"{settings} {self.k} {content}".encode()).hexdigest()[:16]
 
+    @contextmanager
+    def _sharing(self, weights: Arrays) -> Iterator[SharedNetwork]:
+        broadcast = self.spark.sparkContext.broadcast(weights)
+        yield SharedNetwork(self.network, self.films, broadcast)
+        broadcast.destroy()
+
     @cached_property
     def _shards(self) -> DataFrame:
-        """The histories stored by wave, so that each wave reads only its own."""
+        """The histories with their shard and wave; if there are several waves, stored by wave."""
         shard = random_below(self.replicas * self.waves, self.network.seed, "user_id").cast("int")
-        shards = self.histories.select("user_id", "rows", shard.alias("shard")).withColumn(
-            "wave", F.floor(F.col("shard") / self.replicas).cast("int")
-        )
+        wave = floor_div(shard, self.replicas).alias("wave")
+        shards = self.histories.select("user_id", "rows", shard.alias("shard"), wave)
         if self.waves == 1:
             return shards
         path = f"{self.folder}/shards-{self.replicas}x{self.waves}"
@@ -149,98 +140,66 @@ class Trainer:
                 shards.repartition("shard").write.partitionBy("wave").parquet(staging)
         return self.spark.read.parquet(path)
 
-    @cached_property
-    def _graph(self) -> ViewingGraph:
-        edges = self.histories.select("user_id", F.explode("rows").alias("item_id"))
-        return ViewingGraph.from_log(edges, self.network.user_size)
-
-    def _with_graph_layers(self, weights: Arrays, users: DataFrame | None) -> Arrays:
-        """Bring the parts of `GraphFactors` that depend on the whole graph up to date."""
-        if not isinstance(self.network, GraphFactors):
-            return weights
-        graph, layer0 = self._graph, weights["film"]
-        if users is None:
-            parts = {"degree": graph.film_degrees.withColumn("embedding", F.array("degree"))}
-        else:
-            rows = pa.table({"item_id": np.arange(len(layer0)), "embedding": from_matrix(layer0)})
-            via_users = graph.to_users(self.spark.createDataFrame(rows))
-            parts = {"layer1": graph.to_films(users), "layer2": graph.to_films(via_users)}
-        fresh = {name: np.zeros_like(weights[name]) for name in parts}
-        for name, part in parts.items():
-            if len(table := part.toArrow()):
-                fresh[name][table["item_id"].to_numpy()] = to_matrix(table["embedding"])
-        return weights | fresh
-
-    def _run_epoch(
-        self, epoch: int, weights: Arrays, users: DataFrame | None
-    ) -> tuple[Arrays, DataFrame | None]:
-        moved = []
+    def _run_epoch(self, state: _State, epoch: int) -> _State:
+        weights, moved = state.weights, []
         for wave in range(self.waves):
-            shards = self._shards.where(F.col("wave") == wave)
-            shards = shards if users is None else shards.join(users, "user_id")
-            shared = self.spark.sparkContext.broadcast(weights)
-            one_per_task = shards.repartitionById(self.replicas, "shard")
-            updates = _train_shards(one_per_task, self.network, self.films, shared, epoch)
-            if self.network.user_size:
-                updates = materialize(updates)
-                moved.append(updates.where("name IS NULL").select("user_id", "embedding"))
-            weights = from_chunks(average_copies(updates.where("name IS NOT NULL")))
-            shared.destroy()
+            shards = _with_vectors(self._shards.where(F.col("wave") == wave), state.users)
+            with self._sharing(weights) as shared:
+                updates = shared.train(shards.repartitionById(self.replicas, "shard"), epoch)
+                if self.network.user_size:
+                    updates = materialize(updates)
+                    moved.append(updates.where("name IS NULL").select("user_id", "embedding"))
+                weights = weights | combine_copies(updates.where("name IS NOT NULL"), average=True)
         users = reduce(DataFrame.unionByName, moved) if moved else None
-        return self._with_graph_layers(weights, users), users
+        return replace(state, weights=weights, users=users)
+
+    def _with_totals(self, state: _State) -> _State:
+        if not self.network.has_totals:
+            return state
+        with self._sharing(state.weights) as shared:
+            parts = shared.totals(_with_vectors(self.histories, state.users))
+            return replace(state, weights=state.weights | combine_copies(parts, average=False))
+
+    def _valid_recall(self, state: _State) -> float | None:
+        if self._nothing_held_out:
+            return None
+        with self._sharing(state.weights) as shared:
+            users = _with_vectors(self.histories, state.users)
+            hits = self.ranker.top_k(users, shared.scoring_model, self.k).join(self.targets, PAIR)
+            return hits.agg(F.round(F.sum("share"), 12)).first()[0] or 0.0
 
-    def _valid_recall(self, weights: Arrays, users: DataFrame | None) -> float | None:
-        shared = self.spark.sparkContext.broadcast(weights)
-        inputs = self.histories if users is None else self.histories.join(users, "user_id")
-        lists = self.ranker.top_k(inputs, _scoring_model(self.network, self.films, shared), self.k)
-        recall = evaluate(lists, self.valid, self.k).first()["recall"]
-        shared.destroy()
-        return recall
+    @cached_property
+    def _nothing_held_out(self) -> bool:
+        return self.targets.isEmpty()
 
-    def _epoch_folder(self, epoch: int) -> str:
-        return f"{self.folder}/epoch-{epoch:04d}"
+    def _load(self, epoch: int) -> Tables:
+        return load_model(self.spark, f"{self.folder}/epoch-{epoch:04d}")
 
-    def _save_epoch(self, weights: Arrays, users: DataFrame | None, recalls: list) -> None:
-        progress = {"epoch": range(1, len(recalls) + 1), "valid_recall": pa.array(recalls, "double")}
+    def _save(self, state: _State) -> None:
+        epochs = range(1, len(state.recalls) + 1)
+        progress = pa.table({"epoch": epochs, "valid_recall": pa.array(state.recalls, "double")})
         tables = {
-            "weights": self.spark.createDataFrame(pa.table(to_chunks(weights))),
-            "progress": self.spark.createDataFrame(pa.table(progress)).coalesce(1),
+            "weights": self.spark.createDataFrame(pa.table(to_chunks(state.weights))),
+            "progress": self.spark.createDataFrame(progress).coalesce(1),
         }
-        if users is not None:
-            tables["users"] = users
-        save_model(tables, self._epoch_folder(len(recalls)))
+        if state.users is not None:
+            tables["users"] = state.users
+        save_model(tables, f"{self.folder}/epoch-{epochs[-1]:04d}")
 
-    def _resume(self) -> tuple[Arrays, DataFrame | None, list]:
-        """Weights, user vectors and each epoch's validation recall, as last saved or brand new."""
+    def _resume(self) -> _State:
+        """The state as last saved, or a brand-new one."""
         if done := len(list_published(self.spark, self.folder, "epoch-")):
-            saved = load_model(self.spark, self._epoch_folder(done))
+            saved = self._load(done)
             recalls = saved["progress"].toArrow().sort_by("epoch")["valid_recall"].to_pylist()
-            return from_chunks(saved["weights"]), saved.get("users"), recalls
+            return _State(from_chunks(saved["weights"]), saved.get("users"), tuple(recalls))
         rng = np.random.default_rng(self.network.seed)
         weights = self.network.initial(Films(**self.films.value), rng)
         require_shareable(weights)
-        return self._with_graph_layers(weights, None), None, []
-
-    def fit(self) -> Tables:
-        """The tables of the epoch with the best validation recall, or of the last without any."""
-        network = self.network
-        weights, users, recalls = self._resume()
-        for epoch in range(len(recalls) + 1, network.epochs + 1):
-            if epoch - _best_epoch(recalls) > network.patience:
-                break
-            weights, users = self._run_epoch(epoch, weights, users)
-            pretraining = epoch <= network.pretrain_epochs
-            recalls.append(None if pretraining else self._valid_recall(weights, users))
-            self._save_epoch(weights, users, recalls)
-            logger.info("epoch %d: validation recall %s", epoch, recalls[-1])
-        best = load_model(self.spark, self._epoch_folder(_best_epoch(recalls[: network.epochs])))
-        last = load_model(self.spark, self._epoch_folder(len(recalls)))
-        return {**best, "progress": last["progress"], "vocabulary": self.vocabulary}
+        return self._with_totals(_State(weights))
 
 
-def _best_epoch(recalls: list[float | None]) -> int:
-    measured = [recall for recall in recalls if recall is not None]
-    return recalls.index(max(measured)) + 1 if measured else len(recalls)
+def _with_vectors(histories: DataFrame, users: DataFrame | None) -> DataFrame:
+    return histories if users is None else histories.join(users, "user_id")
 
 
 def recommend_with_network(
@@ -251,9 +210,10 @@ def recommend_with_network(
     A network with per-user vectors serves only the users it was trained on.
     """
     context, vocabulary = history.sparkSession.sparkContext, model["vocabulary"]
-    users = encode_histories(history, vocabulary, also_seen)
-    if "users" in model:
-        users = users.join(model["users"], "user_id")
-    films = context.broadcast(vars(load_films(vocabulary, network.attributes)))
-    scoring = _scoring_model(network, films, context.broadcast(from_chunks(model["weights"])))
-    return rank_catalogue(users, vocabulary.select("item_id", "row"), scoring, k)
+    users = _with_vectors(encode_histories(history, vocabulary, also_seen), model.get("users"))
+    shared = SharedNetwork(
+        network,
+        context.broadcast(vars(load_films(vocabulary, network.attributes))),
+        context.broadcast(from_chunks(model["weights"])),
+    )
+    return rank_catalogue(users, vocabulary.select("item_id", "row"), shared.scoring_model, k)

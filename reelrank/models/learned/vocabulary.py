@@ -17,7 +17,7 @@ from reelrank.models.learned.network import Films
 from reelrank.models.retrieval import table_bytes
 from reelrank.operators.catalogue import CREDIT_TABLES, attach, person_credits
 from reelrank.operators.numbering import PADDING_INDEX, with_row_number
-from reelrank.session import broadcast_if_small
+from reelrank.session import hint_if_small
 from reelrank.sources.tables import Tables
 
 ATTRIBUTE_TABLES = {
@@ -39,7 +39,9 @@ def _attribute_values(tables: Tables, attribute: str) -> DataFrame:
         column = {"title": words, "year": "release_year", "genre": "genre"}[attribute]
         values = tables[ATTRIBUTE_TABLES[attribute]].select("item_id", column)
     known = values.toDF("item_id", "value").where(F.col("value").isNotNull())
-    return known.withColumns({"value": F.col("value").cast("string"), "attribute": F.lit(attribute)})
+    return known.withColumns(
+        {"value": F.col("value").cast("string"), "attribute": F.lit(attribute)}
+    )
 
 
 def _assign_rows(occurrences: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
@@ -59,7 +61,8 @@ def film_vocabulary(
         return films
     values = reduce(DataFrame.unionByName, (_attribute_values(tables, name) for name in attributes))
     values = values.join(films, "item_id", "left_semi").distinct()
-    tokens = values.join(_assign_rows(values, ["attribute", "value"], max_rows), ["attribute", "value"])
+    token = ["attribute", "value"]
+    tokens = values.join(_assign_rows(values, token, max_rows), token)
     lists = [
         F.sort_array(F.collect_list(F.when(F.col("attribute") == name, F.col("row")))).alias(name)
         for name in attributes
@@ -88,7 +91,7 @@ def encode_histories(
 
     `seen` lists the same films by id, together with those of `also_seen`.
     """
-    pairs = attach(history, broadcast_if_small(vocabulary.select("item_id", "row")))
+    pairs = attach(history, hint_if_small(vocabulary.select("item_id", "row")))
     pairs = pairs.fillna({"row": PADDING_INDEX})
     if also_seen is not None:
         pairs = pairs.unionByName(also_seen, allowMissingColumns=True)

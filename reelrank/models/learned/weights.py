@@ -21,15 +21,16 @@ def require_shareable(weights: dict[str, np.ndarray]) -> None:
         raise ValueError(f"{size} bytes of weights are too many to share; lower max_rows")
 
 
+def _chunk_batch(chunks: list[tuple[str, tuple[int, ...], int, np.ndarray]]) -> pa.RecordBatch:
+    names, shapes, numbers, values = zip(*chunks)
+    cells = [part.astype(np.float32, copy=False).tobytes() for part in values]
+    return pa.record_batch({"name": names, "shape": shapes, "chunk": numbers, "cells": cells})
+
+
 def to_chunks(weights: dict[str, np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist(
+    return _chunk_batch(
         [
-            {
-                "name": name,
-                "shape": list(values.shape),
-                "chunk": chunk,
-                "cells": values.ravel()[start : start + _CHUNK_CELLS].astype(np.float32).tobytes(),
-            }
+            (name, values.shape, chunk, values.ravel()[start : start + _CHUNK_CELLS])
             for name, values in weights.items()
             for chunk, start in enumerate(range(0, values.size, _CHUNK_CELLS))
         ]
@@ -47,19 +48,20 @@ def from_chunks(chunks: DataFrame) -> dict[str, np.ndarray]:
     }
 
 
-def _mean_per_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums, copies = defaultdict(float), defaultdict(int)
-    for batch in batches:
-        for row in batch.to_pylist():
-            key = row["name"], tuple(row["shape"]), row["chunk"]
-            sums[key] += np.frombuffer(row["cells"], np.float32).astype(np.float64)
-            copies[key] += 1
-    for (name, shape, chunk), total in sums.items():
-        cells = (total / copies[name, shape, chunk]).astype(np.float32).tobytes()
-        yield pa.record_batch({"name": [name], "shape": [shape], "chunk": [chunk], "cells": [cells]})
+def combine_copies(chunks: DataFrame, average: bool) -> dict[str, np.ndarray]:
+    """The sum or mean of many tasks' copies. A shuffle combines them, and one copy is fetched."""
 
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, copies = defaultdict(float), defaultdict(int)
+        for batch in batches:
+            for row in batch.to_pylist():
+                key = row["name"], tuple(row["shape"]), row["chunk"]
+                sums[key] += np.frombuffer(row["cells"], np.float32).astype(np.float64)
+                copies[key] += 1
+        if sums:
+            yield _chunk_batch(
+                [(*key, total / copies[key] if average else total) for key, total in sums.items()]
+            )
 
-def average_copies(chunks: DataFrame) -> DataFrame:
-    """The mean of many tasks' copies of the weights. Each task averages only some chunks."""
     by_chunk = chunks.select("name", "shape", "chunk", "cells").repartition("name", "chunk")
-    return by_chunk.mapInArrow(_mean_per_chunk, WEIGHTS_SCHEMA)
+    return from_chunks(by_chunk.mapInArrow(combine, WEIGHTS_SCHEMA))

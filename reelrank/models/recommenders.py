@@ -153,7 +153,7 @@ MODELS: Mapping[str, Recommender | Network] = {
     "ease_neighbours": NeighbourEase(),
     "admmslim": SparseLinear(),
     "bpr": factors.PairwiseFactors(),
-    "lightgcn": factors.GraphFactors(learning_rate=0.03, user_learning_rate=0.15, epochs=5),
+    "lightgcn": factors.GraphFactors(),
     "fm": feature_rankers.FactorizationMachine(),
     "deepfm": feature_rankers.DeepFactorizationMachine(),
     "autoint": feature_rankers.AttentiveInteractions(),

@@ -9,7 +9,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrow import flat_values, locate, row_of_values
@@ -130,23 +130,26 @@ class CatalogueRanker:
     def _top_k_by_blocks(
         self, users: DataFrame, model: ScoringModel, k: int, decimals: int | None
     ) -> DataFrame:
-        blocks = {
-            "user_block": user_block_count(users, self._film_blocks),
-            "film_block": self._film_blocks,
-        }
+        film_blocks = self._film_blocks
+        user_blocks = user_block_count(users, film_blocks)
+        n_tiles = user_blocks * film_blocks
 
-        def deal(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-            copies = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
-            dealt = rows.withColumn(own, random_below(blocks[own], 0, key)).withColumn(other, copies)
-            tile = F.col("user_block") * blocks["film_block"] + F.col("film_block")
-            return dealt.withColumn("tile", tile.cast("bigint")).drop(*blocks)
+        def send(rows: DataFrame, tiles: Column) -> GroupedData:
+            copies = rows.withColumn("tile", F.explode(tiles.cast("array<int>")))
+            return copies.repartitionById(n_tiles, "tile").groupBy("tile")
 
         def rank_tile(some_users: pa.Table, films: pa.Table) -> pa.Table:
             return ranked_table(rank_block(some_users.to_batches(), films, model, k, decimals))
 
-        user_side = deal(users, "user_id", "user_block", "film_block").groupBy("tile")
-        film_side = deal(self._catalogue, "item_id", "film_block", "user_block").groupBy("tile")
-        return top_k_per_user(user_side.cogroup(film_side).applyInArrow(rank_tile, RANKED_SCHEMA), k)
+        # Tiles are numbered along a user block's row of the grid, then down its columns.
+        row_start = random_below(user_blocks, 0, "user_id") * film_blocks
+        column = random_below(film_blocks, 0, "item_id")
+        user_side = send(users, F.sequence(row_start, row_start + film_blocks - 1))
+        film_side = send(
+            self._catalogue, F.sequence(column, F.lit(n_tiles - 1), F.lit(film_blocks))
+        )
+        short_lists = user_side.cogroup(film_side).applyInArrow(rank_tile, RANKED_SCHEMA)
+        return top_k_per_user(short_lists, k)
 
 
 def rank_catalogue(

@@ -51,7 +51,7 @@ def approx_recommendations(
     seed: int = 42,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """`k` unseen films per user with their true scores. More `probes` find more of the true best."""
+    """`k` unseen films per user with their true scores. More `probes` find more of the best."""
     n_cells = ceil(sqrt(film_vectors.count()))
     probes = probes or ceil(2 * sqrt(n_cells))
     if probes >= n_cells:

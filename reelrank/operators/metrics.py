@@ -35,7 +35,9 @@ def _truth_sets(heldout: DataFrame, boards: Sequence[str]) -> DataFrame:
 
 def _metric_sums(lists: DataFrame, truth: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
     """Each metric summed over the users who have a hit."""
-    targets = truth.select("*", F.size("truth").alias("n_truth"), F.explode("truth").alias("item_id"))
+    targets = truth.select(
+        "*", F.size("truth").alias("n_truth"), F.explode("truth").alias("item_id")
+    )
     users = (
         lists.where(F.col("rank") <= k)
         .join(targets.drop("truth"), PAIR)
@@ -62,6 +64,16 @@ def evaluate(recommendations: DataFrame, heldout: DataFrame, k: int = TOP_K) ->
     return sums.withColumn("n_users", truth.agg(F.count("*")).scalar()).select("n_users", *_means())
 
 
+def recall_shares(heldout: DataFrame) -> DataFrame:
+    """Each held-out pair with the `share` that finding it adds to the mean recall.
+
+    Stored once, this makes every further measurement of recall one join and one sum.
+    """
+    truth = _truth_sets(heldout, [])
+    share = 1 / (F.size("truth") * truth.agg(F.count("*")).scalar())
+    return truth.select("user_id", F.explode("truth").alias("item_id"), share.alias("share"))
+
+
 def evaluate_models(
     lists: DataFrame, heldout: DataFrame, models: DataFrame, k: int = TOP_K
 ) -> DataFrame:
@@ -81,15 +93,16 @@ def leaderboard(
 ) -> DataFrame:
     """Public and private recall of each named entry; the best by public recall are `submitted`."""
     entries = lists.sparkSession.tvf.explode(F.lit(list(names))).toDF("model_name")
-    recalls = [
-        F.max(F.when(F.col("board") == board, F.col("recall")).otherwise(0)).alias(f"{board}_recall")
-        for board in ("public", "private")
-    ]
+
+    def recall_on(board: str) -> Column:
+        recall = F.when(F.col("board") == board, F.col("recall")).otherwise(0)
+        return F.max(recall).alias(f"{board}_recall")
+
     scores = entries.join(evaluate_models(lists, heldout, entries, k), "model_name", "left")
     standing = Window.orderBy(F.desc(F.round("public_recall", 9)), "model_name")
     return (
         scores.groupBy("model_name")
-        .agg(*recalls)
+        .agg(recall_on("public"), recall_on("private"))
         .withColumn("submitted", F.row_number().over(standing) <= submissions)
     )
 

@@ -5,14 +5,14 @@ user's own films cut out; adding back the mass cut out before the point gives it
 full line, and so a film. Every draw succeeds, even for a user who has seen all films but one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import floor_div, random_below
 from reelrank.operators.catalogue import with_film_features
-from reelrank.operators.interactions import PAIR, basket_pairs, present, user_baskets
+from reelrank.operators.interactions import basket_pairs, user_baskets
 from reelrank.operators.numbering import with_offset
-from reelrank.session import broadcast_if_small
+from reelrank.session import broadcast_if_small, materialize, task_count
 from reelrank.sources.tables import Tables
 
 
@@ -44,11 +44,17 @@ def _draw_points(seen: DataFrame, line_length: int, draws: int, seed: int) -> Da
     )
 
 
-def _draw_films(log: DataFrame, masses: DataFrame, draws: int, seed: int) -> DataFrame:
-    """user_id, positive_id, draw_no and the drawn item_id; draw 0 is the positive itself."""
+def _draw_films(log: DataFrame, mass: Column, draws: int, seed: int) -> DataFrame:
+    """user_id, positive_id, draw_no and the drawn item_id; draw 0 is the positive itself.
+
+    `mass` is an aggregate over a film's viewers.
+    """
+    baskets = materialize(user_baskets(log))
+    masses = basket_pairs(baskets).groupBy("item_id").agg(mass.alias("mass"))
     line = broadcast_if_small(with_offset(masses, ["item_id"], F.col("mass")))
     n_films, line_length = line.agg(F.count("*"), F.zeroifnull(F.sum("mass"))).first()
-    seen = basket_pairs(user_baskets(log)).join(line, "item_id")
+    spread = baskets.repartition(task_count(log.sparkSession), "user_id")
+    seen = basket_pairs(spread).join(line, "item_id")
     points = _draw_points(seen, line_length, draws, seed)
 
     # Cells of the mean mass turn the range lookup into an equi-join with two films per cell.
@@ -63,30 +69,25 @@ def _draw_films(log: DataFrame, masses: DataFrame, draws: int, seed: int) -> Dat
     )
 
 
-def _equal_masses(log: DataFrame) -> DataFrame:
-    return log.where(present(*PAIR)).select("item_id", F.lit(1).alias("mass")).distinct()
-
-
 def _negatives(drawn: DataFrame) -> DataFrame:
     return drawn.where(F.col("draw_no") > 0).withColumnRenamed("item_id", "negative_id")
 
 
 def sample_negatives_uniform(log: DataFrame, draws: int = 1, seed: int = 42) -> DataFrame:
     """For each user and seen film, `draws` films that others have seen, all equally likely."""
-    return _negatives(_draw_films(log, _equal_masses(log), draws, seed))
+    return _negatives(_draw_films(log, F.lit(1), draws, seed))
 
 
 def sample_negatives_popularity(log: DataFrame, draws: int = 1, seed: int = 42) -> DataFrame:
     """As `sample_negatives_uniform`, with a film's chance in proportion to its audience."""
-    audiences = basket_pairs(user_baskets(log)).groupBy("item_id").agg(F.count("*").alias("mass"))
-    return _negatives(_draw_films(log, audiences, draws, seed))
+    return _negatives(_draw_films(log, F.count("*"), draws, seed))
 
 
 def labelled_feature_rows(
     log: DataFrame, tables: Tables, negatives: int = 1, seed: int = 42
 ) -> DataFrame:
     """Seen films (label 1) and uniform `negatives` for each (label 0), with film features."""
-    rows = _draw_films(log, _equal_masses(log), negatives, seed).select(
+    rows = _draw_films(log, F.lit(1), negatives, seed).select(
         "user_id", "positive_id", (F.col("draw_no") == 0).cast("int").alias("label"), "item_id"
     )
     return with_film_features(rows, tables)

@@ -28,7 +28,8 @@ def _checks(table_name: str, columns: list[str]) -> dict[str, Column]:
         if table_name == credit_table:
             fails["bad_person_id"] = present(role) & parse_person_id(F.col(role)).isNull()
     copies = F.col("copies")
-    return {"repeated_row": copies - 1, **{name: F.when(bad, copies) for name, bad in fails.items()}}
+    counts = {name: F.when(failing, copies) for name, failing in fails.items()}
+    return {**counts, "repeated_row": copies - 1}
 
 
 def _failing_rows(tables: Tables, table_name: str) -> DataFrame:

@@ -28,7 +28,7 @@ Splitter = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Experiment:
-    """A reloaded model, its (split, metric, n_users, value) rows, and the lists it was tested on."""
+    """A reloaded model, its (split, metric, n_users, value) rows, and its tested lists."""
 
     model: Tables
     metrics: DataFrame
@@ -43,7 +43,8 @@ def fit_and_reload(recommender: Recommender, inputs: FitInputs, folder: str) ->
 
 def fit_whole_log(recommender: Recommender, log: DataFrame, folder: str) -> Tables:
     """Fit a model that needs no film tables on all of `log`, with nothing held out."""
-    return fit_and_reload(recommender, FitInputs(log, log.limit(0), {}, f"{folder}/training"), folder)
+    inputs = FitInputs(train=log, valid=log.limit(0), tables={}, folder=f"{folder}/training")
+    return fit_and_reload(recommender, inputs, folder)
 
 
 def run_experiment(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from reelrank.functions.text import ID_DIGITS, matches, parse_id
 from reelrank.operators.interactions import VIEW
 from reelrank.operators.validation import count_failures, failing_rows
-from reelrank.session import materialize
 from reelrank.sources.deliveries import FILE, DeliveredTables, scan_lines
 from reelrank.sources.model_store import save_table
 from reelrank.sources.stored_table import StoredTable
@@ -29,6 +28,12 @@ def load_delivered_folders(delivered: DeliveredTables, folder: str) -> DataFrame
     return report
 
 
+def _lines_of(spark: SparkSession, root: str, file_name: str, line_end: str | None) -> DataFrame:
+    """The non-empty lines of every batch's file with exactly this name."""
+    lines = scan_lines(spark, root, [file_name], line_end)
+    return lines.where((F.col("file_name") == file_name) & (F.col("line_text") != ""))
+
+
 def _parse_rating(line: Column) -> Column:
     typed = F.from_csv(F.replace(line, F.lit(" ")), SCHEMAS["train_ratings"])
     return F.when(matches(line, _RATING_LINE), typed)
@@ -49,8 +54,8 @@ class RatingIngest:
     def load(self, root: str, line_end: str | None = None) -> None:
         """Add the rating files under `root`. Each table skips the batches it holds already."""
         line = F.col("line_text")
-        lines = scan_lines(self.spark, root, F.col("file_name") == RATINGS_FILE, line_end)
-        parsed = lines.where(~F.col("is_first") & (line != "")).withColumn("row", _parse_rating(line))
+        lines = _lines_of(self.spark, root, RATINGS_FILE, line_end)
+        parsed = lines.where(~F.col("is_first")).withColumn("row", _parse_rating(line))
         accepted = parsed.where("row IS NOT NULL").select("batch_id", "row.*")
         rejected = parsed.where("row IS NULL").select("batch_id", line.alias("rejected_line"))
         for table, rows in ((self.quarantine, rejected), (self.log, accepted)):
@@ -75,10 +80,8 @@ def scan_item_attributes(
     """
     line = F.col("line_text")
     lists = F.from_json(line, "map<string, array<bigint>>", {"allowSingleQuotes": "false"})
-    lines = scan_lines(spark, root, F.col("file_name") == ATTRIBUTES_FILE, line_end)
-    parsed = materialize(
-        lines.where(line != "").select(*FILE, line, F.when(matches(line, _ONE_OBJECT), lists).alias("lists"))
-    )
+    lines = _lines_of(spark, root, ATTRIBUTES_FILE, line_end)
+    parsed = lines.select(*FILE, line, F.when(matches(line, _ONE_OBJECT), lists).alias("lists"))
     save_table(parsed.where("lists IS NULL").drop("lists"), quarantine)
     return (
         parsed.select(F.explode("lists"))

@@ -72,7 +72,9 @@ class ViewingHistory:
     """Who has seen what: first_ts and last_ts per user and film, and the row's latest change."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "user_id bigint, item_id bigint, first_ts bigint, last_ts bigint, change_type string"
+        schema = (
+            "user_id bigint, item_id bigint, first_ts bigint, last_ts bigint, change_type string"
+        )
         self.pairs = StoredTable(spark, f"{folder}/pairs", schema, keys=PAIR)
 
     def initialize(self, log: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.models.item_weights import fit_cooccurrence, reach_unseen, recommend_by_weights
@@ -11,7 +11,7 @@ from reelrank.operators.metrics import evaluate, select_best
 from reelrank.operators.ranking import TOP_K
 from reelrank.operators.splits import TEST, TRAIN, VALID, split_leave_one_out
 from reelrank.operators.timeline import number_first_views
-from reelrank.session import materialize
+from reelrank.session import hint_if_small, materialize
 from reelrank.sources.model_store import load_model, save_model, save_table
 
 
@@ -23,28 +23,33 @@ def recall_per_setting(
     A setting's weights are the first ranks of a larger one's, so one pass scores them all. A
     target is recommended exactly when fewer than `k` films beat it, which needs no sorting.
     """
-    scores = [f"score_{turn}" for turn in range(len(settings))]
+    names = [f"score_{turn}" for turn in range(len(settings))]
     sums = [
-        F.sum(F.when(F.col("rank") <= neighbours, F.col("weight"))).alias(score)
-        for neighbours, score in zip(settings, scores)
+        F.sum(F.when(F.col("rank") <= neighbours, F.col("weight"))).alias(name)
+        for neighbours, name in zip(settings, names)
     ]
-    film, target = F.col("item_id"), F.col("target")
-    own = F.max(F.when(film == target, F.struct(scores))).over(Window.partitionBy("user_id"))
-    films = (
-        reach_unseen(baskets, weights, *sums)
-        .join(targets.select("user_id", film.alias("target")), "user_id")
-        .withColumn("own", own)
-        .where(F.col("own").isNotNull())
+    goals = targets.select("user_id", F.col("item_id").alias("dst_item"))
+    bars = (
+        baskets.join(goals, "user_id")
+        .withColumn("src_item", F.explode("item_ids"))
+        .join(hint_if_small(weights), ["src_item", "dst_item"])
+        .groupBy("user_id", F.col("dst_item").alias("target"))
+        .agg(F.struct(sums).alias("bar"))
     )
-    hits = []
-    for score in scores:
-        bar = F.col("own")[score]
-        beats = (F.col(score) > bar) | ((F.col(score) == bar) & (film < target))
-        hits.append(((F.count_if(beats) < k) & (F.count(bar) > 0)).alias(score))
-    totals = films.groupBy("user_id").agg(*hits).agg(F.array([F.count_if(score) for score in scores]).alias("hits"))
-    recall = F.zeroifnull(F.try_divide("n_hits", targets.agg(F.count("*")).scalar()))
-    return totals.select(F.posexplode("hits").alias("turn", "n_hits")).select(
-        F.get(F.lit(list(settings)), "turn").alias("n_neighbours"), "turn", recall.alias("valid_recall")
+
+    def is_hit(name: str) -> Column:
+        score, bar = F.col(name), F.col("bar")[name]
+        beats = (score > bar) | ((score == bar) & (F.col("item_id") < F.col("target")))
+        return ((F.count_if(beats) < k) & (F.count(bar) > 0)).alias(name)
+
+    films = reach_unseen(baskets, weights, *sums).join(bars.hint("shuffle_hash"), "user_id")
+    users = films.groupBy("user_id").agg(*map(is_hit, names))
+    hits = users.agg(F.array([F.count_if(name) for name in names]).alias("hits"))
+    n_targets = targets.agg(F.count("*")).scalar()
+    return hits.select(F.posexplode("hits").alias("turn", "n_hits")).select(
+        F.get(F.lit(list(settings)), "turn").alias("n_neighbours"),
+        "turn",
+        F.zeroifnull(F.try_divide("n_hits", n_targets)).alias("valid_recall"),
     )
 
 
@@ -56,7 +61,8 @@ def tune_neighbours(
     k: int = TOP_K,
 ) -> DataFrame:
     """Try `settings` in order on a leave-one-out split, then save and test the `chosen` one."""
-    pairs, split = materialize(split_leave_one_out(number_first_views(first_views(log)))), F.col("split")
+    pairs = materialize(split_leave_one_out(number_first_views(first_views(log))))
+    split = F.col("split")
     baskets = materialize(user_baskets(pairs.where(split == TRAIN)))
     weights = materialize(fit_cooccurrence(baskets, max(settings)))
     recalls = recall_per_setting(baskets, weights, pairs.where(split == VALID), settings, k)

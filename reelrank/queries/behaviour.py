@@ -89,7 +89,8 @@ def top_items_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_ITEMS_MONTHLY_SQL = f"""
     SELECT item_id, {_MONTH} AS month_start, item_rank, title, count(*) AS n_rows
     FROM {sql.COMPLETE_ROWS} JOIN (
-        SELECT item_id, CAST(row_number() OVER (ORDER BY count(*) DESC, item_id) AS INT) AS item_rank
+        SELECT item_id,
+               CAST(row_number() OVER (ORDER BY count(*) DESC, item_id) AS INT) AS item_rank
         FROM {sql.COMPLETE_ROWS} GROUP BY item_id QUALIFY item_rank <= 5
     ) USING (item_id) LEFT JOIN film_titles USING (item_id)
     GROUP BY ALL
@@ -128,7 +129,9 @@ ITEM_BURSTS_SQL = f"""
 """
 
 
-def approx_film_audience(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_film_audience(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each film's distinct viewers per year and overall, estimated from stored yearly sketches."""
     sketches = films.audience_sketches(read_table(spark, data_dir, "train_ratings"))
     path = f"{out_dir or work_folder(spark, 'audience')}/sketches"

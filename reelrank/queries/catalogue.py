@@ -18,7 +18,8 @@ IMPUTE_YEAR_SQL = r"""
            CASE WHEN y.release_year IS NOT NULL THEN 'given' WHEN written IS NOT NULL THEN 'title'
                 ELSE 'missing' END AS year_source
     FROM (SELECT item_id,
-                 TRY_CAST(regexp_extract(title, '(?s).*\(([0-9]{4})([^0-9]|$)', 1) AS INT) AS written
+                 TRY_CAST(regexp_extract(title, '(?s).*\(([0-9]{4})([^0-9]|$)', 1) AS INT)
+                     AS written
           FROM film_titles)
     LEFT JOIN film_years y USING (item_id)
 """

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from reelrank.analytics import summaries
 from reelrank.operators.catalogue import attach
+from reelrank.operators.interactions import VIEW
 from reelrank.operators.labels import genre_lists
-from reelrank.plans import training_dataset
 from reelrank.plans.ingest import validate_tables
 from reelrank.plans.prepare import prepare_dataset
+from reelrank.plans.training_dataset import Fields, load_dataset, select_fields
 from reelrank.queries import sql_parts as sql
 from reelrank.session import work_folder
 from reelrank.sources.atomic import (
@@ -45,7 +46,8 @@ VALIDATE_INPUTS_SQL = " UNION ALL ".join(
         ),
         *(
             f"""SELECT 'film_{role}s', 'bad_person_id',
-                       count({role}) - (SELECT count(*) FROM {sql.credits(role)}) FROM film_{role}s"""
+                       count({role}) - (SELECT count(*) FROM {sql.credits(role)})
+                FROM film_{role}s"""
             for role in ("director", "writer")
         ),
         """SELECT 'film_years', 'bad_year', count(*) FROM film_years
@@ -69,7 +71,8 @@ DATASET_SUMMARY_SQL = f"""
            1 - (SELECT count(*) FROM {sql.SEEN_PAIRS}) / nullif(n_users * n_films, 0) AS sparsity
     FROM train_ratings
 """ + "".join(
-    f" UNION ALL SELECT '{name}', count(*), 2, count(DISTINCT item_id), NULL, NULL, NULL FROM {name}"
+    f""" UNION ALL SELECT '{name}', count(*), 2, count(DISTINCT item_id), NULL, NULL, NULL
+         FROM {name}"""
     for name in FILM_TABLES
 )
 
@@ -160,8 +163,8 @@ def prepare_recent_release_dataset(
     """Write the dataset 'recent', and return its interactions with their recent-release flag."""
     folder = out_dir or work_folder(spark, "recent-release")
     _prepare(spark, data_dir, folder, "recent_release", "recent")
-    fields = training_dataset.Fields(inter=["user_id", "item_id", "timestamp", "recent_release"])
-    rows = training_dataset.select_fields(spark, folder, "recent", "inter", fields)
+    fields = Fields(inter=["user_id", "item_id", "timestamp", "recent_release"])
+    rows = select_fields(spark, folder, "recent", "inter", fields)
     return rows.withColumn("recent_release", F.col("recent_release").cast("int"))
 
 
@@ -185,14 +188,17 @@ def load_training_dataset(
     """Write and load atomic files, and return the interactions with dense indexes and their ids."""
     folder, tables = out_dir or work_folder(spark, "dataset"), parquet_tables(spark, data_dir)
     genres = genre_lists(tables["film_genres"].where(F.col("genre") != ""))
+    items = attach(tables["film_titles"], genres)
     with publishing(spark, f"{folder}/films") as staging:
         write_atomic(type_interaction_columns(tables["train_ratings"]), f"{staging}/films.inter")
-        write_atomic(type_item_columns(attach(tables["film_titles"], genres)), f"{staging}/films.item")
-    fields = training_dataset.Fields(item=["item_id", "genres"])
-    dataset = training_dataset.load_training_dataset(spark, folder, "films", f"{folder}/ids", fields)
-    rows = dataset.decoded().join(dataset.items, "item_idx", "left")
-    return rows.select(
-        "user_idx", "item_idx", "user_id", "item_id", "ts", F.array_join("genres", ",").alias("genres")
+        write_atomic(type_item_columns(items), f"{staging}/films.item")
+    dataset = load_dataset(
+        spark, folder, "films", f"{folder}/ids", Fields(item=["item_id", "genres"])
+    )
+    return (
+        dataset.decoded()
+        .join(dataset.items, "item_idx", "left")
+        .select("user_idx", "item_idx", *VIEW, F.array_join("genres", ",").alias("genres"))
     )
 
 

@@ -22,7 +22,9 @@ def load_input_folders(spark: SparkSession, data_dir: str, out_dir: str | None =
     return load_delivered_folders(delivered, folder)
 
 
-def ingest_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_rating_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Read delivered rating files into a typed log, and quarantine the lines that do not fit."""
     folder = out_dir or work_folder(spark, "rating-files")
     ingest = RatingIngest(spark, folder)
@@ -45,14 +47,18 @@ INGEST_RATING_FILES_SQL = """
 """
 
 
-def item_attribute_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def item_attribute_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Read the delivered film-to-attributes JSON into one row per film and attribute."""
     folder = out_dir or work_folder(spark, "item-attributes")
     root = _unpack_uploads(spark, data_dir, folder)
     return scan_item_attributes(spark, root, f"{folder}/quarantine", LINE_END)
 
 
-def merge_title_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_title_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Upsert the delivered title files into the stored catalogue, the newest line winning."""
     catalogue = TitleCatalogue(spark, out_dir or work_folder(spark, "titles"))
     catalogue.initialize(read_table(spark, data_dir, "film_titles"))
@@ -98,7 +104,9 @@ MERGE_NEW_RATINGS_SQL = """
 """
 
 
-def update_cooccurrence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def update_cooccurrence(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Bring stored co-occurrence counts up to date with the feed, and list the pairs that grew."""
     counts = CooccurrenceCounts(spark, out_dir or work_folder(spark, "cooccurrence-counts"))
     counts.initialize(read_table(spark, data_dir, "train_ratings"))

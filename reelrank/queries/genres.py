@@ -125,8 +125,8 @@ GENRE_DISTANCES_SQL = f"""
               FROM liked GROUP BY user_id) LEFT JOIN liked USING (user_id, genre)
     )
     SELECT a.genre, b.genre AS other_genre, sqrt(sum((a.share - b.share) ** 2)) AS distance,
-           CAST(row_number() OVER (PARTITION BY a.genre ORDER BY round(distance, 9), b.genre) AS INT)
-               AS neighbour_rank
+           CAST(row_number() OVER (PARTITION BY a.genre ORDER BY round(distance, 9), b.genre)
+                AS INT) AS neighbour_rank
     FROM shares a JOIN shares b ON a.user_id = b.user_id AND a.genre <> b.genre
     GROUP BY a.genre, b.genre
 """
@@ -145,7 +145,9 @@ USER_SEGMENTS_SQL = f"""
 """
 
 
-def user_taste_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def user_taste_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Find three groups of users with similar genre tastes, and store each group's profile."""
     vectors, labels = tastes.preference_vectors(*_log_and_genres(spark, data_dir))
     assigned = clusters.assign_clusters(vectors)

@@ -31,7 +31,9 @@ from reelrank.sources.tables import parquet_tables, read_table
 logger = logging.getLogger(__name__)
 
 
-def _fit_and_submit(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
+def _fit_and_submit(
+    spark: SparkSession, data_dir: str, out_dir: str | None, name: str
+) -> DataFrame:
     folder, log = out_dir or work_folder(spark, name), read_table(spark, data_dir, "train_ratings")
     recommender = make_recommender(name)
     return submit(recommender.recommend(fit_whole_log(recommender, log, folder), log), folder, name)
@@ -141,7 +143,8 @@ NEXT_ITEM_RECOMMENDATIONS_SQL = sql.best_unseen(_SUCCESSOR_SCORES)
 
 def static_sequential_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend the top 20 of a co-occurrence and a next-film model by rank points."""
-    return blend_static_and_sequential(read_table(spark, data_dir, "train_ratings")).drop("n_models")
+    log = read_table(spark, data_dir, "train_ratings")
+    return blend_static_and_sequential(log).drop("n_models")
 
 
 STATIC_SEQUENTIAL_BLEND_SQL = sql.ranked(

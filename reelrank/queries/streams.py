@@ -18,7 +18,8 @@ _ON_TIME_VIEWS = """(
 )"""
 
 _LOG_AND_FEED = """(
-    SELECT user_id, item_id, ts FROM train_ratings UNION SELECT user_id, item_id, ts FROM rating_feed
+    SELECT user_id, item_id, ts FROM train_ratings
+    UNION SELECT user_id, item_id, ts FROM rating_feed
 )"""
 
 
@@ -53,7 +54,9 @@ STREAM_SESSIONS_SQL = f"""
 """
 
 
-def stream_genre_trends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_genre_trends(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Count each day's on-time views per genre from the feed."""
     genres = read_table(spark, data_dir, "film_genres")
     job = GenreTrends(spark, out_dir or work_folder(spark, "genre-trends"), genres)

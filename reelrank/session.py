@@ -49,14 +49,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def hint_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count narrow rows that are already stored, and mark them for broadcast only if few."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Materialize narrow `rows`, and mark them for broadcast only if they prove to be few.
 
     Spark sizes an aggregate of the log like the log itself, and would shuffle the whole log to
     join it back. Above `max_rows` the join stays an ordinary shuffle join.
     """
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return hint_if_small(materialize(rows), max_rows)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -5,7 +5,10 @@ parts that follow each other in name order, and either level may be spelled the
 partitions, `ROOT/batch_id=3/file_name=titles.tsv/part-00000.txt`.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +25,9 @@ FILE = ["batch_id", "file_name"]
 # What `lay_out_lines` ends lines with. A carriage return is then part of a line's text.
 LINE_END = "\n"
 
+_PIECE = ["url", "block_start"]
+_MAX_BROADCAST_PIECES = 100_000
+
 
 def lay_out_lines(lines: DataFrame, root: str) -> None:
     """Write (batch_id, file_name, line_no, line_text) rows as text files under `root`.
@@ -49,57 +55,58 @@ def _name_at(url: Column, depth: int, column: str) -> Column:
     return F.when(name.startswith(f"{column}="), value).otherwise(name)
 
 
+def _pieces(lines: DataFrame, root_depth: int) -> DataFrame:
+    """Per piece that a task reads: its file, and that file's first and header line if in it."""
+    url, line_id = F.col("url"), F.col("line_id")
+    below_file = F.split_part(url, F.lit("/"), F.lit(root_depth + 3))
+
+    def if_earliest(column: str) -> Column:
+        piece = F.struct(_PIECE)
+        earliest = F.min(F.when(F.col(column).isNotNull(), piece)).over(Window.partitionBy(FILE))
+        return F.when(piece == earliest, F.col(column))
+
+    return (
+        lines.groupBy(_PIECE)
+        .agg(
+            F.min(line_id).alias("first"),
+            F.min(F.when(F.col("line_text") != "", line_id)).alias("header"),
+        )
+        .withColumn("batch_id", parse_id(_name_at(url, root_depth + 1, "batch_id")))
+        .withColumn("file_name", _name_at(url, root_depth + 2, "file_name"))
+        .withColumn("file_name", F.when(below_file.rlike("^(part-|$)"), F.col("file_name")))
+        .withColumns({column: if_earliest(column) for column in ("first", "header")})
+    )
+
+
 def scan_lines(
-    spark: SparkSession, root: str, wanted: Column, line_end: str | None = None
+    spark: SparkSession, root: str, endings: Sequence[str], line_end: str | None = None
 ) -> DataFrame:
-    """The lines of the files for which `wanted`, a test on batch_id and file_name, holds.
+    """The lines of the files whose name has one of the plain ASCII `endings`. No others are read.
 
     Returns batch_id, file_name, line_text, `is_first` for a file's line 1 and `is_header` for
     its first non-empty line. `line_end` defaults to any of LF, CR and CRLF.
     """
-    url, depth = F.col("_metadata.file_path"), url_depth(spark, root)
-    below_file = F.split_part(url, F.lit("/"), F.lit(depth + 3))
-    scan = spark.read.text(root, lineSep=line_end, recursiveFileLookup=True)
+
+    def any_ending(test: Callable[[str], Column]) -> Column:
+        return reduce(or_, map(test, endings))
+
+    url = F.col("_metadata.file_path")
     lines = (
-        scan.where((below_file == "") | below_file.startswith("part-"))
-        .withColumns(_file_columns(url, depth))
-        .where(F.col("batch_id").isNotNull() & wanted)
-        .select(
-            url.alias("url"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-            F.col("value").alias("line_text"),
-        )
+        spark.read.text(root, lineSep=line_end, recursiveFileLookup=True)
+        .where(any_ending(url.contains))
+        .select(url, "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
+        .toDF(*_PIECE, "line_id", "line_text")
     )
-    return lines.join(broadcast_if_small(_part_starts(lines, depth)), "url").select(
+    pieces = broadcast_if_small(_pieces(lines, url_depth(spark, root)), _MAX_BROADCAST_PIECES)
+    wanted = F.col("batch_id").isNotNull() & any_ending(F.col("file_name").endswith)
+    return lines.join(pieces.where(wanted), _PIECE).select(
         *FILE,
         "line_text",
-        F.col("place").eqNullSafe(F.col("first")).alias("is_first"),
-        F.col("place").eqNullSafe(F.col("header")).alias("is_header"),
+        F.col("line_id").eqNullSafe(F.col("first")).alias("is_first"),
+        F.col("line_id").eqNullSafe(F.col("header")).alias("is_header"),
     )
 
 
-def _file_columns(url: Column, root_depth: int) -> dict[str, Column]:
-    return {
-        "batch_id": parse_id(_name_at(url, root_depth + 1, "batch_id")),
-        "file_name": _name_at(url, root_depth + 2, "file_name"),
-    }
-
-
-def _part_starts(lines: DataFrame, root_depth: int) -> DataFrame:
-    """Per part: its file, and the places of that file's first and header line if it has them."""
-    parts = lines.groupBy("url").agg(
-        F.min("place").alias("first"),
-        F.min(F.when(F.col("line_text") != "", F.col("place"))).alias("header"),
-    )
-
-    def in_earliest_part(place: str) -> Column:
-        has_line = F.when(F.col(place).isNotNull(), F.col("url"))
-        return F.when(F.col("url") == F.min(has_line).over(Window.partitionBy(FILE)), F.col(place))
-
-    named = parts.withColumns(_file_columns(F.col("url"), root_depth))
-    return named.withColumns({place: in_earliest_part(place) for place in ("first", "header")})
-
-
 @dataclass(frozen=True)
 class DeliveredTables:
     """The CSV and TSV files of every batch under `root`, as tables named by their stems.
@@ -112,22 +119,24 @@ class DeliveredTables:
     root: str
     line_end: str | None = None
 
-    def _records(self, wanted: Column) -> DataFrame:
-        name = F.col("file_name")
-        is_table = ~name.contains("/") & F.right(name, F.lit(4)).isin(*SEPARATORS)
+    @cached_property
+    def _records(self) -> DataFrame:
+        name, line = F.col("file_name"), F.col("line_text")
         fields = [
-            F.when(name.endswith(ending), split_fields(F.col("line_text"), separator))
+            F.when(name.endswith(ending), split_fields(line, separator))
             for ending, separator in SEPARATORS.items()
         ]
-        lines = scan_lines(self.spark, self.root, is_table & wanted, self.line_end)
-        return lines.where(F.col("line_text") != "").withColumn("fields", F.coalesce(*fields))
+        return (
+            scan_lines(self.spark, self.root, list(SEPARATORS), self.line_end)
+            .where(~name.contains("/") & (line != ""))
+            .withColumn("fields", F.coalesce(*fields))
+        )
 
     def report(self) -> DataFrame:
         """One row per file: table name, column names, good and ragged lines, and name clashes."""
         header = F.when(F.col("is_header"), F.col("fields"))
         widths = (
-            self._records(F.lit(True))
-            .groupBy(*FILE, header.alias("header"), F.size("fields").alias("width"))
+            self._records.groupBy(*FILE, header.alias("header"), F.size("fields").alias("width"))
             .count()
             .withColumn("names", F.max("header").over(Window.partitionBy(FILE)))
         )
@@ -149,7 +158,7 @@ class DeliveredTables:
     def ragged_lines(self, report: DataFrame) -> DataFrame:
         """The lines that `report` counts as ragged, with their batch and file name."""
         widths = broadcast_if_small(report.select(*FILE, F.size("column_names").alias("width")))
-        records = self._records(F.lit(True)).join(widths, FILE)
+        records = self._records.join(widths, FILE)
         return records.where(F.size("fields") != F.col("width")).select(*FILE, "line_text")
 
     def table(self, batch_id: int, name: str, schema: str | None = None) -> DataFrame:
@@ -159,7 +168,7 @@ class DeliveredTables:
         share raises `NameClashError`.
         """
         file_names = [name + ending for ending in SEPARATORS]
-        records = self._records(
+        records = self._records.where(
             (F.col("batch_id") == batch_id) & F.col("file_name").isin(file_names)
         ).withColumn("fields", F.transform("fields", unquote))
         headers = dict(records.where("is_header").select("file_name", "fields").take(2))

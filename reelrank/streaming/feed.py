@@ -45,7 +45,9 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: object) -> StreamingQuery:
         """Follow any stream with the feed's columns, under a trigger such as `processingTime`."""
-        writer = feed.writeStream.foreachBatch(lambda rows, number: self.apply(rows, f"batch-{number}"))
+        writer = feed.writeStream.foreachBatch(
+            lambda rows, number: self.apply(rows, f"batch-{number}")
+        )
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 

@@ -29,7 +29,9 @@ def _append_new_views(views: StoredTable, batch: DataFrame, label: str) -> DataF
     """Commit the batch's views that are not stored yet, and return exactly those."""
     if label not in views.labels():
         incoming = materialize(distinct_views(batch).withColumn("view_date", utc_date(F.col("ts"))))
-        days = [row[0] for row in incoming.select("view_date").distinct().take(_MAX_PRUNED_DAYS + 1)]
+        days = [
+            row[0] for row in incoming.select("view_date").distinct().take(_MAX_PRUNED_DAYS + 1)
+        ]
         known = views.matching(incoming.select(VIEW))
         if len(days) <= _MAX_PRUNED_DAYS and None not in days:
             known = known.where(F.col("view_date").isin(days))
@@ -71,7 +73,8 @@ class _OnTimeViews(FeedJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         arrival_rounded_up = -floor_div(-F.unix_micros("arrived_at"), 1_000_000)
-        rows, is_late = batch.where(present(*VIEW)), arrival_rounded_up - self.max_delay > F.col("ts")
+        is_late = arrival_rounded_up - self.max_delay > F.col("ts")
+        rows = batch.where(present(*VIEW))
         self.late.commit(label, rows.where(is_late))
         self.add_views(_append_new_views(self.views, rows.where(~is_late), label), label)
 
