@@ -37,7 +37,7 @@ def _unit_rows(watched: np.ndarray) -> np.ndarray:
 
 def _training_only(w: Weights, wanted: Callable[[str], bool]) -> Weights:
     """The same weights, with those whose name is not `wanted` cut off from the gradient."""
-    return {name: tensor if wanted(name) else Tensor(tensor.value) for name, tensor in w.items()}
+    return {name: tensor if wanted(name) else tensor.detach() for name, tensor in w.items()}
 
 
 @dataclass(frozen=True)
@@ -175,7 +175,7 @@ class CompositePriorAutoencoder(VariationalAutoencoder):
         return (self.surprise(self.decode(w, latent), watched) + pull).mean()
 
 
-def _ranking_quality(
+def ranking_quality(
     logits: np.ndarray, shown: np.ndarray, held: np.ndarray, depth: int
 ) -> np.ndarray:
     """Each user's NDCG at `depth` for the `held` films, among those not `shown` to the encoder."""
@@ -227,8 +227,8 @@ class ActorCriticAutoencoder(VariationalAutoencoder):
         latent, mean, log_variance = self.sample(w, films, inputs, batch)
         logits = self.decode(w, latent)
         surprise = self.surprise(logits, held)
-        quality = _ranking_quality(logits.value, shown, held, self.ranking_depth)
-        error = self._verdict(w, Tensor(surprise.value), shown, held) - quality
+        quality = ranking_quality(logits.value, shown, held, self.ranking_depth)
+        error = self._verdict(w, surprise.detach(), shown, held) - quality
         critic_loss = (error * error).mean()
         if batch.epoch <= self.pretrain_epochs:
             return critic_loss + self.bound(self.surprise(logits, watched), mean, log_variance)

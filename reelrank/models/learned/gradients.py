@@ -47,6 +47,10 @@ class Tensor:
                 source.grad = gradient if source.grad is None else source.grad + gradient
             node._inputs = []
 
+    def detach(self) -> "Tensor":
+        """The same values, cut off from the gradient."""
+        return Tensor(self.value)
+
     def __add__(self, other):
         return Tensor(self.value + _value(other), (self, lambda g: g), (other, lambda g: g))
 

@@ -218,7 +218,9 @@ class _GapFilling(SelfAttention):
     ) -> Tensor:
         gaps = hidden[:, :, None].astype(np.float32)
         inputs = vectors[windows] * (1 - gaps) + w["gap"] * gaps
-        return self.transform(w, inputs, ((windows > 0) | hidden)[:, None, None, :], batch)
+        # Padding is visible only to itself, so that even an empty window attends to something.
+        visible = ((windows > 0) | hidden)[:, None, None, :] | np.eye(self.max_length, dtype=bool)
+        return self.transform(w, inputs, visible, batch)
 
     def random_gaps(self, windows: np.ndarray, batch: Batch) -> np.ndarray:
         return (batch.rng.random(windows.shape) < self.mask_ratio) & (windows > 0)

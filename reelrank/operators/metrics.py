@@ -139,13 +139,13 @@ def select_best(trials: DataFrame, order: str, metric: str, patience: int) -> Da
     in_order = Window.orderBy(order)
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    turn, leader = F.col("turn"), F.col("leader")
+    turn, leader = F.col("_turn"), F.col("_leader")
     falls_short = F.col(metric) <= F.max(metric).over(before)
     return (
-        trials.withColumn("turn", F.row_number().over(in_order))
-        .withColumn("leader", F.when(falls_short, None).otherwise(turn))
-        .withColumn("leader", F.max(leader).over(in_order))
-        .withColumn("longest_wait", F.zeroifnull(F.max(turn - leader).over(before)))
-        .where(F.col("longest_wait") < patience)
+        trials.withColumn("_turn", F.row_number().over(in_order))
+        .withColumn("_leader", F.when(falls_short, None).otherwise(turn))
+        .withColumn("_leader", F.max(leader).over(in_order))
+        .withColumn("_longest_wait", F.zeroifnull(F.max(turn - leader).over(before)))
+        .where(F.col("_longest_wait") < patience)
         .select(*trials.columns, (turn == F.max(leader).over(everything)).alias("chosen"))
     )

@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    # Let Spark drop the checkpoints that nothing uses any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression makes building plans slow.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs cycle through more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # About 64 MB as a hash table when rows hold a handful of numbers.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -16,13 +27,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. No job depends on these defaults for its result."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    builder = SparkSession.builder.appName("reelrank").config(map={**defaults, **(settings or {})})
+    """Start or reuse a session with `DEFAULT_SETTINGS`. Results do not depend on them."""
+    builder = SparkSession.builder.appName("reelrank")
+    builder = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

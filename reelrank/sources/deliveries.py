@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.functions.text import parse_id, split_fields, unquote
+from reelrank.functions.text import split_fields, unquote
 from reelrank.session import broadcast_if_small
 from reelrank.sources.delimited import SEPARATORS, only_file
 from reelrank.sources.files import publishing, url_depth
@@ -71,7 +71,7 @@ def _pieces(lines: DataFrame, root_depth: int) -> DataFrame:
             F.min(line_id).alias("first"),
             F.min(F.when(F.col("line_text") != "", line_id)).alias("header"),
         )
-        .withColumn("batch_id", parse_id(_name_at(url, root_depth + 1, "batch_id")))
+        .withColumn("batch_id", _name_at(url, root_depth + 1, "batch_id").try_cast("bigint"))
         .withColumn("file_name", _name_at(url, root_depth + 2, "file_name"))
         .withColumn("file_name", F.when(below_file.rlike("^(part-|$)"), F.col("file_name")))
         .withColumns({column: if_earliest(column) for column in ("first", "header")})

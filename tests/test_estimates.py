@@ -1,0 +1,96 @@
+"""Sketches and clusters stay within their stated error of the exact answers."""
+
+import random
+from collections import Counter, defaultdict
+from datetime import UTC, datetime
+
+import numpy as np
+import pytest
+
+from reelrank.analytics.films import estimate_audience
+from reelrank.queries import behaviour, genres
+from tests.datasets import DAY, START, write_tables
+from tests.support import rows_of
+
+
+@pytest.fixture(scope="module")
+def crowd(spark, tmp_path_factory):
+    """A folder with more users than the sketches hold exactly, and its rows by period."""
+    rng = random.Random(5)
+    log = [
+        (user, int(rng.paretovariate(1)) % 30, START + rng.randrange(700 * DAY))
+        for user in range(30_000)
+        for _ in range(min(int(rng.paretovariate(1.5)), 200))
+    ]
+    periods = defaultdict(list)
+    for user, film, ts in log:
+        for period in ("all", str(datetime.fromtimestamp(ts, UTC).year)):
+            periods[period].append((user, film))
+    log += [(None, 1, START), (1, None, START), (1, 1, None)]
+    return write_tables({"train_ratings": log}, tmp_path_factory.mktemp("crowd")), periods
+
+
+def test_estimated_cut_offs_are_real_activities_near_the_right_rank(spark, crowd):
+    folder, periods = crowd
+    rows = rows_of(behaviour.approx_activity_percentiles(spark, folder))
+    assert [row[:2] for row in rows] == [(p, top) for p in sorted(periods) for top in (10, 20, 30)]
+    for period, top_percent, n_users, cutoff in rows:
+        activity = np.array(list(Counter(user for user, _ in periods[period]).values()))
+        share = 1 - top_percent / 100
+        assert n_users == len(activity) and cutoff in activity
+        assert (activity < cutoff).mean() - 0.001 <= share <= (activity <= cutoff).mean() + 0.001
+
+
+def test_audiences_are_close_and_follow_from_the_stored_sketches(spark, crowd, out):
+    folder, periods = crowd
+    viewers = defaultdict(list)
+    for period, views in periods.items():
+        for user, film in views:
+            viewers[film, period].append(user)
+    rows = rows_of(behaviour.approx_film_audience(spark, folder, out))
+    assert [row[:3] for row in rows] == sorted((*key, len(own)) for key, own in viewers.items())
+    for film, period, _, estimate in rows:
+        assert estimate == pytest.approx(len(set(viewers[film, period])), rel=0.04, abs=1)
+    sketches = spark.read.parquet(f"{out}/sketches")
+    assert max(len(row.users) for row in sketches.collect()) < 9_000
+    one_year = estimate_audience(sketches.where("year = 2019")).where("period = 'all'")
+    assert [row[2] for row in rows_of(one_year)] == [row[2] for row in rows if row[1] == "2019"]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_users_lie_nearest_to_their_own_cluster(spark, request, out, tables):
+    data_dir = request.getfixturevalue(tables)
+    shares = genres.user_genre_preference(spark, data_dir).toPandas()
+    vectors = shares.pivot(index="user_id", columns="genre", values="share").fillna(0)
+    rows = rows_of(genres.user_taste_clusters(spark, data_dir, out))
+    users, clusters, distances = map(np.array, zip(*rows))
+    assert list(users) == list(vectors.index) and list(dict.fromkeys(clusters)) == [0, 1, 2]
+
+    means = vectors.groupby(clusters).mean().to_numpy()
+    squares = np.square(vectors.to_numpy()[:, None] - means).sum(axis=2)
+    np.testing.assert_allclose(distances, squares.min(axis=1), atol=1e-9)
+    assert distances.sum() < 0.85 * np.square(vectors - vectors.mean()).to_numpy().sum()
+    profiles = spark.read.parquet(f"{out}/profiles").orderBy("cluster_id").collect()
+    assert [row.n_users for row in profiles] == list(np.bincount(clusters))
+    np.testing.assert_allclose([row.mean_shares for row in profiles], means)
+
+
+def test_fewer_distinct_tastes_give_fewer_clusters(spark, tmp_path):
+    tables = {
+        "train_ratings": [(user, 1, 0) for user in range(1, 50)] + [(0, 2, 0), (99, 3, 0)],
+        "film_genres": [(1, "Drama"), (2, "War")],
+    }
+    rows = rows_of(genres.user_taste_clusters(spark, write_tables(tables, tmp_path)))
+    assert rows == [(user, min(user, 1), 0.0) for user in range(50)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        behaviour.approx_activity_percentiles,
+        behaviour.approx_film_audience,
+        genres.user_taste_clusters,
+    ],
+)
+def test_an_empty_log_gives_no_estimates(spark, empty_dir, job):
+    assert rows_of(job(spark, empty_dir)) == []

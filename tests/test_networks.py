@@ -1,0 +1,125 @@
+"""The mathematics inside training tasks, checked without Spark."""
+
+from dataclasses import fields, replace
+
+import numpy as np
+import pytest
+
+from reelrank.models.learned import autoencoders
+from reelrank.models.learned.gradients import Tensor
+from reelrank.models.learned.network import Batch, Films, Network
+from reelrank.models.recommenders import MODELS
+
+NETWORKS = [name for name, model in MODELS.items() if isinstance(model, Network)]
+SMALL = {"size": 4, "hidden": 5, "latent": 3, "inner": 6, "max_length": 4, "attribute_size": 2}
+HISTORIES = [np.array(rows) for rows in ([3], [1, 2, 4, 5, 6, 8], [7, 2, 3], range(1, 9))]
+TOKENS = np.array([0, 0, 2, 2, 3, 4, 6, 6, 7, 8]), np.array([1, 2, 3, 1, 2, 3, 1, 1])
+ROWS = np.arange(9)
+
+
+def small_setup(name):
+    """A tiny network with all its weights random and in double precision."""
+    own = {field.name for field in fields(MODELS[name])}
+    network = replace(MODELS[name], **{key: SMALL[key] for key in own & set(SMALL)})
+    films, rng = Films(9, 4, dict.fromkeys(network.attributes, TOKENS)), np.random.default_rng(0)
+    arrays = {key: rng.normal(0, 0.4, v.shape) for key, v in network.initial(films, rng).items()}
+    arrays["users"] = rng.normal(0, 0.4, (len(HISTORIES), network.user_size))
+    arrays["degree"] = np.zeros(films.n_rows)
+    for _ in range(2):
+        arrays |= network.totals(tensors(arrays), films, Batch(HISTORIES, Tensor(arrays["users"])))
+    return network, films, arrays
+
+
+def tensors(arrays):
+    return {name: Tensor(values) for name, values in arrays.items()}
+
+
+@pytest.mark.parametrize("epoch, step", [(1, 0), (99, 1)])
+@pytest.mark.parametrize("name", NETWORKS)
+def test_gradients_match_finite_differences(monkeypatch, name, epoch, step):
+    network, films, arrays = small_setup(name)
+    # Values that a loss holds constant on purpose must not move when the weights are nudged.
+    constants, replayed = [], []
+
+    def detach(tensor):
+        constants.append(replayed.pop(0) if replayed else tensor.value)
+        return Tensor(constants[-1])
+
+    def loss(w):
+        batch = Batch(HISTORIES, w["users"], np.random.default_rng(1), epoch, step, tensors(arrays))
+        return network.loss(w, films, batch)
+
+    monkeypatch.setattr(Tensor, "detach", detach)
+    weights = tensors(arrays)
+    loss(weights).backward()
+    held, learned = list(constants), [key for key, w in weights.items() if w.grad is not None]
+    assert len(learned) >= 2
+    for key in learned:
+        direction, values = np.random.default_rng(2).normal(size=arrays[key].shape), []
+        for nudge in (1e-6, -1e-6):
+            replayed[:] = held
+            values.append(loss(tensors(arrays | {key: arrays[key] + nudge * direction})).value)
+        slope = (weights[key].grad * direction).sum()
+        assert slope == pytest.approx((values[0] - values[1]) / 2e-6, rel=1e-4, abs=1e-7), key
+
+
+@pytest.mark.parametrize("name", ["fm", "deepfm", "autoint"])
+def test_catalogue_scores_equal_the_logits_that_are_trained(name):
+    network, films, arrays = small_setup(name)
+    w, pairs = tensors(arrays), tuple(np.indices((4, 9)).reshape(2, -1))
+    trained = network.pair_logits(w, w["users"], network.film_fields(w, films, ROWS), pairs)
+    scores = network.scorer(w, films, ROWS)(Batch(HISTORIES, w["users"]))
+    np.testing.assert_allclose(scores.ravel(), trained.value)
+
+
+def test_a_factorization_machine_sums_every_pair_of_fields():
+    network, films, arrays = small_setup("fm")
+    w = tensors(arrays)
+    vectors = np.vstack([arrays["users"][2], network.film_fields(w, films, ROWS).value[:, 5]])
+    pairs = np.triu(vectors[:, :-1] @ vectors[:, :-1].T, 1).sum()
+    score = network.scorer(w, films, ROWS)(Batch(HISTORIES, w["users"]))[2, 5]
+    assert score == pytest.approx(arrays["bias"][0] + vectors[:, -1].sum() + pairs)
+
+
+def test_attention_among_fields_equals_the_plain_form():
+    network, films, arrays = small_setup("autoint")
+    w = tensors(arrays)
+    film_fields = network.film_fields(w, films, ROWS)
+    vectors = np.vstack([arrays["users"][2], film_fields.value[:, 5]])[:, :-1]
+    projected = (vectors @ arrays["project"] + arrays["project.bias"]).reshape(6, 4, 2, -1)
+    query, key, value, residual = projected.transpose(1, 2, 0, 3)
+    attention = np.exp(query @ key.mT)
+    states = np.maximum(attention / attention.sum(2, keepdims=True) @ value + residual, 0)
+    second_order = network.second_order(w, film_fields)(w["users"]).value[2, 5]
+    score = network.scorer(w, films, ROWS)(Batch(HISTORIES, w["users"]))[2, 5]
+    assert score == pytest.approx(second_order + (states * arrays["output"][..., 0]).sum())
+
+
+def test_graph_scores_are_products_of_mean_layers():
+    network, films, arrays = small_setup("lightgcn")
+    edges = Batch(HISTORIES).watched(9).astype(float)
+    edges /= np.sqrt(np.maximum(np.outer(edges.sum(1), edges.sum(0)), 1))
+    user0, film0 = arrays["users"], arrays["film"]
+    users = (user0 + edges @ film0 + edges @ edges.T @ user0) / 3
+    film_means = (film0 + edges.T @ user0 + edges.T @ edges @ film0) / 3
+    scores = network.scorer(tensors(arrays), films, ROWS)(Batch(HISTORIES, Tensor(user0)))
+    np.testing.assert_allclose(scores, users @ film_means.T, atol=1e-6)
+
+
+@pytest.mark.parametrize("name", ["gru4rec", "sasrecf"])
+def test_a_state_never_sees_later_films(name):
+    network, _, arrays = small_setup(name)
+    inputs = Tensor(arrays["film"][np.array([[1, 2, 3, 4], [1, 2, 7, 8]])])
+    states = network.encode(tensors(arrays), inputs, Batch([])).value
+    np.testing.assert_allclose(states[0, :2], states[1, :2])
+    assert not np.allclose(states[0, 2], states[1, 2])
+
+
+def test_batch_negatives_cover_exactly_the_unseen_rows():
+    drawn = Batch(HISTORIES, rng=np.random.default_rng(0)).negatives(np.arange(4), 300, 9)
+    assert [set(rows) for rows in drawn] == [{1, 2, 4, 5, 6, 7, 8}, {3, 7}, {1, 4, 5, 6, 8}, {0}]
+
+
+def test_ranking_quality_is_ndcg_among_films_not_shown():
+    logits, shown, held = np.array([[[9.0, 3, 2, 1]], [[1, 0, 0, 0]], [[0, 0, 1, 0]]])
+    assert autoencoders.ranking_quality(logits, shown, held, 3) == pytest.approx(1 / np.log2(3))
