@@ -15,9 +15,10 @@ TOP_PERCENTS = (10, 20, 30)
 WHOLE_LOG = "all"
 
 
-def _users_by_activity(log: DataFrame) -> DataFrame:
+def _users_by_activity(log: DataFrame, bin_width: int = 1) -> DataFrame:
     """A log of n rows has fewer than sqrt(2n) distinct activities, so this is always small."""
-    return user_activity(log).groupBy("activity").agg(F.count("*").alias("n_users"))
+    bin_start = (F.col("activity") - F.col("activity") % bin_width).alias("activity")
+    return user_activity(log).groupBy(bin_start).agg(F.count("*").alias("n_users"))
 
 
 def _quantiles(top_percents: Sequence[int]) -> list[float]:
@@ -32,12 +33,12 @@ def _row_per_percent(rows: DataFrame, top_percents: Sequence[int]) -> DataFrame:
     )
 
 
-def user_activity_histogram(log: DataFrame) -> DataFrame:
-    """Users per number of rows, with the share of users who have at most that many."""
+def user_activity_histogram(log: DataFrame, bin_width: int = 1) -> DataFrame:
+    """Users per number of rows, rounded down to a bin, with the share in that or a lower bin."""
     ascending = Window.orderBy("activity")
     everyone = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.sum("n_users").over(ascending) / F.sum("n_users").over(everyone)
-    return _users_by_activity(log).withColumn("cumulative_share", share)
+    return _users_by_activity(log, bin_width).withColumn("cumulative_share", share)
 
 
 def user_activity_percentiles(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.analytics.activity import WHOLE_LOG
-from reelrank.functions.calendar import LAST_YEAR, utc_month, utc_year
+from reelrank.functions.calendar import LAST_YEAR, period_start, utc_year
 from reelrank.functions.numbers import share_of_total
 from reelrank.operators.catalogue import attach
 from reelrank.operators.interactions import complete_rows
@@ -14,7 +14,7 @@ SKETCH_BITS = 13
 
 
 def _with_month(log: DataFrame) -> DataFrame:
-    return complete_rows(log).withColumn("month_start", utc_month(F.col("ts")))
+    return complete_rows(log).withColumn("month_start", period_start(F.col("ts"), "month"))
 
 
 def top_items_monthly(log: DataFrame, titles: DataFrame, n: int = 5) -> DataFrame:
@@ -51,20 +51,20 @@ def release_decay(log: DataFrame, years: DataFrame) -> DataFrame:
     )
 
 
-def item_bursts(log: DataFrame, factor: float = 3) -> DataFrame:
-    """Months in which a film had at least `factor` times the users of its average active month."""
+def item_bursts(log: DataFrame, period: str = "month", factor: float = 3) -> DataFrame:
+    """Periods in which a film had at least `factor` times the users of its average active one."""
     n_users, film = F.col("n_users"), Window.partitionBy("item_id")
-    monthly = (
-        _with_month(log)
-        .groupBy("item_id", "month_start")
+    audiences = (
+        complete_rows(log)
+        .groupBy("item_id", period_start(F.col("ts"), period).alias(f"{period}_start"))
         .agg(F.count_distinct("user_id").alias("n_users"))
-        .withColumns({"total": F.sum(n_users).over(film), "months": F.count("*").over(film)})
+        .withColumns({"total": F.sum(n_users).over(film), "periods": F.count("*").over(film)})
     )
-    mean = F.col("total") / F.col("months")
+    mean = F.col("total") / F.col("periods")
     return (
-        monthly.where(n_users * F.col("months") >= factor * F.col("total"))
+        audiences.where(n_users * F.col("periods") >= factor * F.col("total"))
         .withColumns({"mean_users": mean, "burst_ratio": n_users / mean})
-        .drop("total", "months")
+        .drop("total", "periods")
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.analytics.pairwise import pairwise_sums, products
-from reelrank.functions.calendar import utc_year
+from reelrank.functions.calendar import period_start
 from reelrank.functions.numbers import share_of_total
 from reelrank.operators.catalogue import attach
 from reelrank.operators.interactions import complete_rows, distinct_views
@@ -68,10 +68,11 @@ def rows_per_genre(rows: DataFrame, genres: DataFrame, name: str, group: Column)
     )
 
 
-def genre_trends(log: DataFrame, genres: DataFrame) -> DataFrame:
-    """Each genre's share of each year's viewing."""
-    counts = rows_per_genre(complete_rows(log), genres, "view_year", utc_year(F.col("ts")))
-    return counts.withColumn("share", share_of_total("n_rows", "view_year"))
+def genre_trends(log: DataFrame, genres: DataFrame, period: str = "year") -> DataFrame:
+    """Each genre's share of the viewing in each 'year', 'quarter', 'month' or 'week'."""
+    start = period_start(F.col("ts"), period)
+    counts = rows_per_genre(complete_rows(log), genres, "period_start", start)
+    return counts.withColumn("share", share_of_total("n_rows", "period_start"))
 
 
 def bulk_genre_share(

@@ -8,11 +8,6 @@ def or_empty(array: Column | str) -> Column:
     return F.coalesce(array, F.array())
 
 
-def last_n(array: Column, n: int) -> Column:
-    """The last `n` elements, or all of a shorter array."""
-    return F.reverse(F.slice(F.reverse(array), 1, n))
-
-
 def sorted_structs(*fields: Column | str) -> Column:
     """Aggregate a bounded group into an array of structs, ordered by their fields."""
     return F.sort_array(F.collect_list(F.struct(*fields)))

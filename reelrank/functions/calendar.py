@@ -8,6 +8,8 @@ from reelrank.functions.numbers import floor_div
 HOUR = 3_600
 DAY = 86_400
 
+PERIODS = ("year", "quarter", "month", "week")
+
 # Release years outside this range are treated as data errors.
 FIRST_YEAR = 1678
 LAST_YEAR = 2261
@@ -20,9 +22,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(floor_div(ts, DAY).try_cast("int"))
 
 
-def utc_month(ts: Column) -> Column:
-    """The first day of the month that holds `ts`."""
-    return F.trunc(utc_date(ts), "month")
+def period_start(ts: Column, period: str) -> Column:
+    """The first day of the calendar period that holds `ts`."""
+    if period not in PERIODS:
+        raise ValueError(f"period must be one of {', '.join(PERIODS)}, not {period!r}")
+    return F.trunc(utc_date(ts), period)
 
 
 def utc_year(ts: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.interactions import basket_pairs, user_baskets
-from reelrank.session import MAX_BROADCAST_ROWS, hint_if_small, materialize, task_count
+from reelrank.session import MAX_BROADCAST_ROWS, hint_if_small, materialize, spread_users
 
 
 def _scaled(vector: Column | str, divisor: Column | int) -> Column:
@@ -46,13 +46,13 @@ def lightgcn_propagate(
     baskets = baskets.withColumn("degree", F.size("item_ids"))
     users = user_vectors.join(baskets, "user_id", "left")
     users = _with_layer(users, layer0, layer0).drop("embedding")
-    users = materialize(users.repartition(task_count(log.sparkSession)))
+    users = materialize(spread_users(users))
     degrees = basket_pairs(users).groupBy("item_id").agg(F.count("*").alias("degree"))
     films = _with_layer(film_vectors.join(degrees, "item_id", "left"), layer0, layer0)
     films = films.drop("embedding")
     max_film_rows = MAX_BROADCAST_ROWS * 8 // (8 + size)
     for layer in range(depth):
-        users = materialize(users) if layer else users
+        users = materialize(spread_users(users)) if layer else users
         films = materialize(films)
         senders = hint_if_small(films.select("item_id", "message"), max_film_rows)
         to_users = basket_pairs(users).join(senders, "item_id")

@@ -14,7 +14,7 @@ from reelrank.models.cooccurrence import cooccurrence_rows, row_entries
 from reelrank.models.retrieval import Scorer, rank_catalogue
 from reelrank.operators.interactions import PAIR, basket_pairs
 from reelrank.operators.ranking import TOP_K, top_k_per_user
-from reelrank.session import MAX_BROADCAST_ROWS, broadcast_if_small, task_count
+from reelrank.session import MAX_BROADCAST_ROWS, broadcast_if_small, spread_users
 
 
 def fit_cooccurrence(baskets: DataFrame, neighbours: int = 20) -> DataFrame:
@@ -31,9 +31,8 @@ def reach_unseen(baskets: DataFrame, weights: DataFrame, *sums: Column) -> DataF
     """
     marks = weights.select(F.col("dst_item").alias("src_item"), "dst_item").distinct()
     edges = broadcast_if_small(weights.unionByName(marks, allowMissingColumns=True))
-    spread = baskets.repartition(task_count(baskets.sparkSession), "user_id")
     return (
-        basket_pairs(spread)
+        basket_pairs(spread_users(baskets))
         .withColumnRenamed("item_id", "src_item")
         .join(edges.withColumnRenamed("dst_item", "item_id"), "src_item")
         .groupBy(PAIR)

@@ -34,7 +34,7 @@ from reelrank.models.learned.weights import (
 from reelrank.models.retrieval import CatalogueRanker, rank_catalogue
 from reelrank.operators.interactions import PAIR
 from reelrank.operators.metrics import recall_shares
-from reelrank.session import broadcast_if_small, materialize, task_count
+from reelrank.session import broadcast_if_small, materialize, spread_users
 from reelrank.sources.files import is_published, list_published, publishing
 from reelrank.sources.model_store import load_model, save_model
 from reelrank.sources.tables import Tables
@@ -88,8 +88,7 @@ class Trainer:
         self.vocabulary = materialize(
             film_vocabulary(train, tables, network.attributes, network.max_rows)
         )
-        histories = encode_histories(train, self.vocabulary)
-        self.histories = materialize(histories.repartition(task_count(self.spark)))
+        self.histories = materialize(spread_users(encode_histories(train, self.vocabulary)))
         self.films = context.broadcast(vars(load_films(self.vocabulary, network.attributes)))
         self.ranker = CatalogueRanker(self.vocabulary.select("item_id", "row"))
         self.replicas, self.waves = sharding.replicas_and_waves(

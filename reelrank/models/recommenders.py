@@ -15,7 +15,7 @@ from reelrank.models.learned.trainer import Trainer, recommend_with_network
 from reelrank.models.learned.vocabulary import ATTRIBUTE_TABLES
 from reelrank.models.neighbourhood import fit_admm_slim, fit_ease_neighbours
 from reelrank.models.popularity import fit_popularity, recommend_popular
-from reelrank.models.transitions import fit_transitions, recommend_successors
+from reelrank.models.transitions import fit_transitions, recommend_from_latest, recommend_successors
 from reelrank.operators.interactions import user_baskets
 from reelrank.operators.ranking import TOP_K
 from reelrank.session import materialize
@@ -59,6 +59,8 @@ class Recommender(ABC):
 
 @dataclass(frozen=True)
 class Popularity(Recommender):
+    """The most-watched films."""
+
     def fit(self, inputs: FitInputs) -> Tables:
         return {"chart": fit_popularity(user_baskets(inputs.train))}
 
@@ -68,12 +70,17 @@ class Popularity(Recommender):
 
 @dataclass(frozen=True)
 class Transitions(Recommender):
+    """What came within `max_gap` views after the user's `last_n` films."""
+
     max_gap: int = 1
+    last_n: int = 1
 
     def fit(self, inputs: FitInputs) -> Tables:
         return {"transitions": fit_transitions(inputs.train, self.max_gap)}
 
     def recommend(self, model: Tables, history: DataFrame, k: int = TOP_K) -> DataFrame:
+        if self.last_n > 1:
+            return recommend_from_latest(history, model["transitions"], self.last_n, k)
         return recommend_successors(history, user_baskets(history), model["transitions"], k)
 
 
@@ -85,6 +92,8 @@ class _ItemWeights(Recommender):
 
 @dataclass(frozen=True)
 class Cooccurrence(_ItemWeights):
+    """Each film's `neighbours` most co-watched films, weighted by their shared users."""
+
     neighbours: int = 20
 
     def fit(self, inputs: FitInputs) -> Tables:
@@ -93,6 +102,8 @@ class Cooccurrence(_ItemWeights):
 
 @dataclass(frozen=True)
 class NeighbourEase(_ItemWeights):
+    """A ridge regression of each film on its `neighbours`."""
+
     l2: float = 250.0
     neighbours: int = 50
 
@@ -102,6 +113,8 @@ class NeighbourEase(_ItemWeights):
 
 @dataclass(frozen=True)
 class SparseLinear(_ItemWeights):
+    """A sparse, non-negative regression of each film on its `neighbours`."""
+
     l1: float = 3.0
     l2: float = 200.0
     neighbours: int = 50
@@ -112,6 +125,8 @@ class SparseLinear(_ItemWeights):
 
 @dataclass(frozen=True)
 class Ease(Recommender):
+    """A ridge regression of each film on all the others."""
+
     l2: float = 250.0
 
     def fit(self, inputs: FitInputs) -> Tables:

@@ -16,7 +16,7 @@ from reelrank.functions.arrow import flat_values, locate, row_of_values
 from reelrank.functions.numbers import random_below
 from reelrank.operators.interactions import user_baskets
 from reelrank.operators.ranking import TOP_K, top_k_per_user
-from reelrank.session import materialize, task_count
+from reelrank.session import materialize, spread_users
 
 # From a batch of user rows to a fresh users-by-films matrix of scores.
 Scorer = Callable[[pa.RecordBatch], np.ndarray]
@@ -160,8 +160,7 @@ def rank_catalogue(
     decimals: int | None = None,
 ) -> DataFrame:
     """user_id, rank, item_id and score, rounded to `decimals` before ranking if that is given."""
-    spread = users.repartition(task_count(users.sparkSession))
-    return CatalogueRanker(catalogue).top_k(spread, model, k, decimals)
+    return CatalogueRanker(catalogue).top_k(spread_users(users), model, k, decimals)
 
 
 def with_seen(users: DataFrame, log: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.interactions import PAIR, basket_pairs
-from reelrank.operators.ranking import TOP_K, top_k_per_user
+from reelrank.models.item_weights import score_item_weights
+from reelrank.operators.interactions import PAIR, basket_pairs, user_baskets
+from reelrank.operators.ranking import TOP_K, exclude_seen, top_k_per_user
 from reelrank.operators.sequences import latest_views
 from reelrank.operators.timeline import look_back, time_order
 from reelrank.session import broadcast_if_small
@@ -27,6 +28,14 @@ def fit_transitions(log: DataFrame, max_gap: int = 1) -> DataFrame:
     )
 
 
+def recommend_from_latest(
+    log: DataFrame, transitions: DataFrame, last_n: int, k: int = TOP_K
+) -> DataFrame:
+    """The `k` unseen films that most often follow any of the films in each user's last views."""
+    scores = score_item_weights(user_baskets(latest_views(log, last_n)), transitions)
+    return top_k_per_user(exclude_seen(scores, log), k)
+
+
 def recommend_successors(
     log: DataFrame, baskets: DataFrame, transitions: DataFrame, k: int = TOP_K
 ) -> DataFrame:

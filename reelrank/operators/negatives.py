@@ -12,7 +12,7 @@ from reelrank.functions.numbers import floor_div, random_below
 from reelrank.operators.catalogue import with_film_features
 from reelrank.operators.interactions import basket_pairs, user_baskets
 from reelrank.operators.numbering import with_offset
-from reelrank.session import broadcast_if_small, materialize, task_count
+from reelrank.session import broadcast_if_small, materialize, spread_users
 from reelrank.sources.tables import Tables
 
 
@@ -53,8 +53,7 @@ def _draw_films(log: DataFrame, mass: Column, draws: int, seed: int) -> DataFram
     masses = basket_pairs(baskets).groupBy("item_id").agg(mass.alias("mass"))
     line = broadcast_if_small(with_offset(masses, ["item_id"], F.col("mass")))
     n_films, line_length = line.agg(F.count("*"), F.zeroifnull(F.sum("mass"))).first()
-    spread = baskets.repartition(task_count(log.sparkSession), "user_id")
-    seen = basket_pairs(spread).join(line, "item_id")
+    seen = basket_pairs(spread_users(baskets)).join(line, "item_id")
     points = _draw_points(seen, line_length, draws, seed)
 
     # Cells of the mean mass turn the range lookup into an equi-join with two films per cell.

@@ -57,6 +57,12 @@ def latest_sequences(log: DataFrame, max_length: int = MAX_SEQUENCE_LENGTH) -> D
     return steps_to_sequences(latest_steps(log, max_length))
 
 
+def pad_sequences(sequences: DataFrame, length: int, filler: int | None = None) -> DataFrame:
+    """Fill `item_ids` up to `length` at the end, for models that take one fixed shape."""
+    padding = F.array_repeat(F.lit(filler).cast("bigint"), length - F.size("item_ids"))
+    return sequences.withColumn("item_ids", F.concat("item_ids", padding))
+
+
 def sequence_features(
     log: DataFrame,
     genres: DataFrame,

@@ -15,7 +15,8 @@ BULK_SESSION_VIEWS = 10
 
 
 def _tick(gap_seconds: int) -> Column:
-    return floor_div(F.col("ts"), gap_seconds + 1).alias("tick")
+    """Never null, so joining on it adds no filter that would make Spark read the views twice."""
+    return F.zeroifnull(floor_div(F.col("ts"), gap_seconds + 1)).alias("tick")
 
 
 def view_spans(views: DataFrame, gap_seconds: int) -> DataFrame:

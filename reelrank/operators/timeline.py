@@ -39,9 +39,8 @@ def _sliced_views(log: DataFrame, slice_rows: int) -> DataFrame:
 
 def _with_place(rows: DataFrame, window: WindowSpec) -> DataFrame:
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns(
-        {"seq_no": F.row_number().over(window).cast("bigint"), "n_views": F.count("*").over(whole)}
-    )
+    place = F.row_number().over(window).cast("bigint")
+    return rows.withColumns({"seq_no": place, "n_views": F.count("ts").over(whole)})
 
 
 def number_views(log: DataFrame, slice_rows: int = HOT_ROWS) -> DataFrame:
@@ -65,8 +64,13 @@ def number_views(log: DataFrame, slice_rows: int = HOT_ROWS) -> DataFrame:
 
 
 def number_first_views(pairs: DataFrame) -> DataFrame:
-    """As `number_views`, for one row per user and film: few enough to need no slices."""
-    return _with_place(complete_rows(pairs), Window.partitionBy("user_id").orderBy("ts", "item_id"))
+    """As `number_views`, for one row per user and film: few enough to need no slices.
+
+    Pairs without a time are kept, but neither numbered nor counted.
+    """
+    user = Window.partitionBy("user_id").orderBy(F.asc_nulls_last("ts"), "item_id")
+    numbered = _with_place(pairs, user)
+    return numbered.withColumn("seq_no", F.when(F.col("ts").isNotNull(), F.col("seq_no")))
 
 
 def look_back(

@@ -28,11 +28,20 @@ Splitter = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Experiment:
-    """A reloaded model, its (split, metric, n_users, value) rows, and its tested lists."""
+    """A reloaded model, its (split, metric, n_users, value) rows, and its tested lists.
+
+    `whole_log` has every user and film of the log once, and is cheaper to read than the log.
+    """
 
     model: Tables
     metrics: DataFrame
     test_lists: DataFrame
+    whole_log: DataFrame
+
+
+def split_first_views(log: DataFrame, split: Splitter) -> DataFrame:
+    """Each user and film once, with its `split`, which is null if the view has no time."""
+    return materialize(split(number_first_views(first_views(log))).select(*VIEW, "split"))
 
 
 def fit_and_reload(recommender: Recommender, inputs: FitInputs, folder: str) -> Tables:
@@ -60,7 +69,7 @@ def run_experiment(
     Each evaluation hides only the earlier splits from the ranking, as hiding more would hide the
     answers.
     """
-    pairs = materialize(split(number_first_views(first_views(log))).select(*VIEW, "split"))
+    pairs = split_first_views(log, split)
     train, valid, test = (
         pairs.where(F.col("split") == name).select(VIEW) for name in (TRAIN, VALID, TEST)
     )
@@ -75,7 +84,7 @@ def run_experiment(
     metrics = save_table(rows.select("split", "metric", "n_users", "value"), f"{folder}/metrics")
     for row in metrics.take(2 * len(REPORTED_METRICS)):
         logger.info("%s %s@%d over %d users: %s", row.split, row.metric, k, row.n_users, row.value)
-    return Experiment(model, metrics, test_lists)
+    return Experiment(model, metrics, test_lists, pairs.select(VIEW))
 
 
 def submit(recommendations: DataFrame, folder: str, model_name: str) -> DataFrame:

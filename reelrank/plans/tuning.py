@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.models.item_weights import fit_cooccurrence, reach_unseen, recommend_by_weights
-from reelrank.operators.interactions import first_views, user_baskets
+from reelrank.operators.interactions import user_baskets
 from reelrank.operators.metrics import evaluate, select_best
 from reelrank.operators.ranking import TOP_K
 from reelrank.operators.splits import TEST, TRAIN, VALID, split_leave_one_out
-from reelrank.operators.timeline import number_first_views
+from reelrank.plans.experiment import split_first_views
 from reelrank.session import hint_if_small, materialize
 from reelrank.sources.model_store import load_model, save_model, save_table
 
@@ -61,7 +61,7 @@ def tune_neighbours(
     k: int = TOP_K,
 ) -> DataFrame:
     """Try `settings` in order on a leave-one-out split, then save and test the `chosen` one."""
-    pairs = materialize(split_leave_one_out(number_first_views(first_views(log))))
+    pairs = split_first_views(log, split_leave_one_out)
     split = F.col("split")
     baskets = materialize(user_baskets(pairs.where(split == TRAIN)))
     weights = materialize(fit_cooccurrence(baskets, max(settings)))

@@ -11,7 +11,7 @@ from reelrank.plans.ingest import validate_tables
 from reelrank.plans.prepare import prepare_dataset
 from reelrank.plans.training_dataset import Fields, load_dataset, select_fields
 from reelrank.queries import sql_parts as sql
-from reelrank.session import work_folder
+from reelrank.session import hint_if_small, work_folder
 from reelrank.sources.atomic import (
     atomic_path,
     scan_atomic,
@@ -197,7 +197,7 @@ def load_training_dataset(
     )
     return (
         dataset.decoded()
-        .join(dataset.items, "item_idx", "left")
+        .join(hint_if_small(dataset.items), "item_idx", "left")
         .select("user_idx", "item_idx", *VIEW, F.array_join("genres", ",").alias("genres"))
     )
 

@@ -1,6 +1,7 @@
 """Reports on genres: how they combine, how they are watched, and who likes which."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.analytics import clusters, genres, tastes
 from reelrank.queries import sql_parts as sql
@@ -63,7 +64,8 @@ GENRE_NETWORK_SQL = f"""
 
 def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's share of viewing from year to year."""
-    return genres.genre_trends(*_log_and_genres(spark, data_dir))
+    trends = genres.genre_trends(*_log_and_genres(spark, data_dir))
+    return trends.select(F.year("period_start").alias("view_year"), "genre", "n_rows", "share")
 
 
 GENRE_TRENDS_SQL = f"""

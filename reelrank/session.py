@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,10 +72,21 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return hint_if_small(materialize(rows), max_rows)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage whose work is far larger than its input.
+def spread_users(users: DataFrame) -> DataFrame:
+    """Deal one-row-per-user input over all cores, for work that is far larger than that input.
 
-    Adaptive execution merges partitions by input bytes unless their number is given.
+    Adaptive execution merges partitions by their bytes unless their number is given. Dealing by
+    id rather than in turn sends a row to the same place if its task has to run again.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    spark = users.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return users.repartition(max(partitions, spark.sparkContext.defaultParallelism), "user_id")
+
+
+def run_side_by_side(
+    spark: SparkSession, job: Callable[[str], DataFrame], names: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Run `job` for every name at once, so that one's short stages fill another's idle cores."""
+    with ThreadPoolExecutor(len(names)) as pool:
+        started = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+        return {name: future.result() for name, future in started.items()}

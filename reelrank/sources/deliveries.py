@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.functions.text import split_fields, unquote
-from reelrank.session import broadcast_if_small
+from reelrank.session import broadcast_if_small, materialize
 from reelrank.sources.delimited import SEPARATORS, only_file
 from reelrank.sources.files import publishing, url_depth
 from reelrank.sources.tables import SchemaError
@@ -91,7 +91,8 @@ def scan_lines(
         return reduce(or_, map(test, endings))
 
     url = F.col("_metadata.file_path")
-    lines = (
+    # Line ids depend on how the scan is split, so they are stored before anything relies on them.
+    lines = materialize(
         spark.read.text(root, lineSep=line_end, recursiveFileLookup=True)
         .where(any_ending(url.contains))
         .select(url, "_metadata.file_block_start", F.monotonically_increasing_id(), "value")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import last_n, or_empty, sorted_structs
+from reelrank.functions.arrays import sorted_structs
 from reelrank.operators.ballots import best_ranks
-from reelrank.operators.interactions import user_baskets
+from reelrank.operators.interactions import complete_rows, user_baskets
 from reelrank.operators.ranking import TOP_K, exclude_seen
 from reelrank.operators.release import second_rated
 from reelrank.operators.sequences import MAX_SEQUENCE_LENGTH, latest_steps, steps_to_sequences
@@ -53,10 +53,10 @@ class LatestSequences(FeedJob):
         self.sequences.commit(INITIAL, latest_steps(log, self.max_length))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        arrived = latest_steps(batch, self.max_length).withColumnRenamed("steps", "arrived")
-        merged = last_n(F.sort_array(F.array_union("arrived", or_empty("steps"))), self.max_length)
-        changed = self.sequences.beside(arrived).where(~merged.eqNullSafe(F.col("steps")))
-        self.sequences.commit(label, changed.withColumn("steps", merged))
+        arrived = complete_rows(batch)
+        stored = self.sequences.matching(arrived.select("user_id").distinct())
+        views = arrived.unionByName(stored.select("user_id", F.inline("steps")))
+        self.sequences.commit(label, latest_steps(views, self.max_length))
 
     def read(self) -> DataFrame:
         return steps_to_sequences(self.sequences.read())

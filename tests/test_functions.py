@@ -9,7 +9,6 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from reelrank.functions import calendar, text
-from reelrank.functions.arrays import last_n
 from reelrank.functions.numbers import floor_div, is_finite
 
 
@@ -87,8 +86,3 @@ def test_every_short_line_splits_like_the_csv_module(spark, separator):
     lines = ["".join(marks) for n in range(1, 7) for marks in product(f'a "{separator}', repeat=n)]
     expected = [next(csv.reader([line], delimiter=separator)) for line in lines]
     assert apply(spark, fields, "string", lines) == expected
-
-
-def test_last_n_keeps_short_arrays_whole(spark):
-    arrays = [[], [1], [1, 2, 3]]
-    assert apply(spark, lambda array: last_n(array, 2), "array<int>", arrays) == [[], [1], [2, 3]]
