@@ -174,7 +174,7 @@ def item_cooccurrence(log: DataFrame, neighbours: int = 20) -> DataFrame:
 
 
 def approx_item_neighbours(
-    log: DataFrame, neighbours: int = 20, viewers: int = 1_000, seed: int = 42
+    log: DataFrame, neighbours: int = 20, viewers: int = 500, seed: int = 42
 ) -> DataFrame:
     """Estimate `item_cooccurrence` from a random panel of about `viewers` users per film.
 

@@ -1,9 +1,8 @@
 """The closed-form linear autoencoder over the whole catalogue.
 
 With P the inverse of X'X + l2 I, the weight from film i to film j is -P[i,j] / P[j,j] (Steck,
-"Embarrassingly Shallow Autoencoders for Sparse Data", 2019). The log enters only through X'X.
-The inverse costs the cube of the number of films and is computed tile by tile on the executors;
-for millions of films use `neighbourhood.fit_ease_neighbours`.
+"Embarrassingly Shallow Autoencoders for Sparse Data", 2019). The log enters only through X'X,
+whose inverse is computed tile by tile on the executors. Films take their positions in id order.
 """
 
 from collections.abc import Iterator
@@ -15,14 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import sorted_structs
-from reelrank.functions.arrow import from_rows, to_matrix, to_rows
+from reelrank.functions.arrow import from_rows, locate, to_matrix, to_rows
 from reelrank.models.block_inverse import TILE_SCHEMA, negated_inverse, read_tiles, tile_table
 from reelrank.models.cooccurrence import cooccurrence_rows
 from reelrank.models.retrieval import Scorer, rank_catalogue
 from reelrank.operators.interactions import basket_pairs
-from reelrank.operators.numbering import encode_ids
 from reelrank.operators.ranking import TOP_K
-from reelrank.session import broadcast_if_small, hint_if_small, materialize
+
+# The model has the square of this many weights, 320 GB, and fitting it costs the cube.
+MAX_FILMS = 200_000
 
 # 8 MB per tile.
 MAX_TILE_SIDE = 1_024
@@ -31,14 +31,12 @@ MAX_TILE_SIDE = 1_024
 _STRIP_SCHEMA = "position bigint, col int, cells binary"
 
 
-def _positioned_baskets(baskets: DataFrame, films: DataFrame) -> DataFrame:
-    """Per user: the films `seen`, and the matrix `positions` of those that have one."""
-    return (
-        basket_pairs(baskets)
-        .join(films, "item_id", "left")
-        .groupBy("user_id")
-        .agg(F.collect_list("item_id").alias("seen"), F.collect_list("position").alias("positions"))
-    )
+def _film_ids(rows: DataFrame) -> np.ndarray:
+    """The distinct films of `rows` in order."""
+    films = rows.select("item_id").distinct().limit(MAX_FILMS + 1).toArrow()
+    if len(films) > MAX_FILMS:
+        raise ValueError(f"over {MAX_FILMS} films need the sparse model, fit_ease_neighbours")
+    return np.sort(films["item_id"].to_numpy())
 
 
 def _strip_batch(strips: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
@@ -47,23 +45,25 @@ def _strip_batch(strips: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
     return pa.record_batch(columns, ["position", "col", "cells"])
 
 
-def _gram_tiles(rows: DataFrame, side: int, n_blocks: int, l2: float) -> DataFrame:
+def _gram_tiles(rows: DataFrame, films: np.ndarray, side: int, l2: float) -> DataFrame:
     """The tiles of X'X + l2 I from its sparse rows. Padding holds only the ridge."""
+    n_blocks = ceil(len(films) / side)
 
     def cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            strips = []
-            sparse = zip(to_rows(batch["dst_items"]), to_rows(batch["counts"]))
-            for position, (others, counts) in zip(batch["src_item"].to_pylist(), sparse):
-                dense = np.bincount(others, counts, n_blocks * side).reshape(n_blocks, side)
+            positions, strips = films.searchsorted(batch["src_item"].to_numpy()), []
+            sparse = zip(positions, to_rows(batch["dst_items"]), to_rows(batch["counts"]))
+            for position, others, counts in sparse:
+                dense = np.zeros((n_blocks, side))
+                dense.flat[films.searchsorted(others)] = counts
                 strips += [(position, col, dense[col]) for col in range(position // side, n_blocks)]
             yield _strip_batch(strips)
 
     def assemble(key: tuple[pa.Scalar, pa.Scalar], strips: pa.Table) -> pa.Table:
         row, col = (part.as_py() for part in key)
         tile = np.eye(side) * (l2 if row == col else 0.0)
-        for position, cells in zip(strips["position"].to_pylist(), strips["cells"].to_pylist()):
-            tile[position % side] += np.frombuffer(cells)
+        for position, cells in zip(strips["position"].to_pylist(), strips["cells"]):
+            tile[position % side] += np.frombuffer(cells.as_buffer())
         return tile_table([(row, col, tile)])
 
     return (
@@ -74,61 +74,56 @@ def _gram_tiles(rows: DataFrame, side: int, n_blocks: int, l2: float) -> DataFra
     )
 
 
-def _weight_rows(tiles: DataFrame, side: int, n_films: int) -> DataFrame:
-    """Per target `position`, the `weights` from all positions. The sign of P cancels."""
+def _weight_rows(tiles: DataFrame, films: np.ndarray, side: int) -> DataFrame:
+    """Each row of the symmetric inverse over its diagonal entry, in which the sign cancels."""
 
     def cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, col, tile in read_tiles(batch):
                 for (down, across), cells in {(col, row): tile.T, (row, col): tile}.items():
-                    positions = range(down * side, (down + 1) * side)
+                    positions = range(down * side, len(films))
                     yield _strip_batch([(at, across, strip) for at, strip in zip(positions, cells)])
 
     def to_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            weights = []
-            for position, strips in zip(batch["position"].to_pylist(), batch["strips"].to_pylist()):
-                line = np.frombuffer(b"".join(strips), count=n_films)
+            positions, weights = batch["position"].to_numpy(), []
+            for position, strips in zip(positions, batch["strips"]):
+                line = np.frombuffer(b"".join(strips.as_py()), count=len(films))
                 weights.append(line / -line[position])
                 weights[-1][position] = 0.0
-            yield pa.record_batch({"position": batch["position"], "weights": from_rows(weights)})
+            yield pa.record_batch({"item_id": films[positions], "weights": from_rows(weights)})
 
     return (
         tiles.mapInArrow(cut_tiles, _STRIP_SCHEMA)
-        .where(F.col("position") < n_films)
         .repartition("position")
         .groupBy("position")
         .agg(sorted_structs("col", "cells")["cells"].alias("strips"))
-        .mapInArrow(to_weights, "position bigint, weights array<double>")
+        .mapInArrow(to_weights, "item_id bigint, weights array<double>")
     )
 
 
 def fit_ease(
     baskets: DataFrame, l2: float = 250.0, max_tile_side: int = MAX_TILE_SIDE
 ) -> DataFrame:
-    """One row per film: item_id, its `position`, and the `weights` to it from every position."""
-    numbered = encode_ids(basket_pairs(baskets), "item_id", "position")
-    films = broadcast_if_small(numbered.withColumn("position", F.col("position") - 1))
-    n_films = films.count()
-    n_blocks = ceil(n_films / max_tile_side)
-    side = ceil(n_films / n_blocks) if n_films else 1
-    users = _positioned_baskets(baskets, films).select("user_id", "positions")
-    rows = cooccurrence_rows(materialize(users.toDF("user_id", "item_ids")))
-    inverse = negated_inverse(_gram_tiles(rows, side, n_blocks, l2), n_blocks)
-    weights = _weight_rows(inverse, side, n_films)
-    return weights.join(films, "position").select("item_id", "position", "weights")
+    """One row per film: item_id, and the `weights` to it from all films in id order."""
+    films = _film_ids(basket_pairs(baskets))
+    side = ceil(len(films) / ceil(len(films) / max_tile_side)) if len(films) else 1
+    gram = _gram_tiles(cooccurrence_rows(baskets), films, side, l2)
+    return _weight_rows(negated_inverse(gram, ceil(len(films) / side)), films, side)
 
 
-def _sum_of_weights(targets: pa.Table) -> Scorer:
-    by_source = np.ascontiguousarray(to_matrix(targets["weights"]).T)
+def recommend_ease(baskets: DataFrame, model: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Each user's `k` best unseen films by the summed weights, rounded to nine decimals."""
+    films = _film_ids(model)
 
-    def score(users: pa.RecordBatch) -> np.ndarray:
-        return np.stack([by_source[own].sum(axis=0) for own in to_rows(users["positions"])])
+    def sum_of_weights(targets: pa.Table) -> Scorer:
+        by_source = np.ascontiguousarray(to_matrix(targets["weights"]).T)
 
-    return score
+        def score(users: pa.RecordBatch) -> np.ndarray:
+            places = (locate(films, np.sort(seen)) for seen in to_rows(users["seen"]))
+            return np.stack([by_source[at[known]].sum(axis=0) for at, known in places])
 
+        return score
 
-def recommend_ease(baskets: DataFrame, model: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Each user's `k` best unseen films by the summed weights, rounded to nine decimals."""
-    users = _positioned_baskets(baskets, hint_if_small(model.select("item_id", "position")))
-    return rank_catalogue(users, model.drop("position"), _sum_of_weights, k, decimals=9)
+    users = baskets.withColumnRenamed("item_ids", "seen")
+    return rank_catalogue(users, model, sum_of_weights, k, decimals=9)

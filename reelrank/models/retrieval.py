@@ -5,6 +5,7 @@ inside tasks, where seen films are masked and all but `k` per user are discarded
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
@@ -28,7 +29,8 @@ ScoringModel = Callable[[pa.Table], Scorer]
 BLOCK_BYTES = 32 * 2**20
 USERS_PER_BLOCK = 50_000
 
-RANKED_SCHEMA = "user_id bigint, rank int, item_id bigint, score double"
+_RANKED_SCHEMA = "user_id bigint, rank int, item_id bigint, score double"
+_RANKED_FIELDS = pa.schema({"user_id": "int64", "rank": "int32", "item_id": "int64", "score": "f8"})
 
 _SCORES_AT_ONCE = 2**20
 
@@ -45,23 +47,6 @@ def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np
     return rows[kept], columns[kept], ranks[kept]
 
 
-def ranked_batch(
-    user_ids: np.ndarray, ranks: np.ndarray, item_ids: np.ndarray, scores: np.ndarray
-) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "user_id": user_ids.astype(np.int64),
-            "rank": ranks.astype(np.int32),
-            "item_id": item_ids.astype(np.int64),
-            "score": scores.astype(np.float64) + 0.0,
-        }
-    )
-
-
-def ranked_table(batches: Iterable[pa.RecordBatch]) -> pa.Table:
-    return pa.Table.from_batches(batches, ranked_batch(*np.empty((4, 0))).schema)
-
-
 def rank_block(
     users: Iterable[pa.RecordBatch],
     films: pa.Table,
@@ -83,7 +68,9 @@ def rank_block(
             scores[row_of_values(chunk["seen"])[found], columns[found]] = -np.inf
             rows, columns, ranks = best_per_row(scores, k)
             user_ids = chunk["user_id"].to_numpy()[rows]
-            yield ranked_batch(user_ids, ranks, item_ids[columns], scores[rows, columns])
+            # Adding zero turns -0.0 into 0.0.
+            lists = [user_ids, ranks, item_ids[columns], scores[rows, columns] + 0.0]
+            yield pa.record_batch(lists, schema=_RANKED_FIELDS)
 
 
 def table_bytes(rows: DataFrame) -> int:
@@ -97,10 +84,37 @@ def table_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
-def user_block_count(users: DataFrame, film_blocks: int) -> int:
-    """Enough blocks of users to bound each one and to give every core a pair of blocks."""
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    return max(ceil(users.count() / USERS_PER_BLOCK), ceil(cores / film_blocks))
+@dataclass(frozen=True)
+class BlockGrid:
+    """Blocks of users by blocks of films, with one task for each pair of blocks."""
+
+    user_blocks: int
+    film_blocks: int
+
+    def rank(
+        self,
+        users: DataFrame,
+        blocks_to_visit: Column,
+        films: DataFrame,
+        film_block: Column,
+        rank_tile: Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]],
+        k: int,
+    ) -> DataFrame:
+        """Send each user to their film blocks, rank there, and merge the short lists."""
+        width, n_tiles = self.film_blocks, self.user_blocks * self.film_blocks
+
+        def send(rows: DataFrame, tiles: Column) -> GroupedData:
+            copies = rows.withColumn("tile", F.explode(tiles.cast("array<int>")))
+            return copies.repartitionById(n_tiles, "tile").groupBy("tile")
+
+        def short_lists(some_users: pa.Table, some_films: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(rank_tile(some_users, some_films), _RANKED_FIELDS)
+
+        row_start = random_below(self.user_blocks, 0, "user_id") * width
+        user_side = send(users, F.transform(blocks_to_visit, lambda block: row_start + block))
+        film_side = send(films, F.sequence(film_block, F.lit(n_tiles - 1), F.lit(width)))
+        tiles = user_side.cogroup(film_side)
+        return top_k_per_user(tiles.applyInArrow(short_lists, _RANKED_SCHEMA), k)
 
 
 class CatalogueRanker:
@@ -124,32 +138,23 @@ class CatalogueRanker:
         if shared is None:
             return self._top_k_by_blocks(materialize(users), model, k, decimals)
         return users.mapInArrow(
-            lambda batches: rank_block(batches, shared.value, model, k, decimals), RANKED_SCHEMA
+            lambda batches: rank_block(batches, shared.value, model, k, decimals), _RANKED_SCHEMA
         )
 
     def _top_k_by_blocks(
         self, users: DataFrame, model: ScoringModel, k: int, decimals: int | None
     ) -> DataFrame:
-        film_blocks = self._film_blocks
-        user_blocks = user_block_count(users, film_blocks)
-        n_tiles = user_blocks * film_blocks
+        cores = users.sparkSession.sparkContext.defaultParallelism
+        user_blocks = max(1, ceil(users.count() / USERS_PER_BLOCK))
+        film_blocks = max(self._film_blocks, ceil(cores / user_blocks))
 
-        def send(rows: DataFrame, tiles: Column) -> GroupedData:
-            copies = rows.withColumn("tile", F.explode(tiles.cast("array<int>")))
-            return copies.repartitionById(n_tiles, "tile").groupBy("tile")
+        def rank_tile(some_users: pa.Table, films: pa.Table) -> Iterator[pa.RecordBatch]:
+            return rank_block(some_users.to_batches(), films, model, k, decimals)
 
-        def rank_tile(some_users: pa.Table, films: pa.Table) -> pa.Table:
-            return ranked_table(rank_block(some_users.to_batches(), films, model, k, decimals))
-
-        # Tiles are numbered along a user block's row of the grid, then down its columns.
-        row_start = random_below(user_blocks, 0, "user_id") * film_blocks
-        column = random_below(film_blocks, 0, "item_id")
-        user_side = send(users, F.sequence(row_start, row_start + film_blocks - 1))
-        film_side = send(
-            self._catalogue, F.sequence(column, F.lit(n_tiles - 1), F.lit(film_blocks))
-        )
-        short_lists = user_side.cogroup(film_side).applyInArrow(rank_tile, RANKED_SCHEMA)
-        return top_k_per_user(short_lists, k)
+        every_block = F.sequence(F.lit(0), F.lit(film_blocks - 1))
+        own_block = random_below(film_blocks, 0, "item_id")
+        grid = BlockGrid(user_blocks, film_blocks)
+        return grid.rank(users, every_block, self._catalogue, own_block, rank_tile, k)
 
 
 def rank_catalogue(

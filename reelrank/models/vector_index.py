@@ -4,6 +4,7 @@ K-means groups the films into about sqrt(n) cells. A user is scored against the
 then only against the films of their most promising cells.
 """
 
+from collections.abc import Iterator
 from math import ceil, sqrt
 
 import numpy as np
@@ -14,18 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrow import flat_values, from_lengths, row_of_values, to_matrix
-from reelrank.functions.numbers import random_below
 from reelrank.models.retrieval import (
     BLOCK_BYTES,
-    RANKED_SCHEMA,
+    USERS_PER_BLOCK,
+    BlockGrid,
     rank_block,
-    ranked_table,
     table_bytes,
-    user_block_count,
     with_seen,
 )
 from reelrank.models.vectors import dot_product, score_all_items
-from reelrank.operators.ranking import TOP_K, top_k_per_user
+from reelrank.operators.ranking import TOP_K
 from reelrank.session import materialize
 
 
@@ -64,26 +63,19 @@ def approx_recommendations(
 
     # Whole cells are packed into blocks, and a user visits only the blocks that hold their cells.
     film_blocks = ceil(table_bytes(films) / block_bytes)
-    user_blocks = user_block_count(user_vectors, film_blocks)
-    visits = F.array_distinct(F.transform("cells", lambda cell: cell % film_blocks))
-    user_side = (
-        with_seen(user_vectors, log)
-        .withColumn("cells", _cells_to_probe(centres, sizes, probes, k))
-        .withColumn("film_block", F.explode(visits))
-        .withColumn("user_block", random_below(user_blocks, seed, "user_id").cast("int"))
-    )
-    film_side = films.withColumn("film_block", F.col("cell") % film_blocks).withColumn(
-        "user_block", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1)))
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    user_blocks = max(ceil(user_vectors.count() / USERS_PER_BLOCK), ceil(cores / film_blocks))
+    users = with_seen(user_vectors, log).withColumn(
+        "cells", _cells_to_probe(centres, sizes, probes, k)
     )
+    visits = F.array_distinct(F.transform("cells", lambda cell: cell % film_blocks))
 
-    def search(users: pa.Table, block: pa.Table) -> pa.Table:
-        wanted, asker = flat_values(users["cells"]), row_of_values(users["cells"])
-        cell_of_film, found = block["cell"].to_numpy(), []
+    def search(visitors: pa.Table, block: pa.Table) -> Iterator[pa.RecordBatch]:
+        wanted, asker = flat_values(visitors["cells"]), row_of_values(visitors["cells"])
+        cell_of_film = block["cell"].to_numpy()
         for cell in np.unique(cell_of_film):
-            visitors = users.take(asker[wanted == cell]).to_batches()
-            found += rank_block(visitors, block.filter(cell_of_film == cell), dot_product, k)
-        return ranked_table(found)
+            askers = visitors.take(asker[wanted == cell]).to_batches()
+            yield from rank_block(askers, block.filter(cell_of_film == cell), dot_product, k)
 
-    tile = ["film_block", "user_block"]
-    tiles = user_side.groupBy(tile).cogroup(film_side.groupBy(tile))
-    return top_k_per_user(tiles.applyInArrow(search, RANKED_SCHEMA), k)
+    grid = BlockGrid(user_blocks, film_blocks)
+    return grid.rank(users, visits, films, F.col("cell") % film_blocks, search, k)

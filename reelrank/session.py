@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ DEFAULT_SETTINGS = {
 # About 64 MB as a hash table when rows hold a handful of numbers.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_Result = TypeVar("_Result")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -84,8 +87,8 @@ def spread_users(users: DataFrame) -> DataFrame:
 
 
 def run_side_by_side(
-    spark: SparkSession, job: Callable[[str], DataFrame], names: Sequence[str]
-) -> dict[str, DataFrame]:
+    spark: SparkSession, job: Callable[[str], _Result], names: Collection[str]
+) -> dict[str, _Result]:
     """Run `job` for every name at once, so that one's short stages fill another's idle cores."""
     with ThreadPoolExecutor(len(names)) as pool:
         started = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.session import run_side_by_side
 from reelrank.sources.files import list_names, publishing
 from reelrank.sources.tables import SCHEMAS, LazyTables, SchemaError, Tables
 
@@ -136,5 +137,9 @@ def write_input_folder(tables: Tables, names: Iterable[str], folder: str) -> Non
     chosen = {INPUT_FILES[name]: tables[name] for name in names}
     spark = next(iter(chosen.values())).sparkSession
     with publishing(spark, folder) as staging:
-        for file_name, rows in chosen.items():
-            write_delimited(rows, f"{staging}/{file_name}", split_file_name(file_name)[1])
+
+        def write(file_name: str) -> None:
+            _, separator = split_file_name(file_name)
+            write_delimited(chosen[file_name], f"{staging}/{file_name}", separator)
+
+        run_side_by_side(spark, write, list(chosen))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.session import run_side_by_side
 from reelrank.sources.files import is_published, list_names, publishing
 from reelrank.sources.tables import LazyTables, Tables
 
@@ -17,8 +18,9 @@ def save_model(tables: Tables, folder: str) -> None:
     """Publish the named tables of a model together."""
     spark = next(iter(tables.values())).sparkSession
     with publishing(spark, folder) as staging:
-        for name, rows in tables.items():
-            rows.write.parquet(f"{staging}/{name}")
+        run_side_by_side(
+            spark, lambda name: tables[name].write.parquet(f"{staging}/{name}"), tables
+        )
 
 
 def load_model(spark: SparkSession, folder: str) -> Tables:
