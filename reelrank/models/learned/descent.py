@@ -1,5 +1,7 @@
 """The work of one training task: Adam steps over its own shard of users."""
 
+from math import ceil
+
 import numpy as np
 
 from reelrank.models.learned.gradients import Tensor
@@ -43,18 +45,21 @@ def descend(
     rng: np.random.Generator,
 ) -> tuple[Arrays, np.ndarray]:
     """The shared weights and these users' vectors after one epoch on their histories alone."""
+    # After freeing one large block, the C allocator reuses the memory of later temporaries
+    # instead of returning it to the system at every step.
+    np.empty(31 * 2**20, np.uint8)
     rate, decay = network.rate_in(epoch), network.weight_decay
     shared = {name: _Adam(values.copy(), rate, decay) for name, values in start.items()}
     at_start = {name: Tensor(values) for name, values in start.items()}
-    n_batches = -(-len(histories) // network.batch_users)
+    n_batches = ceil(len(histories) / network.batch_users)
     groups = np.array_split(rng.permutation(len(histories)), n_batches)
     # A user's vector moves once per pass, not once per batch, so it takes longer strides.
     owned = [_Adam(user_vectors[group], network.user_learning_rate, decay) for group in groups]
     for step in range(network.passes * n_batches):
         group, own = groups[step % n_batches], owned[step % n_batches]
-        w = {name: Tensor(adam.values) for name, adam in shared.items()}
+        w = {name: Tensor(adam.values, learn=True) for name, adam in shared.items()}
         members = [histories[user] for user in group]
-        batch = Batch(members, Tensor(own.values), rng, epoch, step, at_start)
+        batch = Batch(members, Tensor(own.values, learn=True), rng, epoch, step, at_start)
         network.loss(w, films, batch).backward()
         own.step(batch.users.grad)
         for name, adam in shared.items():

@@ -20,13 +20,14 @@ def _sum_to_shape(gradient: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
 
 
 class Tensor:
-    """An array that remembers how it was computed. Plain arrays and numbers are constants."""
+    """An array that remembers how it was computed from the tensors that were made to `learn`."""
 
     __array_ufunc__ = None
 
-    def __init__(self, value: np.ndarray, *inputs: _Input):
+    def __init__(self, value: np.ndarray, *inputs: _Input, learn: bool = False):
         self.value, self.shape, self.grad = value, value.shape, None
-        self._inputs = [pair for pair in inputs if isinstance(pair[0], Tensor)]
+        self._inputs = [pair for pair in inputs if isinstance(pair[0], Tensor) and pair[0]._tracked]
+        self._tracked = learn or bool(self._inputs)
 
     def backward(self) -> None:
         """Set `grad` on the tensors this scalar was computed from, freeing the steps between."""
@@ -120,7 +121,11 @@ def tanh(x: Tensor) -> Tensor:
 
 
 def logistic(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    y = 0.5 * x
+    np.tanh(y, out=y)
+    y += 1
+    y *= 0.5
+    return y
 
 
 def sigmoid(x: Tensor) -> Tensor:

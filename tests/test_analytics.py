@@ -1,16 +1,18 @@
-"""Sketches and clusters stay within their stated error of the exact answers."""
+"""Report options, and sketches and clusters against the exact answers."""
 
 import random
 from collections import Counter, defaultdict
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import numpy as np
 import pytest
 
-from reelrank.analytics.films import estimate_audience
+from reelrank.analytics.activity import user_activity_histogram
+from reelrank.analytics.films import estimate_audience, item_bursts
+from reelrank.analytics.genres import genre_trends
 from reelrank.queries import behaviour, genres
 from tests.datasets import DAY, START, write_tables
-from tests.support import rows_of
+from tests.support import log_of, rows_of, table
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +32,17 @@ def crowd(spark, tmp_path_factory):
     return write_tables({"train_ratings": log}, tmp_path_factory.mktemp("crowd")), periods
 
 
+def test_reports_take_other_bins_and_periods(spark):
+    months = [0, 3, 6, 9, 10, 11, 11, 11]
+    log = log_of(spark, [(n // 3, 1, START + 31 * month * DAY) for n, month in enumerate(months)])
+    assert rows_of(user_activity_histogram(log, bin_width=3)) == [(0, 1, 1 / 3), (3, 2, 1.0)]
+    trends = genre_trends(log, table(spark, "film_genres", [(1, "War")]), "quarter")
+    assert [(row[0].month, row[2]) for row in rows_of(trends)] == [(1, 1), (4, 1), (7, 1), (10, 5)]
+    assert rows_of(item_bursts(log, "quarter", 1.5)) == [(1, date(2019, 10, 1), 2, 1.25, 1.6)]
+    with pytest.raises(ValueError, match="fortnight"):
+        item_bursts(log, "fortnight")
+
+
 def test_estimated_cut_offs_are_real_activities_near_the_right_rank(spark, crowd):
     folder, periods = crowd
     rows = rows_of(behaviour.approx_activity_percentiles(spark, folder))

@@ -6,7 +6,7 @@ from math import sqrt
 import pytest
 
 from reelrank.operators import negatives
-from reelrank.operators.sequences import masked_sequences
+from reelrank.operators.sequences import latest_sequences, masked_sequences, pad_sequences
 from reelrank.queries import catalogue, examples
 from tests.support import histories, log_of, rows_of, seen_sets
 
@@ -81,6 +81,11 @@ def test_every_place_is_hidden_equally_often(spark):
     assert rows_of(masked_sequences(sequences.repartition(3))) == rows
 
 
+def test_padding_cannot_be_mistaken_for_film_zero(spark):
+    sequences = latest_sequences(log_of(spark, [(1, 0, 5), (2, 7, 1), (2, 8, 2), (2, 9, 3)]), 2)
+    assert rows_of(pad_sequences(sequences, 2)) == [(1, [0, None], 1, 5), (2, [8, 9], 2, 3)]
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -3,6 +3,7 @@
 import pytest
 
 from reelrank.queries import all_jobs
+from reelrank.session import run_side_by_side
 from tests.support import assert_matches_sql, sql_of
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
@@ -11,12 +12,13 @@ JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, request, capsys, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = JOBS[name](spark, data_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
-    assert_matches_sql(result, sql_of(JOBS[name]), data_dir)
+def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, capsys, name):
+    def check(data_dir):
+        result = JOBS[name](spark, data_dir)
+        result.explain()
+        assert_matches_sql(result, sql_of(JOBS[name]), data_dir)
+
+    run_side_by_side(spark, check, [sample_dir, awkward_dir, empty_dir])
+    plans = capsys.readouterr().out
+    assert plans and [step for step in UNSCALABLE_STEPS if step in plans] == []

@@ -10,7 +10,7 @@ from reelrank.models import cooccurrence
 from reelrank.models.ease import fit_ease
 from reelrank.models.item_weights import recommend_by_weights
 from reelrank.models.neighbourhood import fit_admm_slim, fit_ease_neighbours
-from reelrank.models.transitions import fit_transitions
+from reelrank.models.transitions import fit_transitions, recommend_from_latest
 from reelrank.operators.interactions import user_baskets
 from reelrank.queries import recommendations
 from reelrank.session import materialize
@@ -81,8 +81,14 @@ def test_panels_estimate_the_counts_of_large_audiences(spark):
 @pytest.mark.parametrize("tile_side", [100, 11])
 def test_tiled_ease_equals_the_closed_form(baskets, dense, tile_side):
     model = rows_of(fit_ease(baskets, l2=5.0, max_tile_side=tile_side))
-    assert [row[:2] for row in model] == [(film, place) for place, film in enumerate(dense.films)]
-    np.testing.assert_allclose([row[2] for row in model], dense.ease(5.0).T, atol=1e-12)
+    assert [row[0] for row in model] == dense.films
+    np.testing.assert_allclose([row[1] for row in model], dense.ease(5.0).T, atol=1e-12)
+
+
+def test_a_catalogue_too_large_for_a_dense_model_is_refused(baskets, monkeypatch):
+    monkeypatch.setattr("reelrank.models.ease.MAX_FILMS", 10)
+    with pytest.raises(ValueError, match="fit_ease_neighbours"):
+        fit_ease(baskets)
 
 
 def test_ease_submission(spark, awkward, awkward_dir, out):
@@ -161,6 +167,13 @@ def test_transitions_can_skip_views(spark):
     assert rows_of(fit_transitions(log, max_gap=2)) == [(10, 20, 2, 1), (20, 30, 2, 1)]
 
 
+def test_successors_of_several_last_films_add_up(spark):
+    walks = {1: [10, 30], 2: [20, 30], 3: [20, 40], 4: [10, 50], 9: [50, 10, 20]}
+    log = log_of(spark, [(u, f, ts) for u, films in walks.items() for ts, f in enumerate(films)])
+    lists = recommend_from_latest(log, fit_transitions(log), last_n=2)
+    assert rows_of(lists.where("user_id = 9")) == [(9, 1, 30, 2), (9, 2, 40, 1)]
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -31,7 +31,7 @@ def small_setup(name):
 
 
 def tensors(arrays):
-    return {name: Tensor(values) for name, values in arrays.items()}
+    return {name: Tensor(values, learn=True) for name, values in arrays.items()}
 
 
 @pytest.mark.parametrize("epoch, step", [(1, 0), (99, 1)])

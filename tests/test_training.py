@@ -15,7 +15,8 @@ from reelrank.models.recommenders import make_recommender
 from reelrank.operators.metrics import evaluate
 from reelrank.plans.experiment import run_experiment
 from reelrank.plans.run import ModelConfig, RunConfig, run
-from reelrank.queries import training
+from reelrank.queries import ensembles, training
+from reelrank.session import run_side_by_side
 from reelrank.sources.delimited import write_input_folder
 from reelrank.sources.tables import SchemaError, parquet_tables
 from tests.datasets import planted_tables, write_tables
@@ -36,12 +37,37 @@ FILMS = {user: [f for _, f in views] for user, views in histories(PLANTED["train
 TRAIN = {user: films[: max(1, len(films) - 2)] for user, films in FILMS.items()}
 TEST = {user: films[-1] for user, films in FILMS.items() if len(films) > 1}
 
+SINGLE_MODEL_JOBS = [
+    "bpr_recommendations",
+    "graph_model_recommendations",
+    "factorization_machine_recommendations",
+    "autoencoder_recommendations",
+    "composite_prior_autoencoder",
+    "actor_critic_autoencoder",
+    "recurrent_feature_recommender",
+    "recurrent_train_submit",
+    "self_attention_train_submit",
+]
+TWO_MODEL_JOBS = ["deep_feature_ranker", "masked_sequence_recommender"]
+
 
 @pytest.fixture(scope="module")
 def planted_dir(spark, tmp_path_factory):
     return write_tables(PLANTED, tmp_path_factory.mktemp("planted"))
 
 
+@pytest.fixture(scope="module")
+def trained(spark, planted_dir, tmp_path_factory):
+    """Each training job's rows and output folder."""
+    folder = tmp_path_factory.mktemp("trained")
+
+    def train(job):
+        out = f"{folder}/{job}"
+        return rows_of(getattr(training, job)(spark, planted_dir, out)), out
+
+    return run_side_by_side(spark, train, SINGLE_MODEL_JOBS + TWO_MODEL_JOBS)
+
+
 def recall(lists):
     return sum(TEST.get(user) == film for user, _, film, *_ in lists) / len(TEST)
 
@@ -60,46 +86,50 @@ def assert_beats_popularity(lists):
     assert recall(lists) >= 2 * recall(popular) > 0
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        training.bpr_recommendations,
-        training.graph_model_recommendations,
-        training.factorization_machine_recommendations,
-        training.autoencoder_recommendations,
-        training.composite_prior_autoencoder,
-        training.actor_critic_autoencoder,
-        training.recurrent_feature_recommender,
-        training.recurrent_train_submit,
-        training.self_attention_train_submit,
-    ],
-)
-def test_a_model_learns_the_planted_pattern_and_keeps_its_best_epoch(spark, planted_dir, out, job):
-    lists = rows_of(job(spark, planted_dir, out))
+@pytest.mark.parametrize("job", SINGLE_MODEL_JOBS)
+def test_a_model_learns_the_planted_pattern_and_keeps_its_best_epoch(spark, trained, job):
+    lists, out = trained[job]
     assert_beats_popularity(lists)
     metrics = {row[:2]: row[3] for row in rows_of(spark.read.parquet(f"{out}/metrics"))}
     assert metrics["test", "recall"] == pytest.approx(recall(lists))
     progress = rows_of(spark.read.parquet(f"{out}/model/progress"))
     assert metrics["valid", "recall"] == pytest.approx(max(value or 0 for _, value in progress))
-    if job.__name__.endswith("submit"):
+    if job.endswith("submit"):
         seen, submission = seen_sets(PLANTED["train_ratings"]), submitted(out)
         assert {user: len(set(films) - seen[user]) for user, films in submission.items()} == (
             dict.fromkeys(seen, 10)
         )
 
 
-@pytest.mark.parametrize(
-    "job", [training.deep_feature_ranker, training.masked_sequence_recommender]
-)
-def test_both_models_of_a_pair_learn_the_planted_pattern(spark, planted_dir, out, job):
+@pytest.mark.parametrize("job", TWO_MODEL_JOBS)
+def test_both_models_of_a_pair_learn_the_planted_pattern(trained, job):
     lists = defaultdict(list)
-    for name, *row in rows_of(job(spark, planted_dir, out)):
+    for name, *row in trained[job][0]:
         lists[name].append(tuple(row))
     assert len(lists) == 2
     for own in lists.values():
         assert_beats_popularity(own)
 
 
+def test_the_trained_ensemble_submits_the_vote_of_its_members(spark, tmp_path, out):
+    tables = {
+        "train_ratings": [
+            row for row in PLANTED["train_ratings"] if TEST.get(row[0], -1) != row[1]
+        ],
+        "heldout_ratings": [(user, film, None, "public") for user, film in TEST.items()],
+    }
+    scores = ensembles.trained_ensemble_submission(spark, write_tables(tables, tmp_path), out)
+    recalls = {row.model_name: row.recall for row in scores.collect()}
+    assert set(recalls) == {*ensembles.CORE_MODELS, "hardvote"} and recalls["hardvote"] > 0.8
+
+    points = defaultdict(Counter)
+    for name in ensembles.CORE_MODELS:
+        for user, rank, film, _ in rows_of(spark.read.parquet(f"{out}/{name}/recommendations")):
+            points[user][film] += 21 - rank
+    winners = {user: [row[2] for row in best_unseen(user, own, ())] for user, own in points.items()}
+    assert submitted(out) == winners
+
+
 @pytest.mark.parametrize("name", ["ease", "ease_neighbours", "admmslim", "transitions"])
 def test_counted_models_find_the_next_film_too(spark, out, name):
     log = log_of(spark, PLANTED["train_ratings"])
