@@ -101,8 +101,15 @@ class Network(ABC):
 
     # Whether it reads a history as a sequence, and so gains from views later than its training.
     sequential: ClassVar[bool] = False
+    # Whether `totals` has to be summed over all users after each epoch.
     has_totals: ClassVar[bool] = False
 
+    def __post_init__(self):
+        if self.epochs <= self.pretrain_epochs:
+            raise ValueError(f"epochs must exceed the {self.pretrain_epochs} of pretraining")
+        if min(self.passes, self.batch_users, self.patience) < 1 or self.max_rows < 2:
+            raise ValueError("passes, batch_users and patience must be positive, max_rows above 1")
+
     @property
     def user_size(self) -> int:
         """Numbers learned per user. They stay in the user's row and are never broadcast."""

@@ -254,6 +254,11 @@ class SelfSupervised(_GapFilling):
     pretrain_epochs: int = 2
     attributes: tuple[str, ...] = ("title", "year", "genre", "director", "writer")
 
+    def __post_init__(self):
+        super().__post_init__()
+        if not self.attributes:
+            raise ValueError("self-supervised pretraining needs at least one film attribute")
+
     def _segment_loss(
         self, w: Weights, vectors: Tensor, windows: np.ndarray, batch: Batch
     ) -> Tensor:

@@ -18,7 +18,7 @@ from reelrank.functions.arrow import flat_values, from_lengths, list_lengths, lo
 from reelrank.models.cooccurrence import cooccurrence_rows, strongest_neighbours
 from reelrank.session import materialize
 
-# From stacked matrices G[N,N] and columns G[N,j] to weight columns and whether each converged.
+# From stacked G[N,N] + l2 I and G[N,j] to columns of weights and whether each converged.
 _Solver = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -55,7 +55,10 @@ def _regressions(baskets: DataFrame, neighbours: int) -> DataFrame:
     )
 
 
-def _fit(baskets: DataFrame, neighbours: int, solve: _Solver) -> DataFrame:
+def _fit(baskets: DataFrame, neighbours: int, l2: float, solve: _Solver) -> DataFrame:
+    if l2 <= 0:
+        raise ValueError("l2 must be positive, or the weights are not unique")
+
     def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = list_lengths(batch["src_items"])
@@ -64,7 +67,7 @@ def _fit(baskets: DataFrame, neighbours: int, solve: _Solver) -> DataFrame:
             gram, shared = np.zeros((*real.shape, real.shape[1])), np.zeros(real.shape)
             gram[real[:, :, None] & real[:, None, :]] = flat_values(batch["gram"])
             shared[real] = flat_values(batch["shared"])
-            weights, converged = solve(gram, shared[:, :, None])
+            weights, converged = solve(gram + l2 * np.eye(real.shape[1]), shared[:, :, None])
             yield pa.record_batch(
                 {
                     "dst_item": batch["dst_item"].to_numpy().repeat(sizes),
@@ -78,21 +81,19 @@ def _fit(baskets: DataFrame, neighbours: int, solve: _Solver) -> DataFrame:
     return _regressions(baskets, neighbours).mapInArrow(solve_batches, schema)
 
 
-def _ridge(gram: np.ndarray, shared: np.ndarray, l2: float) -> tuple[np.ndarray, np.ndarray]:
-    weights = np.linalg.solve(gram + l2 * np.eye(gram.shape[1]), shared)
-    return weights.round(9) + 0.0, np.ones(len(gram), bool)
+def _ridge(hessian: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.linalg.solve(hessian, shared).round(9) + 0.0, np.ones(len(hessian), bool)
 
 
 def _admm(
-    gram: np.ndarray, shared: np.ndarray, l1: float, l2: float, iterations: int, tolerance: float
+    hessian: np.ndarray, shared: np.ndarray, l1: float, iterations: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    identity = np.eye(gram.shape[1])
-    hessian, pull = gram + l2 * identity, shared - l1
-    spectrum = np.linalg.eigvalsh(hessian)
+    pull, spectrum = shared - l1, np.linalg.eigvalsh(hessian)
+    # The step size that converges fastest on a quadratic (Ghadimi et al., 2015).
     rho = np.sqrt(spectrum[:, 0] * spectrum[:, -1])[:, None, None]
-    resolvent = np.linalg.inv(hessian + rho * identity)
+    resolvent = np.linalg.inv(hessian + rho * np.eye(hessian.shape[1]))
     weights, dual = np.zeros_like(pull), np.zeros_like(pull)
-    converged = np.zeros(len(gram), bool)
+    converged = np.zeros(len(hessian), bool)
     for _ in range(iterations):
         shifted = resolvent @ (pull + rho * (weights - dual)) + dual
         weights = np.where(converged[:, None, None], weights, np.maximum(shifted, 0))
@@ -108,7 +109,7 @@ def _admm(
 
 def fit_ease_neighbours(baskets: DataFrame, l2: float = 250.0, neighbours: int = 50) -> DataFrame:
     """Weights b that solve (G[N,N] + l2 I) b = G[N,j], to nine decimals."""
-    return _fit(baskets, neighbours, partial(_ridge, l2=l2)).drop("converged")
+    return _fit(baskets, neighbours, l2, _ridge).drop("converged")
 
 
 def fit_admm_slim(
@@ -123,5 +124,5 @@ def fit_admm_slim(
 
     `converged` tells whether a target's weights are proven to be within `tolerance` of that.
     """
-    solve = partial(_admm, l1=l1, l2=l2, iterations=iterations, tolerance=tolerance)
-    return _fit(baskets, neighbours, solve)
+    solve = partial(_admm, l1=l1, iterations=iterations, tolerance=tolerance)
+    return _fit(baskets, neighbours, l2, solve)

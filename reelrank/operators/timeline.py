@@ -3,7 +3,7 @@
 A plain window by user would sort a shared account's whole history in one task. Here a heavy
 user's history is cut at hour boundaries into slices, windows run per slice, and a little
 information is carried across the cuts so that results equal the unsliced ones exactly. Ordinary
-users have one slice, marked null, and take no part in the stitching.
+users have one slice, marked null. They are shuffled once and take no part in the stitching.
 """
 
 from collections.abc import Mapping
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.calendar import HOUR
 from reelrank.functions.numbers import floor_div
-from reelrank.operators.interactions import complete_rows, distinct_views, user_activity
+from reelrank.operators.interactions import complete_rows, user_activity
 from reelrank.operators.skew import HOT_ROWS
 from reelrank.session import broadcast_if_small
 
@@ -25,16 +25,30 @@ def time_order() -> WindowSpec:
     return Window.partitionBy(_SLICE).orderBy("ts", "item_id")
 
 
-def _sliced_views(log: DataFrame, slice_rows: int) -> DataFrame:
-    """Distinct views with their `slice`, which holds at most `slice_rows` plus one hour's."""
+def _ordinary_and_sliced(log: DataFrame, slice_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Ordinary users' rows, repeats still in, and heavy users' distinct views with their `slice`.
+
+    A slice holds at most `slice_rows` views plus those of one hour.
+    """
+    rows = complete_rows(log)
+    unsliced = rows.withColumn("slice", F.lit(None).cast("bigint"))
     heavy = broadcast_if_small(user_activity(log).where(F.col("activity") > slice_rows))
     if heavy.isEmpty():
-        return distinct_views(log).withColumn("slice", F.lit(None).cast("bigint"))
-    rows = complete_rows(log).withColumn("hour", floor_div(F.col("ts"), HOUR))
-    hourly = rows.join(heavy, "user_id", "left_semi").groupBy("user_id", "hour").count()
+        return unsliced, unsliced.limit(0)
+    hour = ["user_id", "hour"]
+    hot = rows.join(heavy, "user_id", "left_semi").withColumn("hour", floor_div(F.col("ts"), HOUR))
     earlier = F.sum("count").over(Window.partitionBy("user_id").orderBy("hour")) - F.col("count")
-    cuts = hourly.select("user_id", "hour", floor_div(earlier, slice_rows).alias("slice"))
-    return rows.join(broadcast_if_small(cuts), ["user_id", "hour"], "left").drop("hour").distinct()
+    cuts = hot.groupBy(hour).count().select(*hour, floor_div(earlier, slice_rows).alias("slice"))
+    sliced = hot.join(broadcast_if_small(cuts), hour).drop("hour").distinct()
+    return unsliced.join(heavy, "user_id", "left_anti"), sliced
+
+
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """Equal rows are neighbours in `time_order`, so dropping them needs no shuffle of its own."""
+    same_ts, same_film = (
+        F.col(column).eqNullSafe(F.lag(column).over(time_order())) for column in ("ts", "item_id")
+    )
+    return rows.withColumn("repeat", same_ts & same_film).where("NOT repeat").drop("repeat")
 
 
 def _with_place(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -45,16 +59,15 @@ def _with_place(rows: DataFrame, window: WindowSpec) -> DataFrame:
 
 def number_views(log: DataFrame, slice_rows: int = HOT_ROWS) -> DataFrame:
     """Distinct views with `seq_no`, their place in the user's history from 1, and `n_views`."""
-    views = _sliced_views(log, slice_rows)
-    user = Window.partitionBy("user_id")
-    sizes = views.where(F.col("slice").isNotNull()).groupBy(_SLICE).count()
+    ordinary, sliced = _ordinary_and_sliced(log, slice_rows)
+    user, sizes = Window.partitionBy("user_id"), sliced.groupBy(_SLICE).count()
     offsets = sizes.select(
         *_SLICE,
         (F.sum("count").over(user.orderBy("slice")) - F.col("count")).alias("earlier"),
         F.sum("count").over(user).alias("total"),
     )
-    placed = _with_place(views, time_order()).join(offsets, _SLICE, "left")
-    return placed.select(
+    views = _with_place(_without_repeats(ordinary.unionByName(sliced)), time_order())
+    return views.join(offsets, _SLICE, "left").select(
         "user_id",
         (F.col("seq_no") + F.zeroifnull("earlier")).alias("seq_no"),
         "item_id",
@@ -80,23 +93,20 @@ def look_back(
 
     Each slice borrows the `steps` views before it while the expressions are evaluated.
     """
-    views = _sliced_views(log, slice_rows)
+    ordinary, sliced = _ordinary_and_sliced(log, slice_rows)
     latest_first = Window.partitionBy(_SLICE).orderBy(F.desc("ts"), F.desc("item_id"))
-    tails = (
-        views.where(F.col("slice").isNotNull())
-        .withColumn("from_end", F.row_number().over(latest_first))
-        .where(F.col("from_end") <= steps)
-    )
+    tails = sliced.withColumn("from_end", F.row_number().over(latest_first))
     across = Window.partitionBy("user_id").orderBy("ts", "item_id")
     before = F.collect_list(F.struct("item_id", "ts")).over(across.rowsBetween(-steps, -1))
     borrowed = (
-        tails.withColumns({"before": before, "last_slice": F.lag("slice").over(across)})
+        tails.where(F.col("from_end") <= steps)
+        .withColumns({"before": before, "last_slice": F.lag("slice").over(across)})
         .where(F.col("slice") != F.col("last_slice"))
         .select(*_SLICE, F.inline("before"), F.lit(True).alias("borrowed"))
     )
+    own = ordinary.unionByName(sliced).withColumn("borrowed", F.lit(False))
     return (
-        views.withColumn("borrowed", F.lit(False))
-        .unionByName(borrowed)
+        _without_repeats(own.unionByName(borrowed))
         .withColumns(dict(columns))
         .where(~F.col("borrowed"))
         .drop("borrowed", "slice")

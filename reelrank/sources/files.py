@@ -70,12 +70,12 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
 
     Expects one writer per target at a time.
     """
-    parent, _, name = target.rstrip("/").rpartition("/")
-    parent, attempt = parent or ".", f"{name}-{uuid.uuid4().hex}"
-    staging = f"{parent}/_staging/{attempt}"
+    parent, slash, name = target.rstrip("/").rpartition("/")
+    attempt = f"{name}-{uuid.uuid4().hex}"
+    staging = f"{parent}{slash}_staging/{attempt}"
     yield staging
     if exists(spark, target):
-        _rename(spark, target, f"{parent}/_replaced/{attempt}")
+        _rename(spark, target, f"{parent}{slash}_replaced/{attempt}")
     _rename(spark, staging, target)
     file_system, marker = _resolve(spark, f"{target}/{COMPLETE_MARKER}")
     file_system.createNewFile(marker)

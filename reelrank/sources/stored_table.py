@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank.session import broadcast_if_small, materialize
 from reelrank.sources.files import list_published, publishing, require_plain_name
@@ -19,6 +20,7 @@ INITIAL = "initial"
 
 _PREFIX = "commit="
 _FULL, _CHANGE = "full", "change"
+_COMPACTION = "compaction"
 
 
 @dataclass(frozen=True)
@@ -40,12 +42,17 @@ class StoredTable:
         return {folder.split("-", 2)[2]: folder for folder in folders}
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, commit string"
-        empty = self.spark.createDataFrame([], schema).limit(0)
+        schema = StructType.fromDDL(self.schema).add("commit", "string")
         if not folders:
-            return empty
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(empty.columns)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(schema.names)
+
+    def _current_folders(self) -> list[str]:
+        """The latest full copy and the changes after it."""
+        folders = list(self._commits().values())
+        full = [place for place, name in enumerate(folders) if name.split("-")[1] == _FULL]
+        return folders[max(full, default=0) :]
 
     def _write(self, label: str, rows: DataFrame, replaces_all: bool) -> None:
         require_plain_name(label, "a commit label")
@@ -55,19 +62,22 @@ class StoredTable:
         kind = _FULL if replaces_all or not commits else _CHANGE
         folder = f"{self.path}/{_PREFIX}{len(commits):08d}-{kind}-{label}"
         with publishing(self.spark, folder) as staging:
-            typed = rows.to(self._scan([]).drop("commit").schema)
+            typed = rows.to(StructType.fromDDL(self.schema))
             typed.write.partitionBy(*self.partition_by).parquet(staging)
 
     def labels(self) -> list[str]:
         """The labels committed so far, oldest first."""
-        return list(self._commits())
+        return [label for label in self._commits() if not label.startswith(_COMPACTION)]
 
     def next_label(self, purpose: str) -> str:
         """An unused label, for changes that are worked out from what the table lacks."""
         return f"{purpose}-{len(self._commits())}"
 
     def commit(self, label: str, rows: DataFrame) -> None:
-        """Add `rows`, one per key, unless `label` is committed already."""
+        """Add `rows`, one per key, unless `label` is committed already.
+
+        Columns are taken by name. Extra ones are dropped and missing ones are null.
+        """
         self._write(label, rows, replaces_all=False)
 
     def committed(self, *labels: str) -> DataFrame:
@@ -77,9 +87,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Only the changes are sorted; the bulk of the table is just scanned."""
-        folders = list(self._commits().values())
-        full = [place for place, name in enumerate(folders) if name.split("-")[1] == _FULL]
-        folders = folders[max(full, default=0) :]
+        folders = self._current_folders()
         if not self.keys or len(folders) < 2:
             return self._scan(folders).drop("commit")
         base, changes = self._scan(folders[:1]), self._scan(folders[1:])
@@ -105,6 +113,7 @@ class StoredTable:
         incoming = materialize(incoming)
         return incoming.join(self.matching(incoming), incoming.columns, "left_anti")
 
-    def compact(self) -> None:
-        """Fold all changes into one full copy, so that reads no longer merge them."""
-        self._write(self.next_label("compaction"), self.read(), replaces_all=True)
+    def compact(self, min_changes: int = 1) -> None:
+        """Fold the changes, once there are `min_changes`, into one full copy that reads faster."""
+        if len(self._current_folders()) > min_changes:
+            self._write(self.next_label(_COMPACTION), self.read(), replaces_all=True)

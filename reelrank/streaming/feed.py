@@ -29,11 +29,16 @@ class FeedJob(ABC):
     commits under that number, so the tables that had taken the batch skip it.
     """
 
+    # A table is compacted once this many micro-batches have changed it.
+    compact_after = 500
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self._tables: list[StoredTable] = []
 
     def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
+        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", schema, keys))
+        return self._tables[-1]
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -43,11 +48,14 @@ class FeedJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
+    def _process(self, batch: DataFrame, number: int) -> None:
+        self.apply(batch, f"batch-{number}")
+        for table in self._tables:
+            table.compact(self.compact_after)
+
     def start(self, feed: DataFrame, **trigger: object) -> StreamingQuery:
         """Follow any stream with the feed's columns, under a trigger such as `processingTime`."""
-        writer = feed.writeStream.foreachBatch(
-            lambda rows, number: self.apply(rows, f"batch-{number}")
-        )
+        writer = feed.writeStream.foreachBatch(self._process)
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 

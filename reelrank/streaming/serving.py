@@ -1,12 +1,12 @@
 """Jobs that start from the stored log and keep one small row per film or user up to date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import sorted_structs
-from reelrank.operators.ballots import best_ranks
+from reelrank.functions.arrays import or_empty
+from reelrank.operators.ballots import first_places, ordered_lists
 from reelrank.operators.interactions import complete_rows, user_baskets
-from reelrank.operators.ranking import TOP_K, exclude_seen
+from reelrank.operators.ranking import TOP_K
 from reelrank.operators.release import second_rated
 from reelrank.operators.sequences import MAX_SEQUENCE_LENGTH, latest_steps, steps_to_sequences
 from reelrank.sources.stored_table import INITIAL
@@ -71,21 +71,24 @@ class ServedRecommendations(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, k: int = TOP_K):
         super().__init__(spark, folder)
         self.k = k
-        schema = "user_id bigint, unseen array<struct<list_rank: int, item_id: bigint>>"
+        entries = "array<struct<list_rank: int, item_id: bigint>>"
+        schema = f"model_name string, user_id bigint, entries {entries}"
         self.lists = self.table("lists", schema, keys=["user_id"])
 
+    @staticmethod
+    def _unseen() -> Column:
+        seen = or_empty("item_ids")
+        return F.filter("entries", lambda entry: ~F.array_contains(seen, entry["item_id"]))
+
     def initialize(self, rankings: DataFrame, model_name: str, log: DataFrame) -> None:
-        entries = exclude_seen(best_ranks(rankings.where(F.col("model_name") == model_name)), log)
-        unseen = sorted_structs("list_rank", "item_id").alias("unseen")
-        self.lists.commit(INITIAL, entries.groupBy("user_id").agg(unseen))
+        lists = ordered_lists(rankings.where(F.col("model_name") == model_name))
+        users = lists.join(user_baskets(log), "user_id", "left")
+        self.lists.commit(INITIAL, users.withColumn("entries", self._unseen()))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        left = F.filter("unseen", lambda entry: ~F.array_contains("item_ids", entry["item_id"]))
-        affected = self.lists.beside(user_baskets(batch)).where(F.size(left) < F.size("unseen"))
-        self.lists.commit(label, affected.withColumn("unseen", left))
+        users = self.lists.beside(user_baskets(batch))
+        affected = users.where(F.arrays_overlap("entries.item_id", "item_ids"))
+        self.lists.commit(label, affected.withColumn("entries", self._unseen()))
 
     def read(self) -> DataFrame:
-        served = F.posexplode(F.slice("unseen", 1, self.k)).alias("place", "entry")
-        return self.lists.read().select("user_id", served).select(
-            "user_id", (F.col("place") + 1).alias("rank"), "entry.item_id", "entry.list_rank"
-        )
+        return first_places(self.lists.read(), self.k).drop("model_name")

@@ -159,7 +159,8 @@ def test_updated_counts_equal_a_fresh_count_even_after_a_stop(spark, awkward, ou
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at(patch, "/counts/")
         counts.update(log_of(spark, feed[:100]))
-    for _ in range(2):
+    for stored in (counts.seen, counts.counts):
+        stored.compact()
         counts.update(log_of(spark, feed))
 
     def fresh(rows):

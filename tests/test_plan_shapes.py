@@ -39,7 +39,8 @@ def test_top_k_cuts_groups_before_the_shuffle(spark, plan_of):
         (catalogue.interaction_time_features, 0),
         (examples.filter_users_by_activity, 0),
         (examples.sample_negatives_uniform, 1),
-        (examples.sequence_examples, 2),
+        (examples.sequence_examples, 1),
+        (examples.split_by_ratio, 1),
         (ensembles.weighted_vote, 2),
         (ensembles.soft_vote, 2),
         (behaviour.user_activity_histogram, 2),

@@ -53,6 +53,7 @@ def test_restarts_lose_and_double_nothing(spark, awkward, tmp_path, out, job, la
 def test_a_delayed_view_joins_two_sessions_of_a_running_stream(spark, tmp_path, out):
     inbox, job = tmp_path / "inbox", LiveSessions(spark, out, bulk_views=3)
     deliver(inbox, [(0, 1, 10, 0, arrival(0, 0)), (1, 1, 20, 3_600, arrival(3_600, 0))])
+    job.compact_after = 1
     query = job.start(read_feed(spark, str(inbox), files_per_batch=1))
     try:
         query.processAllAvailable()
@@ -60,5 +61,6 @@ def test_a_delayed_view_joins_two_sessions_of_a_running_stream(spark, tmp_path,
         deliver(inbox, [(2, 1, 30, 1_800, arrival(1_800, DAY)), (3, 1, 10, 0, arrival(0, 9))])
         query.processAllAvailable()
         assert rows_of(job.read()) == [(1, 0, 3_600, 3, True)]
+        assert all("compaction" in path for path in job.read().inputFiles())
     finally:
         query.stop()

@@ -215,6 +215,8 @@ def test_a_run_restarted_after_a_stop_gives_the_same_result(spark, awkward, awkw
         {"model": {"name": "crystal ball"}},
         {"model": {"name": "ease", "settings": {"epochs": 3}}},
         {"model": {"name": "fm", "settings": {"attributes": ["budget"]}}},
+        {"model": {"name": "ract", "settings": {"epochs": 2}}},
+        {"model": {"name": "s3rec", "settings": {"attributes": []}}},
         {"model": {"name": "ease", "split": "random"}},
         {"model": {"name": "ease", "k": []}},
     ],
