@@ -10,6 +10,7 @@ from reelrank.functions.numbers import share_of_total
 from reelrank.operators.interactions import complete_rows, distinct_views, user_activity
 from reelrank.operators.sessions import SESSION_GAP_SECONDS, sessions
 from reelrank.operators.timeline import look_back, time_order
+from reelrank.session import broadcast_if_small
 
 TOP_PERCENTS = (10, 20, 30)
 WHOLE_LOG = "all"
@@ -74,7 +75,7 @@ def daily_user_activity(log: DataFrame, n_users: int = 10, seed: int = 42) -> Da
     lot = F.md5(F.concat(F.lit(f"{seed}:"), F.col("user_id").cast("string")))
     sample = rows.select("user_id").distinct().orderBy(lot, "user_id").limit(n_users)
     return (
-        rows.join(sample, "user_id", "left_semi")
+        rows.join(broadcast_if_small(sample), "user_id", "left_semi")
         .groupBy("user_id", utc_date(F.col("ts")).alias("activity_date"))
         .agg(F.count("*").alias("n_rows"))
     )

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.session import materialize
+from reelrank.session import hint_if_small, materialize
 
 
 def assign_clusters(vectors: DataFrame, clusters: int = 3, seed: int = 42) -> DataFrame:
@@ -40,5 +40,5 @@ def cluster_members(assigned: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each user's cluster_id and squared `distance` to the mean of that cluster."""
     squares = F.zip_with("vector", "mean_shares", lambda own, mean: (own - mean) * (own - mean))
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    members = assigned.join(profiles, "label")
+    members = assigned.join(hint_if_small(profiles), "label")
     return members.select("user_id", "cluster_id", distance.alias("distance"))

@@ -8,6 +8,7 @@ from reelrank.functions.calendar import LAST_YEAR, period_start, utc_year
 from reelrank.functions.numbers import share_of_total
 from reelrank.operators.catalogue import attach
 from reelrank.operators.interactions import complete_rows
+from reelrank.session import broadcast_if_small
 
 # 2^13 buckets: at most 8 KB per sketch, with a standard error of about 1.1%.
 SKETCH_BITS = 13
@@ -24,7 +25,7 @@ def top_items_monthly(log: DataFrame, titles: DataFrame, n: int = 5) -> DataFram
     ranks = top.select("item_id", F.row_number().over(Window.orderBy(*order)).alias("item_rank"))
     monthly = (
         _with_month(log)
-        .join(ranks, "item_id")
+        .join(broadcast_if_small(ranks), "item_id")
         .groupBy("item_id", "month_start", "item_rank")
         .agg(F.count("*").alias("n_rows"))
     )

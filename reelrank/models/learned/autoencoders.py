@@ -191,7 +191,7 @@ class ActorCriticAutoencoder(VariationalAutoencoder):
 
     Throughout, a critic learns to predict the ranking quality of the autoencoder's output, which
     has no gradient, from its likelihood, which has. After pretraining on the likelihood, the
-    autoencoder is tuned to raise the critic's verdict instead.
+    autoencoder is tuned to raise the critic's estimate instead.
     """
 
     critic_hidden: int = 32
@@ -210,7 +210,9 @@ class ActorCriticAutoencoder(VariationalAutoencoder):
             **dense_weights(rng, "critic", self.critic_hidden, 1, scale=0.0),
         }
 
-    def _verdict(self, w: Weights, surprise: Tensor, shown: np.ndarray, held: np.ndarray) -> Tensor:
+    def _estimate(
+        self, w: Weights, surprise: Tensor, shown: np.ndarray, held: np.ndarray
+    ) -> Tensor:
         n_shown, n_held = shown.sum(axis=1), held.sum(axis=1)
         per_film = surprise * (1 / np.maximum(n_held, 1))
         features = standardize(
@@ -228,9 +230,9 @@ class ActorCriticAutoencoder(VariationalAutoencoder):
         logits = self.decode(w, latent)
         surprise = self.surprise(logits, held)
         quality = ranking_quality(logits.value, shown, held, self.ranking_depth)
-        error = self._verdict(w, surprise.detach(), shown, held) - quality
+        error = self._estimate(w, surprise.detach(), shown, held) - quality
         critic_loss = (error * error).mean()
         if batch.epoch <= self.pretrain_epochs:
             return critic_loss + self.bound(self.surprise(logits, watched), mean, log_variance)
-        judge = _training_only(w, lambda name: not name.startswith("critic"))
-        return critic_loss - self._verdict(judge, surprise, shown, held).mean()
+        fixed_critic = _training_only(w, lambda name: not name.startswith("critic"))
+        return critic_loss - self._estimate(fixed_critic, surprise, shown, held).mean()

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -41,22 +41,28 @@ from reelrank.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
+_VECTOR = ["user_id", "embedding"]
+
 
 @dataclass(frozen=True)
 class Sharding:
-    """Shards need enough users to learn from, yet few enough that the copies stay close."""
+    """How many copies of the weights train at once, and in how many waves.
+
+    Averaging more copies dilutes what each has learned, so a shard must have `users_per_replica`
+    users for every copy. Beyond `max_users` in a shard, the copies would drift too far apart.
+    """
 
-    min_users: int = 128
+    users_per_replica: int = 32
     max_users: int = 20_000
 
     def replicas_and_waves(self, n_users: int, cores: int) -> tuple[int, int]:
-        replicas = max(1, min(cores, n_users // self.min_users))
+        replicas = max(1, min(cores, isqrt(n_users // self.users_per_replica)))
         return replicas, max(1, ceil(n_users / (replicas * self.max_users)))
 
 
 @dataclass(frozen=True)
 class _State:
-    """Shared weights, user vectors if there are any, and each finished epoch's valid recall."""
+    """Shared weights, any user vectors with their wave, and each finished epoch's recall."""
 
     weights: Arrays
     users: DataFrame | None = None
@@ -125,12 +131,14 @@ class Trainer:
         yield SharedNetwork(self.network, self.films, broadcast)
         broadcast.destroy()
 
+    def _with_shard(self, users: DataFrame) -> DataFrame:
+        shard = random_below(self.replicas * self.waves, self.network.seed, "user_id").cast("int")
+        return users.withColumns({"shard": shard, "wave": floor_div(shard, self.replicas)})
+
     @cached_property
     def _shards(self) -> DataFrame:
         """The histories with their shard and wave; if there are several waves, stored by wave."""
-        shard = random_below(self.replicas * self.waves, self.network.seed, "user_id").cast("int")
-        wave = floor_div(shard, self.replicas).alias("wave")
-        shards = self.histories.select("user_id", "rows", shard.alias("shard"), wave)
+        shards = self._with_shard(self.histories.drop("seen"))
         if self.waves == 1:
             return shards
         path = f"{self.folder}/shards-{self.replicas}x{self.waves}"
@@ -142,12 +150,14 @@ class Trainer:
     def _run_epoch(self, state: _State, epoch: int) -> _State:
         weights, moved = state.weights, []
         for wave in range(self.waves):
-            shards = _with_vectors(self._shards.where(F.col("wave") == wave), state.users)
+            in_wave = F.col("wave") == wave
+            vectors = None if state.users is None else state.users.where(in_wave)
+            shards = _with_vectors(self._shards.where(in_wave), vectors)
             with self._sharing(weights) as shared:
                 updates = shared.train(shards.repartitionById(self.replicas, "shard"), epoch)
                 if self.network.user_size:
                     updates = materialize(updates)
-                    moved.append(updates.where("name IS NULL").select("user_id", "embedding"))
+                    moved.append(updates.where("name IS NULL").withColumn("wave", F.lit(wave)))
                 weights = weights | combine_copies(updates.where("name IS NOT NULL"), average=True)
         users = reduce(DataFrame.unionByName, moved) if moved else None
         return replace(state, weights=weights, users=users)
@@ -182,7 +192,7 @@ class Trainer:
             "progress": self.spark.createDataFrame(progress).coalesce(1),
         }
         if state.users is not None:
-            tables["users"] = state.users
+            tables["users"] = state.users.select(_VECTOR)
         save_model(tables, f"{self.folder}/epoch-{epochs[-1]:04d}")
 
     def _resume(self) -> _State:
@@ -190,7 +200,8 @@ class Trainer:
         if done := len(list_published(self.spark, self.folder, "epoch-")):
             saved = self._load(done)
             recalls = saved["progress"].toArrow().sort_by("epoch")["valid_recall"].to_pylist()
-            return _State(from_chunks(saved["weights"]), saved.get("users"), tuple(recalls))
+            users = self._with_shard(saved["users"]) if "users" in saved else None
+            return _State(from_chunks(saved["weights"]), users, tuple(recalls))
         rng = np.random.default_rng(self.network.seed)
         weights = self.network.initial(Films(**self.films.value), rng)
         require_shareable(weights)
@@ -198,7 +209,7 @@ class Trainer:
 
 
 def _with_vectors(histories: DataFrame, users: DataFrame | None) -> DataFrame:
-    return histories if users is None else histories.join(users, "user_id")
+    return histories if users is None else histories.join(users.select(_VECTOR), "user_id")
 
 
 def recommend_with_network(

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import sorted_structs
 from reelrank.models.item_weights import score_item_weights
-from reelrank.operators.interactions import PAIR, basket_pairs, user_baskets
+from reelrank.operators.interactions import complete_rows, user_baskets
 from reelrank.operators.ranking import TOP_K, exclude_seen, top_k_per_user
 from reelrank.operators.sequences import latest_views
 from reelrank.operators.timeline import look_back, time_order
-from reelrank.session import broadcast_if_small
+from reelrank.session import hint_if_small
 
 
 def fit_transitions(log: DataFrame, max_gap: int = 1) -> DataFrame:
@@ -39,22 +40,29 @@ def recommend_from_latest(
 def recommend_successors(
     log: DataFrame, baskets: DataFrame, transitions: DataFrame, k: int = TOP_K
 ) -> DataFrame:
-    """The `k` likeliest successors of each user's `last_item` that are not in their basket.
+    """The `k` likeliest unseen successors of each user's `last_item`, by stored `transitions`.
 
     Whoever has seen n films finds them within the first n + k places. Joining on the place too
     skips the rest, and spreads a film on which many histories end.
     """
-    last = latest_views(log, 1).select("user_id", F.col("item_id").alias("src_item"))
-    candidates = (
-        last.join(baskets, "user_id")
+    last = F.max(F.struct("ts", "item_id"))["item_id"].alias("src_item")
+    successors = (
+        baskets.join(complete_rows(log).groupBy("user_id").agg(last), "user_id")
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.size("item_ids") + k)))
-        .select("user_id", "src_item", "place")
-        .join(broadcast_if_small(transitions), ["src_item", "place"])
+        .join(hint_if_small(transitions), ["src_item", "place"])
+        .groupBy("user_id", "src_item")
+        .agg(sorted_structs("place", "dst_item", "weight").alias("next"))
+    )
+    unseen = F.slice(F.array_except("next.dst_item", "item_ids"), 1, k)
+    place = F.array_position("next.dst_item", F.col("item_id")).cast("int")
+    return (
+        successors.join(baskets, "user_id")
+        .select("*", F.posexplode(unseen).alias("turn", "item_id"))
         .select(
             "user_id",
-            F.col("dst_item").alias("item_id"),
-            F.col("weight").alias("score"),
+            (F.col("turn") + 1).alias("rank"),
+            "item_id",
+            F.element_at("next", place)["weight"].alias("score"),
             F.col("src_item").alias("last_item"),
         )
     )
-    return top_k_per_user(candidates.join(basket_pairs(baskets), PAIR, "left_anti"), k)

@@ -1,4 +1,4 @@
-"""When films came out, judged by their first views, and time features that follow from it."""
+"""When films came out, going by their first views, and time features that follow from it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

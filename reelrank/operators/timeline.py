@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelrank.functions.calendar import HOUR
-from reelrank.functions.numbers import floor_div
+from reelrank.functions.numbers import floor_div, random_fraction
 from reelrank.operators.interactions import complete_rows, user_activity
 from reelrank.operators.skew import HOT_ROWS
 from reelrank.session import broadcast_if_small
@@ -76,12 +76,14 @@ def number_views(log: DataFrame, slice_rows: int = HOT_ROWS) -> DataFrame:
     )
 
 
-def number_first_views(pairs: DataFrame) -> DataFrame:
+def number_first_views(pairs: DataFrame, shuffle_seed: int | None = None) -> DataFrame:
     """As `number_views`, for one row per user and film: few enough to need no slices.
 
-    Pairs without a time are kept, but neither numbered nor counted.
+    Given a seed, the order is random instead. Pairs without a time are kept, but neither numbered
+    nor counted.
     """
-    user = Window.partitionBy("user_id").orderBy(F.asc_nulls_last("ts"), "item_id")
+    order = "ts" if shuffle_seed is None else random_fraction(shuffle_seed, "user_id", "item_id")
+    user = Window.partitionBy("user_id").orderBy(F.col("ts").isNull(), order, "item_id")
     numbered = _with_place(pairs, user)
     return numbered.withColumn("seq_no", F.when(F.col("ts").isNotNull(), F.col("seq_no")))
 

@@ -39,9 +39,12 @@ class Experiment:
     whole_log: DataFrame
 
 
-def split_first_views(log: DataFrame, split: Splitter) -> DataFrame:
+def split_first_views(
+    log: DataFrame, split: Splitter, shuffle_seed: int | None = None
+) -> DataFrame:
     """Each user and film once, with its `split`, which is null if the view has no time."""
-    return materialize(split(number_first_views(first_views(log))).select(*VIEW, "split"))
+    numbered = number_first_views(first_views(log), shuffle_seed)
+    return materialize(split(numbered).select(*VIEW, "split"))
 
 
 def fit_and_reload(recommender: Recommender, inputs: FitInputs, folder: str) -> Tables:
@@ -63,13 +66,14 @@ def run_experiment(
     folder: str,
     split: Splitter = split_by_ratio,
     k: int = TOP_K,
+    shuffle_seed: int | None = None,
 ) -> Experiment:
     """Split each user's films by first view, fit on train, and store valid and test metrics.
 
     Each evaluation hides only the earlier splits from the ranking, as hiding more would hide the
     answers.
     """
-    pairs = split_first_views(log, split)
+    pairs = split_first_views(log, split, shuffle_seed)
     train, valid, test = (
         pairs.where(F.col("split") == name).select(VIEW) for name in (TRAIN, VALID, TEST)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.text import ID_DIGITS, matches, parse_id
 from reelrank.operators.interactions import VIEW
 from reelrank.operators.validation import count_failures, failing_rows
+from reelrank.session import broadcast_if_small
 from reelrank.sources.deliveries import FILE, DeliveredTables, scan_lines
 from reelrank.sources.model_store import save_table
 from reelrank.sources.stored_table import StoredTable
@@ -59,7 +60,7 @@ class RatingIngest:
         accepted = parsed.where("row IS NOT NULL").select("batch_id", "row.*")
         rejected = parsed.where("row IS NULL").select("batch_id", line.alias("rejected_line"))
         for table, rows in ((self.quarantine, rejected), (self.log, accepted)):
-            loaded = table.read().select("batch_id").distinct()
+            loaded = broadcast_if_small(table.read().select("batch_id").distinct())
             table.commit(table.next_label("load"), rows.join(loaded, "batch_id", "left_anti"))
 
     def outcomes(self) -> DataFrame:

@@ -11,7 +11,7 @@ from reelrank.operators.sequences import sequence_examples
 from reelrank.operators.sessions import sessions, with_session_size
 from reelrank.operators.skew import salted_join
 from reelrank.operators.splits import split_by_ratio, split_leave_one_out
-from reelrank.operators.timeline import look_back, number_views, time_order
+from reelrank.operators.timeline import look_back, number_first_views, number_views, time_order
 from tests.support import assert_rows, histories, log_of, rows_of, settings
 
 
@@ -89,6 +89,16 @@ def test_split_sizes(spark, split, expected):
     assert found == expected
 
 
+def test_a_seed_holds_out_random_films_and_no_split_takes_an_undated_one(spark):
+    pairs = log_of(spark, [(1, film, film) for film in range(50)] + [(1, 50, None)])
+    by_time, shuffled = (
+        [row[-1] for row in rows_of(split_by_ratio(number_first_views(pairs, seed)))]
+        for seed in (None, 1)
+    )
+    assert by_time == ["train"] * 40 + ["valid"] * 5 + ["test"] * 5 + [None]
+    assert shuffled != by_time and Counter(shuffled) == Counter(by_time) and shuffled[-1] is None
+
+
 @pytest.mark.parametrize("ratios", [(0, 1, 0), (1, -0.1, 0.1), (0.9, 0.1)])
 def test_impossible_ratios_are_refused(log, ratios):
     with pytest.raises(ValueError):

@@ -173,7 +173,7 @@ class TestTrainer:
         assert original not in (folder(splits[0], seed=1), folder(splits[0].where("ts > 0")))
 
     def test_several_waves_train_every_user(self, splits, out):
-        trainer = Trainer(self.NETWORK, *splits, {}, out, 10, Sharding(min_users=150, max_users=80))
+        trainer = Trainer(self.NETWORK, *splits, {}, out, 10, Sharding(75, max_users=80))
         assert (trainer.replicas, trainer.waves) == (2, 2)
         model = trainer.fit()
         assert [row[0] for row in rows_of(model["users"])] == sorted(TRAIN)
