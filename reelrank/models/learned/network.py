@@ -82,7 +82,7 @@ class Network(ABC):
     """The settings and the mathematics of one learned recommender.
 
     An epoch makes `passes` passes over the users, `batch_users` at a time. Training stops once
-    `patience` epochs in a row bring no better validation recall. The first `pretrain_epochs`
+    `patience` epochs in a row barely raise the validation recall. The first `pretrain_epochs`
     optimise another objective and are never chosen. `attributes` are the film facts it reads.
     No embedding table gets more than `max_rows` rows, which bounds the size of the weights.
     """

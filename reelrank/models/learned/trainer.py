@@ -43,6 +43,9 @@ logger = logging.getLogger(__name__)
 
 _VECTOR = ["user_id", "embedding"]
 
+_MANY_USERS = 5_000
+_REAL_GAIN = 0.02
+
 
 @dataclass(frozen=True)
 class Sharding:
@@ -75,6 +78,17 @@ def best_epoch(recalls: tuple[float | None, ...]) -> int:
     return recalls.index(max(measured)) + 1 if measured else len(recalls)
 
 
+def has_levelled_off(recalls: tuple[float | None, ...], patience: int, n_users: int) -> bool:
+    """Whether the last `patience` epochs brought no real gain over those before them.
+
+    Many users make epochs long and their recall precise, so two such epochs are then enough.
+    """
+    patience = min(patience, 2) if n_users >= _MANY_USERS else patience
+    measured = [recall for recall in recalls if recall is not None]
+    earlier, latest = measured[:-patience], measured[-patience:]
+    return bool(earlier) and max(latest) <= max(earlier) * (1 + _REAL_GAIN)
+
+
 class Trainer:
     """Trains `network` on (user_id, item_id, ts) pairs, keeping its epochs under `folder`."""
 
@@ -97,16 +111,15 @@ class Trainer:
         self.histories = materialize(spread_users(encode_histories(train, self.vocabulary)))
         self.films = context.broadcast(vars(load_films(self.vocabulary, network.attributes)))
         self.ranker = CatalogueRanker(self.vocabulary.select("item_id", "row"))
-        self.replicas, self.waves = sharding.replicas_and_waves(
-            self.histories.count(), context.defaultParallelism
-        )
+        self.n_users, cores = self.histories.count(), context.defaultParallelism
+        self.replicas, self.waves = sharding.replicas_and_waves(self.n_users, cores)
         self.folder = f"{folder}/{self._fingerprint()}"
 
     def fit(self) -> Tables:
         """The tables of the best epoch, with the `progress` of all epochs and the vocabulary."""
         network, state = self.network, self._resume()
         for epoch in range(len(state.recalls) + 1, network.epochs + 1):
-            if epoch - best_epoch(state.recalls) > network.patience:
+            if has_levelled_off(state.recalls, network.patience, self.n_users):
                 break
             state = self._with_totals(self._run_epoch(state, epoch))
             recall = None if epoch <= network.pretrain_epochs else self._valid_recall(state)

@@ -12,8 +12,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
-        # Thousands of tiny stages gain more from a quick JVM warm-up than from peak speed.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",

@@ -9,7 +9,13 @@ import numpy as np
 import pytest
 
 from reelrank.models.learned.factors import PairwiseFactors
-from reelrank.models.learned.trainer import Sharding, Trainer, best_epoch, recommend_with_network
+from reelrank.models.learned.trainer import (
+    Sharding,
+    Trainer,
+    best_epoch,
+    has_levelled_off,
+    recommend_with_network,
+)
 from reelrank.models.learned.vocabulary import film_vocabulary
 from reelrank.models.recommenders import make_recommender
 from reelrank.operators.metrics import evaluate
@@ -189,6 +195,12 @@ def test_the_earliest_best_epoch_wins_and_the_last_without_validation():
     assert [best_epoch(r) for r in [(None, 0.1, 0.3, 0.3, 0.2), (None, None), ()]] == [3, 2, 0]
 
 
+def test_more_users_need_less_patience():
+    recalls = (None, 0.1, 0.2, 0.201, 0.19)
+    assert [has_levelled_off(recalls, 3, n_users) for n_users in (100, 10**6)] == [False, True]
+    assert not has_levelled_off((None, None, None), 1, 10**6)
+
+
 def test_rare_films_share_rows_and_none_is_dropped(spark):
     train = log_of(spark, [(user, film, 0) for film in range(20) for user in range(20 - film)])
     rows = [row for _, row, _ in rows_of(film_vocabulary(train, {}, (), max_rows=8))]
