@@ -32,6 +32,9 @@ from reelrank.session import broadcast_if_small, materialize
 SHARD_PAIRS = 8_000_000
 MERGE_FAN_IN = 64
 
+# When shards are fewer than cores, this many tasks at most copy a shard and divide its films.
+_MAX_STRIPES = 16
+
 _ROWS_PER_BATCH = 128
 _SCHEMA = (
     "shard int, src_item bigint, src_users bigint, dst_items array<bigint>, counts array<bigint>"
@@ -113,8 +116,7 @@ def cooccurrence_rows(
     sources = "sources" if "sources" in baskets.columns else "item_ids"
     n_pairs = baskets.agg(F.sum(F.size("item_ids"))).first()[0] or 1
     shards = ceil(n_pairs / shard_pairs)
-    # When shards are fewer than cores, several tasks divide the source films of each.
-    stripes = ceil(baskets.sparkSession.sparkContext.defaultParallelism / shards)
+    stripes = min(ceil(baskets.sparkSession.sparkContext.defaultParallelism / shards), _MAX_STRIPES)
     first_cut = neighbours if shards == 1 else None
 
     def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,7 @@ from reelrank.models.learned.weights import (
     combine_copies,
     from_chunks,
     require_shareable,
-    to_chunks,
+    weights_table,
 )
 from reelrank.models.retrieval import CatalogueRanker, rank_catalogue
 from reelrank.operators.interactions import PAIR
@@ -43,6 +43,7 @@ logger = logging.getLogger(__name__)
 
 _VECTOR = ["user_id", "embedding"]
 
+# For early stopping: what counts as many users, and as a real relative gain in recall.
 _MANY_USERS = 5_000
 _REAL_GAIN = 0.02
 
@@ -201,7 +202,7 @@ class Trainer:
         epochs = range(1, len(state.recalls) + 1)
         progress = pa.table({"epoch": epochs, "valid_recall": pa.array(state.recalls, "double")})
         tables = {
-            "weights": self.spark.createDataFrame(pa.table(to_chunks(state.weights))),
+            "weights": weights_table(self.spark, state.weights),
             "progress": self.spark.createDataFrame(progress).coalesce(1),
         }
         if state.users is not None:

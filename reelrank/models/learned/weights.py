@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 WEIGHTS_SCHEMA = "name string, shape array<bigint>, chunk bigint, cells binary"
 
@@ -37,6 +37,12 @@ def to_chunks(weights: dict[str, np.ndarray]) -> pa.RecordBatch:
     )
 
 
+def weights_table(spark: SparkSession, weights: dict[str, np.ndarray]) -> DataFrame:
+    """In batches of 8 MB, so that large weights do not make one oversized task."""
+    batches = pa.table(to_chunks(weights)).to_batches(max_chunksize=32)
+    return spark.createDataFrame(pa.Table.from_batches(batches))
+
+
 def from_chunks(chunks: DataFrame) -> dict[str, np.ndarray]:
     """Fetch one copy of the weights."""
     pieces = defaultdict(list)

@@ -6,7 +6,7 @@ inside tasks, where seen films are masked and all but `k` per user are discarded
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,9 @@ _RANKED_FIELDS = pa.schema({"user_id": "int64", "rank": "int32", "item_id": "int
 
 _SCORES_AT_ONCE = 2**20
 
+# Cutting a block copies the other side, so it pays only up to a point.
+_MAX_REFINEMENT = 64
+
 
 def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and rank of each row's `k` highest finite scores; ties go to the left."""
@@ -91,6 +94,14 @@ class BlockGrid:
     user_blocks: int
     film_blocks: int
 
+    @classmethod
+    def covering(cls, users: DataFrame, film_blocks: int) -> "BlockGrid":
+        """A grid of bounded blocks, cut finer on both sides while cores would stand idle."""
+        user_blocks = max(1, ceil(users.count() / USERS_PER_BLOCK))
+        cores = users.sparkSession.sparkContext.defaultParallelism
+        spare = min(ceil(cores / (user_blocks * film_blocks)), _MAX_REFINEMENT)
+        return cls(user_blocks * isqrt(spare), film_blocks * (spare // isqrt(spare)))
+
     def rank(
         self,
         users: DataFrame,
@@ -144,16 +155,12 @@ class CatalogueRanker:
     def _top_k_by_blocks(
         self, users: DataFrame, model: ScoringModel, k: int, decimals: int | None
     ) -> DataFrame:
-        cores = users.sparkSession.sparkContext.defaultParallelism
-        user_blocks = max(1, ceil(users.count() / USERS_PER_BLOCK))
-        film_blocks = max(self._film_blocks, ceil(cores / user_blocks))
-
         def rank_tile(some_users: pa.Table, films: pa.Table) -> Iterator[pa.RecordBatch]:
             return rank_block(some_users.to_batches(), films, model, k, decimals)
 
-        every_block = F.sequence(F.lit(0), F.lit(film_blocks - 1))
-        own_block = random_below(film_blocks, 0, "item_id")
-        grid = BlockGrid(user_blocks, film_blocks)
+        grid = BlockGrid.covering(users, self._film_blocks)
+        every_block = F.sequence(F.lit(0), F.lit(grid.film_blocks - 1))
+        own_block = random_below(grid.film_blocks, 0, "item_id")
         return grid.rank(users, every_block, self._catalogue, own_block, rank_tile, k)
 
 

@@ -15,19 +15,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrow import flat_values, from_lengths, row_of_values, to_matrix
-from reelrank.models.retrieval import (
-    BLOCK_BYTES,
-    USERS_PER_BLOCK,
-    BlockGrid,
-    rank_block,
-    table_bytes,
-    with_seen,
-)
+from reelrank.models.retrieval import BLOCK_BYTES, BlockGrid, rank_block, table_bytes, with_seen
 from reelrank.models.vectors import dot_product, score_all_items
 from reelrank.operators.ranking import TOP_K
 from reelrank.session import materialize
 
 
+def _build_index(
+    film_vectors: DataFrame, n_cells: int, seed: int
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The films with their `cell`, and each cell's centre and size. Rough clusters will do."""
+    points = film_vectors.withColumn("features", array_to_vector(F.col("embedding")))
+    kmeans = KMeans(k=n_cells, seed=seed, initMode="random", maxIter=4, predictionCol="cell")
+    index = kmeans.fit(points)
+    films = materialize(index.transform(points).drop("features"))
+    centres, sizes = index.clusterCenters(), dict(films.groupBy("cell").count().take(n_cells))
+    return films, np.stack(centres), np.array([sizes.get(cell, 0) for cell in range(len(centres))])
+
+
 def _cells_to_probe(centres: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> Column:
     """A user's `probes` best cells, and more if need be to be sure of `k` unseen films."""
 
@@ -55,20 +60,13 @@ def approx_recommendations(
     probes = probes or ceil(2 * sqrt(n_cells))
     if probes >= n_cells:
         return score_all_items(user_vectors, film_vectors, log, k)
-    points = film_vectors.withColumn("features", array_to_vector(F.col("embedding")))
-    index = KMeans(k=n_cells, seed=seed, maxIter=5, predictionCol="cell").fit(points)
-    films = materialize(index.transform(points).drop("features"))
-    centres = np.stack(index.clusterCenters())
-    sizes = np.array(index.summary.clusterSizes[: len(centres)])
+    films, centres, sizes = _build_index(film_vectors, n_cells, seed)
 
     # Whole cells are packed into blocks, and a user visits only the blocks that hold their cells.
-    film_blocks = ceil(table_bytes(films) / block_bytes)
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    user_blocks = max(ceil(user_vectors.count() / USERS_PER_BLOCK), ceil(cores / film_blocks))
-    users = with_seen(user_vectors, log).withColumn(
-        "cells", _cells_to_probe(centres, sizes, probes, k)
-    )
-    visits = F.array_distinct(F.transform("cells", lambda cell: cell % film_blocks))
+    grid = BlockGrid.covering(user_vectors, ceil(table_bytes(films) / block_bytes))
+    cells = _cells_to_probe(centres, sizes, probes, k)
+    users = with_seen(user_vectors, log).withColumn("cells", cells)
+    visits = F.array_distinct(F.transform("cells", lambda cell: cell % grid.film_blocks))
 
     def search(visitors: pa.Table, block: pa.Table) -> Iterator[pa.RecordBatch]:
         wanted, asker = flat_values(visitors["cells"]), row_of_values(visitors["cells"])
@@ -77,5 +75,4 @@ def approx_recommendations(
             askers = visitors.take(asker[wanted == cell]).to_batches()
             yield from rank_block(askers, block.filter(cell_of_film == cell), dot_product, k)
 
-    grid = BlockGrid(user_blocks, film_blocks)
-    return grid.rank(users, visits, films, F.col("cell") % film_blocks, search, k)
+    return grid.rank(users, visits, films, F.col("cell") % grid.film_blocks, search, k)

@@ -78,8 +78,8 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 def spread_users(users: DataFrame) -> DataFrame:
     """Deal one-row-per-user input over all cores, for work that is far larger than that input.
 
-    Adaptive execution merges partitions by their bytes unless their number is given. Dealing by
-    id rather than in turn sends a row to the same place if its task has to run again.
+    Dealing by id rather than in turn sends a row to the same place if its task has to run again,
+    and lets Spark skip the shuffle when the rows have just been grouped by user.
     """
     spark = users.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -29,9 +29,8 @@ def _append_new_views(views: StoredTable, batch: DataFrame, label: str) -> DataF
     """Commit the batch's views that are not stored yet, and return exactly those."""
     if label not in views.labels():
         incoming = materialize(distinct_views(batch).withColumn("view_date", utc_date(F.col("ts"))))
-        days = [
-            row[0] for row in incoming.select("view_date").distinct().take(_MAX_PRUNED_DAYS + 1)
-        ]
+        dates = incoming.select("view_date").distinct()
+        days = [row.view_date for row in dates.take(_MAX_PRUNED_DAYS + 1)]
         known = views.matching(incoming.select(VIEW))
         if len(days) <= _MAX_PRUNED_DAYS and None not in days:
             known = known.where(F.col("view_date").isin(days))
