@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 import tomllib
 from collections.abc import Sequence
 
@@ -14,8 +15,7 @@ from reelrank.sources.model_store import save_table
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name}: {inspect.getdoc(job)}")
+    sys.stdout.write("".join(f"{name}: {job.__doc__}\n" for name, job in all_jobs().items()))
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
@@ -71,4 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
-    arguments.action(arguments)
+    try:
+        arguments.action(arguments)
+    except (ValueError, FileNotFoundError) as mistake:
+        sys.exit(f"reelrank: {mistake}")

@@ -21,7 +21,8 @@ def recall_per_setting(
     """n_neighbours, its `turn` and valid_recall for every setting, given one target per user.
 
     A setting's weights are the first ranks of a larger one's, so one pass scores them all. A
-    target is recommended exactly when fewer than `k` films beat it, which needs no sorting.
+    target is recommended exactly when fewer than `k` films beat it, which needs no sorting, and
+    users whose target no weight reaches need no scores at all.
     """
     names = [f"score_{turn}" for turn in range(len(settings))]
     sums = [
@@ -29,7 +30,7 @@ def recall_per_setting(
         for neighbours, name in zip(settings, names)
     ]
     goals = targets.select("user_id", F.col("item_id").alias("dst_item"))
-    bars = (
+    bars = materialize(
         baskets.join(goals, "user_id")
         .withColumn("src_item", F.explode("item_ids"))
         .join(hint_if_small(weights), ["src_item", "dst_item"])
@@ -42,7 +43,8 @@ def recall_per_setting(
         beats = (score > bar) | ((score == bar) & (F.col("item_id") < F.col("target")))
         return ((F.count_if(beats) < k) & (F.count(bar) > 0)).alias(name)
 
-    films = reach_unseen(baskets, weights, *sums).join(bars.hint("shuffle_hash"), "user_id")
+    in_reach = baskets.join(bars, "user_id", "left_semi")
+    films = reach_unseen(in_reach, weights, *sums).join(bars.hint("shuffle_hash"), "user_id")
     users = films.groupBy("user_id").agg(*map(is_hit, names))
     hits = users.agg(F.array([F.count_if(name) for name in names]).alias("hits"))
     n_targets = targets.agg(F.count("*")).scalar()

@@ -36,6 +36,10 @@ class SchemaError(ValueError):
     """An input lacks a table or column, or holds a column of the wrong type."""
 
 
+class MissingTableError(SchemaError, KeyError):
+    """A table was asked for that is not there."""
+
+
 class LazyTables(Mapping[str, DataFrame]):
     """Named tables that are opened when first asked for."""
 
@@ -44,6 +48,8 @@ class LazyTables(Mapping[str, DataFrame]):
         self._open_table = open_table
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            raise MissingTableError(f"table {name} is missing")
         if self._tables[name] is None:
             self._tables[name] = self._open_table(name)
         return self._tables[name]
