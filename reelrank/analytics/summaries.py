@@ -20,14 +20,16 @@ ATTRIBUTES = {
 
 
 def _log_shape(log: DataFrame) -> DataFrame:
-    cells = log.groupBy(PAIR).count()
-    totals = cells.agg(
-        F.zeroifnull(F.sum("count")).alias("n_rows"),
-        F.count_distinct("item_id").alias("n_films"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.sum(F.when(present("user_id"), F.col("count"))).alias("user_rows"),
-        F.count_if(present(*PAIR)).alias("n_pairs"),
+    users = log.groupBy("user_id").agg(
+        F.count("*").alias("rows"), F.size(F.collect_set("item_id")).alias("films")
     )
+    known = present("user_id")
+    totals = users.agg(
+        F.zeroifnull(F.sum("rows")).alias("n_rows"),
+        F.count("user_id").alias("n_users"),
+        F.sum(F.when(known, F.col("rows"))).alias("user_rows"),
+        F.sum(F.when(known, F.col("films"))).alias("n_pairs"),
+    ).withColumn("n_films", log.agg(F.count_distinct("item_id")).scalar())
     density = F.try_divide("n_pairs", F.col("n_users").cast("double") * F.col("n_films"))
     return totals.withColumns(
         {"mean_activity": F.try_divide("user_rows", "n_users"), "sparsity": 1 - density}

@@ -73,5 +73,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     try:
         arguments.action(arguments)
-    except (ValueError, FileNotFoundError) as mistake:
+    except (ValueError, FileExistsError, FileNotFoundError) as mistake:
         sys.exit(f"reelrank: {mistake}")

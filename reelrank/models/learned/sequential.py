@@ -139,7 +139,7 @@ class Recurrent(_NextFilm):
 
     hidden: int = 64
     epochs: int = 20
-    patience: int = 5
+    patience: int = 10
     batch_users: int = 16
     learning_rate: float = 0.025
 

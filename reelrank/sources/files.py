@@ -1,8 +1,8 @@
 """Listing folders and publishing outputs, on any file system that Spark can reach.
 
 Outputs are written out of sight and renamed into place, so a stopped job never leaves a
-half-written result under its real name. Nothing here deletes: an output that is replaced moves
-to a hidden `_replaced` folder beside it, for the owner's retention policy to expire.
+half-written result under its real name. Nothing here deletes: an output that is replaced is kept
+in a hidden `_replaced` folder beside it, and files that came from elsewhere are never touched.
 """
 
 import uuid
@@ -12,7 +12,9 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# Written after the rename, since object stores rename file by file.
+# The first marks an output as this library's. The second is written only after the rename, since
+# object stores rename file by file.
+OWN_MARKER = "_REELRANK"
 COMPLETE_MARKER = "_COMPLETE"
 
 
@@ -64,18 +66,25 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def _touch(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a staging folder that takes the place of `target` if the block succeeds.
 
-    Expects one writer per target at a time.
+    `target` must be new, empty or an earlier output. Expects one writer per target at a time.
     """
+    if (present := list_names(spark, target)) and OWN_MARKER not in present:
+        raise FileExistsError(f"{target} holds files that are not an earlier output")
     parent, slash, name = target.rstrip("/").rpartition("/")
     attempt = f"{name}-{uuid.uuid4().hex}"
     staging = f"{parent}{slash}_staging/{attempt}"
     yield staging
+    _touch(spark, f"{staging}/{OWN_MARKER}")
     if exists(spark, target):
         _rename(spark, target, f"{parent}{slash}_replaced/{attempt}")
     _rename(spark, staging, target)
-    file_system, marker = _resolve(spark, f"{target}/{COMPLETE_MARKER}")
-    file_system.createNewFile(marker)
+    _touch(spark, f"{target}/{COMPLETE_MARKER}")

@@ -86,7 +86,7 @@ class StoredTable:
         return self._scan([commits[label] for label in labels]).drop("commit")
 
     def read(self) -> DataFrame:
-        """The current rows. Only the changes are sorted; the bulk of the table is just scanned."""
+        """The current rows. While the changes are few, the bulk of the table is only scanned."""
         folders = self._current_folders()
         if not self.keys or len(folders) < 2:
             return self._scan(folders).drop("commit")

@@ -102,6 +102,14 @@ def test_saving_again_replaces_a_table_and_keeps_the_old_one(spark, tmp_path, ou
     assert rows_of(spark.read.parquet(str(replaced))) == [(0,)]
 
 
+def test_files_from_elsewhere_are_never_replaced(spark, tmp_path):
+    folder = write_files(tmp_path / "mine", {"notes.txt": "keep"})
+    for target in (folder, f"{folder}/notes.txt"):
+        with pytest.raises(FileExistsError):
+            save_table(spark.range(1), target)
+    assert [path.name for path in tmp_path.rglob("*")] == ["mine", "notes.txt"]
+
+
 def test_a_failed_save_leaves_the_earlier_model(spark, out):
     with pytest.raises(FileNotFoundError):
         load_model(spark, out)
