@@ -1,13 +1,13 @@
 """CSV and TSV files with a header, and input folders made of them."""
 
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.session import run_side_by_side
 from reelrank.sources.files import list_names, publishing
-from reelrank.sources.tables import SCHEMAS, LazyTables, SchemaError, Tables
+from reelrank.sources.tables import SCHEMAS, LazyTables, SchemaError, Tables, parquet_tables
 
 SEPARATORS = {".csv": ",", ".tsv": "\t"}
 
@@ -120,7 +120,10 @@ def load_directory(
 
 
 def read_input_folder(spark: SparkSession, folder: str) -> Tables:
-    """The log and film files of `folder` under their table names, typed by position."""
+    """The log and film files of `folder` under their table names, typed by position.
+
+    A table that has no text file may be there as `NAME.parquet` instead.
+    """
     stems = {name: split_file_name(file_name)[0] for name, file_name in INPUT_FILES.items()}
     files = load_directory(
         spark,
@@ -129,7 +132,8 @@ def read_input_folder(spark: SparkSession, folder: str) -> Tables:
         multiline=[stem for name, stem in stems.items() if name != "train_ratings"],
     )
     present = [name for name, stem in stems.items() if stem in files]
-    return LazyTables(present, lambda name: files[stems[name]])
+    from_text = LazyTables(present, lambda name: files[stems[name]])
+    return ChainMap(from_text, parquet_tables(spark, folder))
 
 
 def write_input_folder(tables: Tables, names: Iterable[str], folder: str) -> None:

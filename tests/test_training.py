@@ -211,7 +211,7 @@ def test_a_run_restarted_after_a_stop_gives_the_same_result(spark, awkward, awkw
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         stop_at(patch, "/metrics")
         training.train_evaluate_submit(spark, awkward_dir, out)
-    assert {path.name for path in Path(out).glob("[!_]*")} == {"input", "data", "model"}
+    assert {path.name for path in Path(out).glob("[!_]*")} == {"data", "model"}
     metrics = training.train_evaluate_submit(spark, awkward_dir, out)
     assert_matches_sql(metrics, training.TRAIN_EVALUATE_SUBMIT_SQL, awkward_dir)
     seen, submission = seen_sets(awkward["train_ratings"]), submitted(out)
