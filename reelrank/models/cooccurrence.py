@@ -1,17 +1,19 @@
 """How many users have seen both of two films: the sparse matrix product X'X.
 
 Joining the log to itself would emit every pair of films in every history. Instead baskets are
-dealt into shards of bounded size, a task multiplies its shard one source film at a time, and the
-shards' sparse rows are added up a tree. Only baskets and finished rows are ever shuffled.
+dealt into shards. A task multiplies its shard in chunks of bounded size, one source film at a
+time, and the shards' sparse rows are added up a tree. Only baskets and such rows are shuffled.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,12 @@ from reelrank.functions.numbers import floor_div, random_below, random_fraction
 from reelrank.operators.interactions import basket_pairs, user_baskets
 from reelrank.session import broadcast_if_small, materialize
 
-# User-film pairs per shard, which keeps a task's arrays within a few hundred megabytes.
-SHARD_PAIRS = 8_000_000
+# User-film pairs per chunk, and counts that a task holds back to add up before the shuffle. Each
+# keeps a task's arrays within a few hundred megabytes.
+CHUNK_PAIRS = 8_000_000
+MAX_HELD_COUNTS = 20_000_000
+
+CHUNKS_PER_SHARD = 16
 MERGE_FAN_IN = 64
 
 # When shards are fewer than cores, this many tasks at most copy a shard and divide its films.
@@ -40,8 +46,14 @@ _SCHEMA = (
     "shard int, src_item bigint, src_users bigint, dst_items array<bigint>, counts array<bigint>"
 )
 
-# A source film, its number of viewers, the films they saw, and how many of them saw each.
-_Row = tuple[int, int, np.ndarray, np.ndarray]
+
+class _Row(NamedTuple):
+    """A source film, its number of viewers, the films they saw, and how many of them saw each."""
+
+    film: int
+    n_users: int
+    others: np.ndarray
+    counts: np.ndarray
 
 
 def _tally(codes: np.ndarray, n_codes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,14 +76,47 @@ def _multiply(sources: pa.ChunkedArray, targets: pa.ChunkedArray, share: slice)
     for film, users in zip(source_films[share], audiences):
         watched = np.concatenate([baskets[user] for user in users.tolist()])
         codes, counts = _tally(watched, len(target_films))
-        yield film, len(users), target_films[codes], counts
+        yield _Row(film, len(users), target_films[codes], counts)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch], chunk_pairs: int) -> Iterator[pa.Table]:
+    held, n_pairs = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_pairs += int(list_lengths(batch["item_ids"]).sum())
+        if n_pairs > chunk_pairs:
+            yield pa.Table.from_batches(held)
+            held, n_pairs = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _add_rows(rows: Iterable[_Row]) -> _Row:
+    films, n_users, others, counts = zip(*rows)
+    codes, distinct = pd.factorize(np.concatenate(others), sort=True)
+    sums = np.bincount(codes, np.concatenate(counts)).astype(np.int64)
+    return _Row(films[0], sum(n_users), distinct, sums)
+
+
+def _combine(rows: Iterable[_Row]) -> Iterator[_Row]:
+    """Add up the rows of each source film, as far as memory allows."""
+    held, n_counts = {}, 0
+    for row in rows:
+        if earlier := held.get(row.film):
+            row, n_counts = _add_rows([earlier, row]), n_counts - len(earlier.counts)
+        held[row.film] = row
+        n_counts += len(row.counts)
+        if n_counts > MAX_HELD_COUNTS:
+            yield from held.values()
+            held, n_counts = {}, 0
+    yield from held.values()
 
 
 def _strongest(row: _Row, neighbours: int) -> _Row:
     film, n_users, others, counts = row
     best = np.argsort(-counts, kind="stable")[: neighbours + 1]
     best = best[others[best] != film][:neighbours]
-    return film, n_users, others[best], counts[best]
+    return _Row(film, n_users, others[best], counts[best])
 
 
 def _to_batches(
@@ -91,21 +136,24 @@ def _to_batches(
         )
 
 
+def _from_table(table: pa.Table | pa.RecordBatch) -> Iterator[_Row]:
+    films, n_users = table["src_item"].to_numpy(), table["src_users"].to_numpy()
+    return map(_Row, films, n_users, to_rows(table["dst_items"]), to_rows(table["counts"]))
+
+
 def _merge_shards(rows: DataFrame, neighbours: int | None) -> DataFrame:
     """Add up each source film's rows from `MERGE_FAN_IN` shards at a time."""
 
     def add_rows(group: pa.Table) -> pa.Table:
-        codes, others = pd.factorize(flat_values(group["dst_items"]), sort=True)
-        counts = np.bincount(codes, flat_values(group["counts"])).astype(np.int64)
-        row = group["src_item"][0].as_py(), group["src_users"].to_numpy().sum(), others, counts
-        return pa.Table.from_batches(_to_batches(group["shard"][0].as_py(), [row], neighbours))
+        shard, total = group["shard"][0].as_py(), _add_rows(_from_table(group))
+        return pa.Table.from_batches(_to_batches(shard, [total], neighbours))
 
     parents = rows.withColumn("shard", floor_div(F.col("shard"), MERGE_FAN_IN).cast("int"))
     return parents.groupBy("shard", "src_item").applyInArrow(add_rows, _SCHEMA)
 
 
 def cooccurrence_rows(
-    baskets: DataFrame, neighbours: int | None = None, shard_pairs: int = SHARD_PAIRS
+    baskets: DataFrame, neighbours: int | None = None, chunk_pairs: int = CHUNK_PAIRS
 ) -> DataFrame:
     """Per `src_item`: its `src_users`, the `dst_items` they saw, and the `counts` of those users.
 
@@ -115,16 +163,20 @@ def cooccurrence_rows(
     """
     sources = "sources" if "sources" in baskets.columns else "item_ids"
     n_pairs = baskets.agg(F.sum(F.size("item_ids"))).first()[0] or 1
-    shards = ceil(n_pairs / shard_pairs)
-    stripes = min(ceil(baskets.sparkSession.sparkContext.defaultParallelism / shards), _MAX_STRIPES)
-    first_cut = neighbours if shards == 1 else None
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    chunks = ceil(n_pairs / chunk_pairs)
+    shards = max(min(chunks, cores), ceil(chunks / CHUNKS_PER_SHARD))
+    stripes = min(ceil(cores / shards), _MAX_STRIPES)
 
     def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            table = pa.Table.from_batches(batches)
-            shard, stripe = divmod(table["task"][0].as_py(), stripes)
-            rows = _multiply(table[sources], table["item_ids"], slice(stripe, None, stripes))
-            yield from _to_batches(shard, rows, first_cut)
+        shard, stripe = divmod(TaskContext.get().partitionId(), stripes)
+        rows = chain.from_iterable(
+            _multiply(chunk[sources], chunk["item_ids"], slice(stripe, None, stripes))
+            for chunk in _chunks(batches, chunk_pairs)
+        )
+        if chunks == 1:
+            return _to_batches(shard, rows, neighbours)
+        return _to_batches(shard, _combine(rows), None)
 
     first_task = (random_below(shards, 0, "user_id") * stripes).cast("int")
     rows = (
@@ -133,9 +185,11 @@ def cooccurrence_rows(
         .repartitionById(shards * stripes, "task")
         .mapInArrow(count_task, _SCHEMA)
     )
-    while shards > 1:
+    finished = chunks == 1
+    while not finished:
         shards = ceil(shards / MERGE_FAN_IN)
-        rows = _merge_shards(rows, neighbours if shards == 1 else None)
+        finished = shards == 1
+        rows = _merge_shards(rows, neighbours if finished else None)
     return rows.drop("shard")
 
 
@@ -144,9 +198,7 @@ def strongest_neighbours(rows: DataFrame, neighbours: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            films, n_users = batch["src_item"].to_numpy(), batch["src_users"].to_numpy()
-            full = zip(films, n_users, to_rows(batch["dst_items"]), to_rows(batch["counts"]))
-            yield from _to_batches(0, full, neighbours)
+            yield from _to_batches(0, _from_table(batch), neighbours)
 
     return rows.mapInArrow(cut, _SCHEMA).drop("shard")
 

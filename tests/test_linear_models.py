@@ -14,7 +14,7 @@ from reelrank.models.transitions import fit_transitions, recommend_from_latest
 from reelrank.operators.interactions import user_baskets
 from reelrank.queries import recommendations
 from reelrank.session import materialize
-from tests.support import assert_rows, best_unseen, log_of, rows_of, seen_sets, submitted
+from tests.support import assert_rows, best_unseen, log_of, rows_of, seen_sets, settings, submitted
 
 
 @dataclass
@@ -50,16 +50,22 @@ def baskets(spark, rows):
     return materialize(user_baskets(log_of(spark, rows)))
 
 
-@pytest.mark.parametrize("shard_pairs", [10**6, 90])
+@pytest.mark.parametrize(
+    "chunk_pairs, held_counts", [(10**6, 10**6), (450, 10**6), (10, 10**6), (60, 99)]
+)
 @pytest.mark.parametrize("neighbours", [None, 4])
-def test_counts_do_not_depend_on_sharding(baskets, dense, monkeypatch, shard_pairs, neighbours):
+def test_counts_do_not_depend_on_sharding(
+    spark, baskets, dense, monkeypatch, chunk_pairs, held_counts, neighbours
+):
     monkeypatch.setattr(cooccurrence, "MERGE_FAN_IN", 2)
+    monkeypatch.setattr(cooccurrence, "MAX_HELD_COUNTS", held_counts)
     expected = []
     for source, counts in enumerate(dense.gram.astype(int)):
         kept = dense.neighbours(source, neighbours) if neighbours else counts.nonzero()[0]
         films = [dense.films[other] for other in kept]
         expected.append((dense.films[source], counts[source], films, counts[kept].tolist()))
-    assert_rows(cooccurrence.cooccurrence_rows(baskets, neighbours, shard_pairs), expected)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert_rows(cooccurrence.cooccurrence_rows(baskets, neighbours, chunk_pairs), expected)
 
 
 def test_panels_estimate_the_counts_of_large_audiences(spark):
