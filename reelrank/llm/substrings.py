@@ -160,10 +160,11 @@ class _Search:
 
             keys = rolling_hashes(words.hashes, self.window)[extended]
             routes = rolling_hashes(words.hashes, self.window, seed=1)[extended]
-            docs = chunk["doc_id"].to_numpy()[words.row[extended]]
-            tags = _text_tags(_texts(chunk))[words.row[extended]]
+            owners = np.stack([chunk["doc_id"].to_numpy(), _text_tags(_texts(chunk))])
+            docs, tags = owners[:, words.row[extended]]
+            text_codes = np.unique(owners, axis=1, return_inverse=True)[1][words.row[extended]]
             codes, _ = pd.factorize(keys)
-            first_in_text = ~pd.Index(tags | codes).duplicated()
+            first_in_text = ~pd.Index(text_codes << 32 | codes).duplicated()
             later = docs > _earliest(codes, docs)[codes]
             fields = [keys, docs, tags | words.start[extended]]
             yield self._packets(routes, fields, first_in_text & ~later, first_in_text & later)
