@@ -47,7 +47,7 @@ _BEYOND_LATIN = re.compile("[^\x00-ȟ]")
 def merge_symbols(
     symbols: Sequence[int], ranks: Mapping[tuple[int, int], int], products: Sequence[int]
 ) -> list[int]:
-    """Merge adjacent `symbols`, lowest rank first and then leftmost first, until no pair has one."""
+    """Merge adjacent `symbols`, by lowest rank and then leftmost, until no pair has a rank."""
     rank_of = ranks.get
     queue = [
         (rank, at) for at, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None
@@ -118,8 +118,9 @@ class _Splitter:
     """Normalises a text and splits it into the pieces that are merged separately."""
 
     def __init__(self, spec: dict):
-        self._normalizers = [_normalizer(step) for step in _steps(spec["normalizer"], "normalizers")]
-        self._pattern = regex.compile(_split_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
+        self._normalizers = list(map(_normalizer, _steps(spec["normalizer"], "normalizers")))
+        splitting = _steps(spec["pre_tokenizer"], "pretokenizers")
+        self._pattern = regex.compile(_split_pattern(splitting))
         no_model = {**spec, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._tables = Tokenizer.from_str(json.dumps(no_model))
 
@@ -235,7 +236,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 
 def decode_documents(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add `decoded`, the text of `token_ids`. Null and unknown ids are skipped, as is a null list."""
+    """Add `decoded`, the text of `token_ids`. Null lists and null or unknown ids give no text."""
 
     def decode(lists: pa.Array) -> pa.Array:
         return codec.decode(lists)

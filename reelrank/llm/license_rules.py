@@ -62,8 +62,8 @@ SENTENCES = {
     "mit_as_is": r"the software is provided as is without warranty of any kind express or implied"
     r"(?: including .{1,130} non ?infringement)?",
     "isc_name": rf"{_UNDER}isc{_END}",
-    "isc_grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose"
-    r" with or without fee is hereby granted provided that .{1,80} appear in all copies",
+    "isc_grant": r"permission to use copy modify and (?:or )?distribute this software for any"
+    r" purpose with or without fee is hereby granted provided that .{1,80} appear in all copies",
     "bsd_name": rf"{_UNDER}(?:bsd )?(?P<clauses>[234]) clause(?: bsd)?{_END}",
     "bsd_grant": r"redistribution and use in source and binary forms with or without modification"
     r" are permitted provided that the following conditions are met",
@@ -92,7 +92,8 @@ SENTENCES = {
     r" but without any warranty",
     "commons_name": rf"{_UNDER}{_COMMONS}(?: license)?{_VERSION}"
     rf"(?: international| unported| generic)?{_END}",
-    "commons_zero_name": rf"{_UNDER}(?:creative commons )?(?:cc 0|zero)(?: 1)?(?: universal)?{_END}",
+    "commons_zero_name": rf"{_UNDER}(?:creative commons )?(?:cc 0|zero)"
+    rf"(?: 1)?(?: universal)?{_END}",
     "unlicense_name": rf"{_UNDER}unlicense",
     "unlicense_grant": r"this is free and unencumbered software released into the public domain",
     "public_domain": rf"{_SUBJECT}(?:hereby )?(?:released |placed |dedicated )?(?:in|into|to)"

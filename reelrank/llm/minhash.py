@@ -87,10 +87,8 @@ class MinHashSearch:
 
 def _pools(originals: DataFrame, search: MinHashSearch) -> DataFrame:
     """(pool, id, load) for the documents that share a bucket with another."""
-    bands = [
-        F.xxhash64(F.lit(band), F.substring("sketch", band * search.band_size + 1, search.band_size))
-        for band in range(search.bands)
-    ]
+    starts = range(1, search.bands * search.band_size + 1, search.band_size)
+    bands = [F.xxhash64(F.lit(at), F.substring("sketch", at, search.band_size)) for at in starts]
     entries = originals.select(F.explode(F.array(*bands)).alias("bucket"), "id", "load")
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("pool"), F.count("*").alias("size"))
     shared = salted_join(entries, materialize(buckets.where("size > 1")), "bucket", "size")

@@ -79,10 +79,11 @@ def source_targets(sized: DataFrame, mixture: Mixture) -> DataFrame:
     filling = Window.orderBy(F.try_divide(room, "weight").asc_nulls_last(), "source")
     earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
     to_share = F.sum("source_size").over(everything) * float(mixture.budget)
-    unspent = to_share - F.coalesce(F.sum(room).over(earlier), F.lit(0))
-    unfilled = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(earlier), F.lit(0))
-    levels = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(unspent, unfilled)))
-    level = F.coalesce(F.max("level").over(everything), F.lit(0))
+    unspent = to_share - F.zeroifnull(F.sum(room).over(earlier))
+    unfilled = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
+    implied = F.when(F.col("weight") > 0, F.try_divide(unspent, unfilled))
+    levels = sources.withColumn("level", implied)
+    level = F.zeroifnull(F.max("level").over(everything))
     return levels.select(*totals.columns, F.least(room, level * F.col("weight")).alias("target"))
 
 

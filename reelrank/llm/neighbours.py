@@ -76,10 +76,10 @@ class NeighbourSearch:
             for scope, points, vectors in _by_scope(batch):
                 bits = (max(points["scope_size"][0].as_py() - 1, 0) // self.cell_size).bit_length()
                 random = np.random.default_rng([self.seed, draw])
-                for name in scramble(scramble(np.array([scope])) + np.arange(self.tables, dtype="u8")):
+                for table in scramble(scope ^ np.arange(self.tables)).view(np.int64):
                     sides = vectors @ random.standard_normal((vectors.shape[1], bits)) > 0
-                    cell = (sides @ (1 << np.arange(bits))).astype(np.uint64)
-                    yield pa.record_batch({"pool": (name + cell).view(np.int64), "id": points["id"]})
+                    cell = sides @ (1 << np.arange(bits))
+                    yield pa.record_batch({"pool": table ^ cell, "id": points["id"]})
 
     def local_join(
         self, enlarge: bool, batch: pa.RecordBatch, tiles: list[slice]
@@ -89,9 +89,8 @@ class NeighbourSearch:
         With `enlarge` it is offered all its links as well; without, only the one to the least id.
         """
         values, offsets = _unit_values(batch["vector"])
-        ids, floors, asks, answers = (
-            batch[name].to_numpy(zero_copy_only=False) for name in ("id", "floor", "asks", "answers")
-        )
+        columns = batch.select(["id", "floor", "asks", "answers"]).columns
+        ids, floors, asks, answers = (column.to_numpy(zero_copy_only=False) for column in columns)
         offers, waiting = [], 0
         for tile in tiles:
             members = ids[tile]
@@ -127,7 +126,7 @@ class NeighbourSearch:
 
 
 class _Descent:
-    """The passes over distinct `points` (id, scope, scope_size, vector). Only a scope's own meet."""
+    """The passes over distinct `points` (id, scope, scope_size, vector), scope by scope."""
 
     def __init__(self, points: DataFrame, search: NeighbourSearch):
         self.points, self.search = points, search
@@ -222,7 +221,7 @@ class _Descent:
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """(vec_id, scope, vector, digest), one per id. Vectors of one label and length share a scope."""
+    """(vec_id, scope, vector, digest), one per id. A scope is one label and one length."""
     vector = F.col("embedding")
     sound = F.forall(vector, is_finite) & F.exists(vector, lambda value: value != 0)
     usable = embeddings.where(sound & F.isnotnull("vec_id") & F.isnotnull("label"))
@@ -251,9 +250,9 @@ def find_embedding_duplicates(
     least id that its links reach, and whether that is its own. Equal vectors are searched once,
     under their least id, and link to each other without being listed in `links`.
 
-    A row links to nothing if its label is null, or its vector is null, empty or zero or holds a null
-    or non-finite value. Vectors of different lengths never link. Rows with one id count once, with
-    their least usable label and vector. A row without an id has no component and is kept.
+    A row links to nothing if its label is null, or its vector is null, empty or zero or holds a
+    null or non-finite value. Vectors of different lengths never link. Rows with one id count once,
+    with their least usable label and vector. A row without an id has no component and is kept.
     """
     vectors = materialize(_usable_vectors(embeddings))
     equal = vectors.groupBy("digest", "scope", "vector")

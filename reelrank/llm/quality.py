@@ -131,7 +131,8 @@ def _propose_cutoffs(examples: DataFrame) -> dict[str, float]:
         for rule in RULES
     ]
     worth = F.sum(F.when(F.col("good"), -_GOOD_WEIGHT).otherwise(1)).alias("worth")
-    histogram = examples.select("good", F.inline(F.array(*steps))).groupBy("rule", "step").agg(worth)
+    by_rule = examples.select("good", F.inline(F.array(*steps)))
+    histogram = by_rule.groupBy("rule", "step").agg(worth)
     downwards = Window.partitionBy("rule").orderBy(F.desc("step"))
     middle = (F.col("step") - 1 + F.lead("step").over(downwards)) / (2 * STEPS)
     options = histogram.select(
@@ -255,7 +256,8 @@ def apply_thresholds(docs: DataFrame, thresholds: QualityThresholds) -> DataFram
     pool = strata.where(F.isnull("stratum")).first()
     key, slack = unused_name(docs, "stratum_key"), unused_name(docs, "slack")
     own = strata.dropna(subset="stratum").select(F.xxhash64("stratum"), "slack").toDF(key, slack)
-    placed = docs.join(hint_if_small(own), F.xxhash64(_stratum(thresholds.by)) == F.col(key), "left")
+    same_stratum = F.xxhash64(_stratum(thresholds.by)) == F.col(key)
+    placed = docs.join(hint_if_small(own), same_stratum, "left")
     allowed = F.coalesce(slack, F.lit(pool.slack if pool else STEPS))
     kept = ~F.col("base_failed") & (_severity(thresholds.cutoffs) <= allowed)
     return text_signals(placed).withColumn("kept", kept).drop(key, slack)

@@ -61,30 +61,33 @@ def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_WORDS_SQL = r"""
-    SELECT doc_id, coalesce(text, '') AS text,
-           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
-    FROM documents
-"""
+def _windows_sql(width: int) -> str:
+    """Tables `texts`, and `windows` with the passage of up to `width` words from each word on."""
+    return rf"""
+        texts AS (
+            SELECT doc_id, coalesce(text, '') AS text,
+                   regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+            FROM documents
+        ), windows AS (
+            SELECT *, count(*) OVER ahead = {width} AS whole,
+                   string_agg(word, ' ') OVER ahead AS passage
+            FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+                  FROM texts)
+            WINDOW ahead AS (PARTITION BY doc_id ORDER BY place
+                             ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING)
+        )"""
+
 
 SUBSTRING_DEDUP_SQL = f"""
-    WITH texts AS ({_WORDS_SQL}),
-    places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
-    windows AS (
-        SELECT *, count(*) OVER ahead AS width, string_agg(word, ' ') OVER ahead AS passage
-        FROM places
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
-    ),
-    judged AS (
-        SELECT *, width = 13 AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeated
-        FROM windows
-    ),
-    marked AS (
-        SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS cut
+    WITH {_windows_sql(13)}, judged AS (
+        SELECT *, whole AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS seen FROM windows
+    ), marked AS (
+        SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS cut
         FROM judged
     )
     SELECT doc_id, count(word) AS n_words, count(word) FILTER (cut) AS n_removed,
-           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT cut), '')) AS kept_sha256
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT cut), ''))
+               AS kept_sha256
     FROM texts LEFT JOIN marked USING (doc_id)
     GROUP BY doc_id
 """
@@ -98,19 +101,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BASE_QUALITY_SIGNALS_SQL = rf"""
-    WITH texts AS ({_WORDS_SQL}),
-    places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
-    windows AS (
-        SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage
-        FROM places
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-        QUALIFY count(*) OVER ahead = 5
-    ),
-    repeated AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1),
-    covered AS (
-        SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(5) steps(step) GROUP BY 1
-    ),
-    lined AS (
+    WITH {_windows_sql(5)}, repeated AS (
+        SELECT * FROM windows WHERE whole QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1
+    ), covered AS (
+        SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(5) steps(step)
+        GROUP BY doc_id
+    ), lined AS (
         SELECT *, [line FOR line IN string_split(text, chr(10))
                    IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
         FROM texts

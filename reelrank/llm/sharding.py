@@ -42,9 +42,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, by: str = "source
     """Add `shard`, from 0 to `shards` - 1, and `slot`, the row's place in it, gapless from 0.
 
     Shard sizes differ by at most one row, and a source's rows in a shard stay within a few of its
-    share. The result depends on `doc_id`, column `by` and `seed`, not on partitioning. A null source
-    is a source like any other. Rows without an id are shuffled by `text`, where there is one. Rows
-    that repeat each get a slot of their own. With fewer rows than shards, some shards stay empty.
+    share. The result depends on `doc_id`, column `by` and `seed`, not on partitioning. A null
+    source is a source like any other. Rows without an id are shuffled by `text`, if there is one.
+    Repeated rows each get a slot of their own. With fewer rows than shards, some stay empty.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
