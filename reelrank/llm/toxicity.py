@@ -1,8 +1,10 @@
 """Toxicity grades by cumulative-link ordinal regression (McCullagh, 1980).
 
-A text's score is the sum of the weights of the terms it contains, and the chance that its grade is
-above the k-th is sigmoid(score - threshold k). All grades share the weights and the thresholds are
-ordered. A term counts once however long the text is, so padding does not dilute an insult.
+A text's score is the sum of the weights of its features, and the chance that its grade is above the
+k-th is sigmoid(score - threshold k). All grades share the weights and the thresholds are ordered.
+Features come from fragments: the text's terms and their beginnings and endings, so an insult is
+known in forms that training never saw. A fragment gives one feature for being there at all, which
+padding cannot dilute, and another for recurring often, which matters for those with harmless uses.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,9 +18,16 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.arrow import flat_values, from_lengths, from_matrix, row_of_values
 from reelrank.llm.columns import with_fields
-from reelrank.llm.words import per_text, split_terms, text_chunks
+from reelrank.llm.words import Words, per_text, split_terms, text_chunks
 from reelrank.session import materialize
 
+_AFFIX_LETTERS = range(3, 9)
+
+# A fragment recurs if a text has it twice or more, and at least once for every so many terms.
+_RECURS_WITHIN = 300
+
+_TOTALS_SCHEMA = "name string, recurs boolean, n long, excess double"
+
 _Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
@@ -26,31 +35,45 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(rows << 32 | columns)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+def _fragments(terms: Words) -> pa.Array:
+    """All distinct terms as <term>, then all their beginnings of one length, and so on."""
+    marked = pc.binary_join_element_wise("<", terms.distinct.cast(pa.string()), ">", "")
+    beginnings = (pc.utf8_slice_codeunits(marked, 0, length + 1) for length in _AFFIX_LETTERS)
+    endings = (pc.utf8_slice_codeunits(marked, -length - 1) for length in _AFFIX_LETTERS)
+    return pa.concat_arrays([marked, *beginnings, *endings])
+
+
+def _presence(terms: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The (text, column) pairs, given a number or null for each of the `_fragments`.
+
+    Fragment n has column 2n for being there and column 2n + 1 for recurring.
+    """
+    by_term = numbers.fill_null(-1).to_numpy().reshape(1 + 2 * len(_AFFIX_LETTERS), -1).T
+    telling = np.flatnonzero((by_term >= 0).any(axis=1)[terms.codes])
+    uses = terms.rows()[telling, None] << 32 | 2 * by_term[terms.codes[telling]]
+    pairs, counts = np.unique(uses[uses >= 0], return_counts=True)
+    recurs = (counts > 1) & (counts * _RECURS_WITHIN >= terms.counts[pairs >> 32])
+    pairs = np.sort(np.r_[pairs, pairs[recurs] + 1])
     return pairs >> 32, pairs.astype(np.int32)
 
 
 def _features(texts: pa.Array, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each one in the sparse matrix of `texts` by the terms they contain."""
+    """Row and column of each one in the sparse matrix of `texts` by the features they have."""
     terms = split_terms(texts)
-    places = pc.index_in(terms.distinct, pa.array(vocabulary, terms.distinct.type))
-    columns = places.fill_null(-1).to_numpy()[terms.codes]
-    return _distinct_pairs(terms.rows()[columns >= 0], columns[columns >= 0])
+    return _presence(terms, pc.index_in(_fragments(terms), pa.array(vocabulary, pa.string())))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each of `terms`, and a threshold between each two of the ascending `grades`."""
+    """Two weights for each of `fragments`, and a threshold between each two ascending `grades`."""
 
-    terms: list[str]
+    fragments: list[str]
     weights: np.ndarray
     grades: np.ndarray
     thresholds: np.ndarray
 
     def predict(self, chunk: pa.RecordBatch) -> pa.Array:
-        rows, columns = _features(chunk["text"], self.terms)
+        rows, columns = _features(chunk["text"], self.fragments)
         scores = np.bincount(rows, self.weights[columns], len(chunk))
         at_least = _sigmoid(scores[:, None] - np.r_[-np.inf, self.thresholds, np.inf])
         probabilities = at_least[:, :-1] - at_least[:, 1:]
@@ -100,43 +123,51 @@ def _minimise(
 ) -> np.ndarray:
     """Minimise `objective` plus weighted absolute values, by accelerated proximal steps (FISTA).
 
-    `curvature` tells how the coordinates compare in steepness; backtracking finds the scale.
+    `curvature` tells how the coordinates compare in steepness, and backtracking finds the scale.
+    A step that makes things worse is thrown away together with the momentum that caused it.
     """
     best = ahead = np.zeros(len(penalties))
-    scale = 1.0
-    for number in range(steps):
+    scale, lowest, streak = 1.0, np.inf, 0
+    for _ in range(steps):
         loss, gradient = objective(ahead)
-        scale *= 1.25
+        scale *= 1.1
         while True:
             rates = scale / curvature
             moved = ahead - rates * gradient
             point = np.sign(moved) * np.maximum(np.abs(moved) - rates * penalties, 0)
-            change = point - ahead
-            if objective(point)[0] <= loss + change @ (gradient + change / rates / 2) + 1e-9:
+            change, (reached, _) = point - ahead, objective(point)
+            if reached <= loss + change @ (gradient + change / rates / 2) + 1e-9:
                 break
             scale /= 2
-        if max(np.abs(change).max(), np.abs(point - best).max()) < 1e-4:
-            return point
-        best, ahead = point, point + number / (number + 3) * (point - best)
+        if (total := reached + penalties @ np.abs(point)) < lowest:
+            best, ahead = point, point + streak / (streak + 3) * (point - best)
+            lowest, streak = total, streak + 1
+        elif streak:
+            ahead, streak = best, 0
+        else:
+            break
     return best
 
 
-def _term_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+def _feature_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches, 2 << 20):
         terms = split_terms(chunk["text"])
-        rows, columns = _distinct_pairs(terms.rows(), terms.codes)
-        excess = np.bincount(columns, chunk["excess"].to_numpy()[rows]).astype(np.float64)
-        yield pa.record_batch({"term": terms.distinct, "n": np.bincount(columns), "excess": excess})
+        coded = _fragments(terms).dictionary_encode()
+        rows, columns = _presence(terms, coded.indices)
+        used, counts = np.unique(columns, return_counts=True)
+        excess = np.bincount(columns, chunk["excess"].to_numpy()[rows])[used].astype(np.float64)
+        fields = [coded.dictionary.take(used // 2), used % 2 == 1, counts, excess]
+        yield pa.record_batch(fields, names=["name", "recurs", "n", "excess"])
 
 
-def _telling_terms(examples: DataFrame, count: int, mean: float, max_terms: int) -> list[str]:
-    """The terms, of those in two texts or more, whose presence goes most with the grade."""
+def _telling_fragments(examples: DataFrame, count: int, mean: float, most: int) -> list[str]:
+    """The fragments of the features, of those in two texts or more, that go most with the grade."""
     centred = examples.select("text", (F.col("grade") - mean).alias("excess"))
-    partial = centred.mapInArrow(_term_totals, "term string, n long, excess double")
-    totals = partial.groupBy("term").agg(F.sum("n").alias("n"), F.sum("excess").alias("excess"))
-    strength = F.col("excess") ** 2 / (F.col("n") * (count - F.col("n")))
-    ranked = totals.where(F.col("n").between(2, count - 1)).orderBy(strength.desc(), "term")
-    return sorted(row.term for row in ranked.limit(max_terms).collect())
+    partial = centred.mapInArrow(_feature_totals, _TOTALS_SCHEMA)
+    totals = partial.groupBy("name", "recurs").sum("n", "excess").toDF(*partial.columns)
+    strength = F.round(F.col("excess"), 6) ** 2 / (F.col("n") * (count - F.col("n")))
+    ranked = totals.where(F.col("n").between(2, count - 1)).orderBy(strength.desc(), "name")
+    return sorted({row.name for row in ranked.limit(most).collect()})
 
 
 def fit_toxicity_model(
@@ -144,7 +175,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     grade: str = "toxic",
     max_examples: int = 20_000,
-    max_terms: int = 2_000,
+    max_features: int = 4_000,
     penalty: float = 1.0,
     steps: int = 300,
     seed: int = 0,
@@ -152,8 +183,8 @@ def fit_toxicity_model(
     """Fit on the whole texts of a random sample of at most `max_examples` labelled documents.
 
     Column `grade` of `labels` holds integers, 0 for harmless and higher for worse; any number of
-    grades will do. Spark picks the `max_terms` most telling terms and builds the sparse matrix,
-    whose size those two bounds limit. `penalty` on absolute weights drives most of them to 0.
+    grades will do. Spark picks the `max_features` most telling features and builds the sparse
+    matrix, whose size those two bounds limit. `penalty` on absolute weights drives most to 0.
 
     Null ids, grades and texts are ignored. A document with several labels takes the highest, and so
     does a text with several copies, which counts once. With a single grade among the examples the
@@ -171,22 +202,23 @@ def fit_toxicity_model(
         return ToxicityModel([], np.empty(0), np.array(list(sizes) or [0]), np.empty(0))
     count = sum(sizes.values())
     mean = sum(value * size for value, size in sizes.items()) / count
-    terms = _telling_terms(examples, count, mean, max_terms)
+    names = _telling_fragments(examples, count, mean, max_features)
 
     def contained(chunk: pa.RecordBatch) -> pa.Array:
-        rows, columns = _features(chunk["text"], terms)
+        rows, columns = _features(chunk["text"], names)
         return from_lengths(columns, np.bincount(rows, minlength=len(chunk)))
 
-    matrix = examples.select("grade", per_text(contained, "array<int>").alias("terms")).toArrow()
-    rows, columns = row_of_values(matrix["terms"]), flat_values(matrix["terms"])
+    matrix = examples.select("grade", per_text(contained, "array<int>").alias("ones")).toArrow()
+    rows, columns = row_of_values(matrix["ones"]), flat_values(matrix["ones"])
     grades, levels = np.unique(matrix["grade"].to_numpy(), return_inverse=True)
     cuts = len(grades) - 1
-    penalties = np.r_[np.zeros(cuts), np.full(len(terms), penalty)]
-    curvature = np.r_[np.full(cuts, count), np.bincount(columns, minlength=len(terms))]
+    penalties = np.r_[np.zeros(cuts), np.full(2 * len(names), penalty)]
+    curvature = np.r_[np.full(cuts, count), 1 + np.bincount(columns, minlength=2 * len(names))]
     fitted = _minimise(ordinal_loss(rows, columns, levels), penalties, curvature, steps)
-    used = np.flatnonzero(fitted[cuts:])
-    kept = [terms[column] for column in used]
-    return ToxicityModel(kept, fitted[cuts:][used], grades, ordered_thresholds(fitted[:cuts]))
+    weights = fitted[cuts:].reshape(-1, 2)
+    used = np.flatnonzero(weights.any(axis=1))
+    kept = [names[number] for number in used]
+    return ToxicityModel(kept, weights[used].ravel(), grades, ordered_thresholds(fitted[:cuts]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
