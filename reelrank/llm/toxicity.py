@@ -36,11 +36,17 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _fragments(terms: Words) -> pa.Array:
-    """All distinct terms as <term>, then all their beginnings of one length, and so on."""
+    """All distinct terms as <term>, then their beginnings of one length, and so on.
+
+    A part that would be the whole term again is null.
+    """
     marked = pc.binary_join_element_wise("<", terms.distinct.cast(pa.string()), ">", "")
-    beginnings = (pc.utf8_slice_codeunits(marked, 0, length + 1) for length in _AFFIX_LETTERS)
-    endings = (pc.utf8_slice_codeunits(marked, -length - 1) for length in _AFFIX_LETTERS)
-    return pa.concat_arrays([marked, *beginnings, *endings])
+    fragments, sizes = [marked], pc.utf8_length(terms.distinct)
+    for letters in _AFFIX_LETTERS:
+        long_enough = pc.if_else(pc.greater_equal(sizes, letters), marked, None)
+        fragments.append(pc.utf8_slice_codeunits(long_enough, 0, letters + 1))
+        fragments.append(pc.utf8_slice_codeunits(long_enough, -letters - 1))
+    return pa.concat_arrays(fragments)
 
 
 def _presence(terms: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -176,7 +182,7 @@ def fit_toxicity_model(
     grade: str = "toxic",
     max_examples: int = 20_000,
     max_features: int = 4_000,
-    penalty: float = 1.0,
+    penalty: float = 0.5,
     steps: int = 300,
     seed: int = 0,
 ) -> ToxicityModel:
@@ -212,7 +218,8 @@ def fit_toxicity_model(
     rows, columns = row_of_values(matrix["ones"]), flat_values(matrix["ones"])
     grades, levels = np.unique(matrix["grade"].to_numpy(), return_inverse=True)
     cuts = len(grades) - 1
-    penalties = np.r_[np.zeros(cuts), np.full(2 * len(names), penalty)]
+    # Recurring costs more, so it gets weight only where being there is not enough to go by.
+    penalties = np.r_[np.zeros(cuts), np.tile([penalty, 1.5 * penalty], len(names))]
     curvature = np.r_[np.full(cuts, count), 1 + np.bincount(columns, minlength=2 * len(names))]
     fitted = _minimise(ordinal_loss(rows, columns, levels), penalties, curvature, steps)
     weights = fitted[cuts:].reshape(-1, 2)
