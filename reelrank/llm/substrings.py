@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrow import flat_values, from_lengths, row_of_values, split_rows
+from reelrank.functions.arrow import expand_ranges, from_lengths, row_of_values, split_rows
 from reelrank.llm.columns import unused_name, with_fields
 from reelrank.llm.packets import PACKET_SCHEMA, pack, unpack
 from reelrank.llm.words import per_text, rolling_hashes, scramble, split_words, text_chunks
@@ -67,17 +67,29 @@ def _earliest(codes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return earliest
 
 
-def _by_document(docs: np.ndarray, places: np.ndarray) -> pa.Table:
-    ids, counts = np.unique(docs, return_counts=True)
-    lists = from_lengths(places[np.argsort(docs, kind="stable")], counts)
-    return pa.table({"doc_id": ids, "places": lists})
+def _runs_by_document(packets: pa.Table) -> pa.Table:
+    """One row for each document of a bucket, with its places as runs of consecutive ones."""
+    docs, places = unpack(packets, [np.int64, np.int64])
+    order = np.lexsort((places, docs))
+    docs, places = docs[order], places[order]
+    opens = np.append(True, (docs[1:] != docs[:-1]) | (np.diff(places) > 1))
+    runs = pa.record_batch({"first": places[opens], "last": places[np.roll(opens, -1)]})
+    ids, counts = np.unique(docs[opens], return_counts=True)
+    return pa.table({"doc_id": ids, "places": from_lengths(runs.to_struct_array(), counts)})
 
 
-def _resolved(packets: DataFrame, kernel: Callable[[pa.Table], pa.Table], kind: str) -> DataFrame:
-    """Run `kernel` on each bucket, and gather the places it finds: at most two for each word."""
-    schema = f"doc_id long, places array<{kind}>"
-    found = packets.groupBy("bucket").applyInArrow(lambda bucket: kernel(bucket), schema)
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+def _places(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The row and value of every place in the runs of `chunk`."""
+    firsts, lasts = (end.to_numpy() for end in chunk["places"].flatten().flatten())
+    lengths = lasts - firsts + 1
+    return np.repeat(row_of_values(chunk["places"]), lengths), expand_ranges(firsts, lengths)
+
+
+def _resolved(packets: DataFrame, kernel: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Run `kernel` on each bucket of keys, and gather the places it finds by document."""
+    found = packets.groupBy("bucket").applyInArrow(lambda bucket: kernel(bucket), PACKET_SCHEMA)
+    schema = "doc_id long, places array<struct<first: long, last: long>>"
+    return found.groupBy("bucket").applyInArrow(_runs_by_document, schema)
 
 
 def _without(text: bytes, spans: np.ndarray) -> bytes:
@@ -110,6 +122,11 @@ class _Search:
         places = np.concatenate([places[asked], ~places[settled]])
         return pack(routes % np.uint64(self.buckets), [keys, docs, places])
 
+    def _to_documents(self, docs: np.ndarray, places: np.ndarray) -> pa.Table:
+        """Send places, settled or not, to the bucket of their document."""
+        fields = [docs, np.maximum(places, ~places).astype(np.int64)]
+        return pa.table(pack(scramble(docs) % np.uint64(self.buckets), fields))
+
     def send_probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every rolling block of the texts. Those that start on a block boundary are anchors."""
         for chunk in text_chunks(batches):
@@ -145,13 +162,13 @@ class _Search:
         np.maximum.at(last_probe, met[probes], docs[probes])
         hit[probes] = True
         hit[anchors[last_probe[entries] > docs[anchors]]] = True
-        return _by_document(docs[hit], np.maximum(starts, ~starts)[hit])
+        return self._to_documents(docs[hit], starts[hit])
 
     def send_extensions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The fingerprint of every full window that contains a hit."""
         for chunk in text_chunks(batches):
             words = _Layout(chunk)
-            rows, starts = row_of_values(chunk["places"]), flat_values(chunk["places"])
+            rows, starts = _places(chunk)
             hits = (words.firsts[rows] + starts)[starts < words.counts[rows]]
             extended = np.zeros(len(words.row), bool)
             for leftwards in range(self.window - self.block + 1):
@@ -174,12 +191,12 @@ class _Search:
         keys, docs, places = unpack(packets, [np.uint64, np.int64, np.int64])
         codes, _ = pd.factorize(keys)
         repeated = (places < 0) | (docs > _earliest(codes, docs)[codes])
-        return _by_document(docs[repeated], np.maximum(places, ~places)[repeated])
+        return self._to_documents(docs[repeated], places[repeated])
 
     def cut(self, chunk: pa.RecordBatch) -> pa.Array:
         """Join each text's confirmed windows into maximal spans, and take those out."""
         words, texts = _Layout(chunk), _texts(chunk)
-        rows, places = row_of_values(chunk["places"]), flat_values(chunk["places"])
+        rows, places = _places(chunk)
         starts = places ^ _text_tags(texts)[rows]
         confirmed = (words.firsts[rows] + starts)[starts < words.counts[rows]]
         # A window was confirmed once for its text, and goes wherever that text has it.
@@ -227,12 +244,12 @@ def remove_repeated_passages(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     search = _Search(window, math.ceil(size / bucket_bytes))
 
-    hits = _resolved(texts.mapInArrow(search.send_probes, PACKET_SCHEMA), search.find_hits, "int")
+    hits = _resolved(texts.mapInArrow(search.send_probes, PACKET_SCHEMA), search.find_hits)
     extensions = texts.join(hits, "doc_id").mapInArrow(search.send_extensions, PACKET_SCHEMA)
     owner, places = unused_name(docs, "owner"), unused_name(docs, "places")
-    repeats = _resolved(extensions, search.confirm, "long").toDF(owner, places)
+    repeats = _resolved(extensions, search.confirm).toDF(owner, places)
 
     marked = ordered.join(repeats, F.col("doc_id") == F.col(owner), "left").drop(owner)
-    unordered = docs.where(F.isnull("doc_id")).withColumn(places, F.lit(None).cast("array<long>"))
+    unordered = docs.where(F.isnull("doc_id")).withColumn(places, F.lit(None))
     result = per_text(search.cut, _RESULT, F.col(places).alias("places"))
     return with_fields(marked.union(unordered), result).drop(places)
