@@ -14,8 +14,9 @@ PERIODS = ("year", "quarter", "month", "week")
 FIRST_YEAR = 1678
 LAST_YEAR = 2261
 
-# Spark timestamps count microseconds in 64 bits.
+# Spark timestamps count microseconds in 64 bits, and dates count days in 32.
 _MAX_SECONDS = (2**63 - 1) // 1_000_000
+_MAX_YEAR = 5_800_000
 
 
 def utc_date(ts: Column) -> Column:
@@ -44,6 +45,12 @@ def midnight(date: Column) -> Column:
     return F.unix_date(date).cast("bigint") * DAY
 
 
+def new_year(year: Column) -> Column:
+    """Unix seconds at which any `year` begins, plausible or not; null if no date can hold it."""
+    dated = F.when(year.between(-_MAX_YEAR, _MAX_YEAR), year.cast("int"))
+    return midnight(F.make_date(dated, F.lit(1), F.lit(1)))
+
+
 def plausible_year(year: Column) -> Column:
     """`year`, or null if it cannot be a release year."""
     return F.when(year.between(FIRST_YEAR, LAST_YEAR), year)

@@ -5,16 +5,20 @@ user's own films cut out; adding back the mass cut out before the point gives it
 full line, and so a film. Every draw succeeds, even for a user who has seen all films but one.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import floor_div, random_below
 from reelrank.operators.catalogue import with_film_features
 from reelrank.operators.interactions import basket_pairs, user_baskets
 from reelrank.operators.numbering import with_offset
-from reelrank.session import broadcast_if_small, materialize, spread_users
+from reelrank.operators.skew import salted_join
+from reelrank.session import hint_if_small, materialize, spread_users
 from reelrank.sources.tables import Tables
 
+# Ways to draw negatives, and a film's mass under each as an aggregate over its viewers.
+SAMPLINGS = {"uniform": "1", "popularity": "count(*)"}
+
 
 def _draw_points(seen: DataFrame, line_length: int, draws: int, seed: int) -> DataFrame:
     """For each seen film, `draws` points on the user's unseen films, and its own as draw 0."""
@@ -44,16 +48,13 @@ def _draw_points(seen: DataFrame, line_length: int, draws: int, seed: int) -> Da
     )
 
 
-def _draw_films(log: DataFrame, mass: Column, draws: int, seed: int) -> DataFrame:
-    """user_id, positive_id, draw_no and the drawn item_id; draw 0 is the positive itself.
-
-    `mass` is an aggregate over a film's viewers.
-    """
+def _draw_films(log: DataFrame, sampling: str, draws: int, seed: int) -> DataFrame:
+    """user_id, positive_id, draw_no and the drawn item_id; draw 0 is the positive itself."""
     baskets = materialize(user_baskets(log))
-    masses = basket_pairs(baskets).groupBy("item_id").agg(mass.alias("mass"))
-    line = broadcast_if_small(with_offset(masses, ["item_id"], F.col("mass")))
+    masses = basket_pairs(baskets).groupBy("item_id").agg(F.expr(SAMPLINGS[sampling]).alias("mass"))
+    line = materialize(with_offset(masses, ["item_id"], F.col("mass")))
     n_films, line_length = line.agg(F.count("*"), F.zeroifnull(F.sum("mass"))).first()
-    seen = basket_pairs(spread_users(baskets)).join(line, "item_id")
+    seen = salted_join(basket_pairs(spread_users(baskets)), line, "item_id")
     points = _draw_points(seen, line_length, draws, seed)
 
     # Cells of the mean mass turn the range lookup into an equi-join with two films per cell.
@@ -62,7 +63,7 @@ def _draw_films(log: DataFrame, mass: Column, draws: int, seed: int) -> DataFram
     cells = F.explode(F.sequence(floor_div(first, width), floor_div(last, width)))
     return (
         points.withColumn("cell", floor_div(F.col("point"), width))
-        .join(line.withColumn("cell", cells), "cell")
+        .join(hint_if_small(line.withColumn("cell", cells)), "cell")
         .where(F.col("point").between(first, last))
         .select("user_id", "positive_id", "draw_no", "item_id")
     )
@@ -74,19 +75,25 @@ def _negatives(drawn: DataFrame) -> DataFrame:
 
 def sample_negatives_uniform(log: DataFrame, draws: int = 1, seed: int = 42) -> DataFrame:
     """For each user and seen film, `draws` films that others have seen, all equally likely."""
-    return _negatives(_draw_films(log, F.lit(1), draws, seed))
+    return _negatives(_draw_films(log, "uniform", draws, seed))
 
 
 def sample_negatives_popularity(log: DataFrame, draws: int = 1, seed: int = 42) -> DataFrame:
     """As `sample_negatives_uniform`, with a film's chance in proportion to its audience."""
-    return _negatives(_draw_films(log, F.count("*"), draws, seed))
+    return _negatives(_draw_films(log, "popularity", draws, seed))
 
 
-def labelled_feature_rows(
-    log: DataFrame, tables: Tables, negatives: int = 1, seed: int = 42
+def labelled_rows(
+    log: DataFrame, negatives: int = 1, seed: int = 42, sampling: str = "uniform"
 ) -> DataFrame:
-    """Seen films (label 1) and uniform `negatives` for each (label 0), with film features."""
-    rows = _draw_films(log, F.lit(1), negatives, seed).select(
+    """Seen films (label 1) and `negatives` for each (label 0), drawn by one of `SAMPLINGS`."""
+    return _draw_films(log, sampling, negatives, seed).select(
         "user_id", "positive_id", (F.col("draw_no") == 0).cast("int").alias("label"), "item_id"
     )
-    return with_film_features(rows, tables)
+
+
+def labelled_feature_rows(
+    log: DataFrame, tables: Tables, negatives: int = 1, seed: int = 42, sampling: str = "uniform"
+) -> DataFrame:
+    """`labelled_rows` with each film's features."""
+    return with_film_features(labelled_rows(log, negatives, seed, sampling), tables)

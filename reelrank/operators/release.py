@@ -1,12 +1,14 @@
 """When films came out, going by their first views, and time features that follow from it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.calendar import (
+    DAY,
     elapsed_days,
     epoch_to_timestamp,
     midnight,
+    new_year,
     plausible_year,
     year_diff,
     year_end,
@@ -14,15 +16,20 @@ from reelrank.functions.calendar import (
 )
 from reelrank.operators.catalogue import attach
 from reelrank.operators.interactions import VIEW, present
-from reelrank.session import broadcast_if_small
+from reelrank.operators.skew import salted_join
+from reelrank.session import materialize
 
 # A film counts as a recent release for this many days.
 RECENT_DAYS = 90
+RECENT_FLAG = "recent_release"
+
+# The two spans of Unix seconds, each without its end, in which a film is recent by the calendar.
+RECENT_SPANS = (("recent_from", "recent_until"), ("again_from", "again_until"))
 
 
 def lookup_item_attributes(log: DataFrame, films: DataFrame) -> DataFrame:
-    """Add narrow facts, one row per film, to every log row without shuffling the log for them."""
-    return attach(log, broadcast_if_small(films))
+    """Add facts, one row per film, to every log row; small ones without shuffling the log."""
+    return salted_join(log, materialize(films), "item_id", how="left")
 
 
 def first_rated(log: DataFrame) -> DataFrame:
@@ -77,25 +84,50 @@ def recent_release(log: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     return lookup_item_attributes(log, first_rated(log)).select(
         *VIEW,
         since.alias("days_since_first"),
-        F.when(since <= days, 1).otherwise(0).alias("recent_release"),
+        F.when(since <= days, 1).otherwise(0).alias(RECENT_FLAG),
     )
 
 
-def recent_release_calendar(
+def recent_spans(
     log: DataFrame, years: DataFrame, days: int = RECENT_DAYS, year_gap: int = 1
 ) -> DataFrame:
-    """Flag each row whose film was a recent release then, going by its release year.
+    """When each film of `years` is a recent release, as item_id and `RECENT_SPANS`.
 
-    In the release year that is within `days` of the anchor. `year_gap` years later it is within
-    `days` of the release year's last day.
+    In the release year, whatever year that is, it is until `days` after the anchor. `year_gap`
+    years later it is until `days` after the release year's last day.
     """
-    ts, year = F.col("ts"), F.col("release_year")
-    age = year_diff(ts, year)
-    start = F.when(age == 0, F.col("anchor_ts")).when(age == year_gap, midnight(year_end(year)))
-    anchors = release_anchor(years, log).select("item_id", "release_year", "anchor_ts")
-    return lookup_item_attributes(log, anchors).select(
-        *VIEW, F.when(elapsed_days(ts, start) <= days, 1).otherwise(0).alias("recent_release")
-    )
+    # Each task keeps a film's two earliest times only, so one pass finds both.
+    turn = F.dense_rank().over(Window.partitionBy("item_id").orderBy("ts"))
+    timed = log.select("item_id", "ts").where(present("item_id", "ts"))
+    earliest = timed.withColumn("turn", turn).where("turn <= 2").groupBy("item_id")
+    times = earliest.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("next_ts"))
+
+    year, reach = F.col("release_year").cast("bigint"), F.lit((days + 1) * DAY)
+    too_early = F.col("first_ts") < new_year(year)
+    anchor = F.when(too_early, F.nullif("next_ts", "first_ts")).otherwise(F.col("first_ts"))
+    after_anchor = F.try_add(anchor, reach)
+    edges = [
+        new_year(year),
+        F.when(after_anchor.isNotNull(), F.least(after_anchor, new_year(year + 1))),
+        new_year(year + year_gap),
+        F.least(new_year(year + 1) - DAY + reach, new_year(year + year_gap + 1)),
+    ]
+    names = [name for span in RECENT_SPANS for name in span]
+    return attach(years, times).select("item_id", *edges).toDF("item_id", *names)
+
+
+def is_recent(ts: Column) -> Column:
+    """1 if `ts` lies in one of its row's `RECENT_SPANS`; 0 if not, or if anything is missing."""
+    within = [F.when((ts >= F.col(start)) & (ts < F.col(end)), 1) for start, end in RECENT_SPANS]
+    return F.coalesce(*within, F.lit(0))
+
+
+def recent_release_calendar(
+    log: DataFrame, years: DataFrame, days: int = RECENT_DAYS, year_gap: int = 1
+) -> DataFrame:
+    """Flag each row whose film was a recent release then, by `recent_spans`."""
+    rows = lookup_item_attributes(log, recent_spans(log, years, days, year_gap))
+    return rows.select(*VIEW, is_recent(F.col("ts")).alias(RECENT_FLAG))
 
 
 def time_features(log: DataFrame, years: DataFrame) -> DataFrame:

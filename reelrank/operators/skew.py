@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.session import MAX_BROADCAST_ROWS, broadcast_if_small
+from reelrank.session import MAX_BROADCAST_ROWS, broadcast_if_small, is_small
 
 # A key with more rows than this is spread over several tasks.
 HOT_ROWS = 250_000
@@ -13,23 +13,25 @@ def salted_join(
     rows: DataFrame,
     facts: DataFrame,
     key: str,
-    size: str,
+    size: str | None = None,
     how: str = "inner",
     hot_rows: int = HOT_ROWS,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Inner- or left-join `rows` to narrow, materialized `facts` that have one row per `key`.
+    """Inner- or left-join `rows` to materialized `facts` that have one row per `key`.
 
-    Few facts are broadcast. Otherwise column `size` of `facts`, the key's number of rows, tells
-    which keys are hot. Only those are salted, with one copy of the fact per `hot_rows` rows.
+    Small facts are broadcast. Otherwise only the hot keys are salted, with one copy of the fact per
+    `hot_rows` rows. They are found by counting `rows`, unless `facts` has the counts as `size`.
     """
-    if facts.count() <= max_broadcast_rows:
+    if is_small(facts, max_broadcast_rows):
         return rows.join(F.broadcast(facts), key, how)
-    salts = F.greatest(F.ceil(F.col(size) / hot_rows), F.lit(1))
-    hot = broadcast_if_small(facts.select(key, salts.alias("salts")).where("salts > 1"))
+    sizes = facts.select(key, F.col(size).alias("count")) if size else rows.groupBy(key).count()
+    hot = sizes.select(key, F.ceil(F.col("count") / hot_rows).alias("salts")).where("salts > 1")
+    hot, salts = broadcast_if_small(hot), F.coalesce("salts", F.lit(1))
     # Salting by source partition also spreads exact copies of one row, and rows with a null key.
     source = F.spark_partition_id()
-    salt = F.when(F.col(key).isNull(), source).otherwise(source % F.coalesce("salts", F.lit(1)))
+    salt = F.when(F.col(key).isNull(), source).otherwise(source % salts)
     salted = rows.join(hot, key, "left").withColumn("salt", salt).drop("salts")
-    copies = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = facts.join(hot, key, "left").withColumn("salt", every_salt).drop("salts")
     return salted.join(copies, [key, "salt"], how).drop("salt")

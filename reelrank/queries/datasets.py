@@ -170,13 +170,13 @@ def prepare_recent_release_dataset(
 
 PREPARE_RECENT_RELEASE_DATASET_SQL = f"""
     WITH films AS (
-        SELECT item_id, release_year, epoch(make_date(release_year, 12, 31)) AS year_end,
+        SELECT item_id, release_year,
                if(year({sql.utc("first_ts")}) < release_year, second_ts, first_ts) AS anchor
-        FROM {sql.PLAUSIBLE_YEARS} JOIN {sql.RATING_TIMES} USING (item_id)
+        FROM film_years JOIN {sql.RATING_TIMES} USING (item_id)
     )
     SELECT user_id, item_id, ts,
            CASE WHEN year({sql.utc()}) = release_year AND ts - anchor < 91 * 86400 THEN 1
-                WHEN year({sql.utc()}) = release_year + 1 AND ts - year_end < 91 * 86400 THEN 1
+                WHEN year({sql.utc()}) - 1 = release_year AND dayofyear({sql.utc()}) <= 90 THEN 1
                 ELSE 0 END AS recent_release
     FROM train_ratings LEFT JOIN films USING (item_id)
 """

@@ -1,14 +1,18 @@
 """The Spark session, its shared working folder, and size-aware planning helpers."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,8 +27,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# About 64 MB as a hash table when rows hold a handful of numbers.
+# A table is broadcast only if it is measured to be within both.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 _Result = TypeVar("_Result")
 
@@ -38,6 +43,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _own_local_folder() -> str:
+    """A new folder for a session on one machine. Its checkpoints go at exit; its outputs stay."""
+    folder = Path(tempfile.mkdtemp(prefix="reelrank-"))
+
+    @atexit.register
+    def remove_checkpoints() -> None:
+        for checkpoint in folder.glob("*/rdd-*"):
+            shutil.rmtree(checkpoint, ignore_errors=True)
+
+    return str(folder)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext
@@ -45,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not folder and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="reelrank-"))
+        context.setCheckpointDir(folder or _own_local_folder())
     return context.getCheckpointDir()
 
 
@@ -61,16 +78,45 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """Eight bytes for the value and for each that is nested in it, and the length of any text."""
+    match kind:
+        case StringType() | BinaryType():
+            inner = F.octet_length(value)
+        case ArrayType(elementType=NumericType()):
+            inner = 8 * F.array_size(value)
+        case ArrayType(elementType=element):
+            start = F.lit(0).cast("bigint")
+            inner = F.aggregate(value, start, lambda total, x: total + _value_bytes(x, element))
+        case StructType():
+            inner = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+        case _:
+            return F.lit(8)
+    return 8 + F.zeroifnull(inner).cast("bigint")
+
+
+def table_size(rows: DataFrame) -> tuple[int, int]:
+    """The number of `rows`, and about how many bytes they take in memory."""
+    rows = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
+    size = sum(_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return tuple(rows.agg(F.count("*"), F.zeroifnull(F.sum(size))).first())
+
+
+def is_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    n_rows, n_bytes = table_size(stored)
+    return n_rows <= max_rows and n_bytes <= MAX_BROADCAST_BYTES
+
+
 def hint_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count narrow rows that are already stored, and mark them for broadcast only if few."""
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    """Measure rows that are already stored, and mark them for broadcast only if they are small."""
+    return F.broadcast(stored) if is_small(stored, max_rows) else stored
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialize narrow `rows`, and mark them for broadcast only if they prove to be few.
+    """Materialize `rows`, and mark them for broadcast only if they prove to be small.
 
     Spark sizes an aggregate of the log like the log itself, and would shuffle the whole log to
-    join it back. Above `max_rows` the join stays an ordinary shuffle join.
+    join it back. Beyond the limits the join stays an ordinary shuffle join.
     """
     return hint_if_small(materialize(rows), max_rows)
 

@@ -4,6 +4,7 @@ from collections import ChainMap, defaultdict
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.session import run_side_by_side
 from reelrank.sources.files import list_names, publishing
@@ -35,7 +36,22 @@ class NameClashError(ValueError):
 
 def write_delimited(rows: DataFrame, path: str, separator: str) -> None:
     """Write a folder of parts, each with the header. Nulls become empty fields."""
-    rows.write.csv(path, sep=separator, header=True, **_DIALECT)
+    if len({name.lower() for name in rows.columns}) == len(rows.columns):
+        rows.write.csv(path, sep=separator, header=True, **_DIALECT)
+    else:
+        _write_with_clashing_names(rows, path, separator)
+
+
+def _write_with_clashing_names(rows: DataFrame, path: str, separator: str) -> None:
+    """Spark refuses columns such as 'Drama' and 'drama', so here the header is written as data."""
+    options = {"sep": separator, **_DIALECT}
+    header = F.to_csv(F.struct([F.lit(name) for name in rows.columns]), options)
+    numbered = rows.toDF(*(f"field_{place}" for place in range(len(rows.columns))))
+    # The low 33 bits of this id count the rows of a partition.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    line = F.concat_ws("\n", F.when(opens_file, header), F.to_csv(F.struct("*"), options))
+    first_file = rows.sparkSession.range(1, numPartitions=1).select(header)
+    first_file.union(numbered.select(line)).write.option("maxRecordsPerFile", 0).text(path)
 
 
 def read_header(spark: SparkSession, path: str, separator: str) -> list[str]:

@@ -4,7 +4,7 @@ import pytest
 
 from reelrank.operators.ranking import top_k_per_user
 from reelrank.queries import behaviour, catalogue, ensembles, examples
-from reelrank.session import broadcast_if_small, materialize, shared_folder, work_folder
+from reelrank.session import broadcast_if_small, is_small, materialize, shared_folder, work_folder
 from tests.support import settings
 
 
@@ -59,6 +59,13 @@ def test_only_a_table_that_proves_small_is_broadcast(spark, plan_of):
     assert "BroadcastHashJoin" in small and "Broadcast" not in large
 
 
+def test_a_few_rows_of_long_lists_are_not_small(spark):
+    def lists(length):
+        return spark.range(70).selectExpr(f"array_repeat(struct(repeat('x', 1000)), {length})")
+
+    assert is_small(lists(10)) and not is_small(lists(1_000))
+
+
 def test_work_goes_to_the_shared_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
     assert root in shared_folder(spark) and work_folder(spark, "x").startswith(root)

@@ -48,10 +48,10 @@ def test_no_window_holds_a_whole_hot_user(spark):
     assert places.agg(F.max("place")).first()[0] <= 100 + 6 + 2
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_equals_the_plain_one(log, how):
+@pytest.mark.parametrize("how, size", [("inner", "activity"), ("left", "activity"), ("left", None)])
+def test_a_salted_join_equals_the_plain_one(log, how, size):
     facts = user_activity(log)
-    salted = salted_join(log, facts, "user_id", "activity", how, hot_rows=20, max_broadcast_rows=0)
+    salted = salted_join(log, facts, "user_id", size, how, hot_rows=20, max_broadcast_rows=0)
     assert rows_of(salted) == rows_of(log.join(facts, "user_id", how))
 
 
