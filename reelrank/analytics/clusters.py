@@ -1,12 +1,11 @@
 """Groups of users with similar genre tastes, found by k-means."""
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import sorted_structs
 from reelrank.session import hint_if_small, materialize
 
 
@@ -19,20 +18,24 @@ def assign_clusters(vectors: DataFrame, clusters: int = 3, seed: int = 42) -> Da
     return kmeans.fit(points).transform(points).drop("features")
 
 
-def cluster_profiles(assigned: DataFrame, genres: Sequence[str]) -> DataFrame:
-    """Each cluster's size and mean shares. `cluster_id` counts from 0 by smallest user id."""
-    means = F.array([F.avg(F.col("vector")[place]) for place in range(len(genres))])
-    profiles = assigned.groupBy("label").agg(
+def cluster_profiles(assigned: DataFrame, places: DataFrame) -> DataFrame:
+    """Each cluster's size and mean shares. `cluster_id` counts from 0 by smallest user id.
+
+    `places` gives the genre at each place of the vectors, from 1.
+    """
+    shares = assigned.select("label", "user_id", F.posexplode("vector").alias("index", "share"))
+    means = shares.groupBy("label", (F.col("index") + 1).alias("place")).agg(
         F.min("user_id").alias("first_user"),
         F.count("*").alias("n_users"),
-        means.cast("array<double>").alias("mean_shares"),
+        F.avg("share").alias("share"),
     )
-    return profiles.select(
+    clusters = means.join(places, "place").groupBy("label", "first_user", "n_users")
+    return clusters.agg(sorted_structs("genre", "share").alias("means")).select(
         (F.row_number().over(Window.orderBy("first_user")) - 1).alias("cluster_id"),
         "label",
         "n_users",
-        F.lit(list(genres)).cast("array<string>").alias("genres"),
-        "mean_shares",
+        F.col("means.genre").alias("genres"),
+        F.col("means.share").alias("mean_shares"),
     )
 
 

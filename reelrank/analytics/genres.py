@@ -3,40 +3,36 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.analytics.pairwise import pairwise_sums, products
+from reelrank.analytics.pairwise import label_pairs
 from reelrank.functions.calendar import period_start
 from reelrank.functions.numbers import share_of_total
 from reelrank.operators.catalogue import attach
 from reelrank.operators.interactions import complete_rows, distinct_views
-from reelrank.operators.labels import genre_lists, label_flags, label_vocabulary
+from reelrank.operators.labels import genre_lists
 from reelrank.operators.sessions import BULK_SESSION_VIEWS, SESSION_GAP_SECONDS, with_session_size
 
 
 def _genre_matrix(genres: DataFrame) -> DataFrame:
-    """Films per ordered genre pair, zeros and the diagonal included, and all films with a genre."""
-    labels = label_vocabulary(genres, "genre")
-    flags = F.array(label_flags(F.col("genres"), labels)).cast("array<int>").alias("vector")
-    return pairwise_sums(genre_lists(genres).select(flags), labels, products).select(
-        F.col("label_a").alias("genre_a"),
-        F.col("label_b").alias("genre_b"),
-        F.col("total").cast("bigint").alias("n_films"),
-        F.col("n_vectors").alias("all_films"),
-    )
+    """`n_films` per ordered genre pair, zeros and the diagonal included, and each one's count."""
+    labelled = genre_lists(genres).withColumn("genre", F.explode("genres"))
+    together = labelled.select("genre", F.explode("genres")).toDF("genre_a", "genre_b")
+    shared = together.groupBy("genre_a", "genre_b").agg(F.count("*").alias("n_films"))
+    pairs = label_pairs(labelled.groupBy("genre").count(), "genre")
+    return pairs.join(shared, ["genre_a", "genre_b"], "left").fillna({"n_films": 0})
 
 
 def genre_cooccurrence(genres: DataFrame) -> DataFrame:
     """The films that each pair of genres shares. A genre with itself gives its own films."""
-    return _genre_matrix(genres).where(F.col("genre_a") <= F.col("genre_b")).drop("all_films")
+    return _genre_matrix(genres).where("genre_a <= genre_b").select("genre_a", "genre_b", "n_films")
 
 
 def genre_correlation(genres: DataFrame) -> DataFrame:
     """Pearson correlation of each pair's 0/1 film flags; null if either is on every film."""
-    own_films = F.max(F.when(F.col("genre_a") == F.col("genre_b"), F.col("n_films")))
-    a, b = (own_films.over(Window.partitionBy(side)) for side in ("genre_a", "genre_b"))
-    n = F.col("all_films").cast("double")
+    n = genre_lists(genres).agg(F.count("*").cast("double")).scalar()
+    a, b = F.col("count_a"), F.col("count_b")
     correlation = F.try_divide(n * F.col("n_films") - a * b, F.sqrt((n - a) * a * (n - b) * b))
     pairs = _genre_matrix(genres).select("genre_a", "genre_b", correlation.alias("correlation"))
-    return pairs.where(F.col("genre_a") < F.col("genre_b"))
+    return pairs.where("genre_a < genre_b")
 
 
 def genre_network(genres: DataFrame, min_weight: int = 1) -> DataFrame:

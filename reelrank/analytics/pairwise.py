@@ -1,47 +1,22 @@
-"""A label-by-label table of sums over many vectors, without expanding any row into pairs."""
+"""Reports with a row for every pair of labels, from rows that each have only a few labels."""
 
-from collections.abc import Callable, Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrow import to_matrix
-
-
-def products(vectors: np.ndarray) -> np.ndarray:
-    return vectors.T @ vectors
-
+from reelrank.operators.numbering import with_row_number
+from reelrank.session import materialize
 
-def squared_differences(vectors: np.ndarray) -> np.ndarray:
-    """Computed directly, since expanding the square would blur nearly equal columns."""
-    return np.stack([np.square(vectors - column[:, None]).sum(axis=0) for column in vectors.T])
 
+def label_pairs(labels: DataFrame, column: str) -> DataFrame:
+    """Every ordered pair of the rows of `labels`, one per `column`, as NAME_a and NAME_b.
 
-def pairwise_sums(
-    vectors: DataFrame, labels: Sequence[str], summarize: Callable[[np.ndarray], np.ndarray]
-) -> DataFrame:
-    """label_a, label_b, `total` and `n_vectors` for every ordered pair of `labels`.
-
-    Column `vector` has one place per label. `summarize` reduces a batch of vectors to a
-    label-by-label matrix, and each task sends on just the sum of its matrices.
+    These are the rows of the report, to which the pairs that really occur are then joined.
     """
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n_vectors = np.zeros((len(labels), len(labels))), 0
-        for batch in batches:
-            total += summarize(to_matrix(batch["vector"]))
-            n_vectors += len(batch)
-        if n_vectors:
-            names, (a, b) = pa.array(labels), np.indices(total.shape).reshape(2, -1)
-            columns = [names.take(a), names.take(b), total.ravel(), np.full(len(a), n_vectors)]
-            yield pa.record_batch(columns, ["label_a", "label_b", "total", "n_vectors"])
-
-    schema = "label_a string, label_b string, total double, n_vectors bigint"
-    return (
-        vectors.select("vector")
-        .mapInArrow(sum_partition, schema)
-        .groupBy("label_a", "label_b")
-        .agg(F.sum("total").alias("total"), F.sum("n_vectors").alias("n_vectors"))
+    labels = materialize(labels)
+    numbered = with_row_number(labels, [column], "place")
+    first, second = (
+        numbered.select("place", *(F.col(name).alias(f"{name}_{side}") for name in labels.columns))
+        for side in "ab"
     )
+    partners = F.explode(F.sequence(F.lit(1), F.lit(labels.count())))
+    return first.withColumn("place", partners).join(second, "place").drop("place")

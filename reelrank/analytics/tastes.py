@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.analytics.pairwise import pairwise_sums, squared_differences
+from reelrank.analytics.pairwise import label_pairs
 from reelrank.functions.arrays import or_empty
 from reelrank.functions.numbers import floor_div
 from reelrank.operators.catalogue import attach
 from reelrank.operators.interactions import complete_rows
-from reelrank.operators.labels import genre_lists, label_vocabulary
+from reelrank.operators.labels import genre_lists
+from reelrank.operators.numbering import encode_ids
 from reelrank.operators.ranking import top_k
 from reelrank.operators.timeline import number_views
 from reelrank.session import broadcast_if_small, materialize
@@ -34,23 +35,45 @@ def user_genre_preference(log: DataFrame, genres: DataFrame) -> DataFrame:
     return _genre_counts(complete_rows(log), genres, ["user_id"]).where(F.col("genre").isNotNull())
 
 
-def preference_vectors(log: DataFrame, genres: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each user's genre shares as a `vector`, and the watched genres that its places stand for."""
-    watched = genres.join(complete_rows(log).select("item_id").distinct(), "item_id", "left_semi")
-    labels = label_vocabulary(watched, "genre")
-    shares = F.map_from_entries(F.collect_list(F.struct("genre", "share"))).alias("shares")
-    vector = F.array([F.zeroifnull(F.col("shares")[label]) for label in labels])
-    users = user_genre_preference(log, genres).groupBy("user_id").agg(shares)
-    return users.select("user_id", vector.cast("array<double>").alias("vector")), labels
+def preference_vectors(log: DataFrame, genres: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each user's genre shares as a `vector`, and each watched genre's `place` in it, from 1."""
+    shares = materialize(user_genre_preference(log, genres))
+    places = broadcast_if_small(encode_ids(shares, "genre", "place"))
+    by_place = F.map_from_entries(F.collect_list(F.struct("place", "share"))).alias("shares")
+    users = shares.join(places, "genre").groupBy("user_id").agg(by_place)
+    every_place = F.sequence(F.lit(1), F.lit(places.count()))
+    vector = F.transform(every_place, lambda place: F.zeroifnull(F.col("shares")[place]))
+    return users.select("user_id", vector.alias("vector")), places
 
 
 def genre_distances(log: DataFrame, genres: DataFrame) -> DataFrame:
-    """Euclidean distance between genres over all users' shares, nearest neighbour first."""
-    vectors, labels = preference_vectors(log, genres)
-    pairs = pairwise_sums(vectors, labels, squared_differences).select(
-        F.col("label_a").alias("genre"),
-        F.col("label_b").alias("other_genre"),
-        F.sqrt("total").alias("distance"),
+    """Euclidean distance between genres over all users' shares, nearest neighbour first.
+
+    Users with both genres add their squared difference, and the others the square of their one
+    share. Expanding the first square instead would blur the distance of nearly equal genres.
+    """
+    tastes = F.collect_list(F.struct("genre", "share")).alias("tastes")
+    users = materialize(user_genre_preference(log, genres).groupBy("user_id").agg(tastes))
+    liked = users.select("tastes", F.inline("tastes"))
+    a, b, n_users = F.col("share"), F.col("share_b"), F.count("*")
+    both = (
+        liked.select("genre", a, F.inline("tastes").alias("genre_b", "share_b"))
+        .groupBy(F.col("genre").alias("genre_a"), "genre_b")
+        .agg(n_users, F.sum((a - b) * (a - b)), F.sum(a * a), F.sum(b * b))
+        .toDF("genre_a", "genre_b", "users", "apart", "shared_a", "shared_b")
+    )
+    totals = liked.groupBy("genre").agg(n_users.alias("users"), F.sum(a * a).alias("squares"))
+
+    def alone(side: str) -> Column:
+        rest = F.greatest(F.col(f"squares_{side}") - F.col(f"shared_{side}"), F.lit(0))
+        return F.when(F.col(f"users_{side}") > F.col("users"), rest).otherwise(0)
+
+    pairs = (
+        label_pairs(totals, "genre")
+        .join(both, ["genre_a", "genre_b"], "left")
+        .fillna(0)
+        .select("genre_a", "genre_b", F.sqrt(F.col("apart") + (alone("a") + alone("b"))))
+        .toDF("genre", "other_genre", "distance")
     )
     nearest_first = Window.partitionBy("genre").orderBy(F.round("distance", 9), "other_genre")
     return pairs.where(F.col("genre") != F.col("other_genre")).withColumn(

@@ -151,10 +151,10 @@ def user_taste_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Find three groups of users with similar genre tastes, and store each group's profile."""
-    vectors, labels = tastes.preference_vectors(*_log_and_genres(spark, data_dir))
+    vectors, places = tastes.preference_vectors(*_log_and_genres(spark, data_dir))
     assigned = clusters.assign_clusters(vectors)
     path = f"{out_dir or work_folder(spark, 'taste-clusters')}/profiles"
-    profiles = save_table(clusters.cluster_profiles(assigned, labels), path)
+    profiles = save_table(clusters.cluster_profiles(assigned, places), path)
     return clusters.cluster_members(assigned, profiles)
 
 
