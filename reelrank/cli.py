@@ -1,4 +1,4 @@
-"""The command line: list jobs, run one, prepare a dataset, or carry out a run configuration."""
+"""The command line: list jobs, run one, prepare a dataset, or carry out a run or a comparison."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ import sys
 import tomllib
 from collections.abc import Sequence
 
+from reelrank.plans.comparison import ComparisonConfig, compare_models
 from reelrank.plans.prepare import RECIPES, prepare_dataset
 from reelrank.plans.run import RunConfig, run
 from reelrank.queries import all_jobs
@@ -42,6 +43,12 @@ def _run_config(arguments: argparse.Namespace) -> None:
     experiment.metrics.show()
 
 
+def _compare(arguments: argparse.Namespace) -> None:
+    with open(arguments.config, "rb") as file:
+        config = ComparisonConfig.from_mapping(tomllib.load(file))
+    compare_models(build_session(arguments.master), config).show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelrank", description=__doc__)
     parser.add_argument("--master", help="Spark master URL; by default the one spark-submit gives")
@@ -64,6 +71,10 @@ def _parser() -> argparse.ArgumentParser:
     whole = commands.add_parser("run", help="prepare, train, evaluate and submit from a TOML file")
     whole.add_argument("config")
     whole.set_defaults(action=_run_config)
+
+    compare = commands.add_parser("compare", help="submit the best of the models in a TOML file")
+    compare.add_argument("config")
+    compare.set_defaults(action=_compare)
     return parser
 
 

@@ -3,6 +3,7 @@
 With P the inverse of X'X + l2 I, the weight from film i to film j is -P[i,j] / P[j,j] (Steck,
 "Embarrassingly Shallow Autoencoders for Sparse Data", 2019). The log enters only through X'X,
 whose inverse is computed tile by tile on the executors. Films take their positions in id order.
+The model has the square of the catalogue in weights, and fitting it costs the cube.
 """
 
 from collections.abc import Iterator
@@ -14,29 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import sorted_structs
-from reelrank.functions.arrow import from_rows, locate, to_matrix, to_rows
+from reelrank.functions.arrow import flat_values, from_rows, row_of_values, to_matrix, to_rows
 from reelrank.models.block_inverse import TILE_SCHEMA, negated_inverse, read_tiles, tile_table
 from reelrank.models.cooccurrence import cooccurrence_rows
-from reelrank.models.retrieval import Scorer, rank_catalogue
-from reelrank.operators.interactions import basket_pairs
-from reelrank.operators.ranking import TOP_K
-
-# The model has the square of this many weights, 320 GB, and fitting it costs the cube.
-MAX_FILMS = 200_000
+from reelrank.models.interface import Ranker
+from reelrank.models.retrieval import CatalogueRanker, Scorer
+from reelrank.operators.interactions import PAIR, present
+from reelrank.operators.numbering import encode_ids
+from reelrank.operators.skew import salted_join
+from reelrank.session import hint_if_small, materialize, spread_users
 
 # 8 MB per tile.
 MAX_TILE_SIDE = 1_024
 
+# Cells of the 0/1 matrix of users by seen films that scoring holds at a time: 32 MB.
+_FLAGS_AT_ONCE = 2**22
+
 # The part of one matrix row that lies in one column of tiles.
 _STRIP_SCHEMA = "position bigint, col int, cells binary"
 
 
-def _film_ids(rows: DataFrame) -> np.ndarray:
-    """The distinct films of `rows` in order."""
-    films = rows.select("item_id").distinct().limit(MAX_FILMS + 1).toArrow()
-    if len(films) > MAX_FILMS:
-        raise ValueError(f"over {MAX_FILMS} films need the sparse model, fit_ease_neighbours")
-    return np.sort(films["item_id"].to_numpy())
+def _positioned_baskets(log: DataFrame, films: DataFrame, how: str) -> DataFrame:
+    """Each user's `seen` films, and the `positions` of those among them that `films` has."""
+    pairs = salted_join(log.select(PAIR).where(present(*PAIR)), films, "item_id", how=how)
+    lists = F.collect_set("item_id").alias("seen"), F.collect_set("position").alias("positions")
+    return pairs.groupBy("user_id").agg(*lists)
 
 
 def _strip_batch(strips: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
@@ -45,17 +48,17 @@ def _strip_batch(strips: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
     return pa.record_batch(columns, ["position", "col", "cells"])
 
 
-def _gram_tiles(rows: DataFrame, films: np.ndarray, side: int, l2: float) -> DataFrame:
+def _gram_tiles(rows: DataFrame, n_films: int, side: int, l2: float) -> DataFrame:
     """The tiles of X'X + l2 I from its sparse rows. Padding holds only the ridge."""
-    n_blocks = ceil(len(films) / side)
+    n_blocks = ceil(n_films / side)
 
     def cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            positions, strips = films.searchsorted(batch["src_item"].to_numpy()), []
+            positions, strips = batch["src_item"].to_numpy(), []
             sparse = zip(positions, to_rows(batch["dst_items"]), to_rows(batch["counts"]))
             for position, others, counts in sparse:
                 dense = np.zeros((n_blocks, side))
-                dense.flat[films.searchsorted(others)] = counts
+                dense.flat[others] = counts
                 strips += [(position, col, dense[col]) for col in range(position // side, n_blocks)]
             yield _strip_batch(strips)
 
@@ -74,56 +77,71 @@ def _gram_tiles(rows: DataFrame, films: np.ndarray, side: int, l2: float) -> Dat
     )
 
 
-def _weight_rows(tiles: DataFrame, films: np.ndarray, side: int) -> DataFrame:
+def _weight_rows(tiles: DataFrame, n_films: int, side: int) -> DataFrame:
     """Each row of the symmetric inverse over its diagonal entry, in which the sign cancels."""
 
     def cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, col, tile in read_tiles(batch):
                 for (down, across), cells in {(col, row): tile.T, (row, col): tile}.items():
-                    positions = range(down * side, len(films))
+                    positions = range(down * side, n_films)
                     yield _strip_batch([(at, across, strip) for at, strip in zip(positions, cells)])
 
     def to_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             positions, weights = batch["position"].to_numpy(), []
             for position, strips in zip(positions, batch["strips"]):
-                line = np.frombuffer(b"".join(strips.as_py()), count=len(films))
+                line = np.frombuffer(b"".join(strips.as_py()), count=n_films)
                 weights.append(line / -line[position])
                 weights[-1][position] = 0.0
-            yield pa.record_batch({"item_id": films[positions], "weights": from_rows(weights)})
+            yield pa.record_batch({"position": positions, "weights": from_rows(weights)})
 
     return (
         tiles.mapInArrow(cut_tiles, _STRIP_SCHEMA)
         .repartition("position")
         .groupBy("position")
         .agg(sorted_structs("col", "cells")["cells"].alias("strips"))
-        .mapInArrow(to_weights, "item_id bigint, weights array<double>")
+        .mapInArrow(to_weights, "position bigint, weights array<double>")
     )
 
 
-def fit_ease(
-    baskets: DataFrame, l2: float = 250.0, max_tile_side: int = MAX_TILE_SIDE
-) -> DataFrame:
-    """One row per film: item_id, and the `weights` to it from all films in id order."""
-    films = _film_ids(basket_pairs(baskets))
-    side = ceil(len(films) / ceil(len(films) / max_tile_side)) if len(films) else 1
-    gram = _gram_tiles(cooccurrence_rows(baskets), films, side, l2)
-    return _weight_rows(negated_inverse(gram, ceil(len(films) / side)), films, side)
+def fit_ease(log: DataFrame, l2: float = 250.0, max_tile_side: int = MAX_TILE_SIDE) -> DataFrame:
+    """Per seen film: item_id, its `position`, and the `weights` to it from all positions."""
+    numbered = encode_ids(log.where(present(*PAIR)), "item_id", "number")
+    films = materialize(numbered.select("item_id", (F.col("number") - 1).alias("position")))
+    baskets = _positioned_baskets(log, films, "inner").drop("seen").toDF("user_id", "item_ids")
+    n_films = films.count()
+    side = ceil(n_films / ceil(n_films / max_tile_side)) if n_films else 1
+    gram = _gram_tiles(cooccurrence_rows(materialize(baskets)), n_films, side, l2)
+    weights = _weight_rows(negated_inverse(gram, ceil(n_films / side)), n_films, side)
+    return weights.join(hint_if_small(films), "position").select("item_id", "position", "weights")
+
+
+def _sum_of_weights(targets: pa.Table) -> Scorer:
+    weights = to_matrix(targets["weights"])
 
+    def score(users: pa.RecordBatch) -> np.ndarray:
+        """A matrix product for the batch, over the films that any of its users has seen."""
+        sources, columns = np.unique(flat_values(users["positions"]), return_inverse=True)
+        rows, scores = row_of_values(users["positions"]), np.zeros((len(users), len(targets)))
+        step = max(1, _FLAGS_AT_ONCE // len(users))
+        for first in range(0, len(sources), step):
+            some, inside = sources[first : first + step], columns // step == first // step
+            seen = np.zeros((len(users), len(some)))
+            seen[rows[inside], columns[inside] - first] = 1
+            scores += seen @ weights.take(some, axis=1).T
+        return scores
 
-def recommend_ease(baskets: DataFrame, model: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Each user's `k` best unseen films by the summed weights, rounded to nine decimals."""
-    films = _film_ids(model)
+    return score
 
-    def sum_of_weights(targets: pa.Table) -> Scorer:
-        by_source = np.ascontiguousarray(to_matrix(targets["weights"]).T)
 
-        def score(users: pa.RecordBatch) -> np.ndarray:
-            places = (locate(films, np.sort(seen)) for seen in to_rows(users["seen"]))
-            return np.stack([by_source[at[known]].sum(axis=0) for at, known in places])
+def ease_ranker(model: DataFrame) -> Ranker:
+    """Ranks by the summed weights from a user's films, rounded to nine decimals."""
+    films = model.select("item_id", "position")
+    catalogue = CatalogueRanker(model.drop("position"), n_bytes=8 * films.count() ** 2)
 
-        return score
+    def rank(history: DataFrame, k: int) -> DataFrame:
+        users = spread_users(_positioned_baskets(history, films, "left"))
+        return catalogue.top_k(users, _sum_of_weights, k, decimals=9)
 
-    users = baskets.withColumnRenamed("item_ids", "seen")
-    return rank_catalogue(users, model, sum_of_weights, k, decimals=9)
+    return rank

@@ -1,37 +1,63 @@
 """Smoothing user and film vectors over the graph of who has seen what.
 
 A node's next layer sums its neighbours' vectors, each divided by the root of the two degrees
-(He et al., "LightGCN", 2020). Edges stay packed in their user's row, and sums towards a popular
-film are combined within each task before they are shuffled.
+(He et al., "LightGCN", 2020). Edges stay packed in their user's row, and a layer is one exchange
+with the blocks of users.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.interactions import basket_pairs, user_baskets
-from reelrank.session import MAX_BROADCAST_ROWS, hint_if_small, materialize, spread_users
-
-
-def _scaled(vector: Column | str, divisor: Column | int) -> Column:
-    return F.transform(vector, lambda value: value / divisor)
-
-
-def _root_degree() -> Column:
-    return F.sqrt(F.greatest("degree", F.lit(1)))
-
-
-def _with_layer(nodes: DataFrame, layer: Column, total: Column) -> DataFrame:
-    """Set the `message` that a node sends its neighbours next, and the `total` of its layers."""
-    return nodes.withColumns({"message": _scaled(layer, _root_degree()), "total": total})
-
-
-def _receive(nodes: DataFrame, messages: DataFrame, node: str, size: int) -> DataFrame:
-    """Advance `nodes` by one layer. One that gets no message has no edges, and keeps its total."""
-    sums = ", ".join(f"sum(message[{place}])" for place in range(size))
-    inbox = messages.groupBy(node).agg(F.expr(f"array({sums})").alias("received"))
-    layer = _scaled("received", _root_degree())
-    total = F.coalesce(F.zip_with("total", layer, lambda so_far, new: so_far + new), "total")
-    return _with_layer(nodes.join(inbox, node, "left"), layer, total).drop("received")
+from reelrank.functions.arrow import flat_values, row_of_values
+from reelrank.models.blocks import (
+    FILM,
+    NODE,
+    USER,
+    Blocks,
+    deal_users,
+    node,
+    nodes_of,
+    places,
+    spread_both_ways,
+    sum_vectors,
+)
+from reelrank.operators.interactions import user_baskets
+from reelrank.operators.skew import salted_join
+from reelrank.session import materialize
+
+
+def _next_layer(baskets: pa.Table, nodes: pa.Table, vectors: np.ndarray) -> np.ndarray:
+    users = places(nodes, USER, baskets["user_id"].to_numpy())[row_of_values(baskets["item_ids"])]
+    films = places(nodes, FILM, flat_values(baskets["item_ids"]))
+    scale = 1 / np.sqrt(nodes["degree"].to_numpy())
+    return spread_both_ways(vectors, users, films, scale[users] * scale[films])
+
+
+class ViewingGraph:
+    """The users and films of a log, with the `degrees` (kind, id, degree) of those nodes."""
+
+    def __init__(self, log: DataFrame):
+        baskets, count = deal_users(materialize(user_baskets(log)), "item_ids")
+        users = baskets.select("block", F.lit(USER), "user_id", F.size("item_ids"))
+        films = baskets.select("block", F.inline(nodes_of(FILM, "item_ids")))
+        edges = films.groupBy("block", *NODE).count().union(users)
+        self.degrees = edges.groupBy(NODE).agg(F.sum("count").alias("degree"))
+        routes = materialize(edges.drop("count").join(self.degrees, NODE))
+        self._blocks = Blocks(baskets, routes, count)
+
+    def smooth(self, vectors: DataFrame, size: int, depth: int) -> DataFrame:
+        """The mean of layers 0 to `depth` for stored (kind, id, vector) rows that cover the graph.
+
+        The map is linear and symmetric, so it also carries a gradient back to layer 0.
+        """
+        share = F.transform("vector", lambda value: value.cast("double") / (depth + 1))
+        total = first = vectors.select(*NODE, share.alias("vector"))
+        for _ in range(depth):
+            received = self._blocks.contributions(total, _next_layer)
+            total = sum_vectors(first.union(received), NODE, size)
+        return total
 
 
 def lightgcn_propagate(
@@ -41,31 +67,15 @@ def lightgcn_propagate(
 
     Only views between a user and a film that both have a vector, of length `size`, are edges.
     """
-    layer0 = F.col("embedding").cast("array<double>")
-    baskets = user_baskets(log.join(film_vectors, "item_id", "left_semi"))
-    baskets = baskets.withColumn("degree", F.size("item_ids"))
-    users = user_vectors.join(baskets, "user_id", "left")
-    users = _with_layer(users, layer0, layer0).drop("embedding")
-    users = materialize(spread_users(users))
-    degrees = basket_pairs(users).groupBy("item_id").agg(F.count("*").alias("degree"))
-    films = _with_layer(film_vectors.join(degrees, "item_id", "left"), layer0, layer0)
-    films = films.drop("embedding")
-    max_film_rows = MAX_BROADCAST_ROWS * 8 // (8 + size)
-    for layer in range(depth):
-        users = materialize(spread_users(users)) if layer else users
-        films = materialize(films)
-        senders = hint_if_small(films.select("item_id", "message"), max_film_rows)
-        to_users = basket_pairs(users).join(senders, "item_id")
-        to_films = users.select(F.explode("item_ids").alias("item_id"), "message")
-        users = _receive(users, to_users, "user_id", size)
-        films = _receive(films, to_films, "item_id", size)
-
-    def result(nodes: DataFrame, node_type: str, node: str) -> DataFrame:
-        return nodes.select(
-            F.lit(node_type).alias("node_type"),
-            F.col(node).alias("node_id"),
-            F.zeroifnull("degree").cast("bigint").alias("degree"),
-            _scaled("total", depth + 1).alias("embedding"),
-        )
-
-    return result(users, "user", "user_id").unionByName(result(films, "film", "item_id"))
+    for vectors, key in ((film_vectors, "item_id"), (user_vectors, "user_id")):
+        log = salted_join(log, vectors.select(key), key)
+    graph = ViewingGraph(log)
+    users = user_vectors.select(node(USER, "user_id").alias("node"), "embedding")
+    both = users.union(film_vectors.select(node(FILM, "item_id"), "embedding"))
+    smoothed = graph.smooth(both.select("node.*", F.col("embedding").alias("vector")), size, depth)
+    return smoothed.join(graph.degrees, NODE, "left").select(
+        F.when(F.col("kind") == USER, "user").otherwise("film").alias("node_type"),
+        F.col("id").alias("node_id"),
+        F.zeroifnull("degree").alias("degree"),
+        F.col("vector").alias("embedding"),
+    )

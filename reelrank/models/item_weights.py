@@ -3,6 +3,8 @@
 A film's score is the sum of the weights that lead to it from the user's films.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.arrays import sorted_structs
 from reelrank.functions.arrow import expand_ranges, flat_values, locate, row_of_values
 from reelrank.models.cooccurrence import cooccurrence_rows, row_entries
-from reelrank.models.retrieval import Scorer, rank_catalogue
+from reelrank.models.retrieval import CatalogueRanker, Scorer
 from reelrank.operators.interactions import PAIR, basket_pairs
 from reelrank.operators.ranking import TOP_K, top_k_per_user
 from reelrank.session import MAX_BROADCAST_ROWS, broadcast_if_small, spread_users
@@ -67,24 +69,29 @@ def _sum_of_weights(films: pa.Table) -> Scorer:
     return score
 
 
-def recommend_by_weights(
-    baskets: DataFrame,
-    weights: DataFrame,
-    k: int = TOP_K,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Each user's `k` best unseen films, from stored `weights`. Unreached films are left out.
+def weights_ranker(
+    weights: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> Callable[[DataFrame, int], DataFrame]:
+    """From baskets and k to each user's k best unseen films. Unreached films are left out.
 
-    Few weights go to the users, whose scores then never become rows. Many are joined instead.
+    Few stored `weights` go to the users, whose scores then never become rows. Many are joined.
     """
     if weights.count() > max_broadcast_rows:
-        return top_k_per_user(score_item_weights(baskets, weights), k)
-    catalogue = (
+        return lambda baskets, k: top_k_per_user(score_item_weights(baskets, weights), k)
+    catalogue = CatalogueRanker(
         weights.groupBy(F.col("dst_item").alias("item_id"))
         .agg(sorted_structs("src_item", "weight").alias("edges"))
         .select("item_id", "edges.src_item", "edges.weight")
         .toDF("item_id", "src_items", "weights")
     )
-    users = baskets.select("user_id", F.sort_array("item_ids").alias("seen"))
-    lists = rank_catalogue(users, catalogue, _sum_of_weights, k)
-    return lists.withColumn("score", F.col("score").cast(weights.schema["weight"].dataType))
+
+    def rank(baskets: DataFrame, k: int) -> DataFrame:
+        users = baskets.select("user_id", F.sort_array("item_ids").alias("seen"))
+        lists = catalogue.top_k(spread_users(users), _sum_of_weights, k)
+        return lists.withColumn("score", F.col("score").cast(weights.schema["weight"].dataType))
+
+    return rank
+
+
+def recommend_by_weights(baskets: DataFrame, weights: DataFrame, k: int = TOP_K) -> DataFrame:
+    return weights_ranker(weights)(baskets, k)

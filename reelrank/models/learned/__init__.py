@@ -1,4 +1 @@
-"""Recommenders that learn by gradient descent, trained data-parallel on Spark.
-
-`trainer` is the Spark job. The other modules only say what loss one mini-batch has.
-"""
+"""Models that are fitted by gradient descent, with their vectors in tables throughout."""

@@ -1,100 +1,90 @@
-"""Networks that learn one vector per user and per film from a pairwise ranking loss."""
+"""User and film factors under the pairwise ranking loss (Rendle et al., "BPR", 2009).
+
+Every seen film is paired with uniformly drawn unseen ones, and the loss of a pair is
+-ln sigmoid(score of the seen film - score of the other), where a score is a dot product.
+"""
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from typing import ClassVar
 
 import numpy as np
-
-from reelrank.models.learned.gradients import Tensor
-from reelrank.models.learned.network import (
-    Arrays,
-    Batch,
-    Films,
-    Network,
-    Weights,
-    embedding,
-    pairwise_loss,
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.arrow import flat_values, row_of_values
+from reelrank.models.blocks import (
+    FILM,
+    NODE,
+    USER,
+    Blocks,
+    deal_users,
+    node,
+    nodes_of,
+    pair_products,
+    places,
+    spread_both_ways,
+    sum_vectors,
 )
+from reelrank.models.graph import ViewingGraph
+from reelrank.models.interface import FitInputs
+from reelrank.models.learned.trainer import Learned, Objective
+from reelrank.operators.negatives import labelled_rows
+from reelrank.session import materialize
+from reelrank.sources.tables import Tables
+
+
+def _ranking_gradient(examples: pa.Table, nodes: pa.Table, vectors: np.ndarray) -> np.ndarray:
+    """A user's `item_ids` list each seen film, with label 1, and then its negatives."""
+    users = places(nodes, USER, examples["user_id"].to_numpy())[row_of_values(examples["labels"])]
+    films = places(nodes, FILM, flat_values(examples["item_ids"]))
+    seen = flat_values(examples["labels"]) == 1
+    positive = np.flatnonzero(seen)[seen.cumsum() - 1]
+    scores = pair_products(vectors, users, films)
+    slopes = np.where(seen, 0, 0.5 + 0.5 * np.tanh((scores - scores[positive]) / 2))
+    slopes -= np.bincount(positive, slopes, len(slopes))
+    return spread_both_ways(vectors, users, films, slopes)
+
+
+class _RankingLoss(Objective):
+    def __init__(self, model: "PairwiseFactors", train: DataFrame):
+        self.width, self._layers = model.size, model.layers
+        self._graph = ViewingGraph(train) if model.layers else None
+        drawn = F.collect_list(F.struct("positive_id", "label", "item_id"))
+        examples = (
+            labelled_rows(train, model.negatives, model.seed)
+            .groupBy("user_id")
+            .agg(F.sort_array(drawn, asc=False).alias("drawn"))
+            .selectExpr("user_id", "drawn.item_id AS item_ids", "drawn.label AS labels")
+        )
+        users, count = deal_users(materialize(examples), "labels")
+        needed = F.array_append(nodes_of(FILM, "item_ids"), node(USER, "user_id"))
+        routes = users.select("block", F.inline(needed)).distinct()
+        self.blocks = Blocks(users, materialize(routes), count)
+
+    def _smoothed(self, vectors: DataFrame) -> DataFrame:
+        if self._graph is None:
+            return vectors
+        return materialize(self._graph.smooth(vectors, self.width, self._layers))
+
+    def gradient(self, vectors: DataFrame) -> DataFrame:
+        parts = self.blocks.contributions(self._smoothed(vectors), _ranking_gradient)
+        slopes = sum_vectors(parts, NODE, self.width)
+        return self._smoothed(materialize(slopes)) if self._graph else slopes
+
+    def embeddings(self, vectors: DataFrame) -> Tables:
+        final = self._smoothed(vectors)
+
+        def of_kind(kind: int, key: str) -> DataFrame:
+            return final.where(F.col("kind") == kind).select("id", "vector").toDF(key, "embedding")
+
+        return {"users": of_kind(USER, "user_id"), "films": of_kind(FILM, "item_id")}
 
 
 @dataclass(frozen=True)
-class PairwiseFactors(Network):
-    """Matrix factorisation that ranks seen films over unseen ones (Rendle et al., "BPR", 2009)."""
-
-    size: int = 64
-    negatives: int = 4
-    epochs: int = 7
-    passes: int = 4
-    batch_users: int = 128
-    learning_rate: float = 0.02
-    weight_decay: float = 0.1
-
-    @property
-    def user_size(self) -> int:
-        return self.size
-
-    def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
-        return {"film": embedding(rng, films.n_rows, self.size)}
+class PairwiseFactors(Learned):
+    """Vectors are smoothed over that many `layers` of the viewing graph before they are scored."""
 
-    def ranking_loss(self, users: Tensor, film_vectors: Tensor, batch: Batch) -> Tensor:
-        scores = users @ film_vectors.transpose(1, 0)
-        owners, positives = batch.pairs()
-        negatives = batch.negatives(owners, self.negatives, scores.shape[1])
-        picked = scores[owners[:, None], np.column_stack([positives, negatives])]
-        return pairwise_loss(picked[:, :1], picked[:, 1:])
+    layers: int = 0
 
-    def loss(self, w: Weights, films: Films, batch: Batch) -> Tensor:
-        return self.ranking_loss(batch.users, w["film"], batch)
-
-    def scorer(self, w: Weights, films: Films, rows: np.ndarray) -> Callable[[Batch], np.ndarray]:
-        film_vectors = w["film"].value[rows]
-        return lambda batch: batch.users.value @ film_vectors.T
-
-
-@dataclass(frozen=True)
-class GraphFactors(PairwiseFactors):
-    """Factors that are averaged with two layers of graph smoothing (He et al., "LightGCN", 2020).
-
-    A film's layers 1 and 2 sum over all its viewers, who are spread across the cluster. Spark
-    recomputes them after every epoch, and within an epoch they are constants. A user's layers
-    follow from their own films, so they are computed on the spot.
-    """
-
-    epochs: int = 5
-    learning_rate: float = 0.03
-    user_learning_rate: float = 0.15
-
-    has_totals: ClassVar[bool] = True
-
-    def initial(self, films: Films, rng: np.random.Generator) -> Arrays:
-        return super().initial(films, rng) | {"degree": np.zeros(films.n_rows, np.float32)}
-
-    @staticmethod
-    def _edges(w: Weights, watched: np.ndarray) -> np.ndarray:
-        """Each edge over the root of its two degrees; 0 while the film degrees are unknown."""
-        degrees = watched.sum(axis=1, keepdims=True) * w["degree"].value
-        return np.divide(watched, np.sqrt(degrees), out=np.zeros_like(degrees), where=degrees > 0)
-
-    def totals(self, w: Weights, films: Films, batch: Batch) -> Arrays:
-        watched = batch.watched(films.n_rows)
-        edges = self._edges(w, watched)
-        return {
-            "degree": watched.sum(axis=0),
-            "layer1": edges.T @ batch.users.value,
-            "layer2": edges.T @ (edges @ w["film"].value),
-        }
-
-    def _smooth_films(self, w: Weights) -> Tensor:
-        return (w["film"] + (w["layer1"].value + w["layer2"].value)) * (1 / 3)
-
-    def _smooth_users(self, w: Weights, films: Films, batch: Batch) -> Tensor:
-        edges = self._edges(w, batch.watched(films.n_rows))
-        return (batch.users + edges @ (w["film"] + w["layer1"].value)) * (1 / 3)
-
-    def loss(self, w: Weights, films: Films, batch: Batch) -> Tensor:
-        return self.ranking_loss(self._smooth_users(w, films, batch), self._smooth_films(w), batch)
-
-    def scorer(self, w: Weights, films: Films, rows: np.ndarray) -> Callable[[Batch], np.ndarray]:
-        film_vectors = self._smooth_films(w).value[rows]
-        return lambda batch: self._smooth_users(w, films, batch).value @ film_vectors.T
+    def objective(self, inputs: FitInputs) -> Objective:
+        return _RankingLoss(self, inputs.train)

@@ -1,243 +1,177 @@
-"""Data-parallel training by local descent and averaging (Stich, "Local SGD", 2019).
-
-Users are dealt into shards of bounded size. In one wave, each of several tasks takes a copy of
-the shared weights through its own shard, and a shuffle averages the copies. An epoch is as many
-waves as it takes to cover all users. Per-user vectors grow with the data, so they stay in a table
-and travel with their user. Every epoch is validated on the whole catalogue and saved, and a
-stopped run carries on from the last saved one. Tasks seed their own randomness, so a task that
-is run again gives the same result.
+"""Gradient descent as a series of Spark jobs.
+
+The state is one table with a row per node: its vector and Adam's two moments. A step sums the exact
+gradient over all examples and updates every row, so the model depends on the data and the seed but
+not on the cluster. An epoch is a few steps, after which the model is validated on the whole
+catalogue and saved. A stopped run carries on from the last saved epoch.
 """
 
 import hashlib
+import json
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
-from math import ceil, isqrt
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.numbers import floor_div, random_below
-from reelrank.models.learned.network import Arrays, Films, Network
-from reelrank.models.learned.tasks import SharedNetwork
-from reelrank.models.learned.vocabulary import encode_histories, film_vocabulary, load_films
-from reelrank.models.learned.weights import (
-    combine_copies,
-    from_chunks,
-    require_shareable,
-    weights_table,
-)
-from reelrank.models.retrieval import CatalogueRanker, rank_catalogue
-from reelrank.operators.interactions import PAIR
-from reelrank.operators.metrics import recall_shares
-from reelrank.session import broadcast_if_small, materialize, spread_users
-from reelrank.sources.files import is_published, list_published, publishing
-from reelrank.sources.model_store import load_model, save_model
+from reelrank.functions.numbers import random_fraction
+from reelrank.models.blocks import NODE, Blocks
+from reelrank.models.interface import FitInputs, Ranker, Recommender
+from reelrank.models.retrieval import CatalogueRanker, ScoringModel
+from reelrank.models.vectors import dot_product
+from reelrank.operators.interactions import user_baskets
+from reelrank.operators.metrics import evaluate
+from reelrank.session import materialize, spread_users
+from reelrank.sources.files import is_published, publishing, read_text, write_text
 from reelrank.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-_VECTOR = ["user_id", "embedding"]
+# Adam's decay rates, and the floor under its divisor. Gradients are sums over examples, not means.
+_MEAN_DECAY, _SQUARE_DECAY, _FLOOR = 0.7, 0.9, 1e-6
+
+
+class Objective(ABC):
+    """A loss over the examples in `blocks`, as a function of vectors of `width` numbers."""
+
+    blocks: Blocks
+    width: int
 
-# For early stopping: what counts as many users, and as a real relative gain in recall.
-_MANY_USERS = 5_000
-_REAL_GAIN = 0.02
+    @abstractmethod
+    def gradient(self, vectors: DataFrame) -> DataFrame:
+        """The gradient of the summed loss at stored (kind, id, vector) rows, in the same form."""
+
+    @abstractmethod
+    def embeddings(self, vectors: DataFrame) -> Tables:
+        """The tables `users` and `films` by which those vectors rank."""
 
 
 @dataclass(frozen=True)
-class Sharding:
-    """How many copies of the weights train at once, and in how many waves.
+class Learned(Recommender):
+    """A model with vectors of `size` numbers. It serves the users that it was trained on.
 
-    Averaging more copies dilutes what each has learned, so a shard must have `users_per_replica`
-    users for every copy. Beyond `max_users` in a shard, the copies would drift too far apart.
+    Training ends after `epochs` of `steps` each, or when `patience` epochs in a row have not beaten
+    the best validation score. `l2` is the weight of half the squared length of every vector.
     """
 
-    users_per_replica: int = 32
-    max_users: int = 20_000
+    size: int = 64
+    negatives: int = 4
+    learning_rate: float = 0.1
+    l2: float = 4.0
+    initial_range: float = 0.02
+    epochs: int = 3
+    steps: int = 3
+    patience: int = 10
+    seed: int = 42
 
-    def replicas_and_waves(self, n_users: int, cores: int) -> tuple[int, int]:
-        replicas = max(1, min(cores, isqrt(n_users // self.users_per_replica)))
-        return replicas, max(1, ceil(n_users / (replicas * self.max_users)))
+    def __post_init__(self):
+        if min(self.size, self.negatives, self.epochs, self.steps, self.patience) < 1:
+            raise ValueError("size, negatives, epochs, steps and patience must be at least 1")
 
+    @abstractmethod
+    def objective(self, inputs: FitInputs) -> Objective: ...
 
-@dataclass(frozen=True)
-class _State:
-    """Shared weights, any user vectors with their wave, and each finished epoch's recall."""
+    def scoring_model(self) -> ScoringModel:
+        return dot_product
 
-    weights: Arrays
-    users: DataFrame | None = None
-    recalls: tuple[float | None, ...] = ()
+    def fit(self, inputs: FitInputs) -> Tables:
+        return Trainer(self, inputs).fit()
 
+    def ranker(self, model: Tables) -> Ranker:
+        catalogue, users = CatalogueRanker(model["films"]), model["users"]
 
-def best_epoch(recalls: tuple[float | None, ...]) -> int:
-    """The earliest epoch with the highest recall, or the last if none was measured."""
-    measured = [recall for recall in recalls if recall is not None]
-    return recalls.index(max(measured)) + 1 if measured else len(recalls)
+        def rank(history: DataFrame, k: int) -> DataFrame:
+            seen = user_baskets(history).withColumnRenamed("item_ids", "seen")
+            known = spread_users(seen.join(users, "user_id"))
+            return catalogue.top_k(known, self.scoring_model(), k)
 
+        return rank
 
-def has_levelled_off(recalls: tuple[float | None, ...], patience: int, n_users: int) -> bool:
-    """Whether the last `patience` epochs brought no real gain over those before them.
 
-    Many users make epochs long and their recall precise, so two such epochs are then enough.
-    """
-    patience = min(patience, 2) if n_users >= _MANY_USERS else patience
-    measured = [recall for recall in recalls if recall is not None]
-    earlier, latest = measured[:-patience], measured[-patience:]
-    return bool(earlier) and max(latest) <= max(earlier) * (1 + _REAL_GAIN)
+def best_epoch(scores: Sequence[float | None]) -> int:
+    """The earliest epoch, from 1, with the highest score; the last if nothing was held out."""
+    return len(scores) if None in scores or not scores else scores.index(max(scores)) + 1
 
 
 class Trainer:
-    """Trains `network` on (user_id, item_id, ts) pairs, keeping its epochs under `folder`."""
-
-    def __init__(
-        self,
-        network: Network,
-        train: DataFrame,
-        valid: DataFrame,
-        tables: Tables,
-        folder: str,
-        k: int,
-        sharding: Sharding = Sharding(),
-    ):
-        self.network, self.k, self.spark = network, k, train.sparkSession
-        context = self.spark.sparkContext
-        self.targets = broadcast_if_small(recall_shares(valid))
-        self.vocabulary = materialize(
-            film_vocabulary(train, tables, network.attributes, network.max_rows)
-        )
-        self.histories = materialize(spread_users(encode_histories(train, self.vocabulary)))
-        self.films = context.broadcast(vars(load_films(self.vocabulary, network.attributes)))
-        self.ranker = CatalogueRanker(self.vocabulary.select("item_id", "row"))
-        self.n_users, cores = self.histories.count(), context.defaultParallelism
-        self.replicas, self.waves = sharding.replicas_and_waves(self.n_users, cores)
-        self.folder = f"{folder}/{self._fingerprint()}"
+    """Trains one `model` on its `inputs`, and keeps the epochs under their folder."""
+
+    def __init__(self, model: Learned, inputs: FitInputs):
+        self.model, self.inputs, self.spark = model, inputs, inputs.train.sparkSession
+        self.objective = model.objective(inputs)
+        self.folder = f"{inputs.folder}/{self._fingerprint()}"
 
     def fit(self) -> Tables:
-        """The tables of the best epoch, with the `progress` of all epochs and the vocabulary."""
-        network, state = self.network, self._resume()
-        for epoch in range(len(state.recalls) + 1, network.epochs + 1):
-            if has_levelled_off(state.recalls, network.patience, self.n_users):
-                break
-            state = self._with_totals(self._run_epoch(state, epoch))
-            recall = None if epoch <= network.pretrain_epochs else self._valid_recall(state)
-            state = replace(state, recalls=(*state.recalls, recall))
-            self._save(state)
-            logger.info("epoch %d: validation recall %s", epoch, recall)
-        best = self._load(best_epoch(state.recalls[: network.epochs]))
-        progress = self._load(len(state.recalls))["progress"]
-        return {**best, "progress": progress, "vocabulary": self.vocabulary}
+        """The embeddings of the best epoch, and the `progress` of all epochs."""
+        model, scores = self.model, []
+        while len(scores) < model.epochs and len(scores) - best_epoch(scores) < model.patience:
+            epoch = len(scores) + 1
+            if not is_published(self.spark, self._path(epoch)):
+                self._run_epoch(epoch)
+            scores.append(json.loads(read_text(self.spark, f"{self._path(epoch)}/_score.json")))
+            logger.info("epoch %d: validation %s %s", epoch, self.inputs.valid_metric, scores[-1])
+        best = self._path(best_epoch(scores))
+        tables = {name: self.spark.read.parquet(f"{best}/{name}") for name in ("users", "films")}
+        listed = self.spark.tvf.posexplode(F.lit(scores).cast("array<double>"))
+        return tables | {"progress": listed.selectExpr("pos + 1 AS epoch", "col AS valid_score")}
+
+    def _path(self, epoch: int) -> str:
+        return f"{self.folder}/epoch-{epoch:04d}"
 
     def _fingerprint(self) -> str:
         """Names the data and settings, so that only the same training is ever resumed."""
-        inputs = (self.histories, self.targets, self.vocabulary)
-        hashes = (rows.select(F.xxhash64(*rows.columns).alias("hash")) for rows in inputs)
-        content = reduce(DataFrame.union, hashes).agg(F.bit_xor("hash")).first()[0]
-        settings = replace(self.network, epochs=self.network.pretrain_epochs + 1, patience=1)
-        return hashlib.sha256(f"{settings} {self.k} {content}".encode()).hexdigest()[:16]
-
-    @contextmanager
-    def _sharing(self, weights: Arrays) -> Iterator[SharedNetwork]:
-        broadcast = self.spark.sparkContext.broadcast(weights)
-        yield SharedNetwork(self.network, self.films, broadcast)
-        broadcast.destroy()
-
-    def _with_shard(self, users: DataFrame) -> DataFrame:
-        shard = random_below(self.replicas * self.waves, self.network.seed, "user_id").cast("int")
-        return users.withColumns({"shard": shard, "wave": floor_div(shard, self.replicas)})
-
-    @cached_property
-    def _shards(self) -> DataFrame:
-        """The histories with their shard and wave; if there are several waves, stored by wave."""
-        shards = self._with_shard(self.histories.drop("seen"))
-        if self.waves == 1:
-            return shards
-        path = f"{self.folder}/shards-{self.replicas}x{self.waves}"
-        if not is_published(self.spark, path):
-            with publishing(self.spark, path) as staging:
-                shards.repartition("shard").write.partitionBy("wave").parquet(staging)
-        return self.spark.read.parquet(path)
-
-    def _run_epoch(self, state: _State, epoch: int) -> _State:
-        weights, moved = state.weights, []
-        for wave in range(self.waves):
-            in_wave = F.col("wave") == wave
-            vectors = None if state.users is None else state.users.where(in_wave)
-            shards = _with_vectors(self._shards.where(in_wave), vectors)
-            with self._sharing(weights) as shared:
-                updates = shared.train(shards.repartitionById(self.replicas, "shard"), epoch)
-                if self.network.user_size:
-                    updates = materialize(updates)
-                    moved.append(updates.where("name IS NULL").withColumn("wave", F.lit(wave)))
-                weights = weights | combine_copies(updates.where("name IS NOT NULL"), average=True)
-        users = reduce(DataFrame.unionByName, moved) if moved else None
-        return replace(state, weights=weights, users=users)
-
-    def _with_totals(self, state: _State) -> _State:
-        if not self.network.has_totals:
-            return state
-        with self._sharing(state.weights) as shared:
-            parts = shared.totals(_with_vectors(self.histories, state.users))
-            return replace(state, weights=state.weights | combine_copies(parts, average=False))
-
-    def _valid_recall(self, state: _State) -> float | None:
-        if self._nothing_held_out:
+        inputs = self.inputs
+        tables = (inputs.train, inputs.valid, inputs.items, inputs.recent_spans)
+        hashes = (rows.select(F.xxhash64("*")) for rows in tables if rows is not None)
+        distinct = reduce(DataFrame.union, hashes).toDF("hash").distinct()
+        content = distinct.agg(F.bit_xor("hash")).first()[0]
+        settings = replace(self.model, epochs=1, patience=1), inputs.k, inputs.valid_metric
+        return hashlib.sha256(f"{settings} {content}".encode()).hexdigest()[:16]
+
+    def _initial_state(self) -> DataFrame:
+        model, width = self.model, self.objective.width
+        vector = F.transform(
+            F.sequence(F.lit(1), F.lit(width)),
+            lambda place: (2 * random_fraction(model.seed, *NODE, place) - 1) * model.initial_range,
+        )
+        zeros = F.array_repeat(F.lit(0.0), width)
+        state = {"vector": vector, "mean": zeros, "square": zeros}
+        return materialize(self.objective.blocks.nodes().withColumns(state))
+
+    def _step(self, state: DataFrame, number: int) -> DataFrame:
+        """The state after Adam's step `number`, from 1."""
+        unbias = (1 - _SQUARE_DECAY**number) ** 0.5 / (1 - _MEAN_DECAY**number)
+        rate, l2 = self.model.learning_rate * unbias, self.model.l2
+        slope = f"zip_with(slope, vector, (g, x) -> g + {l2}D * x)"
+        mean = f"zip_with(mean, slope, (m, g) -> g + {_MEAN_DECAY}D * (m - g))"
+        square = f"zip_with(square, slope, (s, g) -> g * g + {_SQUARE_DECAY}D * (s - g * g))"
+        moved = f"transform(vector, (x, i) -> x - {rate}D * mean[i] / (sqrt(square[i]) + {_FLOOR}))"
+        slopes = self.objective.gradient(state).withColumnRenamed("vector", "slope")
+        return materialize(
+            state.join(slopes, NODE)
+            .withColumn("slope", F.expr(slope))
+            .withColumns({"mean": F.expr(mean), "square": F.expr(square)})
+            .selectExpr(*NODE, f"{moved} AS vector", "mean", "square")
+        )
+
+    def _run_epoch(self, epoch: int) -> None:
+        saved = f"{self._path(epoch - 1)}/state"
+        state = self.spark.read.parquet(saved) if epoch > 1 else self._initial_state()
+        for step in range(self.model.steps):
+            state = self._step(state, (epoch - 1) * self.model.steps + step + 1)
+        embeddings = self.objective.embeddings(state)
+        with publishing(self.spark, self._path(epoch)) as staging:
+            for name, rows in {"state": state, **embeddings}.items():
+                rows.write.parquet(f"{staging}/{name}")
+            write_text(self.spark, f"{staging}/_score.json", json.dumps(self._validate(embeddings)))
+
+    def _validate(self, embeddings: Tables) -> float | None:
+        inputs = self.inputs
+        if inputs.valid.isEmpty():
             return None
-        with self._sharing(state.weights) as shared:
-            users = _with_vectors(self.histories, state.users)
-            hits = self.ranker.top_k(users, shared.scoring_model, self.k).join(self.targets, PAIR)
-            return hits.agg(F.round(F.sum("share"), 12)).first()[0] or 0.0
-
-    @cached_property
-    def _nothing_held_out(self) -> bool:
-        return self.targets.isEmpty()
-
-    def _load(self, epoch: int) -> Tables:
-        return load_model(self.spark, f"{self.folder}/epoch-{epoch:04d}")
-
-    def _save(self, state: _State) -> None:
-        epochs = range(1, len(state.recalls) + 1)
-        progress = pa.table({"epoch": epochs, "valid_recall": pa.array(state.recalls, "double")})
-        tables = {
-            "weights": weights_table(self.spark, state.weights),
-            "progress": self.spark.createDataFrame(progress).coalesce(1),
-        }
-        if state.users is not None:
-            tables["users"] = state.users.select(_VECTOR)
-        save_model(tables, f"{self.folder}/epoch-{epochs[-1]:04d}")
-
-    def _resume(self) -> _State:
-        """The state as last saved, or a brand-new one."""
-        if done := len(list_published(self.spark, self.folder, "epoch-")):
-            saved = self._load(done)
-            recalls = saved["progress"].toArrow().sort_by("epoch")["valid_recall"].to_pylist()
-            users = self._with_shard(saved["users"]) if "users" in saved else None
-            return _State(from_chunks(saved["weights"]), users, tuple(recalls))
-        rng = np.random.default_rng(self.network.seed)
-        weights = self.network.initial(Films(**self.films.value), rng)
-        require_shareable(weights)
-        return self._with_totals(_State(weights))
-
-
-def _with_vectors(histories: DataFrame, users: DataFrame | None) -> DataFrame:
-    return histories if users is None else histories.join(users.select(_VECTOR), "user_id")
-
-
-def recommend_with_network(
-    network: Network, model: Tables, history: DataFrame, k: int, also_seen: DataFrame | None = None
-) -> DataFrame:
-    """Each user's `k` best films outside `history` and `also_seen`, from a trained `model`.
-
-    A network with per-user vectors serves only the users it was trained on.
-    """
-    context, vocabulary = history.sparkSession.sparkContext, model["vocabulary"]
-    users = _with_vectors(encode_histories(history, vocabulary, also_seen), model.get("users"))
-    shared = SharedNetwork(
-        network,
-        context.broadcast(vars(load_films(vocabulary, network.attributes))),
-        context.broadcast(from_chunks(model["weights"])),
-    )
-    return rank_catalogue(users, vocabulary.select("item_id", "row"), shared.scoring_model, k)
+        lists = self.model.recommend(embeddings, inputs.train, inputs.k)
+        # Rounded, so that the order in which Spark adds up cannot pass for a gain.
+        return round(evaluate(lists, inputs.valid, inputs.k).first()[inputs.valid_metric], 12)

@@ -1,62 +1,25 @@
-"""Every model behind one interface, and the names by which a run configuration asks for them."""
+"""The models, and the names by which a run configuration asks for them."""
 
-from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.models.ease import fit_ease, recommend_ease
-from reelrank.models.item_weights import fit_cooccurrence, recommend_by_weights
-from reelrank.models.learned import autoencoders, factors, feature_rankers, sequential
-from reelrank.models.learned.network import Network
-from reelrank.models.learned.trainer import Trainer, recommend_with_network
-from reelrank.models.learned.vocabulary import ATTRIBUTE_TABLES
+from reelrank.models.ease import ease_ranker, fit_ease
+from reelrank.models.interface import FitInputs, Ranker, Recommender
+from reelrank.models.item_weights import fit_cooccurrence, weights_ranker
+from reelrank.models.learned.factors import PairwiseFactors
+from reelrank.models.learned.machine import FactorizationMachine
 from reelrank.models.neighbourhood import fit_admm_slim, fit_ease_neighbours
 from reelrank.models.popularity import fit_popularity, recommend_popular
 from reelrank.models.transitions import fit_transitions, recommend_from_latest, recommend_successors
-from reelrank.operators.interactions import user_baskets
-from reelrank.operators.ranking import TOP_K
-from reelrank.session import materialize
+from reelrank.operators.interactions import PAIR, user_baskets
+from reelrank.operators.numbering import encode_ids
+from reelrank.operators.ranking import top_k_per_user
 from reelrank.sources.tables import Tables
 
 
-@dataclass(frozen=True)
-class FitInputs:
-    """What a model may learn from. `folder` is where it may keep progress between attempts."""
-
-    train: DataFrame
-    valid: DataFrame
-    tables: Tables
-    folder: str
-    k: int = TOP_K
-
-    def baskets(self) -> DataFrame:
-        return materialize(user_baskets(self.train))
-
-
-class Recommender(ABC):
-    """Fits a set of tables from (user_id, item_id, ts) rows, and recommends from such tables."""
-
-    @property
-    def film_tables(self) -> tuple[str, ...]:
-        """The tables that `fit` reads besides the log."""
-        return ()
-
-    @abstractmethod
-    def fit(self, inputs: FitInputs) -> Tables: ...
-
-    @abstractmethod
-    def recommend(self, model: Tables, history: DataFrame, k: int = TOP_K) -> DataFrame:
-        """user_id, rank, item_id and score of each user's `k` best films outside `history`."""
-
-    def recommend_for_test(
-        self, model: Tables, train: DataFrame, valid: DataFrame, k: int = TOP_K
-    ) -> DataFrame:
-        return self.recommend(model, train.unionByName(valid), k)
-
-
 @dataclass(frozen=True)
 class Popularity(Recommender):
     """The most-watched films."""
@@ -64,30 +27,44 @@ class Popularity(Recommender):
     def fit(self, inputs: FitInputs) -> Tables:
         return {"chart": fit_popularity(user_baskets(inputs.train))}
 
-    def recommend(self, model: Tables, history: DataFrame, k: int = TOP_K) -> DataFrame:
-        return recommend_popular(user_baskets(history), model["chart"], k)
+    def ranker(self, model: Tables) -> Ranker:
+        return lambda history, k: recommend_popular(user_baskets(history), model["chart"], k)
 
 
 @dataclass(frozen=True)
 class Transitions(Recommender):
-    """What came within `max_gap` views after the user's `last_n` films."""
+    """What came within `max_gap` views after the user's `last_n` films.
+
+    With `fill`, films that never did score 0 and complete the lists, lowest id first.
+    """
 
     max_gap: int = 1
     last_n: int = 1
+    fill: bool = False
 
     def fit(self, inputs: FitInputs) -> Tables:
-        return {"transitions": fit_transitions(inputs.train, self.max_gap)}
+        films = {"films": encode_ids(inputs.train, "item_id", "place")} if self.fill else {}
+        return {"transitions": fit_transitions(inputs.train, self.max_gap), **films}
 
-    def recommend(self, model: Tables, history: DataFrame, k: int = TOP_K) -> DataFrame:
-        if self.last_n > 1:
-            return recommend_from_latest(history, model["transitions"], self.last_n, k)
-        return recommend_successors(history, user_baskets(history), model["transitions"], k)
+    def ranker(self, model: Tables) -> Ranker:
+        def successors(history: DataFrame, k: int) -> DataFrame:
+            if self.last_n > 1:
+                return recommend_from_latest(history, model["transitions"], self.last_n, k)
+            return recommend_successors(history, user_baskets(history), model["transitions"], k)
+
+        def filled(history: DataFrame, k: int) -> DataFrame:
+            chart = model["films"].withColumn("n_users", F.lit(0))
+            zeros = recommend_popular(user_baskets(history), chart, k)
+            both = zeros.union(successors(history, k).select(zeros.columns))
+            return top_k_per_user(both.groupBy(PAIR).agg(F.max("score").alias("score")), k)
+
+        return filled if self.fill else successors
 
 
 class _ItemWeights(Recommender):
-    def recommend(self, model: Tables, history: DataFrame, k: int = TOP_K) -> DataFrame:
-        weights = model["weights"].where(F.col("weight") != 0)
-        return recommend_by_weights(user_baskets(history), weights, k)
+    def ranker(self, model: Tables) -> Ranker:
+        rank = weights_ranker(model["weights"].where(F.col("weight") != 0))
+        return lambda history, k: rank(user_baskets(history), k)
 
 
 @dataclass(frozen=True)
@@ -130,59 +107,22 @@ class Ease(Recommender):
     l2: float = 250.0
 
     def fit(self, inputs: FitInputs) -> Tables:
-        return {"weights": fit_ease(inputs.baskets(), self.l2)}
-
-    def recommend(self, model: Tables, history: DataFrame, k: int = TOP_K) -> DataFrame:
-        return recommend_ease(user_baskets(history), model["weights"], k)
-
-
-@dataclass(frozen=True)
-class Learned(Recommender):
-    """A network trained by gradient descent. Its inputs must hold each user and film once."""
-
-    network: Network
-
-    @property
-    def film_tables(self) -> tuple[str, ...]:
-        return tuple(ATTRIBUTE_TABLES[attribute] for attribute in self.network.attributes)
-
-    def fit(self, inputs: FitInputs) -> Tables:
-        return Trainer(self.network, **vars(inputs)).fit()
-
-    def recommend(self, model: Tables, history: DataFrame, k: int = TOP_K) -> DataFrame:
-        return recommend_with_network(self.network, model, history, k)
+        return {"weights": fit_ease(inputs.train, self.l2)}
 
-    def recommend_for_test(
-        self, model: Tables, train: DataFrame, valid: DataFrame, k: int = TOP_K
-    ) -> DataFrame:
-        if self.network.sequential:
-            return super().recommend_for_test(model, train, valid, k)
-        return recommend_with_network(self.network, model, train, k, also_seen=valid)
+    def ranker(self, model: Tables) -> Ranker:
+        return ease_ranker(model["weights"])
 
 
-MODELS: Mapping[str, Recommender | Network] = {
+MODELS: Mapping[str, Recommender] = {
     "popularity": Popularity(),
     "transitions": Transitions(),
     "cooccurrence": Cooccurrence(),
     "ease": Ease(),
     "ease_neighbours": NeighbourEase(),
     "admmslim": SparseLinear(),
-    "bpr": factors.PairwiseFactors(),
-    "lightgcn": factors.GraphFactors(),
-    "fm": feature_rankers.FactorizationMachine(),
-    "deepfm": feature_rankers.DeepFactorizationMachine(),
-    "autoint": feature_rankers.AttentiveInteractions(),
-    "multivae": autoencoders.VariationalAutoencoder(),
-    "recvae": autoencoders.CompositePriorAutoencoder(),
-    "ract": autoencoders.ActorCriticAutoencoder(),
-    "gru4rec": sequential.Recurrent(),
-    "gru4recf": sequential.Recurrent(
-        hidden=128, attributes=("genre", "title"), learning_rate=0.01, epochs=8
-    ),
-    "sasrec": sequential.SelfAttention(),
-    "sasrecf": sequential.SelfAttention(attributes=("genre",)),
-    "bert4rec": sequential.Bidirectional(attributes=("genre",), mask_ratio=0.4, epochs=8),
-    "s3rec": sequential.SelfSupervised(pretrain_epochs=1, epochs=5),
+    "bpr": PairwiseFactors(),
+    "lightgcn": PairwiseFactors(layers=2, learning_rate=0.3, l2=0.5, initial_range=0.1, steps=2),
+    "fm": FactorizationMachine(),
 }
 
 
@@ -193,9 +133,4 @@ def make_recommender(name: str, settings: Mapping[str, object] | None = None) ->
     defaults, settings = MODELS[name.lower()], dict(settings or {})
     if unknown := set(settings) - {field.name for field in fields(defaults)}:
         raise ValueError(f"model {name} has no setting {', '.join(sorted(unknown))}")
-    if "attributes" in settings:
-        settings["attributes"] = tuple(settings["attributes"])
-        if unknown := set(settings["attributes"]) - set(ATTRIBUTE_TABLES):
-            raise ValueError(f"unknown film attribute {', '.join(sorted(unknown))}")
-    model = replace(defaults, **settings)
-    return Learned(model) if isinstance(model, Network) else model
+    return replace(defaults, **settings)

@@ -17,7 +17,7 @@ from reelrank.functions.arrow import flat_values, locate, row_of_values
 from reelrank.functions.numbers import random_below
 from reelrank.operators.interactions import user_baskets
 from reelrank.operators.ranking import TOP_K, top_k_per_user
-from reelrank.session import materialize, spread_users
+from reelrank.session import materialize, spread_users, table_size
 
 # From a batch of user rows to a fresh users-by-films matrix of scores.
 Scorer = Callable[[pa.RecordBatch], np.ndarray]
@@ -76,17 +76,6 @@ def rank_block(
             yield pa.record_batch(lists, schema=_RANKED_FIELDS)
 
 
-def table_bytes(rows: DataFrame) -> int:
-    """The size in memory of rows that hold numbers, text and lists of numbers."""
-    size = F.lit(8 * len(rows.columns)).cast("bigint")
-    for column, data_type in rows.dtypes:
-        if data_type.startswith("array"):
-            size += 8 * F.zeroifnull(F.array_size(column))
-        elif data_type in ("string", "binary"):
-            size += F.zeroifnull(F.octet_length(column))
-    return rows.agg(F.sum(size)).first()[0] or 0
-
-
 @dataclass(frozen=True)
 class BlockGrid:
     """Blocks of users by blocks of films, with one task for each pair of blocks."""
@@ -135,9 +124,10 @@ class CatalogueRanker:
     into blocks, each pair of blocks is ranked by one task, and the short lists are merged.
     """
 
-    def __init__(self, catalogue: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, catalogue: DataFrame, block_bytes: int = BLOCK_BYTES, n_bytes: int = 0):
+        """`n_bytes` is the catalogue's size, where that is known without reading it."""
         self._catalogue = catalogue
-        self._film_blocks = ceil(table_bytes(catalogue) / block_bytes)
+        self._film_blocks = ceil((n_bytes or table_size(catalogue)[1]) / block_bytes)
         context = catalogue.sparkSession.sparkContext
         self._shared = context.broadcast(catalogue.toArrow()) if self._film_blocks <= 1 else None
 

@@ -10,62 +10,63 @@ from math import ceil, sqrt
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrow import flat_values, from_lengths, row_of_values, to_matrix
-from reelrank.models.retrieval import BLOCK_BYTES, BlockGrid, rank_block, table_bytes, with_seen
-from reelrank.models.vectors import dot_product, score_all_items
+from reelrank.models.retrieval import BLOCK_BYTES, BlockGrid, rank_block, with_seen
+from reelrank.models.vectors import dot_product
 from reelrank.operators.ranking import TOP_K
-from reelrank.session import materialize
+from reelrank.session import materialize, table_size
+from reelrank.sources.tables import Tables
 
 
-def _build_index(
-    film_vectors: DataFrame, n_cells: int, seed: int
-) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """The films with their `cell`, and each cell's centre and size. Rough clusters will do."""
-    points = film_vectors.withColumn("features", array_to_vector(F.col("embedding")))
-    kmeans = KMeans(k=n_cells, seed=seed, initMode="random", maxIter=4, predictionCol="cell")
-    index = kmeans.fit(points)
-    films = materialize(index.transform(points).drop("features"))
-    centres, sizes = index.clusterCenters(), dict(films.groupBy("cell").count().take(n_cells))
-    return films, np.stack(centres), np.array([sizes.get(cell, 0) for cell in range(len(centres))])
+def build_index(film_vectors: DataFrame, seed: int = 42) -> Tables:
+    """The `films` with their `cell`, and the centre and size of all `cells` that have any.
 
+    Rough clusters will do. The tables can be saved as a model and searched any number of times.
+    """
+    films = film_vectors.withColumn("cell", F.lit(0))
+    if n_films := film_vectors.count():
+        points = film_vectors.withColumn("features", array_to_vector(F.col("embedding")))
+        kmeans = KMeans(k=max(2, ceil(sqrt(n_films))), seed=seed, initMode="random", maxIter=4)
+        assigned = kmeans.setPredictionCol("cell").fit(points).transform(points)
+        films = materialize(assigned.drop("features"))
+    centre = vector_to_array(Summarizer.mean(array_to_vector(F.col("embedding")))).alias("centre")
+    return {"films": films, "cells": films.groupBy("cell").agg(centre, F.count("*").alias("size"))}
 
-def _cells_to_probe(centres: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> Column:
+
+def _cells_to_probe(cells: pa.Table, probes: int, k: int) -> Column:
     """A user's `probes` best cells, and more if need be to be sure of `k` unseen films."""
 
     @F.arrow_udf("array<int>")
     def choose(embeddings: pa.Array, needed: pa.Array) -> pa.Array:
+        centres, sizes = to_matrix(cells["centre"]), cells["size"].to_numpy()
         best_first = np.argsort(-to_matrix(embeddings) @ centres.T, kind="stable")
         films_before = sizes[best_first].cumsum(axis=1) - sizes[best_first]
         chosen = (films_before < needed.to_numpy()[:, None]) | (np.arange(len(sizes)) < probes)
-        return from_lengths(best_first[chosen].astype(np.int32), chosen.sum(axis=1))
+        return from_lengths(cells["cell"].to_numpy()[best_first[chosen]], chosen.sum(axis=1))
 
     return choose("embedding", F.zeroifnull(F.array_size("seen")) + k)
 
 
 def approx_recommendations(
     user_vectors: DataFrame,
-    film_vectors: DataFrame,
+    index: Tables,
     log: DataFrame,
     k: int = TOP_K,
     probes: int | None = None,
-    seed: int = 42,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """`k` unseen films per user with their true scores. More `probes` find more of the best."""
-    n_cells = ceil(sqrt(film_vectors.count()))
-    probes = probes or ceil(2 * sqrt(n_cells))
-    if probes >= n_cells:
-        return score_all_items(user_vectors, film_vectors, log, k)
-    films, centres, sizes = _build_index(film_vectors, n_cells, seed)
+    films, cells = index["films"], index["cells"].toArrow().sort_by("cell")
+    probed = _cells_to_probe(cells, probes or ceil(2 * sqrt(len(cells))), k)
+    users = with_seen(user_vectors, log).where(F.lit(len(cells) > 0)).withColumn("cells", probed)
 
     # Whole cells are packed into blocks, and a user visits only the blocks that hold their cells.
-    grid = BlockGrid.covering(user_vectors, ceil(table_bytes(films) / block_bytes))
-    cells = _cells_to_probe(centres, sizes, probes, k)
-    users = with_seen(user_vectors, log).withColumn("cells", cells)
+    grid = BlockGrid.covering(user_vectors, max(1, ceil(table_size(films)[1] / block_bytes)))
     visits = F.array_distinct(F.transform("cells", lambda cell: cell % grid.film_blocks))
 
     def search(visitors: pa.Table, block: pa.Table) -> Iterator[pa.RecordBatch]:

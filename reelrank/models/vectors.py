@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import sorted_structs
-from reelrank.functions.arrow import list_lengths, split_rows, to_matrix
+from reelrank.functions.arrow import expand_ranges, list_lengths, to_matrix
 from reelrank.functions.numbers import is_finite_vector
 from reelrank.models.retrieval import Scorer, ScoringModel, rank_catalogue, with_seen
 from reelrank.operators.ranking import TOP_K
@@ -31,11 +31,11 @@ def recency_weighted_mean(films: pa.Table) -> Scorer:
     film_vectors = to_matrix(films["embedding"])
 
     def score(users: pa.RecordBatch) -> np.ndarray:
-        steps = users["embeddings"]
-        histories = split_rows(to_matrix(steps.flatten()), list_lengths(steps))
-        weights = [np.arange(1.0, len(history) + 1) for history in histories]
-        means = [weight @ history / weight.sum() for weight, history in zip(weights, histories)]
-        return np.stack(means) @ film_vectors.T
+        lengths = list_lengths(users["embeddings"])
+        starts = lengths.cumsum() - lengths
+        weights = expand_ranges(np.ones_like(lengths), lengths)[:, None]
+        sums = np.add.reduceat(weights * to_matrix(users["embeddings"].flatten()), starts)
+        return sums / np.add.reduceat(weights, starts) @ film_vectors.T
 
     return score
 

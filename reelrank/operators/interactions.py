@@ -35,8 +35,12 @@ def distinct_views(log: DataFrame) -> DataFrame:
 
 
 def first_views(log: DataFrame) -> DataFrame:
-    """Each user and film once, at its earliest time; `ts` is null if no row has one."""
-    return log.where(present(*PAIR)).groupBy(PAIR).agg(F.min("ts").alias("ts"))
+    """The earliest row of each user and film; `ts` is null if no row has one."""
+    pairs = log.where(present(*PAIR)).groupBy(PAIR)
+    if len(log.columns) == len(VIEW):
+        return pairs.agg(F.min("ts").alias("ts"))
+    first = F.min(F.struct(F.isnull("ts"), "ts", F.struct("*").alias("row")))
+    return pairs.agg(first.alias("first")).select("first.row.*")
 
 
 def seen_pairs(log: DataFrame) -> DataFrame:

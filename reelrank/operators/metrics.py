@@ -64,16 +64,6 @@ def evaluate(recommendations: DataFrame, heldout: DataFrame, k: int = TOP_K) ->
     return sums.withColumn("n_users", truth.agg(F.count("*")).scalar()).select("n_users", *_means())
 
 
-def recall_shares(heldout: DataFrame) -> DataFrame:
-    """Each held-out pair with the `share` that finding it adds to the mean recall.
-
-    Stored once, this makes every further measurement of recall one join and one sum.
-    """
-    truth = _truth_sets(heldout, [])
-    share = 1 / (F.size("truth") * truth.agg(F.count("*")).scalar())
-    return truth.select("user_id", F.explode("truth").alias("item_id"), share.alias("share"))
-
-
 def evaluate_models(
     lists: DataFrame, heldout: DataFrame, models: DataFrame, k: int = TOP_K
 ) -> DataFrame:
@@ -89,9 +79,9 @@ def evaluate_models(
 
 
 def leaderboard(
-    lists: DataFrame, heldout: DataFrame, names: Sequence[str], submissions: int, k: int = TOP_K
+    lists: DataFrame, heldout: DataFrame, names: Sequence[str], k: int = TOP_K
 ) -> DataFrame:
-    """Public and private recall of each named entry; the best by public recall are `submitted`."""
+    """Public and private recall of each named entry, and its `rank` by public recall and name."""
     entries = lists.sparkSession.tvf.explode(F.lit(list(names))).toDF("model_name")
 
     def recall_on(board: str) -> Column:
@@ -103,7 +93,7 @@ def leaderboard(
     return (
         scores.groupBy("model_name")
         .agg(recall_on("public"), recall_on("private"))
-        .withColumn("submitted", F.row_number().over(standing) <= submissions)
+        .withColumn("rank", F.row_number().over(standing))
     )
 
 

@@ -1,17 +1,25 @@
 """Fitting, saving and testing one model, and writing its submission."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.models.recommenders import FitInputs, Recommender
+from reelrank.models.interface import FitInputs, Ranker, Recommender
 from reelrank.operators.interactions import VIEW, first_views
-from reelrank.operators.metrics import evaluate
-from reelrank.operators.ranking import TOP_K
-from reelrank.operators.splits import TEST, TRAIN, VALID, split_by_ratio
+from reelrank.operators.metrics import METRICS, evaluate
+from reelrank.operators.ranking import TOP_K, list_length
+from reelrank.operators.splits import (
+    DEFAULT_RATIOS,
+    TEST,
+    TRAIN,
+    VALID,
+    split_by_ratio,
+    split_leave_one_out,
+    split_shares,
+)
 from reelrank.operators.timeline import number_first_views
 from reelrank.session import materialize
 from reelrank.sources.model_store import load_model, save_model, save_table
@@ -20,33 +28,62 @@ from reelrank.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-REPORTED_METRICS = ["recall", "precision", "mrr"]
+LEAVE_ONE_OUT = "leave_one_out"
 
-# Adds `split` to numbered rows, as the functions of `operators.splits` do.
-Splitter = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class Evaluation:
+    """How a model is judged: by which `metrics` of its top `k`, and on which held-out films.
+
+    `split` is train, valid and test ratios or 'leave_one_out'. It holds out each user's latest
+    films, or random ones if there is a `shuffle_seed`. `valid_metric` chooses among epochs or
+    models. Mistakes fail on construction.
+    """
+
+    split: Sequence[float] | str = DEFAULT_RATIOS
+    k: int | Sequence[int] = TOP_K
+    metrics: Sequence[str] = ("recall", "precision", "mrr")
+    valid_metric: str = "recall"
+    shuffle_seed: int | None = None
+
+    def __post_init__(self):
+        object.__setattr__(self, "k", list_length(self.k))
+        if not isinstance(self.split, str):
+            split_shares(self.split)
+        elif self.split != LEAVE_ONE_OUT:
+            raise ValueError(f"split must be three ratios or {LEAVE_ONE_OUT!r}, not {self.split!r}")
+        if not self.metrics or not {*self.metrics, self.valid_metric} <= set(METRICS):
+            raise ValueError(f"metrics and valid_metric must be among {', '.join(METRICS)}")
+
+    def split_log(self, log: DataFrame) -> DataFrame:
+        """Each user and film once, with its `split`, which is null if the view has no time."""
+        numbered = number_first_views(first_views(log), self.shuffle_seed)
+        if self.split == LEAVE_ONE_OUT:
+            return materialize(split_leave_one_out(numbered).drop("seq_no"))
+        return materialize(split_by_ratio(numbered, self.split).drop("seq_no"))
+
+    def report(self, lists: DataFrame, truth: DataFrame, name: str) -> DataFrame:
+        """(split, metric, n_users, value) rows. Without `truth` the `lists` are not computed."""
+        nothing = truth.withColumn("rank", F.lit(1))
+        scores = evaluate(nothing if truth.isEmpty() else lists, truth, self.k)
+        rows = scores.unpivot("n_users", list(self.metrics), "metric", "value")
+        return rows.select(F.lit(name).alias("split"), "metric", "n_users", "value")
 
 
 @dataclass(frozen=True)
 class Experiment:
-    """A reloaded model, its (split, metric, n_users, value) rows, and its tested lists.
+    """A reloaded model with its ranker, its (split, metric, n_users, value) rows and tested lists.
 
     `whole_log` has every user and film of the log once, and is cheaper to read than the log.
     """
 
     model: Tables
+    rank: Ranker
     metrics: DataFrame
     test_lists: DataFrame
     whole_log: DataFrame
 
 
-def split_first_views(
-    log: DataFrame, split: Splitter, shuffle_seed: int | None = None
-) -> DataFrame:
-    """Each user and film once, with its `split`, which is null if the view has no time."""
-    numbered = number_first_views(first_views(log), shuffle_seed)
-    return materialize(split(numbered).select(*VIEW, "split"))
-
-
 def fit_and_reload(recommender: Recommender, inputs: FitInputs, folder: str) -> Tables:
     """Save the fitted model as `folder/model`. Scoring always uses the copy that is read back."""
     save_model(recommender.fit(inputs), f"{folder}/model")
@@ -54,41 +91,46 @@ def fit_and_reload(recommender: Recommender, inputs: FitInputs, folder: str) ->
 
 
 def fit_whole_log(recommender: Recommender, log: DataFrame, folder: str) -> Tables:
-    """Fit a model that needs no film tables on all of `log`, with nothing held out."""
-    inputs = FitInputs(train=log, valid=log.limit(0), tables={}, folder=f"{folder}/training")
-    return fit_and_reload(recommender, inputs, folder)
+    """Fit a model on all of `log` and nothing else, with nothing held out."""
+    return fit_and_reload(recommender, FitInputs(log, log.limit(0), f"{folder}/training"), folder)
+
+
+def save_metrics(rows: DataFrame, path: str) -> DataFrame:
+    """Store and log the few rows of some `Evaluation.report`s."""
+    stored = save_table(rows, path)
+    for row in stored.collect():
+        logger.info("%s %s over %d users: %s", *row)
+    return stored
 
 
 def run_experiment(
     recommender: Recommender,
     log: DataFrame,
-    tables: Tables,
     folder: str,
-    split: Splitter = split_by_ratio,
-    k: int = TOP_K,
-    shuffle_seed: int | None = None,
+    evaluation: Evaluation = Evaluation(),
+    items: DataFrame | None = None,
+    recent_spans: DataFrame | None = None,
 ) -> Experiment:
     """Split each user's films by first view, fit on train, and store valid and test metrics.
 
     Each evaluation hides only the earlier splits from the ranking, as hiding more would hide the
-    answers.
+    answers. `items` and `recent_spans` go to the model, as in `FitInputs`.
     """
-    pairs = split_first_views(log, split, shuffle_seed)
+    pairs, k = evaluation.split_log(log), evaluation.k
     train, valid, test = (
-        pairs.where(F.col("split") == name).select(VIEW) for name in (TRAIN, VALID, TEST)
+        pairs.where(F.col("split") == name).drop("split") for name in (TRAIN, VALID, TEST)
     )
-    inputs = FitInputs(train, valid, tables, f"{folder}/training", k)
+    progress = f"{folder}/training"
+    inputs = FitInputs(train, valid, progress, k, evaluation.valid_metric, items, recent_spans)
     model = fit_and_reload(recommender, inputs, folder)
-    test_lists = materialize(recommender.recommend_for_test(model, train, valid, k))
-    on_valid = evaluate(recommender.recommend(model, train, k), valid, k)
-    scores = on_valid.withColumn("split", F.lit(VALID)).unionByName(
-        evaluate(test_lists, test, k).withColumn("split", F.lit(TEST))
-    )
-    rows = scores.unpivot(["split", "n_users"], REPORTED_METRICS, "metric", "value")
-    metrics = save_table(rows.select("split", "metric", "n_users", "value"), f"{folder}/metrics")
-    for row in metrics.take(2 * len(REPORTED_METRICS)):
-        logger.info("%s %s@%d over %d users: %s", row.split, row.metric, k, row.n_users, row.value)
-    return Experiment(model, metrics, test_lists, pairs.select(VIEW))
+    rank = recommender.ranker(model)
+    test_lists = rank(train.union(valid), k)
+    if not test.isEmpty():
+        test_lists = materialize(test_lists)
+    on_valid = evaluation.report(rank(train, k), valid, VALID)
+    metrics = on_valid.union(evaluation.report(test_lists, test, TEST))
+    stored = save_metrics(metrics, f"{folder}/metrics")
+    return Experiment(model, rank, stored, test_lists, pairs.select(VIEW))
 
 
 def submit(recommendations: DataFrame, folder: str, model_name: str) -> DataFrame:

@@ -9,8 +9,8 @@ from reelrank.models.item_weights import fit_cooccurrence, reach_unseen, recomme
 from reelrank.operators.interactions import user_baskets
 from reelrank.operators.metrics import evaluate, select_best
 from reelrank.operators.ranking import TOP_K
-from reelrank.operators.splits import TEST, TRAIN, VALID, split_leave_one_out
-from reelrank.plans.experiment import split_first_views
+from reelrank.operators.splits import TEST, TRAIN, VALID
+from reelrank.plans.experiment import LEAVE_ONE_OUT, Evaluation
 from reelrank.session import hint_if_small, materialize
 from reelrank.sources.model_store import load_model, save_model, save_table
 
@@ -63,7 +63,7 @@ def tune_neighbours(
     k: int = TOP_K,
 ) -> DataFrame:
     """Try `settings` in order on a leave-one-out split, then save and test the `chosen` one."""
-    pairs = split_first_views(log, split_leave_one_out)
+    pairs = Evaluation(LEAVE_ONE_OUT).split_log(log)
     split = F.col("split")
     baskets = materialize(user_baskets(pairs.where(split == TRAIN)))
     weights = materialize(fit_cooccurrence(baskets, max(settings)))

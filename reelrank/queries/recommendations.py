@@ -9,7 +9,7 @@ from reelrank.models.graph import lightgcn_propagate
 from reelrank.models.popularity import fit_popularity, recommend_popular
 from reelrank.models.recommenders import NeighbourEase, SparseLinear, Transitions, make_recommender
 from reelrank.models.retrieval import ScoringModel
-from reelrank.models.vector_index import approx_recommendations
+from reelrank.models.vector_index import approx_recommendations, build_index
 from reelrank.models.vectors import (
     EMBEDDING_SIZE,
     recency_weighted_mean,
@@ -180,7 +180,7 @@ def approx_vector_recommendations(spark: SparkSession, data_dir: str) -> DataFra
     """Nearly the best ten unseen films per user, from an index that skips most user-film pairs."""
     tables = parquet_tables(spark, data_dir)
     users, films = usable_vectors(tables["user_vectors"]), usable_vectors(tables["film_vectors"])
-    return approx_recommendations(users, films, tables["train_ratings"])
+    return approx_recommendations(users, build_index(films), tables["train_ratings"])
 
 
 def score_sequences_with_model(

@@ -7,7 +7,7 @@ in a hidden `_replaced` folder beside it, and files that came from elsewhere are
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -47,10 +47,27 @@ def is_published(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMPLETE_MARKER}")
 
 
-def list_published(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """The sorted names in `folder` that start with `prefix` and were published in full."""
-    names = [name for name in list_names(spark, folder) if name.startswith(prefix)]
-    return [name for name in names if is_published(spark, f"{folder}/{name}")]
+def _hidden_sibling(target: str, folder: str) -> str:
+    parent, slash, name = target.rstrip("/").rpartition("/")
+    return f"{parent}{slash}{folder}/{name}"
+
+
+def last_complete(spark: SparkSession, target: str) -> str | None:
+    """`target`, or the output before it if its replacement stopped half way; else None."""
+    copies = (target, _hidden_sibling(target, "_replaced"))
+    return next((folder for folder in copies if is_published(spark, folder)), None)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
 def require_plain_name(name: str, what: str) -> None:
@@ -79,12 +96,16 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     """
     if (present := list_names(spark, target)) and OWN_MARKER not in present:
         raise FileExistsError(f"{target} holds files that are not an earlier output")
-    parent, slash, name = target.rstrip("/").rpartition("/")
-    attempt = f"{name}-{uuid.uuid4().hex}"
-    staging = f"{parent}{slash}_staging/{attempt}"
+    attempt = uuid.uuid4().hex
+    staging = f"{_hidden_sibling(target, '_staging')}-{attempt}"
     yield staging
     _touch(spark, f"{staging}/{OWN_MARKER}")
-    if exists(spark, target):
-        _rename(spark, target, f"{parent}{slash}_replaced/{attempt}")
+    previous = _hidden_sibling(target, "_replaced")
+    if is_published(spark, target):
+        if exists(spark, previous):
+            _rename(spark, previous, f"{previous}-{attempt}")
+        _rename(spark, target, previous)
+    elif exists(spark, target):
+        _rename(spark, target, f"{previous}-{attempt}")
     _rename(spark, staging, target)
     _touch(spark, f"{target}/{COMPLETE_MARKER}")

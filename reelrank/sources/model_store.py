@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.session import run_side_by_side
-from reelrank.sources.files import is_published, list_names, publishing
+from reelrank.sources.files import last_complete, list_names, publishing
 from reelrank.sources.tables import LazyTables, Tables
 
 
@@ -24,8 +24,8 @@ def save_model(tables: Tables, folder: str) -> None:
 
 
 def load_model(spark: SparkSession, folder: str) -> Tables:
-    """The tables that `save_model` wrote. A model whose save did not finish is an error."""
-    if not is_published(spark, folder):
+    """The tables of the last `save_model` that finished. It is an error if none did."""
+    if not (saved := last_complete(spark, folder)):
         raise FileNotFoundError(f"no complete model in {folder}")
-    names = [name for name in list_names(spark, folder) if not name.startswith("_")]
-    return LazyTables(names, lambda name: spark.read.parquet(f"{folder}/{name}"))
+    names = [name for name in list_names(spark, saved) if not name.startswith("_")]
+    return LazyTables(names, lambda name: spark.read.parquet(f"{saved}/{name}"))

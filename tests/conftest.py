@@ -26,6 +26,12 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_dir():
+    """Tables with enough users to measure a model's recall."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def awkward():
     """The awkward tables as lists of tuples."""

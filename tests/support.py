@@ -75,6 +75,16 @@ def histories(log: Iterable[tuple]) -> dict[int, list[tuple[int, int]]]:
     return {user: sorted(own) for user, own in views.items()}
 
 
+def first_films(log: Iterable[tuple]) -> dict[int, list[int]]:
+    """Each user's films in the order of their first views."""
+    return {user: [*dict.fromkeys(f for _, f in views)] for user, views in histories(log).items()}
+
+
+def mean_recall(lists: Iterable[tuple], truth: Mapping[int, set[int]]) -> float:
+    hits = (1 / len(truth[user]) for user, _, film, *_ in lists if film in truth.get(user, ()))
+    return sum(hits) / len(truth)
+
+
 def usable(vectors: Iterable[tuple]) -> dict[int, list[float]]:
     return {
         key: vector

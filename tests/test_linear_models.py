@@ -8,7 +8,7 @@ import pytest
 
 from reelrank.models import cooccurrence
 from reelrank.models.ease import fit_ease
-from reelrank.models.item_weights import recommend_by_weights
+from reelrank.models.item_weights import weights_ranker
 from reelrank.models.neighbourhood import fit_admm_slim, fit_ease_neighbours
 from reelrank.models.transitions import fit_transitions, recommend_from_latest
 from reelrank.operators.interactions import user_baskets
@@ -85,19 +85,14 @@ def test_panels_estimate_the_counts_of_large_audiences(spark):
 
 
 @pytest.mark.parametrize("tile_side", [100, 11])
-def test_tiled_ease_equals_the_closed_form(baskets, dense, tile_side):
-    model = rows_of(fit_ease(baskets, l2=5.0, max_tile_side=tile_side))
-    assert [row[0] for row in model] == dense.films
-    np.testing.assert_allclose([row[1] for row in model], dense.ease(5.0).T, atol=1e-12)
+def test_tiled_ease_equals_the_closed_form(spark, rows, dense, tile_side):
+    model = rows_of(fit_ease(log_of(spark, rows), l2=5.0, max_tile_side=tile_side))
+    assert [row[:2] for row in model] == [(film, place) for place, film in enumerate(dense.films)]
+    np.testing.assert_allclose([row[2] for row in model], dense.ease(5.0).T, atol=1e-12)
 
 
-def test_a_catalogue_too_large_for_a_dense_model_is_refused(baskets, monkeypatch):
-    monkeypatch.setattr("reelrank.models.ease.MAX_FILMS", 10)
-    with pytest.raises(ValueError, match="fit_ease_neighbours"):
-        fit_ease(baskets)
-
-
-def test_ease_submission(spark, awkward, awkward_dir, out):
+def test_ease_submission(spark, awkward, awkward_dir, out, monkeypatch):
+    monkeypatch.setattr("reelrank.models.ease._FLAGS_AT_ONCE", 64)
     dense = Dense(seen_sets(awkward["train_ratings"]))
     scores = (dense.x @ dense.ease(250.0)).round(9)
     lists = {
@@ -165,7 +160,7 @@ def test_broadcast_and_joined_weights_score_alike(spark, baskets, dense, max_bro
         scores = {film: sum(w for j, w in reached if j == film) for film, _ in reached}
         expected += best_unseen(user, scores, films)
     weights = spark.createDataFrame(edges, "src_item bigint, dst_item bigint, weight bigint")
-    assert_rows(recommend_by_weights(baskets, weights, 10, max_broadcast_rows), expected)
+    assert_rows(weights_ranker(weights, max_broadcast_rows)(baskets, 10), expected)
 
 
 def test_transitions_can_skip_views(spark):

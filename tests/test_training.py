@@ -1,255 +1,204 @@
-"""Training on Spark: held-out accuracy on planted data, best epochs, resuming and whole runs."""
+"""Gradient-trained models: gradients, held-out accuracy, early stopping and resuming."""
 
-import tomllib
 from collections import Counter, defaultdict
 from dataclasses import replace
-from pathlib import Path
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from reelrank.models import blocks
+from reelrank.models.interface import FitInputs
 from reelrank.models.learned.factors import PairwiseFactors
-from reelrank.models.learned.trainer import (
-    Sharding,
-    Trainer,
-    best_epoch,
-    has_levelled_off,
-    recommend_with_network,
-)
-from reelrank.models.learned.vocabulary import film_vocabulary
-from reelrank.models.recommenders import make_recommender
-from reelrank.operators.metrics import evaluate
-from reelrank.plans.experiment import run_experiment
-from reelrank.plans.run import ModelConfig, RunConfig, run
-from reelrank.queries import ensembles, training
-from reelrank.session import run_side_by_side
-from reelrank.sources.delimited import write_input_folder
-from reelrank.sources.tables import SchemaError, parquet_tables
-from tests.datasets import planted_tables, write_tables
+from reelrank.models.learned.features import SIDE_VALUE, entry
+from reelrank.models.learned.machine import FactorizationMachine
+from reelrank.models.learned.trainer import Trainer, best_epoch
+from reelrank.operators.negatives import labelled_rows
+from reelrank.queries import training
+from reelrank.session import materialize, run_side_by_side
+from reelrank.sources.tables import read_table
 from tests.support import (
     Stopped,
-    assert_matches_sql,
     best_unseen,
-    histories,
+    first_films,
     log_of,
+    mean_recall,
     rows_of,
     seen_sets,
+    settings,
     stop_at,
     submitted,
 )
 
-PLANTED = planted_tables()
-FILMS = {user: [f for _, f in views] for user, views in histories(PLANTED["train_ratings"]).items()}
-TRAIN = {user: films[: max(1, len(films) - 2)] for user, films in FILMS.items()}
-TEST = {user: films[-1] for user, films in FILMS.items() if len(films) > 1}
-
-SINGLE_MODEL_JOBS = [
-    "bpr_recommendations",
-    "graph_model_recommendations",
-    "factorization_machine_recommendations",
-    "autoencoder_recommendations",
-    "composite_prior_autoencoder",
-    "actor_critic_autoencoder",
-    "recurrent_feature_recommender",
-    "recurrent_train_submit",
-    "self_attention_train_submit",
-]
-TWO_MODEL_JOBS = ["deep_feature_ranker", "masked_sequence_recommender"]
+# Each job, and how many times the recall of the most popular films it has to reach.
+BARS = {
+    "bpr_recommendations": 1.5,
+    "graph_model_recommendations": 1.5,
+    "factorization_machine_recommendations": 1.2,
+    "feature_train_submit": 1.2,
+}
 
+VIEWS = [(user, (user + step) % 9, step) for user in range(6) for step in range(user % 3 + 2)]
+SMALL = PairwiseFactors(size=3, l2=0.1, epochs=2, steps=1)
+
+
+@pytest.fixture
+def inputs(spark, out):
+    return FitInputs(materialize(log_of(spark, VIEWS)), log_of(spark, []).limit(0), out)
+
+
+def vectors_by_id(table):
+    return {row[0]: np.array(row.embedding) for row in table.collect()}
 
-@pytest.fixture(scope="module")
-def planted_dir(spark, tmp_path_factory):
-    return write_tables(PLANTED, tmp_path_factory.mktemp("planted"))
+
+def assert_same_model(one, other):
+    for name in ("users", "films"):
+        mine, theirs = (rows_of(model[name]) for model in (one, other))
+        np.testing.assert_allclose([r[1] for r in mine], [r[1] for r in theirs], atol=1e-9)
 
 
 @pytest.fixture(scope="module")
-def trained(spark, planted_dir, tmp_path_factory):
-    """Each training job's rows and output folder."""
+def trained(spark, larger_dir, tmp_path_factory):
+    """Each job's rows and output folder."""
     folder = tmp_path_factory.mktemp("trained")
 
     def train(job):
         out = f"{folder}/{job}"
-        return rows_of(getattr(training, job)(spark, planted_dir, out)), out
-
-    return run_side_by_side(spark, train, SINGLE_MODEL_JOBS + TWO_MODEL_JOBS)
-
+        return rows_of(getattr(training, job)(spark, larger_dir, out)), out
 
-def recall(lists):
-    return sum(TEST.get(user) == film for user, _, film, *_ in lists) / len(TEST)
+    return run_side_by_side(spark, train, BARS)
 
 
-def assert_beats_popularity(lists):
-    """Ten well-ordered new films for every user, finding at least twice what popularity finds."""
-    audiences = Counter(film for films in TRAIN.values() for film in films)
-    scores = defaultdict(dict)
+@pytest.mark.parametrize("job", BARS)
+def test_a_model_clearly_beats_popularity(spark, larger_dir, trained, job):
+    lists, out = trained[job]
+    log = read_table(spark, larger_dir, "train_ratings").collect()
+    films = first_films(log)
+    if job == "feature_train_submit":
+        train, known = films, seen_sets(log)
+        heldout = read_table(spark, larger_dir, "heldout_ratings").collect()
+        truth = seen_sets(row[:3] for row in heldout)
+        public = seen_sets(row[:3] for row in heldout if row.board == "public")
+        reported = spark.read.parquet(f"{out}/board_metrics").where("metric = 'recall'")
+        assert rows_of(reported)[1][3] == pytest.approx(mean_recall(lists, public))
+        assert sum(map(len, submitted(out).values())) == len(lists)
+    else:
+        held = {user: max(1, len(own) // 10) for user, own in films.items()}
+        train = {user: own[: max(1, len(own) - 2 * held[user])] for user, own in films.items()}
+        known = {user: own[: max(1, len(own) - held[user])] for user, own in films.items()}
+        truth = {user: set(own) - set(known[user]) for user, own in films.items() if len(own) > 1}
+        metrics = {row[:2]: row[3] for row in rows_of(spark.read.parquet(f"{out}/metrics"))}
+        assert metrics["test", "recall"] == pytest.approx(mean_recall(lists, truth))
+        progress = rows_of(spark.read.parquet(f"{out}/model/progress"))
+        assert metrics["valid", "recall"] == pytest.approx(max(score for _, score in progress))
+
+    audiences, scores = Counter(film for own in train.values() for film in own), defaultdict(dict)
     for user, _, film, score in lists:
         assert film in audiences and np.isfinite(score)
         scores[user][film] = score
-    known = {user: set(films) - {TEST.get(user)} for user, films in sorted(FILMS.items())}
-    assert lists == [row for user in known for row in best_unseen(user, scores[user], known[user])]
-    assert len(lists) == 10 * len(FILMS)
-    popular = [row for user in known for row in best_unseen(user, audiences, known[user])]
-    assert recall(lists) >= 2 * recall(popular) > 0
-
+    users = sorted(films)
+    assert lists == [row for user in users for row in best_unseen(user, scores[user], known[user])]
+    assert len(lists) == 10 * len(users)
+    popular = [row for user in users for row in best_unseen(user, audiences, known[user])]
+    assert mean_recall(lists, truth) >= BARS[job] * mean_recall(popular, truth) > 0
 
-@pytest.mark.parametrize("job", SINGLE_MODEL_JOBS)
-def test_a_model_learns_the_planted_pattern_and_keeps_its_best_epoch(spark, trained, job):
-    lists, out = trained[job]
-    assert_beats_popularity(lists)
-    metrics = {row[:2]: row[3] for row in rows_of(spark.read.parquet(f"{out}/metrics"))}
-    assert metrics["test", "recall"] == pytest.approx(recall(lists))
-    progress = rows_of(spark.read.parquet(f"{out}/model/progress"))
-    assert metrics["valid", "recall"] == pytest.approx(max(value or 0 for _, value in progress))
-    if job.endswith("submit"):
-        seen, submission = seen_sets(PLANTED["train_ratings"]), submitted(out)
-        assert {user: len(set(films) - seen[user]) for user, films in submission.items()} == (
-            dict.fromkeys(seen, 10)
-        )
-
-
-@pytest.mark.parametrize("job", TWO_MODEL_JOBS)
-def test_both_models_of_a_pair_learn_the_planted_pattern(trained, job):
-    lists = defaultdict(list)
-    for name, *row in trained[job][0]:
-        lists[name].append(tuple(row))
-    assert len(lists) == 2
-    for own in lists.values():
-        assert_beats_popularity(own)
-
-
-def test_the_trained_ensemble_submits_the_vote_of_its_members(spark, tmp_path, out):
-    tables = {
-        "train_ratings": [
-            row for row in PLANTED["train_ratings"] if TEST.get(row[0], -1) != row[1]
-        ],
-        "heldout_ratings": [(user, film, None, "public") for user, film in TEST.items()],
-    }
-    scores = ensembles.trained_ensemble_submission(spark, write_tables(tables, tmp_path), out)
-    recalls = {row.model_name: row.recall for row in scores.collect()}
-    assert set(recalls) == {*ensembles.CORE_MODELS, "hardvote"} and recalls["hardvote"] > 0.8
-
-    points = defaultdict(Counter)
-    for name in ensembles.CORE_MODELS:
-        for user, rank, film, _ in rows_of(spark.read.parquet(f"{out}/{name}/recommendations")):
-            points[user][film] += 21 - rank
-    winners = {user: [row[2] for row in best_unseen(user, own, ())] for user, own in points.items()}
-    assert submitted(out) == winners
-
-
-@pytest.mark.parametrize("name", ["ease", "ease_neighbours", "admmslim", "transitions"])
-def test_counted_models_find_the_next_film_too(spark, out, name):
-    log = log_of(spark, PLANTED["train_ratings"])
-    assert recall(rows_of(run_experiment(make_recommender(name), log, {}, out).test_lists)) > 0.8
-
-
-@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", ["lightgcn", "s3rec"])
-def test_training_copes_with_odd_tables(spark, request, out, name, tables):
-    tables = parquet_tables(spark, request.getfixturevalue(tables))
-    recommender, log = make_recommender(name, {"epochs": 2}), tables["train_ratings"]
-    lists = rows_of(run_experiment(recommender, log, tables, out).test_lists)
-    assert {row[0] for row in lists} == set(histories(log.collect()))
-    assert all(np.isfinite(row[3]) for row in lists)
-
-
-class TestTrainer:
-    NETWORK = PairwiseFactors(epochs=3)
-
-    @pytest.fixture
-    def splits(self, spark):
-        train = [(user, f, ts) for user, films in TRAIN.items() for ts, f in enumerate(films)]
-        return log_of(spark, train), log_of(spark, [(user, FILMS[user][-2], 99) for user in TEST])
-
-    def test_a_stopped_run_resumes_and_ends_the_same(self, splits, out, monkeypatch):
-        straight = Trainer(self.NETWORK, *splits, {}, f"{out}/a", 10).fit()
-        with monkeypatch.context() as patch, pytest.raises(Stopped):
-            stop_at(patch, "epoch-0002")
-            Trainer(self.NETWORK, *splits, {}, f"{out}/b", 10).fit()
-        stop_at(monkeypatch, "epoch-0001")
-        resumed = Trainer(self.NETWORK, *splits, {}, f"{out}/b", 10).fit()
-        for name in ("weights", "users", "progress"):
-            assert rows_of(resumed[name]) == rows_of(straight[name])
-
-    def test_only_the_same_data_and_settings_are_resumed(self, splits, out):
-        def folder(train, **changes):
-            return Trainer(replace(self.NETWORK, **changes), train, splits[1], {}, out, 10).folder
-
-        original = folder(splits[0])
-        assert folder(splits[0].repartition(3), epochs=50) == original
-        assert original not in (folder(splits[0], seed=1), folder(splits[0].where("ts > 0")))
-
-    def test_several_waves_train_every_user(self, splits, out):
-        trainer = Trainer(self.NETWORK, *splits, {}, out, 10, Sharding(75, max_users=80))
-        assert (trainer.replicas, trainer.waves) == (2, 2)
-        model = trainer.fit()
-        assert [row[0] for row in rows_of(model["users"])] == sorted(TRAIN)
-        lists = recommend_with_network(self.NETWORK, model, splits[0], 10)
-        assert evaluate(lists, splits[1]).first()["recall"] > 0.8
-
-    def test_training_stops_when_nothing_improves(self, splits, out):
-        frozen = PairwiseFactors(epochs=9, patience=2, learning_rate=0.0, user_learning_rate=0.0)
-        assert Trainer(frozen, *splits, {}, out, 10).fit()["progress"].count() == 3
-
-
-def test_the_earliest_best_epoch_wins_and_the_last_without_validation():
-    assert [best_epoch(r) for r in [(None, 0.1, 0.3, 0.3, 0.2), (None, None), ()]] == [3, 2, 0]
 
+@pytest.mark.parametrize(
+    "model", [SMALL, replace(SMALL, layers=2), FactorizationMachine(size=3)], ids=repr
+)
+def test_the_gradient_is_the_slope_of_the_loss_of_the_served_scores(spark, inputs, model):
+    items = spark.createDataFrame(
+        [(0, ["a", "b"], 1.0), (0, ["b"], 1.0), (1, ["a"], None), (2, None, 7.0), (3, None, 9.0)],
+        "item_id bigint, tags array<string>, length double",
+    )
+    moods = inputs.train.withColumn("mood", (F.col("user_id") % 2).cast("string"))
+    objective = model.objective(replace(inputs, train=moods, items=items))
+    examples = labelled_rows(inputs.train, model.negatives, model.seed).collect()
+    nodes, rng = rows_of(objective.blocks.nodes()), np.random.default_rng(0)
+    point, direction = rng.normal(0, 0.5, (2, len(nodes), objective.width))
+
+    def table(values):
+        rows = [(*key, vector) for key, vector in zip(nodes, values.tolist())]
+        return spark.createDataFrame(rows, "kind int, id bigint, vector array<double>")
+
+    def loss(values):
+        users, films = map(vectors_by_id, objective.embeddings(table(values)).values())
+        if isinstance(model, FactorizationMachine):
+            balanced = [row for row in examples for _ in range(model.negatives if row.label else 1)]
+            margins = [(2 * label - 1) * users[u] @ films[f] for u, _, label, f in balanced]
+        else:
+            margins = [users[u] @ (films[p] - films[f]) for u, p, label, f in examples if not label]
+        return np.logaddexp(0, np.negative(margins)).sum()
+
+    slope = (loss(point + 1e-5 * direction) - loss(point - 1e-5 * direction)) / 2e-5
+    gradient = np.array([row[2] for row in rows_of(objective.gradient(table(point)))])
+    assert (gradient * direction).sum() == pytest.approx(slope, rel=1e-6)
+
+
+def test_a_machines_score_sums_weights_and_all_pairs_of_features(spark, out):
+    log = log_of(spark, [(1, 2, 0)]).withColumn("mood", F.lit("calm"))
+    items = spark.createDataFrame([(2, "a")], "item_id bigint, tag string")
+    objective = FactorizationMachine(size=2).objective(FitInputs(log, log, out, items=items))
+    vector = F.array([F.sin(F.col("id") % 1_000 + place) for place in range(3)])
+    vectors = objective.blocks.nodes().withColumn("vector", vector)
+    ids = set(log.select([entry(key, key)["feature"] for key in ("user_id", "item_id")]).first())
+    features = [np.dot(row.vector, 1 if row.id in ids else SIDE_VALUE) for row in vectors.collect()]
+    pairs = sum(one[1:] @ other[1:] for one, other in combinations(features, 2))
+    users, films = map(vectors_by_id, objective.embeddings(vectors).values())
+    assert len(features) == 4
+    assert users[1] @ films[2] == pytest.approx(sum(feature[0] for feature in features) + pairs)
+
+
+def test_the_model_does_not_depend_on_how_the_work_is_cut(spark, inputs, out, monkeypatch):
+    whole = Trainer(SMALL, inputs)
+    monkeypatch.setattr(blocks, "MIN_BLOCK_ENTRIES", 1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        cut = Trainer(SMALL, replace(inputs, train=inputs.train.repartition(3), folder=f"{out}/2"))
+        assert (whole.objective.blocks.count, cut.objective.blocks.count) == (1, 4)
+        assert_same_model(whole.fit(), cut.fit())
+
+
+def test_a_stopped_run_resumes_and_ends_the_same(inputs, out, monkeypatch):
+    straight = SMALL.fit(replace(inputs, folder=f"{out}/straight"))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at(patch, "epoch-0002")
+        SMALL.fit(inputs)
+    stop_at(monkeypatch, "epoch-0001")
+    assert_same_model(SMALL.fit(inputs), straight)
+
+
+def test_only_the_same_data_and_settings_are_resumed(inputs, monkeypatch):
+    monkeypatch.setattr(PairwiseFactors, "objective", lambda *_: None)
+
+    def folder(train=inputs.train, **changes):
+        return Trainer(replace(SMALL, **changes), replace(inputs, train=train)).folder
+
+    assert folder(inputs.train.repartition(3), epochs=50) == folder()
+    assert folder() not in (folder(seed=1), folder(inputs.train.where("ts > 0")))
 
-def test_more_users_need_less_patience():
-    recalls = (None, 0.1, 0.2, 0.201, 0.19)
-    assert [has_levelled_off(recalls, 3, n_users) for n_users in (100, 10**6)] == [False, True]
-    assert not has_levelled_off((None, None, None), 1, 10**6)
 
+@pytest.mark.parametrize(
+    "scores, epochs_run",
+    [([0.1, 0.1, 0.1, 0.1, 0.9], 4), ([0.1, 0.1, 0.1, 0.1001, 0.1, 0.1, 0.1, 0.9], 7)],
+)
+def test_any_gain_renews_the_configured_patience(inputs, monkeypatch, scores, epochs_run):
+    remaining = iter(scores)
+    monkeypatch.setattr(Trainer, "_step", lambda _, state, number: state)
+    monkeypatch.setattr(Trainer, "_validate", lambda *_: next(remaining))
+    progress = replace(SMALL, epochs=9, patience=3).fit(inputs)["progress"]
+    assert rows_of(progress) == list(enumerate(scores[:epochs_run], 1))
 
-def test_rare_films_share_rows_and_none_is_dropped(spark):
-    train = log_of(spark, [(user, film, 0) for film in range(20) for user in range(20 - film)])
-    rows = [row for _, row, _ in rows_of(film_vocabulary(train, {}, (), max_rows=8))]
-    assert rows[:7] == [1, 2, 3, 4, 5, 6, 7] and set(rows[7:]) == {4, 5, 6, 7} and len(rows) == 20
 
+def test_the_earliest_best_epoch_wins_and_the_last_without_validation():
+    assert [best_epoch(s) for s in ([0.1, 0.3, 0.3, 0.2], [None, None], [])] == [2, 2, 0]
 
-def test_a_run_restarted_after_a_stop_gives_the_same_result(spark, awkward, awkward_dir, out):
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        stop_at(patch, "/metrics")
-        training.train_evaluate_submit(spark, awkward_dir, out)
-    assert {path.name for path in Path(out).glob("[!_]*")} == {"data", "model"}
-    metrics = training.train_evaluate_submit(spark, awkward_dir, out)
-    assert_matches_sql(metrics, training.TRAIN_EVALUATE_SUBMIT_SQL, awkward_dir)
-    seen, submission = seen_sets(awkward["train_ratings"]), submitted(out)
-    assert submission and not any(seen[user] & set(films) for user, films in submission.items())
 
+def test_each_of_70000_films_keeps_its_own_vector_and_attributes(spark, out):
+    log = spark.range(70_000).selectExpr("id % 7000 AS user_id", "id AS item_id", "id AS ts")
+    model = replace(SMALL, epochs=1, negatives=1).fit(FitInputs(log, log.limit(0), out))
+    assert model["films"].select("embedding").distinct().count() == 70_000
 
-@pytest.mark.parametrize(
-    "mistake",
-    [
-        {"recipe": "basic"},
-        {"dataset": ""},
-        {"colour": "red"},
-        {"model": {"name": "crystal ball"}},
-        {"model": {"name": "ease", "settings": {"epochs": 3}}},
-        {"model": {"name": "fm", "settings": {"attributes": ["budget"]}}},
-        {"model": {"name": "ract", "settings": {"epochs": 2}}},
-        {"model": {"name": "s3rec", "settings": {"attributes": []}}},
-        {"model": {"name": "ease", "split": "random"}},
-        {"model": {"name": "ease", "k": []}},
-    ],
-)
-def test_a_bad_configuration_is_refused_before_any_work(mistake):
-    good = {"input_folder": "in", "output_folder": "out", "model": {"name": "EASE"}}
-    RunConfig.from_mapping(good)
-    with pytest.raises(ValueError):
-        RunConfig.from_mapping(good | mistake)
-
-
-@pytest.mark.parametrize("model, recipe", [("sasrecf", "interactions"), ("ease", "item_features")])
-def test_missing_inputs_are_refused_before_any_work(spark, planted_dir, tmp_path, model, recipe):
-    write_input_folder(parquet_tables(spark, planted_dir), ["train_ratings"], f"{tmp_path}/in")
-    with pytest.raises(SchemaError):
-        run(spark, RunConfig(f"{tmp_path}/in", f"{tmp_path}/out", ModelConfig(model), recipe))
-    assert not (tmp_path / "out").exists()
-
-
-def test_the_sample_configurations_are_valid():
-    paths = list((Path(__file__).parents[1] / "configs").glob("*.toml"))
-    assert paths
-    for path in paths:
-        assert RunConfig.from_mapping(tomllib.loads(path.read_text())).model.name == path.stem
+    items = log.select("item_id", F.col("item_id").alias("director"))
+    machine = FactorizationMachine(negatives=1).objective(FitInputs(log, log, out, items=items))
+    assert machine.blocks.nodes().count() == 7_000 + 2 * 70_000

@@ -8,10 +8,11 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from reelrank.functions.arrow import to_rows
 from reelrank.models.retrieval import CatalogueRanker, best_per_row, with_seen
-from reelrank.models.vector_index import approx_recommendations
+from reelrank.models.vector_index import approx_recommendations, build_index
 from reelrank.models.vectors import dot_product, usable_vectors
 from reelrank.plans.submissions import submit_factor_model
 from reelrank.queries import recommendations
+from reelrank.sources.model_store import load_model, save_model
 from reelrank.sources.tables import parquet_tables
 from tests.support import (
     assert_matches_sql,
@@ -68,9 +69,10 @@ def test_of_several_cut_offs_the_first_counts(spark, awkward_dir, out):
         ("awkward_dir", {"probes": 1}, 0.5),
     ],
 )
-def test_the_index_finds_nearly_the_best_films(spark, request, tables, options, least_recall):
+def test_the_index_finds_nearly_the_best_films(spark, request, out, tables, options, least_recall):
     users, films, log = vector_inputs(spark, request.getfixturevalue(tables))
-    found = rows_of(approx_recommendations(users, films, log, **options))
+    save_model(build_index(films), out)
+    found = rows_of(approx_recommendations(users, load_model(spark, out), log, **options))
     (ids, vectors), seen, good = zip(*rows_of(films)), seen_sets(log.collect()), 0
     for user, vector in rows_of(users):
         scores = dict(zip(ids, np.array(vectors) @ vector))
