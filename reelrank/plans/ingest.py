@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from reelrank.functions.text import ID_DIGITS, matches, parse_id
 from reelrank.operators.interactions import VIEW
 from reelrank.operators.validation import count_failures, failing_rows
-from reelrank.session import broadcast_if_small
 from reelrank.sources.deliveries import FILE, DeliveredTables, scan_lines
 from reelrank.sources.model_store import save_table
-from reelrank.sources.stored_table import StoredTable
+from reelrank.sources.stored_table import StoredTable, by_value
 from reelrank.sources.tables import SCHEMAS, TRAINING_TABLES, Tables, require_tables
 
 RATINGS_FILE = "train_ratings.csv"
@@ -46,7 +45,7 @@ class RatingIngest:
     def __init__(self, spark: SparkSession, folder: str):
         def by_batch(name: str, columns: str) -> StoredTable:
             schema = f"batch_id bigint, {columns}"
-            return StoredTable(spark, f"{folder}/{name}", schema, partition_by=["batch_id"])
+            return StoredTable(spark, f"{folder}/{name}", schema, by_value("batch_id"))
 
         self.spark = spark
         self.log = by_batch("log", SCHEMAS["train_ratings"])
@@ -60,8 +59,8 @@ class RatingIngest:
         accepted = parsed.where("row IS NOT NULL").select("batch_id", "row.*")
         rejected = parsed.where("row IS NULL").select("batch_id", line.alias("rejected_line"))
         for table, rows in ((self.quarantine, rejected), (self.log, accepted)):
-            loaded = broadcast_if_small(table.read().select("batch_id").distinct())
-            table.commit(table.next_label("load"), rows.join(loaded, "batch_id", "left_anti"))
+            loaded = F.col("batch_id").isin(table.partitions())
+            table.commit(table.next_label("load"), rows.where(~loaded))
 
     def outcomes(self) -> DataFrame:
         """One row per line taken in so far: whether it was `accepted`, and its values or text."""

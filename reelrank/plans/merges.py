@@ -10,7 +10,7 @@ from reelrank.functions.text import is_quoted, parse_id, unquote
 from reelrank.models.cooccurrence import added_pair_counts, pair_counts
 from reelrank.operators.interactions import PAIR, complete_rows, seen_pairs, user_baskets
 from reelrank.session import materialize
-from reelrank.sources.stored_table import INITIAL, StoredTable
+from reelrank.sources.stored_table import INITIAL, StoredTable, by_bucket, by_value
 
 TITLES_FILE = "titles.tsv"
 
@@ -35,9 +35,12 @@ class TitleCatalogue:
     def __init__(self, spark: SparkSession, folder: str):
         line = "batch_id bigint, line_no bigint"
         schema = f"item_id bigint, title string, original_title string, {line}"
-        self.titles = StoredTable(spark, f"{folder}/titles", schema, keys=["item_id"])
+        self.titles = StoredTable(
+            spark, f"{folder}/titles", schema, by_bucket("item_id"), ["item_id"]
+        )
+        rejected = f"{line}, line_text string"
         self.quarantine = StoredTable(
-            spark, f"{folder}/quarantine", f"{line}, line_text string", keys=["batch_id", "line_no"]
+            spark, f"{folder}/quarantine", rejected, by_value("batch_id"), ["batch_id", "line_no"]
         )
 
     def initialize(self, titles: DataFrame) -> None:
@@ -75,7 +78,7 @@ class ViewingHistory:
         schema = (
             "user_id bigint, item_id bigint, first_ts bigint, last_ts bigint, change_type string"
         )
-        self.pairs = StoredTable(spark, f"{folder}/pairs", schema, keys=PAIR)
+        self.pairs = StoredTable(spark, f"{folder}/pairs", schema, by_bucket("user_id"), PAIR)
 
     def initialize(self, log: DataFrame) -> None:
         ranges = _time_ranges(log, "first_ts", "last_ts")
@@ -101,9 +104,12 @@ class CooccurrenceCounts:
     """Users per pair of films, with the seen pairs that are needed to keep the counts current."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.seen = StoredTable(spark, f"{folder}/seen", "user_id bigint, item_id bigint")
+        pair = "user_id bigint, item_id bigint"
+        self.seen = StoredTable(spark, f"{folder}/seen", pair, by_bucket("user_id"))
         schema = "item_a bigint, item_b bigint, users_before bigint, users_after bigint"
-        self.counts = StoredTable(spark, f"{folder}/counts", schema, keys=["item_a", "item_b"])
+        self.counts = StoredTable(
+            spark, f"{folder}/counts", schema, by_bucket("item_a"), ["item_a", "item_b"]
+        )
 
     def initialize(self, log: DataFrame) -> None:
         self.seen.commit(INITIAL, seen_pairs(log))
@@ -111,26 +117,28 @@ class CooccurrenceCounts:
 
     def update(self, views: DataFrame) -> None:
         """Store the pairs among `views` that are new, and raise the counts by them."""
+        self._catch_up()
         self.seen.commit(self.seen.next_label("update"), self.seen.missing(seen_pairs(views)))
         self._catch_up()
 
     def _catch_up(self) -> None:
-        """Count every commit of seen pairs that has no commit of counts yet, as after a stop."""
-        labels, counted = self.seen.labels(), set(self.counts.labels())
-        for place, label in enumerate(labels):
-            if label in counted:
-                continue
-            added = self.seen.committed(label)
-            if place == 0:
-                growth = pair_counts(materialize(user_baskets(added)))
-            else:
-                growth = added_pair_counts(self.seen.committed(*labels[:place]), added)
-            stored = self.counts.read().drop("users_before").hint("merge")
-            before = F.zeroifnull("users_after")
-            grown = growth.join(stored, ["item_a", "item_b"], "left").withColumns(
-                {"users_before": before, "users_after": before + F.col("n_users")}
-            )
-            self.counts.commit(label, grown)
+        """Count the latest seen pairs, unless that is done. A stop may have come in between."""
+        labels = self.seen.labels()
+        if labels == self.counts.labels():
+            return
+        added = self.seen.committed(labels[-1])
+        if len(labels) == 1:
+            growth = pair_counts(materialize(user_baskets(added)))
+        else:
+            users = materialize(added.select("user_id").distinct())
+            earlier = self.seen.matching(users).join(added, PAIR, "left_anti")
+            growth = materialize(added_pair_counts(earlier, added))
+        stored = self.counts.read(self.counts.partitions(growth)).drop("users_before").hint("merge")
+        before = F.zeroifnull("users_after")
+        grown = growth.join(stored, ["item_a", "item_b"], "left").withColumns(
+            {"users_before": before, "users_after": before + F.col("n_users")}
+        )
+        self.counts.commit(labels[-1], grown)
 
     def growth(self) -> DataFrame:
         """The pairs whose count has grown, with its initial and its current value."""

@@ -1,45 +1,105 @@
-"""A Parquet table that takes appends and upserts exactly once.
+"""A partitioned Parquet table that takes appends and upserts exactly once.
 
-Each change is a labelled folder of new or changed rows, so its cost follows the change and not
-the table. Committing a label again does nothing, which makes reruns and replayed stream batches
-safe, and a change that stops half way is invisible to readers.
+Each change is a labelled folder of new or changed rows, split by partition. One small manifest
+names the folders that make up each partition, so lookups read, and compaction rewrites, only the
+partitions that a change touches, and nothing ever lists the table's history. Committing a label
+again does nothing, which makes reruns and replayed stream batches safe, and a change is invisible
+until the manifest names it.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.session import broadcast_if_small, materialize
-from reelrank.sources.files import list_published, publishing, require_plain_name
+from reelrank.functions.calendar import DAY
+from reelrank.functions.numbers import floor_div, random_below
+from reelrank.session import hint_if_small, materialize
+from reelrank.sources.files import (
+    last_complete,
+    list_names,
+    publishing,
+    read_text,
+    require_plain_name,
+    write_text,
+)
 
 # The label of a table's first contents.
 INITIAL = "initial"
 
-_PREFIX = "commit="
-_FULL, _CHANGE = "full", "change"
-_COMPACTION = "compaction"
+# Gives each row's partition as a number, from the table's number of buckets. In a table with keys
+# it may read only those.
+Partitioning = Callable[[int], Column]
+
+
+def by_bucket(column: str) -> Partitioning:
+    """A hash of an id, in as many buckets as there were shuffle partitions at the first commit."""
+    return lambda buckets: random_below(buckets, 0, F.col(column).cast("bigint"))
+
+
+def by_day(seconds: str) -> Partitioning:
+    """The UTC day of an SQL expression in Unix seconds."""
+    return lambda _: floor_div(F.expr(seconds), DAY)
+
+
+def by_value(number: str) -> Partitioning:
+    """The value of an SQL expression that has few."""
+    return lambda _: F.expr(number)
+
+
+@dataclass
+class _Manifest:
+    """The folder of each remembered label, and the live folders of each partition, oldest first."""
+
+    buckets: int
+    version: int = 0
+    labels: dict[str, str] = field(default_factory=dict)
+    live: dict[str, list[str]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """The table at `path`. With `keys` a later row replaces an earlier one; without, rows add up.
 
-    Expects one writer at a time.
+    A row for which the SQL condition `deleted` holds removes its key. A partition is compacted once
+    `compact_after` changes have touched it. With `remembered`, only the initial and that many
+    latest labels are recognised. Expects one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    partitioning: Partitioning
     keys: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-
-    def _commits(self) -> dict[str, str]:
-        """Folder names, `commit=NUMBER-KIND-LABEL`, by label and oldest first."""
-        folders = list_published(self.spark, self.path, _PREFIX)
-        return {folder.split("-", 2)[2]: folder for folder in folders}
+    deleted: str = "false"
+    compact_after: int = 50
+    remembered: int | None = None
+
+    def _manifest(self) -> _Manifest:
+        if folder := last_complete(self.spark, f"{self.path}/_manifest"):
+            return _Manifest(**json.loads(read_text(self.spark, f"{folder}/manifest.json")))
+        return _Manifest(int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def _publish(self, manifest: _Manifest) -> None:
+        manifest.version += 1
+        with publishing(self.spark, f"{self.path}/_manifest") as staging:
+            write_text(self.spark, f"{staging}/manifest.json", json.dumps(asdict(manifest)))
+
+    def _part(self, manifest: _Manifest) -> Column:
+        return F.zeroifnull(self.partitioning(manifest.buckets)).alias("part")
+
+    def _write(self, manifest: _Manifest, name: str, rows: DataFrame) -> tuple[str, list[str]]:
+        """Store `rows` in the next folder, and return it with the partitions that it holds."""
+        folder = f"commit={manifest.version:010d}-{name}"
+        typed = rows.to(StructType.fromDDL(self.schema)).select("*", self._part(manifest))
+        with publishing(self.spark, f"{self.path}/{folder}") as staging:
+            # Rebalancing gathers a small partition in one file and splits a large one over tasks.
+            typed.hint("rebalance", "part").write.partitionBy("part").parquet(staging)
+        names = list_names(self.spark, f"{self.path}/{folder}")
+        return folder, [name.removeprefix("part=") for name in names if name.startswith("part=")]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromDDL(self.schema).add("commit", "string")
@@ -48,60 +108,72 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(schema.names)
 
-    def _current_folders(self) -> list[str]:
-        """The latest full copy and the changes after it."""
-        folders = list(self._commits().values())
-        full = [place for place, name in enumerate(folders) if name.split("-")[1] == _FULL]
-        return folders[max(full, default=0) :]
-
-    def _write(self, label: str, rows: DataFrame, replaces_all: bool) -> None:
-        require_plain_name(label, "a commit label")
-        commits = self._commits()
-        if label in commits:
-            return
-        kind = _FULL if replaces_all or not commits else _CHANGE
-        folder = f"{self.path}/{_PREFIX}{len(commits):08d}-{kind}-{label}"
-        with publishing(self.spark, folder) as staging:
-            typed = rows.to(StructType.fromDDL(self.schema))
-            typed.write.partitionBy(*self.partition_by).parquet(staging)
-
     def labels(self) -> list[str]:
-        """The labels committed so far, oldest first."""
-        return [label for label in self._commits() if not label.startswith(_COMPACTION)]
+        """The remembered labels, oldest first."""
+        return list(self._manifest().labels)
 
     def next_label(self, purpose: str) -> str:
         """An unused label, for changes that are worked out from what the table lacks."""
-        return f"{purpose}-{len(self._commits())}"
+        return f"{purpose}-{self._manifest().version}"
+
+    def partitions(self, touched_by: DataFrame | None = None) -> list[int]:
+        """The partitions that hold rows; or only those of them that some given row falls into."""
+        manifest = self._manifest()
+        if not (live := manifest.live) or touched_by is None:
+            return sorted(map(int, live))
+        parts = touched_by.select(self._part(manifest)).distinct()
+        return sorted(row.part for row in parts.where(f"part IN ({','.join(live)})").collect())
 
     def commit(self, label: str, rows: DataFrame) -> None:
         """Add `rows`, one per key, unless `label` is committed already.
 
         Columns are taken by name. Extra ones are dropped and missing ones are null.
         """
-        self._write(label, rows, replaces_all=False)
+        require_plain_name(label, "a commit label")
+        manifest = self._manifest()
+        if label in manifest.labels:
+            return
+        folder, parts = self._write(manifest, label, rows)
+        for part in parts:
+            manifest.live.setdefault(part, []).append(folder)
+        manifest.labels[label] = folder
+        if self.remembered:
+            for old in set(list(manifest.labels)[: -self.remembered]) - {INITIAL}:
+                del manifest.labels[old]
+        self._publish(manifest)
+        self.compact(self.compact_after)
 
     def committed(self, *labels: str) -> DataFrame:
         """The rows that were committed under `labels`."""
-        commits = self._commits()
-        return self._scan([commits[label] for label in labels]).drop("commit")
-
-    def read(self) -> DataFrame:
-        """The current rows. While the changes are few, the bulk of the table is only scanned."""
-        folders = self._current_folders()
-        if not self.keys or len(folders) < 2:
-            return self._scan(folders).drop("commit")
-        base, changes = self._scan(folders[:1]), self._scan(folders[1:])
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
-        latest = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        kept = base.join(changes, list(self.keys), "left_anti").select(base.columns)
-        return kept.unionByName(latest.drop("age")).drop("commit")
+        folders = self._manifest().labels
+        return self._scan([folders[label] for label in labels]).drop("commit")
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, of all or some `partitions`. Only their changes need sorting by age."""
+        live = self._manifest().live
+        chosen = live if partitions is None else map(str, partitions)
+        stacks = [[f"{folder}/part={part}" for folder in live[part]] for part in chosen]
+        oldest = [stack[0] for stack in stacks]
+        later = [folder for stack in stacks for folder in stack[1:]]
+        if self.keys and later:
+            base, changes = self._scan(oldest), self._scan(later)
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
+            latest = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+            kept = base.join(changes, list(self.keys), "left_anti").select(base.columns)
+            rows = kept.unionByName(latest.drop("age"))
+        else:
+            rows = self._scan(oldest + later)
+        return rows.where(~F.expr(self.deleted)).drop("commit")
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with some row of `wanted` in all of that one's columns.
+        """The current rows that agree with some row of the stored `wanted` in all its columns.
 
-        When `wanted` is small, the table is filtered as it is scanned and never shuffled.
+        Only the partitions that `wanted` falls into are read. When it is small, they are filtered
+        as they are scanned and never shuffled.
         """
-        return self.read().join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+        if not (partitions := self.partitions(wanted)):
+            return self.read([])
+        return self.read(partitions).join(hint_if_small(wanted), wanted.columns, "left_semi")
 
     def beside(self, incoming: DataFrame) -> DataFrame:
         """`incoming`, one row per key, with that key's current columns or nulls beside it."""
@@ -114,6 +186,11 @@ class StoredTable:
         return incoming.join(self.matching(incoming), incoming.columns, "left_anti")
 
     def compact(self, min_changes: int = 1) -> None:
-        """Fold the changes, once there are `min_changes`, into one full copy that reads faster."""
-        if len(self._current_folders()) > min_changes:
-            self._write(self.next_label(_COMPACTION), self.read(), replaces_all=True)
+        """Fold each partition that has `min_changes` into one folder, and leave the others be."""
+        manifest = self._manifest()
+        if due := [part for part, folders in manifest.live.items() if len(folders) > min_changes]:
+            folder, parts = self._write(manifest, "compaction", self.read(map(int, due)))
+            for part in due:
+                del manifest.live[part]
+            manifest.live |= {part: [folder] for part in parts}
+            self._publish(manifest)

@@ -1,12 +1,11 @@
 """The feed as a stream, and what all jobs on it have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.sources.stored_table import StoredTable
+from reelrank.sources.stored_table import Partitioning, StoredTable
 from reelrank.sources.tables import SCHEMAS
 
 FEED_SCHEMA = SCHEMAS["rating_feed"]
@@ -29,16 +28,18 @@ class FeedJob(ABC):
     commits under that number, so the tables that had taken the batch skip it.
     """
 
-    # A table is compacted once this many micro-batches have changed it.
-    compact_after = 500
+    # A partition is compacted once this many micro-batches have changed it.
+    compact_after = 50
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self._tables: list[StoredTable] = []
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
-        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", schema, keys))
-        return self._tables[-1]
+    def table(
+        self, name: str, schema: str, partitioning: Partitioning, **options: object
+    ) -> StoredTable:
+        """A table that remembers just the latest batch, since no other can be replayed."""
+        options |= {"compact_after": self.compact_after, "remembered": 1}
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partitioning, **options)
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -50,8 +51,6 @@ class FeedJob(ABC):
 
     def _process(self, batch: DataFrame, number: int) -> None:
         self.apply(batch, f"batch-{number}")
-        for table in self._tables:
-            table.compact(self.compact_after)
 
     def start(self, feed: DataFrame, **trigger: object) -> StreamingQuery:
         """Follow any stream with the feed's columns, under a trigger such as `processingTime`."""

@@ -9,7 +9,8 @@ from reelrank.operators.interactions import complete_rows, user_baskets
 from reelrank.operators.ranking import TOP_K
 from reelrank.operators.release import second_rated
 from reelrank.operators.sequences import MAX_SEQUENCE_LENGTH, latest_steps, steps_to_sequences
-from reelrank.sources.stored_table import INITIAL
+from reelrank.session import materialize
+from reelrank.sources.stored_table import INITIAL, by_bucket
 from reelrank.streaming.feed import FeedJob
 
 
@@ -21,7 +22,7 @@ class FirstRated(FeedJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "item_id bigint, first_ts bigint, second_ts bigint, last_ts bigint, is_new boolean"
-        self.times = self.table("times", schema, keys=["item_id"])
+        self.times = self.table("times", schema, by_bucket("item_id"), keys=["item_id"])
 
     def initialize(self, log: DataFrame) -> None:
         if INITIAL not in self.times.labels():
@@ -47,14 +48,14 @@ class LatestSequences(FeedJob):
         super().__init__(spark, folder)
         self.max_length = max_length
         schema = "user_id bigint, steps array<struct<ts: bigint, item_id: bigint>>"
-        self.sequences = self.table("sequences", schema, keys=["user_id"])
+        self.sequences = self.table("sequences", schema, by_bucket("user_id"), keys=["user_id"])
 
     def initialize(self, log: DataFrame) -> None:
         self.sequences.commit(INITIAL, latest_steps(log, self.max_length))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         arrived = complete_rows(batch)
-        stored = self.sequences.matching(arrived.select("user_id").distinct())
+        stored = self.sequences.matching(materialize(arrived.select("user_id").distinct()))
         views = arrived.unionByName(stored.select("user_id", F.inline("steps")))
         self.sequences.commit(label, latest_steps(views, self.max_length))
 
@@ -73,7 +74,7 @@ class ServedRecommendations(FeedJob):
         self.k = k
         entries = "array<struct<list_rank: int, item_id: bigint>>"
         schema = f"model_name string, user_id bigint, entries {entries}"
-        self.lists = self.table("lists", schema, keys=["user_id"])
+        self.lists = self.table("lists", schema, by_bucket("user_id"), keys=["user_id"])
 
     @staticmethod
     def _unseen() -> Column:

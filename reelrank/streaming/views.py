@@ -15,27 +15,23 @@ from reelrank.operators.sessions import (
     merge_spans,
     view_spans,
 )
-from reelrank.session import broadcast_if_small, materialize
-from reelrank.sources.stored_table import StoredTable
+from reelrank.session import hint_if_small, materialize
+from reelrank.sources.stored_table import StoredTable, by_day, by_value
 from reelrank.streaming.feed import FEED_SCHEMA, FeedJob
 
 _VIEWS_SCHEMA = "user_id bigint, item_id bigint, ts bigint, view_date date"
 
-# A batch that touches at most this many days is checked against only those days' files.
-_MAX_PRUNED_DAYS = 1_000
+_BY_ARRIVAL = by_day("unix_seconds(arrived_at)")
 
 
 def _append_new_views(views: StoredTable, batch: DataFrame, label: str) -> DataFrame:
-    """Commit the batch's views that are not stored yet, and return exactly those."""
-    if label not in views.labels():
-        incoming = materialize(distinct_views(batch).withColumn("view_date", utc_date(F.col("ts"))))
-        dates = incoming.select("view_date").distinct()
-        days = [row.view_date for row in dates.take(_MAX_PRUNED_DAYS + 1)]
-        known = views.matching(incoming.select(VIEW))
-        if len(days) <= _MAX_PRUNED_DAYS and None not in days:
-            known = known.where(F.col("view_date").isin(days))
-        views.commit(label, incoming.join(known, VIEW, "left_anti").sortWithinPartitions("ts"))
-    return views.committed(label)
+    """Commit the batch's views that their days do not hold yet, and return exactly those."""
+    if label in views.labels():
+        return views.committed(label)
+    new = views.missing(distinct_views(batch)).withColumn("view_date", utc_date(F.col("ts")))
+    new = materialize(new)
+    views.commit(label, new)
+    return new
 
 
 class RatingLog(FeedJob):
@@ -43,8 +39,8 @@ class RatingLog(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.views = self.table("views", _VIEWS_SCHEMA)
-        self.quarantine = self.table("quarantine", FEED_SCHEMA)
+        self.views = self.table("views", _VIEWS_SCHEMA, by_day("ts"))
+        self.quarantine = self.table("quarantine", FEED_SCHEMA, _BY_ARRIVAL)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.quarantine.commit(label, batch.where(~present(*VIEW)))
@@ -63,8 +59,8 @@ class _OnTimeViews(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, max_delay: int):
         super().__init__(spark, folder)
         self.max_delay = max_delay
-        self.views = self.table("views", _VIEWS_SCHEMA)
-        self.late = self.table("late", FEED_SCHEMA)
+        self.views = self.table("views", _VIEWS_SCHEMA, by_day("ts"))
+        self.late = self.table("late", FEED_SCHEMA, _BY_ARRIVAL)
 
     @abstractmethod
     def add_views(self, views: DataFrame, label: str) -> None:
@@ -79,7 +75,10 @@ class _OnTimeViews(FeedJob):
 
 
 class LiveSessions(_OnTimeViews):
-    """Keeps every user's sessions, open ones included. A delayed view can join two of them."""
+    """Keeps every user's sessions, open ones included. A delayed view can join two of them.
+
+    Sessions are stored under the day on which they end, so a batch looks only at the latest days.
+    """
 
     def __init__(
         self,
@@ -92,29 +91,36 @@ class LiveSessions(_OnTimeViews):
         super().__init__(spark, folder, max_delay)
         self.gap_seconds, self.bulk_views = gap_seconds, bulk_views
         schema = "user_id bigint, start_ts bigint, end_ts bigint, n_views bigint"
-        self.sessions = self.table("sessions", schema, keys=["user_id", "start_ts"])
+        self.sessions = self.table(
+            "sessions", schema, by_day("end_ts"), keys=["user_id", "end_ts"], deleted="n_views = 0"
+        )
+
+    def _within_reach(self, views: DataFrame) -> DataFrame:
+        """The stored sessions that end late enough for `views` to extend them."""
+        if not (days := self.sessions.partitions()) or views.isEmpty():
+            return self.sessions.read([])
+        earliest = materialize(views.groupBy("user_id").agg(F.min("ts").alias("earliest")))
+        first_day = (earliest.agg(F.min("earliest")).first()[0] - self.gap_seconds) // DAY
+        recent = self.sessions.read(day for day in days if day >= first_day)
+        reaches = F.col("end_ts") >= F.col("earliest") - self.gap_seconds
+        touched = recent.join(hint_if_small(earliest), "user_id").where(reaches)
+        return materialize(touched.drop("earliest"))
 
     def add_views(self, views: DataFrame, label: str) -> None:
-        earliest = broadcast_if_small(views.groupBy("user_id").agg(F.min("ts").alias("earliest")))
-        within_reach = F.col("end_ts") >= F.col("earliest") - self.gap_seconds
-        touched = materialize(
-            self._live().join(earliest, "user_id").where(within_reach).drop("earliest")
-        )
+        touched = self._within_reach(views)
         spans = view_spans(views, self.gap_seconds).drop("tick").unionByName(touched)
-        # A stored session that was swallowed or now starts earlier is overwritten with no views.
+        # A stored session that was swallowed or now ends later is overwritten with no views.
         changes = (
             merge_spans(spans, self.gap_seconds)
             .unionByName(touched.withColumn("n_views", F.lit(0)))
-            .groupBy("user_id", "start_ts")
-            .agg(F.max("end_ts").alias("end_ts"), F.max("n_views").alias("n_views"))
+            .groupBy("user_id", "end_ts")
+            .agg(F.min("start_ts").alias("start_ts"), F.max("n_views").alias("n_views"))
         )
         self.sessions.commit(label, changes)
 
-    def _live(self) -> DataFrame:
-        return self.sessions.read().where(F.col("n_views") > 0)
-
     def read(self) -> DataFrame:
-        return self._live().withColumn("is_bulk", F.col("n_views") >= self.bulk_views)
+        sessions = self.sessions.read().select("user_id", "start_ts", "end_ts", "n_views")
+        return sessions.withColumn("is_bulk", F.col("n_views") >= self.bulk_views)
 
 
 class GenreTrends(_OnTimeViews):
@@ -124,7 +130,8 @@ class GenreTrends(_OnTimeViews):
         super().__init__(spark, folder, max_delay)
         self.genres = genres
         schema = "view_date date, genre string, n_views bigint"
-        self.counts = self.table("counts", schema, keys=["view_date", "genre"])
+        by_date = by_value("unix_date(view_date)")
+        self.counts = self.table("counts", schema, by_date, keys=["view_date", "genre"])
 
     def add_views(self, views: DataFrame, label: str) -> None:
         added = rows_per_genre(views, self.genres, "view_date", F.col("view_date"))

@@ -1,9 +1,11 @@
 """File formats round-trip exactly, and outputs appear whole or not at all."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from reelrank.sources import files
 from reelrank.sources.atomic import Separators, scan_atomic, type_item_columns, write_atomic
 from reelrank.sources.delimited import (
     NameClashError,
@@ -14,7 +16,7 @@ from reelrank.sources.delimited import (
     write_input_folder,
 )
 from reelrank.sources.model_store import load_model, save_model, save_table
-from reelrank.sources.stored_table import StoredTable
+from reelrank.sources.stored_table import StoredTable, by_value
 from reelrank.sources.submission import write_submission
 from reelrank.sources.tables import TRAINING_TABLES, SchemaError, parquet_tables, require_tables
 from tests.support import Stopped, assert_rows, rows_of, stop_at, submitted, text_lines, write_files
@@ -63,13 +65,13 @@ def test_missing_tables_columns_and_wrong_types_are_refused(spark, schema, messa
 
 
 @pytest.mark.parametrize("separators", [Separators(), Separators(";", "|"), Separators(",", " ")])
-def test_atomic_files_round_trip(spark, out, separators):
+def test_atomic_files_round_trip_without_changing_a_setting(spark, out, separators, monkeypatch):
+    monkeypatch.delattr(type(spark.conf), "set")
     rows = [(2**62 + 1, 1999, ["a", "b"], 1, 0), (0, None, None, 0, 1)]
     schema = "item bigint, year int, tags array<string>, Drama int, drama int"
     write_atomic(type_item_columns(spark.createDataFrame(rows, schema)), out, separators)
     header = ["item_id:token", "year:float", "tags:token_seq", "Drama:token", "drama:token"]
     assert text_lines(out)[0][0] == separators.field.join(header)
-    assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
     fields = ["item_id", "tags", "drama", "year"]
     read = scan_atomic(spark, out, fields, {"item_id": "bigint"}, separators)
@@ -120,12 +122,22 @@ def test_a_failed_save_leaves_the_earlier_model(spark, out):
     assert {name: rows_of(rows) for name, rows in load_model(spark, out).items()} == {"a": [(0,)]}
 
 
+def test_a_stop_between_two_renames_leaves_the_earlier_model(spark, out, monkeypatch):
+    for version in (1, 2):
+        save_model({"a": spark.range(version)}, out)
+    stop_at(monkeypatch, out)
+    for _ in range(2):
+        with pytest.raises(Stopped):
+            save_model({"a": spark.range(3)}, out)
+        assert not Path(out).exists() and load_model(spark, out)["a"].count() == 2
+
+
 class TestStoredTable:
     SCHEMA = "key bigint, value string"
 
     @pytest.fixture
     def stored(self, spark, out):
-        table = StoredTable(spark, out, self.SCHEMA, keys=["key"])
+        table = StoredTable(spark, out, self.SCHEMA, by_value("key % 2"), keys=["key"])
         assert rows_of(table.read()) == []
         self.commit(table, "first", (1, "a"), (2, "a"))
         self.commit(table, "batch-1", (2, "b"), (3, "b"))
@@ -140,13 +152,32 @@ class TestStoredTable:
         assert rows_of(stored.read()) == [(1, "a"), (2, "b"), (3, "c")]
         assert rows_of(stored.committed("batch-1")) == [(2, "b"), (3, "b")]
 
-    def test_a_commit_without_its_marker_is_ignored_and_can_be_redone(self, stored):
-        marker = next(Path(stored.path).glob("*batch-2/_COMPLETE"))
-        marker.rename(marker.with_name("_NOT_YET"))
-        assert rows_of(stored.read())[-1] == (3, "b")
-        self.commit(stored, "batch-2", (3, "d"))
+    def test_a_commit_that_missed_the_manifest_is_ignored_and_can_be_redone(self, stored):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+            stop_at(patch, f"{stored.path}/_manifest")
+            self.commit(stored, "batch-3", (3, "lost"))
+        assert rows_of(stored.read())[-1] == (3, "c")
+        self.commit(stored, "batch-3", (3, "d"))
         assert rows_of(stored.read())[-1] == (3, "d")
 
+    def test_a_change_costs_the_same_after_many_and_spares_other_partitions(
+        self, spark, stored, monkeypatch
+    ):
+        table = replace(stored, compact_after=4, remembered=1)
+        untouched, calls, costs = set(table.read([0]).inputFiles()), [], []
+        resolve = files._resolve
+        monkeypatch.setattr(files, "_resolve", lambda *args: calls.append(args) or resolve(*args))
+        for number in range(3, 19):
+            self.commit(table, f"batch-{number}", (3, str(number)))
+            costs.append(len(calls))
+            calls.clear()
+        assert costs == costs[:4] * 4 and table.labels() == ["batch-18"]
+        assert set(table.read([0]).inputFiles()) == untouched
+
+        found = table.matching(spark.range(3, 4).toDF("key"))
+        assert rows_of(found) == [(3, "18")]
+        assert 0 < len(found.inputFiles()) <= 4 and not untouched & set(found.inputFiles())
+
     def test_compaction_keeps_rows_and_labels_but_not_the_need_for_old_files(self, stored):
         stored.compact()
         assert all("compaction" in path for path in stored.read().inputFiles())

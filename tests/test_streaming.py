@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelrank.queries import streams
+from reelrank.sources.stored_table import StoredTable
 from reelrank.streaming.feed import read_feed
 from reelrank.streaming.views import LiveSessions
 from tests.datasets import DAY, arrival, write_table, write_tables
@@ -50,10 +51,10 @@ def test_restarts_lose_and_double_nothing(spark, awkward, tmp_path, out, job, la
             assert [row[0] for row in rows_of(spark.read.parquet(f"{out}/{name}"))] == delivery_ids
 
 
-def test_a_delayed_view_joins_two_sessions_of_a_running_stream(spark, tmp_path, out):
+def test_a_delayed_view_joins_two_sessions_of_a_running_stream(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(LiveSessions, "compact_after", 1)
     inbox, job = tmp_path / "inbox", LiveSessions(spark, out, bulk_views=3)
     deliver(inbox, [(0, 1, 10, 0, arrival(0, 0)), (1, 1, 20, 3_600, arrival(3_600, 0))])
-    job.compact_after = 1
     query = job.start(read_feed(spark, str(inbox), files_per_batch=1))
     try:
         query.processAllAvailable()
@@ -64,3 +65,19 @@ def test_a_delayed_view_joins_two_sessions_of_a_running_stream(spark, tmp_path,
         assert all("compaction" in path for path in job.read().inputFiles())
     finally:
         query.stop()
+
+
+def test_a_batch_reads_only_the_days_that_it_can_change(spark, tmp_path, out, monkeypatch):
+    inbox, job = tmp_path / "inbox", LiveSessions(spark, out)
+    evenings = [day * DAY - 1 for day in range(1, 9)]
+    deliver(inbox, [(ts, 1, 10, ts, arrival(ts, 0)) for ts in evenings])
+    job.catch_up(read_feed(spark, str(inbox)))
+
+    scanned, scan = [], StoredTable._scan
+    deliver(inbox, [(ts, 1, 10, ts, arrival(ts, 0)) for ts in (8 * DAY - 1, 8 * DAY + 1)])
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "_scan", lambda t, own: scanned.extend(own) or scan(t, own))
+        job.start(read_feed(spark, str(inbox)), availableNow=True).awaitTermination()
+    assert {name.rpartition("/")[2] for name in scanned} == {"part=7"}
+    earlier = [(1, ts, ts, 1, False) for ts in evenings[:-1]]
+    assert rows_of(job.read()) == [*earlier, (1, 8 * DAY - 1, 8 * DAY + 1, 2, False)]
