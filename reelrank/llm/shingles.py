@@ -1,7 +1,8 @@
 """Weighted word shingles, their probability Jaccard similarity, and its ProbMinHash sketch.
 
-A text is a bag of shingles, each weighted by how often it occurs. The probability Jaccard
-similarity (Moulton and Jiang, 2018) is the plain Jaccard similarity when all weights are equal.
+A text is a bag of shingles. One that occurs n times weighs 1 + ln n, so that a refrain counts for
+more without deciding alone. The probability Jaccard similarity (Moulton and Jiang, 2018) is the
+plain Jaccard similarity when all weights are equal.
 """
 
 from collections.abc import Sequence
@@ -17,11 +18,14 @@ from reelrank.llm.words import SPLITMIX_STEP, rolling_hashes, scramble, split_wo
 _STEP_ARRIVALS = 1 << 16
 _BLOCK_SHINGLES = 2048
 
+# Ample room for the rounding of those single-precision products.
+_PRODUCT_ERROR = 1e-4
+
 _TAG = np.uint64(0xFF)
 
 
 class Bag(NamedTuple):
-    """The distinct shingles of one text as sorted hashes, and how often it has each."""
+    """The distinct shingles of one text as sorted hashes, and their weights."""
 
     shingles: np.ndarray
     weights: np.ndarray
@@ -35,10 +39,8 @@ def shingle_bags(texts: pa.Array, width: int) -> list[Bag]:
     shingles = rolling_hashes(spaced, width)
     starts = (words.counts + width).cumsum() - words.counts - width
     ends = starts + np.maximum(words.counts - width + 1, 1)
-    return [
-        Bag(*np.unique(shingles[start:end], return_counts=True))
-        for start, end in zip(starts.tolist(), ends.tolist())
-    ]
+    counted = (np.unique(shingles[slice(*span)], return_counts=True) for span in zip(starts, ends))
+    return [Bag(distinct, 1 + np.log(counts)) for distinct, counts in counted]
 
 
 def _stacked(bags: Sequence[Bag]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,4 +116,4 @@ def similarity_bounds(bags: Sequence[Bag], left: np.ndarray, right: np.ndarray)
         q += np.sign(block[left]) @ block[right].T
     p /= totals[left, None]
     q /= totals[right]
-    return p * q / np.maximum(p + q - p * q, 1e-30)
+    return p * q / np.maximum(p + q - p * q, 1e-30) + _PRODUCT_ERROR

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -29,7 +30,8 @@ from tests.support import rows_of
 
 def bag(text, width=5):
     own = words(text.lower())
-    return Counter(tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, 1)))
+    counts = Counter(tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, 1)))
+    return Counter({shingle: 1 + math.log(count) for shingle, count in counts.items()})
 
 
 def by_definition(x, y):
@@ -43,7 +45,7 @@ def by_definition(x, y):
 
 def brute_force(rows):
     bags = {row[0]: bag(row[1]) for row in rows}
-    pairs = combinations(bags, 2)
+    pairs = ((a, b) for a, b in combinations(bags, 2) if not bags[a].keys().isdisjoint(bags[b]))
     links = [(a, b) for a, b in pairs if by_definition(bags[a], bags[b]) >= 0.8 - 1e-9]
     return sorted((node, root, node == root) for node, root in least_reachable(bags, links).items())
 
@@ -101,6 +103,13 @@ def test_the_threshold_itself_links_and_short_texts_need_the_same_words(spark):
     assert [row[1] for row in rows_of(classes)] == [0, 0, 2, 3, 4, 4, 6, 7, 8]
 
 
+def test_a_shared_refrain_does_not_make_two_texts_copies(spark):
+    rng = random.Random(0)
+    refrain = f"{prose(rng, 8)}\n" * 200
+    docs = documents(spark, [(n, refrain + prose(rng, 60)) for n in range(2)])
+    assert rows_of(near_duplicate_classes(docs)) == [(0, 0, True), (1, 1, True)]
+
+
 def test_odd_rows_and_columns(spark):
     rows = [*odd_documents(), (9, odd_documents()[3][1] + " and an ending")]
     docs = with_clashing_columns(documents(spark, rows))
