@@ -25,6 +25,9 @@ NODE = ["kind", "id"]
 MAX_BLOCK_ENTRIES = 1_000_000
 MIN_BLOCK_ENTRIES = 100_000
 
+# Vectors are copied for this many pairs at a time, few enough to stay in the processor's cache.
+_PAIRS_AT_ONCE = 384
+
 
 def node(kind: int, identifier: Column | str) -> Column:
     return F.struct(F.lit(kind), identifier).cast("struct<kind: int, id: bigint>")
@@ -57,28 +60,47 @@ def places(nodes: pa.Table, kind: int, ids: np.ndarray) -> np.ndarray:
     return rows[pd.Index(nodes["id"].to_numpy()[rows]).get_indexer(ids)]
 
 
+def _steps(count: int) -> list[slice]:
+    return [slice(start, start + _PAIRS_AT_ONCE) for start in range(0, count, _PAIRS_AT_ONCE)]
+
+
 def pair_products(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The dot product of each pair of columns of `vectors`, without copying a vector per pair."""
-    return sum(values.take(left) * values.take(right) for values in vectors)
+    """The dot product of each pair of rows of `vectors`."""
+    products = np.empty(len(left))
+    for step in _steps(len(left)):
+        products[step] = np.vecdot(vectors.take(left[step], 0), vectors.take(right[step], 0))
+    return products
 
 
 def spread(
     vectors: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, count: int
 ) -> np.ndarray:
-    """`count` columns, each the weighted sum of the columns of `vectors` that are sent to it."""
-    return np.stack([np.bincount(targets, row.take(sources) * weights, count) for row in vectors])
+    """`count` rows, each the weighted sum of the rows of `vectors` that are sent to it.
+
+    In order of their targets, a few entries at a time form a small matrix to multiply by.
+    """
+    order, reached = np.argsort(targets), np.bincount(targets, minlength=count) > 0
+    sources, rows, weights = sources[order], (reached.cumsum() - 1)[targets[order]], weights[order]
+    sums = np.zeros((reached.sum(), vectors.shape[1]))
+    for step in _steps(len(order)):
+        first, near = rows[step.start], rows[step] - rows[step.start]
+        mixing = np.zeros((near[-1] + 1, len(near)))
+        mixing[near, np.arange(len(near))] = weights[step]
+        sums[first : first + len(mixing)] += mixing @ vectors.take(sources[step], 0)
+    result = np.zeros((count, vectors.shape[1]))
+    result[reached] = sums
+    return result
 
 
 def spread_both_ways(
     vectors: np.ndarray, left: np.ndarray, right: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """The weighted sum of each column's partners: the gradient of weighted `pair_products`."""
-    count = vectors.shape[1]
-    forth = spread(vectors, left, right, weights, count)
-    return forth + spread(vectors, right, left, weights, count)
+    """The weighted sum of each row's partners: the gradient of weighted `pair_products`."""
+    sources, targets = np.r_[left, right], np.r_[right, left]
+    return spread(vectors, sources, targets, np.tile(weights, 2), len(vectors))
 
 
-# From a block's rows, its nodes and their vectors as columns, to a column for each of those nodes.
+# From a block's rows, its nodes and their vectors, to a new vector for each of those nodes.
 Kernel = Callable[[pa.Table, pa.Table, np.ndarray], np.ndarray]
 
 
@@ -95,8 +117,8 @@ class Blocks:
         """What `kernel` makes of (kind, id, vector) rows in every block, still to be summed."""
 
         def run(rows: pa.Table, nodes: pa.Table) -> pa.Table:
-            result = kernel(rows, nodes, np.ascontiguousarray(to_matrix(nodes["vector"]).T))
-            return nodes.select(NODE).append_column("vector", from_matrix(result.T.astype(float)))
+            result = kernel(rows, nodes, to_matrix(nodes["vector"]))
+            return nodes.select(NODE).append_column("vector", from_matrix(result))
 
         sent = self.routes.join(vectors.select(*NODE, "vector"), NODE)
         rows, nodes = (

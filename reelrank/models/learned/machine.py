@@ -56,10 +56,10 @@ def _logistic_gradient(
     bags, examples = rows.filter(pc.is_valid(rows["kind"])), rows.filter(pc.is_null(rows["kind"]))
     bag, value = row_of_values(bags["features"]), flat_values(bags["values"])
     feature = places(nodes, FEATURE, flat_values(bags["features"]))
-    weights, factors = vectors[0], vectors[1:]
+    weights, factors = vectors[:, 0], vectors[:, 1:].copy()
     sums = spread(factors, feature, bag, value, len(bags))
-    alone = value * weights[feature] - value**2 * (factors**2).sum(axis=0)[feature] / 2
-    within = np.bincount(bag, alone, len(bags)) + (sums**2).sum(axis=0) / 2
+    alone = value * weights[feature] - value**2 * np.vecdot(factors, factors)[feature] / 2
+    within = np.bincount(bag, alone, len(bags)) + np.vecdot(sums, sums) / 2
 
     users = places(bags, USER, examples["user_id"].to_numpy())[row_of_values(examples["labels"])]
     films = places(bags, FILM, flat_values(examples["item_ids"]))
@@ -75,10 +75,10 @@ def _logistic_gradient(
     slopes = np.where(seen, (chances - 1) * negatives, chances)
 
     by_bag = sum(np.bincount(part, slopes, len(bags)) for part in (users, films, contexts))
-    by_sum = by_bag * sums + spread_both_ways(sums, left, right, slopes[owner])
+    by_sum = by_bag[:, None] * sums + spread_both_ways(sums, left, right, slopes[owner])
     by_factor = spread(by_sum, bag, feature, value, len(nodes))
-    by_factor -= factors * np.bincount(feature, by_bag[bag] * value**2, len(nodes))
-    return np.vstack([np.bincount(feature, by_bag[bag] * value, len(nodes)), by_factor])
+    by_factor -= factors * np.bincount(feature, by_bag[bag] * value**2, len(nodes))[:, None]
+    return np.column_stack([np.bincount(feature, by_bag[bag] * value, len(nodes)), by_factor])
 
 
 def _bag(kind: int, identifier: Column | str, listed: Column) -> list[Column]:

@@ -26,6 +26,7 @@ from reelrank.operators.interactions import user_baskets
 from reelrank.operators.metrics import evaluate
 from reelrank.session import materialize, spread_users
 from reelrank.sources.files import is_published, publishing, read_text, write_text
+from reelrank.sources.model_store import write_tables
 from reelrank.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -164,8 +165,7 @@ class Trainer:
             state = self._step(state, (epoch - 1) * self.model.steps + step + 1)
         embeddings = self.objective.embeddings(state)
         with publishing(self.spark, self._path(epoch)) as staging:
-            for name, rows in {"state": state, **embeddings}.items():
-                rows.write.parquet(f"{staging}/{name}")
+            write_tables({"state": state, **embeddings}, staging)
             write_text(self.spark, f"{staging}/_score.json", json.dumps(self._validate(embeddings)))
 
     def _validate(self, embeddings: Tables) -> float | None:

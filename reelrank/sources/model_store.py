@@ -14,13 +14,16 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_tables(tables: Tables, folder: str) -> None:
+    """Write the named tables into `folder`, all at once."""
+    spark = next(iter(tables.values())).sparkSession
+    run_side_by_side(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
+
+
 def save_model(tables: Tables, folder: str) -> None:
     """Publish the named tables of a model together."""
-    spark = next(iter(tables.values())).sparkSession
-    with publishing(spark, folder) as staging:
-        run_side_by_side(
-            spark, lambda name: tables[name].write.parquet(f"{staging}/{name}"), tables
-        )
+    with publishing(next(iter(tables.values())).sparkSession, folder) as staging:
+        write_tables(tables, staging)
 
 
 def load_model(spark: SparkSession, folder: str) -> Tables:
