@@ -234,9 +234,9 @@ def calibrate_thresholds(
     """
     if not (0 < max_false_rejection < 1 and 0 < risk < 0.5):
         raise ValueError("max_false_rejection must be in (0, 1) and risk in (0, 0.5)")
-    verdicts = labels.select("doc_id", (F.col("quality") > 0).alias("good")).dropna().distinct()
+    known = labels.select("doc_id", (F.col("quality") > 0).alias("good")).dropna().distinct()
     texts = docs.select("doc_id", "text", _stratum(by).alias("stratum"))
-    measured = text_signals(texts.join(broadcast_if_small(verdicts), "doc_id"))
+    measured = text_signals(texts.join(broadcast_if_small(known), "doc_id"))
     counts = sorted({count for pair in RULES.values() for count in pair})
     examples = materialize(
         measured.where(~F.col("base_failed"))

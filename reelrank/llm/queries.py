@@ -44,10 +44,14 @@ def language_id(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the documents into 40 shards with equally many rows and the same mixture of sources."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
+    """Deal the documents into 40 shards with equally many rows and the same mixture of sources.
+
+    Also gives each one's size in a shard and its checksum, for which a null text has no bytes.
+    """
+    text = F.coalesce("text", F.lit(""))
+    size = F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES
     docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", "source", size.alias("size"), F.crc32("text").alias("text_crc32")
+        "doc_id", "source", size.alias("size"), F.crc32(text).alias("text_crc32")
     )
     return assign_shards(docs, SHARDS).select(
         "doc_id",

@@ -114,8 +114,8 @@ def test_odd_rows_and_columns(spark):
     labels = spark.createDataFrame([(None, 1, 0), (-2, None, 0), (-3, 1, None), (-3, 0, 0)], LABELS)
     result = apply_thresholds(docs, calibrate_thresholds(docs, labels))
     assert_keeps_clashing_columns(result)
-    verdicts = [row.kept == (len(words(row.text)) >= 10) for row in result.collect()]
-    assert verdicts == [True] * len(odd_documents())
+    agreements = [row.kept == (len(words(row.text)) >= 10) for row in result.collect()]
+    assert agreements == [True] * len(odd_documents())
 
 
 def test_an_empty_table_needs_no_python(spark, thresholds, capsys):
