@@ -17,8 +17,14 @@ CATEGORIES = (
     "proprietary",
 )
 
-# Every rule has a sentence with one of these in it, so a text without any needs no closer look.
-CUES = r"(?i)licen[cs]|under|reserved|permission|redistribut|domain|warrant|proprietary"
+# Every known sentence has one of these within its first `CUE_REACH` characters. A text without any
+# needs no closer look, and in the others only the clauses shortly before one do.
+CUES = (
+    "(?i)licen[cs]|(?:released|distributed|published|provided|available) under|subject to the terms"
+    "|rights reserved|permission|redistribut|public domain|free software|warranty|proprietary"
+    "|advertising materials|endorse or promote|misrepresented|conditions for use|cc.?0"
+).replace(" ", r"[\W_]+")
+CUE_REACH = 250
 
 SPELLINGS = {
     "licence": "license",
@@ -79,11 +85,16 @@ SENTENCES = {
     r" .{1,100} subject to the following restrictions",
     "zlib_origin": r"the origin of this software must not be misrepresented",
     "apache_name": rf"{_UNDER}apache(?: software)?(?: license)?{_VERSION}(?: the license)?{_END}",
+    "apache_title": rf"apache license{_VERSION} \S+ \d{{4}}",
+    "apache_terms": r"terms and conditions for use reproduction and distribution",
     "apache_compliance": r"you may not use this file except in compliance with the license",
     "mozilla_name": rf"(?:{_UNDER}|this source code form is subject to the terms of the )"
     rf"(?:mozilla public license|mpl){_VERSION}{_END}",
     "eclipse_name": rf"{_UNDER}(?:eclipse public license|epl){_VERSION}{_END}",
     "gnu_name": rf"{_UNDER}{_GNU}{_VERSION}{_LATER}{_END}",
+    "gnu_title": rf"{_GNU}{_VERSION}(?: \d+)? \S+ \d{{4}}",
+    "gnu_verbatim": r"everyone is permitted to copy and distribute verbatim copies of this license"
+    r" document but changing it is not allowed",
     "gnu_free": r"(?:\S+ ){1,6}is free software",
     "gnu_grant": rf"you can redistribute it and or modify it under the terms of the {_GNU}"
     rf"(?: as published by the free software foundation)?(?: either)?{_VERSION}"
@@ -94,6 +105,7 @@ SENTENCES = {
     rf"(?: international| unported| generic)?{_END}",
     "commons_zero_name": rf"{_UNDER}(?:creative commons )?(?:cc 0|zero)"
     rf"(?: 1)?(?: universal)?{_END}",
+    "commons_zero_title": r"cc 0 1 universal",
     "unlicense_name": rf"{_UNDER}unlicense",
     "unlicense_grant": r"this is free and unencumbered software released into the public domain",
     "public_domain": rf"{_SUBJECT}(?:hereby )?(?:released |placed |dedicated )?(?:in|into|to)"
@@ -133,11 +145,14 @@ RULES = (
     Rule("ISC", "isc_grant"),
     Rule("{lesser}{affero}GPL{version}{later}", "gnu_free gnu_grant gnu_as_is?"),
     Rule("{lesser}{affero}GPL{version}{later}", "gnu_name"),
+    Rule("{lesser}{affero}GPL{version}", "gnu_title gnu_verbatim"),
+    Rule("Apache{version}", "apache_title apache_terms"),
     Rule("Apache{version}", "apache_name apache_compliance?"),
     Rule("MPL{version}", "mozilla_name"),
     Rule("EPL{version}", "eclipse_name"),
     Rule("CC-BY{nc}{sa}{nd}{version}", "commons_name"),
     Rule("CC0-1.0", "commons_zero_name"),
+    Rule("CC0-1.0", "commons_zero_title"),
     Rule("BSD-{clauses}-Clause", "bsd_name"),
     Rule("MIT", "mit_name"),
     Rule("ISC", "isc_name"),

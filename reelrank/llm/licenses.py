@@ -5,8 +5,9 @@ sentence, and the sequence of identifiers is matched against ordered rules. Whol
 match, so a text that only mentions a licence, or denies having it, is not taken to be under it.
 """
 
+import math
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
@@ -20,6 +21,7 @@ from reelrank.llm.columns import with_fields
 from reelrank.llm.license_rules import (
     CATEGORIES,
     CATEGORY_PATTERNS,
+    CUE_REACH,
     CUES,
     LAST_RESORT,
     NAME_PARTS,
@@ -76,9 +78,12 @@ def known_sentences(text: str) -> Iterator[Sentence]:
     clauses = _clauses(text)
     joined = " ".join(clauses)
     ends = [end - 1 for end in accumulate(len(clause) + 1 for clause in clauses)]
+    cues = [*(cue.start() for cue in re.finditer(CUES, joined)), math.inf]
 
     def starting_at(first: int) -> Sentence | None:
         start = ends[first] - len(clauses[first])
+        if cues[bisect_left(cues, start)] - start > CUE_REACH:
+            return None
         for name, pattern in _PATTERNS.items():
             if longest := pattern.match(joined, start):
                 for last in reversed(range(first, bisect_right(ends, longest.end()))):

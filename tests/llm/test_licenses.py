@@ -43,8 +43,21 @@ LESSER_GNU = """# This library is free software; you can redistribute it and/or
 # terms of the GNU Lesser General Public License as published by the Free Software Foundation;
 # either version 2.1 of the License, or (at your option) any later version.
 """
+APACHE_HEADING = """Apache License
+Version 2.0, January 2004
+
+TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+"""
+GNU_HEADING = """GNU GENERAL PUBLIC LICENSE
+Version 3, 29 June 2007
+Everyone is permitted to copy and distribute verbatim copies
+of this license document, but changing it is not allowed.
+"""
 
 NOTICES = {
+    APACHE_HEADING: ("Apache-2.0", "permissive"),
+    GNU_HEADING: ("GPL-3.0", "copyleft"),
+    "CC0 1.0 Universal": ("CC0-1.0", "public_domain"),
     BSD_GRANT + BSD_SOURCE + BSD_BINARY + BSD_ENDORSEMENT: ("BSD-3-Clause", "permissive"),
     BSD_GRANT + BSD_SOURCE + BSD_BINARY: ("BSD-2-Clause", "permissive"),
     BSD_GRANT + BSD_BINARY + BSD_SOURCE: ("LicenseRef-Unknown", "unknown"),
