@@ -9,7 +9,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-PACKET_SCHEMA = "bucket long, records int, fields array<binary>"
+PACKET_SCHEMA = "bucket int, records int, fields array<binary>"
 
 
 def pack(buckets: np.ndarray, fields: Sequence[np.ndarray]) -> pa.RecordBatch:
@@ -25,7 +25,7 @@ def pack(buckets: np.ndarray, fields: Sequence[np.ndarray]) -> pa.RecordBatch:
     ]
     return pa.record_batch(
         {
-            "bucket": names.astype(np.int64),
+            "bucket": names.astype(np.int32),
             "records": counts.astype(np.int32),
             "fields": pa.array(payloads, pa.list_(pa.binary())),
         }

@@ -29,9 +29,10 @@ from reelrank.llm.columns import unused_name, with_fields
 from reelrank.llm.packets import PACKET_SCHEMA, pack, unpack
 from reelrank.llm.words import per_text, rolling_hashes, scramble, split_words, text_chunks
 
-# One task resolves the windows of this much text: about a million records.
+# One bucket holds the windows of this much text: about a million records.
 BUCKET_BYTES = 8 << 20
 
+_MAX_TASKS = 1 << 17
 _NO_DOCUMENT = np.iinfo(np.int64).max
 _BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _RESULT = (
@@ -85,9 +86,11 @@ def _places(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(row_of_values(chunk["places"]), lengths), expand_ranges(firsts, lengths)
 
 
-def _resolved(packets: DataFrame, kernel: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Run `kernel` on each bucket of keys, and gather the places it finds by document."""
-    found = packets.groupBy("bucket").applyInArrow(lambda bucket: kernel(bucket), PACKET_SCHEMA)
+def _resolved(packets: DataFrame, kernel: Callable[[pa.Table], pa.Table], count: int) -> DataFrame:
+    """Run `kernel` on each of `count` buckets of keys, and gather what it finds by document."""
+    # Dealt in turn, since hashing so few and so large groups would fill tasks unevenly.
+    dealt = packets.repartitionById(min(count, _MAX_TASKS), "bucket")
+    found = dealt.groupBy("bucket").applyInArrow(lambda bucket: kernel(bucket), PACKET_SCHEMA)
     schema = "doc_id long, places array<struct<first: long, last: long>>"
     return found.groupBy("bucket").applyInArrow(_runs_by_document, schema)
 
@@ -244,10 +247,11 @@ def remove_repeated_passages(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     search = _Search(window, math.ceil(size / bucket_bytes))
 
-    hits = _resolved(texts.mapInArrow(search.send_probes, PACKET_SCHEMA), search.find_hits)
+    probes = texts.mapInArrow(search.send_probes, PACKET_SCHEMA)
+    hits = _resolved(probes, search.find_hits, search.buckets)
     extensions = texts.join(hits, "doc_id").mapInArrow(search.send_extensions, PACKET_SCHEMA)
     owner, places = unused_name(docs, "owner"), unused_name(docs, "places")
-    repeats = _resolved(extensions, search.confirm).toDF(owner, places)
+    repeats = _resolved(extensions, search.confirm, search.buckets).toDF(owner, places)
 
     marked = ordered.join(repeats, F.col("doc_id") == F.col(owner), "left").drop(owner)
     unordered = docs.where(F.isnull("doc_id")).withColumn(places, F.lit(None))
