@@ -56,11 +56,6 @@ def _texts(chunk: pa.RecordBatch) -> list[bytes | None]:
     return chunk["text"].cast(pa.large_binary()).to_pylist()
 
 
-def _text_tags(texts: list[bytes | None]) -> np.ndarray:
-    """High bits for the places of each text, which keep apart two texts that share an id."""
-    return np.array([zlib.crc32(text or b"") >> 1 << 32 for text in texts], np.int64)
-
-
 def _earliest(codes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """The smallest document of each code."""
     earliest = np.full(codes.max(initial=0) + 1, _NO_DOCUMENT)
@@ -109,11 +104,18 @@ class _Search:
 
     window: int
     buckets: int
+    ids_repeat: bool
 
     @property
     def block(self) -> int:
         return (self.window + 1) // 2
 
+    def _tags(self, chunk: pa.RecordBatch) -> np.ndarray:
+        """High bits for the places of each text, which tell apart texts that share an id."""
+        if not self.ids_repeat:
+            return np.zeros(len(chunk), np.int64)
+        return np.array([zlib.crc32(text or b"") >> 1 << 32 for text in _texts(chunk)], np.int64)
+
     def _packets(
         self, routes: np.ndarray, fields: list[np.ndarray], asked: np.ndarray, settled: np.ndarray
     ) -> pa.RecordBatch:
@@ -180,7 +182,7 @@ class _Search:
 
             keys = rolling_hashes(words.hashes, self.window)[extended]
             routes = rolling_hashes(words.hashes, self.window, seed=1)[extended]
-            owners = np.stack([chunk["doc_id"].to_numpy(), _text_tags(_texts(chunk))])
+            owners = np.stack([chunk["doc_id"].to_numpy(), self._tags(chunk)])
             docs, tags = owners[:, words.row[extended]]
             text_codes = np.unique(owners, axis=1, return_inverse=True)[1][words.row[extended]]
             codes, _ = pd.factorize(keys)
@@ -200,7 +202,7 @@ class _Search:
         """Join each text's confirmed windows into maximal spans, and take those out."""
         words, texts = _Layout(chunk), _texts(chunk)
         rows, places = _places(chunk)
-        starts = places ^ _text_tags(texts)[rows]
+        starts = places ^ self._tags(chunk)[rows]
         confirmed = (words.firsts[rows] + starts)[starts < words.counts[rows]]
         # A window was confirmed once for its text, and goes wherever that text has it.
         keys = rolling_hashes(words.hashes, self.window) + words.row.astype(np.uint64)
@@ -244,8 +246,9 @@ def remove_repeated_passages(
         raise ValueError("window must be at least 1")
     ordered = docs.where(F.isnotnull("doc_id"))
     texts = ordered.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    search = _Search(window, math.ceil(size / bucket_bytes))
+    repeated_ids = F.count("*") > F.count_distinct("doc_id")
+    size, ids_repeat = texts.agg(F.sum(F.octet_length("text")), repeated_ids).first()
+    search = _Search(window, math.ceil((size or 1) / bucket_bytes), ids_repeat)
 
     probes = texts.mapInArrow(search.send_probes, PACKET_SCHEMA)
     hits = _resolved(probes, search.find_hits, search.buckets)
