@@ -28,10 +28,13 @@ from reelrank.functions.arrow import flat_values, from_lengths, row_of_values
 from reelrank.llm.columns import with_fields
 from reelrank.llm.words import per_text
 
-# A task remembers the ids of this many pieces, if they are this short: at most about 100 MB.
-_CACHED_PIECES = 400_000
+# A task remembers the ids of this many pieces, if they are this short: about 50 MB.
+_CACHED_PIECES = 340_000
 _CACHED_LENGTH = 32
 
+# Bytes of text encoded at a time. Their ids and decoded text take several times as much.
+_CHUNK = 1 << 20
+
 # The split that the format's ByteLevel step stands for.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -139,14 +142,24 @@ class _Splitter:
         return [_token_bytes(piece).decode() for piece, _ in pieces]
 
 
-class _PieceCache(dict):
+class _PackedPieces(dict):
     """Packed ids by piece, worked out on first use and forgotten when there are too many."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
+    def __init__(self, model: dict):
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
+        self._products = [ids[left + right] for left, right in pairs]
+        letters = sorted(_BYTE_OF, key=_BYTE_OF.get)
+        self._inner_ids = [ids[letter] for letter in letters]
+        self._last_ids = [ids[letter + word_end] for letter in letters]
 
     def __missing__(self, piece: str) -> bytes:
-        packed = self._encode(piece)
+        data = piece.encode()
+        symbols = list(map(self._inner_ids.__getitem__, data))
+        symbols[-1] = self._last_ids[data[-1]]
+        merged = merge_symbols(symbols, self._ranks, self._products)
+        packed = struct.pack(f"<{len(merged)}I", *merged)
         if len(self) >= _CACHED_PIECES:
             self.clear()
         if len(piece) <= _CACHED_LENGTH:
@@ -171,15 +184,7 @@ class BytePairCodec:
         if model["type"] != "BPE" or any(options):
             raise ValueError("only plain byte-level BPE is supported")
 
-        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
-        self._products = [ids[left + right] for left, right in pairs]
-        letters = sorted(_BYTE_OF, key=_BYTE_OF.get)
-        self._inner_ids = [ids[letter] for letter in letters]
-        self._last_ids = [ids[letter + word_end] for letter in letters]
-        self._split = _Splitter(spec)
-        self._cache = _PieceCache(self._encode_piece)
+        self._split, self._pieces = _Splitter(spec), _PackedPieces(model)
 
         self._added = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._added, key=len, reverse=True)
@@ -187,7 +192,8 @@ class BytePairCodec:
 
         # A file without a decoder stands for its tokens as they are written, a space apart.
         spell, self._separator = (_token_bytes, b"") if decoder else (str.encode, b" ")
-        strings = {number: spell(token) for token, number in (ids | self._added).items()}
+        tokens = model["vocab"] | self._added
+        strings = {number: spell(token) for token, number in tokens.items()}
         self._strings = pa.array(map(strings.get, range(max(strings) + 1)), pa.binary())
         self._known_ids = np.array(sorted(strings))
 
@@ -196,20 +202,13 @@ class BytePairCodec:
         """Read a file on the submitting machine. The codec travels to the tasks that use it."""
         return cls(json.loads(Path(path).read_text(encoding="utf-8")))
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        symbols = list(map(self._inner_ids.__getitem__, data))
-        symbols[-1] = self._last_ids[data[-1]]
-        merged = merge_symbols(symbols, self._ranks, self._products)
-        return struct.pack(f"<{len(merged)}I", *merged)
-
     def encode_packed(self, text: str) -> bytes:
         parts = []
         for segment in self._added_pattern.split(text):
             if segment in self._added:
                 parts.append(struct.pack("<I", self._added[segment]))
             else:
-                parts.extend(map(self._cache.__getitem__, self._split(segment)))
+                parts.extend(map(self._pieces.__getitem__, self._split(segment)))
         return b"".join(parts)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -231,7 +230,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     No special token is added, but one that is written out in a text gets its own id.
     """
-    ids = per_text(lambda chunk: codec.encode(chunk["text"]), "array<int>")
+    ids = per_text(lambda chunk: codec.encode(chunk["text"]), "array<int>", chunk_bytes=_CHUNK)
     return docs.withColumn("token_ids", ids)
 
 
@@ -257,4 +256,4 @@ def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
         return pa.StructArray.from_arrays([packed, codec.decode(ids)], ["packed_ids", "decoded"])
 
     returns = "struct<packed_ids: binary, decoded: string>"
-    return with_fields(docs, per_text(both, returns, chunk_bytes=1 << 20))
+    return with_fields(docs, per_text(both, returns, chunk_bytes=_CHUNK))

@@ -18,7 +18,7 @@ from reelrank.llm.quality import apply_thresholds, calibrate_thresholds
 from reelrank.llm.sharding import assign_shards
 from reelrank.llm.substrings import remove_repeated_passages
 from reelrank.llm.toxicity import fit_toxicity_model, score_toxicity
-from reelrank.llm.words import words_of
+from reelrank.llm.words import prefer_small_batches, words_of
 from reelrank.sources.tables import read_table
 
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -34,10 +34,15 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def language_id(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Predict every document's language, from a model that never saw the `held_out` quarter."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    docs = _documents(spark, data_dir).withColumn("held_out", held_out)
     pieces = read_pieces(vocabulary_path(LANGUAGE_VOCABULARY, tokenizer_dir))
     model = fit_language_model(docs.where(~F.col("held_out")), pieces)
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
@@ -50,7 +55,7 @@ def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES
-    docs = read_table(spark, data_dir, "documents").select(
+    docs = _documents(spark, data_dir).select(
         "doc_id", "source", size.alias("size"), F.crc32(text).alias("text_crc32")
     )
     return assign_shards(docs, SHARDS).select(
@@ -99,7 +104,7 @@ SUBSTRING_DEDUP_SQL = f"""
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 13 words that an earlier document has, and digest the words that stay."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
     digest = F.sha2(F.array_join(words_of("text"), " "), 256).alias("kept_sha256")
     return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", digest)
 
@@ -127,7 +132,7 @@ BASE_QUALITY_SIGNALS_SQL = rf"""
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the base rules and by cutoffs certified for its language."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     thresholds = calibrate_thresholds(docs, read_table(spark, data_dir, "labels"))
     signals = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return apply_thresholds(docs, thresholds).select("doc_id", *signals, "base_failed", "kept")
@@ -143,7 +148,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and digest both its ids and the decoded text."""
     codec = BytePairCodec.from_file(vocabulary_path(TOKEN_VOCABULARY, tokenizer_dir))
-    return round_trip(read_table(spark, data_dir, "documents"), codec).select(
+    return round_trip(_documents(spark, data_dir), codec).select(
         "doc_id",
         (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
@@ -153,17 +158,17 @@ def bpe_round_trip(
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how often each document is taken, so that every source comes near its target."""
-    return plan_mix(read_table(spark, data_dir, "documents"), TRAINING_MIXTURE)
+    return plan_mix(_documents(spark, data_dir), TRAINING_MIXTURE)
 
 
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class of near copies: five-word shingles, 0.8 similar or more."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(_documents(spark, data_dir))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences that each document states, with the sentences that show it."""
-    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+    return scan_licenses(_documents(spark, data_dir)).select(
         "doc_id",
         F.array_join("licenses", " AND ").alias("licenses"),
         "license_category",
@@ -173,6 +178,6 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents and give every document its expected severity."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels"))
     return score_toxicity(docs, model).select("doc_id", "severity", "grade", "toxic")

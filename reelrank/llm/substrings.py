@@ -258,5 +258,5 @@ def remove_repeated_passages(
 
     marked = ordered.join(repeats, F.col("doc_id") == F.col(owner), "left").drop(owner)
     unordered = docs.where(F.isnull("doc_id")).withColumn(places, F.lit(None))
-    result = per_text(search.cut, _RESULT, F.col(places).alias("places"))
+    result = per_text(search.cut, _RESULT, F.col(places).alias("places"), chunk_bytes=2 << 20)
     return with_fields(marked.union(unordered), result).drop(places)

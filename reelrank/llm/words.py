@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrow import expand_ranges
@@ -21,6 +21,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Kernels see about this much text at a time, which bounds their working arrays.
 CHUNK_BYTES = 4 << 20
 
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The increment and the two multipliers of the SplitMix64 generator.
 SPLITMIX_STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPLITMIX_FACTORS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -34,6 +37,16 @@ def word_count(text: Column | str) -> Column:
     return F.size(words_of(text)).cast("long")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python at most `BATCH_BYTES` at once, unless it has a limit of its own.
+
+    Spark's default is eight times that, and an executor holds several copies of a batch for each
+    task. Results do not depend on it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     """Consecutive runs of whole texts that hold about `chunk_bytes` each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
@@ -48,6 +61,8 @@ def text_chunks(
     for batch in batches:
         for part in chunk_slices(batch["text"], chunk_bytes):
             yield batch[part]
+        # A worker lives on between tasks, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(
