@@ -14,6 +14,7 @@ from reelrank.llm.mixing import mix_sources
 from reelrank.llm.quality import apply_thresholds, calibrate_thresholds
 from reelrank.llm.queries import TOKEN_VOCABULARY, TRAINING_MIXTURE, vocabulary_path
 from reelrank.llm.substrings import remove_repeated_passages
+from reelrank.llm.words import prefer_small_batches
 from reelrank.session import work_folder
 from reelrank.sources.tables import read_table
 
@@ -28,6 +29,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the least id, of each group. Rows without an id or a text stay."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
@@ -36,6 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     `n_chars` is counted again where a text was cut. Null and empty texts pass unchanged.
     """
+    prefer_small_batches(spark)
     cut = remove_repeated_passages(docs.select(DOCUMENT_COLUMNS))
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
@@ -53,6 +56,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, lang, source, token_ids, n_tokens) for every row; a null text has no tokens."""
+    prefer_small_batches(spark)
     codec = BytePairCodec.from_file(vocabulary_path(TOKEN_VOCABULARY))
     encoded = encode_documents(docs, codec).select("doc_id", "lang", "source", "token_ids")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
