@@ -44,7 +44,11 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(code): byte for code, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 256)
 }
 
-_BEYOND_LATIN = re.compile("[^\x00-ȟ]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u021f]")
+
+# Any run of Unicode white space but a lone space, which would only be replaced by itself.
+_BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_ODD_SPACING = re.compile(f"{_BLANK}(?:{_BLANK}+|(?<! ))")
 
 
 def merge_symbols(
@@ -95,8 +99,8 @@ def _normalizer(step: dict) -> Callable[[str], str]:
             return partial(unicodedata.normalize, "NFC")
         case {"type": "Lowercase"}:
             return _lower_each
-        case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
-            return partial(regex.sub, pattern, content.replace("\\", r"\\"))
+        case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+            return partial(_ODD_SPACING.sub, " ")
     raise ValueError(f"unsupported normalizer: {step}")
 
 
