@@ -12,8 +12,7 @@ import struct
 import unicodedata
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -28,8 +27,8 @@ from reelrank.functions.arrow import flat_values, from_lengths, row_of_values
 from reelrank.llm.columns import with_fields
 from reelrank.llm.words import per_text
 
-# A task remembers the ids of this many pieces, if they are this short: about 50 MB.
-_CACHED_PIECES = 340_000
+# A task remembers the ids of this many pieces, if they are this short: about 70 MB.
+_CACHED_PIECES = 450_000
 _CACHED_LENGTH = 32
 
 # Bytes of text encoded at a time. Their ids and decoded text take several times as much.
@@ -52,30 +51,38 @@ _ODD_SPACING = re.compile(f"{_BLANK}(?:{_BLANK}+|(?<! ))")
 
 
 def merge_symbols(
-    symbols: Sequence[int], ranks: Mapping[tuple[int, int], int], products: Sequence[int]
+    symbols: Sequence[int], ranks: Sequence[Mapping[int, int]], products: Sequence[int]
 ) -> list[int]:
-    """Merge adjacent `symbols`, by lowest rank and then leftmost, until no pair has a rank."""
-    rank_of = ranks.get
-    queue = [
-        (rank, at) for at, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None
-    ]
-    heapify(queue)
-    # The empty last cell stands both after the last symbol and, as index -1, before the first.
-    cells = [*symbols, None]
-    following, preceding = list(range(1, len(cells) + 1)), list(range(-1, len(cells) - 1))
+    """Merge adjacent `symbols`, by lowest rank and then leftmost, until no pair has a rank.
+
+    A pair has the rank `ranks[left][right]` and becomes `products[rank]`. An entry of the queue is
+    rank * size + place, and is stale unless it is still the `pending` one of its place.
+    """
+    cells, size = list(symbols), len(symbols)
+    queue, pending = [], [None] * size
+    for left in range(size - 1):
+        if (rank := ranks[cells[left]].get(cells[left + 1])) is not None:
+            pending[left] = entry = rank * size + left
+            heappush(queue, entry)
+    following, preceding = list(range(1, size + 1)), list(range(-1, size))
     while queue:
-        rank, left = heappop(queue)
-        right = following[left]
-        if rank_of((cells[left], cells[right])) != rank:
+        entry = heappop(queue)
+        left = entry % size
+        if pending[left] != entry:
             continue
-        merged = cells[left] = products[rank]
-        cells[right] = None
+        right = following[left]
         before, after = preceding[left], following[right]
         following[left], preceding[after] = after, left
-        if (rank := rank_of((cells[before], merged))) is not None:
-            heappush(queue, (rank, before))
-        if (rank := rank_of((merged, cells[after]))) is not None:
-            heappush(queue, (rank, left))
+        merged = cells[left] = products[entry // size]
+        cells[right] = pending[right] = pending[left] = None
+        if before >= 0:
+            pending[before] = None
+            if (rank := ranks[cells[before]].get(merged)) is not None:
+                pending[before] = entry = rank * size + before
+                heappush(queue, entry)
+        if after < size and (rank := ranks[merged].get(cells[after])) is not None:
+            pending[left] = entry = rank * size + left
+            heappush(queue, entry)
     return [symbol for symbol in cells if symbol is not None]
 
 
@@ -152,15 +159,17 @@ class _PackedPieces(dict):
     def __init__(self, model: dict):
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
+        self._ranks = [{} for _ in range(max(ids.values()) + 1)]
+        for rank, (left, right) in enumerate(pairs):
+            self._ranks[ids[left]][ids[right]] = rank
         self._products = [ids[left + right] for left, right in pairs]
         letters = sorted(_BYTE_OF, key=_BYTE_OF.get)
         self._inner_ids = [ids[letter] for letter in letters]
         self._last_ids = [ids[letter + word_end] for letter in letters]
 
     def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        symbols = list(map(self._inner_ids.__getitem__, data))
+        data, inner_ids = piece.encode(), self._inner_ids
+        symbols = [inner_ids[byte] for byte in data]
         symbols[-1] = self._last_ids[data[-1]]
         merged = merge_symbols(symbols, self._ranks, self._products)
         packed = struct.pack(f"<{len(merged)}I", *merged)

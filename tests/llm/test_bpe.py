@@ -46,7 +46,7 @@ def assert_agrees(both, texts):
 
 
 def test_merges_go_by_rank_then_from_the_left_and_skip_stale_pairs():
-    ranks, products = {(1, 1): 0, (0, 1): 1, (2, 1): 2}, [2, 3, 4]
+    ranks, products = [{1: 1}, {1: 0}, {1: 2}, {}, {}], [2, 3, 4]
     assert merge_symbols([0, 1, 1, 1], ranks, products) == [0, 4]
     assert merge_symbols([1, 1, 1, 1, 0, 1], ranks, products) == [2, 2, 3]
     assert merge_symbols([], ranks, products) == []
