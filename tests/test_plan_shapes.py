@@ -71,3 +71,11 @@ def test_work_goes_to_the_shared_folder(spark):
     assert root in shared_folder(spark) and work_folder(spark, "x").startswith(root)
     assert work_folder(spark, "x") != work_folder(spark, "x")
     assert materialize(spark.range(3)).count() == 3
+
+
+def test_size_estimates_do_not_compound_over_the_passes_of_a_loop(spark, plan_of):
+    rows = spark.range(3)
+    for _ in range(6):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+    assert "sizeInBytes=8.0 EiB" in plan_of(rows, "cost")
+    assert sorted(row.id for row in rows.collect()) == [0, 1, 2]
