@@ -1,9 +1,11 @@
 """Inverting a symmetric positive definite matrix that is held as a table of square tiles.
 
 This is Gauss-Jordan elimination by blocks, in its symmetric form, the sweep operator. Only the
-tiles with row <= col exist, and no task needs more than three of them at a time.
+tiles with row <= col exist, and no task needs more than three of them at a time. A sweep turns the
+pivot's panel, its row and column of tiles, into one factor per block, and sends those to the tiles.
 """
 
+from collections.abc import Iterator
 from math import isqrt
 
 import numpy as np
@@ -11,13 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.session import materialize
+from reelrank.session import MAX_BROADCAST_BYTES, materialize
 
 TILE_SCHEMA = "row int, col int, cells binary"
 
-# A tile is updated as own - left @ right.T.
-_OWN, _LEFT, _RIGHT = "own", "left", "right"
-
 
 def tile_table(tiles: list[tuple[int, int, np.ndarray]]) -> pa.Table:
     rows, cols, cells = zip(*tiles)
@@ -30,66 +29,65 @@ def tile_table(tiles: list[tuple[int, int, np.ndarray]]) -> pa.Table:
     )
 
 
+def _square(cells: pa.Scalar) -> np.ndarray:
+    values = np.frombuffer(cells.as_buffer())
+    return values.reshape(isqrt(len(values)), -1)
+
+
 def read_tiles(table: pa.Table | pa.RecordBatch) -> list[tuple[int, int, np.ndarray]]:
-    flat = [np.frombuffer(cells.as_buffer()) for cells in table["cells"]]
-    squares = [values.reshape(isqrt(len(values)), -1) for values in flat]
+    squares = map(_square, table["cells"])
     return list(zip(table["row"].to_pylist(), table["col"].to_pylist(), squares))
 
 
-def _divide_panel(panel: DataFrame, pivot: int, n_blocks: int) -> DataFrame:
-    """Sweep the pivot's own row and column, and give the two factors each block needs from it."""
-
-    def divide(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-        block = key[0].as_py()
-        tiles = {(row, col): cells for row, col, cells in read_tiles(group)}
-        if block == pivot:
-            swept = tile_table([(pivot, pivot, -np.linalg.inv(tiles[pivot, pivot]))])
-            return swept.append_column("role", [[_OWN]])
-        right = tiles[block, pivot] if block < pivot else tiles[pivot, block].T
-        left = np.linalg.solve(tiles[pivot, pivot], right.T).T
-        own = (block, pivot, left) if block < pivot else (pivot, block, left.T)
-        swept = tile_table([own, (block, block, left), (block, block, right)])
-        return swept.append_column("role", [[_OWN, _LEFT, _RIGHT]])
-
-    row, col = F.col("row"), F.col("col")
-    everyone = F.sequence(F.lit(0), F.lit(n_blocks - 1))
-    blocks = F.when(row == col, everyone).otherwise(F.array(row + col - pivot))
-    grouped = panel.withColumn("block", F.explode(blocks)).repartitionById(n_blocks, "block")
-    return grouped.groupBy("block").applyInArrow(divide, f"{TILE_SCHEMA}, role string")
-
-
-def _update_tile(group: pa.Table) -> pa.Table:
-    parts = dict(zip(group["role"].to_pylist(), read_tiles(group)))
-    row, col, cells = parts[_OWN]
-    if _LEFT in parts:
-        (*_, left), (*_, right) = parts[_LEFT], parts[_RIGHT]
-        cells = cells - left @ right.T
-    return tile_table([(row, col, cells)])
-
-
-def _sweep(tiles: DataFrame, pivot: int, n_blocks: int) -> DataFrame:
-    row, col, role = F.col("row"), F.col("col"), F.col("role")
-    in_panel = (row == pivot) | (col == pivot)
-    # A block's left factor travels along its row of tiles, its right factor up its column.
-    last_col = F.when(role == _LEFT, n_blocks - 1).otherwise(col)
-    first_row = F.when(role == _RIGHT, 0).otherwise(row)
-    messages = (
-        _divide_panel(tiles.where(in_panel), pivot, n_blocks)
-        .withColumn("col", F.explode(F.sequence(col, last_col)))
-        .withColumn("row", F.explode(F.sequence(first_row, row)))
-        .where((role == _OWN) | ~in_panel)
-    )
-    return (
-        tiles.where(~in_panel)
-        .withColumn("role", F.lit(_OWN))
-        .unionByName(messages)
-        .groupBy("row", "col")
-        .applyInArrow(_update_tile, TILE_SCHEMA)
-    )
+def _factors(panel: DataFrame, pivot: int) -> DataFrame:
+    """(block, factor): the block's tile in the pivot's column over the pivot's Cholesky root.
+
+    With minus the identity in place of the pivot's own tile, one formula sweeps the panel as well.
+    """
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (row, col, cells), corner in zip(read_tiles(batch), batch["corner"]):
+                across = -np.eye(len(cells)) if row == col else cells if row == pivot else cells.T
+                factor = np.linalg.solve(np.linalg.cholesky(_square(corner)), across).T
+                block = pa.array([row + col - pivot], pa.int32())
+                yield pa.record_batch({"block": block, "factor": [factor.tobytes()]})
+
+    corner = panel.where("row = col").select("row", "cells").toDF("pivot", "corner")
+    shared_end = F.when(F.col("row") == pivot, F.col("row")).otherwise(F.col("col"))
+    paired = panel.join(F.broadcast(corner), shared_end == F.col("pivot"))
+    return paired.mapInArrow(divide, "block int, factor binary")
+
+
+def _subtract_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, col, own, left, right in zip(*batch.columns):
+            cells = (_square(own) if own.is_valid else 0.0) - _square(left) @ _square(right).T
+            yield from tile_table([(row.as_py(), col.as_py(), cells)]).to_batches()
+
+
+def _sweep(tiles: DataFrame, pivot: int, n_blocks: int, side: int) -> DataFrame:
+    """Each tile, or zero in the panel, less the product of its row's and its column's factors."""
+    in_panel = (F.col("row") == pivot) | (F.col("col") == pivot)
+    factors = _factors(tiles.where(in_panel), pivot)
+    left, right = factors.toDF("row", "left"), factors.toDF("col", "right")
+    own = tiles.withColumn("cells", F.when(~in_panel, F.col("cells")))
+    if 8 * n_blocks * side**2 <= MAX_BROADCAST_BYTES:
+        met = own.join(F.broadcast(left), "row").join(F.broadcast(right), "col")
+    else:
+        along = left.withColumn("col", F.explode(F.sequence("row", F.lit(n_blocks - 1))))
+        down = right.withColumn("row", F.explode(F.sequence(F.lit(0), "col")))
+        met = own.join(along.hint("merge"), ["row", "col"]).join(down.hint("merge"), ["row", "col"])
+    triples = met.select("row", "col", "cells", "left", "right")
+    return triples.mapInArrow(_subtract_products, TILE_SCHEMA)
+
 
+def negated_inverse(tiles: DataFrame, n_blocks: int, side: int) -> DataFrame:
+    """The tiles of minus the inverse, which is what sweeping every block once leaves.
 
-def negated_inverse(tiles: DataFrame, n_blocks: int) -> DataFrame:
-    """The tiles of minus the inverse, which is what sweeping every block once leaves."""
+    The tiles stay in their partitions while a panel is small enough to broadcast, and meet its
+    factors by shuffle beyond that.
+    """
     for pivot in range(n_blocks):
-        tiles = _sweep(materialize(tiles), pivot, n_blocks)
+        tiles = _sweep(materialize(tiles), pivot, n_blocks, side)
     return tiles

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import sorted_structs
-from reelrank.functions.arrow import flat_values, from_rows, row_of_values, to_matrix, to_rows
+from reelrank.functions.arrow import flat_values, row_of_values, to_rows
 from reelrank.models.block_inverse import TILE_SCHEMA, negated_inverse, read_tiles, tile_table
+from reelrank.models.blocks import spread
 from reelrank.models.cooccurrence import cooccurrence_rows
 from reelrank.models.interface import Ranker
 from reelrank.models.retrieval import CatalogueRanker, Scorer
@@ -28,12 +29,14 @@ from reelrank.session import hint_if_small, materialize, spread_users
 # 8 MB per tile.
 MAX_TILE_SIDE = 1_024
 
-# Cells of the 0/1 matrix of users by seen films that scoring holds at a time: 32 MB.
-_FLAGS_AT_ONCE = 2**22
+# Tiles that share a partition once there are more than enough for every core.
+_TILES_PER_TASK = 16
 
 # The part of one matrix row that lies in one column of tiles.
 _STRIP_SCHEMA = "position bigint, col int, cells binary"
 
+_WEIGHT = np.dtype("<f8")
+
 
 def _positioned_baskets(log: DataFrame, films: DataFrame, how: str) -> DataFrame:
     """Each user's `seen` films, and the `positions` of those among them that `films` has."""
@@ -62,17 +65,22 @@ def _gram_tiles(rows: DataFrame, n_films: int, side: int, l2: float) -> DataFram
                 strips += [(position, col, dense[col]) for col in range(position // side, n_blocks)]
             yield _strip_batch(strips)
 
-    def assemble(key: tuple[pa.Scalar, pa.Scalar], strips: pa.Table) -> pa.Table:
-        row, col = (part.as_py() for part in key)
+    def assemble(strips: pa.Table) -> pa.Table:
+        row, col = strips["position"][0].as_py() // side, strips["col"][0].as_py()
         tile = np.eye(side) * (l2 if row == col else 0.0)
         for position, cells in zip(strips["position"].to_pylist(), strips["cells"]):
             tile[position % side] += np.frombuffer(cells.as_buffer())
         return tile_table([(row, col, tile)])
 
+    # Dealt in turn, since the tiles keep these partitions throughout the inversion.
+    n_tiles = n_blocks * (n_blocks + 1) // 2
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(n_tiles, 2 * cores), ceil(n_tiles / _TILES_PER_TASK))
     return (
         rows.mapInArrow(cut_rows, _STRIP_SCHEMA)
-        .withColumn("row", F.floor(F.col("position") / side).cast("int"))
-        .groupBy("row", "col")
+        .withColumn("tile", F.expr(f"int(col * (col + 1) DIV 2 + position DIV {side})"))
+        .repartitionById(tasks, "tile")
+        .groupBy("tile")
         .applyInArrow(assemble, TILE_SCHEMA)
     )
 
@@ -92,45 +100,43 @@ def _weight_rows(tiles: DataFrame, n_films: int, side: int) -> DataFrame:
             positions, weights = batch["position"].to_numpy(), []
             for position, strips in zip(positions, batch["strips"]):
                 line = np.frombuffer(b"".join(strips.as_py()), count=n_films)
-                weights.append(line / -line[position])
-                weights[-1][position] = 0.0
-            yield pa.record_batch({"position": positions, "weights": from_rows(weights)})
+                line = line / -line[position]
+                line[position] = 0.0
+                weights.append(line.astype(_WEIGHT, copy=False).tobytes())
+            yield pa.record_batch({"position": positions, "weights": weights})
 
     return (
         tiles.mapInArrow(cut_tiles, _STRIP_SCHEMA)
         .repartition("position")
         .groupBy("position")
         .agg(sorted_structs("col", "cells")["cells"].alias("strips"))
-        .mapInArrow(to_weights, "position bigint, weights array<double>")
+        .mapInArrow(to_weights, "position bigint, weights binary")
     )
 
 
 def fit_ease(log: DataFrame, l2: float = 250.0, max_tile_side: int = MAX_TILE_SIDE) -> DataFrame:
-    """Per seen film: item_id, its `position`, and the `weights` to it from all positions."""
+    """Per seen film: item_id, its `position`, and the `weights` to it from all positions.
+
+    The weights are packed as little-endian doubles, which Spark moves whole and not one by one.
+    """
     numbered = encode_ids(log.where(present(*PAIR)), "item_id", "number")
     films = materialize(numbered.select("item_id", (F.col("number") - 1).alias("position")))
     baskets = _positioned_baskets(log, films, "inner").drop("seen").toDF("user_id", "item_ids")
     n_films = films.count()
     side = ceil(n_films / ceil(n_films / max_tile_side)) if n_films else 1
     gram = _gram_tiles(cooccurrence_rows(materialize(baskets)), n_films, side, l2)
-    weights = _weight_rows(negated_inverse(gram, ceil(n_films / side)), n_films, side)
+    weights = _weight_rows(negated_inverse(gram, ceil(n_films / side), side), n_films, side)
     return weights.join(hint_if_small(films), "position").select("item_id", "position", "weights")
 
 
 def _sum_of_weights(targets: pa.Table) -> Scorer:
-    weights = to_matrix(targets["weights"])
+    lines = [np.frombuffer(packed.as_buffer(), _WEIGHT) for packed in targets["weights"]]
+    by_source = np.stack(lines).T.copy()
 
     def score(users: pa.RecordBatch) -> np.ndarray:
-        """A matrix product for the batch, over the films that any of its users has seen."""
-        sources, columns = np.unique(flat_values(users["positions"]), return_inverse=True)
-        rows, scores = row_of_values(users["positions"]), np.zeros((len(users), len(targets)))
-        step = max(1, _FLAGS_AT_ONCE // len(users))
-        for first in range(0, len(sources), step):
-            some, inside = sources[first : first + step], columns // step == first // step
-            seen = np.zeros((len(users), len(some)))
-            seen[rows[inside], columns[inside] - first] = 1
-            scores += seen @ weights.take(some, axis=1).T
-        return scores
+        """A sparse product, whose cost follows the films seen and not those there are to see."""
+        sources, rows = flat_values(users["positions"]), row_of_values(users["positions"])
+        return spread(by_source, sources, rows, np.ones(len(rows)), len(users))
 
     return score
 

@@ -4,9 +4,10 @@ import random
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelrank.models import cooccurrence
+from reelrank.models import block_inverse, blocks, cooccurrence, ease
 from reelrank.models.ease import fit_ease
 from reelrank.models.item_weights import weights_ranker
 from reelrank.models.neighbourhood import fit_admm_slim, fit_ease_neighbours
@@ -84,15 +85,24 @@ def test_panels_estimate_the_counts_of_large_audiences(spark):
     assert list(estimates[-10:]) == [1.0] * 10
 
 
-@pytest.mark.parametrize("tile_side", [100, 11])
-def test_tiled_ease_equals_the_closed_form(spark, rows, dense, tile_side):
+@pytest.mark.parametrize("tile_side, panel_bytes", [(100, 10**6), (11, 10**6), (11, 0)])
+def test_tiled_ease_equals_the_closed_form(spark, rows, dense, monkeypatch, tile_side, panel_bytes):
+    monkeypatch.setattr(block_inverse, "MAX_BROADCAST_BYTES", panel_bytes)
     model = rows_of(fit_ease(log_of(spark, rows), l2=5.0, max_tile_side=tile_side))
     assert [row[:2] for row in model] == [(film, place) for place, film in enumerate(dense.films)]
-    np.testing.assert_allclose([row[2] for row in model], dense.ease(5.0).T, atol=1e-12)
+    weights = [np.frombuffer(row[2], "<f8") for row in model]
+    np.testing.assert_allclose(weights, dense.ease(5.0).T, atol=1e-12)
 
 
-def test_ease_submission(spark, awkward, awkward_dir, out, monkeypatch):
-    monkeypatch.setattr("reelrank.models.ease._FLAGS_AT_ONCE", 64)
+def test_tiles_are_not_shuffled_while_the_panel_is_small(spark, capsys):
+    parts = [(0, 0, 2 * np.eye(2)), (0, 1, np.eye(2)), (1, 1, 2 * np.eye(2))]
+    tiles = spark.createDataFrame(block_inverse.tile_table(parts))
+    block_inverse.negated_inverse(tiles, 2, 2).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") > 0
+
+
+def test_ease_submission(spark, awkward, awkward_dir, out):
     dense = Dense(seen_sets(awkward["train_ratings"]))
     scores = (dense.x @ dense.ease(250.0)).round(9)
     lists = {
@@ -103,6 +113,16 @@ def test_ease_submission(spark, awkward, awkward_dir, out, monkeypatch):
     assert submitted(out) == {user: [row[2] for row in own] for user, own in lists.items() if own}
 
 
+def test_ease_scores_add_up_across_the_steps_of_the_sparse_product(monkeypatch):
+    monkeypatch.setattr(blocks, "_PAIRS_AT_ONCE", 3)
+    weights = np.random.default_rng(0).normal(size=(4, 9))
+    seen = [[], [8, 0, 3, 5, 1], [2], [], list(range(9)), []]
+    score = ease._sum_of_weights(pa.table({"weights": [line.tobytes() for line in weights]}))
+    users = pa.record_batch({"positions": seen})
+    np.testing.assert_allclose(score(users), [weights[:, own].sum(axis=1) for own in seen])
+    assert score(users[:1]).tolist() == [[0.0] * 4]
+
+
 def regressions(dense, neighbours):
     for target, film in enumerate(dense.films):
         if near := dense.neighbours(target, neighbours):
