@@ -12,7 +12,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from reelrank.models.retrieval import CatalogueRanker, ScoringModel
 from reelrank.models.vectors import dot_product
 from reelrank.operators.interactions import user_baskets
 from reelrank.operators.metrics import evaluate
-from reelrank.session import materialize, spread_users
+from reelrank.session import materialize, run_side_by_side, spread_users
 from reelrank.sources.files import is_published, publishing, read_text, write_text
 from reelrank.sources.model_store import write_tables
 from reelrank.sources.tables import Tables
@@ -107,11 +107,11 @@ class Trainer:
 
     def fit(self) -> Tables:
         """The embeddings of the best epoch, and the `progress` of all epochs."""
-        model, scores = self.model, []
+        model, scores, state = self.model, [], None
         while len(scores) < model.epochs and len(scores) - best_epoch(scores) < model.patience:
             epoch = len(scores) + 1
-            if not is_published(self.spark, self._path(epoch)):
-                self._run_epoch(epoch)
+            saved = is_published(self.spark, self._path(epoch))
+            state = None if saved else self._run_epoch(epoch, state)
             scores.append(json.loads(read_text(self.spark, f"{self._path(epoch)}/_score.json")))
             logger.info("epoch %d: validation %s %s", epoch, self.inputs.valid_metric, scores[-1])
         best = self._path(best_epoch(scores))
@@ -158,15 +158,22 @@ class Trainer:
             .selectExpr(*NODE, f"{moved} AS vector", "mean", "square")
         )
 
-    def _run_epoch(self, epoch: int) -> None:
-        saved = f"{self._path(epoch - 1)}/state"
-        state = self.spark.read.parquet(saved) if epoch > 1 else self._initial_state()
+    def _run_epoch(self, epoch: int, state: DataFrame | None) -> DataFrame:
+        """The state after `epoch`, from `state` or else from what the epoch before it saved."""
+        if state is None:
+            saved = f"{self._path(epoch - 1)}/state"
+            state = self.spark.read.parquet(saved) if epoch > 1 else self._initial_state()
         for step in range(self.model.steps):
             state = self._step(state, (epoch - 1) * self.model.steps + step + 1)
         embeddings = self.objective.embeddings(state)
         with publishing(self.spark, self._path(epoch)) as staging:
-            write_tables({"state": state, **embeddings}, staging)
-            write_text(self.spark, f"{staging}/_score.json", json.dumps(self._validate(embeddings)))
+            jobs = {
+                "tables": partial(write_tables, {"state": state, **embeddings}, staging),
+                "score": partial(self._validate, embeddings),
+            }
+            score = run_side_by_side(self.spark, lambda name: jobs[name](), jobs)["score"]
+            write_text(self.spark, f"{staging}/_score.json", json.dumps(score))
+        return state
 
     def _validate(self, embeddings: Tables) -> float | None:
         inputs = self.inputs
