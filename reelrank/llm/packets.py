@@ -1,16 +1,31 @@
 """Shuffling records of a few bytes each, of which there is one for every word of the corpus.
 
 As rows they would be mostly overhead. The records that one chunk sends to one bucket therefore
-travel as a single row, in compressed columns, and Spark groups those rows by bucket.
+travel as a single row, in compressed columns, and Spark groups those rows by bucket. With very many
+buckets a chunk would have next to nothing for each, so packets then go to ranges of buckets first,
+where those of many chunks are merged and split again.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PACKET_SCHEMA = "bucket int, records int, fields array<binary>"
 
+# The most packets that one chunk is split into.
+FAN_OUT = 4096
+
+# The records that a relay merges at a time, and the buckets' worth of them in one of its tasks.
+_RELAY_RECORDS = 1 << 20
+_RELAY_BUCKETS = 16
+
+_MAX_TASKS = 1 << 17
+
 
 def pack(buckets: np.ndarray, fields: Sequence[np.ndarray]) -> pa.RecordBatch:
     """One packet for each bucket, holding the `fields` of that bucket's records."""
@@ -45,3 +60,74 @@ def unpack(packets: pa.Table, dtypes: Sequence[type]) -> list[np.ndarray]:
         ]
         fields.append(np.hstack(planes).T.ravel().view(dtype))
     return fields
+
+
+def _loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Consecutive packets, about `_RELAY_RECORDS` records at a time."""
+    held, records = [], 0
+    for batch in batches:
+        held.append(batch)
+        records += int(batch["records"].to_numpy().sum())
+        if records >= _RELAY_RECORDS:
+            yield pa.Table.from_batches(held)
+            held, records = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of records with fields of `dtypes` to their `buckets`, from after `relayed` relays.
+
+    Each factor of `fan_out` in the number of buckets costs one shuffle, and changes no result.
+    """
+
+    dtypes: Sequence[type]
+    buckets: int
+    fan_out: int = FAN_OUT
+    relayed: int = 0
+
+    def __post_init__(self):
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+
+    @property
+    def span(self) -> int:
+        """How many consecutive buckets still share their packets."""
+        shuffles = 1
+        while self.fan_out**shuffles < self.buckets:
+            shuffles += 1
+        return math.ceil(self.buckets ** (1 / shuffles)) ** (shuffles - 1 - self.relayed)
+
+    def send(self, hashes: np.ndarray, fields: Sequence[np.ndarray]) -> pa.RecordBatch:
+        """Packets that take each record towards the bucket of its unsigned hash."""
+        buckets = hashes % np.uint64(self.buckets)
+        fields = [field.astype(dtype, copy=False) for field, dtype in zip(fields, self.dtypes)]
+        if self.span == 1:
+            return pack(buckets, fields)
+        ranges, within = np.divmod(buckets, np.uint64(self.span))
+        return pack(ranges, [*fields, within.astype(np.uint32)])
+
+    def _relay(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        onward = replace(self, relayed=self.relayed + 1)
+        for load in _loads(batches):
+            *fields, within = unpack(load, [*self.dtypes, np.uint32])
+            ranges = np.repeat(load["bucket"].to_numpy(), load["records"].to_numpy())
+            yield onward.send(ranges.astype(np.uint64) * np.uint64(self.span) + within, fields)
+
+    def deliver(
+        self, packets: DataFrame, kernel: Callable[..., pa.Table], schema: str
+    ) -> DataFrame:
+        """Call `kernel` once for each bucket, with the fields of all its records."""
+        if self.span == 1:
+            # Dealt in turn, since hashing so few and so large groups would fill tasks unevenly.
+            dealt = packets.repartitionById(min(self.buckets, _MAX_TASKS), "bucket")
+            grouped = dealt.groupBy("bucket")
+            return grouped.applyInArrow(lambda bucket: kernel(*unpack(bucket, self.dtypes)), schema)
+        ranges = math.ceil(self.buckets / self.span)
+        lanes = math.ceil(min(self.span / _RELAY_BUCKETS, _MAX_TASKS / ranges))
+        # A lane follows from the sending task, so a rerun that packs otherwise still sends alike.
+        task = F.col("bucket") * lanes + F.spark_partition_id() % lanes
+        dealt = packets.withColumn("task", task).repartitionById(ranges * lanes, "task")
+        merged = dealt.mapInArrow(self._relay, PACKET_SCHEMA)
+        return replace(self, relayed=self.relayed + 1).deliver(merged, kernel, schema)

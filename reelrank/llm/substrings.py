@@ -15,7 +15,7 @@ or two of its places only, so no bucket grows with the popularity of a passage.
 
 import math
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,13 +26,18 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.arrow import expand_ranges, from_lengths, row_of_values, split_rows
 from reelrank.llm.columns import unused_name, with_fields
-from reelrank.llm.packets import PACKET_SCHEMA, pack, unpack
+from reelrank.llm.packets import FAN_OUT, PACKET_SCHEMA, Route
 from reelrank.llm.words import per_text, rolling_hashes, scramble, split_words, text_chunks
 
 # One bucket holds the windows of this much text: about a million records.
 BUCKET_BYTES = 8 << 20
 
-_MAX_TASKS = 1 << 17
+# The fields of records on their way: (key, document, place), or the last two once they are found.
+_PROBE = np.uint32, np.int64, np.int32
+_EXTENSION = np.uint64, np.int64, np.int64
+_FOUND = np.int64, np.int64
+
+_RUNS = "doc_id long, places array<struct<first: long, last: long>>"
 _NO_DOCUMENT = np.iinfo(np.int64).max
 _BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _RESULT = (
@@ -63,9 +68,8 @@ def _earliest(codes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return earliest
 
 
-def _runs_by_document(packets: pa.Table) -> pa.Table:
+def _runs_by_document(docs: np.ndarray, places: np.ndarray) -> pa.Table:
     """One row for each document of a bucket, with its places as runs of consecutive ones."""
-    docs, places = unpack(packets, [np.int64, np.int64])
     order = np.lexsort((places, docs))
     docs, places = docs[order], places[order]
     opens = np.append(True, (docs[1:] != docs[:-1]) | (np.diff(places) > 1))
@@ -81,13 +85,16 @@ def _places(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(row_of_values(chunk["places"]), lengths), expand_ranges(firsts, lengths)
 
 
-def _resolved(packets: DataFrame, kernel: Callable[[pa.Table], pa.Table], count: int) -> DataFrame:
-    """Run `kernel` on each of `count` buckets of keys, and gather what it finds by document."""
-    # Dealt in turn, since hashing so few and so large groups would fill tasks unevenly.
-    dealt = packets.repartitionById(min(count, _MAX_TASKS), "bucket")
-    found = dealt.groupBy("bucket").applyInArrow(lambda bucket: kernel(bucket), PACKET_SCHEMA)
-    schema = "doc_id long, places array<struct<first: long, last: long>>"
-    return found.groupBy("bucket").applyInArrow(_runs_by_document, schema)
+def _addressed(
+    routes: np.ndarray, fields: list[np.ndarray], asked: np.ndarray, settled: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Address the `asked` records to their key's bucket and the `settled` to their document's."""
+    keys, docs, places = fields
+    routes = np.concatenate([routes[asked], scramble(docs[settled])])
+    keys = np.concatenate([keys[asked], np.zeros_like(keys[settled])])
+    docs = np.concatenate([docs[asked], docs[settled]])
+    places = np.concatenate([places[asked], ~places[settled]])
+    return routes, [keys, docs, places]
 
 
 def _without(text: bytes, spans: np.ndarray) -> bytes:
@@ -103,8 +110,10 @@ class _Search:
     """The kernels of one search. A record is (key, document, place); ~place marks it as settled."""
 
     window: int
-    buckets: int
     ids_repeat: bool
+    probes: Route
+    extensions: Route
+    found: Route
 
     @property
     def block(self) -> int:
@@ -116,21 +125,9 @@ class _Search:
             return np.zeros(len(chunk), np.int64)
         return np.array([zlib.crc32(text or b"") >> 1 << 32 for text in _texts(chunk)], np.int64)
 
-    def _packets(
-        self, routes: np.ndarray, fields: list[np.ndarray], asked: np.ndarray, settled: np.ndarray
-    ) -> pa.RecordBatch:
-        """Send the `asked` records to their key's bucket and the `settled` to their document's."""
-        keys, docs, places = fields
-        routes = np.concatenate([routes[asked], scramble(docs[settled])])
-        keys = np.concatenate([keys[asked], np.zeros_like(keys[settled])])
-        docs = np.concatenate([docs[asked], docs[settled]])
-        places = np.concatenate([places[asked], ~places[settled]])
-        return pack(routes % np.uint64(self.buckets), [keys, docs, places])
-
     def _to_documents(self, docs: np.ndarray, places: np.ndarray) -> pa.Table:
         """Send places, settled or not, to the bucket of their document."""
-        fields = [docs, np.maximum(places, ~places).astype(np.int64)]
-        return pa.table(pack(scramble(docs) % np.uint64(self.buckets), fields))
+        return pa.table(self.found.send(scramble(docs), [docs, np.maximum(places, ~places)]))
 
     def send_probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every rolling block of the texts. Those that start on a block boundary are anchors."""
@@ -151,11 +148,10 @@ class _Search:
 
             # Short keys are enough, since a false hit is not confirmed by its extension.
             fields = [hashes.astype(np.uint32), docs, starts.astype(np.int32)]
-            yield self._packets(hashes >> np.uint64(32), fields, asked, repeats)
+            yield self.probes.send(*_addressed(hashes >> np.uint64(32), fields, asked, repeats))
 
-    def find_hits(self, packets: pa.Table) -> pa.Table:
+    def find_hits(self, keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> pa.Table:
         """Index one bucket's anchors, probe them, and return both ends of each hit."""
-        keys, docs, starts = unpack(packets, [np.uint32, np.int64, np.int32])
         hit = starts < 0
         anchors = np.flatnonzero(~hit & (starts % self.block == 0))
         entries, index = pd.factorize(keys[anchors])
@@ -189,11 +185,11 @@ class _Search:
             first_in_text = ~pd.Index(text_codes << 32 | codes).duplicated()
             later = docs > _earliest(codes, docs)[codes]
             fields = [keys, docs, tags | words.start[extended]]
-            yield self._packets(routes, fields, first_in_text & ~later, first_in_text & later)
+            asked, settled = first_in_text & ~later, first_in_text & later
+            yield self.extensions.send(*_addressed(routes, fields, asked, settled))
 
-    def confirm(self, packets: pa.Table) -> pa.Table:
+    def confirm(self, keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> pa.Table:
         """The windows of one bucket that an earlier document has too."""
-        keys, docs, places = unpack(packets, [np.uint64, np.int64, np.int64])
         codes, _ = pd.factorize(keys)
         repeated = (places < 0) | (docs > _earliest(codes, docs)[codes])
         return self._to_documents(docs[repeated], places[repeated])
@@ -229,7 +225,7 @@ class _Search:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame, window: int = 13, bucket_bytes: int = BUCKET_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Cut from `text` every run of `window` words that a document with a smaller `doc_id` has too.
 
@@ -248,13 +244,17 @@ def remove_repeated_passages(
     texts = ordered.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text")
     repeated_ids = F.count("*") > F.count_distinct("doc_id")
     size, ids_repeat = texts.agg(F.sum(F.octet_length("text")), repeated_ids).first()
-    search = _Search(window, math.ceil((size or 1) / bucket_bytes), ids_repeat)
+    buckets = math.ceil((size or 1) / bucket_bytes)
+    routes = (Route(dtypes, buckets, fan_out) for dtypes in (_PROBE, _EXTENSION, _FOUND))
+    search = _Search(window, ids_repeat, *routes)
 
     probes = texts.mapInArrow(search.send_probes, PACKET_SCHEMA)
-    hits = _resolved(probes, search.find_hits, search.buckets)
+    met = search.probes.deliver(probes, search.find_hits, PACKET_SCHEMA)
+    hits = search.found.deliver(met, _runs_by_document, _RUNS)
     extensions = texts.join(hits, "doc_id").mapInArrow(search.send_extensions, PACKET_SCHEMA)
+    confirmed = search.extensions.deliver(extensions, search.confirm, PACKET_SCHEMA)
     owner, places = unused_name(docs, "owner"), unused_name(docs, "places")
-    repeats = _resolved(extensions, search.confirm, search.buckets).toDF(owner, places)
+    repeats = search.found.deliver(confirmed, _runs_by_document, _RUNS).toDF(owner, places)
 
     marked = ordered.join(repeats, F.col("doc_id") == F.col(owner), "left").drop(owner)
     unordered = docs.where(F.isnull("doc_id")).withColumn(places, F.lit(None))

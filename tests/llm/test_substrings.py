@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from reelrank.llm import queries
-from reelrank.llm.packets import pack, unpack
+from reelrank.llm.packets import Route, pack, unpack
 from reelrank.llm.substrings import remove_repeated_passages
 from tests.llm.support import (
     assert_keeps_clashing_columns,
@@ -67,6 +67,21 @@ def test_repeats_are_found_at_every_alignment_and_not_below_a_window(spark, batc
         assert_matches_brute_force(result, rows)
 
 
+def test_relays_between_many_buckets_change_no_result(spark):
+    rng = random.Random(5)
+    rows = [(n, " ".join(rng.choices("ab", k=rng.randrange(60)))) for n in range(150)]
+    docs = documents(spark, rows).repartition(3)
+    assert_matches_brute_force(remove_repeated_passages(docs, bucket_bytes=800, fan_out=3), rows)
+
+
+@pytest.mark.parametrize("buckets", [4_096, 4_097, 10**7, 10**9])
+def test_packets_stay_full_however_many_buckets_there_are(buckets):
+    hashes = np.random.default_rng(0).integers(2**64, size=500_000, dtype=np.uint64)
+    packets = Route([np.uint32], buckets).send(hashes, [hashes >> np.uint64(32)])
+    assert len(packets) <= 4_096 and sum(packets["records"].to_pylist()) == len(hashes)
+    assert packets.nbytes < 8 * len(hashes)
+
+
 def test_the_rest_of_a_text_keeps_its_spacing(spark):
     rows = [(1, "b c d"), (2, " a\tb  c\nd e\n\nf b c d"), (3, "x y z x y z")]
     result = remove_repeated_passages(documents(spark, rows), window=3).orderBy("doc_id").collect()
