@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import random_below, random_fraction
-from reelrank.llm.columns import unused_name
 from reelrank.llm.words import WORD, word_count
 from reelrank.operators.skew import salted_join
-from reelrank.session import hint_if_small, materialize
+from reelrank.session import materialize
 
 # Turns the `source` column of a table with one row per source into that source's weight.
 Weights = Callable[[Column], Column]
@@ -158,7 +157,7 @@ def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
     most = targets.agg(F.max("n_rows")).first()[0] or 0
     winners = _pivotal_winners(units.agg(holder.alias("holder")), most, mixture)
 
-    decided = rows.join(hint_if_small(winners.withColumn("extra", F.lit(1))), "unit", "left")
+    decided = salted_join(rows, winners.withColumn("extra", F.lit(1)), "unit", how="left")
     extra = F.when(fraction > 0, F.col("extra"))
     return decided.withColumn("copies", F.floor(epochs) + F.coalesce(extra, F.lit(0)))
 
@@ -181,8 +180,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The rows of `docs`, unchanged, each as many times as `plan_mix` takes it."""
     plan = _plan(docs, mixture)
-    unit, copies = unused_name(docs, "unit"), unused_name(docs, "copies")
     chosen = materialize(plan.where("copies > 0").select("unit", "copies").distinct())
     worded = docs.where(F.regexp_like("text", F.lit(WORD)))
-    taken = worded.join(hint_if_small(chosen.toDF(unit, copies)), _unit() == F.col(unit))
-    return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(unit, copies)
+    rows = worded.select(_unit().alias("unit"), F.struct("*").alias("row"))
+    taken = salted_join(rows, chosen, "unit")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

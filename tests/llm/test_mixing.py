@@ -100,3 +100,14 @@ def test_the_job_needs_no_python(spark, sample_dir, capsys):
     plan.explain()
     assert "Python" not in capsys.readouterr().out
     assert_near_targets(plan.collect())
+
+
+def test_a_much_repeated_row_is_mixed_alike_without_broadcasts(spark, monkeypatch):
+    docs = spark.range(300).selectExpr(
+        "greatest(id, 100) AS doc_id", "'two words' AS text", "'web' AS source", "id AS salt"
+    )
+    mixture = Mixture(named_weights({"web": 1}), budget=1.5)
+    expected = sorted(mix_sources(docs, mixture).collect())
+    monkeypatch.setattr("reelrank.operators.skew.is_small", lambda *_: False)
+    assert sorted(mix_sources(docs, mixture).collect()) == expected
+    assert abs(len(expected) - 450) <= 51
