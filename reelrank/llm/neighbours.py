@@ -1,16 +1,19 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
 Every vector keeps a list of the nearest vectors met so far. Random hyperplane cells give the first
-lists. In each pass, the neighbours of a vector, and those that list it, are compared with each
-other, since a neighbour's neighbour is likely a neighbour. A list that fills up with links, which
-are neighbours at or above the threshold, is enlarged to hold all it meets. After each pass a sample
-is audited against brute force, and new cells are drawn if too many of its links are missing.
+lists, in as many tables as it takes for a pair at the threshold to share a cell. In each pass, the
+neighbours of a vector, and those that list it, are compared with each other, since a neighbour's
+neighbour is likely a neighbour. A list that fills up with links, which are neighbours at or above
+the threshold, is enlarged to hold all it meets. After each pass a share of every label is audited
+against brute force, and new cells are drawn for the labels that miss too many links.
 """
 
+import math
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +24,13 @@ from pyspark.sql import functions as F
 from reelrank.functions.arrow import flat_values, list_lengths
 from reelrank.functions.numbers import is_finite
 from reelrank.llm.components import connected_components
-from reelrank.llm.tiles import covering_tiles, map_tiles, random_tiles
+from reelrank.llm.tiles import TileKernel, covering_tiles, map_tiles
 from reelrank.llm.words import scramble
 from reelrank.operators.skew import salted_join
-from reelrank.session import materialize
+from reelrank.session import hint_if_small, materialize
 
 _EDGES = "id long, other long, cosine double"
+_COUNTS = "scope long, id long, links long"
 
 # Below any cosine: what a list with room asks of a newcomer.
 _NO_FLOOR = -2.0
@@ -55,38 +59,61 @@ def _by_scope(points: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.
 class NeighbourSearch:
     """Links vectors whose cosine is `threshold` or more.
 
-    Lists start with room for `neighbours`. The first ones come from `tables` independent cuts into
-    cells of about `cell_size` vectors. Passes end when one finds no new link and a sample of
-    `audit_size` vectors has `min_recall` of its true links, or with a warning after `max_passes`.
+    Lists start with room for `neighbours`. The first ones come from independent cuts into cells of
+    about `cell_size` vectors: so many that a link is missed with a chance of at most `miss_chance`
+    in a label of any size, unless `tables` fixes their number. Ids divisible by `audit_every` are
+    compared with their whole label. Passes end when one finds no new link and no label's audit is
+    under `min_recall`, or with a warning after `max_passes`.
     """
 
     threshold: float = 0.93
     neighbours: int = 8
-    tables: int = 6
+    tables: int | None = None
     cell_size: int = 256
     tile_size: int = 1024
-    audit_size: int = 2000
+    audit_every: int = 20
     min_recall: float = 0.99
     max_passes: int = 20
     seed: int = 0
+    miss_chance: float = 1e-6
+
+    def __post_init__(self):
+        if not (-1 < self.threshold <= 1 and 0 < self.miss_chance < 1):
+            raise ValueError("threshold must be in (-1, 1] and miss_chance in (0, 1)")
+
+    def bits_and_tables(self, size: int) -> tuple[int, int]:
+        """The hyperplanes in each table, and the number of tables, for a scope of `size` points."""
+        bits = (max(size - 1, 0) // self.cell_size).bit_length()
+        # A random hyperplane parts two vectors with a chance of their angle over pi.
+        together = (1 - math.acos(self.threshold) / math.pi) ** bits
+        needed = math.log(self.miss_chance) / math.log1p(-together) if together < 1 else 1
+        return bits, self.tables or math.ceil(needed)
+
+    def _cuts(self, draw: int, size: int, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """For each table of one `draw`, the cells of some `vectors` of a scope of `size`."""
+        bits, tables = self.bits_and_tables(size)
+        random = np.random.default_rng([self.seed, draw])
+        for _ in range(tables):
+            sides = vectors @ random.standard_normal((vectors.shape[1], bits)) > 0
+            yield sides @ (1 << np.arange(bits))
 
     def cells(self, draw: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(pool, id): the cell that each point falls into in each table of one `draw`."""
+        """(pool, table, id): the cell that each point falls into in each table of one `draw`."""
         for batch in batches:
             for scope, points, vectors in _by_scope(batch):
-                bits = (max(points["scope_size"][0].as_py() - 1, 0) // self.cell_size).bit_length()
-                random = np.random.default_rng([self.seed, draw])
-                for table in scramble(scope ^ np.arange(self.tables)).view(np.int64):
-                    sides = vectors @ random.standard_normal((vectors.shape[1], bits)) > 0
-                    cell = sides @ (1 << np.arange(bits))
-                    yield pa.record_batch({"pool": table ^ cell, "id": points["id"]})
+                size = points["scope_size"][0].as_py()
+                for number, cell in enumerate(self._cuts(draw, size, vectors)):
+                    table = np.full(len(cell), number, np.int64)
+                    pool = scramble(scope ^ table).view(np.int64) ^ cell
+                    yield pa.record_batch({"pool": pool, "table": table, "id": points["id"]})
 
     def local_join(
-        self, enlarge: bool, batch: pa.RecordBatch, tiles: list[slice]
+        self, draw: int | None, batch: pa.RecordBatch, tiles: list[slice]
     ) -> Iterator[pa.RecordBatch]:
-        """Offer each asker the nearest of its tile that beat its `floor`.
+        """Offer each asker the nearest of its tile that beat its `floor`, and all its links.
 
-        With `enlarge` it is offered all its links as well; without, only the one to the least id.
+        Where the tiles are cells of a `draw`, a tight group meets in nearly every table, so links
+        beyond the nearest are offered only by the first table in which their ends share a cell.
         """
         values, offsets = _unit_values(batch["vector"])
         columns = batch.select(["id", "floor", "asks", "answers"]).columns
@@ -102,8 +129,14 @@ class NeighbourSearch:
             if len(others) > self.neighbours:
                 further = np.argpartition(cosines, -self.neighbours)[:, : -self.neighbours]
                 chosen[np.arange(len(askers))[:, None], further] = False
-            links = cosines >= self.threshold
-            rows, columns = np.nonzero(chosen | links & (enlarge or links.cumsum(axis=1) == 1))
+            rows, columns = np.nonzero((cosines >= self.threshold) & ~chosen)
+            if draw is not None and len(rows):
+                size, table = (batch[name][tile.start].as_py() for name in ("scope_size", "table"))
+                for cell in islice(self._cuts(draw, size, vectors), table):
+                    apart = cell[asks[tile]][rows] != cell[answers[tile]][columns]
+                    rows, columns = rows[apart], columns[apart]
+            chosen[rows, columns] = True
+            rows, columns = np.nonzero(chosen)
             offers.append((askers[rows], others[columns], cosines[rows, columns]))
             waiting += len(rows)
             if waiting > 100_000 or tile is tiles[-1]:
@@ -111,38 +144,47 @@ class NeighbourSearch:
                 yield pa.record_batch(fields, names=["id", "other", "cosine"])
                 offers, waiting = [], 0
 
-    def count_links(
-        self, sample: dict[int, tuple[np.ndarray, np.ndarray]], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        """(id, links) by brute force, for a `sample` of ids and unit vectors by scope."""
-        for batch in batches:
-            for start in range(0, len(batch), self.tile_size):
-                for scope, points, vectors in _by_scope(batch.slice(start, self.tile_size)):
-                    if scope in sample:
-                        ids, queries = sample[scope]
-                        near = queries @ vectors.T >= self.threshold
-                        links = (near & (ids[:, None] != points["id"].to_numpy())).sum(axis=1)
-                        yield pa.record_batch({"id": ids[links > 0], "links": links[links > 0]})
+    def count_links(self, batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[pa.RecordBatch]:
+        """(scope, id, links) for each asker that has links in its tile."""
+        values, offsets = _unit_values(batch["vector"])
+        columns = batch.select(["id", "asks", "answers"]).columns
+        ids, asks, answers = (column.to_numpy(zero_copy_only=False) for column in columns)
+        links = np.zeros(len(batch), np.int64)
+        for tile in tiles:
+            members = ids[tile]
+            vectors = values[offsets[tile.start] : offsets[tile.stop]].reshape(len(members), -1)
+            near = vectors[asks[tile]] @ vectors[answers[tile]].T >= self.threshold
+            near &= members[asks[tile], None] != members[answers[tile]]
+            links[tile][asks[tile]] = near.sum(axis=1)
+        counts = batch.select(["scope", "id"]).append_column("links", pa.array(links))
+        yield counts.filter(links > 0)
 
 
 class _Descent:
-    """The passes over distinct `points` (id, scope, scope_size, vector), scope by scope."""
+    """The passes over distinct `points` (id, scope, scope_size, vector, audited), by scope."""
 
     def __init__(self, points: DataFrame, search: NeighbourSearch):
         self.points, self.search = points, search
         self.is_link = F.col("cosine") >= search.threshold
         self.load = F.lit(1 / search.tile_size)
 
-    def _compare(self, tiles: DataFrame, points: DataFrame, enlarge: bool) -> DataFrame:
-        filled = tiles.join(points.select("id", "scope", "vector", "floor"), "id")
-        kernel = partial(self.search.local_join, enlarge)
-        return map_tiles(filled, ["scope", "pool", "tile"], kernel, _EDGES)
+    def _compare(
+        self, members: DataFrame, points: DataFrame, kernel: TileKernel, schema: str
+    ) -> DataFrame:
+        """Run `kernel` so that each of `members` (pool, id, asks) that asks meets all its pool."""
+        tiles = covering_tiles(members.withColumn("load", self.load))
+        filled = tiles.join(points.drop("audited"), "id")
+        return map_tiles(filled, ["scope", "pool", "tile"], kernel, schema)
+
+    def _offers(self, members: DataFrame, points: DataFrame, draw: int | None = None) -> DataFrame:
+        kernel = partial(self.search.local_join, draw)
+        return self._compare(members.withColumn("asks", F.lit(True)), points, kernel, _EDGES)
 
-    def from_cells(self, draw: int) -> DataFrame:
-        cells = self.points.mapInArrow(partial(self.search.cells, draw), "pool long, id long")
-        tiles = random_tiles(materialize(cells).withColumn("load", self.load))
-        tiles = tiles.withColumns({"asks": F.lit(True), "answers": F.lit(True)})
-        return self._compare(tiles, self.points.withColumn("floor", F.lit(_NO_FLOOR)), False)
+    def from_cells(self, points: DataFrame, draw: int) -> DataFrame:
+        """Offers from the cells of one `draw`. All pairs of a cell meet, however large it is."""
+        cut = partial(self.search.cells, draw)
+        cells = materialize(points.mapInArrow(cut, "pool long, table long, id long"))
+        return self._offers(cells, points.withColumn("floor", F.lit(_NO_FLOOR)), draw)
 
     def from_neighbours(self, graph: DataFrame) -> DataFrame:
         """Offers from every neighbourhood that has changed.
@@ -158,12 +200,11 @@ class _Descent:
         )
         ends = F.explode(F.array("id", "other")).alias("id")
         members = materialize(pooled.where("changed").select("pool", ends).distinct())
-        tiles = covering_tiles(members.withColumns({"load": self.load, "asks": F.lit(True)}))
 
         full = F.count("*") >= self.search.neighbours
         floors = graph.groupBy("id").agg(F.when(full, F.min("cosine")).alias("floor"))
         points = self.points.join(floors, "id", "left").fillna({"floor": _NO_FLOOR})
-        return self._compare(tiles, points, True)
+        return self._offers(members, points.drop("scope_size"))
 
     def _trimmed(self, edges: DataFrame) -> DataFrame:
         """Each vector's nearest, and all its links where they saturate the list."""
@@ -181,40 +222,41 @@ class _Descent:
         return materialize(self._trimmed(merged))
 
     def true_links(self) -> DataFrame:
-        """(id, links) for those of a bounded random sample that have any, from a scan of all."""
-        drawn = self.points.orderBy(F.xxhash64(F.lit(self.search.seed), "id"), "id")
-        table = drawn.limit(self.search.audit_size).toArrow().combine_chunks()
-        sample = {
-            scope: (points["id"].to_numpy(), vectors)
-            for batch in table.to_batches()
-            for scope, points, vectors in _by_scope(batch)
-        }
-        counter = partial(self.search.count_links, sample)
-        counts = self.points.mapInArrow(counter, "id long, links long")
-        return materialize(counts.groupBy("id").agg(F.sum("links").alias("links")))
-
-    def recall(self, graph: DataFrame, truth: DataFrame) -> float:
-        """The mean share of an audited vector's links that its list holds; 1 if none has any."""
-        found = graph.where(self.is_link).join(F.broadcast(truth), "id")
-        shares = found.groupBy("id").agg((F.count("*") / F.max("links")).alias("share")).collect()
-        audited = truth.count()
-        return sum(min(row.share, 1) for row in shares) / audited if audited else 1.0
-
-    def links(self) -> tuple[DataFrame, float]:
-        """Each link found, once, as (id, other), and the audited recall."""
+        """(scope, id, links) for the audited points that have any, against their whole scope."""
+        members = self.points.select("scope", "id", "audited").toDF("pool", "id", "asks")
+        counts = self._compare(members, self.points, self.search.count_links, _COUNTS)
+        return materialize(counts.groupBy("scope", "id").agg(F.sum("links").alias("links")))
+
+    def recalls(self, graph: DataFrame, truth: DataFrame) -> DataFrame:
+        """(scope, recall): the mean share of an audited vector's links that its list holds.
+
+        A scope whose audited vectors have no links has no row, since its audit shows nothing.
+        """
+        found = graph.where(self.is_link).groupBy("id").count()
+        share = F.least(F.zeroifnull("count") / F.col("links"), F.lit(1.0))
+        scopes = truth.join(found, "id", "left").groupBy("scope")
+        return materialize(scopes.agg(F.avg(share).alias("recall")))
+
+    def links(self) -> tuple[DataFrame, float | None]:
+        """Each link found, once, as (id, other), and the lowest audited recall of any scope."""
         search, truth = self.search, self.true_links()
-        graph = self.updated(None, self.from_cells(0))
-        recall = 1.0
+        graph = self.updated(None, self.from_cells(self.points, 0))
+        recall = lacking = None
         for number in range(1, search.max_passes + 1):
             offers = self.from_neighbours(graph)
-            if recall < search.min_recall:
-                offers = offers.union(self.from_cells(number))
+            if lacking is not None:
+                offers = offers.union(self.from_cells(lacking, number))
             graph = self.updated(graph, offers)
-            recall = self.recall(graph, truth)
-            if recall >= search.min_recall and graph.where(self.is_link & F.col("fresh")).isEmpty():
+            recalls = self.recalls(graph, truth)
+            recall, lacking = recalls.agg(F.min("recall")).first()[0], None
+            if recall is not None and recall < search.min_recall:
+                short = hint_if_small(recalls.where(F.col("recall") < search.min_recall))
+                lacking = self.points.join(short, "scope", "left_semi")
+            elif graph.where(self.is_link & F.col("fresh")).isEmpty():
                 break
         else:
-            message = f"the search was still going after its last pass, at a recall of {recall:.3f}"
+            audit = "an unknown recall" if recall is None else f"a recall of {recall:.3f}"
+            message = f"the search was still going after its last pass, at {audit}"
             warnings.warn(message, stacklevel=3)
         ends = [F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")]
         return materialize(graph.where(self.is_link).select(*ends).distinct()), recall
@@ -234,11 +276,14 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 class EmbeddingDuplicates(NamedTuple):
-    """One row per input row, the links between distinct vectors, and the audited recall."""
+    """One row per input row, the links between distinct vectors, and the audited recall.
+
+    `recall` is that of the worst label with audited links, and None if no label has any.
+    """
 
     vectors: DataFrame
     links: DataFrame
-    recall: float
+    recall: float | None
 
 
 def find_embedding_duplicates(
@@ -256,9 +301,11 @@ def find_embedding_duplicates(
     """
     vectors = materialize(_usable_vectors(embeddings))
     equal = vectors.groupBy("digest", "scope", "vector")
-    points = materialize(equal.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    audited = F.max(F.col("vec_id") % search.audit_every == 0).alias("audited")
+    distinct = equal.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), audited)
+    points = materialize(distinct)
     scopes = materialize(points.groupBy("scope").agg(F.count("*").alias("scope_size")))
-    sized = salted_join(points.select("id", "scope", "vector"), scopes, "scope", "scope_size")
+    sized = salted_join(points.drop("digest", "copies"), scopes, "scope", "scope_size")
     links, recall = _Descent(sized, search).links()
 
     both_ways = links.union(links.select("other", "id"))

@@ -47,6 +47,47 @@ def test_the_audit_reports_what_a_search_cut_short_has_missed(spark, planted):
     assert all(own[1] <= true[1] for own, true in zip(rows_of(found.vectors), brute_force(planted)))
 
 
+def barely_linked(rng, count, size=64):
+    """Two arrays of unit vectors whose rows pair up at a cosine of 0.931."""
+    first, across = np.linalg.qr(rng.standard_normal((count, size, 2)))[0].transpose(2, 0, 1)
+    return first, 0.931 * first + np.sqrt(1 - 0.931**2) * across
+
+
+def unaudited(vectors):
+    """Rows of one label with odd ids only."""
+    return [(2 * n + 1, vector.tolist(), 0) for n, vector in enumerate(vectors)]
+
+
+@pytest.mark.parametrize("size", [1, 2_000, 300_000, 10**7, 10**9])
+def test_a_link_is_as_unlikely_to_be_missed_in_a_label_of_any_size(size):
+    bits, tables = NeighbourSearch().bits_and_tables(size)
+    assert (1 - (1 - np.arccos(0.93) / np.pi) ** bits) ** tables <= 1e-6
+
+
+def test_isolated_pairs_are_found_among_many_cells(spark):
+    rows = unaudited(np.vstack(barely_linked(np.random.default_rng(1), 600)))
+    # As many hyperplanes as a label of 300,000 vectors has by default.
+    search = NeighbourSearch(cell_size=1)
+    found = find_embedding_duplicates(spark.createDataFrame(rows, EMBEDDINGS), search)
+    assert rows_of(found.vectors) == brute_force(rows)
+
+
+def test_lone_links_between_tight_groups_are_found_in_cells_larger_than_a_tile(spark):
+    rng = np.random.default_rng(2)
+    first, second = barely_linked(rng, 20)
+    behind = np.vstack([1.2 * first - 0.2 * second, 1.2 * second - 0.2 * first]).repeat(12, axis=0)
+    groups = behind + 1e-4 * rng.standard_normal(behind.shape)
+    rows = unaudited(np.vstack([groups, first, second]))
+    search = NeighbourSearch(neighbours=2, tile_size=80)
+    found = find_embedding_duplicates(spark.createDataFrame(rows, EMBEDDINGS), search)
+    assert rows_of(found.vectors) == brute_force(rows)
+
+
+def test_an_audit_without_links_gives_no_recall(spark):
+    rows = [(0, [1.0, 0.0], 0), (20, [0.0, 1.0], 0)]
+    assert find_embedding_duplicates(spark.createDataFrame(rows, EMBEDDINGS)).recall is None
+
+
 def test_odd_vectors_link_to_nothing(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
