@@ -1,4 +1,4 @@
-"""From raw documents to training tokens: filter, deduplicate twice, mix and encode.
+"""From raw documents to training tokens: filter, deduplicate twice, mix, encode and decode.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of tables, and works on all
 that the stage before it kept. All but the last return the columns of `documents`, so other columns
@@ -8,7 +8,7 @@ of the input are left behind. An empty input gives an empty output.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.bpe import BytePairCodec, encode_documents
+from reelrank.llm.bpe import BytePairCodec, encode_and_decode
 from reelrank.llm.minhash import drop_near_duplicates
 from reelrank.llm.mixing import mix_sources
 from reelrank.llm.quality import apply_thresholds, calibrate_thresholds
@@ -55,11 +55,20 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, lang, source, token_ids, n_tokens) for every row; a null text has no tokens."""
+    """(doc_id, lang, source, token_ids, n_tokens, decoded_sha256) for every row.
+
+    The digest is of the text that the tokens decode to. A null text counts as an empty one.
+    """
     prefer_small_batches(spark)
     codec = BytePairCodec.from_file(vocabulary_path(TOKEN_VOCABULARY))
-    encoded = encode_documents(docs, codec).select("doc_id", "lang", "source", "token_ids")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return encode_and_decode(docs, codec).select(
+        "doc_id",
+        "lang",
+        "source",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

@@ -256,6 +256,17 @@ def decode_documents(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """Add `token_ids` and their `decoded` text in one pass, so that a task holds one codec."""
+
+    def both(chunk: pa.RecordBatch) -> pa.Array:
+        ids = codec.encode(chunk["text"])
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
+
+    returns = "struct<token_ids: array<int>, decoded: string>"
+    return with_fields(docs, per_text(both, returns, chunk_bytes=_CHUNK))
+
+
 def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Encode and decode in one pass: add `packed_ids`, the ids as bytes, and `decoded`.
 

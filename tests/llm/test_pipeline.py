@@ -1,9 +1,12 @@
 import random
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
 import corpus_pipeline
+from reelrank.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from reelrank.llm.queries import TOKEN_VOCABULARY, vocabulary_path
 from tests.llm.support import (
     LABELS,
     documents,
@@ -55,5 +58,15 @@ def test_every_stage_takes_odd_rows_and_columns(spark, tmp_path, name, n_rows):
     assert name == NAMES[-1] or result.dtypes == documents(spark, []).dtypes
 
 
+def test_the_last_stage_decodes_every_token_list(spark, tmp_path):
+    docs = documents(spark, odd_documents())
+    codec = BytePairCodec.from_file(vocabulary_path(TOKEN_VOCABULARY))
+    expected = decode_documents(encode_documents(docs, codec), codec).collect()
+    found = corpus_pipeline.encode_tokens(spark, docs, str(tmp_path)).collect()
+    assert Counter((row.doc_id, *row.token_ids, row.decoded_sha256) for row in found) == Counter(
+        (row.doc_id, *row.token_ids, sha256(row.decoded.encode()).hexdigest()) for row in expected
+    )
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
