@@ -3,12 +3,15 @@
 Where SQL can state a job's result, or a part of it, a constant beside the job does so for DuckDB.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.llm.audit import audit_filters
 from reelrank.llm.bpe import BytePairCodec, round_trip
+from reelrank.llm.codes import encode_vectors, fit_codebooks, with_label_error
 from reelrank.llm.language import fit_language_model, identify_language, read_pieces
 from reelrank.llm.licenses import scan_licenses
 from reelrank.llm.minhash import near_duplicate_classes
@@ -17,6 +20,7 @@ from reelrank.llm.neighbours import find_embedding_duplicates
 from reelrank.llm.quality import apply_thresholds, calibrate_thresholds
 from reelrank.llm.sharding import assign_shards
 from reelrank.llm.substrings import remove_repeated_passages
+from reelrank.llm.suffixes import remove_repeated_bytes
 from reelrank.llm.toxicity import fit_toxicity_model, score_toxicity
 from reelrank.llm.words import prefer_small_batches, words_of
 from reelrank.sources.tables import read_table
@@ -181,3 +185,86 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels"))
     return score_toxicity(docs, model).select("doc_id", "severity", "grade", "toxic")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every vector to eight indexes into codebooks of 16 entries, and report the error."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    books = fit_codebooks(embeddings)
+    digest = hashlib.sha256(",".join(map(str, books.entries.flat)).encode()).hexdigest()
+    coded = encode_vectors(embeddings, books).select("vec_id", "label", "code", "error")
+    return with_label_error(coded).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+FILTER_AUDIT_SQL = r"""
+    WITH texts AS (
+        SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+               regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+        FROM documents
+    ), judged AS (
+        SELECT part, concat(
+                   if(len(words) < 50, 'A', ''),
+                   if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+                   if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+                   if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                   if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS fails,
+               doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+               doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+        FROM texts
+    ), letters AS (
+        SELECT unnest(string_split('ABCDE', '')) AS x
+    ), steps AS (
+        SELECT a.x || b.x || c.x || d.x || e.x AS filter_order, CAST(n AS INT) AS step,
+               filter_order[n] AS letter
+        FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) numbers(n)
+        WHERE list_unique([a.x, b.x, c.x, d.x, e.x]) = 5
+    ), fates AS (
+        SELECT *, least(6, [n FOR n IN range(1, 6) IF contains(fails, filter_order[n])][1])
+                      AS removed_at
+        FROM judged, steps
+    ), counted AS (
+        SELECT part, filter_order, step, letter,
+               count(*) FILTER (removed_at > step) AS kept,
+               count(*) FILTER (removed_at = step) AS removed,
+               count(*) FILTER (removed_at < step AND contains(fails, letter)) AS redundant,
+               count(*) FILTER (fails = letter) AS unique_fails,
+               count(*) FILTER (removed_at = step AND good) AS good_lost,
+               count(*) FILTER (removed_at = step AND toxic) AS toxic_lost
+        FROM fates GROUP BY ALL
+    )
+    SELECT * EXCLUDE (letter),
+           CAST(sum(removed) OVER (PARTITION BY part, letter) AS BIGINT) AS shapley
+    FROM counted
+"""
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source, what each of five common filters removes at each step of all 120 orders."""
+    n_words = F.size("words").cast("long")
+    n_distinct = F.size(F.array_distinct("words")).cast("long")
+    n_capitals = F.regexp_count("text", F.lit("[A-Z]")).cast("long")
+    rules = {
+        "A": n_words < 50,
+        "B": 100 * n_distinct < 65 * n_words,
+        "C": 100 * n_capitals > 5 * F.length("text").cast("long"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+    }
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_filters(docs, labels, rules, copy_filter="E")
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 50 bytes that an earlier document has, and digest what stays."""
+    return remove_repeated_bytes(_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
