@@ -13,6 +13,11 @@ def sorted_structs(*fields: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*fields)))
 
 
+def total_length(rows: DataFrame, column: str) -> int:
+    """The number of elements in all lists of a column."""
+    return rows.agg(F.sum(F.size(column))).first()[0] or 0
+
+
 def each_value(rows: DataFrame, column: str) -> Column:
     """Repeat a report row for each distinct value of a label column, such as the model name."""
     return F.explode(rows.agg(F.collect_set(column)).scalar()).alias(column)

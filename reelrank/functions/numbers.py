@@ -38,3 +38,8 @@ def is_finite(value: Column) -> Column:
 
 def is_finite_vector(vector: Column, size: int) -> Column:
     return (F.size(vector) == size) & F.forall(vector, is_finite)
+
+
+def dot(left: str, right: str, size: int) -> Column:
+    """The dot product of two columns of `size` doubles, written out so that Spark compiles it."""
+    return F.expr(" + ".join(f"{left}[{place}] * {right}[{place}]" for place in range(size)))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import each_value
+from reelrank.functions.arrays import each_value, or_empty, sorted_structs
 from reelrank.operators.interactions import PAIR, complete_rows, present
 from reelrank.operators.ranking import TOP_K
 
@@ -28,11 +28,21 @@ def mrr_at_k(first_hit: Column) -> Column:
     return F.zeroifnull(1 / first_hit)
 
 
-def _truth_sets(heldout: DataFrame, boards: Sequence[str]) -> DataFrame:
+def truth_sets(heldout: DataFrame, boards: Sequence[str] = ()) -> DataFrame:
+    """Each user's distinct held-out films as `truth`, for each value of the columns `boards`."""
     truth = F.collect_set("item_id").alias("truth")
     return heldout.where(present(*PAIR)).groupBy(*boards, "user_id").agg(truth)
 
 
+def _of_one_user(hits: Column, first_hit: Column, n_truth: Column, k: int) -> dict[str, Column]:
+    return {
+        "recall": recall_at_k(hits, n_truth, k),
+        "capped_recall": recall_at_k(hits, n_truth, k, capped=True),
+        "precision": precision_at_k(hits, k),
+        "mrr": mrr_at_k(first_hit),
+    }
+
+
 def _metric_sums(lists: DataFrame, truth: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
     """Each metric summed over the users who have a hit."""
     targets = truth.select(
@@ -44,13 +54,18 @@ def _metric_sums(lists: DataFrame, truth: DataFrame, k: int, by: Sequence[str])
         .groupBy(*by, "user_id", "n_truth")
         .agg(F.count("*").alias("hits"), F.min("rank").alias("first_hit"))
     )
-    hits, n_truth = F.col("hits"), F.col("n_truth")
-    return users.groupBy(*by).agg(
-        F.sum(recall_at_k(hits, n_truth, k)).alias("recall"),
-        F.sum(recall_at_k(hits, n_truth, k, capped=True)).alias("capped_recall"),
-        F.sum(precision_at_k(hits, k)).alias("precision"),
-        F.sum(mrr_at_k(F.col("first_hit"))).alias("mrr"),
-    )
+    metrics = _of_one_user(F.col("hits"), F.col("first_hit"), F.col("n_truth"), k)
+    return users.groupBy(*by).agg(*(F.sum(value).alias(name) for name, value in metrics.items()))
+
+
+def user_metrics(lists: DataFrame, truth: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Each user of `truth_sets` with their first `k` `item_ids`, and their own `METRICS`."""
+    in_order = sorted_structs("rank", "item_id")["item_id"].alias("item_ids")
+    listed = lists.where(F.col("rank") <= k).groupBy("user_id").agg(in_order)
+    users = truth.join(listed, "user_id", "left").withColumn("item_ids", or_empty("item_ids"))
+    found = F.array_intersect("item_ids", "truth")
+    first_hit = F.array_position("item_ids", F.get(found, 0))
+    return users.withColumns(_of_one_user(F.size(found), first_hit, F.size("truth"), k))
 
 
 def _means() -> list[Column]:
@@ -59,7 +74,7 @@ def _means() -> list[Column]:
 
 def evaluate(recommendations: DataFrame, heldout: DataFrame, k: int = TOP_K) -> DataFrame:
     """One row for one model: `n_users` and each of `METRICS`, null if no user has truth."""
-    truth = _truth_sets(heldout, [])
+    truth = truth_sets(heldout)
     sums = _metric_sums(recommendations, truth, k, [])
     return sums.withColumn("n_users", truth.agg(F.count("*")).scalar()).select("n_users", *_means())
 
@@ -69,7 +84,7 @@ def evaluate_models(
 ) -> DataFrame:
     """`evaluate` for every model_name in `models` on every board of `heldout`, in one pass."""
     by = ["model_name", "board"]
-    truth = _truth_sets(heldout, ["board"])
+    truth = truth_sets(heldout, ["board"])
     boards = truth.groupBy("board").agg(F.count("*").alias("n_users"))
     return (
         boards.select(each_value(models, "model_name"), "*")

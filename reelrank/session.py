@@ -134,15 +134,42 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return hint_if_small(materialize(rows), max_rows)
 
 
+def _partitions(spark: SparkSession) -> int:
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread_users(users: DataFrame) -> DataFrame:
     """Deal one-row-per-user input over all cores, for work that is far larger than that input.
 
     Dealing by id rather than in turn sends a row to the same place if its task has to run again,
     and lets Spark skip the shuffle when the rows have just been grouped by user.
     """
-    spark = users.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return users.repartition(max(partitions, spark.sparkContext.defaultParallelism), "user_id")
+    return users.repartition(_partitions(users.sparkSession), "user_id")
+
+
+def _in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    spark, name = rows.sparkSession, f"reelrank_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=work_folder(spark, "buckets"))
+    stored = spark.table(name)
+    # The plan remembers the buckets, and the files of an external table outlive its name.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def bucketed(rows: DataFrame, key: str, groups: int) -> DataFrame:
+    """Store `rows` in the shared folder, so that no join or grouping by `key` moves them again.
+
+    The `groups` are large, and get spare buckets so that few of them have to share one.
+    """
+    return _in_buckets(rows, key, 2 * groups - 1)
+
+
+def bucketed_by_user(rows: DataFrame) -> DataFrame:
+    """As `bucketed`, by user_id and over all cores."""
+    return _in_buckets(rows, "user_id", _partitions(rows.sparkSession))
 
 
 def run_side_by_side(
@@ -152,3 +179,9 @@ def run_side_by_side(
     with ThreadPoolExecutor(len(names)) as pool:
         started = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
         return {name: future.result() for name, future in started.items()}
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run different `jobs` side by side, and return their results in order."""
+    named = {str(place): job for place, job in enumerate(jobs)}
+    return list(run_side_by_side(spark, lambda name: named[name](), named).values())

@@ -29,10 +29,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def full_url(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
 def url_depth(spark: SparkSession, folder: str) -> int:
     """How many slash-separated components the full URL of `folder` has."""
-    file_system, location = _resolve(spark, folder)
-    return len(file_system.makeQualified(location).toString().rstrip("/").split("/"))
+    return len(full_url(spark, folder).split("/"))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -1,11 +1,23 @@
 """Saved models and reports: Parquet tables that appear whole or not at all."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelrank.session import run_side_by_side
-from reelrank.sources.files import last_complete, list_names, publishing
+from reelrank.sources.files import (
+    exists,
+    last_complete,
+    list_names,
+    publishing,
+    read_text,
+    write_text,
+)
 from reelrank.sources.tables import LazyTables, Tables
 
+_CONFIG_FILE = "_config.json"
+
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Publish `rows` at `path`, in place of any earlier table, and return the stored copy."""
@@ -14,21 +26,44 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_observed(rows: DataFrame, path: str, *aggregates: Column) -> list:
+    """Write `rows`, and return the values of `aggregates` over them without reading them again."""
+    seen, names = Observation(), [f"value_{place}" for place in range(len(aggregates))]
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
+    rows.observe(seen, *named).write.parquet(path)
+    return [seen.get.get(name) for name in names]
+
+
 def write_tables(tables: Tables, folder: str) -> None:
     """Write the named tables into `folder`, all at once."""
     spark = next(iter(tables.values())).sparkSession
     run_side_by_side(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
 
 
-def save_model(tables: Tables, folder: str) -> None:
-    """Publish the named tables of a model together."""
-    with publishing(next(iter(tables.values())).sparkSession, folder) as staging:
+def save_model(tables: Tables, folder: str, config: Mapping[str, object] | None = None) -> None:
+    """Publish the named tables of a model together, with the `config` that says what it is."""
+    spark = next(iter(tables.values())).sparkSession
+    with publishing(spark, folder) as staging:
         write_tables(tables, staging)
+        if config:
+            write_text(spark, f"{staging}/{_CONFIG_FILE}", json.dumps(config))
+
+
+def _last_saved(spark: SparkSession, path: str) -> str:
+    if not (saved := last_complete(spark, path)):
+        raise FileNotFoundError(f"nothing complete is saved in {path}")
+    return saved
 
 
 def load_model(spark: SparkSession, folder: str) -> Tables:
     """The tables of the last `save_model` that finished. It is an error if none did."""
-    if not (saved := last_complete(spark, folder)):
-        raise FileNotFoundError(f"no complete model in {folder}")
+    saved = _last_saved(spark, folder)
     names = [name for name in list_names(spark, saved) if not name.startswith("_")]
     return LazyTables(names, lambda name: spark.read.parquet(f"{saved}/{name}"))
+
+
+def load_config(spark: SparkSession, folder: str) -> dict:
+    """The configuration of that same model. It is an error if it was saved without one."""
+    if not exists(spark, path := f"{_last_saved(spark, folder)}/{_CONFIG_FILE}"):
+        raise FileNotFoundError(f"the model in {folder} has no configuration")
+    return json.loads(read_text(spark, path))
