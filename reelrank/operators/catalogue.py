@@ -1,14 +1,19 @@
 """Cleaning and joining the film tables. A film is in the catalogue if it has a title."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import or_empty
 from reelrank.functions.text import parse_person_id, year_in_title
 from reelrank.operators.labels import collect_labels, genre_lists, label_flags, label_vocabulary
+from reelrank.operators.skew import salted_join
+from reelrank.session import materialize
 from reelrank.sources.tables import Tables
 
 CREDIT_TABLES = {"director": "film_directors", "writer": "film_writers"}
+FEATURE_LISTS = ("genres", "director_ids", "writer_ids")
 
 # Placeholders for a missing person: the usual one, and one for models without negative ids.
 MISSING_PERSON = -999
@@ -32,7 +37,7 @@ def rejected_credits(tables: Tables) -> DataFrame:
 
 
 def attach(films: DataFrame, *attributes: DataFrame) -> DataFrame:
-    """Left-join film attributes. Tables with one row per film keep the number of rows."""
+    """Left-join film attributes to films. Tables with one row per film keep the number of rows."""
     for table in attributes:
         films = films.join(table, "item_id", "left")
     return films
@@ -90,15 +95,32 @@ def fill_missing_people(tables: Tables) -> DataFrame:
     )
 
 
-def with_film_features(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add each row's film's release_year and its sorted genres, director_ids and writer_ids."""
+def _with_empty_lists(joined: DataFrame, columns: list[str]) -> DataFrame:
+    lists = [or_empty(name).alias(name) for name in FEATURE_LISTS]
+    return joined.select(*columns, "release_year", *lists)
+
+
+def with_film_features(films: DataFrame, tables: Tables) -> DataFrame:
+    """Add each film's release_year and its sorted genres, director_ids and writer_ids."""
     people = [
         collect_labels(person_credits(tables, role), "item_id", f"{role}_id", f"{role}_ids")
         for role in CREDIT_TABLES
     ]
-    joined = attach(rows, tables["film_years"], genre_lists(tables["film_genres"]), *people)
-    lists = [or_empty(name).alias(name) for name in ("genres", "director_ids", "writer_ids")]
-    return joined.select(*rows.columns, "release_year", *lists)
+    joined = attach(films, tables["film_years"], genre_lists(tables["film_genres"]), *people)
+    return _with_empty_lists(joined, films.columns)
+
+
+def film_features(tables: Tables) -> DataFrame:
+    """`with_film_features` for every film that has any, with or without a title."""
+    names = ("film_years", "film_genres", *CREDIT_TABLES.values())
+    films = reduce(DataFrame.union, (tables[name].select("item_id") for name in names))
+    return with_film_features(films.distinct(), tables)
+
+
+def lookup_film_features(rows: DataFrame, tables: Tables) -> DataFrame:
+    """`with_film_features` for rows among which one film may dominate."""
+    joined = salted_join(rows, materialize(film_features(tables)), "item_id", how="left")
+    return _with_empty_lists(joined, rows.columns)
 
 
 def film_profiles(tables: Tables) -> DataFrame:

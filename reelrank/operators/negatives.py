@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import floor_div, random_below
-from reelrank.operators.catalogue import with_film_features
+from reelrank.operators.catalogue import lookup_film_features
 from reelrank.operators.interactions import basket_pairs, user_baskets
 from reelrank.operators.numbering import with_offset
 from reelrank.operators.skew import salted_join
-from reelrank.session import hint_if_small, materialize, spread_users
+from reelrank.session import materialize, spread_users
 from reelrank.sources.tables import Tables
 
 # Ways to draw negatives, and a film's mass under each as an aggregate over its viewers.
 SAMPLINGS = {"uniform": "1", "popularity": "count(*)"}
 
 
+def film_masses(baskets: DataFrame, sampling: str) -> DataFrame:
+    """Each seen film's `mass`, to which its chance of being drawn is in proportion."""
+    return basket_pairs(baskets).groupBy("item_id").agg(F.expr(SAMPLINGS[sampling]).alias("mass"))
+
+
 def _draw_points(seen: DataFrame, line_length: int, draws: int, seed: int) -> DataFrame:
     """For each seen film, `draws` points on the user's unseen films, and its own as draw 0."""
     in_line = Window.partitionBy("user_id").orderBy("offset")
@@ -51,8 +56,7 @@ def _draw_points(seen: DataFrame, line_length: int, draws: int, seed: int) -> Da
 def _draw_films(log: DataFrame, sampling: str, draws: int, seed: int) -> DataFrame:
     """user_id, positive_id, draw_no and the drawn item_id; draw 0 is the positive itself."""
     baskets = materialize(user_baskets(log))
-    masses = basket_pairs(baskets).groupBy("item_id").agg(F.expr(SAMPLINGS[sampling]).alias("mass"))
-    line = materialize(with_offset(masses, ["item_id"], F.col("mass")))
+    line = materialize(with_offset(film_masses(baskets, sampling), ["item_id"], F.col("mass")))
     n_films, line_length = line.agg(F.count("*"), F.zeroifnull(F.sum("mass"))).first()
     seen = salted_join(basket_pairs(spread_users(baskets)), line, "item_id")
     points = _draw_points(seen, line_length, draws, seed)
@@ -61,9 +65,9 @@ def _draw_films(log: DataFrame, sampling: str, draws: int, seed: int) -> DataFra
     width = max(1, line_length // max(1, n_films))
     first, last = F.col("offset"), F.col("offset") + F.col("mass") - 1
     cells = F.explode(F.sequence(floor_div(first, width), floor_div(last, width)))
+    in_cells = points.withColumn("cell", floor_div(F.col("point"), width))
     return (
-        points.withColumn("cell", floor_div(F.col("point"), width))
-        .join(hint_if_small(line.withColumn("cell", cells)), "cell")
+        salted_join(in_cells, line.withColumn("cell", cells), "cell")
         .where(F.col("point").between(first, last))
         .select("user_id", "positive_id", "draw_no", "item_id")
     )
@@ -96,4 +100,4 @@ def labelled_feature_rows(
     log: DataFrame, tables: Tables, negatives: int = 1, seed: int = 42, sampling: str = "uniform"
 ) -> DataFrame:
     """`labelled_rows` with each film's features."""
-    return with_film_features(labelled_rows(log, negatives, seed, sampling), tables)
+    return lookup_film_features(labelled_rows(log, negatives, seed, sampling), tables)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.operators.skew import salted_join
 from reelrank.session import materialize
 
 # Models pad sequences with this index, so no id is ever given it. The raw id 0 is ordinary.
@@ -54,5 +55,5 @@ def decode_ids(rows: DataFrame, dictionaries: Mapping[str, DataFrame]) -> DataFr
     """Add the original id for each index column that `dictionaries` has a dictionary for."""
     rows = drop_padding(rows, *dictionaries)
     for index, dictionary in dictionaries.items():
-        rows = rows.join(dictionary, index)
+        rows = salted_join(rows, dictionary, index)
     return rows

@@ -25,6 +25,7 @@ RECENT_FLAG = "recent_release"
 
 # The two spans of Unix seconds, each without its end, in which a film is recent by the calendar.
 RECENT_SPANS = (("recent_from", "recent_until"), ("again_from", "again_until"))
+SPAN_EDGES = [name for span in RECENT_SPANS for name in span]
 
 
 def lookup_item_attributes(log: DataFrame, films: DataFrame) -> DataFrame:
@@ -88,14 +89,8 @@ def recent_release(log: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     )
 
 
-def recent_spans(
-    log: DataFrame, years: DataFrame, days: int = RECENT_DAYS, year_gap: int = 1
-) -> DataFrame:
-    """When each film of `years` is a recent release, as item_id and `RECENT_SPANS`.
-
-    In the release year, whatever year that is, it is until `days` after the anchor. `year_gap`
-    years later it is until `days` after the release year's last day.
-    """
+def _anchored_spans(log: DataFrame, years: DataFrame, days: int, year_gap: int) -> DataFrame:
+    """item_id, anchor_ts and `SPAN_EDGES` of every film in `log` or in `years`."""
     # Each task keeps a film's two earliest times only, so one pass finds both.
     turn = F.dense_rank().over(Window.partitionBy("item_id").orderBy("ts"))
     timed = log.select("item_id", "ts").where(present("item_id", "ts"))
@@ -112,8 +107,45 @@ def recent_spans(
         new_year(year + year_gap),
         F.least(new_year(year + 1) - DAY + reach, new_year(year + year_gap + 1)),
     ]
-    names = [name for span in RECENT_SPANS for name in span]
-    return attach(years, times).select("item_id", *edges).toDF("item_id", *names)
+    films = years.join(times, "item_id", "full")
+    return films.select("item_id", anchor, *edges).toDF("item_id", "anchor_ts", *SPAN_EDGES)
+
+
+def recent_spans(
+    log: DataFrame, years: DataFrame, days: int = RECENT_DAYS, year_gap: int = 1
+) -> DataFrame:
+    """When each film is a recent release, as item_id and `RECENT_SPANS`; never, without a year.
+
+    In the release year, whatever year that is, it is until `days` after the anchor. `year_gap`
+    years later it is until `days` after the release year's last day.
+    """
+    return _anchored_spans(log, years, days, year_gap).drop("anchor_ts")
+
+
+class KnownReleases:
+    """What some `known` views tell about each film's release, as of any point in time.
+
+    An as-of join of rows to those views would sort each film's views. But the only view that the
+    features depend on is the anchor, and before its time there is no anchor at all. So a film's
+    whole history is one row, which is joined by film and compared with each row's time.
+    """
+
+    def __init__(self, known: DataFrame, years: DataFrame, days: int = RECENT_DAYS):
+        dated = years.select("item_id", plausible_year(F.col("release_year")).alias("release_year"))
+        start = F.when(F.isnotnull("recent_from"), F.greatest("recent_from", "anchor_ts"))
+        films = _anchored_spans(known, dated, days, year_gap=1)
+        self._films = materialize(films.withColumn("recent_from", start))
+
+    def spans(self) -> DataFrame:
+        """`recent_spans` that begin no earlier than their anchor, for plausible years only."""
+        return self._films.drop("anchor_ts")
+
+    def as_of(self, rows: DataFrame) -> DataFrame:
+        """Add `anchor_ts` and the recent flag, each from the known views up to the row's `ts`."""
+        ts, anchor = F.col("ts"), F.col("anchor_ts")
+        joined = salted_join(rows, self._films, "item_id", how="left")
+        features = {"anchor_ts": F.when(anchor <= ts, anchor), RECENT_FLAG: is_recent(ts)}
+        return joined.withColumns(features).drop(*SPAN_EDGES)
 
 
 def is_recent(ts: Column) -> Column:
@@ -139,7 +171,7 @@ def time_features(log: DataFrame, years: DataFrame) -> DataFrame:
         year_start(year).alias("year_start"),
         year_end(year).alias("year_end"),
     )
-    return attach(log, dates).select(
+    return salted_join(log, dates, "item_id", how="left").select(
         *VIEW,
         epoch_to_timestamp(ts).alias("rated_at"),
         "release_year",

@@ -18,7 +18,7 @@ def salted_join(
     hot_rows: int = HOT_ROWS,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Inner- or left-join `rows` to materialized `facts` that have one row per `key`.
+    """Inner- or left-join `rows` to materialized `facts` that have one row, or a few, per `key`.
 
     Small facts are broadcast. Otherwise only the hot keys are salted, with one copy of the fact per
     `hot_rows` rows. They are found by counting `rows`, unless `facts` has the counts as `size`.
