@@ -1,63 +1,108 @@
-"""Computing with vectors that live in a table, on users that are dealt into blocks.
+"""Computing with vectors that live in a table, on data that is stored in blocks.
 
-A vector belongs to a node (kind, id): a user, a film or a feature. In one exchange, a join sends
-every vector once to each block that needs it, a kernel works out the block's contribution to each
-of them, and Spark adds the contributions up by node. Even a film that everyone has seen thus moves
-once per block, and no vector passes through the machine that submits the job.
+A vector belongs to a node (kind, id): a user, a film or a feature. In one exchange, every vector is
+sent once to each block that needs it, a kernel works out the block's contribution to each of them,
+and the contributions are added up by node. Even a film that everyone has seen thus moves once per
+block, and no vector passes through the machine that submits the job.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from reelrank.functions.arrow import from_matrix, to_matrix
+from reelrank.functions.arrow import flat_values, from_matrix, to_matrix
 from reelrank.functions.numbers import random_below
 
-USER, FILM, CONTEXT, FEATURE = range(4)
+USER, FILM, CONTEXT, FEATURE, TALLY = range(5)
 NODE = ["kind", "id"]
+VECTORS = "kind int, id bigint, vector array<double>"
 
 # The examples or edges in one block: no more than fit in a task, and enough to be worth one.
-MAX_BLOCK_ENTRIES = 1_000_000
-MIN_BLOCK_ENTRIES = 100_000
+MAX_BLOCK_ENTRIES = 2_000_000
+MIN_BLOCK_ENTRIES = 250_000
 
 # Vectors are copied for this many pairs at a time, few enough to stay in the processor's cache.
 _PAIRS_AT_ONCE = 384
 
+# The ids of some nodes by their kind. Their vectors follow each other in this order.
+Nodes = Mapping[int, np.ndarray]
 
-def node(kind: int, identifier: Column | str) -> Column:
-    return F.struct(F.lit(kind), identifier).cast("struct<kind: int, id: bigint>")
+# From some nodes' kinds and their matrices by column name, to the matrices to return instead.
+Finish = Callable[[np.ndarray, dict[str, np.ndarray]], dict[str, np.ndarray]]
 
 
-def nodes_of(kind: int, identifiers: Column | str) -> Column:
-    return F.transform(F.array_distinct(identifiers), lambda identifier: node(kind, identifier))
+def block_count(spark: SparkSession, entries: float) -> int:
+    """How many blocks to cut so many entries into, which changes the work but not its result."""
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, ceil(entries / MIN_BLOCK_ENTRIES))
+    return max(1, ceil(entries / MAX_BLOCK_ENTRIES), to_fill_cores)
 
 
-def sum_vectors(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """The sum of `vector`, of `width` numbers, for each value of `keys`."""
-    sums = ", ".join(f"sum(vector[{place}])" for place in range(width))
-    return rows.groupBy(*keys).agg(F.expr(f"array({sums})").alias("vector"))
+def block_of(identifier: str, count: int) -> Column:
+    return random_below(count, 0, identifier).cast("int")
 
 
-def deal_users(users: DataFrame, entries: str) -> tuple[DataFrame, int]:
-    """Add a `block` to stored rows of one user each, by the length of their lists `entries`.
+def sum_by_node(
+    rows: DataFrame,
+    width: int,
+    finish: Finish = lambda _, sums: sums,
+    schema: StructType | None = None,
+) -> DataFrame:
+    """Add up every other column, of `width` doubles or null, for each node, and `finish` the sums.
 
-    Also returns the number of blocks, which decides how the work is cut but not its result.
+    The rows stream past in the order of their nodes, so a node may have any number of them.
     """
-    total = users.agg(F.sum(F.size(entries))).first()[0] or 1
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    count = max(ceil(total / MAX_BLOCK_ENTRIES), min(cores, ceil(total / MIN_BLOCK_ENTRIES)))
-    return users.withColumn("block", random_below(count, 0, "user_id").cast("int")), count
+    names = rows.drop(*NODE).columns
+
+    def as_rows(nodes: pa.RecordBatch, matrices: dict[str, np.ndarray]) -> pa.RecordBatch:
+        lists = map(from_matrix, matrices.values())
+        return pa.record_batch([*nodes.columns, *lists], [*NODE, *matrices])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished, finished = [], []
+        for batch in batches:
+            batch = pa.concat_batches([*(row.cast(batch.schema) for row in unfinished), batch])
+            kinds, ids = (batch[key].to_numpy() for key in NODE)
+            opens = np.append(True, (kinds[1:] != kinds[:-1]) | (ids[1:] != ids[:-1]))
+            nodes, targets, sums = batch.select(NODE).filter(opens), opens.cumsum() - 1, {}
+            for name in names:
+                values = flat_values(batch[name]).reshape(-1, width)
+                given = targets[batch[name].is_valid().to_numpy(zero_copy_only=False)]
+                firsts = np.flatnonzero(np.diff(given, prepend=-1))
+                sums[name] = np.zeros((len(nodes), width))
+                sums[name][given[firsts]] = np.add.reduceat(values, firsts)
+            # The last node may go on in the next batch, and then its result is taken back.
+            unfinished = [as_rows(nodes, sums)[-1:]]
+            result = as_rows(nodes, finish(kinds[opens], sums))
+            finished = [result[-1:]]
+            yield result[:-1]
+        yield from finished
+
+    in_order = rows.select(*NODE, *names).repartition(*NODE).sortWithinPartitions(NODE)
+    return in_order.mapInArrow(add_up, (schema or in_order.schema).toNullable())
 
 
 def places(nodes: pa.Table, kind: int, ids: np.ndarray) -> np.ndarray:
-    """Inside a task: the row of `nodes` that has each of these ids of one kind."""
+    """Inside a task: the row of `nodes` that has each of these ids of one kind, or -1."""
     rows = np.flatnonzero(nodes["kind"].to_numpy() == kind)
-    return rows[pd.Index(nodes["id"].to_numpy()[rows]).get_indexer(ids)]
+    return np.append(rows, -1)[pd.Index(nodes["id"].to_numpy()[rows]).get_indexer(ids)]
+
+
+def node_table(nodes: Nodes) -> pa.Table:
+    kinds = np.repeat(np.fromiter(nodes, np.int32), [len(ids) for ids in nodes.values()])
+    return pa.table({"kind": kinds, "id": np.concatenate(list(nodes.values()))})
+
+
+def vectors_of(nodes: Nodes, sent: pa.Table) -> np.ndarray:
+    """The vector of each of `nodes` among the non-empty rows `sent`; zeros if it is not there."""
+    rows = np.concatenate([places(sent, kind, ids) for kind, ids in nodes.items()])
+    vectors = to_matrix(sent["vector"])[rows]
+    vectors[rows < 0] = 0
+    return vectors
 
 
 def _steps(count: int) -> list[slice]:
@@ -98,30 +143,3 @@ def spread_both_ways(
     """The weighted sum of each row's partners: the gradient of weighted `pair_products`."""
     sources, targets = np.r_[left, right], np.r_[right, left]
     return spread(vectors, sources, targets, np.tile(weights, 2), len(vectors))
-
-
-# From a block's rows, its nodes and their vectors, to a new vector for each of those nodes.
-Kernel = Callable[[pa.Table, pa.Table, np.ndarray], np.ndarray]
-
-
-class Blocks:
-    """Stored `rows` in `count` blocks, and the stored `routes` (block, kind, id) that they need."""
-
-    def __init__(self, rows: DataFrame, routes: DataFrame, count: int):
-        self.rows, self.routes, self.count = rows, routes, count
-
-    def nodes(self) -> DataFrame:
-        return self.routes.select(NODE).distinct()
-
-    def contributions(self, vectors: DataFrame, kernel: Kernel) -> DataFrame:
-        """What `kernel` makes of (kind, id, vector) rows in every block, still to be summed."""
-
-        def run(rows: pa.Table, nodes: pa.Table) -> pa.Table:
-            result = kernel(rows, nodes, to_matrix(nodes["vector"]))
-            return nodes.select(NODE).append_column("vector", from_matrix(result))
-
-        sent = self.routes.join(vectors.select(*NODE, "vector"), NODE)
-        rows, nodes = (
-            side.repartitionById(self.count, "block").groupBy("block") for side in (self.rows, sent)
-        )
-        return rows.cogroup(nodes).applyInArrow(run, "kind int, id bigint, vector array<double>")

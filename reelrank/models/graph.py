@@ -1,63 +1,97 @@
 """Smoothing user and film vectors over the graph of who has seen what.
 
 A node's next layer sums its neighbours' vectors, each divided by the root of the two degrees
-(He et al., "LightGCN", 2020). Edges stay packed in their user's row, and a layer is one exchange
-with the blocks of users.
+(He et al., "LightGCN", 2020). The edges are cut both ways, into tiles of one block of users by one
+slice of the films, and stored once as a bucketed table. A layer then moves vectors only: a user's
+along a row of tiles and a film's down a column. A task holds the vectors of one tile.
 """
 
-import numpy as np
+from math import ceil
+
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrow import flat_values, row_of_values
+from reelrank.functions.arrow import flat_values, from_matrix, row_of_values
 from reelrank.models.blocks import (
     FILM,
     NODE,
     USER,
-    Blocks,
-    deal_users,
-    node,
-    nodes_of,
-    places,
+    VECTORS,
+    block_count,
+    block_of,
+    node_table,
     spread_both_ways,
-    sum_vectors,
+    sum_by_node,
+    vectors_of,
 )
+from reelrank.models.cooccurrence import film_audiences
 from reelrank.operators.interactions import user_baskets
 from reelrank.operators.skew import salted_join
-from reelrank.session import materialize
+from reelrank.session import bucketed, materialize
+
+# The users, and the films, whose vectors one tile holds: 25 MB each at 64 numbers.
+TILE_SIDE = 50_000
 
 
-def _next_layer(baskets: pa.Table, nodes: pa.Table, vectors: np.ndarray) -> np.ndarray:
-    users = places(nodes, USER, baskets["user_id"].to_numpy())[row_of_values(baskets["item_ids"])]
-    films = places(nodes, FILM, flat_values(baskets["item_ids"]))
-    scale = 1 / np.sqrt(nodes["degree"].to_numpy())
-    return spread_both_ways(vectors, users, films, scale[users] * scale[films])
+def _next_layer(edges: pa.Table, sent: pa.Table) -> pa.Table:
+    if not len(edges) or not len(sent):
+        return pa.table({})
+    films, film_ids = pd.factorize(flat_values(edges["item_ids"]))
+    nodes = {USER: edges["user_id"].to_numpy(), FILM: film_ids}
+    ends = row_of_values(edges["item_ids"]), len(edges) + films
+    sums = spread_both_ways(vectors_of(nodes, sent), *ends, flat_values(edges["weights"]))
+    return node_table(nodes).append_column("vector", from_matrix(sums))
 
 
 class ViewingGraph:
-    """The users and films of a log, with the `degrees` (kind, id, degree) of those nodes."""
+    """Stored baskets as `blocks` by `slices` tiles of `edges`, and their nodes' `degrees`."""
+
+    def __init__(self, baskets: DataFrame):
+        audiences, degree = materialize(film_audiences(baskets)), F.size("item_ids").cast("bigint")
+        films = audiences.select(F.lit(FILM), "item_id", "n_users").toDF(*NODE, "degree")
+        self.degrees = films.union(baskets.select(F.lit(USER), "user_id", degree))
+        counts = (F.count_if(F.col("kind") == kind) for kind in (USER, FILM))
+        n_users, n_films, n_ends = self.degrees.agg(*counts, F.zeroifnull(F.sum("degree"))).first()
+        self.slices = max(1, ceil(n_films / TILE_SIDE))
+        tiles = block_count(baskets.sparkSession, n_ends)
+        self.blocks = max(ceil(tiles / self.slices), ceil(n_users / TILE_SIDE))
+
+        pairs = baskets.select("user_id", degree.alias("n"), F.explode("item_ids").alias("item_id"))
+        tile = block_of("user_id", self.blocks) * self.slices + block_of("item_id", self.slices)
+        edge = F.struct("item_id", (1 / F.sqrt(F.col("n") * F.col("n_users"))).alias("weight"))
+        rows = (
+            salted_join(pairs, audiences, "item_id", "n_users")
+            .groupBy(tile.alias("tile"), "user_id")
+            .agg(F.collect_list(edge).alias("edges"))
+            .selectExpr("tile", "user_id", "edges.item_id AS item_ids", "edges.weight AS weights")
+        )
+        self.edges = bucketed(rows, "tile", self.blocks * self.slices)
 
-    def __init__(self, log: DataFrame):
-        baskets, count = deal_users(materialize(user_baskets(log)), "item_ids")
-        users = baskets.select("block", F.lit(USER), "user_id", F.size("item_ids"))
-        films = baskets.select("block", F.inline(nodes_of(FILM, "item_ids")))
-        edges = films.groupBy("block", *NODE).count().union(users)
-        self.degrees = edges.groupBy(NODE).agg(F.sum("count").alias("degree"))
-        routes = materialize(edges.drop("count").join(self.degrees, NODE))
-        self._blocks = Blocks(baskets, routes, count)
+    def _received(self, vectors: DataFrame) -> DataFrame:
+        """What each tile adds to the next layer of its nodes."""
+        start, last = block_of("id", self.blocks) * self.slices, self.blocks * self.slices - 1
+        row = F.sequence(start, start + self.slices - 1)
+        column = F.sequence(block_of("id", self.slices), F.lit(last), F.lit(self.slices))
+        tiles = F.explode(F.when(F.col("kind") == USER, row).otherwise(column))
+        sent = vectors.withColumn("tile", tiles).groupBy("tile")
+        return self.edges.groupBy("tile").cogroup(sent).applyInArrow(_next_layer, VECTORS)
+
+    def shares(self, vectors: DataFrame, size: int, depth: int) -> DataFrame:
+        """Rows that add up, by node, to `smooth`."""
+        share = F.transform("vector", lambda value: value.cast("double") / (depth + 1))
+        parts = first = vectors.select(*NODE, share.alias("vector"))
+        for layer in range(depth):
+            parts = first.union(self._received(sum_by_node(parts, size) if layer else first))
+        return parts
 
     def smooth(self, vectors: DataFrame, size: int, depth: int) -> DataFrame:
-        """The mean of layers 0 to `depth` for stored (kind, id, vector) rows that cover the graph.
+        """The mean of layers 0 to `depth` for stored (kind, id, vector) rows; a missing one is 0.
 
         The map is linear and symmetric, so it also carries a gradient back to layer 0.
         """
-        share = F.transform("vector", lambda value: value.cast("double") / (depth + 1))
-        total = first = vectors.select(*NODE, share.alias("vector"))
-        for _ in range(depth):
-            received = self._blocks.contributions(total, _next_layer)
-            total = sum_vectors(first.union(received), NODE, size)
-        return total
+        return sum_by_node(self.shares(vectors, size, depth), size)
 
 
 def lightgcn_propagate(
@@ -69,10 +103,10 @@ def lightgcn_propagate(
     """
     for vectors, key in ((film_vectors, "item_id"), (user_vectors, "user_id")):
         log = salted_join(log, vectors.select(key), key)
-    graph = ViewingGraph(log)
-    users = user_vectors.select(node(USER, "user_id").alias("node"), "embedding")
-    both = users.union(film_vectors.select(node(FILM, "item_id"), "embedding"))
-    smoothed = graph.smooth(both.select("node.*", F.col("embedding").alias("vector")), size, depth)
+    graph = ViewingGraph(materialize(user_baskets(log)))
+    users = user_vectors.select(F.lit(USER), "user_id", "embedding").toDF(*NODE, "vector")
+    both = users.union(film_vectors.select(F.lit(FILM), "item_id", "embedding"))
+    smoothed = graph.smooth(both, size, depth)
     return smoothed.join(graph.degrees, NODE, "left").select(
         F.when(F.col("kind") == USER, "user").otherwise("film").alias("node_type"),
         F.col("id").alias("node_id"),

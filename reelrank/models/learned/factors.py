@@ -7,75 +7,71 @@ Every seen film is paired with uniformly drawn unseen ones, and the loss of a pa
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrow import flat_values, row_of_values
 from reelrank.models.blocks import (
     FILM,
     NODE,
+    TALLY,
     USER,
-    Blocks,
-    deal_users,
-    node,
-    nodes_of,
     pair_products,
-    places,
     spread_both_ways,
-    sum_vectors,
+    sum_by_node,
 )
 from reelrank.models.graph import ViewingGraph
 from reelrank.models.interface import FitInputs
-from reelrank.models.learned.trainer import Learned, Objective
-from reelrank.operators.negatives import labelled_rows
+from reelrank.models.learned.examples import Batch, Examples, ExampleTable, Stratum
+from reelrank.models.learned.model import Learned
+from reelrank.models.learned.trainer import Objective
+from reelrank.operators.negatives import film_masses
 from reelrank.session import materialize
 from reelrank.sources.tables import Tables
 
 
-def _ranking_gradient(examples: pa.Table, nodes: pa.Table, vectors: np.ndarray) -> np.ndarray:
-    """A user's `item_ids` list each seen film, with label 1, and then its negatives."""
-    users = places(nodes, USER, examples["user_id"].to_numpy())[row_of_values(examples["labels"])]
-    films = places(nodes, FILM, flat_values(examples["item_ids"]))
-    seen = flat_values(examples["labels"]) == 1
+def _ranking_batch(_: pa.Table, examples: Examples) -> Batch:
+    (users, user_ids), (films, film_ids) = map(pd.factorize, (examples.user_ids, examples.item_ids))
+    films, seen = films + len(user_ids), examples.positive
     positive = np.flatnonzero(seen)[seen.cumsum() - 1]
-    scores = pair_products(vectors, users, films)
-    slopes = np.where(seen, 0, 0.5 + 0.5 * np.tanh((scores - scores[positive]) / 2))
-    slopes -= np.bincount(positive, slopes, len(slopes))
-    return spread_both_ways(vectors, users, films, slopes)
+
+    def loss(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scores = pair_products(vectors, users, films)
+        excess = scores - scores[positive]
+        slopes = np.where(seen, 0, 0.5 + 0.5 * np.tanh(excess / 2))
+        slopes -= np.bincount(positive, slopes, len(slopes))
+        return np.logaddexp(0, excess[~seen]), spread_both_ways(vectors, users, films, slopes)
+
+    return Batch({USER: user_ids, FILM: film_ids}, loss)
 
 
 class _RankingLoss(Objective):
-    def __init__(self, model: "PairwiseFactors", train: DataFrame):
+    def __init__(self, model: "PairwiseFactors", baskets: DataFrame):
         self.width, self._layers = model.size, model.layers
-        self._graph = ViewingGraph(train) if model.layers else None
-        drawn = F.collect_list(F.struct("positive_id", "label", "item_id"))
-        examples = (
-            labelled_rows(train, model.negatives, model.seed)
-            .groupBy("user_id")
-            .agg(F.sort_array(drawn, asc=False).alias("drawn"))
-            .selectExpr("user_id", "drawn.item_id AS item_ids", "drawn.label AS labels")
-        )
-        users, count = deal_users(materialize(examples), "labels")
-        needed = F.array_append(nodes_of(FILM, "item_ids"), node(USER, "user_id"))
-        routes = users.select("block", F.inline(needed)).distinct()
-        self.blocks = Blocks(users, materialize(routes), count)
-
-    def _smoothed(self, vectors: DataFrame) -> DataFrame:
+        self._graph = ViewingGraph(baskets) if model.layers else None
+        users = baskets.select("user_id", F.sort_array("item_ids")).toDF("id", "item_ids")
+        films = materialize(film_masses(baskets, "uniform").toDF("id", "mass"))
+        nodes = users.select(F.lit(USER), "id").union(films.select(F.lit(FILM), "id")).toDF(*NODE)
+        self.table = ExampleTable(users, films, nodes, model.examples_per_pair())
+
+    def forward(self, vectors: DataFrame) -> DataFrame:
         if self._graph is None:
             return vectors
         return materialize(self._graph.smooth(vectors, self.width, self._layers))
 
-    def gradient(self, vectors: DataFrame) -> DataFrame:
-        parts = self.blocks.contributions(self._smoothed(vectors), _ranking_gradient)
-        slopes = sum_vectors(parts, NODE, self.width)
-        return self._smoothed(materialize(slopes)) if self._graph else slopes
-
-    def embeddings(self, vectors: DataFrame) -> Tables:
-        final = self._smoothed(vectors)
+    def gradient(self, outputs: DataFrame, stratum: Stratum) -> DataFrame:
+        parts = self.table.gradient(outputs, stratum, _ranking_batch)
+        if self._graph is None:
+            return parts
+        sums, is_tally = materialize(sum_by_node(parts, self.width)), F.col("kind") == TALLY
+        carried_back = self._graph.shares(sums.where(~is_tally), self.width, self._layers)
+        return carried_back.union(sums.where(is_tally))
 
+    def embeddings(self, outputs: DataFrame) -> Tables:
         def of_kind(kind: int, key: str) -> DataFrame:
-            return final.where(F.col("kind") == kind).select("id", "vector").toDF(key, "embedding")
+            rows = outputs.where(F.col("kind") == kind)
+            return rows.select("id", "vector").toDF(key, "embedding")
 
         return {"users": of_kind(USER, "user_id"), "films": of_kind(FILM, "item_id")}
 
@@ -87,4 +83,15 @@ class PairwiseFactors(Learned):
     layers: int = 0
 
     def objective(self, inputs: FitInputs) -> Objective:
-        return _RankingLoss(self, inputs.train)
+        return _RankingLoss(self, inputs.baskets())
+
+
+@dataclass(frozen=True)
+class GraphFactors(PairwiseFactors):
+    """Two layers. A step crosses the whole graph however few its examples, so it takes them all."""
+
+    layers: int = 2
+    steps: int = 1
+    learning_rate: float = 0.25
+    l2: float = 1.0
+    initial_range: float = 0.1

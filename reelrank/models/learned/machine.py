@@ -11,168 +11,211 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrow import flat_values, row_of_values
+from reelrank.functions.arrays import sorted_structs
+from reelrank.functions.arrow import flat_values, from_matrix, row_of_values
+from reelrank.functions.numbers import dot
 from reelrank.models.blocks import (
     CONTEXT,
     FEATURE,
     FILM,
     NODE,
     USER,
-    Blocks,
-    deal_users,
-    node,
-    nodes_of,
     pair_products,
     places,
     spread,
     spread_both_ways,
-    sum_vectors,
 )
 from reelrank.models.interface import FitInputs
+from reelrank.models.learned.examples import Batch, Examples, ExampleTable, Stratum, Work
 from reelrank.models.learned.features import SIDE_VALUE, entries, entry, film_entries
-from reelrank.models.learned.trainer import Learned, Objective
+from reelrank.models.learned.model import Learned
+from reelrank.models.learned.trainer import Objective
 from reelrank.models.retrieval import Scorer, ScoringModel
 from reelrank.models.vectors import dot_product
 from reelrank.operators.catalogue import attach
-from reelrank.operators.interactions import VIEW
-from reelrank.operators.negatives import SAMPLINGS, labelled_rows
-from reelrank.operators.release import RECENT_FLAG, RECENT_SPANS, is_recent, lookup_item_attributes
-from reelrank.operators.skew import salted_join
+from reelrank.operators.interactions import VIEW, first_views
+from reelrank.operators.negatives import SAMPLINGS, film_masses
+from reelrank.operators.release import RECENT_FLAG, RECENT_SPANS, SPAN_EDGES, is_recent
 from reelrank.session import materialize
 from reelrank.sources.tables import Tables
 
-_SPAN_EDGES = [name for span in RECENT_SPANS for name in span]
+# Stands in for an unknown time: no span holds it, and one that starts there is empty.
+_NEVER = np.iinfo(np.int64).max
+
+_EMBEDDED = (
+    "kind int, id bigint, ts bigint, recent_from bigint, recent_until bigint, again_from bigint,"
+    " again_until bigint, embedding array<double>, recent_embedding array<double>"
+)
 
 
-def _logistic_gradient(
-    negatives: int, rows: pa.Table, nodes: pa.Table, vectors: np.ndarray
-) -> np.ndarray:
-    """A block has a row of examples for each user, and a row for each bag that those mention."""
-    bags, examples = rows.filter(pc.is_valid(rows["kind"])), rows.filter(pc.is_null(rows["kind"]))
-    bag, value = row_of_values(bags["features"]), flat_values(bags["values"])
-    feature = places(nodes, FEATURE, flat_values(bags["features"]))
-    weights, factors = vectors[:, 0], vectors[:, 1:].copy()
-    sums = spread(factors, feature, bag, value, len(bags))
-    alone = value * weights[feature] - value**2 * np.vecdot(factors, factors)[feature] / 2
-    within = np.bincount(bag, alone, len(bags)) + np.vecdot(sums, sums) / 2
+def _are_recent(films: pa.Table, rows: np.ndarray | slice, times: np.ndarray) -> np.ndarray:
+    """Whether those rows of `films` are recent releases at `times`."""
+    within = []
+    for start, end in RECENT_SPANS:
+        starts, ends = films[start].fill_null(_NEVER), films[end].fill_null(-_NEVER)
+        within.append((starts.to_numpy()[rows] <= times) & (times < ends.to_numpy()[rows]))
+    return np.logical_or(*within)
+
+
+class _Bags:
+    """A bag for each of some users, then one for each of some `rows` of a block."""
+
+    def __init__(self, user_ids: np.ndarray, block: pa.Table, rows: np.ndarray):
+        listed, own = block["features"].take(rows), np.arange(len(user_ids))
+        features, feature_ids = pd.factorize(flat_values(listed))
+        self.nodes, self.count = {USER: user_ids, FEATURE: feature_ids}, len(own) + len(rows)
+        self.bag = np.r_[own, len(own) + row_of_values(listed)]
+        self._feature = np.r_[own, len(own) + features]
+        self._value = np.r_[np.ones(len(own)), flat_values(block["values"].take(rows))]
+
+    def summed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each bag's sum of factors, and the score of its features among themselves."""
+        weights, factors, value = vectors[:, 0], vectors[:, 1:].copy(), self._value
+        sums = spread(factors, self._feature, self.bag, value, self.count)
+        squares = np.vecdot(factors, factors)[self._feature]
+        alone = value * weights[self._feature] - value**2 * squares / 2
+        return sums, np.bincount(self.bag, alone, self.count) + np.vecdot(sums, sums) / 2
+
+    def gradient(self, vectors: np.ndarray, by_sum: np.ndarray, by_bag: np.ndarray) -> np.ndarray:
+        """Each node's gradient, from those of the bags' sums and of their weights."""
+        feature, value, size = self._feature, self._value, len(vectors)
+        by_weight = by_bag[self.bag] * value
+        by_factor = spread(by_sum, self.bag, feature, value, size)
+        by_factor -= vectors[:, 1:] * np.bincount(feature, by_weight * value, size)[:, None]
+        return np.column_stack([np.bincount(feature, by_weight, size), by_factor])
+
+
+def _logistic_batch(negatives: int, block: pa.Table, examples: Examples) -> Batch:
+    film_rows = places(block, FILM, examples.item_ids)
+    recent = _are_recent(block, film_rows, flat_values(block["times"])[examples.pairs])
+    context_rows = places(block, CONTEXT, flat_values(block["contexts"])[examples.pairs] + recent)
+    users, user_ids = pd.factorize(examples.user_ids)
+    codes, rows = pd.factorize(np.r_[film_rows, context_rows])
+    bags, (films, contexts) = _Bags(user_ids, block, rows), np.split(len(user_ids) + codes, 2)
 
-    users = places(bags, USER, examples["user_id"].to_numpy())[row_of_values(examples["labels"])]
-    films = places(bags, FILM, flat_values(examples["item_ids"]))
-    contexts = places(bags, CONTEXT, flat_values(examples["context_ids"]))
     # Each example pairs user with film, and both with its context unless that is empty.
-    told = np.flatnonzero(np.bincount(bag, minlength=len(bags))[contexts])
+    told = np.flatnonzero(np.bincount(bags.bag, minlength=bags.count)[contexts])
     owner = np.r_[np.arange(len(users)), told, told]
     left = np.r_[users, users[told], films[told]]
     right = np.r_[films, contexts[told], contexts[told]]
-    logits = np.bincount(owner, pair_products(sums, left, right))
-    logits += within[users] + within[films] + within[contexts]
-    chances, seen = 0.5 + 0.5 * np.tanh(logits / 2), flat_values(examples["labels"]) == 1
-    slopes = np.where(seen, (chances - 1) * negatives, chances)
+    weights = np.where(examples.positive, -negatives, 1)
+
+    def loss(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sums, within = bags.summed(vectors)
+        logits = np.bincount(owner, pair_products(sums, left, right))
+        errors = np.sign(weights) * (logits + within[users] + within[films] + within[contexts])
+        slopes = weights * (0.5 + 0.5 * np.tanh(errors / 2))
+        by_bag = sum(np.bincount(part, slopes, bags.count) for part in (users, films, contexts))
+        by_sum = by_bag[:, None] * sums + spread_both_ways(sums, left, right, slopes[owner])
+        return np.abs(weights) * np.logaddexp(0, errors), bags.gradient(vectors, by_sum, by_bag)
+
+    return Batch(bags.nodes, loss)
+
+
+def _embed(block: pa.Table) -> Work:
+    """A block's users in their last contexts, and its own films with and without the recent flag.
+
+    An embedding is a bag's summed factors and its score by itself. With `score, 1` at the end on
+    one side and `1, score` on the other, a dot product is the whole score of the two together.
+    """
+    users = np.flatnonzero(block["kind"].to_numpy() == USER)
+    films = np.flatnonzero(block["own"].fill_null(False).to_numpy())
+    rows = block.select([*NODE, "ts", *SPAN_EDGES, "context"]).take(np.r_[users, films])
+    contexts, context_rows = pd.factorize(places(block, CONTEXT, rows["context"].to_numpy()))
+    bags = _Bags(rows["id"].to_numpy()[: len(users)], block, np.r_[films, context_rows])
+    own, is_user = np.arange(len(rows)), rows["kind"].to_numpy() == USER
 
-    by_bag = sum(np.bincount(part, slopes, len(bags)) for part in (users, films, contexts))
-    by_sum = by_bag[:, None] * sums + spread_both_ways(sums, left, right, slopes[owner])
-    by_factor = spread(by_sum, bag, feature, value, len(nodes))
-    by_factor -= factors * np.bincount(feature, by_bag[bag] * value**2, len(nodes))[:, None]
-    return np.column_stack([np.bincount(feature, by_bag[bag] * value, len(nodes)), by_factor])
+    def laid_out(sums: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        return np.column_stack([sums, np.where(is_user, scores, 1), np.where(is_user, 1, scores)])
 
+    def compute(vectors: np.ndarray) -> pa.Table:
+        (sums, within), added = bags.summed(vectors), len(own) + contexts
+        together = within[own] + within[added] + pair_products(sums, own, added)
+        in_context = laid_out(sums[own] + sums[added], together)
+        usual = np.where(is_user[:, None], in_context, laid_out(sums[own], within[own]))
+        embedded = rows.drop_columns("context").append_column("embedding", from_matrix(usual))
+        return embedded.append_column("recent_embedding", from_matrix(in_context))
 
-def _bag(kind: int, identifier: Column | str, listed: Column) -> list[Column]:
-    """The columns of a bag's row, from its list of entries."""
-    key = node(kind, identifier)
-    arrays = [listed["feature"].alias("features"), listed["value"].alias("values")]
-    return [key["kind"].alias("kind"), key["id"].alias("id"), *arrays]
+    return Work(bags.nodes, compute)
 
 
-def _recent_entry() -> Column:
-    return entry(RECENT_FLAG, F.lit(1), SIDE_VALUE)
+def _context_id(listed: Column) -> Column:
+    """An even number. The odd one after it names the same context with the recent flag."""
+    return F.xxhash64(listed).bitwiseAND(-2)
+
+
+def _bag(listed: Column) -> list[Column]:
+    return [listed["feature"].alias("features"), listed["value"].alias("values")]
 
 
 class _LogisticLoss(Objective):
     def __init__(self, model: "FactorizationMachine", inputs: FitInputs):
-        self.width, self._spans = model.size + 1, inputs.recent_spans
-        self._negatives = model.negatives
+        self.width, self._negatives = model.size + 1, model.negatives
+        self._spans, self._nothing = inputs.recent_spans, entries(inputs.train, [], "log")
+        users = materialize(self._users(inputs.train))
+        films = materialize(self._films(users, model.sampling, inputs.items))
+        contexts = self._contexts(users.select("id", F.explode("listed")).toDF("user_id", "listed"))
+        empty = self._contexts(films.limit(1).select(self._nothing.alias("listed")))
+        listed = films.select("features").union(contexts.select("features"))
+        features = listed.select(F.lit(FEATURE), F.explode("features")).distinct()
+        nodes = users.select(F.lit(USER), "id").union(features).toDF(*NODE)
+        extras = contexts.unionByName(empty, allowMissingColumns=True)
+        size = model.examples_per_pair()
+        self.table = ExampleTable(users.drop("listed"), films, nodes, size, extras)
+
+    def _users(self, train: DataFrame) -> DataFrame:
+        """Each user's pairs, the `ts` and `context` of the last one, and all contexts `listed`."""
         derived = VIEW if self._spans is None else [*VIEW, RECENT_FLAG]
-        extra = [name for name in inputs.train.columns if name not in derived]
-        self._log = inputs.train.select(*VIEW, entries(inputs.train, extra, "log").alias("context"))
-        films = inputs.train.select("item_id").distinct()
-        self._film_entries = materialize(film_entries(films, inputs.items))
-
-        rows = labelled_rows(inputs.train, model.negatives, model.seed, model.sampling)
-        example = F.struct("item_id", "label", F.xxhash64("context").alias("context_id"))
-        lists = F.collect_list(example), F.collect_set("context")
-        grouped = self._with_context(rows).groupBy("user_id").agg(*lists)
-        users = materialize(grouped.toDF("user_id", "examples", "contexts"))
-        self.blocks = self._blocks(*deal_users(users, "examples"))
-
-    def _with_context(self, rows: DataFrame) -> DataFrame:
-        positives = self._log.withColumnRenamed("item_id", "positive_id")
-        rows = rows.join(positives, ["user_id", "positive_id"])
-        if self._spans is None:
-            return rows
-        flagged = F.when(is_recent(F.col("ts")) == 1, F.array_append("context", _recent_entry()))
-        rows = lookup_item_attributes(rows, self._spans)
-        return rows.withColumn("context", flagged.otherwise(F.col("context")))
-
-    def _blocks(self, users: DataFrame, count: int) -> Blocks:
-        examples = users.select(
-            "block", "user_id", "examples.item_id", "examples.label", "examples.context_id"
-        ).toDF("block", "user_id", "item_ids", "labels", "context_ids")
-        listed = F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("listed")
-        films = examples.select("block", F.explode(F.array_distinct("item_ids")).alias("item_id"))
-        films = films.distinct().join(self._film_entries.groupBy("item_id").agg(listed), "item_id")
-        contexts = users.select("block", F.explode("contexts").alias("listed")).distinct()
-        bags = materialize(
-            users.select("block", *_bag(USER, "user_id", F.array(entry("user_id", "user_id"))))
-            .union(films.select("block", *_bag(FILM, "item_id", F.col("listed"))))
-            .union(contexts.select("block", *_bag(CONTEXT, F.xxhash64("listed"), F.col("listed"))))
+        listed = entries(train, [name for name in train.columns if name not in derived], "log")
+        pairs = first_views(train).select(*VIEW, listed.alias("listed"))
+        context, time = _context_id(F.col("listed")).alias("context"), F.nvl("ts", F.lit(_NEVER))
+        users = pairs.groupBy(F.col("user_id").alias("id")).agg(
+            sorted_structs("item_id", time.alias("time"), context).alias("pairs"),
+            F.max(F.struct("ts", "item_id", context)).alias("last"),
+            F.collect_set("listed").alias("listed"),
         )
-        routes = bags.select("block", F.inline(nodes_of(FEATURE, "features"))).distinct()
-        rows = examples.unionByName(bags, allowMissingColumns=True)
-        return Blocks(rows, materialize(routes), count)
-
-    def gradient(self, vectors: DataFrame) -> DataFrame:
-        parts = self.blocks.contributions(vectors, partial(_logistic_gradient, self._negatives))
-        return sum_vectors(parts, NODE, self.width)
-
-    def _embedded(self, bags: DataFrame, key: str, vectors: DataFrame, ends: str) -> DataFrame:
-        """Each bag's summed factors, followed by `ends`, in which `within` is its score by itself.
-
-        With `within, 1` on one side and `1, within` on the other, a dot product is the whole score.
-        """
-        factors = vectors.select(F.col("id").alias("feature"), "vector")
-        squares = f"aggregate(slice(vector, 2, {self.width}), 0D, (sum, x) -> sum + x * x) / 2"
-        terms = (
-            salted_join(bags, factors, "feature")
-            .withColumn("vector", F.expr("transform(vector, x -> x * value)"))
-            .withColumn("alone", F.expr(f"vector[0] - {squares}"))
-            .withColumn("vector", F.expr("transform(vector, (x, i) -> if(i = 0, alone, x))"))
-        )
-        within = F.expr(f"vector[0] + {squares}")
-        sums = sum_vectors(terms, [key], self.width).withColumn("within", within)
-        embedding = f"concat(slice(vector, 2, {self.width}), array({ends})) AS embedding"
-        return sums.selectExpr(key, embedding)
-
-    def embeddings(self, vectors: DataFrame) -> Tables:
+        lists = "pairs.item_id AS item_ids", "pairs.time AS times", "pairs.context AS contexts"
+        last = f"nvl(last.ts, {_NEVER}) AS ts", "last.context"
+        return users.selectExpr("id", *lists, *last, "listed")
+
+    def _films(self, users: DataFrame, sampling: str, items: DataFrame | None) -> DataFrame:
+        """Each film's mass, bag and spans. Its `context` is the recent flag by itself."""
+        masses = film_masses(users.withColumnRenamed("id", "user_id"), sampling)
+        listed = sorted_structs("feature", "value").alias("listed")
+        bags = film_entries(masses.select("item_id"), items).groupBy("item_id").agg(listed)
+        no_spans = masses.withColumns(dict.fromkeys(SPAN_EDGES, F.lit(None).cast("bigint")))
+        films = attach(no_spans, bags) if self._spans is None else attach(masses, bags, self._spans)
+        flag = (_context_id(self._nothing) + 1).alias("context")
+        named = films.withColumnRenamed("item_id", "id")
+        return named.select("id", "mass", *_bag(F.col("listed")), *SPAN_EDGES, flag)
+
+    def _contexts(self, rows: DataFrame) -> DataFrame:
+        """The bag of each row's `listed` entries, without and with the recent flag."""
+        listed, is_flagged = F.col("listed"), F.col("flagged") == 1
+        flagged = F.array_append(listed, entry(RECENT_FLAG, F.lit(1), SIDE_VALUE))
+        bag = listed if self._spans is None else F.when(is_flagged, flagged).otherwise(listed)
+        node = F.lit(CONTEXT).alias("kind"), (_context_id(listed) + F.col("flagged")).alias("id")
+        both = rows.withColumn("flagged", F.explode(F.lit([0, 1])))
+        return both.select(*rows.drop("listed").columns, *node, *_bag(bag))
+
+    def gradient(self, outputs: DataFrame, stratum: Stratum) -> DataFrame:
+        return self.table.gradient(outputs, stratum, partial(_logistic_batch, self._negatives))
+
+    def embeddings(self, outputs: DataFrame) -> Tables:
         """A user is scored in the context, and at the time, of their last view."""
-        latest = self._log.groupBy("user_id").agg(F.max(F.struct("ts", "item_id", "context")))
-        latest = materialize(latest.toDF("user_id", "last").select("user_id", "last.*"))
-        own = F.inline(F.array_append("context", entry("user_id", "user_id")))
-        users = self._embedded(latest.select("user_id", own), "user_id", vectors, "within, 1")
-        films = self._embedded(self._film_entries, "item_id", vectors, "1, within")
-        if self._spans is not None:
-            ids = self._film_entries.select("item_id").distinct()
-            flags = ids.select("item_id", F.inline(F.array(_recent_entry()))).drop("field")
-            flagged = self._film_entries.union(flags)
-            recent = self._embedded(flagged, "item_id", vectors, "1, within")
-            films = attach(films, recent.toDF("item_id", "recent_embedding"), self._spans)
-            films = films.fillna(np.iinfo(np.int64).min, _SPAN_EDGES)
-            users = users.join(latest.select("user_id", "ts"), "user_id")
-        return {"users": materialize(users), "films": materialize(films)}
+        rows = materialize(self.table.apply(outputs, _embed, _EMBEDDED))
+
+        def of_kind(kind: int, key: str, *for_recency: str) -> DataFrame:
+            more = () if self._spans is None else for_recency
+            return rows.where(f"kind = {kind}").select(F.col("id").alias(key), "embedding", *more)
+
+        films = of_kind(FILM, "item_id", "recent_embedding", *SPAN_EDGES)
+        return {"users": of_kind(USER, "user_id", "ts"), "films": films}
 
 
 def _score_by_recency(films: pa.Table) -> Scorer:
@@ -181,11 +224,9 @@ def _score_by_recency(films: pa.Table) -> Scorer:
     if "recent_embedding" not in films.column_names:
         return usual
     recent = dot_product(pa.table({"embedding": films["recent_embedding"]}))
-    spans = [(films[start].to_numpy(), films[end].to_numpy()) for start, end in RECENT_SPANS]
 
     def score(users: pa.RecordBatch) -> np.ndarray:
-        now = users["ts"].to_numpy()[:, None]
-        is_new = np.logical_or(*((start <= now) & (now < end) for start, end in spans))
+        is_new = _are_recent(films, slice(None), users["ts"].to_numpy()[:, None])
         return np.where(is_new, recent(users), usual(users))
 
     return score
@@ -196,8 +237,8 @@ class FactorizationMachine(Learned):
     """Learns from user, film and every other field it is given. `sampling` draws the negatives."""
 
     size: int = 32
-    l2: float = 10.0
-    steps: int = 4
+    learning_rate: float = 0.1
+    l2: float = 8.0
     sampling: str = "uniform"
 
     def __post_init__(self):
@@ -210,3 +251,10 @@ class FactorizationMachine(Learned):
 
     def scoring_model(self) -> ScoringModel:
         return _score_by_recency
+
+    def pair_score(self, pairs: DataFrame) -> Column:
+        usual = dot("user_embedding", "embedding", self.size + 2)
+        if "recent_embedding" not in pairs.columns:
+            return usual
+        recent = dot("user_embedding", "recent_embedding", self.size + 2)
+        return F.when(is_recent(F.col("ts")) == 1, recent).otherwise(usual)

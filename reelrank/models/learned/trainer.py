@@ -1,32 +1,30 @@
-"""Gradient descent as a series of Spark jobs.
+"""Mini-batch gradient descent as a series of Spark jobs.
 
 The state is one table with a row per node: its vector and Adam's two moments. A step sums the exact
-gradient over all examples and updates every row, so the model depends on the data and the seed but
-not on the cluster. An epoch is a few steps, after which the model is validated on the whole
-catalogue and saved. A stopped run carries on from the last saved epoch.
+gradient over one stratum of the examples and updates every row, so the model depends on the data
+and the seed but not on the cluster. Each epoch is validated and saved, while the next one already
+trains if it is sure to be needed. A stopped run carries on from the last saved epoch.
 """
 
-import hashlib
 import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
+from math import inf
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import random_fraction
-from reelrank.models.blocks import NODE, Blocks
-from reelrank.models.interface import FitInputs, Ranker, Recommender
-from reelrank.models.retrieval import CatalogueRanker, ScoringModel
-from reelrank.models.vectors import dot_product
-from reelrank.operators.interactions import user_baskets
-from reelrank.operators.metrics import evaluate
-from reelrank.session import materialize, run_side_by_side, spread_users
+from reelrank.models.blocks import NODE, TALLY, sum_by_node
+from reelrank.models.learned.examples import ExampleTable, Stratum
+from reelrank.session import materialize, run_together
 from reelrank.sources.files import is_published, publishing, read_text, write_text
-from reelrank.sources.model_store import write_tables
+from reelrank.sources.model_store import write_observed
 from reelrank.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -34,62 +32,67 @@ logger = logging.getLogger(__name__)
 # Adam's decay rates, and the floor under its divisor. Gradients are sums over examples, not means.
 _MEAN_DECAY, _SQUARE_DECAY, _FLOOR = 0.7, 0.9, 1e-6
 
+_PROGRESS = (
+    "array<struct<epoch: int, valid_score: double, n_examples: bigint, mean_loss: double,"
+    " chosen: boolean, ended_by: string, saved_in: string>>"
+)
+
+# From embeddings to a row for each user with held-out films, with their list and its `score`.
+Validator = Callable[[Tables], DataFrame]
+
 
 class Objective(ABC):
-    """A loss over the examples in `blocks`, as a function of vectors of `width` numbers."""
+    """A loss over the examples in `table`, as a function of vectors of `width` numbers."""
 
-    blocks: Blocks
+    table: ExampleTable
     width: int
 
+    def forward(self, vectors: DataFrame) -> DataFrame:
+        """The stored outputs, which the loss reads, of stored (kind, id, vector) rows."""
+        return vectors
+
     @abstractmethod
-    def gradient(self, vectors: DataFrame) -> DataFrame:
-        """The gradient of the summed loss at stored (kind, id, vector) rows, in the same form."""
+    def gradient(self, outputs: DataFrame, stratum: Stratum) -> DataFrame:
+        """As `ExampleTable.gradient`, with respect to the vectors that gave `outputs`."""
 
     @abstractmethod
-    def embeddings(self, vectors: DataFrame) -> Tables:
-        """The tables `users` and `films` by which those vectors rank."""
+    def embeddings(self, outputs: DataFrame) -> Tables:
+        """The tables `users` and `films` by which those outputs rank."""
 
 
 @dataclass(frozen=True)
-class Learned(Recommender):
-    """A model with vectors of `size` numbers. It serves the users that it was trained on.
+class Schedule:
+    """An epoch uses every pair once, with new `negatives`, over that many `steps`.
 
-    Training ends after `epochs` of `steps` each, or when `patience` epochs in a row have not beaten
-    the best validation score. `l2` is the weight of half the squared length of every vector.
+    Training ends when `patience` epochs in a row have not beaten the best validation score, or else
+    after `epochs`. `l2` is an epoch's weight on half the squared length of every vector.
     """
 
-    size: int = 64
     negatives: int = 4
-    learning_rate: float = 0.1
-    l2: float = 4.0
+    learning_rate: float = 0.05
+    l2: float = 3.0
     initial_range: float = 0.02
-    epochs: int = 3
-    steps: int = 3
-    patience: int = 10
+    epochs: int = 50
+    steps: int = 2
+    patience: int = 3
     seed: int = 42
 
     def __post_init__(self):
-        if min(self.size, self.negatives, self.epochs, self.steps, self.patience) < 1:
-            raise ValueError("size, negatives, epochs, steps and patience must be at least 1")
-
-    @abstractmethod
-    def objective(self, inputs: FitInputs) -> Objective: ...
+        if min(self.negatives, self.epochs, self.steps, self.patience) < 1:
+            raise ValueError("negatives, epochs, steps and patience must be at least 1")
 
-    def scoring_model(self) -> ScoringModel:
-        return dot_product
+    def examples_per_pair(self) -> float:
+        """The examples of one step, for each user-film pair."""
+        return (1 + self.negatives) / self.steps
 
-    def fit(self, inputs: FitInputs) -> Tables:
-        return Trainer(self, inputs).fit()
+    def strata(self, epoch: int) -> list[Stratum]:
+        return [Stratum(self.seed, epoch, n, self.steps, self.negatives) for n in range(self.steps)]
 
-    def ranker(self, model: Tables) -> Ranker:
-        catalogue, users = CatalogueRanker(model["films"]), model["users"]
-
-        def rank(history: DataFrame, k: int) -> DataFrame:
-            seen = user_baskets(history).withColumnRenamed("item_ids", "seen")
-            known = spread_users(seen.join(users, "user_id"))
-            return catalogue.top_k(known, self.scoring_model(), k)
-
-        return rank
+    def ended_by(self, scores: Sequence[float | None]) -> str | None:
+        """The setting that ends training after epochs with these scores, if any does."""
+        if len(scores) - best_epoch(scores) >= self.patience:
+            return "patience"
+        return "epochs" if len(scores) >= self.epochs else None
 
 
 def best_epoch(scores: Sequence[float | None]) -> int:
@@ -97,88 +100,112 @@ def best_epoch(scores: Sequence[float | None]) -> int:
     return len(scores) if None in scores or not scores else scores.index(max(scores)) + 1
 
 
+def _adam(
+    rate: float, l2: float, kinds: np.ndarray, sums: dict[str, np.ndarray]
+) -> dict[str, np.ndarray]:
+    slope = sums["slope"] + l2 * sums["vector"]
+    mean = slope + _MEAN_DECAY * (sums["mean"] - slope)
+    square = slope**2 + _SQUARE_DECAY * (sums["square"] - slope**2)
+    move = -rate * mean / (np.sqrt(square) + _FLOOR)
+    move[kinds == TALLY] = sums["slope"][kinds == TALLY]
+    return {"vector": sums["vector"] + move, "mean": mean, "square": square}
+
+
+class _Point(NamedTuple):
+    """The stored `state`, with the tallies of its epoch so far, and the objective's `outputs`."""
+
+    state: DataFrame
+    outputs: DataFrame
+
+
 class Trainer:
-    """Trains one `model` on its `inputs`, and keeps the epochs under their folder."""
+    """Minimises an `objective` by a `schedule`, and keeps the epochs in `folder`."""
 
-    def __init__(self, model: Learned, inputs: FitInputs):
-        self.model, self.inputs, self.spark = model, inputs, inputs.train.sparkSession
-        self.objective = model.objective(inputs)
-        self.folder = f"{inputs.folder}/{self._fingerprint()}"
+    def __init__(
+        self, objective: Objective, schedule: Schedule, folder: str, validate: Validator | None
+    ):
+        self.objective, self.schedule = objective, schedule
+        self.folder, self.validate = folder, validate
+        self.spark = objective.table.rows.sparkSession
 
     def fit(self) -> Tables:
         """The embeddings of the best epoch, and the `progress` of all epochs."""
-        model, scores, state = self.model, [], None
-        while len(scores) < model.epochs and len(scores) - best_epoch(scores) < model.patience:
+        reports, scores, ahead = [], [], None
+        while not (ended_by := self.schedule.ended_by(scores)):
             epoch = len(scores) + 1
-            saved = is_published(self.spark, self._path(epoch))
-            state = None if saved else self._run_epoch(epoch, state)
-            scores.append(json.loads(read_text(self.spark, f"{self._path(epoch)}/_score.json")))
-            logger.info("epoch %d: validation %s %s", epoch, self.inputs.valid_metric, scores[-1])
-        best = self._path(best_epoch(scores))
-        tables = {name: self.spark.read.parquet(f"{best}/{name}") for name in ("users", "films")}
-        listed = self.spark.tvf.posexplode(F.lit(scores).cast("array<double>"))
-        return tables | {"progress": listed.selectExpr("pos + 1 AS epoch", "col AS valid_score")}
+            if not is_published(self.spark, self._path(epoch)):
+                point = ahead or self._train(epoch, self._restore(epoch - 1))
+                needed = not self.schedule.ended_by([*scores, -inf])
+                train_on = partial(self._train, epoch + 1, point) if needed else lambda: None
+                _, ahead = run_together(self.spark, partial(self._save, epoch, point), train_on)
+            report = json.loads(read_text(self.spark, f"{self._path(epoch)}/_report.json"))
+            logger.info("epoch %d: %s", epoch, report)
+            reports.append({"epoch": epoch, **report, "saved_in": self._path(epoch)})
+            scores.append(report["valid_score"])
+        best, reports[-1]["ended_by"] = best_epoch(scores), ended_by
+        progress = self.spark.tvf.inline(F.from_json(F.lit(json.dumps(reports)), _PROGRESS))
+        embeddings = self.objective.embeddings(self._restore(best).outputs)
+        return {**embeddings, "progress": progress.withColumn("chosen", F.col("epoch") == best)}
 
     def _path(self, epoch: int) -> str:
         return f"{self.folder}/epoch-{epoch:04d}"
 
-    def _fingerprint(self) -> str:
-        """Names the data and settings, so that only the same training is ever resumed."""
-        inputs = self.inputs
-        tables = (inputs.train, inputs.valid, inputs.items, inputs.recent_spans)
-        hashes = (rows.select(F.xxhash64("*")) for rows in tables if rows is not None)
-        distinct = reduce(DataFrame.union, hashes).toDF("hash").distinct()
-        content = distinct.agg(F.bit_xor("hash")).first()[0]
-        settings = replace(self.model, epochs=1, patience=1), inputs.k, inputs.valid_metric
-        return hashlib.sha256(f"{settings} {content}".encode()).hexdigest()[:16]
-
-    def _initial_state(self) -> DataFrame:
-        model, width = self.model, self.objective.width
+    def _at(self, state: DataFrame) -> _Point:
+        return _Point(state, self.objective.forward(state.where(F.col("kind") != TALLY)))
+
+    def _restore(self, epoch: int) -> _Point:
+        """Where `epoch` ended. Training starts from small random vectors, as epoch 0."""
+        if epoch:
+            return self._at(self.spark.read.parquet(f"{self._path(epoch)}/state"))
+        seed, reach, width = self.schedule.seed, self.schedule.initial_range, self.objective.width
         vector = F.transform(
             F.sequence(F.lit(1), F.lit(width)),
-            lambda place: (2 * random_fraction(model.seed, *NODE, place) - 1) * model.initial_range,
+            lambda place: (2 * random_fraction(seed, *NODE, place) - 1) * reach,
         )
         zeros = F.array_repeat(F.lit(0.0), width)
         state = {"vector": vector, "mean": zeros, "square": zeros}
-        return materialize(self.objective.blocks.nodes().withColumns(state))
+        return self._at(materialize(self.objective.table.nodes.withColumns(state)))
 
-    def _step(self, state: DataFrame, number: int) -> DataFrame:
-        """The state after Adam's step `number`, from 1."""
+    def _step(self, point: _Point, stratum: Stratum) -> _Point:
+        number = (stratum.epoch - 1) * stratum.count + stratum.number + 1
         unbias = (1 - _SQUARE_DECAY**number) ** 0.5 / (1 - _MEAN_DECAY**number)
-        rate, l2 = self.model.learning_rate * unbias, self.model.l2
-        slope = f"zip_with(slope, vector, (g, x) -> g + {l2}D * x)"
-        mean = f"zip_with(mean, slope, (m, g) -> g + {_MEAN_DECAY}D * (m - g))"
-        square = f"zip_with(square, slope, (s, g) -> g * g + {_SQUARE_DECAY}D * (s - g * g))"
-        moved = f"transform(vector, (x, i) -> x - {rate}D * mean[i] / (sqrt(square[i]) + {_FLOOR}))"
-        slopes = self.objective.gradient(state).withColumnRenamed("vector", "slope")
-        return materialize(
-            state.join(slopes, NODE)
-            .withColumn("slope", F.expr(slope))
-            .withColumns({"mean": F.expr(mean), "square": F.expr(square)})
-            .selectExpr(*NODE, f"{moved} AS vector", "mean", "square")
-        )
-
-    def _run_epoch(self, epoch: int, state: DataFrame | None) -> DataFrame:
-        """The state after `epoch`, from `state` or else from what the epoch before it saved."""
-        if state is None:
-            saved = f"{self._path(epoch - 1)}/state"
-            state = self.spark.read.parquet(saved) if epoch > 1 else self._initial_state()
-        for step in range(self.model.steps):
-            state = self._step(state, (epoch - 1) * self.model.steps + step + 1)
-        embeddings = self.objective.embeddings(state)
-        with publishing(self.spark, self._path(epoch)) as staging:
-            jobs = {
-                "tables": partial(write_tables, {"state": state, **embeddings}, staging),
-                "score": partial(self._validate, embeddings),
-            }
-            score = run_side_by_side(self.spark, lambda name: jobs[name](), jobs)["score"]
-            write_text(self.spark, f"{staging}/_score.json", json.dumps(score))
-        return state
-
-    def _validate(self, embeddings: Tables) -> float | None:
-        inputs = self.inputs
-        if inputs.valid.isEmpty():
+        rate, l2 = self.schedule.learning_rate * unbias, self.schedule.l2 / stratum.count
+        slopes = self.objective.gradient(point.outputs, stratum).toDF(*NODE, "slope")
+        rows = point.state.unionByName(slopes, allowMissingColumns=True)
+        update, schema = partial(_adam, rate, l2), point.state.schema
+        return self._at(materialize(sum_by_node(rows, self.objective.width, update, schema)))
+
+    def _train(self, epoch: int, start: _Point) -> _Point:
+        untallied = start._replace(state=start.state.where(F.col("kind") != TALLY))
+        return reduce(self._step, self.schedule.strata(epoch), untallied)
+
+    def _score(self, point: _Point, path: str) -> float | None:
+        if self.validate is None:
             return None
-        lists = self.model.recommend(embeddings, inputs.train, inputs.k)
+        lists = self.validate(self.objective.embeddings(point.outputs))
         # Rounded, so that the order in which Spark adds up cannot pass for a gain.
-        return round(evaluate(lists, inputs.valid, inputs.k).first()[inputs.valid_metric], 12)
+        return write_observed(lists, path, F.round(F.avg("score"), 9))[0]
+
+    def _save(self, epoch: int, point: _Point) -> None:
+        tallies = (F.expr(f"sum(if(kind = {TALLY} AND id = {n}, vector[0], 0))") for n in range(2))
+        with publishing(self.spark, self._path(epoch)) as staging:
+            (count, loss), score = run_together(
+                self.spark,
+                partial(write_observed, point.state, f"{staging}/state", *tallies),
+                partial(self._score, point, f"{staging}/lists"),
+            )
+            mean_loss = loss / count if count else None
+            report = {"valid_score": score, "n_examples": int(count or 0), "mean_loss": mean_loss}
+            write_text(self.spark, f"{staging}/_report.json", json.dumps(report))
+
+
+def validation_lists(progress: DataFrame) -> DataFrame:
+    """epoch, user_id, item_ids, recall and chosen: what each epoch of a run was validated by."""
+    reader = progress.sparkSession.read.schema("user_id long, item_ids array<long>, recall double")
+
+    def lists(epoch: int, score: float | None, chosen: bool, folder: str) -> DataFrame:
+        stored = reader.parquet(*([] if score is None else [f"{folder}/lists"]))
+        return stored.select(F.lit(epoch).alias("epoch"), "*", F.lit(chosen).alias("chosen"))
+
+    epochs = progress.select("epoch", "valid_score", "chosen", "saved_in").collect()
+    return reduce(DataFrame.union, (lists(*epoch) for epoch in epochs))

@@ -1,7 +1,7 @@
 """The models, and the names by which a run configuration asks for them."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, fields, replace
+from dataclasses import asdict, dataclass, fields, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.models.ease import ease_ranker, fit_ease
 from reelrank.models.interface import FitInputs, Ranker, Recommender
 from reelrank.models.item_weights import fit_cooccurrence, weights_ranker
-from reelrank.models.learned.factors import PairwiseFactors
+from reelrank.models.learned.factors import GraphFactors, PairwiseFactors
 from reelrank.models.learned.machine import FactorizationMachine
 from reelrank.models.neighbourhood import fit_admm_slim, fit_ease_neighbours
 from reelrank.models.popularity import fit_popularity, recommend_popular
@@ -121,7 +121,7 @@ MODELS: Mapping[str, Recommender] = {
     "ease_neighbours": NeighbourEase(),
     "admmslim": SparseLinear(),
     "bpr": PairwiseFactors(),
-    "lightgcn": PairwiseFactors(layers=2, learning_rate=0.3, l2=0.5, initial_range=0.1, steps=2),
+    "lightgcn": GraphFactors(),
     "fm": FactorizationMachine(),
 }
 
@@ -134,3 +134,11 @@ def make_recommender(name: str, settings: Mapping[str, object] | None = None) ->
     if unknown := set(settings) - {field.name for field in fields(defaults)}:
         raise ValueError(f"model {name} has no setting {', '.join(sorted(unknown))}")
     return replace(defaults, **settings)
+
+
+def describe(recommender: Recommender) -> dict[str, object] | None:
+    """The arguments from which `make_recommender` makes it again; None for a caller's own kind."""
+    for name, defaults in MODELS.items():
+        if type(defaults) is type(recommender):
+            return {"name": name, "settings": asdict(recommender)}
+    return None

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.models.interface import FitInputs, Ranker, Recommender
+from reelrank.models.recommenders import describe
 from reelrank.operators.interactions import VIEW, first_views
 from reelrank.operators.metrics import METRICS, evaluate
 from reelrank.operators.ranking import TOP_K, list_length
+from reelrank.operators.release import KnownReleases, recent_spans
 from reelrank.operators.splits import (
     DEFAULT_RATIOS,
     TEST,
@@ -55,6 +57,9 @@ class Evaluation:
         if not self.metrics or not {*self.metrics, self.valid_metric} <= set(METRICS):
             raise ValueError(f"metrics and valid_metric must be among {', '.join(METRICS)}")
 
+    def holds_out(self) -> bool:
+        return self.split == LEAVE_ONE_OUT or any(self.split[1:])
+
     def split_log(self, log: DataFrame) -> DataFrame:
         """Each user and film once, with its `split`, which is null if the view has no time."""
         numbered = number_first_views(first_views(log), self.shuffle_seed)
@@ -86,7 +91,7 @@ class Experiment:
 
 def fit_and_reload(recommender: Recommender, inputs: FitInputs, folder: str) -> Tables:
     """Save the fitted model as `folder/model`. Scoring always uses the copy that is read back."""
-    save_model(recommender.fit(inputs), f"{folder}/model")
+    save_model(recommender.fit(inputs), f"{folder}/model", describe(recommender))
     return load_model(inputs.train.sparkSession, f"{folder}/model")
 
 
@@ -109,19 +114,26 @@ def run_experiment(
     folder: str,
     evaluation: Evaluation = Evaluation(),
     items: DataFrame | None = None,
-    recent_spans: DataFrame | None = None,
+    years: DataFrame | None = None,
 ) -> Experiment:
     """Split each user's films by first view, fit on train, and store valid and test metrics.
 
     Each evaluation hides only the earlier splits from the ranking, as hiding more would hide the
-    answers. `items` and `recent_spans` go to the model, as in `FitInputs`.
+    answers. `items` go to the model, as in `FitInputs`, and with release `years` so do the times at
+    which films were recent. If anything is held out, those and every pair's flag are worked out
+    from the training views known at the time, whatever flag the log came with.
     """
-    pairs, k = evaluation.split_log(log), evaluation.k
+    pairs, k, spans = evaluation.split_log(log), evaluation.k, None
+    if years is not None and evaluation.holds_out():
+        releases = KnownReleases(pairs.where(F.col("split") == TRAIN), years)
+        pairs, spans = releases.as_of(pairs).drop("anchor_ts"), releases.spans()
+    elif years is not None:
+        spans = materialize(recent_spans(log, years))
     train, valid, test = (
         pairs.where(F.col("split") == name).drop("split") for name in (TRAIN, VALID, TEST)
     )
     progress = f"{folder}/training"
-    inputs = FitInputs(train, valid, progress, k, evaluation.valid_metric, items, recent_spans)
+    inputs = FitInputs(train, valid, progress, k, evaluation.valid_metric, items, spans)
     model = fit_and_reload(recommender, inputs, folder)
     rank = recommender.ranker(model)
     test_lists = rank(train.union(valid), k)

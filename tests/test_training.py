@@ -2,24 +2,32 @@
 
 from collections import Counter, defaultdict
 from dataclasses import replace
-from itertools import combinations
+from functools import partial
+from itertools import combinations, takewhile
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.models import blocks
+from reelrank.models import blocks, graph
+from reelrank.models.blocks import TALLY, USER, sum_by_node
+from reelrank.models.candidates import CandidateSearch
 from reelrank.models.interface import FitInputs
+from reelrank.models.learned import examples
+from reelrank.models.learned.examples import Stratum
 from reelrank.models.learned.factors import PairwiseFactors
 from reelrank.models.learned.features import SIDE_VALUE, entry
 from reelrank.models.learned.machine import FactorizationMachine
 from reelrank.models.learned.trainer import Trainer, best_epoch
-from reelrank.operators.negatives import labelled_rows
+from reelrank.operators.interactions import user_baskets
+from reelrank.operators.release import SPAN_EDGES
+from reelrank.plans.experiment import Evaluation, run_experiment
 from reelrank.queries import training
 from reelrank.session import materialize, run_side_by_side
 from reelrank.sources.tables import read_table
 from tests.support import (
     Stopped,
+    assert_rows,
     best_unseen,
     first_films,
     log_of,
@@ -29,18 +37,21 @@ from tests.support import (
     settings,
     stop_at,
     submitted,
+    table,
 )
 
 # Each job, and how many times the recall of the most popular films it has to reach.
 BARS = {
-    "bpr_recommendations": 1.5,
+    "bpr_recommendations": 5,
     "graph_model_recommendations": 1.5,
     "factorization_machine_recommendations": 1.2,
     "feature_train_submit": 1.2,
 }
 
 VIEWS = [(user, (user + step) % 9, step) for user in range(6) for step in range(user % 3 + 2)]
-SMALL = PairwiseFactors(size=3, l2=0.1, epochs=2, steps=1)
+SMALL = PairwiseFactors(size=3, l2=0.1, epochs=2, steps=2)
+KINDS = [SMALL, replace(SMALL, layers=2), FactorizationMachine(size=3, sampling="popularity")]
+KIND_NAMES = ["factors", "graph", "machine"]
 
 
 @pytest.fixture
@@ -48,8 +59,37 @@ def inputs(spark, out):
     return FitInputs(materialize(log_of(spark, VIEWS)), log_of(spark, []).limit(0), out)
 
 
-def vectors_by_id(table):
-    return {row[0]: np.array(row.embedding) for row in table.collect()}
+@pytest.fixture
+def described(spark, inputs):
+    """The same inputs with a context, film features, and times at which some films are recent."""
+    items = spark.createDataFrame(
+        [(0, ["a", "b"], 1.0), (0, ["b"], 1.0), (1, ["a"], None), (2, None, 7.0), (3, None, 9.0)],
+        "item_id bigint, tags array<string>, length double",
+    )
+    spans = spark.range(5).selectExpr("id", "1L", "2L", "bigint(NULL)", "9L")
+    moods = inputs.train.withColumn("mood", (F.col("user_id") % 2).cast("string"))
+    spans = spans.toDF("item_id", *SPAN_EDGES)
+    return replace(inputs, train=moods, items=items, recent_spans=spans)
+
+
+def without_tenths(films, tenths):
+    """Each user's films less the latest, which are held out a tenth at a time."""
+    held = {user: tenths * max(1, len(own) // 10) for user, own in films.items()}
+    return {user: own[: max(1, len(own) - held[user])] for user, own in films.items()}
+
+
+def drawn(objective, strata):
+    """(user, positive film, label, film) for each example of the strata, from all blocks."""
+    rows, found = objective.table.rows.toArrow(), []
+    for stratum in strata:
+        for block in set(rows["block"].to_pylist()):
+            _, users, films, labels = stratum.draw(rows.filter(rows["block"].to_numpy() == block))
+            found += zip(users, films[labels][labels.cumsum() - 1], labels.astype(int), films)
+    return sorted(found)
+
+
+def vectors_by_id(table, column="embedding"):
+    return {row[0]: np.array(row[column]) for row in table.collect()}
 
 
 def assert_same_model(one, other):
@@ -67,7 +107,7 @@ def trained(spark, larger_dir, tmp_path_factory):
         out = f"{folder}/{job}"
         return rows_of(getattr(training, job)(spark, larger_dir, out)), out
 
-    return run_side_by_side(spark, train, BARS)
+    return run_side_by_side(spark, train, [*BARS, "train_with_early_stopping"])
 
 
 @pytest.mark.parametrize("job", BARS)
@@ -84,14 +124,13 @@ def test_a_model_clearly_beats_popularity(spark, larger_dir, trained, job):
         assert rows_of(reported)[1][3] == pytest.approx(mean_recall(lists, public))
         assert sum(map(len, submitted(out).values())) == len(lists)
     else:
-        held = {user: max(1, len(own) // 10) for user, own in films.items()}
-        train = {user: own[: max(1, len(own) - 2 * held[user])] for user, own in films.items()}
-        known = {user: own[: max(1, len(own) - held[user])] for user, own in films.items()}
+        train, known = without_tenths(films, 2), without_tenths(films, 1)
         truth = {user: set(own) - set(known[user]) for user, own in films.items() if len(own) > 1}
         metrics = {row[:2]: row[3] for row in rows_of(spark.read.parquet(f"{out}/metrics"))}
         assert metrics["test", "recall"] == pytest.approx(mean_recall(lists, truth))
-        progress = rows_of(spark.read.parquet(f"{out}/model/progress"))
-        assert metrics["valid", "recall"] == pytest.approx(max(score for _, score in progress))
+        progress = sorted(spark.read.parquet(f"{out}/model/progress").collect())
+        assert metrics["valid", "recall"] == pytest.approx(max(row.valid_score for row in progress))
+        assert progress[-1].ended_by == "patience"
 
     audiences, scores = Counter(film for own in train.values() for film in own), defaultdict(dict)
     for user, _, film, score in lists:
@@ -104,36 +143,107 @@ def test_a_model_clearly_beats_popularity(spark, larger_dir, trained, job):
     assert mean_recall(lists, truth) >= BARS[job] * mean_recall(popular, truth) > 0
 
 
-@pytest.mark.parametrize(
-    "model", [SMALL, replace(SMALL, layers=2), FactorizationMachine(size=3)], ids=repr
-)
-def test_the_gradient_is_the_slope_of_the_loss_of_the_served_scores(spark, inputs, model):
-    items = spark.createDataFrame(
-        [(0, ["a", "b"], 1.0), (0, ["b"], 1.0), (1, ["a"], None), (2, None, 7.0), (3, None, 9.0)],
-        "item_id bigint, tags array<string>, length double",
-    )
-    moods = inputs.train.withColumn("mood", (F.col("user_id") % 2).cast("string"))
-    objective = model.objective(replace(inputs, train=moods, items=items))
-    examples = labelled_rows(inputs.train, model.negatives, model.seed).collect()
-    nodes, rng = rows_of(objective.blocks.nodes()), np.random.default_rng(0)
+def test_every_epoch_is_validated_until_the_limit_or_the_patience_ends(spark, larger_dir, trained):
+    rows, out = trained["train_with_early_stopping"]
+    log = read_table(spark, larger_dir, "train_ratings").collect()
+    train, known = (without_tenths(first_films(log), tenths) for tenths in (2, 1))
+    valid = {user: films for user in train if (films := set(known[user]) - set(train[user]))}
+    audiences, recalls = Counter(f for own in train.values() for f in own), defaultdict(list)
+    for epoch, user, films, recall, _ in rows:
+        assert len(set(films) & audiences.keys() - set(train[user])) == len(films) == 10
+        assert recall == pytest.approx(len(valid[user] & set(films)) / len(valid[user]))
+        recalls[epoch].append(recall)
+    results = [round(sum(own) / len(valid), 9) for own in recalls.values()]
+    best = results.index(max(results)) + 1
+    assert len(rows) == len(valid) * min(20, best + 10)
+    assert all(row[4] == (row[0] == best) for row in rows)
+    popular = [row for user in valid for row in best_unseen(user, audiences, train[user])]
+    assert max(results) >= 2 * mean_recall(popular, valid)
+
+    progress = sorted(spark.read.parquet(f"{out}/model/progress").collect())
+    assert [row.valid_score for row in progress] == pytest.approx(results)
+    assert {row.n_examples for row in progress} == {audiences.total()}
+    assert progress[-1].mean_loss < progress[0].mean_loss / 2
+    assert progress[-1].ended_by == ("patience" if best <= 10 else "epochs")
+    seen = seen_sets(log)
+    assert {len(set(films) - seen[user]) for user, films in submitted(out).items()} == {10}
+
+
+def test_training_on_an_empty_log_validates_nothing(spark, empty_dir):
+    assert rows_of(training.train_with_early_stopping(spark, empty_dir)) == []
+
+
+def test_an_epoch_uses_each_pair_once_with_new_negatives(inputs):
+    objective, seen = SMALL.objective(inputs), seen_sets(VIEWS)
+    first, second = (drawn(objective, SMALL.strata(epoch)) for epoch in (1, 2))
+    for rows in (first, second):
+        expected = [(user, film, label) for user, film, _ in VIEWS for label in (0, 0, 0, 0, 1)]
+        assert [row[:3] for row in rows] == sorted(expected)
+        assert all((film in seen[user]) == label for user, _, label, film in rows)
+    assert first != second and first == drawn(objective, SMALL.strata(1))
+    opening = ({row[:2] for row in drawn(objective, SMALL.strata(n)[:1])} for n in (1, 2))
+    assert len(set(map(frozenset, opening))) == 2
+
+
+@pytest.mark.parametrize("sampling", ["uniform", "popularity"])
+def test_negatives_follow_the_masses_of_the_unseen_films(spark, out, sampling):
+    baskets = {1: [-4, 0, 7, 2**62], 2: [0], 3: [-4, 0], 4: [0, 2**62], 5: [-4, 2**62]}
+    log = log_of(spark, [(user, film, 0) for user, films in baskets.items() for film in films])
+    objective = FactorizationMachine(sampling=sampling).objective(FitInputs(log, log, out))
+    rows = drawn(objective, [Stratum(0, 1, 0, 1, negatives=5_000)])
+    counts = Counter((user, film) for user, _, label, film in rows if not label)
+    audiences = Counter(film for films in baskets.values() for film in films)
+    for user, films in baskets.items():
+        masses = {f: n if sampling == "popularity" else 1 for f, n in audiences.items()}
+        unseen = sum(mass for film, mass in masses.items() if film not in films)
+        for film, mass in masses.items():
+            chance = 0 if film in films else mass / unseen
+            assert counts[user, film] / (5_000 * len(films)) == pytest.approx(chance, rel=0.1)
+
+
+@pytest.mark.parametrize("model", KINDS, ids=KIND_NAMES)
+def test_the_gradient_is_the_slope_of_the_loss_of_the_served_scores(spark, described, model):
+    objective, stratum = model.objective(described), model.strata(3)[1]
+    rows, times = drawn(objective, [stratum]), {(user, film): ts for user, film, ts in VIEWS}
+    nodes, rng = rows_of(objective.table.nodes), np.random.default_rng(0)
     point, direction = rng.normal(0, 0.5, (2, len(nodes), objective.width))
 
-    def table(values):
-        rows = [(*key, vector) for key, vector in zip(nodes, values.tolist())]
-        return spark.createDataFrame(rows, "kind int, id bigint, vector array<double>")
-
-    def loss(values):
-        users, films = map(vectors_by_id, objective.embeddings(table(values)).values())
-        if isinstance(model, FactorizationMachine):
-            balanced = [row for row in examples for _ in range(model.negatives if row.label else 1)]
-            margins = [(2 * label - 1) * users[u] @ films[f] for u, _, label, f in balanced]
-        else:
-            margins = [users[u] @ (films[p] - films[f]) for u, p, label, f in examples if not label]
-        return np.logaddexp(0, np.negative(margins)).sum()
-
-    slope = (loss(point + 1e-5 * direction) - loss(point - 1e-5 * direction)) / 2e-5
-    gradient = np.array([row[2] for row in rows_of(objective.gradient(table(point)))])
+    def outputs(values):
+        vectors = [(*key, vector) for key, vector in zip(nodes, values.tolist())]
+        return objective.forward(spark.createDataFrame(vectors, blocks.VECTORS))
+
+    def losses(values):
+        tables = objective.embeddings(outputs(values))
+        users, films = map(vectors_by_id, tables.values())
+        if not isinstance(model, FactorizationMachine):
+            margins = [users[u] @ (films[p] - films[f]) for u, p, label, f in rows if not label]
+            return np.logaddexp(0, np.negative(margins))
+        recent = vectors_by_id(tables["films"], "recent_embedding")
+        shown = ((u, (recent if f < 5 and times[u, p] == 1 else films)[f]) for u, p, _, f in rows)
+        weights = np.array([-model.negatives if row[2] else 1 for row in rows])
+        return abs(weights) * np.logaddexp(0, np.sign(weights) * [users[u] @ f for u, f in shown])
+
+    slope = (losses(point + 1e-5 * direction) - losses(point - 1e-5 * direction)).sum() / 2e-5
+    sums = sum_by_node(objective.gradient(outputs(point), stratum), objective.width)
+    found = {row[:2]: row[2] for row in rows_of(sums)}
+    gradient = np.array([found.get(key, [0] * objective.width) for key in nodes])
     assert (gradient * direction).sum() == pytest.approx(slope, rel=1e-6)
+    here = losses(point)
+    assert [found[TALLY, n][0] for n in range(2)] == pytest.approx([len(here), here.sum()])
+
+
+@pytest.mark.parametrize("model", KINDS, ids=KIND_NAMES)
+def test_a_step_moves_neither_examples_nor_edges(described, model, capsys):
+    objective = model.objective(described)
+    vectors = objective.table.nodes.withColumn("vector", F.lit([0.1] * objective.width))
+    for stored_side in (objective.gradient, partial(objective.table.gradient, batch_of=None)):
+        stored_side(vectors, model.strata(1)[0]).explain()
+        lines = capsys.readouterr().out.splitlines()
+        scans = [place for place, line in enumerate(lines) if "FileScan parquet" in line]
+        assert scans
+        for place in scans:
+            above = takewhile(lambda line: "CoGroups" not in line, reversed(lines[:place]))
+            assert "Bucketed: true" in lines[place] and not any("Exchange" in x for x in above)
 
 
 def test_a_machines_score_sums_weights_and_all_pairs_of_features(spark, out):
@@ -141,24 +251,56 @@ def test_a_machines_score_sums_weights_and_all_pairs_of_features(spark, out):
     items = spark.createDataFrame([(2, "a")], "item_id bigint, tag string")
     objective = FactorizationMachine(size=2).objective(FitInputs(log, log, out, items=items))
     vector = F.array([F.sin(F.col("id") % 1_000 + place) for place in range(3)])
-    vectors = objective.blocks.nodes().withColumn("vector", vector)
-    ids = set(log.select([entry(key, key)["feature"] for key in ("user_id", "item_id")]).first())
-    features = [np.dot(row.vector, 1 if row.id in ids else SIDE_VALUE) for row in vectors.collect()]
+    vectors = objective.table.nodes.withColumn("vector", vector)
+    film = log.select(entry("item_id", "item_id")["feature"]).first()[0]
+    features = [
+        np.dot(row.vector, 1 if row.kind == USER or row.id == film else SIDE_VALUE)
+        for row in vectors.collect()
+    ]
     pairs = sum(one[1:] @ other[1:] for one, other in combinations(features, 2))
     users, films = map(vectors_by_id, objective.embeddings(vectors).values())
     assert len(features) == 4
     assert users[1] @ films[2] == pytest.approx(sum(feature[0] for feature in features) + pairs)
 
 
-def test_the_model_does_not_depend_on_how_the_work_is_cut(spark, inputs, out, monkeypatch):
-    whole = Trainer(SMALL, inputs)
+def test_sums_carry_over_from_batch_to_batch(spark):
+    rows = spark.range(20).selectExpr("0 AS kind", "id % 3 AS id", "array(1D, id) AS vector")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert rows_of(sum_by_node(rows, 2)) == [(0, 0, [7, 63]), (0, 1, [7, 70]), (0, 2, [6, 57])]
+
+
+@pytest.mark.parametrize("model", KINDS, ids=KIND_NAMES)
+def test_a_model_does_not_depend_on_how_the_work_is_cut(spark, described, out, monkeypatch, model):
+    def trainer(inputs, name):
+        return Trainer(model.objective(inputs), replace(model, epochs=1), f"{out}/{name}", None)
+
+    whole = trainer(described, "whole")
     monkeypatch.setattr(blocks, "MIN_BLOCK_ENTRIES", 1)
+    monkeypatch.setattr(examples, "MAX_SHARED_NODES", 0)
+    monkeypatch.setattr(graph, "TILE_SIDE", 5)
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        cut = Trainer(SMALL, replace(inputs, train=inputs.train.repartition(3), folder=f"{out}/2"))
-        assert (whole.objective.blocks.count, cut.objective.blocks.count) == (1, 4)
+        cut = trainer(replace(described, train=described.train.repartition(3)), "cut")
+        assert (whole.objective.table.count, cut.objective.table.count) == (1, 4)
         assert_same_model(whole.fit(), cut.fit())
 
 
+def test_two_stages_score_only_the_candidates_and_as_the_whole_catalogue_would(spark, awkward, out):
+    model = FactorizationMachine(size=2, epochs=1, candidates=3)
+    log, years = (table(spark, name, awkward[name]) for name in ("train_ratings", "film_years"))
+    run = run_experiment(model, log, out, Evaluation(k=4), years=years)
+    scores, offered = defaultdict(dict), defaultdict(set)
+    for user, _, film, score in rows_of(replace(model, candidates=0).recommend(run.model, log, 99)):
+        scores[user][film] = score
+    search = CandidateSearch(3, at_least=4)
+    for user, film, _ in rows_of(search.retrieve(run.model, user_baskets(log))):
+        offered[user].add(film)
+    assert all(min(4, len(own)) <= len(offered[user]) <= 7 for user, own in scores.items())
+    lists = (best_unseen(user, own, own.keys() - offered[user], 4) for user, own in scores.items())
+    assert_rows(run.rank(log, 4), [row for own in lists for row in own])
+    final = run.metrics.where("split = 'valid' AND metric = 'recall'").first().value
+    assert 0 < final <= run.model["candidate_recall"].first().recall < 1
+
+
 def test_a_stopped_run_resumes_and_ends_the_same(inputs, out, monkeypatch):
     straight = SMALL.fit(replace(inputs, folder=f"{out}/straight"))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -168,11 +310,9 @@ def test_a_stopped_run_resumes_and_ends_the_same(inputs, out, monkeypatch):
     assert_same_model(SMALL.fit(inputs), straight)
 
 
-def test_only_the_same_data_and_settings_are_resumed(inputs, monkeypatch):
-    monkeypatch.setattr(PairwiseFactors, "objective", lambda *_: None)
-
+def test_only_the_same_data_and_settings_are_resumed(inputs):
     def folder(train=inputs.train, **changes):
-        return Trainer(replace(SMALL, **changes), replace(inputs, train=train)).folder
+        return replace(SMALL, **changes).fingerprint(replace(inputs, train=train))
 
     assert folder(inputs.train.repartition(3), epochs=50) == folder()
     assert folder() not in (folder(seed=1), folder(inputs.train.where("ts > 0")))
@@ -182,11 +322,15 @@ def test_only_the_same_data_and_settings_are_resumed(inputs, monkeypatch):
     "scores, epochs_run",
     [([0.1, 0.1, 0.1, 0.1, 0.9], 4), ([0.1, 0.1, 0.1, 0.1001, 0.1, 0.1, 0.1, 0.9], 7)],
 )
-def test_any_gain_renews_the_configured_patience(inputs, monkeypatch, scores, epochs_run):
-    remaining = iter(scores)
-    monkeypatch.setattr(Trainer, "_step", lambda _, state, number: state)
-    monkeypatch.setattr(Trainer, "_validate", lambda *_: next(remaining))
-    progress = replace(SMALL, epochs=9, patience=3).fit(inputs)["progress"]
+def test_any_gain_renews_the_patience_even_across_a_stop(inputs, monkeypatch, scores, epochs_run):
+    model = replace(SMALL, epochs=9, patience=3)
+    by_epoch = {f"{epoch:04d}": score for epoch, score in enumerate(scores, 1)}
+    monkeypatch.setattr(Trainer, "_step", lambda _, point, stratum: point)
+    monkeypatch.setattr(Trainer, "_score", lambda _, point, path: by_epoch[path.split("-")[-2]])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at(patch, "epoch-0003")
+        model.fit(inputs)
+    progress = model.fit(inputs)["progress"].select("epoch", "valid_score")
     assert rows_of(progress) == list(enumerate(scores[:epochs_run], 1))
 
 
@@ -201,4 +345,4 @@ def test_each_of_70000_films_keeps_its_own_vector_and_attributes(spark, out):
 
     items = log.select("item_id", F.col("item_id").alias("director"))
     machine = FactorizationMachine(negatives=1).objective(FitInputs(log, log, out, items=items))
-    assert machine.blocks.nodes().count() == 7_000 + 2 * 70_000
+    assert machine.table.nodes.count() == 7_000 + 2 * 70_000
