@@ -1,8 +1,12 @@
 """Film features: cleaned metadata, estimated release moments and what follows from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators import catalogue, labels, release
+from reelrank.operators.interactions import VIEW, complete_rows
+from reelrank.operators.splits import TRAIN
+from reelrank.plans.experiment import Evaluation
 from reelrank.queries import sql_parts as sql
 from reelrank.sources.tables import parquet_tables, read_table
 
@@ -132,3 +136,33 @@ RECENT_RELEASE_FLAG_SQL = f"""
            if(days_since_first <= 90, 1, 0) AS recent_release
     FROM train_ratings LEFT JOIN {sql.RATING_TIMES} USING (item_id)
 """
+
+
+def point_in_time_release_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the log, and give each pair release features from the training views known by then."""
+    tables = parquet_tables(spark, data_dir)
+    pairs = Evaluation().split_log(complete_rows(tables["train_ratings"]))
+    known = release.KnownReleases(pairs.where(F.col("split") == TRAIN), tables["film_years"])
+    return known.as_of(pairs).select(*VIEW, "split", "anchor_ts", release.RECENT_FLAG)
+
+
+POINT_IN_TIME_RELEASE_FEATURES_SQL = f"""
+    WITH pairs AS (
+        SELECT user_id, item_id, ts, {sql.split_name("greatest(1, n // 10)")} AS split
+        FROM {sql.NUMBERED_FIRST_VIEWS}
+    ), firsts AS (
+        SELECT *, min(ts) FILTER (split = 'train') OVER (PARTITION BY item_id ORDER BY ts) AS first
+        FROM pairs
+    ), known AS (
+        SELECT *, min(ts) FILTER (split = 'train' AND ts > first)
+                      OVER (PARTITION BY item_id ORDER BY ts) AS second
+        FROM firsts
+    )
+    SELECT user_id, item_id, ts, split,
+           if(year({sql.utc("first")}) < release_year, second, first) AS anchor_ts,
+           CASE year({sql.utc()}) - release_year
+               WHEN 0 THEN if((ts - anchor_ts) // 86400 <= 90, 1, 0)
+               WHEN 1 THEN if(dayofyear({sql.utc()}) <= 90, 1, 0)
+               ELSE 0 END AS recent_release
+    FROM known LEFT JOIN {sql.PLAUSIBLE_YEARS} USING (item_id)
+"""
