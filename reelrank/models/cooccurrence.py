@@ -5,7 +5,7 @@ dealt into shards. A task multiplies its shard in chunks of bounded size, one so
 time, and the shards' sparse rows are added up a tree. Only baskets and such rows are shuffled.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import chain, islice
 from math import ceil
 from typing import NamedTuple
@@ -17,15 +17,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import or_empty
+from reelrank.functions.arrays import or_empty, total_length
 from reelrank.functions.arrow import (
     flat_values,
     from_rows,
     list_lengths,
+    locate,
     row_of_values,
     split_rows,
     to_rows,
 )
+from reelrank.functions.hashing import scramble
 from reelrank.functions.numbers import floor_div, random_below, random_fraction
 from reelrank.operators.interactions import basket_pairs, user_baskets
 from reelrank.session import broadcast_if_small, materialize
@@ -65,20 +67,46 @@ def _tally(codes: np.ndarray, n_codes: int) -> tuple[np.ndarray, np.ndarray]:
     return found, counts[found]
 
 
-def _multiply(sources: pa.ChunkedArray, targets: pa.ChunkedArray, share: slice) -> Iterator[_Row]:
-    """One shard's rows, for the `share` of its source films that this task is to count."""
+def _multiply(
+    sources: pa.ChunkedArray,
+    targets: pa.ChunkedArray,
+    is_mine: Callable[[np.ndarray], np.ndarray],
+    mask: Mapping[int, np.ndarray] | None,
+) -> Iterator[_Row]:
+    """One shard's rows for this task's source films: whole, or just the cells of their `mask`."""
     target_codes, target_films = pd.factorize(flat_values(targets), sort=True)
     baskets = split_rows(target_codes, list_lengths(targets))
     source_codes, source_films = pd.factorize(flat_values(sources), sort=True)
-    mine = source_codes % share.step == share.start
+    chosen = is_mine(source_films)
+    mine = chosen[source_codes]
     by_source = row_of_values(sources)[mine][np.argsort(source_codes[mine])]
-    audiences = split_rows(by_source, np.bincount(source_codes)[share])
-    for film, users in zip(source_films[share], audiences):
+    audiences = split_rows(by_source, np.bincount(source_codes)[chosen])
+    # The counter of each wanted film, from 1. All other films fall into counter 0.
+    counters = np.zeros(len(target_films), np.int64)
+    for film, users in zip(source_films[chosen], audiences):
         watched = np.concatenate([baskets[user] for user in users.tolist()])
-        codes, counts = _tally(watched, len(target_films))
+        if mask is None:
+            codes, counts = _tally(watched, len(target_films))
+        else:
+            codes, found = locate(target_films, mask[film])
+            codes = codes[found]
+            counters[codes] = np.arange(1, len(codes) + 1)
+            counts = np.bincount(counters.take(watched), minlength=len(codes) + 1)[1:]
+            counters[codes] = 0
         yield _Row(film, len(users), target_films[codes], counts)
 
 
+def _take_mask(batches: Iterator[pa.RecordBatch]) -> tuple[dict, Iterator[pa.RecordBatch]]:
+    """The mask from the rows that come first in a task, and the baskets that follow them."""
+    mask = {}
+    for batch in batches:
+        rows = batch[: len(batch) - batch["src_item"].null_count]
+        mask.update(zip(rows["src_item"].to_pylist(), to_rows(rows["item_ids"])))
+        if len(rows) < len(batch):
+            return mask, chain([batch[len(rows) :]], batches)
+    return mask, batches
+
+
 def _chunks(batches: Iterable[pa.RecordBatch], chunk_pairs: int) -> Iterator[pa.Table]:
     held, n_pairs = [], 0
     for batch in batches:
@@ -153,25 +181,35 @@ def _merge_shards(rows: DataFrame, neighbours: int | None) -> DataFrame:
 
 
 def cooccurrence_rows(
-    baskets: DataFrame, neighbours: int | None = None, chunk_pairs: int = CHUNK_PAIRS
+    baskets: DataFrame,
+    neighbours: int | None = None,
+    chunk_pairs: int = CHUNK_PAIRS,
+    mask: DataFrame | None = None,
 ) -> DataFrame:
     """Per `src_item`: its `src_users`, the `dst_items` they saw, and the `counts` of those users.
 
     `baskets` are materialized (user_id, item_ids) rows. If they have a `sources` list, a user
     counts only towards the rows of those films. A row is in film order and includes the source
-    itself; given `neighbours`, it holds that many other films instead, strongest first.
+    itself; given `neighbours`, it holds that many other films instead, strongest first. Given a
+    materialized `mask` of (src_item, dst_items) rows, no other cell is counted, held or shuffled.
     """
     sources = "sources" if "sources" in baskets.columns else "item_ids"
-    n_pairs = baskets.agg(F.sum(F.size("item_ids"))).first()[0] or 1
+    n_pairs, masked = total_length(baskets, "item_ids") or 1, mask is not None
+    n_cells = total_length(mask, "dst_items") if masked else 0
     cores = baskets.sparkSession.sparkContext.defaultParallelism
     chunks = ceil(n_pairs / chunk_pairs)
     shards = max(min(chunks, cores), ceil(chunks / CHUNKS_PER_SHARD))
-    stripes = min(ceil(cores / shards), _MAX_STRIPES)
+    stripes = max(min(ceil(cores / shards), _MAX_STRIPES), ceil(2 * n_cells / MAX_HELD_COUNTS))
 
     def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, stripe = divmod(TaskContext.get().partitionId(), stripes)
+        wanted, batches = _take_mask(batches) if masked else (None, batches)
+
+        def is_mine(films: np.ndarray) -> np.ndarray:
+            return np.isin(films, list(wanted)) if masked else scramble(films) % stripes == stripe
+
         rows = chain.from_iterable(
-            _multiply(chunk[sources], chunk["item_ids"], slice(stripe, None, stripes))
+            _multiply(chunk[sources], chunk["item_ids"], is_mine, wanted)
             for chunk in _chunks(batches, chunk_pairs)
         )
         if chunks == 1:
@@ -179,12 +217,16 @@ def cooccurrence_rows(
         return _to_batches(shard, _combine(rows), None)
 
     first_task = (random_below(shards, 0, "user_id") * stripes).cast("int")
-    rows = (
-        baskets.withColumn("task", F.explode(F.sequence(first_task, first_task + stripes - 1)))
-        .drop("user_id")
-        .repartitionById(shards * stripes, "task")
-        .mapInArrow(count_task, _SCHEMA)
-    )
+    of_shard = F.explode(F.sequence(first_task, first_task + stripes - 1))
+    dealt = baskets.withColumn("task", of_shard).drop("user_id")
+    if masked:
+        stripe = random_below(stripes, 0, "src_item").cast("int")
+        of_stripe = F.explode(F.sequence(stripe, F.lit(shards * stripes - 1), F.lit(stripes)))
+        sent = mask.select("src_item", "dst_items", of_stripe).toDF("src_item", "item_ids", "task")
+        dealt = dealt.unionByName(sent, allowMissingColumns=True)
+    dealt = dealt.repartitionById(shards * stripes, "task")
+    in_order = dealt.sortWithinPartitions(F.isnull("src_item")) if masked else dealt
+    rows = in_order.mapInArrow(count_task, _SCHEMA)
     finished = chunks == 1
     while not finished:
         shards = ceil(shards / MERGE_FAN_IN)
@@ -193,16 +235,6 @@ def cooccurrence_rows(
     return rows.drop("shard")
 
 
-def strongest_neighbours(rows: DataFrame, neighbours: int) -> DataFrame:
-    """Cut full `cooccurrence_rows` to their strongest other films."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _to_batches(0, _from_table(batch), neighbours)
-
-    return rows.mapInArrow(cut, _SCHEMA).drop("shard")
-
-
 def row_entries(rows: DataFrame) -> DataFrame:
     """`cooccurrence_rows` as src_item, rank, dst_item, shared_users and src_users."""
     return rows.select("*", F.posexplode("dst_items").alias("place", "dst_item")).select(

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import sorted_structs
 from reelrank.functions.arrow import flat_values, row_of_values, to_rows
-from reelrank.models.block_inverse import TILE_SCHEMA, negated_inverse, read_tiles, tile_table
 from reelrank.models.blocks import spread
+from reelrank.models.cholesky import TILE_SCHEMA, Tile, inverse, read_tiles, tile_table
 from reelrank.models.cooccurrence import cooccurrence_rows
 from reelrank.models.interface import Ranker
 from reelrank.models.retrieval import CatalogueRanker, Scorer
@@ -70,9 +70,9 @@ def _gram_tiles(rows: DataFrame, n_films: int, side: int, l2: float) -> DataFram
         tile = np.eye(side) * (l2 if row == col else 0.0)
         for position, cells in zip(strips["position"].to_pylist(), strips["cells"]):
             tile[position % side] += np.frombuffer(cells.as_buffer())
-        return tile_table([(row, col, tile)])
+        return tile_table([Tile(row, col, tile)])
 
-    # Dealt in turn, since the tiles keep these partitions throughout the inversion.
+    # Dealt in turn, since hashing so few and so large groups would fill tasks unevenly.
     n_tiles = n_blocks * (n_blocks + 1) // 2
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(n_tiles, 2 * cores), ceil(n_tiles / _TILES_PER_TASK))
@@ -86,7 +86,7 @@ def _gram_tiles(rows: DataFrame, n_films: int, side: int, l2: float) -> DataFram
 
 
 def _weight_rows(tiles: DataFrame, n_films: int, side: int) -> DataFrame:
-    """Each row of the symmetric inverse over its diagonal entry, in which the sign cancels."""
+    """Each row of the symmetric inverse over minus its diagonal entry."""
 
     def cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,7 +125,7 @@ def fit_ease(log: DataFrame, l2: float = 250.0, max_tile_side: int = MAX_TILE_SI
     n_films = films.count()
     side = ceil(n_films / ceil(n_films / max_tile_side)) if n_films else 1
     gram = _gram_tiles(cooccurrence_rows(materialize(baskets)), n_films, side, l2)
-    weights = _weight_rows(negated_inverse(gram, ceil(n_films / side), side), n_films, side)
+    weights = _weight_rows(inverse(gram, ceil(n_films / side)), n_films, side)
     return weights.join(hint_if_small(films), "position").select("item_id", "position", "weights")
 
 

@@ -1,12 +1,14 @@
 """Linear autoencoders fitted film by film, each on its most co-watched neighbours.
 
 Every target film is one small regression on counts of shared users, so the fit suits any
-catalogue size. See Steck, "Embarrassingly Shallow Autoencoders for Sparse Data" (2019), and
-Steck et al., "ADMM SLIM" (2020).
+catalogue size. One product finds the neighbours and keeps nothing else. A second, masked one counts
+only the pairs that share a neighbourhood, so no table of all film pairs is ever stored. See Steck,
+"Embarrassingly Shallow Autoencoders for Sparse Data" (2019), and Steck et al., "ADMM SLIM" (2020).
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,35 +16,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import sorted_structs
-from reelrank.functions.arrow import flat_values, from_lengths, list_lengths, locate
-from reelrank.models.cooccurrence import cooccurrence_rows, strongest_neighbours
+from reelrank.functions.arrow import (
+    flat_values,
+    from_lengths,
+    list_lengths,
+    locate,
+    split_rows,
+    to_rows,
+)
+from reelrank.functions.numbers import random_below
+from reelrank.models.cooccurrence import cooccurrence_rows
 from reelrank.session import materialize
 
 # From stacked G[N,N] + l2 I and G[N,j] to columns of weights and whether each converged.
 _Solver = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+_LOOKUPS_AT_ONCE = 100_000
 
-def _look_up_counts(row: pa.Table, requests: pa.Table) -> pa.Table:
-    """Replace each request's `members` by their counts of users shared with this row's film."""
-    positions, found = locate(flat_values(row["dst_items"]), flat_values(requests["members"]))
-    counts = flat_values(row["counts"])[positions] * found
-    lists = from_lengths(counts, list_lengths(requests["members"]))
+
+def _look_up_counts(rows: pa.Table, requests: pa.Table) -> pa.Table:
+    """Replace each request's `members` by their counts of users shared with its `member`."""
+    requests = requests.sort_by("member")
+    sizes, rows = list_lengths(requests["members"]), rows.sort_by("src_item")
+    firsts = np.searchsorted(requests["member"].to_numpy(), rows["src_item"].to_numpy())
+    asked = split_rows(flat_values(requests["members"]), np.add.reduceat(sizes, firsts))
+    answers = []
+    for others, counts, members in zip(to_rows(rows["dst_items"]), to_rows(rows["counts"]), asked):
+        positions, found = locate(others, members)
+        answers.append(counts[positions] * found)
+    lists = from_lengths(np.concatenate(answers), sizes)
     return requests.drop_columns("members").append_column("gram", lists)
 
 
+def needed_counts(baskets: DataFrame, nearest: DataFrame) -> DataFrame:
+    """`cooccurrence_rows` for just the pairs of films that are among the `nearest` of one target.
+
+    Those pairs are themselves a co-occurrence, in which the targets stand in for users.
+    """
+    neighbourhoods = nearest.select("src_item", "dst_items").toDF("user_id", "item_ids")
+    mask = materialize(cooccurrence_rows(neighbourhoods).select("src_item", "dst_items"))
+    return cooccurrence_rows(baskets, mask=mask)
+
+
 def _regressions(baskets: DataFrame, neighbours: int) -> DataFrame:
     """Per target dst_item: its neighbours `src_items`, G[N,j] as `shared` and G[N,N] as `gram`."""
-    rows = materialize(cooccurrence_rows(baskets))
+    nearest = materialize(cooccurrence_rows(baskets, neighbours))
     requests = (
-        strongest_neighbours(rows, neighbours)
-        .withColumnsRenamed({"src_item": "dst_item", "dst_items": "members"})
+        nearest.withColumnsRenamed({"src_item": "dst_item", "dst_items": "members"})
         .select("*", F.posexplode("members").alias("place", "member"))
         .select("dst_item", "place", "member", F.get("counts", "place").alias("shared"), "members")
     )
+    groups = max(1, ceil(nearest.count() * neighbours**2 / _LOOKUPS_AT_ONCE))
     schema = "dst_item bigint, place int, member bigint, shared bigint, gram array<bigint>"
     return (
-        rows.groupBy("src_item")
-        .cogroup(requests.groupBy("member"))
+        needed_counts(baskets, nearest)
+        .groupBy(random_below(groups, 0, "src_item"))
+        .cogroup(requests.groupBy(random_below(groups, 0, "member")))
         .applyInArrow(_look_up_counts, schema)
         .groupBy("dst_item")
         .agg(sorted_structs("place", "member", "shared", "gram").alias("lines"))

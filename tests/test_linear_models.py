@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelrank.models import block_inverse, blocks, cooccurrence, ease
+from reelrank.models import blocks, cholesky, cooccurrence, ease
 from reelrank.models.ease import fit_ease
 from reelrank.models.item_weights import weights_ranker
-from reelrank.models.neighbourhood import fit_admm_slim, fit_ease_neighbours
+from reelrank.models.neighbourhood import fit_admm_slim, fit_ease_neighbours, needed_counts
 from reelrank.models.transitions import fit_transitions, recommend_from_latest
 from reelrank.operators.interactions import user_baskets
 from reelrank.queries import recommendations
@@ -69,6 +69,31 @@ def test_counts_do_not_depend_on_sharding(
         assert_rows(cooccurrence.cooccurrence_rows(baskets, neighbours, chunk_pairs), expected)
 
 
+@pytest.mark.parametrize("chunk_pairs, held_counts", [(10**6, 10**6), (60, 10**6), (450, 40)])
+def test_a_masked_product_has_exactly_the_masks_cells(
+    spark, baskets, dense, monkeypatch, chunk_pairs, held_counts
+):
+    monkeypatch.setattr(cooccurrence, "MAX_HELD_COUNTS", held_counts)
+    expected = []
+    for source, counts in list(enumerate(dense.gram.astype(int)))[::2]:
+        kept = sorted([source, *dense.neighbours(source, 30)[::7]])
+        films = [dense.films[other] for other in kept]
+        expected.append((dense.films[source], counts[source], films, counts[kept].tolist()))
+    mask = spark.createDataFrame([row[::2] for row in expected], ["src_item", "dst_items"])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert_rows(cooccurrence.cooccurrence_rows(baskets, None, chunk_pairs, mask), expected)
+
+
+def test_only_pairs_that_share_a_neighbourhood_are_counted(baskets, dense):
+    nearest = materialize(cooccurrence.cooccurrence_rows(baskets, 3))
+    cells = cooccurrence.row_entries(needed_counts(baskets, nearest))
+    groups = [dense.neighbours(target, 3) for target in range(len(dense.films))]
+    pairs = {(a, b) for near in groups for a in near for b in near}
+    assert len(pairs) < np.count_nonzero(dense.gram) / 10
+    expected = [(dense.films[a], dense.films[b], int(dense.gram[a, b])) for a, b in pairs]
+    assert_rows(cells.select("src_item", "dst_item", "shared_users"), expected)
+
+
 def test_panels_estimate_the_counts_of_large_audiences(spark):
     rng = random.Random(3)
     rows = [(u, f, 0) for u in range(3_000) for f in range(40) if rng.random() < 0.8 - f / 60]
@@ -85,21 +110,32 @@ def test_panels_estimate_the_counts_of_large_audiences(spark):
     assert list(estimates[-10:]) == [1.0] * 10
 
 
-@pytest.mark.parametrize("tile_side, panel_bytes", [(100, 10**6), (11, 10**6), (11, 0)])
-def test_tiled_ease_equals_the_closed_form(spark, rows, dense, monkeypatch, tile_side, panel_bytes):
-    monkeypatch.setattr(block_inverse, "MAX_BROADCAST_BYTES", panel_bytes)
+@pytest.mark.parametrize("tile_side", [100, 21, 9])
+def test_tiled_ease_equals_the_closed_form(spark, rows, dense, tile_side):
     model = rows_of(fit_ease(log_of(spark, rows), l2=5.0, max_tile_side=tile_side))
     assert [row[:2] for row in model] == [(film, place) for place, film in enumerate(dense.films)]
     weights = [np.frombuffer(row[2], "<f8") for row in model]
     np.testing.assert_allclose(weights, dense.ease(5.0).T, atol=1e-12)
 
 
-def test_tiles_are_not_shuffled_while_the_panel_is_small(spark, capsys):
-    parts = [(0, 0, 2 * np.eye(2)), (0, 1, np.eye(2)), (1, 1, 2 * np.eye(2))]
-    tiles = spark.createDataFrame(block_inverse.tile_table(parts))
-    block_inverse.negated_inverse(tiles, 2, 2).explain()
-    plan = capsys.readouterr().out
-    assert plan.count("Exchange") == plan.count("BroadcastExchange") > 0
+def test_each_tile_of_the_factor_and_its_inverse_is_stored_once(spark, monkeypatch):
+    noise = np.random.default_rng(0).normal(size=(210, 210))
+    matrix, stored = noise @ noise.T + np.eye(210), []
+    grid = matrix.reshape(3, 70, 3, 70).swapaxes(1, 2)
+    tiles = cholesky.tile_table((a, b, grid[a, b]) for a in range(3) for b in range(a, 3))
+
+    def record(panel):
+        stored.extend(rows_of(panel.select("row", "col")))
+        return materialize(panel)
+
+    monkeypatch.setattr(cholesky, "materialize", record)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        panels = cholesky.factorize(spark.createDataFrame(tiles), 3).toArrow()
+    assert stored == [(row, col) for row in range(3) for col in range(3)]
+    lower = np.linalg.cholesky(matrix)
+    for row, col, cells in cholesky.read_tiles(panels):
+        whole = lower.T if col > row else np.linalg.inv(lower)
+        np.testing.assert_allclose(cells, whole.reshape(3, 70, 3, 70)[row, :, col], atol=1e-10)
 
 
 def test_ease_submission(spark, awkward, awkward_dir, out):
