@@ -29,10 +29,10 @@ ScoringModel = Callable[[pa.Table], Scorer]
 BLOCK_BYTES = 32 * 2**20
 USERS_PER_BLOCK = 50_000
 
-_RANKED_SCHEMA = "user_id bigint, rank int, item_id bigint, score double"
-_RANKED_FIELDS = pa.schema({"user_id": "int64", "rank": "int32", "item_id": "int64", "score": "f8"})
+RANKED_SCHEMA = "user_id bigint, rank int, item_id bigint, score double"
+RANKED_FIELDS = pa.schema({"user_id": "int64", "rank": "int32", "item_id": "int64", "score": "f8"})
 
-_SCORES_AT_ONCE = 2**20
+SCORES_AT_ONCE = 2**20
 
 # Cutting a block copies the other side, so it pays only up to a point.
 _MAX_REFINEMENT = 64
@@ -62,7 +62,7 @@ def rank_block(
         return
     films = films.sort_by("item_id")
     item_ids, score = films["item_id"].to_numpy(), model(films)
-    step = ceil(_SCORES_AT_ONCE / len(films))
+    step = ceil(SCORES_AT_ONCE / len(films))
     for batch in users:
         for start in range(0, len(batch), step):
             chunk = batch.slice(start, step)
@@ -73,7 +73,7 @@ def rank_block(
             user_ids = chunk["user_id"].to_numpy()[rows]
             # Adding zero turns -0.0 into 0.0.
             lists = [user_ids, ranks, item_ids[columns], scores[rows, columns] + 0.0]
-            yield pa.record_batch(lists, schema=_RANKED_FIELDS)
+            yield pa.record_batch(lists, schema=RANKED_FIELDS)
 
 
 @dataclass(frozen=True)
@@ -108,13 +108,13 @@ class BlockGrid:
             return copies.repartitionById(n_tiles, "tile").groupBy("tile")
 
         def short_lists(some_users: pa.Table, some_films: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(rank_tile(some_users, some_films), _RANKED_FIELDS)
+            return pa.Table.from_batches(rank_tile(some_users, some_films), RANKED_FIELDS)
 
         row_start = random_below(self.user_blocks, 0, "user_id") * width
         user_side = send(users, F.transform(blocks_to_visit, lambda block: row_start + block))
         film_side = send(films, F.sequence(film_block, F.lit(n_tiles - 1), F.lit(width)))
         tiles = user_side.cogroup(film_side)
-        return top_k_per_user(tiles.applyInArrow(short_lists, _RANKED_SCHEMA), k)
+        return top_k_per_user(tiles.applyInArrow(short_lists, RANKED_SCHEMA), k)
 
 
 class CatalogueRanker:
@@ -139,7 +139,7 @@ class CatalogueRanker:
         if shared is None:
             return self._top_k_by_blocks(materialize(users), model, k, decimals)
         return users.mapInArrow(
-            lambda batches: rank_block(batches, shared.value, model, k, decimals), _RANKED_SCHEMA
+            lambda batches: rank_block(batches, shared.value, model, k, decimals), RANKED_SCHEMA
         )
 
     def _top_k_by_blocks(

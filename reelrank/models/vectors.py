@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.arrays import sorted_structs
 from reelrank.functions.arrow import expand_ranges, list_lengths, to_matrix
 from reelrank.functions.numbers import is_finite_vector
+from reelrank.models.inner_products import InnerProductSearch
 from reelrank.models.retrieval import Scorer, ScoringModel, rank_catalogue, with_seen
 from reelrank.operators.ranking import TOP_K
 from reelrank.operators.sequences import MAX_SEQUENCE_LENGTH, latest_views
@@ -44,7 +45,7 @@ def score_all_items(
     user_vectors: DataFrame, film_vectors: DataFrame, log: DataFrame, k: int = TOP_K
 ) -> DataFrame:
     """Each user's `k` best films by dot product, among all that they have not seen in `log`."""
-    return rank_catalogue(with_seen(user_vectors, log), film_vectors, dot_product, k)
+    return InnerProductSearch(film_vectors).top_k(with_seen(user_vectors, log), k)
 
 
 def score_with_model(

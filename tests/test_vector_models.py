@@ -1,17 +1,22 @@
 """Ranking and smoothing with saved vectors, against versions that score every pair."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from reelrank.functions.arrow import to_rows
+from reelrank.models import graph, inner_products
+from reelrank.models.inner_products import FilmBands, InnerProductSearch
 from reelrank.models.retrieval import CatalogueRanker, best_per_row, with_seen
 from reelrank.models.vector_index import approx_recommendations, build_index
 from reelrank.models.vectors import dot_product, usable_vectors
+from reelrank.operators.interactions import user_baskets
 from reelrank.plans.submissions import submit_factor_model
 from reelrank.queries import recommendations
+from reelrank.session import materialize
 from reelrank.sources.model_store import load_model, save_model
 from reelrank.sources.tables import parquet_tables
 from tests.support import (
@@ -53,6 +58,36 @@ def test_a_catalogue_too_large_to_broadcast_ranks_the_same(spark, awkward_dir):
     assert_matches_sql(lists, recommendations.SAVED_MODEL_SUBMISSION_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 4_000])
+def test_pruning_by_length_changes_no_list(spark, awkward_dir, monkeypatch, block_bytes):
+    monkeypatch.setattr(inner_products, "BAND_FILMS", 3)
+    users, films, log = vector_inputs(spark, awkward_dir)
+    lists = InnerProductSearch(films, block_bytes).top_k(with_seen(users, log), 10)
+    assert_matches_sql(lists, recommendations.SAVED_MODEL_SUBMISSION_SQL, awkward_dir)
+
+
+def test_blocks_and_bands_of_short_films_are_skipped(spark):
+    rng = np.random.default_rng(0)
+    tastes, vectors = rng.normal(size=(50, 8)), rng.normal(size=(4_000, 8))
+    vectors *= rng.lognormal(0, 0.4, (4_000, 1))
+    seen = np.argsort(-tastes @ vectors.T)[:, :6:2].tolist()
+    films = pa.table({"item_id": range(4_000), "embedding": vectors.tolist()})
+    users = pa.table({"user_id": range(50), "embedding": tastes.tolist(), "seen": seen})
+    lists = (best_unseen(u, dict(enumerate(vectors @ tastes[u])), seen[u]) for u in range(50))
+    expected = [row for own in lists for row in own]
+
+    (batch,) = users.append_column("floor", pa.nulls(50, pa.float64())).to_batches()
+    found, n_scores = FilmBands(films).search(batch, 10)
+    assert found["item_id"].to_pylist() == [row[2] for row in expected]
+    assert n_scores < 50 * 4_000 / 2
+
+    search = InnerProductSearch(spark.createDataFrame(films), block_bytes=32_000)
+    users = spark.createDataFrame(users)
+    visits = search.visits(users, search.first_lists(users, 10), 10)
+    assert 0 < sum(row.blocks for row in visits.collect()) < 50 * 9 / 2
+    assert_rows(search.top_k(users, 10), expected)
+
+
 def test_of_several_cut_offs_the_first_counts(spark, awkward_dir, out):
     full = rows_of(recommendations.saved_model_submission(spark, awkward_dir, out))
     *_, log = vector_inputs(spark, awkward_dir)
@@ -108,7 +143,18 @@ def test_a_caller_can_supply_another_sequence_model(spark, awkward, awkward_dir)
         assert score == pytest.approx(-abs(film - last))
 
 
-def test_graph_propagation_equals_dense_matrix_powers(spark, awkward, awkward_dir):
+def test_a_tile_holds_one_block_of_the_users_and_one_slice_of_the_films(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TILE_SIDE", 100)
+    log = spark.range(200 * 300).selectExpr("id % 200 AS user_id", "id DIV 200 AS item_id")
+    edges = graph.ViewingGraph(materialize(user_baskets(log))).edges
+    tiles = edges.selectExpr("tile", "size(item_ids) AS films").groupBy("tile", "films").count()
+    sizes = [row[1:] for row in tiles.collect()]
+    assert len(sizes) == 2 * 3 and np.max(sizes) < 130 and np.prod(sizes, axis=1).sum() == 200 * 300
+
+
+@pytest.mark.parametrize("side", [1_000, 9])
+def test_propagation_equals_dense_matrix_powers(spark, awkward, awkward_dir, monkeypatch, side):
+    monkeypatch.setattr(graph, "TILE_SIDE", side)
     users, films = usable(awkward["user_vectors"]), usable(awkward["film_vectors"])
     nodes = [("film", film) for film in sorted(films)] + [("user", user) for user in sorted(users)]
     edges = np.zeros((len(nodes), len(nodes)))
