@@ -1,9 +1,10 @@
 """Windows over each user's views in time order that stay parallel when one user is huge.
 
 A plain window by user would sort a shared account's whole history in one task. Here a heavy
-user's history is cut at hour boundaries into slices, windows run per slice, and a little
-information is carried across the cuts so that results equal the unsliced ones exactly. Ordinary
-users have one slice, marked null. They are shuffled once and take no part in the stitching.
+user's history is cut into slices: at hour boundaries, and inside a crowded hour between seconds
+or films. Windows run per slice, and a little information is carried across the cuts so that results
+equal the unsliced ones exactly. Ordinary users have one slice, marked null. They are shuffled once
+and take no part in the stitching.
 """
 
 from collections.abc import Mapping
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.calendar import HOUR
 from reelrank.functions.numbers import floor_div, random_fraction
-from reelrank.operators.interactions import complete_rows, user_activity
-from reelrank.operators.skew import HOT_ROWS
-from reelrank.session import broadcast_if_small
+from reelrank.operators.interactions import VIEW, complete_rows, user_activity
+from reelrank.operators.numbering import encode_ids
+from reelrank.operators.skew import HOT_ROWS, salted_join
+from reelrank.session import broadcast_if_small, materialize
 
 _SLICE = ["user_id", "slice"]
+_HOUR = ["user_id", "hour"]
 
 
 def time_order() -> WindowSpec:
@@ -25,21 +28,38 @@ def time_order() -> WindowSpec:
     return Window.partitionBy(_SLICE).orderBy("ts", "item_id")
 
 
+def _rows_before(rows: DataFrame, within: list[str], order: list[str]) -> DataFrame:
+    """Each cell of `order` with its `count` of rows, and that of the `earlier` cells `within`."""
+    earlier = F.sum("count").over(Window.partitionBy(within).orderBy(order)) - F.col("count")
+    return broadcast_if_small(rows.groupBy(*within, *order).count().withColumn("earlier", earlier))
+
+
+def _within_hours(crowded: DataFrame, slice_rows: int) -> DataFrame:
+    """Add to `earlier` the rows of the hour's earlier cells, each a second and a range of films."""
+    films = encode_ids(crowded, "item_id", "films")
+    ranges = materialize(films.withColumn("films", floor_div(F.col("films") - 1, slice_rows)))
+    rows = salted_join(crowded.withColumnRenamed("earlier", "by_hour"), ranges, "item_id")
+    cells = _rows_before(rows, _HOUR, ["ts", "films"]).drop("count")
+    placed = rows.join(cells, [*_HOUR, "ts", "films"])
+    return placed.withColumn("earlier", F.col("by_hour") + F.col("earlier")).select(crowded.columns)
+
+
 def _ordinary_and_sliced(log: DataFrame, slice_rows: int) -> tuple[DataFrame, DataFrame]:
     """Ordinary users' rows, repeats still in, and heavy users' distinct views with their `slice`.
 
-    A slice holds at most `slice_rows` views plus those of one hour.
+    A slice is a range of (ts, item_id) that holds fewer than twice `slice_rows` views.
     """
     rows = complete_rows(log)
     unsliced = rows.withColumn("slice", F.lit(None).cast("bigint"))
     heavy = broadcast_if_small(user_activity(log).where(F.col("activity") > slice_rows))
     if heavy.isEmpty():
         return unsliced, unsliced.limit(0)
-    hour = ["user_id", "hour"]
     hot = rows.join(heavy, "user_id", "left_semi").withColumn("hour", floor_div(F.col("ts"), HOUR))
-    earlier = F.sum("count").over(Window.partitionBy("user_id").orderBy("hour")) - F.col("count")
-    cuts = hot.groupBy(hour).count().select(*hour, floor_div(earlier, slice_rows).alias("slice"))
-    sliced = hot.join(broadcast_if_small(cuts), hour).drop("hour").distinct()
+    hours, is_crowded = _rows_before(hot, ["user_id"], ["hour"]), F.col("count") > slice_rows
+    hot = hot.join(hours, _HOUR)
+    if not hours.where(is_crowded).isEmpty():
+        hot = hot.where(~is_crowded).union(_within_hours(hot.where(is_crowded), slice_rows))
+    sliced = hot.select(*VIEW, floor_div(F.col("earlier"), slice_rows).alias("slice")).distinct()
     return unsliced.join(heavy, "user_id", "left_anti"), sliced
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.operators import skew
 from reelrank.operators.interactions import distinct_views, user_activity
 from reelrank.operators.numbering import decode_ids, encode_ids, with_offset
 from reelrank.operators.sequences import sequence_examples
@@ -12,6 +13,7 @@ from reelrank.operators.sessions import sessions, with_session_size
 from reelrank.operators.skew import salted_join
 from reelrank.operators.splits import split_by_ratio, split_leave_one_out
 from reelrank.operators.timeline import look_back, number_first_views, number_views, time_order
+from reelrank.queries import catalogue, datasets, examples
 from tests.support import assert_rows, histories, log_of, rows_of, settings
 
 
@@ -48,6 +50,18 @@ def test_no_window_holds_a_whole_hot_user(spark):
     assert places.agg(F.max("place")).first()[0] <= 100 + 6 + 2
 
 
+@pytest.mark.parametrize("per_second", [500, 1_000_000])
+def test_a_million_views_in_one_hour_are_spread_and_numbered_exactly(spark, per_second):
+    hot = spark.range(1_000_000).selectExpr(
+        "7L AS user_id", f"3 * (id % {per_second}) AS item_id", f"id DIV {per_second} AS ts"
+    )
+    numbered = number_views(hot.union(hot.where("item_id % 1000 = 0")), slice_rows=100_000)
+    exact = F.expr(f"seq_no = ts * {per_second} + item_id / 3 + 1 AND n_views = 1000000")
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(exact)).collect()
+    assert sum(row[1] for row in tasks) == sum(row[2] for row in tasks) == 1_000_000
+    assert len(tasks) > 2 and max(row[1] for row in tasks) <= 600_000
+
+
 @pytest.mark.parametrize("how, size", [("inner", "activity"), ("left", "activity"), ("left", None)])
 def test_a_salted_join_equals_the_plain_one(log, how, size):
     facts = user_activity(log)
@@ -65,6 +79,24 @@ def test_a_salted_join_spreads_even_exact_copies(spark):
     assert sum(per_task.values()) == 1_600 and max(per_task.values()) <= 800
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        catalogue.interaction_time_features,
+        catalogue.point_in_time_release_features,
+        datasets.load_training_dataset,
+        examples.labelled_feature_rows,
+    ],
+)
+def test_joins_by_film_are_salted_when_nothing_is_broadcast(spark, awkward_dir, monkeypatch, job):
+    expected, salted = rows_of(job(spark, awkward_dir)), []
+    monkeypatch.setattr(salted_join, "__defaults__", (None, "inner", 20, 0))
+    monkeypatch.setattr(skew, "broadcast_if_small", lambda hot: salted.append(hot.count()) or hot)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(job(spark, awkward_dir)) == expected
+    assert salted and all(salted)
+
+
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     views = distinct_views(log_of(spark, [(1, 0, ts) for ts in (-1800, 0, 1800, 3601, 3601)]))
     assert rows_of(sessions(views)) == [(1, -1800, 1800, 3), (1, 3601, 3601, 1)]
