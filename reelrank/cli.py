@@ -1,4 +1,4 @@
-"""The command line: list jobs, run one, prepare a dataset, or carry out a run or a comparison."""
+"""The command line: list or run jobs, prepare a dataset, train, compare, or serve a saved run."""
 
 import argparse
 import inspect
@@ -7,12 +7,15 @@ import sys
 import tomllib
 from collections.abc import Sequence
 
+from reelrank.operators.ranking import TOP_K
 from reelrank.plans.comparison import ComparisonConfig, compare_models
 from reelrank.plans.prepare import RECIPES, prepare_dataset
 from reelrank.plans.run import RunConfig, run
+from reelrank.plans.saved_run import recommend_from_run
 from reelrank.queries import all_jobs
 from reelrank.session import build_session
 from reelrank.sources.model_store import save_table
+from reelrank.sources.tables import SCHEMAS
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -49,6 +52,12 @@ def _compare(arguments: argparse.Namespace) -> None:
     compare_models(build_session(arguments.master), config).show()
 
 
+def _recommend(arguments: argparse.Namespace) -> None:
+    reader = build_session(arguments.master).read.schema(SCHEMAS["train_ratings"])
+    views = reader.parquet(*arguments.views)
+    recommend_from_run(arguments.run_folder, views, arguments.output_folder, arguments.k).show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelrank", description=__doc__)
     parser.add_argument("--master", help="Spark master URL; by default the one spark-submit gives")
@@ -75,6 +84,13 @@ def _parser() -> argparse.ArgumentParser:
     compare = commands.add_parser("compare", help="submit the best of the models in a TOML file")
     compare.add_argument("config")
     compare.set_defaults(action=_compare)
+
+    later = commands.add_parser("recommend", help="submit from a saved run, without fitting again")
+    later.add_argument("run_folder")
+    later.add_argument("output_folder")
+    later.add_argument("views", nargs="+", help="Parquet tables with user_id, item_id and ts")
+    later.add_argument("-k", type=int, default=TOP_K, help="films per user")
+    later.set_defaults(action=_recommend)
     return parser
 
 

@@ -3,12 +3,15 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.models import cooccurrence
+from reelrank.models.external import score_histories
 from reelrank.models.graph import lightgcn_propagate
 from reelrank.models.popularity import fit_popularity, recommend_popular
 from reelrank.models.recommenders import NeighbourEase, SparseLinear, Transitions, make_recommender
 from reelrank.models.retrieval import ScoringModel
+from reelrank.models.stand_ins import save_autoencoder, save_feature_model
 from reelrank.models.vector_index import approx_recommendations, build_index
 from reelrank.models.vectors import (
     EMBEDDING_SIZE,
@@ -16,8 +19,10 @@ from reelrank.models.vectors import (
     score_with_model,
     usable_vectors,
 )
-from reelrank.operators.interactions import user_baskets
+from reelrank.operators.interactions import PAIR, VIEW, present, user_baskets
 from reelrank.plans.experiment import fit_whole_log, submit
+from reelrank.plans.reranking import rerank_and_submit
+from reelrank.plans.saved_run import recommend_from_run
 from reelrank.plans.submissions import (
     blend_static_and_sequential,
     save_factor_model,
@@ -89,6 +94,20 @@ def ease_submission(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _fit_and_submit(spark, data_dir, out_dir, "ease")
 
 
+def recommend_from_saved_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_dir: str | None = None
+) -> DataFrame:
+    """Serve old and new users from a saved run, by default a fresh one of `ease` on the log."""
+    folder, tables = out_dir or work_folder(spark, "saved-run"), parquet_tables(spark, data_dir)
+    log = tables["train_ratings"].select(VIEW).where(present(*PAIR))
+    if run_dir is None:
+        run_dir = f"{folder}/run"
+        fit_whole_log(make_recommender("ease"), log, run_dir)
+    lists = recommend_from_run(run_dir, log.union(tables["rating_feed"].select(VIEW)), folder)
+    old_users = log.select("user_id").distinct().withColumn("new_user", F.lit(False))
+    return lists.join(old_users, "user_id", "left").fillna({"new_user": True})
+
+
 def sparse_linear_submission(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -191,6 +210,28 @@ def score_sequences_with_model(
     return score_with_model(tables["train_ratings"], usable_vectors(tables["film_vectors"]), model)
 
 
+def score_histories_with_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Apply a saved autoencoder to each user's whole set of films, and submit ten unseen ones."""
+    folder, tables = out_dir or work_folder(spark, "autoencoder"), parquet_tables(spark, data_dir)
+    if model_dir is None:
+        model_dir = f"{folder}/model"
+        save_autoencoder(tables["film_vectors"], model_dir)
+    return submit(score_histories(tables["train_ratings"], model_dir), folder, "autoencoder")
+
+
+def rerank_candidates_with_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score each user's 100 co-watched candidates with a saved feature model, and submit ten."""
+    folder, tables = out_dir or work_folder(spark, "rerank"), parquet_tables(spark, data_dir)
+    if model_dir is None:
+        model_dir = f"{folder}/model"
+        save_feature_model(tables, model_dir)
+    return rerank_and_submit(tables, model_dir, folder)
+
+
 def graph_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth the saved user and film vectors over two layers of the viewing graph."""
     tables = parquet_tables(spark, data_dir)
