@@ -1,14 +1,17 @@
 """Taking in delivered files and checking tables. What does not fit goes to a quarantine."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import ID_DIGITS, matches, parse_id
 from reelrank.operators.interactions import VIEW
 from reelrank.operators.validation import count_failures, failing_rows
+from reelrank.session import broadcast_if_small
 from reelrank.sources.deliveries import FILE, DeliveredTables, scan_lines
-from reelrank.sources.model_store import save_table
-from reelrank.sources.stored_table import StoredTable, by_value
+from reelrank.sources.files import publishing
+from reelrank.sources.model_store import read_parts, save_table
 from reelrank.sources.tables import SCHEMAS, TRAINING_TABLES, Tables, require_tables
 
 RATINGS_FILE = "train_ratings.csv"
@@ -40,32 +43,37 @@ def _parse_rating(line: Column) -> Column:
 
 
 class RatingIngest:
-    """A `log` table and a `quarantine` table under `folder`, both filled batch by batch."""
+    """A `log` table and a `quarantine` table under `folder`, both filled batch by batch.
+
+    A load adds one folder to each, with a partition for every batch that is new to it.
+    """
+
+    _SCHEMAS = {"quarantine": "rejected_line string", "log": SCHEMAS["train_ratings"]}
 
     def __init__(self, spark: SparkSession, folder: str):
-        def by_batch(name: str, columns: str) -> StoredTable:
-            schema = f"batch_id bigint, {columns}"
-            return StoredTable(spark, f"{folder}/{name}", schema, by_value("batch_id"))
+        self.spark, self.folder = spark, folder
 
-        self.spark = spark
-        self.log = by_batch("log", SCHEMAS["train_ratings"])
-        self.quarantine = by_batch("quarantine", "rejected_line string")
+    def read(self, table: str) -> DataFrame:
+        schema = f"batch_id bigint, {self._SCHEMAS[table]}"
+        return read_parts(self.spark, f"{self.folder}/{table}", schema)
 
     def load(self, root: str, line_end: str | None = None) -> None:
         """Add the rating files under `root`. Each table skips the batches it holds already."""
-        line = F.col("line_text")
+        line, load = F.col("line_text"), f"load={uuid.uuid4()}"
         lines = _lines_of(self.spark, root, RATINGS_FILE, line_end)
         parsed = lines.where(~F.col("is_first")).withColumn("row", _parse_rating(line))
         accepted = parsed.where("row IS NOT NULL").select("batch_id", "row.*")
         rejected = parsed.where("row IS NULL").select("batch_id", line.alias("rejected_line"))
-        for table, rows in ((self.quarantine, rejected), (self.log, accepted)):
-            loaded = F.col("batch_id").isin(table.partitions())
-            table.commit(table.next_label("load"), rows.where(~loaded))
+        for table, rows in {"quarantine": rejected, "log": accepted}.items():
+            loaded = broadcast_if_small(self.read(table).select("batch_id").distinct())
+            new = rows.join(loaded, "batch_id", "left_anti")
+            with publishing(self.spark, f"{self.folder}/{table}/{load}") as staging:
+                new.write.partitionBy("batch_id").parquet(staging)
 
     def outcomes(self) -> DataFrame:
         """One row per line taken in so far: whether it was `accepted`, and its values or text."""
-        accepted = self.log.read().withColumn("accepted", F.lit(True))
-        rejected = self.quarantine.read().withColumn("accepted", F.lit(False))
+        accepted = self.read("log").withColumn("accepted", F.lit(True))
+        rejected = self.read("quarantine").withColumn("accepted", F.lit(False))
         return accepted.unionByName(rejected, allowMissingColumns=True).select(
             "batch_id", "accepted", *VIEW, "rejected_line"
         )

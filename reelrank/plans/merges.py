@@ -1,6 +1,8 @@
 """Stored tables that are built once and then kept current from new deliveries.
 
-Merging the same rows again changes nothing, and a merge that stops leaves the table as it was.
+Each is a plain Parquet folder. A merge joins it with the delivery into a new folder, which then
+takes its place. A merge that stops thus leaves the table as it was, and merging the same rows again
+changes nothing. Since a merge rewrites its table, these jobs suit few and large deliveries.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +12,15 @@ from reelrank.functions.text import is_quoted, parse_id, unquote
 from reelrank.models.cooccurrence import added_pair_counts, pair_counts
 from reelrank.operators.interactions import PAIR, complete_rows, seen_pairs, user_baskets
 from reelrank.session import materialize
-from reelrank.sources.stored_table import INITIAL, StoredTable, by_bucket, by_value
+from reelrank.sources.files import last_complete
+from reelrank.sources.model_store import load_model, load_table, save_model, save_once, save_table
 
 TITLES_FILE = "titles.tsv"
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
+_FILM_PAIR = ["item_a", "item_b"]
+
 
 def _parse_title_lines(lines: DataFrame) -> DataFrame:
     """The data lines of the title files, with item_id and title; either is null in a bad line."""
@@ -33,36 +38,33 @@ class TitleCatalogue:
     """Film titles, each remembering the line it came from so that batches may come in any order."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        line = "batch_id bigint, line_no bigint"
-        schema = f"item_id bigint, title string, original_title string, {line}"
-        self.titles = StoredTable(
-            spark, f"{folder}/titles", schema, by_bucket("item_id"), ["item_id"]
-        )
-        rejected = f"{line}, line_text string"
-        self.quarantine = StoredTable(
-            spark, f"{folder}/quarantine", rejected, by_value("batch_id"), ["batch_id", "line_no"]
-        )
+        self.spark, self.path, self.quarantine = spark, f"{folder}/titles", f"{folder}/quarantine"
 
     def initialize(self, titles: DataFrame) -> None:
-        self.titles.commit(INITIAL, titles.withColumn("original_title", F.col("title")))
+        unsourced = dict.fromkeys(["batch_id", "line_no"], F.lit(None).cast("bigint"))
+        rows = titles.select("item_id", "title", F.col("title").alias("original_title"))
+        save_once(self.spark, self.path, lambda: rows.withColumns(unsourced))
 
     def merge(self, lines: DataFrame) -> None:
         """Upsert the title files among delivered `lines`. Per film the newest valid line wins."""
         parsed = _parse_title_lines(lines)
         is_valid = F.col("item_id").isNotNull() & F.col("title").isNotNull()
-        self.quarantine.commit(self.quarantine.next_label("merge"), parsed.where(~is_valid))
+        rejected = parsed.where(~is_valid).select("batch_id", "line_no", "line_text")
+        if last_complete(self.spark, self.quarantine):
+            rejected = rejected.union(load_table(self.spark, self.quarantine)).distinct()
+        save_table(rejected, self.quarantine)
+
         source = F.struct("batch_id", "line_no", "title")
         newest = parsed.where(is_valid).groupBy("item_id").agg(F.max(source).alias("new"))
-        winners = self.titles.beside(newest).where(F.col("new") > source)
-        self.titles.commit(
-            self.titles.next_label("merge"), winners.select("item_id", "original_title", "new.*")
-        )
+        both = load_table(self.spark, self.path).join(newest, "item_id", "full")
+        winners = both.withColumn("winner", F.greatest("new", source))
+        save_table(winners.select("item_id", "original_title", "winner.*"), self.path)
 
     def read(self) -> DataFrame:
         """item_id, title, how it differs from the initial catalogue, and the batch it came in."""
         original = F.col("original_title")
         change = F.when(original.isNull(), INSERTED).when(original != F.col("title"), UPDATED)
-        return self.titles.read().select(
+        return load_table(self.spark, self.path).select(
             "item_id", "title", change.otherwise(UNCHANGED).alias("change_type"), "batch_id"
         )
 
@@ -75,81 +77,63 @@ class ViewingHistory:
     """Who has seen what: first_ts and last_ts per user and film, and the row's latest change."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = (
-            "user_id bigint, item_id bigint, first_ts bigint, last_ts bigint, change_type string"
-        )
-        self.pairs = StoredTable(spark, f"{folder}/pairs", schema, by_bucket("user_id"), PAIR)
+        self.spark, self.path = spark, f"{folder}/pairs"
 
     def initialize(self, log: DataFrame) -> None:
         ranges = _time_ranges(log, "first_ts", "last_ts")
-        self.pairs.commit(INITIAL, ranges.withColumn("change_type", F.lit(UNCHANGED)))
+        save_once(self.spark, self.path, lambda: ranges.withColumn("change_type", F.lit(UNCHANGED)))
 
     def merge(self, views: DataFrame) -> None:
-        """Widen the stored ranges by `views`, writing only the pairs that change."""
+        """Widen the stored ranges by `views`, and add the pairs that are new."""
         widened = (F.col("earliest") < F.col("first_ts")) | (F.col("latest") > F.col("last_ts"))
         change = F.when(F.col("first_ts").isNull(), INSERTED).when(widened, UPDATED)
-        merged = self.pairs.beside(_time_ranges(views, "earliest", "latest")).select(
+        both = self.read().join(_time_ranges(views, "earliest", "latest"), PAIR, "full")
+        merged = both.select(
             *PAIR,
             F.least("first_ts", "earliest").alias("first_ts"),
             F.greatest("last_ts", "latest").alias("last_ts"),
-            change.alias("change_type"),
+            change.otherwise(F.col("change_type")).alias("change_type"),
         )
-        self.pairs.commit(self.pairs.next_label("merge"), merged.where("change_type IS NOT NULL"))
+        save_table(merged, self.path)
 
     def read(self) -> DataFrame:
-        return self.pairs.read()
+        return load_table(self.spark, self.path)
 
 
 class CooccurrenceCounts:
-    """Users per pair of films, with the seen pairs that are needed to keep the counts current."""
+    """Users per pair of films, with the seen pairs that are needed to keep the counts current.
+
+    The two tables are replaced together, so no stop can leave one ahead of the other.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        pair = "user_id bigint, item_id bigint"
-        self.seen = StoredTable(spark, f"{folder}/seen", pair, by_bucket("user_id"))
-        schema = "item_a bigint, item_b bigint, users_before bigint, users_after bigint"
-        self.counts = StoredTable(
-            spark, f"{folder}/counts", schema, by_bucket("item_a"), ["item_a", "item_b"]
-        )
+        self.spark, self.path = spark, f"{folder}/cooccurrence"
 
     def initialize(self, log: DataFrame) -> None:
-        self.seen.commit(INITIAL, seen_pairs(log))
-        self._catch_up()
+        if not last_complete(self.spark, self.path):
+            counts = pair_counts(materialize(user_baskets(log))).select("*", "n_users")
+            named = counts.toDF(*_FILM_PAIR, "users_before", "users_after")
+            save_model({"seen": seen_pairs(log), "counts": named}, self.path)
 
     def update(self, views: DataFrame) -> None:
         """Store the pairs among `views` that are new, and raise the counts by them."""
-        self._catch_up()
-        self.seen.commit(self.seen.next_label("update"), self.seen.missing(seen_pairs(views)))
-        self._catch_up()
-
-    def _catch_up(self) -> None:
-        """Count the latest seen pairs, unless that is done. A stop may have come in between."""
-        labels = self.seen.labels()
-        if labels == self.counts.labels():
+        stored = load_model(self.spark, self.path)
+        added = materialize(seen_pairs(views).join(stored["seen"], PAIR, "left_anti"))
+        if added.isEmpty():
             return
-        added = self.seen.committed(labels[-1])
-        if len(labels) == 1:
-            growth = pair_counts(materialize(user_baskets(added)))
-        else:
-            users = materialize(added.select("user_id").distinct())
-            earlier = self.seen.matching(users).join(added, PAIR, "left_anti")
-            growth = materialize(added_pair_counts(earlier, added))
-        stored = self.counts.read(self.counts.partitions(growth)).drop("users_before").hint("merge")
-        before = F.zeroifnull("users_after")
-        grown = growth.join(stored, ["item_a", "item_b"], "left").withColumns(
-            {"users_before": before, "users_after": before + F.col("n_users")}
+        both = stored["counts"].join(added_pair_counts(stored["seen"], added), _FILM_PAIR, "full")
+        counts = both.select(
+            *_FILM_PAIR,
+            F.zeroifnull("users_before").alias("users_before"),
+            (F.zeroifnull("users_after") + F.zeroifnull("n_users")).alias("users_after"),
         )
-        self.counts.commit(labels[-1], grown)
+        save_model({"seen": stored["seen"].union(added), "counts": counts}, self.path)
 
     def growth(self) -> DataFrame:
         """The pairs whose count has grown, with its initial and its current value."""
-        updates = self.counts.labels()[1:]
-        changes = self.counts.committed(*updates)
-        if len(updates) < 2:
-            return changes
-        return changes.groupBy("item_a", "item_b").agg(
-            F.min("users_before").alias("users_before"), F.max("users_after").alias("users_after")
-        )
+        return load_model(self.spark, self.path)["counts"].where("users_after > users_before")
 
     def read(self) -> DataFrame:
         """The current `n_users` of every pair item_a <= item_b."""
-        return self.counts.read().select("item_a", "item_b", F.col("users_after").alias("n_users"))
+        counts = load_model(self.spark, self.path)["counts"]
+        return counts.select(*_FILM_PAIR, F.col("users_after").alias("n_users"))

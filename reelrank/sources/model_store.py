@@ -1,9 +1,10 @@
 """Saved models and reports: Parquet tables that appear whole or not at all."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from reelrank.session import run_side_by_side
 from reelrank.sources.files import (
@@ -26,6 +27,25 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> None:
+    """Publish a table's first contents, unless it has some already."""
+    if not last_complete(spark, path):
+        save_table(build(), path)
+
+
+def load_table(spark: SparkSession, path: str) -> DataFrame:
+    """The last `save_table` that finished. It is an error if none did."""
+    return spark.read.parquet(_last_saved(spark, path))
+
+
+def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """These columns of all that has been added to the folder `path`; no rows if nothing has."""
+    columns = StructType.fromDDL(schema)
+    if not exists(spark, path):
+        return spark.createDataFrame([], columns).limit(0)
+    return spark.read.schema(columns).parquet(path).select(columns.names)
+
+
 def write_observed(rows: DataFrame, path: str, *aggregates: Column) -> list:
     """Write `rows`, and return the values of `aggregates` over them without reading them again."""
     seen, names = Observation(), [f"value_{place}" for place in range(len(aggregates))]

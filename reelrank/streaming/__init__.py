@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current from the live feed of views.
 
-Views can arrive years late and still have to count, which a watermark would not allow. So the
-jobs keep their state in stored tables and merge each micro-batch into them, exactly once.
+What a job has to remember lives in Spark's state store, so a micro-batch reads no stored table and
+writes only what it changed. Views can arrive years late and still have to count, so no job sets a
+watermark and state is never dropped. On a large feed, use the RocksDB state store.
 """

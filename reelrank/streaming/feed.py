@@ -1,11 +1,13 @@
 """The feed as a stream, and what all jobs on it have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelrank.sources.stored_table import Partitioning, StoredTable
+from reelrank.sources.files import publishing
+from reelrank.sources.model_store import read_parts
 from reelrank.sources.tables import SCHEMAS
 
 FEED_SCHEMA = SCHEMAS["rating_feed"]
@@ -22,43 +24,59 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 
 
 class FeedJob(ABC):
-    """A job whose tables and stream checkpoint live under `folder`.
+    """A job of one stream for each table that it writes under `folder`, beside its checkpoints.
 
-    After a stop Spark replays the unfinished micro-batch under the same number. Each table
-    commits under that number, so the tables that had taken the batch skip it.
+    After a stop Spark replays the unfinished micro-batch from the state before it, under the same
+    number. Both kinds of sink then hold that batch exactly once.
     """
 
-    # A partition is compacted once this many micro-batches have changed it.
-    compact_after = 50
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def table(
-        self, name: str, schema: str, partitioning: Partitioning, **options: object
-    ) -> StoredTable:
-        """A table that remembers just the latest batch, since no other can be replayed."""
-        options |= {"compact_after": self.compact_after, "remembered": 1}
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partitioning, **options)
-
     @abstractmethod
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Merge one micro-batch of feed rows, committing to each table under `label`."""
+    def writers(self, feed: DataFrame) -> list[DataStreamWriter]: ...
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def _process(self, batch: DataFrame, number: int) -> None:
-        self.apply(batch, f"batch-{number}")
+    def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+
+    def appended(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        """Append a stream to the table `name` through Spark's Parquet sink."""
+        return self._writer(name, rows).format("parquet").option("path", f"{self.folder}/{name}")
+
+    def by_batch(
+        self,
+        name: str,
+        rows: DataFrame,
+        summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> DataStreamWriter:
+        """Publish each micro-batch's new or changed rows, summarized, as `name`/batch=NUMBER."""
+
+        def write(batch: DataFrame, number: int) -> None:
+            with publishing(self.spark, f"{self.folder}/{name}/batch={number}") as staging:
+                summarize(batch).write.parquet(staging)
+
+        return self._writer(name, rows).outputMode("update").foreachBatch(write)
+
+    def table(self, name: str, schema: str) -> DataFrame:
+        """All that has been written to `name`."""
+        return read_parts(self.spark, f"{self.folder}/{name}", schema)
 
-    def start(self, feed: DataFrame, **trigger: object) -> StreamingQuery:
+    def start(self, feed: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Follow any stream with the feed's columns, under a trigger such as `processingTime`."""
-        writer = feed.writeStream.foreachBatch(self._process)
-        writer = writer.trigger(**trigger) if trigger else writer
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        writers = self.writers(feed)
+        return [(writer.trigger(**trigger) if trigger else writer).start() for writer in writers]
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        self.start(feed, availableNow=True).awaitTermination()
+        queries = self.start(feed, availableNow=True)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
         return self.read()

@@ -1,95 +1,127 @@
 """Jobs that start from the stored log and keep one small row per film or user up to date."""
 
+from abc import abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from reelrank.functions.arrays import or_empty
 from reelrank.operators.ballots import first_places, ordered_lists
-from reelrank.operators.interactions import complete_rows, user_baskets
-from reelrank.operators.ranking import TOP_K
+from reelrank.operators.interactions import PAIR, complete_rows, present, user_baskets
+from reelrank.operators.ranking import TOP_K, top_k
 from reelrank.operators.release import second_rated
 from reelrank.operators.sequences import MAX_SEQUENCE_LENGTH, latest_steps, steps_to_sequences
-from reelrank.session import materialize
-from reelrank.sources.stored_table import INITIAL, by_bucket
+from reelrank.sources.model_store import save_once
+from reelrank.streaming.extremes import keep_extremes
 from reelrank.streaming.feed import FeedJob
 
 
-class FirstRated(FeedJob):
-    """Each film's first, second and last view time, and whether only the feed knows the film."""
+class _Upserts(FeedJob):
+    """A table by `key`: its `initial` rows, and the whole new rows of each batch in `changes`.
 
-    _TIMES = ["first_ts", "second_ts", "last_ts"]
+    The initial rows enter the state store as a second stream, together with the first batch.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        schema = "item_id bigint, first_ts bigint, second_ts bigint, last_ts bigint, is_new boolean"
-        self.times = self.table("times", schema, by_bucket("item_id"), keys=["item_id"])
+    key: str
+    schema: str
+
+    @abstractmethod
+    def changes(self, initial: DataFrame, feed: DataFrame) -> DataFrame:
+        """The stream of changed rows."""
+
+    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
+        initial = self.spark.readStream.schema(self.schema).parquet(f"{self.folder}/initial")
+        return [self.by_batch("changes", self.changes(initial, feed).select(initial.columns))]
+
+    def latest(self) -> DataFrame:
+        initial = self.table("initial", self.schema).withColumn("batch", F.lit(-1))
+        versions = initial.union(self.table("changes", f"{self.schema}, batch bigint"))
+        return top_k(versions, 1, [F.desc("batch")], [self.key]).drop("rank", "batch")
+
+
+class FirstRated(_Upserts):
+    """Each film's first, second and last view time, and whether only the feed knows the film."""
+
+    key = "item_id"
+    schema = "item_id bigint, first_ts bigint, second_ts bigint, last_ts bigint"
 
     def initialize(self, log: DataFrame) -> None:
-        if INITIAL not in self.times.labels():
-            self.times.commit(INITIAL, second_rated(log).withColumn("is_new", F.lit(False)))
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        arrived = second_rated(batch).select("item_id", F.array(self._TIMES).alias("arrived"))
-        times = F.sort_array(F.array_compact(F.array_union("arrived", F.array(self._TIMES))))
-        merged = [F.get(times, 0), F.get(times, 1), F.array_max(times)]
-        changed = self.times.beside(arrived).where(F.array(merged) != F.array(self._TIMES))
-        self.times.commit(
-            label, changed.withColumns(dict(zip(self._TIMES, merged))).fillna({"is_new": True})
-        )
+        save_once(self.spark, f"{self.folder}/initial", lambda: second_rated(log))
+
+    def changes(self, initial: DataFrame, feed: DataFrame) -> DataFrame:
+        names = ["first_ts", "second_ts", "last_ts"]
+        known = initial.select("item_id", F.explode(F.array(names)))
+        times = feed.select("item_id", "ts").union(known).where(present("item_id", "ts"))
+        picked = F.get("ts", 0), F.get("ts", 1), F.array_max("ts")
+        return keep_extremes(times, "item_id", 2, 1).withColumns(dict(zip(names, picked)))
 
     def read(self) -> DataFrame:
-        return self.times.read()
+        old = self.table("initial", "item_id bigint").withColumn("is_new", F.lit(False))
+        return self.latest().join(old, "item_id", "left").fillna({"is_new": True})
 
 
-class LatestSequences(FeedJob):
+class LatestSequences(_Upserts):
     """Each user's last films in order. A late view takes its place by its own time."""
 
+    key = "user_id"
+    schema = "user_id bigint, steps array<struct<ts: bigint, item_id: bigint>>"
+
     def __init__(self, spark: SparkSession, folder: str, max_length: int = MAX_SEQUENCE_LENGTH):
         super().__init__(spark, folder)
         self.max_length = max_length
-        schema = "user_id bigint, steps array<struct<ts: bigint, item_id: bigint>>"
-        self.sequences = self.table("sequences", schema, by_bucket("user_id"), keys=["user_id"])
 
     def initialize(self, log: DataFrame) -> None:
-        self.sequences.commit(INITIAL, latest_steps(log, self.max_length))
+        save_once(self.spark, f"{self.folder}/initial", lambda: latest_steps(log, self.max_length))
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        arrived = complete_rows(batch)
-        stored = self.sequences.matching(materialize(arrived.select("user_id").distinct()))
-        views = arrived.unionByName(stored.select("user_id", F.inline("steps")))
-        self.sequences.commit(label, latest_steps(views, self.max_length))
+    def changes(self, initial: DataFrame, feed: DataFrame) -> DataFrame:
+        views = initial.select("user_id", F.inline("steps")).unionByName(complete_rows(feed))
+        latest = keep_extremes(views, "user_id", 0, self.max_length)
+        return latest.withColumn("steps", F.arrays_zip("ts", "item_id"))
 
     def read(self) -> DataFrame:
-        return steps_to_sequences(self.sequences.read())
+        return steps_to_sequences(self.latest())
+
 
+def _unseen() -> Column:
+    seen = or_empty("item_ids")
+    return F.filter("entries", lambda entry: ~F.array_contains(seen, entry["item_id"]))
 
-class ServedRecommendations(FeedJob):
+
+class ServedRecommendations(_Upserts):
     """One model's lists, from which a film drops out as soon as its user watches it.
 
     All of a list's unseen films are stored, so that the next one can move up.
     """
 
+    key = "user_id"
+    schema = (
+        "model_name string, user_id bigint, entries array<struct<list_rank: int, item_id: bigint>>"
+    )
+
     def __init__(self, spark: SparkSession, folder: str, k: int = TOP_K):
         super().__init__(spark, folder)
         self.k = k
-        entries = "array<struct<list_rank: int, item_id: bigint>>"
-        schema = f"model_name string, user_id bigint, entries {entries}"
-        self.lists = self.table("lists", schema, by_bucket("user_id"), keys=["user_id"])
-
-    @staticmethod
-    def _unseen() -> Column:
-        seen = or_empty("item_ids")
-        return F.filter("entries", lambda entry: ~F.array_contains(seen, entry["item_id"]))
 
     def initialize(self, rankings: DataFrame, model_name: str, log: DataFrame) -> None:
         lists = ordered_lists(rankings.where(F.col("model_name") == model_name))
-        users = lists.join(user_baskets(log), "user_id", "left")
-        self.lists.commit(INITIAL, users.withColumn("entries", self._unseen()))
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        users = self.lists.beside(user_baskets(batch))
-        affected = users.where(F.arrays_overlap("entries.item_id", "item_ids"))
-        self.lists.commit(label, affected.withColumn("entries", self._unseen()))
+        users = lists.join(user_baskets(log), "user_id", "left").withColumn("entries", _unseen())
+        save_once(self.spark, f"{self.folder}/initial", lambda: users.drop("item_ids"))
+
+    def changes(self, initial: DataFrame, feed: DataFrame) -> DataFrame:
+        listed = initial.select("user_id", "model_name", F.explode("entries").alias("entry"))
+        watched = feed.select(PAIR).where(present(*PAIR))
+        return (
+            listed.unionByName(watched, allowMissingColumns=True)
+            .groupBy("user_id")
+            .agg(
+                F.max("model_name").alias("model_name"),
+                F.sort_array(F.collect_set("entry")).alias("entries"),
+                F.collect_set("item_id").alias("item_ids"),
+            )
+            .where(F.arrays_overlap("entries.item_id", "item_ids"))
+            .withColumn("entries", _unseen())
+        )
 
     def read(self) -> DataFrame:
-        return first_places(self.lists.read(), self.k).drop("model_name")
+        return first_places(self.latest(), self.k).drop("model_name")

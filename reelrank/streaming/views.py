@@ -4,6 +4,7 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from reelrank.analytics.genres import rows_per_genre
 from reelrank.functions.calendar import DAY, utc_date
@@ -13,72 +14,55 @@ from reelrank.operators.sessions import (
     BULK_SESSION_VIEWS,
     SESSION_GAP_SECONDS,
     merge_spans,
-    view_spans,
+    sessions,
 )
-from reelrank.session import hint_if_small, materialize
-from reelrank.sources.stored_table import StoredTable, by_day, by_value
-from reelrank.streaming.feed import FEED_SCHEMA, FeedJob
-
-_VIEWS_SCHEMA = "user_id bigint, item_id bigint, ts bigint, view_date date"
-
-_BY_ARRIVAL = by_day("unix_seconds(arrived_at)")
-
-
-def _append_new_views(views: StoredTable, batch: DataFrame, label: str) -> DataFrame:
-    """Commit the batch's views that their days do not hold yet, and return exactly those."""
-    if label in views.labels():
-        return views.committed(label)
-    new = views.missing(distinct_views(batch)).withColumn("view_date", utc_date(F.col("ts")))
-    new = materialize(new)
-    views.commit(label, new)
-    return new
+from reelrank.sources.model_store import save_table
+from reelrank.streaming.feed import FeedJob
 
 
 class RatingLog(FeedJob):
     """Appends each view once, however late or often it comes, and quarantines incomplete rows."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.views = self.table("views", _VIEWS_SCHEMA, by_day("ts"))
-        self.quarantine = self.table("quarantine", FEED_SCHEMA, _BY_ARRIVAL)
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self.quarantine.commit(label, batch.where(~present(*VIEW)))
-        _append_new_views(self.views, batch, label)
+    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
+        views = distinct_views(feed).withColumn("view_date", utc_date(F.col("ts")))
+        incomplete = feed.where(~present(*VIEW))
+        return [self.appended("views", views), self.appended("quarantine", incomplete)]
 
     def read(self) -> DataFrame:
-        return self.views.read()
+        return self.table("views", "user_id bigint, item_id bigint, ts bigint, view_date date")
 
 
 class _OnTimeViews(FeedJob):
     """Sets aside the rows that reached the queue over `max_delay` seconds after their view.
 
-    Lateness is a fact about the row, so the result does not depend on how batches are cut.
+    Lateness is a fact about the row, so the result does not depend on how batches are cut. Each
+    batch adds a summary of its new views to `summaries`, and catching up stores their total.
     """
 
+    result_table: str
+
     def __init__(self, spark: SparkSession, folder: str, max_delay: int):
         super().__init__(spark, folder)
         self.max_delay = max_delay
-        self.views = self.table("views", _VIEWS_SCHEMA, by_day("ts"))
-        self.late = self.table("late", FEED_SCHEMA, _BY_ARRIVAL)
 
     @abstractmethod
-    def add_views(self, views: DataFrame, label: str) -> None:
-        """Count views that have not been counted before."""
+    def summarize(self, views: DataFrame) -> DataFrame: ...
 
-    def apply(self, batch: DataFrame, label: str) -> None:
+    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
         arrival_rounded_up = -floor_div(-F.unix_micros("arrived_at"), 1_000_000)
         is_late = arrival_rounded_up - self.max_delay > F.col("ts")
-        rows = batch.where(present(*VIEW))
-        self.late.commit(label, rows.where(is_late))
-        self.add_views(_append_new_views(self.views, rows.where(~is_late), label), label)
+        rows = feed.where(present(*VIEW))
+        summaries = self.by_batch("summaries", distinct_views(rows.where(~is_late)), self.summarize)
+        return [summaries, self.appended("late", rows.where(is_late))]
+
+    def catch_up(self, feed: DataFrame) -> DataFrame:
+        return save_table(super().catch_up(feed), f"{self.folder}/{self.result_table}")
 
 
 class LiveSessions(_OnTimeViews):
-    """Keeps every user's sessions, open ones included. A delayed view can join two of them.
+    """Keeps every user's sessions, open ones included. A delayed view can join two of them."""
 
-    Sessions are stored under the day on which they end, so a batch looks only at the latest days.
-    """
+    result_table = "sessions"
 
     def __init__(
         self,
@@ -90,53 +74,29 @@ class LiveSessions(_OnTimeViews):
     ):
         super().__init__(spark, folder, max_delay)
         self.gap_seconds, self.bulk_views = gap_seconds, bulk_views
-        schema = "user_id bigint, start_ts bigint, end_ts bigint, n_views bigint"
-        self.sessions = self.table(
-            "sessions", schema, by_day("end_ts"), keys=["user_id", "end_ts"], deleted="n_views = 0"
-        )
-
-    def _within_reach(self, views: DataFrame) -> DataFrame:
-        """The stored sessions that end late enough for `views` to extend them."""
-        if not (days := self.sessions.partitions()) or views.isEmpty():
-            return self.sessions.read([])
-        earliest = materialize(views.groupBy("user_id").agg(F.min("ts").alias("earliest")))
-        first_day = (earliest.agg(F.min("earliest")).first()[0] - self.gap_seconds) // DAY
-        recent = self.sessions.read(day for day in days if day >= first_day)
-        reaches = F.col("end_ts") >= F.col("earliest") - self.gap_seconds
-        touched = recent.join(hint_if_small(earliest), "user_id").where(reaches)
-        return materialize(touched.drop("earliest"))
-
-    def add_views(self, views: DataFrame, label: str) -> None:
-        touched = self._within_reach(views)
-        spans = view_spans(views, self.gap_seconds).drop("tick").unionByName(touched)
-        # A stored session that was swallowed or now ends later is overwritten with no views.
-        changes = (
-            merge_spans(spans, self.gap_seconds)
-            .unionByName(touched.withColumn("n_views", F.lit(0)))
-            .groupBy("user_id", "end_ts")
-            .agg(F.min("start_ts").alias("start_ts"), F.max("n_views").alias("n_views"))
-        )
-        self.sessions.commit(label, changes)
+
+    def summarize(self, views: DataFrame) -> DataFrame:
+        return sessions(views, self.gap_seconds)
 
     def read(self) -> DataFrame:
-        sessions = self.sessions.read().select("user_id", "start_ts", "end_ts", "n_views")
-        return sessions.withColumn("is_bulk", F.col("n_views") >= self.bulk_views)
+        schema = "user_id bigint, start_ts bigint, end_ts bigint, n_views bigint"
+        merged = merge_spans(self.table("summaries", schema), self.gap_seconds)
+        return merged.withColumn("is_bulk", F.col("n_views") >= self.bulk_views)
 
 
 class GenreTrends(_OnTimeViews):
     """Keeps each day's number of views per genre."""
 
+    result_table = "counts"
+
     def __init__(self, spark: SparkSession, folder: str, genres: DataFrame, max_delay: int = DAY):
         super().__init__(spark, folder, max_delay)
         self.genres = genres
-        schema = "view_date date, genre string, n_views bigint"
-        by_date = by_value("unix_date(view_date)")
-        self.counts = self.table("counts", schema, by_date, keys=["view_date", "genre"])
 
-    def add_views(self, views: DataFrame, label: str) -> None:
-        added = rows_per_genre(views, self.genres, "view_date", F.col("view_date"))
-        total = F.zeroifnull("n_views") + F.col("n_rows")
-        self.counts.commit(label, self.counts.beside(added).withColumn("n_views", total))
+    def summarize(self, views: DataFrame) -> DataFrame:
+        return rows_per_genre(views, self.genres, "view_date", utc_date(F.col("ts")))
 
     def read(self) -> DataFrame:
-        return self.counts.read().withColumn("share", share_of_total("n_views", "view_date"))
+        added = self.table("summaries", "view_date date, genre string, n_rows bigint")
+        counts = added.groupBy("view_date", "genre").agg(F.sum("n_rows").alias("n_views"))
+        return counts.withColumn("share", share_of_total("n_views", "view_date"))

@@ -85,7 +85,7 @@ def test_a_file_whose_first_line_never_came_loses_no_data(spark, tmp_path, out):
     lay_out_lines(table(spark, "upload_lines", [(1, "train_ratings.csv", 2, "1,2,3")]), out)
     ingest = RatingIngest(spark, str(tmp_path))
     ingest.load(out)
-    assert rows_of(ingest.log.read()) == [(1, 1, 2, 3)]
+    assert rows_of(ingest.read("log")) == [(1, 1, 2, 3)]
 
 
 def test_attribute_lines_are_taken_or_quarantined_whole(spark, awkward_dir, out):
@@ -123,8 +123,8 @@ def test_rating_batches_load_once_whatever_happens(spark, tmp_path, out, monkeyp
     write_files(tmp_path / "in", {"2/train_ratings.csv": "u,i,t\n4,5,6\nworse\n"})
     for _ in range(2):
         ingest.load(root)
-        assert rows_of(ingest.log.read()) == [(1, 1, 2, 3), (1, 1, 2, 3), (2, 4, 5, 6)]
-        assert rows_of(ingest.quarantine.read()) == [(1, "bad"), (2, "worse")]
+        assert rows_of(ingest.read("log")) == [(1, 1, 2, 3), (1, 1, 2, 3), (2, 4, 5, 6)]
+        assert rows_of(ingest.read("quarantine")) == [(1, "bad"), (2, "worse")]
 
 
 def test_title_batches_may_come_in_any_order_and_twice(spark, awkward_dir, out, monkeypatch):
@@ -132,20 +132,22 @@ def test_title_batches_may_come_in_any_order_and_twice(spark, awkward_dir, out,
     catalogue.initialize(read_table(spark, awkward_dir, "film_titles"))
     before = rows_of(catalogue.read())
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_at(patch, "/titles/")
+        stop_at(patch, "/titles")
         catalogue.merge(lines)
     assert rows_of(catalogue.read()) == before
     for batch in (10, 1, 10):
         catalogue.merge(lines.where(F.col("batch_id") == batch))
     assert_matches_sql(catalogue.read(), deliveries.MERGE_TITLE_UPDATES_SQL, awkward_dir)
-    assert [row[1] for row in rows_of(catalogue.quarantine.read())] == [6, 7, 8, 9, 10, 11]
+    quarantined = rows_of(spark.read.parquet(catalogue.quarantine))
+    assert [row[1] for row in quarantined] == [6, 7, 8, 9, 10, 11]
 
 
 def test_a_stopped_merge_of_views_completes_on_the_next_run(spark, awkward_dir, out, monkeypatch):
+    history = ViewingHistory(spark, out)
+    history.initialize(read_table(spark, awkward_dir, "train_ratings"))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_at(patch, "-merge-")
+        stop_at(patch, history.path)
         deliveries.merge_new_ratings(spark, awkward_dir, out)
-    history = ViewingHistory(spark, out)
     assert {row[-1] for row in rows_of(history.read())} == {"unchanged"}
     for _ in range(2):
         history.merge(read_table(spark, awkward_dir, "rating_feed"))
@@ -157,11 +159,10 @@ def test_updated_counts_equal_a_fresh_count_even_after_a_stop(spark, awkward, ou
     counts = CooccurrenceCounts(spark, out)
     counts.initialize(log_of(spark, log))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_at(patch, "/counts/")
+        stop_at(patch, counts.path)
         counts.update(log_of(spark, feed[:100]))
-    for stored in (counts.seen, counts.counts):
-        stored.compact()
-        counts.update(log_of(spark, feed))
+    for delivery in (feed[:100], feed, feed):
+        counts.update(log_of(spark, delivery))
 
     def fresh(rows):
         baskets = map(sorted, seen_sets(rows).values())

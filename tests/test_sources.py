@@ -1,11 +1,10 @@
 """File formats round-trip exactly, and outputs appear whole or not at all."""
 
-from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from reelrank.sources import files
 from reelrank.sources.atomic import Separators, scan_atomic, type_item_columns, write_atomic
 from reelrank.sources.delimited import (
     NameClashError,
@@ -15,8 +14,7 @@ from reelrank.sources.delimited import (
     scan_tsv,
     write_input_folder,
 )
-from reelrank.sources.model_store import load_model, save_model, save_table
-from reelrank.sources.stored_table import StoredTable, by_value
+from reelrank.sources.model_store import load_model, load_table, save_model, save_once, save_table
 from reelrank.sources.submission import write_submission
 from reelrank.sources.tables import TRAINING_TABLES, SchemaError, parquet_tables, require_tables
 from tests.support import Stopped, assert_rows, rows_of, stop_at, submitted, text_lines, write_files
@@ -132,60 +130,12 @@ def test_a_stop_between_two_renames_leaves_the_earlier_model(spark, out, monkeyp
         assert not Path(out).exists() and load_model(spark, out)["a"].count() == 2
 
 
-class TestStoredTable:
-    SCHEMA = "key bigint, value string"
-
-    @pytest.fixture
-    def stored(self, spark, out):
-        table = StoredTable(spark, out, self.SCHEMA, by_value("key % 2"), keys=["key"])
-        assert rows_of(table.read()) == []
-        self.commit(table, "first", (1, "a"), (2, "a"))
-        self.commit(table, "batch-1", (2, "b"), (3, "b"))
-        self.commit(table, "batch-2", (3, "c"))
-        return table
-
-    def commit(self, table, label, *rows):
-        table.commit(label, table.spark.createDataFrame(rows, self.SCHEMA))
-
-    def test_the_latest_row_of_a_key_counts_and_a_label_only_once(self, stored):
-        self.commit(stored, "batch-1", (1, "again"))
-        assert rows_of(stored.read()) == [(1, "a"), (2, "b"), (3, "c")]
-        assert rows_of(stored.committed("batch-1")) == [(2, "b"), (3, "b")]
-
-    def test_a_commit_that_missed_the_manifest_is_ignored_and_can_be_redone(self, stored):
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-            stop_at(patch, f"{stored.path}/_manifest")
-            self.commit(stored, "batch-3", (3, "lost"))
-        assert rows_of(stored.read())[-1] == (3, "c")
-        self.commit(stored, "batch-3", (3, "d"))
-        assert rows_of(stored.read())[-1] == (3, "d")
-
-    def test_a_change_costs_the_same_after_many_and_spares_other_partitions(
-        self, spark, stored, monkeypatch
-    ):
-        table = replace(stored, compact_after=4, remembered=1)
-        untouched, calls, costs = set(table.read([0]).inputFiles()), [], []
-        resolve = files._resolve
-        monkeypatch.setattr(files, "_resolve", lambda *args: calls.append(args) or resolve(*args))
-        for number in range(3, 19):
-            self.commit(table, f"batch-{number}", (3, str(number)))
-            costs.append(len(calls))
-            calls.clear()
-        assert costs == costs[:4] * 4 and table.labels() == ["batch-18"]
-        assert set(table.read([0]).inputFiles()) == untouched
-
-        found = table.matching(spark.range(3, 4).toDF("key"))
-        assert rows_of(found) == [(3, "18")]
-        assert 0 < len(found.inputFiles()) <= 4 and not untouched & set(found.inputFiles())
-
-    def test_compaction_keeps_rows_and_labels_but_not_the_need_for_old_files(self, stored):
-        stored.compact()
-        assert all("compaction" in path for path in stored.read().inputFiles())
-        self.commit(stored, "batch-1", (1, "again"))
-        self.commit(stored, "batch-3", (2, "e"))
-        assert rows_of(stored.read()) == [(1, "a"), (2, "e"), (3, "c")]
-
-    def test_lookups(self, spark, stored):
-        keys = spark.range(3, 5).toDF("key")
-        assert rows_of(stored.beside(keys)) == [(3, "c"), (4, None)]
-        assert rows_of(stored.missing(keys)) == [(4,)]
+def test_a_table_is_initialized_once_and_can_be_rebuilt_from_itself_after_a_stop(spark, out):
+    for size in (1, 5):
+        save_once(spark, out, partial(spark.range, size))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        stop_at(patch, out)
+        save_table(spark.range(9), out)
+    save_once(spark, out, partial(spark.range, 7))
+    save_table(load_table(spark, out).union(spark.range(3, 4)), out)
+    assert rows_of(load_table(spark, out)) == [(0,), (3,)]

@@ -6,20 +6,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelrank.queries import streams
-from reelrank.sources.stored_table import StoredTable
 from reelrank.streaming.feed import read_feed
+from reelrank.streaming.serving import LatestSequences
 from reelrank.streaming.views import LiveSessions
 from tests.datasets import DAY, arrival, write_table, write_tables
-from tests.support import assert_matches_sql, rows_of, sql_of, stop_at
+from tests.support import assert_matches_sql, log_of, rows_of, sql_of, stop_at
 
-# Each job, and the last table that it commits a micro-batch to.
 JOBS = [
-    (streams.stream_ingest_ratings, "views"),
-    (streams.stream_sessions, "sessions"),
-    (streams.stream_genre_trends, "counts"),
-    (streams.stream_first_rated, "times"),
-    (streams.stream_latest_sequences, "sequences"),
-    (streams.stream_refresh_recommendations, "lists"),
+    streams.stream_ingest_ratings,
+    streams.stream_sessions,
+    streams.stream_genre_trends,
+    streams.stream_first_rated,
+    streams.stream_latest_sequences,
+    streams.stream_refresh_recommendations,
 ]
 
 
@@ -28,17 +27,21 @@ def deliver(folder: Path, rows: list[tuple]) -> None:
     write_table(rows, "rating_feed", folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
-@pytest.mark.parametrize("job, last_table", JOBS)
-def test_restarts_lose_and_double_nothing(spark, awkward, tmp_path, out, job, last_table):
+@pytest.mark.parametrize("job", JOBS)
+def test_restarts_lose_and_double_nothing(spark, awkward, tmp_path, out, job):
     tables = dict(awkward)
     feed, inbox = tables.pop("rating_feed"), tmp_path / "data" / "rating_feed.parquet"
     data_dir = write_tables(tables, inbox.parent)
     deliver(inbox, feed[0::3])
     job(spark, data_dir, out)
+    # As if the job had stopped after writing its batch, but before Spark had noted that.
+    for note in Path(out).glob("checkpoints/*/commits/*"):
+        note.unlink()
     deliver(inbox, feed[1::3])
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        stop_at(patch, f"{out}/{last_table}/")
-        job(spark, data_dir, out)
+    if job is not streams.stream_ingest_ratings:
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+            stop_at(patch, "/batch=1")
+            job(spark, data_dir, out)
     deliver(inbox, feed[2::3])
     assert_matches_sql(job(spark, data_dir, out), sql_of(job), data_dir)
 
@@ -51,33 +54,27 @@ def test_restarts_lose_and_double_nothing(spark, awkward, tmp_path, out, job, la
             assert [row[0] for row in rows_of(spark.read.parquet(f"{out}/{name}"))] == delivery_ids
 
 
-def test_a_delayed_view_joins_two_sessions_of_a_running_stream(spark, tmp_path, out, monkeypatch):
-    monkeypatch.setattr(LiveSessions, "compact_after", 1)
+def test_a_delayed_view_joins_two_sessions_of_a_running_stream(spark, tmp_path, out):
     inbox, job = tmp_path / "inbox", LiveSessions(spark, out, bulk_views=3)
     deliver(inbox, [(0, 1, 10, 0, arrival(0, 0)), (1, 1, 20, 3_600, arrival(3_600, 0))])
-    query = job.start(read_feed(spark, str(inbox), files_per_batch=1))
+    query, late_rows = job.start(read_feed(spark, str(inbox), files_per_batch=1))
     try:
         query.processAllAvailable()
         assert rows_of(job.read()) == [(1, 0, 0, 1, False), (1, 3_600, 3_600, 1, False)]
         deliver(inbox, [(2, 1, 30, 1_800, arrival(1_800, DAY)), (3, 1, 10, 0, arrival(0, 9))])
         query.processAllAvailable()
         assert rows_of(job.read()) == [(1, 0, 3_600, 3, True)]
-        assert all("compaction" in path for path in job.read().inputFiles())
     finally:
         query.stop()
+        late_rows.stop()
 
 
-def test_a_batch_reads_only_the_days_that_it_can_change(spark, tmp_path, out, monkeypatch):
-    inbox, job = tmp_path / "inbox", LiveSessions(spark, out)
-    evenings = [day * DAY - 1 for day in range(1, 9)]
-    deliver(inbox, [(ts, 1, 10, ts, arrival(ts, 0)) for ts in evenings])
-    job.catch_up(read_feed(spark, str(inbox)))
-
-    scanned, scan = [], StoredTable._scan
-    deliver(inbox, [(ts, 1, 10, ts, arrival(ts, 0)) for ts in (8 * DAY - 1, 8 * DAY + 1)])
-    with monkeypatch.context() as patch:
-        patch.setattr(StoredTable, "_scan", lambda t, own: scanned.extend(own) or scan(t, own))
-        job.start(read_feed(spark, str(inbox)), availableNow=True).awaitTermination()
-    assert {name.rpartition("/")[2] for name in scanned} == {"part=7"}
-    earlier = [(1, ts, ts, 1, False) for ts in evenings[:-1]]
-    assert rows_of(job.read()) == [*earlier, (1, 8 * DAY - 1, 8 * DAY + 1, 2, False)]
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, tmp_path, out):
+    inbox, job = tmp_path / "inbox", LatestSequences(spark, out, max_length=2)
+    job.initialize(log_of(spark, [(user, ts, ts) for user in range(4) for ts in (10, 20)]))
+    # A redelivery, a view too old to count and a late one that counts, after an empty batch.
+    for views in ([], [(1, 20, 20), (2, 5, 5), (3, 15, 15)]):
+        deliver(inbox, [(n, *view, arrival(0, 0)) for n, view in enumerate(views)])
+        result = job.catch_up(read_feed(spark, str(inbox)))
+    assert [row.user_id for row in spark.read.parquet(f"{out}/changes/batch=1").collect()] == [3]
+    assert [row[1] for row in rows_of(result)] == [[10, 20]] * 3 + [[15, 20]]
