@@ -27,8 +27,8 @@ from reelrank.functions.arrow import flat_values, from_lengths, row_of_values
 from reelrank.llm.columns import with_fields
 from reelrank.llm.words import per_text
 
-# A task remembers the ids of this many pieces, if they are this short: about 70 MB.
-_CACHED_PIECES = 450_000
+# A task remembers the ids of this many pieces, if they are this short: about 25 MB.
+_CACHED_PIECES = 170_000
 _CACHED_LENGTH = 32
 
 # Bytes of text encoded at a time. Their ids and decoded text take several times as much.

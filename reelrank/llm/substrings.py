@@ -15,7 +15,7 @@ or two of its places only, so no bucket grows with the popularity of a passage.
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,11 +27,22 @@ from pyspark.sql import functions as F
 from reelrank.functions.arrow import expand_ranges, from_lengths, row_of_values, split_rows
 from reelrank.llm.columns import unused_name, with_fields
 from reelrank.llm.packets import FAN_OUT, PACKET_SCHEMA, Route
-from reelrank.llm.words import per_text, rolling_hashes, scramble, split_words, text_chunks
+from reelrank.llm.words import (
+    chunk_slices,
+    per_text,
+    rolling_hashes,
+    scramble,
+    split_words,
+    text_chunks,
+)
 
 # One bucket holds the windows of this much text: about a million records.
 BUCKET_BYTES = 8 << 20
 
+# Text is laid out this much at a time, which takes some twenty times as much memory. Several such
+# slices are sent together, since larger packets compress better.
+_SLICE_BYTES = 1 << 20
+
 # The fields of records on their way: (key, document, place), or the last two once they are found.
 _PROBE = np.uint32, np.int64, np.int32
 _EXTENSION = np.uint64, np.int64, np.int64
@@ -57,6 +68,14 @@ class _Layout:
         self.left = self.counts[self.row] - self.start
 
 
+def _in_slices(
+    kernel: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], chunk: pa.RecordBatch
+) -> Iterator[np.ndarray]:
+    """The arrays that `kernel` makes of a chunk, put together from those of its slices."""
+    parts = [kernel(chunk[part]) for part in chunk_slices(chunk["text"], _SLICE_BYTES)]
+    return map(np.concatenate, zip(*parts))
+
+
 def _texts(chunk: pa.RecordBatch) -> list[bytes | None]:
     return chunk["text"].cast(pa.large_binary()).to_pylist()
 
@@ -129,14 +148,16 @@ class _Search:
         """Send places, settled or not, to the bucket of their document."""
         return pa.table(self.found.send(scramble(docs), [docs, np.maximum(places, ~places)]))
 
+    def _rolling_blocks(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        words = _Layout(chunk)
+        whole = words.left >= self.block
+        docs, starts = chunk["doc_id"].to_numpy()[words.row[whole]], words.start[whole]
+        return rolling_hashes(words.hashes, self.block)[whole], docs, starts.astype(np.int32)
+
     def send_probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every rolling block of the texts. Those that start on a block boundary are anchors."""
         for chunk in text_chunks(batches):
-            chunk = chunk.sort_by("doc_id")
-            words = _Layout(chunk)
-            whole = words.left >= self.block
-            hashes = rolling_hashes(words.hashes, self.block)[whole]
-            docs, starts = chunk["doc_id"].to_numpy()[words.row[whole]], words.start[whole]
+            hashes, docs, starts = _in_slices(self._rolling_blocks, chunk.sort_by("doc_id"))
 
             # Of a block that repeats here, other chunks need the first anchor and the last probe.
             repeats = pd.Index(hashes).duplicated(keep=False)
@@ -147,7 +168,7 @@ class _Search:
             asked[anchors[~pd.Index(hashes[anchors]).duplicated(keep="first")]] = True
 
             # Short keys are enough, since a false hit is not confirmed by its extension.
-            fields = [hashes.astype(np.uint32), docs, starts.astype(np.int32)]
+            fields = [hashes.astype(np.uint32), docs, starts]
             yield self.probes.send(*_addressed(hashes >> np.uint64(32), fields, asked, repeats))
 
     def find_hits(self, keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> pa.Table:
@@ -165,28 +186,31 @@ class _Search:
         hit[anchors[last_probe[entries] > docs[anchors]]] = True
         return self._to_documents(docs[hit], starts[hit])
 
+    def _windows_around_hits(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Route, key, document and place of each, once for every text that has it."""
+        words = _Layout(chunk)
+        rows, starts = _places(chunk)
+        hits = (words.firsts[rows] + starts)[starts < words.counts[rows]]
+        extended = np.zeros(len(words.row), bool)
+        for leftwards in range(self.window - self.block + 1):
+            extended[np.maximum(hits - leftwards, 0)] = True
+        found = np.flatnonzero(extended & (words.left >= self.window))
+
+        keys = rolling_hashes(words.hashes, self.window)
+        owners = np.stack([chunk["doc_id"].to_numpy(), self._tags(chunk)])
+        text_codes = np.unique(owners, axis=1, return_inverse=True)[1][words.row[found]]
+        found = found[~pd.Index(text_codes << 32 | pd.factorize(keys[found])[0]).duplicated()]
+        docs, tags = owners[:, words.row[found]]
+        routes = rolling_hashes(words.hashes, self.window, seed=1)[found]
+        return routes, keys[found], docs, tags | words.start[found]
+
     def send_extensions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The fingerprint of every full window that contains a hit."""
         for chunk in text_chunks(batches):
-            words = _Layout(chunk)
-            rows, starts = _places(chunk)
-            hits = (words.firsts[rows] + starts)[starts < words.counts[rows]]
-            extended = np.zeros(len(words.row), bool)
-            for leftwards in range(self.window - self.block + 1):
-                extended[np.maximum(hits - leftwards, 0)] = True
-            extended &= words.left >= self.window
-
-            keys = rolling_hashes(words.hashes, self.window)[extended]
-            routes = rolling_hashes(words.hashes, self.window, seed=1)[extended]
-            owners = np.stack([chunk["doc_id"].to_numpy(), self._tags(chunk)])
-            docs, tags = owners[:, words.row[extended]]
-            text_codes = np.unique(owners, axis=1, return_inverse=True)[1][words.row[extended]]
+            routes, keys, docs, places = _in_slices(self._windows_around_hits, chunk)
             codes, _ = pd.factorize(keys)
-            first_in_text = ~pd.Index(text_codes << 32 | codes).duplicated()
             later = docs > _earliest(codes, docs)[codes]
-            fields = [keys, docs, tags | words.start[extended]]
-            asked, settled = first_in_text & ~later, first_in_text & later
-            yield self.extensions.send(*_addressed(routes, fields, asked, settled))
+            yield self.extensions.send(*_addressed(routes, [keys, docs, places], ~later, later))
 
     def confirm(self, keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> pa.Table:
         """The windows of one bucket that an earlier document has too."""
@@ -236,7 +260,9 @@ def remove_repeated_passages(
     Every row is returned. A null text stays null, and a text shorter than a window stays whole.
     Repeats within one text, or between rows with one id, are left alone. A row without an id is
     neither earlier nor later than any other. Windows count as equal if they agree on a bucket and a
-    64-bit fingerprint, which is wrong for about one window in 10^13.
+    64-bit fingerprint, which is wrong for about one window in 10^13. Columns with the added names
+    are replaced, and an empty table gives an empty one. A very long text is laid out whole in one
+    task, at about twenty times its size.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -251,12 +277,20 @@ def remove_repeated_passages(
     probes = texts.mapInArrow(search.send_probes, PACKET_SCHEMA)
     met = search.probes.deliver(probes, search.find_hits, PACKET_SCHEMA)
     hits = search.found.deliver(met, _runs_by_document, _RUNS)
-    extensions = texts.join(hits, "doc_id").mapInArrow(search.send_extensions, PACKET_SCHEMA)
-    confirmed = search.extensions.deliver(extensions, search.confirm, PACKET_SCHEMA)
     owner, places = unused_name(docs, "owner"), unused_name(docs, "places")
+    same_document = F.col("doc_id") == F.col(owner)
+    # Both joins carry all columns, so that Spark shuffles the texts once for the two.
+    others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.drop("text").columns]
+    extensions = (
+        ordered.join(hits.toDF(owner, places), same_document)
+        .select(owner, "text", places, F.struct(*others))
+        .toDF("doc_id", "text", "places", "others")
+        .mapInArrow(search.send_extensions, PACKET_SCHEMA)
+    )
+    confirmed = search.extensions.deliver(extensions, search.confirm, PACKET_SCHEMA)
     repeats = search.found.deliver(confirmed, _runs_by_document, _RUNS).toDF(owner, places)
 
-    marked = ordered.join(repeats, F.col("doc_id") == F.col(owner), "left").drop(owner)
+    marked = ordered.join(repeats, same_document, "left").drop(owner)
     unordered = docs.where(F.isnull("doc_id")).withColumn(places, F.lit(None))
-    result = per_text(search.cut, _RESULT, F.col(places).alias("places"), chunk_bytes=2 << 20)
+    result = per_text(search.cut, _RESULT, F.col(places).alias("places"), chunk_bytes=_SLICE_BYTES)
     return with_fields(marked.union(unordered), result).drop(places)

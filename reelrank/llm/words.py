@@ -76,7 +76,9 @@ def per_text(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(kernel, text_chunks(map(pa.RecordBatch.from_struct_array, batches), chunk_bytes))
 
-    return F.arrow_udf(run, returns)(F.struct(F.col("text").alias("text"), *more))
+    # Otherwise a filter on the result runs the kernel again, in a second worker for each task.
+    once = F.arrow_udf(run, returns).asNondeterministic()
+    return once(F.struct(F.col("text").alias("text"), *more))
 
 
 class Words(NamedTuple):
