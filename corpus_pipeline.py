@@ -2,7 +2,8 @@
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of tables, and works on all
 that the stage before it kept. All but the last return the columns of `documents`, so other columns
-of the input are left behind. An empty input gives an empty output.
+of the input are left behind, whatever their names. An empty input gives an empty output. Every
+stage holds a text whole, at up to some twenty times its size, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,10 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, calibrated on `labels`. Null and empty texts go too."""
+    """Drop what the quality rules reject, calibrated on `labels`. Null and empty texts go too.
+
+    Repeated rows stay or go together.
+    """
     thresholds = calibrate_thresholds(docs, read_table(spark, sf_dir, "labels"))
     return apply_thresholds(docs, thresholds).where("kept").select(DOCUMENT_COLUMNS)
 
@@ -36,7 +40,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has, and drop a document that loses every word.
 
-    `n_chars` is counted again where a text was cut. Null and empty texts pass unchanged.
+    `n_chars` is counted again where a text was cut. Null and empty texts pass unchanged. Repeated
+    rows are cut alike, and rows that tie in their id cut nothing from each other.
     """
     prefer_small_batches(spark)
     cut = remove_repeated_passages(docs.select(DOCUMENT_COLUMNS))
@@ -49,7 +54,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it, under its own id: never, once or twice.
 
-    Null and empty texts are never taken, and a null source is a source like any other.
+    Null and empty texts are never taken, and a null source is a source like any other. Repeated
+    rows are taken equally often.
     """
     return mix_sources(docs.select(DOCUMENT_COLUMNS), TRAINING_MIXTURE)
 
@@ -57,7 +63,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, lang, source, token_ids, n_tokens, decoded_sha256) for every row.
 
-    The digest is of the text that the tokens decode to. A null text counts as an empty one.
+    The digest is of the text that the tokens decode to. A null text counts as an empty one, and a
+    repeated row is encoded each time.
     """
     prefer_small_batches(spark)
     codec = BytePairCodec.from_file(vocabulary_path(TOKEN_VOCABULARY))
