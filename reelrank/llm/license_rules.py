@@ -17,14 +17,16 @@ CATEGORIES = (
     "proprietary",
 )
 
-# Every known sentence has one of these within its first `CUE_REACH` characters. A text without any
-# needs no closer look, and in the others only the clauses shortly before one do.
+# Every known sentence has one of these, so a text without any needs no closer look.
 CUES = (
-    "(?i)licen[cs]|(?:released|distributed|published|provided|available) under|subject to the terms"
+    "(?i)licen[cs]|(?:released|distributed|published|provided|available) under|subject to the"
     "|rights reserved|permission|redistribut|public domain|free software|warranty|proprietary"
-    "|advertising materials|endorse or promote|misrepresented|conditions for use|cc.?0"
+    "|advertising materials|endorse or promote|misrepresented|conditions (?:for use|under)|cc.?0"
 ).replace(" ", r"[\W_]+")
-CUE_REACH = 250
+
+# Words that deny a statement or leave it open, and words with which no sentence ends.
+DOUBTS = "no|not|never|none|nothing|nobody|neither|nor|cannot|t|if|whether|formerly|previously"
+OPEN_ENDINGS = f"{DOUBTS}|longer|is|are|was|were|be|been|a|an|the|of|in|that|which|and|or"
 
 SPELLINGS = {
     "licence": "license",
@@ -41,19 +43,26 @@ SPELLINGS = {
     "noderivatives": "no derivatives",
 }
 
-# A sentence's subject, such as "this work is". A denial has no place in it.
-_SUBJECT = r"(?:(?:(?!(?:no|not|none|nothing|if)\b)\S+ ){1,12}(?:is|are|was|has been) )?"
+# A sentence's subject names the work: by its kind, as in "this work is", or by a short name alone.
+_SURE = rf"(?:(?!(?:{DOUBTS}|that|which)\b)\S+ )"
+_WORK = (
+    r"(?:work|file|software|code|program|library|package|project|text|content|document|material"
+    r"|documentation|data|dataset|image|photo|article|page|site|website|book|font|model)s? "
+)
+_NAMED = rf"(?:(?:this|these|the|all|our|my) {_SURE}{{0,5}})?{_WORK}{_SURE}{{0,8}}|{_SURE}{{1,3}}"
+_SUBJECT = rf"(?:(?:{_NAMED})(?:is|are|was|has been) )?"
 _UNDER = (
     _SUBJECT + r"(?:(?:licensed|released|distributed|published|provided|(?:made )?available) under"
     r"|license) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
 )
 _VERSION = r"(?: (?:version )?(?P<version>\d(?:\.\d)?))?"
 _LATER = r"(?P<later> or (?:at your option )?(?:any )?later(?: version)?| \+)?(?: only)?"
-_END = r"(?: (?:public )?license)?(?: see(?: \S+){1,12}| http(?: \S+){1,12})?"
+_END = r"(?: (?:public )?license)?(?: see(?: \S+){1,24}| http(?: \S+){1,12})?"
 _GNU = (
     r"(?:gnu )?(?:(?P<lesser>(?:lesser|library) general public license|lgpl)"
     r"|(?P<affero>affero general public license|agpl)|general public license|gpl)v?"
 )
+_FREE_DOCUMENTATION = r"(?:gnu free documentation license|gfdl)"
 _COMMONS = (
     r"(?:cc by|creative commons attribution)(?P<nc> nc| non commercial)?"
     r"(?:(?P<sa> sa| share alike)|(?P<nd> nd| no derivatives))?"
@@ -62,14 +71,18 @@ _COMMONS = (
 SENTENCES = {
     "mit_name": rf"{_UNDER}mit{_END}",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy"
-    r" .{1,450} subject to the following conditions",
+    r" of this software and associated documentation files the software to deal in the software"
+    r" without restriction(?: including without limitation the rights to use copy modify merge"
+    r" publish distribute sub ?license and or sell copies of the software and to permit persons to"
+    r" whom the software is furnished to do so)? subject to the following conditions",
     "mit_notice": r"the above copyright notice and this permission notice .{0,40}shall be included"
     r" in all copies or substantial portions of the software",
     "mit_as_is": r"the software is provided as is without warranty of any kind express or implied"
     r"(?: including .{1,130} non ?infringement)?",
     "isc_name": rf"{_UNDER}isc{_END}",
     "isc_grant": r"permission to use copy modify and (?:or )?distribute this software for any"
-    r" purpose with or without fee is hereby granted provided that .{1,80} appear in all copies",
+    r" purpose with or without fee is hereby granted provided that the above copyright notice and"
+    r" this permission notice appear in all copies",
     "bsd_name": rf"{_UNDER}(?:bsd )?(?P<clauses>[234]) clause(?: bsd)?{_END}",
     "bsd_grant": r"redistribution and use in source and binary forms with or without modification"
     r" are permitted provided that the following conditions are met",
@@ -82,14 +95,28 @@ SENTENCES = {
     "bsd_endorsement": r"(?:neither )?the names? of .{1,160} be used to endorse or promote products"
     r" derived from this software without specific prior written permission",
     "zlib_grant": r"permission is granted to anyone to use this software for any purpose"
-    r" .{1,100} subject to the following restrictions",
+    r" including commercial applications and to alter it and redistribute it freely"
+    r" subject to the following restrictions",
     "zlib_origin": r"the origin of this software must not be misrepresented",
     "apache_name": rf"{_UNDER}apache(?: software)?(?: license)?{_VERSION}(?: the license)?{_END}",
     "apache_title": rf"apache license{_VERSION} \S+ \d{{4}}",
     "apache_terms": r"terms and conditions for use reproduction and distribution",
     "apache_compliance": r"you may not use this file except in compliance with the license",
-    "mozilla_name": rf"(?:{_UNDER}|this source code form is subject to the terms of the )"
-    rf"(?:mozilla public license|mpl){_VERSION}{_END}",
+    "mozilla_name": rf"(?:{_UNDER}|{_SUBJECT}subject to the (?:terms of the )?)"
+    rf"(?:mozilla public license|mpl){_VERSION}(?: the license)?{_END}",
+    "boost_name": rf"{_UNDER}boost software license{_VERSION}{_END}",
+    "boost_title": rf"boost software license{_VERSION} august 17 th 2003",
+    "artistic_name": rf"{_UNDER}artistic license{_VERSION}{_END}",
+    "artistic_title": r"the artistic license",
+    "artistic_intent": r"the intent of this document is to state the conditions under which a"
+    r" package may be copied such that the copyright holder maintains some semblance of artistic"
+    r" control .{1,200} the right to make reasonable modifications",
+    "documentation_name": rf"(?:{_UNDER}|permission is granted to copy distribute and or modify"
+    rf" this document under the terms of the ){_FREE_DOCUMENTATION}{_VERSION}{_LATER}"
+    rf"(?: published by the free software foundation)?{_END}",
+    "documentation_title": rf"{_FREE_DOCUMENTATION}{_VERSION}(?: \d+)? \S+ \d{{4}}",
+    "dual_name": rf"{_SUBJECT}dual licensed under (?:the )?mit(?: license)? (?:and|or) (?:the )?"
+    rf"{_GNU}{_VERSION}{_LATER}(?: licenses?)?",
     "eclipse_name": rf"{_UNDER}(?:eclipse public license|epl){_VERSION}{_END}",
     "gnu_name": rf"{_UNDER}{_GNU}{_VERSION}{_LATER}{_END}",
     "gnu_title": rf"{_GNU}{_VERSION}(?: \d+)? \S+ \d{{4}}",
@@ -112,7 +139,8 @@ SENTENCES = {
     r" the public domain",
     "rights_reserved": r"(?:(?:copyright|c|\d{4})(?: \S+){0,12} )?all rights reserved",
     "confidential": rf"{_SUBJECT}(?:proprietary and confidential|confidential and proprietary)",
-    "other_name": rf"{_SUBJECT}(?:licensed under(?: \S+){{1,12}}"
+    "other_grant": r"permission is (?:hereby )?granted (?:free of charge )?to any.{1,900}",
+    "other_name": rf"{_SUBJECT}(?:(?:dual )?licensed under(?: \S+){{1,12}}"
     r"|(?:released|distributed) under(?: \S+){1,8} license)",
 }
 
@@ -148,6 +176,13 @@ RULES = (
     Rule("{lesser}{affero}GPL{version}", "gnu_title gnu_verbatim"),
     Rule("Apache{version}", "apache_title apache_terms"),
     Rule("Apache{version}", "apache_name apache_compliance?"),
+    Rule("MIT OR {lesser}{affero}GPL{version}{later}", "dual_name"),
+    Rule("GFDL{version}", "documentation_title gnu_verbatim"),
+    Rule("GFDL{version}{later}", "documentation_name"),
+    Rule("Artistic-1.0", "artistic_title artistic_intent"),
+    Rule("Artistic{version}", "artistic_name"),
+    Rule("BSL-1.0", "boost_title other_grant?"),
+    Rule("BSL-1.0", "boost_name"),
     Rule("MPL{version}", "mozilla_name"),
     Rule("EPL{version}", "eclipse_name"),
     Rule("CC-BY{nc}{sa}{nd}{version}", "commons_name"),
@@ -160,6 +195,7 @@ RULES = (
     Rule("LicenseRef-Public-Domain", "public_domain"),
     Rule("LicenseRef-Proprietary", "confidential"),
     Rule("LicenseRef-Unknown", "other_name"),
+    Rule("LicenseRef-Unknown", "other_grant"),
     # A grant without the conditions that belong to it may have been given others.
     Rule("LicenseRef-Unknown", "bsd_grant"),
     Rule("LicenseRef-Unknown", "mit_grant"),
@@ -174,7 +210,7 @@ LAST_RESORT = Rule("LicenseRef-All-Rights-Reserved", "rights_reserved")
 CATEGORY_PATTERNS = {
     "proprietary": r"LicenseRef-(?:Proprietary|All-Rights-Reserved)",
     "restricted": r"CC-BY-N[CD]",
-    "copyleft": r"[LA]?GPL|MPL|EPL|CC-BY-SA",
-    "permissive": r"MIT|ISC|0?BSD|Zlib|Apache|CC-BY",
+    "copyleft": r"[LA]?GPL|GFDL|Artistic|MPL|EPL|CC-BY-SA",
+    "permissive": r"MIT|ISC|0?BSD|BSL-1\.0|Zlib|Apache|CC-BY",
     "public_domain": r"CC0|Unlicense|LicenseRef-Public-Domain",
 }

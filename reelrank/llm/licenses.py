@@ -5,9 +5,8 @@ sentence, and the sequence of identifiers is matched against ordered rules. Whol
 match, so a text that only mentions a licence, or denies having it, is not taken to be under it.
 """
 
-import math
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
@@ -21,10 +20,11 @@ from reelrank.llm.columns import with_fields
 from reelrank.llm.license_rules import (
     CATEGORIES,
     CATEGORY_PATTERNS,
-    CUE_REACH,
     CUES,
+    DOUBTS,
     LAST_RESORT,
     NAME_PARTS,
+    OPEN_ENDINGS,
     RULES,
     SENTENCES,
     SPELLINGS,
@@ -35,9 +35,11 @@ from reelrank.llm.words import per_text
 # This many unknown lines or sentences, such as a holder's name, may stand within a rule.
 MAX_GAP = 3
 
-_BREAK = re.compile(r"[\r\n]+|[.!?;:]+[\"')]*(?:\s|$)")
+_SENTENCE_END = re.compile(r"\n[^\w\n]*\n|[.!?;:][^\w\s]{0,8}(?:\s|$)")
+_CAPITALISED = re.compile(r"\W*[A-Z][a-z]")
+_DOUBT, _OPEN_ENDING = re.compile(rf"\b(?:{DOUBTS})\b"), re.compile(OPEN_ENDINGS)
 _TOKEN = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+|(?<=\d)\+")
-_LIST_MARK = re.compile(r"^[^\w\n]{0,16}(?:\d|[a-d])[.)][ \t]+(?=[a-z])", re.MULTILINE)
+_LIST_MARK = re.compile(r"^[^\w\n]{0,16}(?:\d|[a-d])[.)][ \t]+(?=[a-z])", re.M | re.I)
 _SPDX_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+() \t-]+)", re.IGNORECASE)
 _SPDX_NAME = re.compile(r"(?:^|\b(?:AND|OR)\s)[\s(]*(\w(?:[\w.-]*\w)?\+?)", re.IGNORECASE)
 _PATTERNS = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
@@ -47,6 +49,7 @@ _RESULT = pa.struct(
         "licenses": pa.list_(pa.string()),
         "license_category": pa.string(),
         "license_sentences": pa.list_(pa.string()),
+        "license_expression": pa.string(),
     }
 )
 
@@ -60,13 +63,25 @@ class Sentence(NamedTuple):
     parts: dict[str, str]
 
 
-def _clauses(text: str) -> list[str]:
-    """The normalised stretches between line ends and sentence ends, less the marks of lists."""
-    clauses = []
-    for clause in _BREAK.split(_LIST_MARK.sub("", text.casefold())):
-        tokens = (SPELLINGS.get(token, token) for token in _TOKEN.findall(clause))
-        clauses.append(" ".join(token.removesuffix(".0") for token in tokens))
-    return [clause for clause in clauses if clause]
+def _normalised(clause: str) -> str:
+    tokens = (SPELLINGS.get(token, token) for token in _TOKEN.findall(clause.casefold()))
+    return " ".join(token.removesuffix(".0") for token in tokens)
+
+
+def _clauses(text: str) -> Iterator[tuple[str, bool]]:
+    """The normalised stretches between line or sentence ends, and if each may open a sentence.
+
+    A line only wraps the one before if that one leaves a denial hanging or cannot be an ending.
+    It takes both where the line begins as sentences do, with one capital.
+    """
+    for sentence in _SENTENCE_END.split(_LIST_MARK.sub("", text)):
+        in_doubt = unfinished = False
+        for line in sentence.splitlines():
+            if clause := _normalised(line):
+                signs = (all if _CAPITALISED.match(line) else any)([in_doubt, unfinished])
+                yield clause, not signs
+                in_doubt = in_doubt or bool(_DOUBT.search(clause))
+                unfinished = bool(_OPEN_ENDING.fullmatch(clause.rpartition(" ")[2]))
 
 
 def known_sentences(text: str) -> Iterator[Sentence]:
@@ -75,15 +90,15 @@ def known_sentences(text: str) -> Iterator[Sentence]:
     A line end may close a sentence or only wrap it, so a sentence may run over any number of
     clauses, but has to begin and end with one.
     """
-    clauses = _clauses(text)
-    joined = " ".join(clauses)
-    ends = [end - 1 for end in accumulate(len(clause) + 1 for clause in clauses)]
-    cues = [*(cue.start() for cue in re.finditer(CUES, joined)), math.inf]
+    clauses = list(_clauses(text))
+    joined = " ".join(clause for clause, _ in clauses)
+    ends = [end - 1 for end in accumulate(len(clause) + 1 for clause, _ in clauses)]
 
     def starting_at(first: int) -> Sentence | None:
-        start = ends[first] - len(clauses[first])
-        if cues[bisect_left(cues, start)] - start > CUE_REACH:
+        clause, may_start = clauses[first]
+        if not may_start:
             return None
+        start = ends[first] - len(clause)
         for name, pattern in _PATTERNS.items():
             if longest := pattern.match(joined, start):
                 for last in reversed(range(first, bisect_right(ends, longest.end()))):
@@ -97,7 +112,8 @@ def known_sentences(text: str) -> Iterator[Sentence]:
         if sentence := starting_at(first):
             yield sentence
         # The wording of an unknown licence has no known end, and must not hide the next sentence.
-        first = sentence.last + 1 if sentence and sentence.name != "other_name" else first + 1
+        known = sentence and not sentence.name.startswith("other_")
+        first = sentence.last + 1 if known else first + 1
 
 
 def _match(rule: Rule, sentences: list[Sentence], start: int) -> int:
@@ -141,13 +157,15 @@ def _category(name: str) -> str:
     return next(fitting, "unknown")
 
 
-def recognise(text: str) -> tuple[list[str], str, list[str]]:
-    """The licences of one text, the strictest of their categories, and its known sentences."""
+def recognise(text: str) -> tuple[list[str], str, list[str], str]:
+    """One text's licences, their strictest category, its known sentences and the expression."""
     sentences = list(known_sentences(text))
-    tagged = {name for tag in _SPDX_TAG.findall(text) for name in _SPDX_NAME.findall(tag)}
-    licenses = sorted(match_rules(sentences) | tagged or match_rules(sentences, (LAST_RESORT,)))
+    tagged = {" ".join(tag.strip(" \t.-").split()) for tag in _SPDX_TAG.findall(text)} - {""}
+    stated = sorted(match_rules(sentences) | tagged or match_rules(sentences, (LAST_RESORT,)))
+    licenses = sorted({name for terms in stated for name in _SPDX_NAME.findall(terms)})
     category = max(map(_category, licenses), key=CATEGORIES.index, default="none")
-    return licenses, category, [sentence.name for sentence in sentences]
+    bracketed = (f"({terms})" if " " in terms and len(stated) > 1 else terms for terms in stated)
+    return licenses, category, [sentence.name for sentence in sentences], " AND ".join(bracketed)
 
 
 def _scan(chunk: pa.RecordBatch) -> pa.Array:
@@ -160,14 +178,17 @@ def _scan(chunk: pa.RecordBatch) -> pa.Array:
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Add the `licenses` stated anywhere in `text`, `license_category` and `license_sentences`.
-
-    Licences are sorted SPDX names, each once, and SPDX tags are taken at their word. The category
-    is the strictest among them, and the sentences are the evidence, in the order of the text. A
-    null, empty or unlicensed text gets no licences and `none`. Every row is scanned alone.
+    """Add the `licenses` stated anywhere in `text`, and `license_` category, sentences, expression.
+
+    Licences are sorted SPDX names, each once. The expression joins all that is stated by AND and
+    keeps a choice as OR; SPDX tags are taken at their word. The category is the strictest among
+    the licences, and the sentences are the evidence, in the order of the text. A null, empty or
+    unlicensed text gets no licences and `none`. Every row is scanned alone, a repeated one each
+    time, and a very long text is held whole. Columns with the added names are replaced, and an
+    empty table gives an empty one.
     """
     returns = (
         "struct<licenses: array<string>, license_category: string,"
-        " license_sentences: array<string>>"
+        " license_sentences: array<string>, license_expression: string>"
     )
     return with_fields(docs, per_text(_scan, returns))

@@ -53,6 +53,27 @@ Version 3, 29 June 2007
 Everyone is permitted to copy and distribute verbatim copies
 of this license document, but changing it is not allowed.
 """
+BOOST = """// Distributed under the Boost Software License, Version 1.0. (See accompanying
+// file LICENSE_1_0.txt)
+"""
+FREE_DOCUMENTATION = """Permission is granted to copy, distribute and/or modify this document
+under the terms of the GNU Free Documentation License, Version 1.3
+or any later version published by the Free Software Foundation; with no Invariant Sections.
+"""
+ARTISTIC = """The "Artistic License"
+
+Preamble
+
+The intent of this document is to state the conditions under which a Package may be copied, such
+that the Copyright Holder maintains some semblance of artistic control over the development of the
+package, while giving the users of the package the right to use and distribute the Package in a
+more-or-less customary fashion, plus the right to make reasonable modifications.
+"""
+OLD_MOZILLA = """The contents of this file are subject to the Mozilla Public License
+Version 1.1 (the "License"); you may not use this file except in compliance with the License.
+Portions created by Example Org are Copyright (C) 2020. All Rights Reserved.
+"""
+UNKNOWN = "LicenseRef-Unknown", "unknown"
 
 NOTICES = {
     APACHE_HEADING: ("Apache-2.0", "permissive"),
@@ -84,13 +105,22 @@ NOTICES = {
     ),
     "/* SPDX-License-Identifier: (MIT OR MPL-2.0) */": ("MIT MPL-2.0", "copyleft"),
     "Licensed under the Example Community Terms.": ("LicenseRef-Unknown", "unknown"),
+    MIT.replace("without\nrestriction", "for non-commercial purposes only"): UNKNOWN,
+    "Dual licensed under the MIT and GPL licenses.": ("GPL MIT", "copyleft"),
+    "Dual licensed under the Example and Sample terms.": UNKNOWN,
+    f"This {'very' * 80} long file is released under the MIT License.": ("MIT", "permissive"),
+    BOOST: ("BSL-1.0", "permissive"),
+    FREE_DOCUMENTATION: ("GFDL-1.3-or-later", "copyleft"),
+    ARTISTIC: ("Artistic-1.0", "copyleft"),
+    OLD_MOZILLA: ("MPL-1.1", "copyleft"),
+    "No frills\nReleased under the MIT License.": ("MIT", "permissive"),
     "All rights reserved.": ("LicenseRef-All-Rights-Reserved", "proprietary"),
 }
 
 
 @pytest.mark.parametrize("text", NOTICES, ids=range(len(NOTICES)))
 def test_notices_are_recognised(text):
-    licenses, category, _ = recognise(f"Some words first.\n{text}\nAnd some after")
+    licenses, category, *_ = recognise(f"Some words first.\n{text}\nAnd some after")
     assert (" ".join(licenses), category) == NOTICES[text]
     assert pc.match_substring_regex(text, CUES).as_py()
 
@@ -102,10 +132,30 @@ def test_notices_are_recognised(text):
         "No part of this is released under the MIT License.",
         "We compared the MIT License with the GPL.",
         "They would not have all rights reserved for the few.",
+        "This work is not in the public domain.",
+        "This code isn't released under the MIT License.",
+        "The library is no longer licensed under the GPL.",
+        "Nobody knows whether the photo is in the public domain.",
     ],
 )
-def test_mentions_and_denials_are_not_licences(text):
-    assert recognise(text) == ([], "none", [])
+def test_mentions_and_denials_are_not_licences_wherever_they_are_wrapped(text):
+    wrapped = [f"{text[:at]}\n# {text[at + 1 :]}" for at, char in enumerate(text) if char == " "]
+    for version in (text, *wrapped, *map(str.upper, wrapped), text.replace(" ", "\r\n")):
+        assert recognise(version) == ([], "none", [], "")
+
+
+def test_a_choice_of_licences_stays_a_choice():
+    tag = "<!-- SPDX-License-Identifier: MIT OR GPL-2.0-only -->\n"
+    assert recognise(tag)[3] == "MIT OR GPL-2.0-only"
+    assert recognise(tag + BOOST)[3] == "BSL-1.0 AND (MIT OR GPL-2.0-only)"
+
+
+def test_the_scan_equals_recognising_every_text_without_the_cues(spark):
+    rng, lines = random.Random(0), "\n".join(NOTICES).split("\n")
+    starts = rng.choices(range(len(lines)), k=400)
+    texts = [f"{prose(rng, 9)}.\n" + "\n".join(lines[at : at + rng.randint(1, 5)]) for at in starts]
+    found = scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row[-4:] for row in found] == list(map(recognise, texts))
 
 
 def test_odd_rows_and_a_notice_at_the_end_of_a_long_text(spark):
