@@ -5,10 +5,15 @@ k-th is sigmoid(score - threshold k). All grades share the weights and the thres
 Features come from fragments: the text's terms and their beginnings and endings, so an insult is
 known in forms that training never saw. A fragment gives one feature for being there at all, which
 padding cannot dilute, and another for recurring often, which matters for those with harmless uses.
+
+The fit is over all features, under a penalty that leaves most weights at 0. It solves for a working
+set, then has Spark find the slope of every feature and adds those that would lower the loss, until
+there are none (Tibshirani et al., "Strong rules for discarding predictors", 2012).
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +31,14 @@ _AFFIX_LETTERS = range(3, 9)
 # A fragment recurs if a text has it twice or more, and at least once for every so many terms.
 _RECURS_WITHIN = 300
 
-_TOTALS_SCHEMA = "name string, recurs boolean, n long, excess double"
+# Recurring costs this much more, so it gets weight only where being there is not enough to go by.
+_RECURRENCE_COST = 1.5
+
+# The fragments that join the working set in the first pass. Each pass admits twice as many.
+_FIRST_INTAKE = 500
+
+# Proximal steps between two looks at which features of the working set are in play.
+_STEPS_AT_ONCE = 150
 
 _Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -71,16 +83,38 @@ def _features(texts: pa.Array, vocabulary: list[str]) -> tuple[np.ndarray, np.nd
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two weights for each of `fragments`, and a threshold between each two ascending `grades`."""
+    """Two weights for each of `fragments`, and a threshold between each two ascending `grades`.
+
+    `slope_left` is the steepest that the penalised loss still falls along any of those.
+    """
 
     fragments: list[str]
     weights: np.ndarray
     grades: np.ndarray
     thresholds: np.ndarray
+    slope_left: float = 0.0
+
+    def _scores(self, terms: Words, fragments: pa.Array) -> np.ndarray:
+        rows, columns = _presence(terms, pc.index_in(fragments, pa.array(self.fragments, "string")))
+        return np.bincount(rows, self.weights[columns], len(terms.counts))
+
+    def slopes(self, floor: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The loss's slope in every feature over each chunk, unless under `floor` per example."""
+        edges = np.r_[-np.inf, self.thresholds, np.inf]
+        for chunk in text_chunks(batches, 2 << 20):
+            terms = split_terms(chunk["text"])
+            fragments, levels = _fragments(terms), np.searchsorted(self.grades, chunk["grade"])
+            scores, coded = self._scores(terms, fragments), fragments.dictionary_encode()
+            errors = _sigmoid(scores - edges[levels + 1]) - _sigmoid(edges[levels] - scores)
+            rows, columns = _presence(terms, coded.indices)
+            slopes = np.bincount(columns, errors[rows]).astype(np.float64)
+            steep = np.flatnonzero(np.abs(slopes) > floor * len(chunk))
+            fields = [coded.dictionary.take(steep // 2), steep % 2 == 1, slopes[steep]]
+            yield pa.record_batch(fields, names=["name", "recurs", "slope"])
 
     def predict(self, chunk: pa.RecordBatch) -> pa.Array:
-        rows, columns = _features(chunk["text"], self.fragments)
-        scores = np.bincount(rows, self.weights[columns], len(chunk))
+        terms = split_terms(chunk["text"])
+        scores = self._scores(terms, _fragments(terms))
         at_least = _sigmoid(scores[:, None] - np.r_[-np.inf, self.thresholds, np.inf])
         probabilities = at_least[:, :-1] - at_least[:, 1:]
         median = self.grades[np.searchsorted(self.thresholds, scores)]
@@ -124,17 +158,17 @@ def ordinal_loss(rows: np.ndarray, columns: np.ndarray, levels: np.ndarray) -> _
     return objective
 
 
-def _minimise(
-    objective: _Objective, penalties: np.ndarray, curvature: np.ndarray, steps: int
+def _descend(
+    objective: _Objective, penalties: np.ndarray, curvature: np.ndarray, start: np.ndarray
 ) -> np.ndarray:
-    """Minimise `objective` plus weighted absolute values, by accelerated proximal steps (FISTA).
+    """Lower `objective` plus weighted absolute values, by accelerated proximal steps (FISTA).
 
     `curvature` tells how the coordinates compare in steepness, and backtracking finds the scale.
     A step that makes things worse is thrown away together with the momentum that caused it.
     """
-    best = ahead = np.zeros(len(penalties))
+    best = ahead = start
     scale, lowest, streak = 1.0, np.inf, 0
-    for _ in range(steps):
+    for _ in range(_STEPS_AT_ONCE):
         loss, gradient = objective(ahead)
         scale *= 1.1
         while True:
@@ -155,25 +189,58 @@ def _minimise(
     return best
 
 
-def _feature_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, 2 << 20):
-        terms = split_terms(chunk["text"])
-        coded = _fragments(terms).dictionary_encode()
-        rows, columns = _presence(terms, coded.indices)
-        used, counts = np.unique(columns, return_counts=True)
-        excess = np.bincount(columns, chunk["excess"].to_numpy()[rows])[used].astype(np.float64)
-        fields = [coded.dictionary.take(used // 2), used % 2 == 1, counts, excess]
-        yield pa.record_batch(fields, names=["name", "recurs", "n", "excess"])
+def _refit(
+    model: ToxicityModel, examples: DataFrame, penalty: float, tolerance: float
+) -> ToxicityModel:
+    """The best weights for the model's fragments, starting from its own, within `tolerance`."""
 
+    def contained(chunk: pa.RecordBatch) -> pa.Array:
+        rows, columns = _features(chunk["text"], model.fragments)
+        return from_lengths(columns, np.bincount(rows, minlength=len(chunk)))
 
-def _telling_fragments(examples: DataFrame, count: int, mean: float, most: int) -> list[str]:
-    """The fragments of the features, of those in two texts or more, that go most with the grade."""
-    centred = examples.select("text", (F.col("grade") - mean).alias("excess"))
-    partial = centred.mapInArrow(_feature_totals, _TOTALS_SCHEMA)
-    totals = partial.groupBy("name", "recurs").sum("n", "excess").toDF(*partial.columns)
-    strength = F.round(F.col("excess"), 6) ** 2 / (F.col("n") * (count - F.col("n")))
-    ranked = totals.where(F.col("n").between(2, count - 1)).orderBy(strength.desc(), "name")
-    return sorted({row.name for row in ranked.limit(most).collect()})
+    listed = examples.select(F.xxhash64("text"), "grade", per_text(contained, "array<int>"))
+    matrix = listed.toDF("order", "grade", "ones").toArrow().sort_by("order")
+    rows, columns = row_of_values(matrix["ones"]), flat_values(matrix["ones"]).astype(np.int64)
+    levels, cuts = np.searchsorted(model.grades, matrix["grade"]), len(model.thresholds)
+    costs = np.tile([penalty, _RECURRENCE_COST * penalty], len(model.fragments))
+    penalties = np.r_[np.zeros(cuts), costs]
+    point = np.r_[model.thresholds[:1], np.log(np.diff(model.thresholds)), model.weights]
+    while True:
+        slopes = ordinal_loss(rows, columns, levels)(point)[1] + penalties * np.sign(point)
+        left = np.abs(slopes) - penalties * (point == 0)
+        if left.max() <= tolerance:
+            break
+        in_play = (point != 0) | (left > -penalties / 4) | (penalties == 0)
+        used = in_play[cuts:][columns]
+        own_rows, own_columns = rows[used], (in_play[cuts:].cumsum() - 1)[columns[used]]
+        scores = np.bincount(rows, point[cuts:][columns], len(levels))
+        chances = _sigmoid(scores[:, None] - ordered_thresholds(point[:cuts]))
+        doubts = (chances * (1 - chances)).sum(axis=1)
+        by_feature = np.bincount(own_columns, doubts[own_rows], in_play[cuts:].sum())
+        curvature = 1 + np.r_[np.full(cuts, doubts.sum()), by_feature]
+        objective, start = ordinal_loss(own_rows, own_columns, levels), point[in_play]
+        point[in_play] = _descend(objective, penalties[in_play], curvature, start)
+        if np.array_equal(point[in_play], start):
+            raise ArithmeticError(f"the fit stalls at a slope of {left.max()}; raise the tolerance")
+    thresholds = ordered_thresholds(point[:cuts])
+    return replace(model, weights=point[cuts:], thresholds=thresholds, slope_left=left.max())
+
+
+def _wanted_fragments(
+    model: ToxicityModel, examples: DataFrame, penalty: float, tolerance: float, most: int
+) -> list[str]:
+    """The `most` fragments outside the model whose slopes exceed their penalty furthest.
+
+    The chunks' slopes that are left out as negligible add up to less than `tolerance`.
+    """
+    kernel = partial(model.slopes, tolerance / examples.count())
+    slopes = examples.mapInArrow(kernel, "name string, recurs boolean, slope double")
+    cost = F.when(F.col("recurs"), _RECURRENCE_COST * penalty).otherwise(penalty)
+    excess = F.round(F.abs(F.sum("slope")) - cost, 6).alias("excess")
+    steep = slopes.groupBy("name", "recurs").agg(excess).where(F.col("excess") > tolerance)
+    steepest = steep.orderBy(F.desc("excess"), "name").limit(most + len(model.weights)).collect()
+    known = set(model.fragments)
+    return list(dict.fromkeys(row.name for row in steepest if row.name not in known))[:most]
 
 
 def fit_toxicity_model(
@@ -181,21 +248,23 @@ def fit_toxicity_model(
     labels: DataFrame,
     grade: str = "toxic",
     max_examples: int = 20_000,
-    max_features: int = 4_000,
     penalty: float = 0.5,
-    steps: int = 300,
+    tolerance: float = 0.1,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit on the whole texts of a random sample of at most `max_examples` labelled documents.
 
     Column `grade` of `labels` holds integers, 0 for harmless and higher for worse; any number of
-    grades will do. Spark picks the `max_features` most telling features and builds the sparse
-    matrix, whose size those two bounds limit. `penalty` on absolute weights drives most to 0.
+    grades will do. Every feature of the sample takes part, under a `penalty` on absolute weights.
+    The fit ends when no slope of the summed loss is over `tolerance`, or twice that for a feature
+    that never entered the working set, and reports the `slope_left`.
 
     Null ids, grades and texts are ignored. A document with several labels takes the highest, and so
     does a text with several copies, which counts once. With a single grade among the examples the
     model always gives that grade, and with no examples it gives 0.
     """
+    if min(penalty, tolerance) <= 0:
+        raise ValueError("penalty and tolerance must be positive")
     graded = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).dropna()
     graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
     present = graded.join(docs.select("doc_id"), "doc_id", "semi")
@@ -203,29 +272,18 @@ def fit_toxicity_model(
     texts = docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
     examples = materialize(texts.groupBy("text").agg(F.max("grade").alias("grade")))
 
-    sizes = dict(examples.groupBy("grade").count().collect())
-    if len(sizes) < 2:
-        return ToxicityModel([], np.empty(0), np.array(list(sizes) or [0]), np.empty(0))
-    count = sum(sizes.values())
-    mean = sum(value * size for value, size in sizes.items()) / count
-    names = _telling_fragments(examples, count, mean, max_features)
-
-    def contained(chunk: pa.RecordBatch) -> pa.Array:
-        rows, columns = _features(chunk["text"], names)
-        return from_lengths(columns, np.bincount(rows, minlength=len(chunk)))
-
-    matrix = examples.select("grade", per_text(contained, "array<int>").alias("ones")).toArrow()
-    rows, columns = row_of_values(matrix["ones"]), flat_values(matrix["ones"])
-    grades, levels = np.unique(matrix["grade"].to_numpy(), return_inverse=True)
-    cuts = len(grades) - 1
-    # Recurring costs more, so it gets weight only where being there is not enough to go by.
-    penalties = np.r_[np.zeros(cuts), np.tile([penalty, 1.5 * penalty], len(names))]
-    curvature = np.r_[np.full(cuts, count), 1 + np.bincount(columns, minlength=2 * len(names))]
-    fitted = _minimise(ordinal_loss(rows, columns, levels), penalties, curvature, steps)
-    weights = fitted[cuts:].reshape(-1, 2)
+    sizes = dict(sorted(examples.groupBy("grade").count().collect())) or {0: 1}
+    at_most = np.cumsum(list(sizes.values()))
+    prior = np.log(at_most[:-1] / (at_most[-1] - at_most[:-1]))
+    model, intake = ToxicityModel([], np.empty(0), np.array(list(sizes)), prior), _FIRST_INTAKE
+    while len(prior) and (new := _wanted_fragments(model, examples, penalty, tolerance, intake)):
+        weights = np.r_[model.weights, np.zeros(2 * len(new))]
+        wider = replace(model, fragments=model.fragments + new, weights=weights)
+        model, intake = _refit(wider, examples, penalty, tolerance), 2 * intake
+    weights = model.weights.reshape(-1, 2)
     used = np.flatnonzero(weights.any(axis=1))
-    kept = [names[number] for number in used]
-    return ToxicityModel(kept, weights[used].ravel(), grades, ordered_thresholds(fitted[:cuts]))
+    kept = [model.fragments[number] for number in used]
+    return replace(model, fragments=kept, weights=weights[used].ravel())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -233,7 +291,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A row is toxic if its median grade is above 0, and even odds give the lower grade. A null or
     empty text is scored like one without any known term. Every row is scored alone, on its whole
-    `text` and without a shuffle.
+    `text` and without a shuffle; a very long text is held whole. Columns with the added names are
+    replaced, and an empty table gives an empty one.
     """
     returns = (
         "struct<severity: double, grade: int, toxic: boolean, grade_probabilities: array<double>>"

@@ -2,11 +2,13 @@
 
 import os
 import random
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
-from reelrank.llm import queries
+from reelrank.llm import queries, toxicity
 from reelrank.llm.toxicity import (
     ToxicityModel,
     fit_toxicity_model,
@@ -57,6 +59,38 @@ def test_held_out_texts_get_their_grade_however_long_they_are(spark):
         assert row.toxic == (row.grade > 0) and abs(row.severity - row.grade) < 0.5
 
 
+def features_of(text):
+    """(fragment, whether as recurring) for a text of plain lower-case words."""
+    counts = Counter()
+    for term in text.split():
+        counts[f"<{term}>"] += 1
+        for letters in range(3, min(len(term), 8) + 1):
+            counts.update([f"<{term[:letters]}", f"{term[-letters:]}>"])
+    recurring = (name for name, n in counts.items() if n > 1 and n * 300 >= len(text.split()))
+    return {(name, 0) for name in counts} | {(name, 1) for name in recurring}
+
+
+def test_the_fit_is_optimal_in_every_feature_and_scores_follow_from_it(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_FIRST_INTAKE", 20)
+    rng = random.Random(2)
+    grades = rng.choices(range(3), k=120)
+    texts = [prose(rng, 12, "abcd") + " zwib" * rng.choice([grade] * 4 + [1]) for grade in grades]
+    docs = documents(spark, enumerate(texts))
+    labels = spark.createDataFrame([(n, 1, grade) for n, grade in enumerate(grades)], LABELS)
+    model = fit_toxicity_model(docs, labels, tolerance=0.01)
+    weights = dict(zip(product(model.fragments, (0, 1)), model.weights))
+    edges, slopes = np.r_[-np.inf, model.thresholds, np.inf], Counter()
+    for row in score_toxicity(docs, model).collect():
+        own, grade = features_of(row.text), grades[row.doc_id]
+        above = 1 / (1 + np.exp(edges - sum(weights.get(feature, 0) for feature in own)))
+        assert row.severity == pytest.approx(above[1:].sum())
+        slopes.update(dict.fromkeys(own, above[grade] + above[grade + 1] - 1))
+    assert model.slope_left <= 0.01 and len(slopes) > 10 * len(model.fragments) > 200
+    for feature, slope in slopes.items():
+        weight, cost = weights.get(feature, 0), (0.5, 0.75)[feature[1]]
+        assert abs(slope + cost * np.sign(weight)) <= 0.02 + cost * (weight == 0)
+
+
 def test_even_odds_give_the_lower_grade(spark):
     model = ToxicityModel(["<zwib>"], np.array([1.5, 0.5]), np.array([0, 1]), np.array([2.0]))
     row = score_toxicity(documents(spark, [(1, "zwib zwib")]), model).first()
