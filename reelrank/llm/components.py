@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import random_below
+from reelrank.operators.skew import salted_join
 from reelrank.session import materialize
 
 # Links that one task resolves in memory; about 100 MB of working arrays.
 BLOCK_LINKS = 1_000_000
 
 
-def _resolve_block(links: pa.Table) -> pa.Table:
+def resolve_block(links: pa.Table) -> pa.Table:
     """Point every id of one block at the smallest id that the block's links connect it with."""
     ends = np.concatenate([links["id"].to_numpy(), links["other"].to_numpy()])
     ids, codes = np.unique(ends, return_inverse=True)
@@ -32,8 +33,8 @@ def _resolve_block(links: pa.Table) -> pa.Table:
 def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
     """Replace `column` by the component that `pointers` gives it, where there is one."""
     step = pointers.select(F.col("id").alias(column), F.col("component").alias("next"))
-    moved = rows.join(step, column, "left").withColumn(column, F.coalesce("next", column))
-    return moved.select(rows.columns)
+    joined = salted_join(rows, step, column, how="left")
+    return joined.withColumn(column, F.coalesce("next", column)).select(rows.columns)
 
 
 def _flatten(pointers: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
     links = materialize(links.toDF("id", "other"))
     blocks = max(1, math.ceil(links.count() / block_links))
     dealt = links.withColumn("block", random_below(blocks, 0, "id", "other")).groupBy("block")
-    stars = materialize(dealt.applyInArrow(_resolve_block, "id long, component long"))
+    stars = materialize(dealt.applyInArrow(resolve_block, "id long, component long"))
     if blocks == 1:
         return stars
     groups = _flatten(stars.groupBy("id").agg(F.min("component").alias("component")))

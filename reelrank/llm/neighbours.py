@@ -1,265 +1,172 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
-Every vector keeps a list of the nearest vectors met so far. Random hyperplane cells give the first
-lists, in as many tables as it takes for a pair at the threshold to share a cell. In each pass, the
-neighbours of a vector, and those that list it, are compared with each other, since a neighbour's
-neighbour is likely a neighbour. A list that fills up with links, which are neighbours at or above
-the threshold, is enlarged to hold all it meets. After each pass a share of every label is audited
-against brute force, and new cells are drawn for the labels that miss too many links.
+Every vector keeps a list of the nearest vectors met so far, at first from a few cuts by random
+hyperplanes. In each pass, the neighbours of a vector, and those that list it, are compared with
+each other, since a neighbour's neighbour is likely a neighbour. A list that fills up with links,
+which are neighbours at or above the threshold, is enlarged so that it can go on exploring. Once the
+lists have settled, a share of every label is audited against brute force. A label whose audit falls
+short, or has too few links to tell, is cut by more hyperplanes and descends again.
+
+Lists stop growing at some length, so a large group never has a row for each of its pairs. The links
+of a vector whose list overflows are counted against its whole component, inside tiles.
 """
 
-import math
-import warnings
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrow import flat_values, list_lengths
-from reelrank.functions.numbers import is_finite
+from reelrank.functions.numbers import floor_div, is_finite, random_below
 from reelrank.llm.components import connected_components
+from reelrank.llm.cosines import NO_FLOOR, NeighbourSearch
 from reelrank.llm.tiles import TileKernel, covering_tiles, map_tiles
-from reelrank.llm.words import scramble
+from reelrank.operators.ranking import top_k
 from reelrank.operators.skew import salted_join
-from reelrank.session import hint_if_small, materialize
+from reelrank.session import materialize
 
 _EDGES = "id long, other long, cosine double"
 _COUNTS = "scope long, id long, links long"
 
-# Below any cosine: what a list with room asks of a newcomer.
-_NO_FLOOR = -2.0
+# The neighbourhoods that one task compares. A vector is sent once for all of them that it is in.
+_BLOCK_POOLS = 4_096
 
+# A label that falls short has its number of tables multiplied by this.
+_TABLE_GROWTH = 4
 
-def _unit_values(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The components of all vectors scaled to length 1, and the offset of each vector's first."""
-    values, sizes = flat_values(vectors).astype(np.float64), list_lengths(vectors)
-    offsets = np.append(0, sizes.cumsum())
-    # Dividing by the largest component first keeps the squares from overflowing or vanishing.
-    values /= np.repeat(np.maximum.reduceat(np.abs(values), offsets[:-1]), sizes)
-    values /= np.repeat(np.sqrt(np.add.reduceat(values**2, offsets[:-1])), sizes)
-    return values, offsets
 
+class RecallError(RuntimeError):
+    """The audit shows that the search has missed too many links."""
 
-def _by_scope(points: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
-    """Each scope with its points and their unit vectors."""
-    points = points.sort_by("scope")
-    scopes, counts = np.unique(points["scope"].to_numpy(), return_counts=True)
-    for scope, end, count in zip(scopes.tolist(), counts.cumsum().tolist(), counts.tolist()):
-        part = points[end - count : end]
-        yield scope, part, _unit_values(part["vector"])[0].reshape(count, -1)
 
+class _Descent:
+    """The search among stored, distinct `points` (id, scope, scope_size, vector, copies, audited).
 
-@dataclass(frozen=True)
-class NeighbourSearch:
-    """Links vectors whose cosine is `threshold` or more.
-
-    Lists start with room for `neighbours`. The first ones come from independent cuts into cells of
-    about `cell_size` vectors: so many that a link is missed with a chance of at most `miss_chance`
-    in a label of any size, unless `tables` fixes their number. Ids divisible by `audit_every` are
-    compared with their whole label. Passes end when one finds no new link and no label's audit is
-    under `min_recall`, or with a warning after `max_passes`.
+    A graph is (id, other, cosine, fresh) rows, where the entries of the latest pass are fresh.
     """
 
-    threshold: float = 0.93
-    neighbours: int = 8
-    tables: int | None = None
-    cell_size: int = 256
-    tile_size: int = 1024
-    audit_every: int = 20
-    min_recall: float = 0.99
-    max_passes: int = 20
-    seed: int = 0
-    miss_chance: float = 1e-6
-
-    def __post_init__(self):
-        if not (-1 < self.threshold <= 1 and 0 < self.miss_chance < 1):
-            raise ValueError("threshold must be in (-1, 1] and miss_chance in (0, 1)")
-
-    def bits_and_tables(self, size: int) -> tuple[int, int]:
-        """The hyperplanes in each table, and the number of tables, for a scope of `size` points."""
-        bits = (max(size - 1, 0) // self.cell_size).bit_length()
-        # A random hyperplane parts two vectors with a chance of their angle over pi.
-        together = (1 - math.acos(self.threshold) / math.pi) ** bits
-        needed = math.log(self.miss_chance) / math.log1p(-together) if together < 1 else 1
-        return bits, self.tables or math.ceil(needed)
-
-    def _cuts(self, draw: int, size: int, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        """For each table of one `draw`, the cells of some `vectors` of a scope of `size`."""
-        bits, tables = self.bits_and_tables(size)
-        random = np.random.default_rng([self.seed, draw])
-        for _ in range(tables):
-            sides = vectors @ random.standard_normal((vectors.shape[1], bits)) > 0
-            yield sides @ (1 << np.arange(bits))
-
-    def cells(self, draw: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(pool, table, id): the cell that each point falls into in each table of one `draw`."""
-        for batch in batches:
-            for scope, points, vectors in _by_scope(batch):
-                size = points["scope_size"][0].as_py()
-                for number, cell in enumerate(self._cuts(draw, size, vectors)):
-                    table = np.full(len(cell), number, np.int64)
-                    pool = scramble(scope ^ table).view(np.int64) ^ cell
-                    yield pa.record_batch({"pool": pool, "table": table, "id": points["id"]})
-
-    def local_join(
-        self, draw: int | None, batch: pa.RecordBatch, tiles: list[slice]
-    ) -> Iterator[pa.RecordBatch]:
-        """Offer each asker the nearest of its tile that beat its `floor`, and all its links.
-
-        Where the tiles are cells of a `draw`, a tight group meets in nearly every table, so links
-        beyond the nearest are offered only by the first table in which their ends share a cell.
-        """
-        values, offsets = _unit_values(batch["vector"])
-        columns = batch.select(["id", "floor", "asks", "answers"]).columns
-        ids, floors, asks, answers = (column.to_numpy(zero_copy_only=False) for column in columns)
-        offers, waiting = [], 0
-        for tile in tiles:
-            members = ids[tile]
-            vectors = values[offsets[tile.start] : offsets[tile.stop]].reshape(len(members), -1)
-            askers, others = members[asks[tile]], members[answers[tile]]
-            cosines = vectors[asks[tile]] @ vectors[answers[tile]].T
-            cosines[askers[:, None] == others] = _NO_FLOOR
-            chosen = cosines > floors[tile][asks[tile], None]
-            if len(others) > self.neighbours:
-                further = np.argpartition(cosines, -self.neighbours)[:, : -self.neighbours]
-                chosen[np.arange(len(askers))[:, None], further] = False
-            rows, columns = np.nonzero((cosines >= self.threshold) & ~chosen)
-            if draw is not None and len(rows):
-                size, table = (batch[name][tile.start].as_py() for name in ("scope_size", "table"))
-                for cell in islice(self._cuts(draw, size, vectors), table):
-                    apart = cell[asks[tile]][rows] != cell[answers[tile]][columns]
-                    rows, columns = rows[apart], columns[apart]
-            chosen[rows, columns] = True
-            rows, columns = np.nonzero(chosen)
-            offers.append((askers[rows], others[columns], cosines[rows, columns]))
-            waiting += len(rows)
-            if waiting > 100_000 or tile is tiles[-1]:
-                fields = [np.concatenate(field) for field in zip(*offers)]
-                yield pa.record_batch(fields, names=["id", "other", "cosine"])
-                offers, waiting = [], 0
-
-    def count_links(self, batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[pa.RecordBatch]:
-        """(scope, id, links) for each asker that has links in its tile."""
-        values, offsets = _unit_values(batch["vector"])
-        columns = batch.select(["id", "asks", "answers"]).columns
-        ids, asks, answers = (column.to_numpy(zero_copy_only=False) for column in columns)
-        links = np.zeros(len(batch), np.int64)
-        for tile in tiles:
-            members = ids[tile]
-            vectors = values[offsets[tile.start] : offsets[tile.stop]].reshape(len(members), -1)
-            near = vectors[asks[tile]] @ vectors[answers[tile]].T >= self.threshold
-            near &= members[asks[tile], None] != members[answers[tile]]
-            links[tile][asks[tile]] = near.sum(axis=1)
-        counts = batch.select(["scope", "id"]).append_column("links", pa.array(links))
-        yield counts.filter(links > 0)
-
-
-class _Descent:
-    """The passes over distinct `points` (id, scope, scope_size, vector, audited), by scope."""
-
     def __init__(self, points: DataFrame, search: NeighbourSearch):
         self.points, self.search = points, search
         self.is_link = F.col("cosine") >= search.threshold
-        self.load = F.lit(1 / search.tile_size)
 
-    def _compare(
-        self, members: DataFrame, points: DataFrame, kernel: TileKernel, schema: str
-    ) -> DataFrame:
+    def _room(self, links: Column) -> Column:
+        step = self.search.neighbours
+        return F.least(step * (floor_div(links, step) + 1), F.lit(self.search.max_neighbours))
+
+    def _compare(self, members: DataFrame, kernel: TileKernel, schema: str) -> DataFrame:
         """Run `kernel` so that each of `members` (pool, id, asks) that asks meets all its pool."""
-        tiles = covering_tiles(members.withColumn("load", self.load))
-        filled = tiles.join(points.drop("audited"), "id")
+        tiles = covering_tiles(members.withColumn("load", F.lit(1 / self.search.tile_size)))
+        filled = tiles.join(self.points.select("id", "scope", "vector", "copies"), "id")
         return map_tiles(filled, ["scope", "pool", "tile"], kernel, schema)
 
-    def _offers(self, members: DataFrame, points: DataFrame, draw: int | None = None) -> DataFrame:
-        kernel = partial(self.search.local_join, draw)
-        return self._compare(members.withColumn("asks", F.lit(True)), points, kernel, _EDGES)
+    def _count_links(self, members: DataFrame) -> DataFrame:
+        counts = self._compare(members.toDF("pool", "id", "asks"), self.search.count_links, _COUNTS)
+        return counts.groupBy("scope", "id").agg(F.sum("links").alias("links"))
 
-    def from_cells(self, points: DataFrame, draw: int) -> DataFrame:
-        """Offers from the cells of one `draw`. All pairs of a cell meet, however large it is."""
-        cut = partial(self.search.cells, draw)
-        cells = materialize(points.mapInArrow(cut, "pool long, table long, id long"))
-        return self._offers(cells, points.withColumn("floor", F.lit(_NO_FLOOR)), draw)
+    def from_cells(self, points: DataFrame, first: int, floor: float) -> DataFrame:
+        """Stored offers from the tables `first` and up to each of these points' `tables`."""
+        cells = points.mapInArrow(partial(self.search.cells, first), "pool long, id long")
+        members = materialize(cells).withColumns({"asks": F.lit(True), "floor": F.lit(floor)})
+        return materialize(self._compare(members, self.search.join_cells, _EDGES))
 
     def from_neighbours(self, graph: DataFrame) -> DataFrame:
-        """Offers from every neighbourhood that has changed.
-
-        The neighbourhoods of a tight group are all much the same, and each would be compared in
-        full. Pooling them under the least id that a vector links to compares the group once.
-        """
-        reverse = self._trimmed(graph.toDF("other", "id", "cosine", "fresh"))
-        around = Window.partitionBy("id")
-        least_link = F.min(F.when(self.is_link, F.col("other"))).over(around)
-        pooled = graph.unionByName(reverse).withColumns(
-            {"pool": F.least("id", least_link), "changed": F.max("fresh").over(around)}
+        """Offers from every neighbourhood that has changed."""
+        search, turned = self.search, graph.toDF("other", "id", "cosine", "fresh")
+        listed_by = top_k(turned, search.neighbours, [F.desc("cosine"), "other"], ["id"])
+        both_ways = graph.unionByName(listed_by.drop("rank"))
+        members = (
+            both_ways.select(F.col("id").alias("pool"), F.col("other").alias("id"), "fresh")
+            .repartition("pool")
+            .groupBy("pool", "id")
+            .agg(F.max("fresh").alias("fresh"))
+            .withColumn("changed", F.max("fresh").over(Window.partitionBy("pool")))
+            .where("changed")
+        )
+        is_full = F.count("*") >= self._room(F.count_if(self.is_link))
+        floors = graph.groupBy("id").agg(F.when(is_full, F.min("cosine")).alias("floor"))
+        block = random_below(F.ceil(F.col("scope_size") / _BLOCK_POOLS), 0, "pool").alias("block")
+        return (
+            members.join(self.points.select("id", "scope_size"), "id")
+            .groupBy("id", block)
+            .agg(F.collect_list(F.struct("pool", "fresh")).alias("pools"))
+            .join(self.points.select("id", "scope", "vector"), "id")
+            .join(floors, "id", "left")
+            .fillna({"floor": NO_FLOOR})
+            .groupBy("scope", "block")
+            .applyInArrow(lambda rows: search.join_neighbourhoods(rows), _EDGES)
         )
-        ends = F.explode(F.array("id", "other")).alias("id")
-        members = materialize(pooled.where("changed").select("pool", ends).distinct())
-
-        full = F.count("*") >= self.search.neighbours
-        floors = graph.groupBy("id").agg(F.when(full, F.min("cosine")).alias("floor"))
-        points = self.points.join(floors, "id", "left").fillna({"floor": _NO_FLOOR})
-        return self._offers(members, points.drop("scope_size"))
-
-    def _trimmed(self, edges: DataFrame) -> DataFrame:
-        """Each vector's nearest, and all its links where they saturate the list."""
-        nearest = Window.partitionBy("id").orderBy(F.desc("cosine"), "other")
-        fits = (F.col("rank") <= self.search.neighbours) | self.is_link
-        return edges.withColumn("rank", F.row_number().over(nearest)).where(fits).drop("rank")
 
     def updated(self, graph: DataFrame | None, offers: DataFrame) -> DataFrame:
-        """The lists after `offers`, as (id, other, cosine, fresh), where new entries are fresh."""
-        edges = offers.withColumn("fresh", F.lit(True))
+        """The stored lists after `offers`. Of equally near vectors the smaller id stays."""
+        edges = offers.where(F.isnotnull("cosine")).withColumn("fresh", F.lit(True))
         if graph is not None:
             edges = edges.union(graph.withColumn("fresh", F.lit(False)))
-        pairs = edges.repartition("id").groupBy("id", "other")
+        pairs, own = edges.repartition("id").groupBy("id", "other"), Window.partitionBy("id")
         merged = pairs.agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
-        return materialize(self._trimmed(merged))
-
-    def true_links(self) -> DataFrame:
-        """(scope, id, links) for the audited points that have any, against their whole scope."""
-        members = self.points.select("scope", "id", "audited").toDF("pool", "id", "asks")
-        counts = self._compare(members, self.points, self.search.count_links, _COUNTS)
-        return materialize(counts.groupBy("scope", "id").agg(F.sum("links").alias("links")))
-
-    def recalls(self, graph: DataFrame, truth: DataFrame) -> DataFrame:
-        """(scope, recall): the mean share of an audited vector's links that its list holds.
-
-        A scope whose audited vectors have no links has no row, since its audit shows nothing.
-        """
-        found = graph.where(self.is_link).groupBy("id").count()
-        share = F.least(F.zeroifnull("count") / F.col("links"), F.lit(1.0))
-        scopes = truth.join(found, "id", "left").groupBy("scope")
-        return materialize(scopes.agg(F.avg(share).alias("recall")))
-
-    def links(self) -> tuple[DataFrame, float | None]:
-        """Each link found, once, as (id, other), and the lowest audited recall of any scope."""
-        search, truth = self.search, self.true_links()
-        graph = self.updated(None, self.from_cells(self.points, 0))
-        recall = lacking = None
-        for number in range(1, search.max_passes + 1):
-            offers = self.from_neighbours(graph)
-            if lacking is not None:
-                offers = offers.union(self.from_cells(lacking, number))
-            graph = self.updated(graph, offers)
-            recalls = self.recalls(graph, truth)
-            recall, lacking = recalls.agg(F.min("recall")).first()[0], None
-            if recall is not None and recall < search.min_recall:
-                short = hint_if_small(recalls.where(F.col("recall") < search.min_recall))
-                lacking = self.points.join(short, "scope", "left_semi")
-            elif graph.where(self.is_link & F.col("fresh")).isEmpty():
-                break
-        else:
-            audit = "an unknown recall" if recall is None else f"a recall of {recall:.3f}"
-            message = f"the search was still going after its last pass, at {audit}"
-            warnings.warn(message, stacklevel=3)
+        place = F.row_number().over(own.orderBy(F.desc("cosine"), "other"))
+        fits = place <= self._room(F.count_if(self.is_link).over(own))
+        return materialize(merged.withColumn("fits", fits).where("fits").drop("fits"))
+
+    def descend(self, graph: DataFrame) -> DataFrame:
+        """Pass on neighbours' neighbours until the lists settle and hardly gain links any more."""
+        before = graph.where(self.is_link).count()
+        while True:
+            graph = self.updated(graph, self.from_neighbours(graph))
+            counts = F.count("*"), F.count_if("fresh"), F.count_if(self.is_link)
+            entries, fresh, links = graph.agg(*counts).first()
+            few_changes = fresh <= self.search.settled * entries
+            if few_changes and before >= self.search.target_recall * links:
+                return graph
+            before = links
+
+    def listed_links(self, graph: DataFrame) -> DataFrame:
+        """Each link in any list once, as (id, other)."""
         ends = [F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")]
-        return materialize(graph.where(self.is_link).select(*ends).distinct()), recall
+        return graph.where(self.is_link).select(*ends).distinct()
+
+    def degrees(self, graph: DataFrame, components: DataFrame) -> DataFrame:
+        """Stored (id, found): how many rows each linked point is found to link to."""
+        links = self.listed_links(graph)
+        copies = self.points.select(F.col("id").alias("other"), "copies")
+        partners = links.union(links.select("other", "id")).join(copies, "other").groupBy("id")
+        overflows = (F.count("*") >= self.search.max_neighbours).alias("overflows")
+        listed = materialize(partners.agg(F.sum("copies").alias("found"), overflows))
+        if listed.where("overflows").isEmpty():
+            return listed.drop("overflows")
+        members = listed.join(components, "id").select("component", "id", "overflows")
+        crowded = materialize(members.where("overflows").select("component").distinct())
+        counted = self._count_links(salted_join(members, crowded, "component")).drop("scope")
+        return materialize(listed.where("NOT overflows").drop("overflows").union(counted))
+
+    def audit(self, scopes: DataFrame, truth: DataFrame, degrees: DataFrame) -> DataFrame:
+        """Add to `scopes` how many audited points have links, `n_audited`, and their `recall`."""
+        share = F.least(F.zeroifnull("found") / F.col("links"), F.lit(1.0))
+        by_scope = truth.join(degrees, "id", "left").groupBy("scope")
+        shown = by_scope.agg(F.avg(share).alias("recall"), F.count("*").alias("n_audited"))
+        return materialize(scopes.join(shown, "scope", "left").fillna({"n_audited": 0}))
+
+    def run(self, scopes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The listed links, (id, found, component) of the linked points, and the last `audit`."""
+        search, drawn = self.search, self.search.seed_tables
+        truth = materialize(self._count_links(self.points.select("scope", "id", "audited")))
+        offers = self.from_cells(self.points.withColumn("tables", F.lit(drawn)), 0, NO_FLOOR)
+        graph, components = None, offers.select("id", "other").limit(0)
+        while True:
+            graph = self.descend(self.updated(graph, offers))
+            ties = offers.where(F.isnull("cosine")).drop("cosine").union(components)
+            components = connected_components(ties.distinct().union(self.listed_links(graph)))
+            degrees = self.degrees(graph, components)
+            audit = self.audit(scopes, truth, degrees)
+            # A label whose audit can never tell gets all its tables at once, and only once.
+            can_tell = F.col("n_audited") >= search.min_audited
+            falls_short = F.when(can_tell, F.col("recall") < search.target_recall)
+            short = audit.where(falls_short.otherwise(drawn == search.seed_tables))
+            largest = short.agg(F.max("scope_size")).first()[0]
+            if largest is None or drawn >= (most := search.bits_and_tables(largest)[1]):
+                return self.listed_links(graph), degrees.join(components, "id"), audit
+            tables = F.when(can_tell, drawn * _TABLE_GROWTH).otherwise(most).alias("tables")
+            lacking = salted_join(self.points, short.select("scope", tables), "scope")
+            offers, drawn = self.from_cells(lacking, drawn, search.threshold), drawn * _TABLE_GROWTH
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -276,7 +183,7 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 class EmbeddingDuplicates(NamedTuple):
-    """One row per input row, the links between distinct vectors, and the audited recall.
+    """One row per input row, the listed links between distinct vectors, and the audited recall.
 
     `recall` is that of the worst label with audited links, and None if no label has any.
     """
@@ -293,11 +200,14 @@ def find_embedding_duplicates(
 
     `vectors` is (vec_id, n_links, component_id, kept): how many others link to it directly, the
     least id that its links reach, and whether that is its own. Equal vectors are searched once,
-    under their least id, and link to each other without being listed in `links`.
+    under their least id. Their links, and those that overflow both ends' lists, count in `vectors`
+    without being in `links`. A cosine equal to the threshold is a link. Raises `RecallError` rather
+    than return a result whose audit is under `search.min_recall`.
 
     A row links to nothing if its label is null, or its vector is null, empty or zero or holds a
     null or non-finite value. Vectors of different lengths never link. Rows with one id count once,
     with their least usable label and vector. A row without an id has no component and is kept.
+    Other columns are ignored whatever their names, and an empty table gives an empty one.
     """
     vectors = materialize(_usable_vectors(embeddings))
     equal = vectors.groupBy("digest", "scope", "vector")
@@ -305,22 +215,17 @@ def find_embedding_duplicates(
     distinct = equal.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), audited)
     points = materialize(distinct)
     scopes = materialize(points.groupBy("scope").agg(F.count("*").alias("scope_size")))
-    sized = salted_join(points.drop("digest", "copies"), scopes, "scope", "scope_size")
-    links, recall = _Descent(sized, search).links()
-
-    both_ways = links.union(links.select("other", "id"))
-    partners = both_ways.join(points.select(F.col("id").alias("other"), "copies"), "other")
-    degrees = partners.groupBy("id").agg(F.sum("copies").alias("partners"))
-    facts = (
-        points.drop("vector")
-        .join(degrees, "id", "left")
-        .join(connected_components(links), "id", "left")
-        .select(
-            "digest",
-            "copies",
-            (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
-            F.coalesce("component", "id").alias("component_id"),
-        )
+    sized = materialize(salted_join(points.drop("digest"), scopes, "scope", "scope_size"))
+    links, outcomes, audit = _Descent(sized, search).run(scopes)
+    recall = audit.agg(F.min("recall")).first()[0]
+    if recall is not None and recall < search.min_recall:
+        raise RecallError(f"a label's recall is {recall:.3f}; allow more tables or longer lists")
+
+    facts = points.join(outcomes, "id", "left").select(
+        "digest",
+        "copies",
+        (F.col("copies") - 1 + F.zeroifnull("found")).alias("n_links"),
+        F.coalesce("component", "id").alias("component_id"),
     )
     linked = materialize(facts.where("n_links > 0"))
     found = salted_join(vectors.select("vec_id", "digest"), linked, "digest", "copies")

@@ -143,8 +143,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the vectors of each label that links at a cosine of 0.93 or more connect."""
-    return find_embedding_duplicates(read_table(spark, data_dir, "embeddings")).vectors
+    """Group the vectors of each label that links at a cosine of 0.93 or more connect.
+
+    `audited_recall` is that of the worst label, and null if no audited vector has a link.
+    """
+    found = find_embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def bpe_round_trip(
@@ -174,7 +178,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences that each document states, with the sentences that show it."""
     return scan_licenses(_documents(spark, data_dir)).select(
         "doc_id",
-        F.array_join("licenses", " AND ").alias("licenses"),
+        F.col("license_expression").alias("licenses"),
         "license_category",
         F.array_join("license_sentences", " ").alias("license_sentences"),
     )

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from reelrank.llm import queries
-from reelrank.llm.neighbours import NeighbourSearch, find_embedding_duplicates
+from reelrank.llm.cosines import NeighbourSearch
+from reelrank.llm.neighbours import RecallError, _Descent, find_embedding_duplicates
 from reelrank.sources.tables import read_table
 from tests.llm.support import least_reachable, with_clashing_columns
 from tests.support import rows_of
@@ -34,15 +35,38 @@ def planted():
 
 
 def test_planted_groups_match_brute_force(spark, planted):
-    search = NeighbourSearch(cell_size=64, tile_size=40, min_recall=1)
+    search = NeighbourSearch(cell_size=64, tile_size=40, target_recall=1)
     found = find_embedding_duplicates(spark.createDataFrame(planted, EMBEDDINGS), search)
     assert found.recall == 1 and rows_of(found.vectors) == brute_force(planted)
 
 
+def test_the_descent_finds_the_links_that_the_first_cells_miss(spark, planted, monkeypatch):
+    rows = spark.createDataFrame(planted, EMBEDDINGS)
+    search = NeighbourSearch(cell_size=4, max_tables=3)
+    assert find_embedding_duplicates(rows, search).recall > 0.99
+    monkeypatch.setattr(_Descent, "descend", lambda _, graph: graph)
+    with pytest.raises(RecallError, match="recall is 0.[0-8]"):
+        find_embedding_duplicates(rows, search)
+
+
+def test_a_cosine_at_the_threshold_links_and_ties_beyond_a_list_still_count(spark):
+    spokes = [(n + 1, [3.0, *(4.0 * (n == place) for place in range(6))], 0) for n in range(6)]
+    rows = spark.createDataFrame([(0, [1.0, *[0.0] * 6], 0), *spokes], EMBEDDINGS)
+    found = find_embedding_duplicates(rows, NeighbourSearch(0.6, neighbours=1, max_neighbours=2))
+    assert rows_of(found.vectors) == [(0, 6, 0, True), *((n, 1, 0, False) for n in range(1, 7))]
+
+
+def test_a_large_group_is_counted_exactly_without_a_row_for_each_pair(spark):
+    vectors = 1 + 0.01 * np.random.default_rng(3).standard_normal((700, 8))
+    rows = spark.createDataFrame([(n, v, 0) for n, v in enumerate(vectors.tolist())], EMBEDDINGS)
+    found = find_embedding_duplicates(rows, NeighbourSearch(tile_size=300))
+    assert rows_of(found.vectors) == [(n, 699, 0, n == 0) for n in range(700)]
+    assert 700 * 10 < found.links.count() <= 700 * 40
+
+
 def test_the_audit_reports_what_a_search_cut_short_has_missed(spark, planted):
-    search = NeighbourSearch(neighbours=2, tables=1, cell_size=2, max_passes=1)
-    with pytest.warns(UserWarning, match="recall"):
-        found = find_embedding_duplicates(spark.createDataFrame(planted, EMBEDDINGS), search)
+    search = NeighbourSearch(neighbours=2, max_tables=1, cell_size=2, min_recall=0)
+    found = find_embedding_duplicates(spark.createDataFrame(planted, EMBEDDINGS), search)
     assert 0 < found.recall < 0.9
     assert all(own[1] <= true[1] for own, true in zip(rows_of(found.vectors), brute_force(planted)))
 
@@ -66,7 +90,7 @@ def test_a_link_is_as_unlikely_to_be_missed_in_a_label_of_any_size(size):
 
 def test_isolated_pairs_are_found_among_many_cells(spark):
     rows = unaudited(np.vstack(barely_linked(np.random.default_rng(1), 600)))
-    # As many hyperplanes as a label of 300,000 vectors has by default.
+    # As many hyperplanes as a label of 100,000 vectors has by default.
     search = NeighbourSearch(cell_size=1)
     found = find_embedding_duplicates(spark.createDataFrame(rows, EMBEDDINGS), search)
     assert rows_of(found.vectors) == brute_force(rows)
@@ -78,7 +102,7 @@ def test_lone_links_between_tight_groups_are_found_in_cells_larger_than_a_tile(s
     behind = np.vstack([1.2 * first - 0.2 * second, 1.2 * second - 0.2 * first]).repeat(12, axis=0)
     groups = behind + 1e-4 * rng.standard_normal(behind.shape)
     rows = unaudited(np.vstack([groups, first, second]))
-    search = NeighbourSearch(neighbours=2, tile_size=80)
+    search = NeighbourSearch(neighbours=2, max_neighbours=4, tile_size=40)
     found = find_embedding_duplicates(spark.createDataFrame(rows, EMBEDDINGS), search)
     assert rows_of(found.vectors) == brute_force(rows)
 
@@ -108,4 +132,5 @@ def test_an_empty_table(spark):
 
 def test_the_job_matches_brute_force(spark, sample_dir):
     rows = read_table(spark, sample_dir, "embeddings").collect()
-    assert rows_of(queries.embedding_dedup(spark, sample_dir)) == brute_force(rows)
+    result = queries.embedding_dedup(spark, sample_dir)
+    assert rows_of(result.drop("audited_recall")) == brute_force(rows)
