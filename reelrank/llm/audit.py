@@ -31,7 +31,7 @@ _COUNTS = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_l
 
 
 def coalition_removals(by_failures: np.ndarray) -> np.ndarray:
-    """From counts by the set of filters failed to counts removed by each set; sets are bit masks."""
+    """From counts by the set of filters failed to counts removed by each set, as bit masks."""
     sets = np.arange(len(by_failures))
     return (sets[:, None] & sets > 0) @ by_failures
 

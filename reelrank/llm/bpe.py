@@ -4,6 +4,9 @@ A text is normalised and split into pieces. A piece starts as one symbol per byt
 linked list, and a priority queue hands out its adjacent pairs by merge rank. Entries that earlier
 merges have made stale are skipped as they come up, so a piece of n bytes costs n log n. Decoding
 concatenates the vocabulary's strings.
+
+Every function here replaces any column that is named like one it adds, and gives an empty table for
+an empty one. A very long text is held whole, with its pieces and ids.
 """
 
 import json

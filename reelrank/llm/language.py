@@ -219,6 +219,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text, a text without a letter, and any text under a model of no languages get `und` and
     0. A tie goes to the language that sorts first. Every row is judged alone, without a shuffle.
+    A very long text is held whole, but its lattices are built a few terms at a time. Columns with
+    the added names are replaced, and an empty table gives an empty one.
     """
     returns = "struct<lang_pred: string, score: double>"
     return with_fields(docs, per_text(model.predict, returns, chunk_bytes=_TEXT_CHUNK_BYTES))

@@ -149,7 +149,9 @@ def near_duplicate_classes(docs: DataFrame, search: MinHashSearch = MinHashSearc
 
     Case and spacing do not count. A text shorter than a shingle, an empty one included, matches
     only texts with the same words. A null text matches nothing. Rows with one id are one document,
-    which has the links of all its texts. A row without an id has no class and is kept.
+    which has the links of all its texts. A row without an id has no class and is kept. A very long
+    text is held whole, with its shingles. Other columns are ignored whatever their names, and an
+    empty table gives an empty one. A similarity equal to the threshold is a link.
     """
     classes = _linked_documents(docs, search).toDF("doc_id", "class_id")
     class_id = F.coalesce("class_id", "doc_id")

@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from reelrank.functions.arrow import flat_values, from_lengths, list_lengths
+from reelrank.functions.hashing import scramble
 from reelrank.functions.numbers import random_below
-from reelrank.llm.words import chunk_slices, scramble
+from reelrank.llm.words import chunk_slices
 
 # The bytes `data` from place `start` of a text. `version` tells apart texts that share an id.
 PIECE = "doc_id long, version long, start int, data binary"

@@ -170,7 +170,10 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     source miss its target by at most half of one document. Partitioning changes nothing.
 
     A null source is a source like any other. A null or empty text is never taken. Rows that share
-    an id and source, or have no id and share a text and source, are rounded as one document.
+    an id and source, or have no id and share a text and source, are rounded as one document. A
+    source's last undecided document goes to the nearer of in and out, and in if it is half way. A
+    very long text is held whole while its words are counted. Other columns are ignored whatever
+    their names, and an empty table gives an empty one.
     """
     plan = _plan(docs, mixture)
     taken = (F.col("copies") * F.col("size")).alias("taken")

@@ -255,7 +255,9 @@ def apply_thresholds(docs: DataFrame, thresholds: QualityThresholds) -> DataFram
     """Add the columns of `text_signals` and `kept`: no base rule and no cutoff rejects the row.
 
     Every row is judged alone, so repeated rows agree. A share equal to its cutoff passes. A
-    stratum that had no test of its own, a new one included, takes the cutoffs of the pool.
+    stratum that had no test of its own, a new one included, takes the cutoffs of the pool. A very
+    long text is held whole, with its words. Columns with the added names are replaced, and an empty
+    table gives an empty one.
     """
     strata = thresholds.strata
     pool = strata.where(F.isnull("stratum")).first()

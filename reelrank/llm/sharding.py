@@ -45,6 +45,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, by: str = "source
     share. The result depends on `doc_id`, column `by` and `seed`, not on partitioning. A null
     source is a source like any other. Rows without an id are shuffled by `text`, if there is one.
     Repeated rows each get a slot of their own. With fewer rows than shards, some stay empty.
+    Equal texts are shuffled like any rows, so they need not share a shard, and a text's length
+    plays no part. Sources that tie for a place go by their hash. Columns named `shard` or `slot`
+    are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.llm.words import SPLITMIX_STEP, rolling_hashes, scramble, split_words
+from reelrank.functions.hashing import SPLITMIX_STEP, scramble
+from reelrank.llm.words import rolling_hashes, split_words
 
 # Arrivals drawn in one step of a sketch, and shingles in one block of a matrix product.
 _STEP_ARRIVALS = 1 << 16

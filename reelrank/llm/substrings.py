@@ -25,16 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrow import expand_ranges, from_lengths, row_of_values, split_rows
+from reelrank.functions.hashing import scramble
 from reelrank.llm.columns import unused_name, with_fields
 from reelrank.llm.packets import FAN_OUT, PACKET_SCHEMA, Route
-from reelrank.llm.words import (
-    chunk_slices,
-    per_text,
-    rolling_hashes,
-    scramble,
-    split_words,
-    text_chunks,
-)
+from reelrank.llm.words import chunk_slices, per_text, rolling_hashes, split_words, text_chunks
 
 # One bucket holds the windows of this much text: about a million records.
 BUCKET_BYTES = 8 << 20

@@ -15,8 +15,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrow import expand_ranges
+from reelrank.functions.hashing import scramble
 
 WORD = r"[^\x20\x09-\x0D]+"
+TERM_LETTERS = 256
 
 # Kernels see about this much text at a time, which bounds their working arrays.
 CHUNK_BYTES = 4 << 20
@@ -24,10 +26,6 @@ CHUNK_BYTES = 4 << 20
 BATCH_BYTES = 8 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-# The increment and the two multipliers of the SplitMix64 generator.
-SPLITMIX_STEP = np.uint64(0x9E3779B97F4A7C15)
-_SPLITMIX_FACTORS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
 
 def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
@@ -114,25 +112,22 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def split_terms(texts: pa.Array) -> Words:
-    """The terms of `texts`: runs of letters and their accents, in lower case."""
+    """The terms of `texts`: runs of letters and their accents, in lower case.
+
+    A run counts as one term for every `TERM_LETTERS` letters, so that no text is one huge term.
+    """
     words = split_words(texts)
+    spellings = pc.utf8_lower(words.distinct)
+    if pc.any(pc.greater(pc.binary_length(spellings), TERM_LETTERS)).as_py():
+        spellings = pc.replace_substring_regex(spellings, r"[^\pL\pM]+", " ")
+        spellings = pc.replace_substring_regex(spellings, f"[^ ]{{{TERM_LETTERS}}}", r"\0 ")
     # The regular expression is the slow step, so it sees each distinct word only once.
-    parts = _from_pieces(pc.split_pattern_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM]+"))
+    parts = _from_pieces(pc.split_pattern_regex(spellings, r"[^\pL\pM]+"))
     firsts, lengths = parts.counts.cumsum() - parts.counts, parts.counts[words.codes]
     counts = np.bincount(words.rows(), lengths, len(texts)).astype(np.int64)
     return Words(parts.distinct, parts.codes[expand_ranges(firsts[words.codes], lengths)], counts)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Turn integers into 64-bit values that look random, one to one."""
-    values = values.astype(np.uint64)
-    for shift, factor in zip((30, 27), _SPLITMIX_FACTORS):
-        values ^= values >> np.uint64(shift)
-        values *= factor
-    values ^= values >> np.uint64(31)
-    return values
-
-
 def rolling_hashes(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     """A hash of the `width` values that begin at each place, with zeros after the last value."""
     factors = scramble(np.arange(1, width + 1) + seed * width) | np.uint64(1)

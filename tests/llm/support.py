@@ -1,9 +1,14 @@
 """Made-up documents for the corpus tests."""
 
+import io
 import random
 import re
-from collections.abc import Iterable, Sequence
+import struct
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 
+import pytest
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +72,33 @@ def least_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dic
             groups[one] |= groups[other]
             groups.update(dict.fromkeys(groups[other], groups[one]))
     return {node: min(group) for node, group in groups.items()}
+
+
+def spark_hash(*values: int | str | bytes | None) -> int:
+    """Spark's xxhash64 of longs, strings and nulls. Pass an int column's value as `as_int`."""
+    state = 42
+    for value in values:
+        if isinstance(value, int):
+            value = struct.pack("<q", value)
+        state = state if value is None else xxhash.xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)
+
+
+def as_int(value: int) -> bytes:
+    return struct.pack("<i", value)
+
+
+def fraction(seed: int, *keys: int | str) -> float:
+    """As `functions.numbers.random_fraction`."""
+    return spark_hash(as_int(seed), *keys) % 2**53 / 2**53
+
+
+def assert_runs_no_python(job: Callable[[], DataFrame], spark: SparkSession) -> None:
+    """Looks at the plan of every table that `job` stores on its way, and of its result."""
+    kind = type(spark.range(0))
+    store, plans = kind.checkpoint, io.StringIO()
+    with pytest.MonkeyPatch.context() as patch, redirect_stdout(plans):
+        patch.setattr(kind, "checkpoint", lambda rows: rows.explain() or store(rows))
+        job().explain()
+    assert plans.getvalue().count("Physical Plan") > 1
+    assert not re.search("Python|Arrow|Pandas", plans.getvalue())

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -75,6 +76,29 @@ def test_the_whole_text_decides_and_a_text_without_letters_is_undetermined(spark
     assert [(row.lang_pred, row.score) for row in rows] == [("und", 0)] * 3 + [("y", 1), ("x", 1)]
 
 
+def test_predictions_equal_enumerating_every_segmentation(spark):
+    trie, rng = PieceTrie(PIECES), random.Random(1)
+    table = np.random.default_rng(1).dirichlet(np.full(len(trie.pieces), 9), 3).T
+    docs = documents(spark, [(n, prose(rng, 3, "abé").title()) for n in range(30)])
+    for row in identify_language(docs, LanguageModel(list("xyz"), trie, np.log(table))).collect():
+        odds = np.ones(3)
+        for term in row.text.lower().split():
+            paths = segmentations(f" {term}".encode(), trie.pieces)
+            odds *= sum(table[path].prod(axis=0) for path in paths)
+        assert row.lang_pred == "xyz"[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum())
+
+
+def test_a_megabyte_of_unbroken_letters_is_read_to_its_end_in_bounded_memory(model):
+    rng = random.Random(2)
+    text = "".join(rng.choices("abc", k=200_000) + rng.choices("мнп", k=400_000))
+    tracemalloc.start()
+    (result,) = model.predict(pa.record_batch({"text": [text]})).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert result["lang_pred"] == "y" and peak < 50e6
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "ab", "y"), (2, "ab", "x")])
     row = identify_language(docs, fit_language_model(docs, PIECES)).first()

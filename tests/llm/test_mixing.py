@@ -7,9 +7,13 @@ import pytest
 from reelrank.llm import queries
 from reelrank.llm.mixing import Mixture, mix_sources, named_weights, plan_mix
 from tests.llm.support import (
+    as_int,
     assert_keeps_clashing_columns,
+    assert_runs_no_python,
     documents,
+    fraction,
     odd_documents,
+    spark_hash,
     with_clashing_columns,
     words,
 )
@@ -58,6 +62,36 @@ def test_every_source_comes_within_half_a_document_of_its_target(docs):
     assert_near_targets(plan_mix(docs, DEEP_TREE).collect())
 
 
+def pivot(queue, winners):
+    """Pair off (size, unit, mass) entrants, largest first, and return the one left undecided."""
+    holder, *waiting = sorted(queue, reverse=True)
+    for other in waiting:
+        gain, loss = min(holder[0] - holder[2], other[2]), min(other[0] - other[2], holder[2])
+        gains = fraction(0, holder[1], other[1]) * (gain + loss) < loss
+        (size, unit, mass), giver = (holder, other) if gains else (other, holder)
+        if giver[2] >= size - mass:
+            winners.add(unit)
+            holder = *giver[:2], giver[2] - (size - mass)
+        else:
+            holder = size, unit, mass + giver[2]
+    return holder
+
+
+def test_the_rounding_equals_a_plain_walk_up_the_tree(spark):
+    sizes, winners = {n: 1 + n % 17 for n in range(200)}, set()
+    entrants = [(size, spark_hash("web", n), size / 4) for n, size in sizes.items()]
+    for level, n_nodes in enumerate([25, 4, 1]):
+        queues = defaultdict(list)
+        for entrant in entrants:
+            queues[spark_hash(as_int(0), as_int(level), entrant[1]) % n_nodes].append(entrant)
+        entrants = [pivot(queue, winners) for queue in queues.values()]
+    winners |= {unit for size, unit, mass in entrants if 2 * mass >= size}
+    docs = documents(spark, [(n, "w " * size) for n, size in sizes.items()])
+    plan = plan_mix(docs, Mixture(named_weights({"web": 1}), budget=1.25, fan_in=8))
+    expected = [(n, 1 + (spark_hash("web", n) in winners)) for n in sizes]
+    assert rows_of(plan.select("doc_id", "copies")) == expected
+
+
 def test_reruns_agree_whatever_the_partitioning(spark, docs):
     first = rows_of(plan_mix(docs, DEEP_TREE))
     with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
@@ -95,11 +129,9 @@ def test_an_empty_table(spark):
     assert mix_sources(documents(spark, []), DEEP_TREE).collect() == []
 
 
-def test_the_job_needs_no_python(spark, sample_dir, capsys):
-    plan = queries.source_mix(spark, sample_dir)
-    plan.explain()
-    assert "Python" not in capsys.readouterr().out
-    assert_near_targets(plan.collect())
+def test_the_job_needs_no_python(spark, sample_dir):
+    assert_runs_no_python(lambda: queries.source_mix(spark, sample_dir), spark)
+    assert_near_targets(queries.source_mix(spark, sample_dir).collect())
 
 
 def test_a_much_repeated_row_is_mixed_alike_without_broadcasts(spark, monkeypatch):

@@ -18,7 +18,9 @@ from reelrank.llm.quality import (
 from tests.llm.support import (
     LABELS,
     assert_keeps_clashing_columns,
+    assert_runs_no_python,
     documents,
+    fraction,
     odd_documents,
     prose,
     with_clashing_columns,
@@ -94,6 +96,27 @@ def test_false_rejection_is_limited_in_every_stratum_of_new_documents(spark, thr
         assert rejected(lang, 1) == 0 and rejected(lang, 0) > 0.95
 
 
+def test_verdicts_equal_trying_every_slack_in_turn(spark, thresholds):
+    def passes(text, slack):
+        share, cutoffs = text.count("#") / len("".join(words(text))), thresholds.cutoffs.values()
+        return all((share - cutoff) / (1 - cutoff) * STEPS <= slack for cutoff in cutoffs)
+
+    def certified(texts, slack):
+        n, rejected = len(texts), sum(not passes(text, slack) for text in texts)
+        tail = sum(math.comb(n, k) * Fraction(19 ** (n - k), 20**n) for k in range(rejected + 1))
+        return tail <= Fraction(1, 10) / 4
+
+    assert set(thresholds.cutoffs) == {"symbols", "non_letters"}
+    rows, labels = labelled_corpus(0, {"en": 6_000, "code": 900, "rare": 110, None: 110})
+    holdout = [row for row, label in zip(rows, labels) if label[1] and fraction(0, row[1]) < 0.75]
+    slacks = {}
+    for pool in (["en"], ["code"], ["rare", None]):
+        texts = [text for _, text, lang in holdout if lang in pool]
+        slacks |= dict.fromkeys(pool, next(s for s in range(STEPS + 1) if certified(texts, s)))
+    kept = apply_thresholds(documents(spark, rows), thresholds)["doc_id", "kept"].collect()
+    assert dict(kept) == {doc_id: passes(text, slacks[lang]) for doc_id, text, lang in rows}
+
+
 def test_small_strata_are_pooled_and_a_hard_one_is_loosened(thresholds):
     tests = {row.stratum and row.stratum.value: row for row in thresholds.strata.collect()}
     assert set(tests) == {"en", "code", None}
@@ -118,10 +141,12 @@ def test_odd_rows_and_columns(spark):
     assert agreements == [True] * len(odd_documents())
 
 
-def test_an_empty_table_needs_no_python(spark, thresholds, capsys):
-    result = apply_thresholds(documents(spark, []), thresholds)
-    result.explain()
-    assert result.collect() == [] and "Python" not in capsys.readouterr().out
+def test_an_empty_table(spark, thresholds):
+    assert apply_thresholds(documents(spark, []), thresholds).collect() == []
+
+
+def test_the_job_needs_no_python(spark, sample_dir):
+    assert_runs_no_python(lambda: queries.quality_rules(spark, sample_dir), spark)
 
 
 def test_the_job_matches_its_sql(spark, sample_dir):

@@ -11,7 +11,9 @@ from reelrank.sources.tables import read_table
 from tests.llm.support import (
     assert_keeps_clashing_columns,
     documents,
+    fraction,
     odd_documents,
+    spark_hash,
     with_clashing_columns,
 )
 from tests.support import rows_of, settings
@@ -33,6 +35,19 @@ def assert_even_and_gapless(rows, shards):
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
 
 
+def test_shards_equal_a_plain_rank_sort_and_cut(docs):
+    places, expected, filled = {}, [], Counter()
+    for source in set(SOURCES):
+        own = [n for n, name in enumerate(SOURCES) if name == source]
+        for rank, doc_id in enumerate(sorted(own, key=lambda n: fraction(3, spark_hash(n)))):
+            places[doc_id] = (rank + fraction(3, spark_hash(source))) / len(own)
+    for rank, doc_id in enumerate(sorted(places, key=places.get)):
+        shard = rank * 7 // len(places)
+        expected.append((doc_id, shard, filled[shard]))
+        filled[shard] += 1
+    assert rows_of(assign_shards(docs, 7, seed=3)["doc_id", "shard", "slot"]) == sorted(expected)
+
+
 def test_every_shard_has_the_mixture_of_the_corpus(docs):
     rows = assign_shards(docs.where("source IS NULL OR source NOT LIKE 'tiny%'"), 7).collect()
     assert_even_and_gapless(rows, 7)
