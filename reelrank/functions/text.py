@@ -37,6 +37,14 @@ def parse_person_id(credit: Column, strict: bool = False) -> Column:
     return person
 
 
+def title_words(title: Column) -> Column:
+    """The runs of letters and digits, in order and in lower case, outside any bracketed year."""
+    undated = F.regexp_replace(title, r"\([0-9]{4}[-0-9]*+\)", " ")
+    # Unlike all others, these two capitals would not simply become one fixed small letter each.
+    lower = F.lower(F.translate(undated, "İΣ", "iσ"))
+    return F.regexp_extract_all(lower, F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
+
+
 def year_in_title(title: Column) -> Column:
     """The last four-digit number that directly follows an opening bracket."""
     years = F.regexp_extract_all(title, F.lit(r"\(([0-9]{4})(?![0-9])"))

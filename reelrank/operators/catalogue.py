@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import or_empty
-from reelrank.functions.text import parse_person_id, year_in_title
+from reelrank.functions.text import parse_person_id, title_words, year_in_title
 from reelrank.operators.labels import collect_labels, genre_lists, label_flags, label_vocabulary
 from reelrank.operators.skew import salted_join
 from reelrank.session import materialize
@@ -126,3 +126,14 @@ def lookup_film_features(rows: DataFrame, tables: Tables) -> DataFrame:
 def film_profiles(tables: Tables) -> DataFrame:
     """Exactly one row per film, with everything that is known about it."""
     return with_film_features(tables["film_titles"].select("item_id", "title"), tables)
+
+
+def titled_item_layout(tables: Tables) -> DataFrame:
+    """One row per film: its title's words, its year, filled in from the title, and its lists."""
+    years = impute_year(tables["film_titles"], tables["film_years"]).drop("year_source")
+    return attach(film_profiles(tables).drop("release_year"), years).select(
+        "item_id",
+        title_words(F.col("title")).alias("title"),
+        "release_year",
+        *(F.col(name).alias(name.removesuffix("s")) for name in FEATURE_LISTS),
+    )

@@ -182,6 +182,38 @@ PREPARE_RECENT_RELEASE_DATASET_SQL = f"""
 """
 
 
+def prepare_title_dataset(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the dataset 'titled', and return its films with their title words, year and people."""
+    folder = out_dir or work_folder(spark, "title-features")
+    _prepare(spark, data_dir, folder, "title_features", "titled")
+    lists = dict.fromkeys(["director_id", "writer_id"], "array<bigint>")
+    casts = {"item_id": "bigint", "title": "array<string>", "year": "int", **lists}
+    path = atomic_path(folder, "titled", "item")
+    items = scan_atomic(spark, path, list(casts), casts, multiline=True)
+    return items.toDF("item_id", "title_words", "release_year", "director_ids", "writer_ids")
+
+
+def _people_sql(role: str) -> str:
+    return f"""(SELECT item_id, list_sort(list(DISTINCT {role}_id)) AS {role}_ids
+                FROM {sql.credits(role)} GROUP BY item_id)"""
+
+
+PREPARE_TITLE_DATASET_SQL = rf"""
+    WITH titles AS (
+        SELECT item_id, lower(regexp_replace(title, '\([0-9]{{4}}[-0-9]*\)', ' ', 'g')) AS undated,
+               [n FOR n IN regexp_extract_all(title, '\(([0-9]+)', 1) IF len(n) = 4][-1] AS written
+        FROM film_titles
+    )
+    SELECT item_id, nullif(regexp_extract_all(undated, '[\pL\pM\pN]+'), []) AS title_words,
+           coalesce(release_year, CAST(written AS INT)) AS release_year, director_ids, writer_ids
+    FROM titles LEFT JOIN film_years USING (item_id)
+    LEFT JOIN {_people_sql("director")} USING (item_id)
+    LEFT JOIN {_people_sql("writer")} USING (item_id)
+"""
+
+
 def load_training_dataset(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import tomllib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.models.blocks import FEATURE
 from reelrank.models.recommenders import make_recommender
 from reelrank.plans.comparison import ComparisonConfig
 from reelrank.plans.experiment import Evaluation, run_experiment
@@ -109,6 +111,16 @@ def test_every_configured_column_of_a_custom_recipe_bears_on_the_scores(spark, p
     assert text_lines(f"{out}/words/data/own/own.item")[0][1] == "1;Ring0|part0|(2001)"
 
 
+def test_each_word_of_the_titles_becomes_a_feature(spark, planted_dir, out):
+    fields, model = Fields(item=["item_id", "title"]), ModelConfig("fm", ONE_STEP)
+    config = RunConfig(planted_dir, out, model, "title_features", fields=fields)
+    experiment, _ = run(spark, replace(config, evaluation=Evaluation([1, 0, 0])))
+    assert "1\tring0,part0\t2001\t\t\t" in sum(text_lines(f"{out}/data/films/films.item"), [])
+    state = spark.read.parquet(f"{experiment.model['progress'].first().saved_in}/state")
+    # A vector for each of 160 films, 4 words for rings and 20 for parts.
+    assert state.where(F.col("kind") == FEATURE).count() == 160 + 4 + 20
+
+
 def test_a_run_restarted_after_a_stop_gives_the_same_result(spark, awkward, awkward_dir, out):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         stop_at(patch, "/metrics")
