@@ -72,23 +72,21 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _with_bounded_estimate(stored: DataFrame) -> DataFrame:
-    """The same checkpoint, of unknown size to the planner if its estimate has lost all meaning.
-
-    A checkpoint inherits its plan's estimate, and a join's is the product of its sides'. In a loop
-    the number of digits thus multiplies with each pass, until planning takes longer than the job.
-    """
-    plan, spark = stored._jdf.logicalPlan(), stored.sparkSession
-    if plan.stats().sizeInBytes() < 2**63:
-        return stored
-    fresh = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
-    return DataFrame(fresh, spark)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where losing an executor cannot touch them."""
     shared_folder(rows.sparkSession)
-    return _with_bounded_estimate(rows.checkpoint())
+    return rows.checkpoint()
+
+
+def stored_copy(rows: DataFrame) -> DataFrame:
+    """As `materialize`, but as a Parquet table that stays, for loops that join a table to itself.
+
+    A checkpoint inherits its plan's size estimate, and a join's is the product of its sides'. In
+    such a loop the digits multiply with each pass, until planning takes longer than the job.
+    """
+    folder = work_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:

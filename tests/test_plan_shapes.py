@@ -1,10 +1,19 @@
 """Plans keep the properties that they need on large data."""
 
+import re
+
 import pytest
 
 from reelrank.operators.ranking import top_k_per_user
 from reelrank.queries import behaviour, catalogue, ensembles, examples
-from reelrank.session import broadcast_if_small, is_small, materialize, shared_folder, work_folder
+from reelrank.session import (
+    broadcast_if_small,
+    is_small,
+    materialize,
+    shared_folder,
+    stored_copy,
+    work_folder,
+)
 from tests.support import settings
 
 
@@ -76,6 +85,6 @@ def test_work_goes_to_the_shared_folder(spark):
 def test_size_estimates_do_not_compound_over_the_passes_of_a_loop(spark, plan_of):
     rows = spark.range(3)
     for _ in range(6):
-        rows = materialize(rows.join(rows, "id").join(rows, "id"))
-    assert "sizeInBytes=8.0 EiB" in plan_of(rows, "cost")
+        rows = stored_copy(rows.join(rows, "id").join(rows, "id"))
+    assert re.search(r"sizeInBytes=[\d.]+ (Ki)?B", plan_of(rows, "cost"))
     assert sorted(row.id for row in rows.collect()) == [0, 1, 2]
