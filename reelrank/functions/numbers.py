@@ -40,6 +40,7 @@ def is_finite_vector(vector: Column, size: int) -> Column:
     return (F.size(vector) == size) & F.forall(vector, is_finite)
 
 
-def dot(left: str, right: str, size: int) -> Column:
-    """The dot product of two columns of `size` doubles, written out so that Spark compiles it."""
-    return F.expr(" + ".join(f"{left}[{place}] * {right}[{place}]" for place in range(size)))
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two equally long vectors, in double precision."""
+    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

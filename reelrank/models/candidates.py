@@ -4,6 +4,7 @@ A costly model then scores only those pairs, so its work follows the candidates
 catalogue. What the first stage misses no model can find, which is why its recall is measured.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from reelrank.models.item_weights import fit_cooccurrence, recommend_by_weights
 from reelrank.models.popularity import fit_popularity, recommend_popular
-from reelrank.operators.interactions import PAIR
-from reelrank.operators.metrics import evaluate
-from reelrank.session import spread_users
+from reelrank.operators.interactions import PAIR, user_baskets
+from reelrank.operators.metrics import evaluate, evaluate_models
+from reelrank.session import materialize, spread_users
 from reelrank.sources.tables import Tables
 
 
@@ -29,9 +30,9 @@ class CandidateSearch:
     at_least: int = 0
 
     def fit(self, baskets: DataFrame) -> Tables:
-        """The tables to store for `retrieve`, from stored baskets."""
-        chart = {"chart": fit_popularity(baskets)} if self.at_least else {}
-        return {"weights": fit_cooccurrence(baskets, self.neighbours), **chart}
+        """The stored tables that `retrieve` needs, from stored baskets."""
+        chart = {"chart": materialize(fit_popularity(baskets))} if self.at_least else {}
+        return {"weights": materialize(fit_cooccurrence(baskets, self.neighbours)), **chart}
 
     def retrieve(self, model: Tables, baskets: DataFrame) -> DataFrame:
         """user_id, item_id and `candidate_rank`, which is past `size` for the added films."""
@@ -43,8 +44,22 @@ class CandidateSearch:
         both = spread_users(found.union(popular.select(*PAIR, F.col("rank") + self.size)))
         return both.groupBy(PAIR).agg(F.min("candidate_rank").alias("candidate_rank"))
 
+    def from_log(self, log: DataFrame) -> DataFrame:
+        """Fit on the whole of `log`, and `retrieve` for its users."""
+        baskets = materialize(user_baskets(log))
+        return self.retrieve(self.fit(baskets), baskets)
+
 
 def candidate_recall(candidates: DataFrame, heldout: DataFrame) -> DataFrame:
     """n_users and `recall`: the mean share of a user's held-out films among their candidates."""
     unranked = candidates.select(*PAIR, F.lit(1).alias("rank"))
     return evaluate(unranked, heldout).select("n_users", "recall")
+
+
+def recall_by_depth(candidates: DataFrame, heldout: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """board, depth, n_users and the `recall` of that many candidates, to choose their number by."""
+    depth = F.explode(F.lit(list(depths))).alias("model_name")
+    within = candidates.select("*", depth).where("candidate_rank <= model_name")
+    names = candidates.sparkSession.range(1).select(depth)
+    scores = evaluate_models(within.withColumn("rank", F.lit(1)), heldout, names)
+    return scores.select("board", F.col("model_name").alias("depth"), "n_users", "recall")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrow import flat_values, locate, row_of_values, to_matrix
-from reelrank.functions.numbers import floor_div
+from reelrank.functions.numbers import dot, floor_div
 from reelrank.models.retrieval import (
     BLOCK_BYTES,
     RANKED_FIELDS,
@@ -25,7 +25,7 @@ from reelrank.models.retrieval import (
 )
 from reelrank.operators.numbering import with_row_number
 from reelrank.operators.ranking import top_k_per_user
-from reelrank.session import materialize, spread_users, table_size
+from reelrank.session import materialize, table_size
 
 BAND_FILMS = 256
 
@@ -34,7 +34,7 @@ _SLACK = 1 + 1e-9
 
 
 def _length(vector: str) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    return F.sqrt(dot(vector, vector))
 
 
 class FilmBands:
@@ -125,8 +125,8 @@ class InnerProductSearch:
     def top_k(self, users: DataFrame, k: int) -> DataFrame:
         """user_id, rank, item_id and score of the `k` best films outside each user's `seen`."""
         if not self._bounds:
-            return self.first_lists(spread_users(users), k)
-        users = materialize(spread_users(users))
+            return self.first_lists(users, k)
+        users = materialize(users)
         first = materialize(self.first_lists(users, k))
         visitors = materialize(self.visits(users, first, k))
         grid = BlockGrid(BlockGrid.covering(visitors, 1).user_blocks, len(self._bounds))

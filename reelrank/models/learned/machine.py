@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import sorted_structs
 from reelrank.functions.arrow import flat_values, from_matrix, row_of_values
-from reelrank.functions.numbers import dot
 from reelrank.models.blocks import (
     CONTEXT,
     FEATURE,
@@ -30,12 +29,12 @@ from reelrank.models.blocks import (
     spread,
     spread_both_ways,
 )
-from reelrank.models.interface import FitInputs
+from reelrank.models.interface import FitInputs, Ranker
 from reelrank.models.learned.examples import Batch, Examples, ExampleTable, Stratum, Work
 from reelrank.models.learned.features import SIDE_VALUE, entries, entry, film_entries
 from reelrank.models.learned.model import Learned
 from reelrank.models.learned.trainer import Objective
-from reelrank.models.retrieval import Scorer, ScoringModel
+from reelrank.models.retrieval import CatalogueRanker, Scorer
 from reelrank.models.vectors import dot_product
 from reelrank.operators.catalogue import attach
 from reelrank.operators.interactions import VIEW, first_views
@@ -221,8 +220,6 @@ class _LogisticLoss(Objective):
 def _score_by_recency(films: pa.Table) -> Scorer:
     """A dot product, with a film's `recent_embedding` for the users to whom it is a new release."""
     usual = dot_product(films)
-    if "recent_embedding" not in films.column_names:
-        return usual
     recent = dot_product(pa.table({"embedding": films["recent_embedding"]}))
 
     def score(users: pa.RecordBatch) -> np.ndarray:
@@ -249,12 +246,14 @@ class FactorizationMachine(Learned):
     def objective(self, inputs: FitInputs) -> Objective:
         return _LogisticLoss(self, inputs)
 
-    def scoring_model(self) -> ScoringModel:
-        return _score_by_recency
+    def search(self, films: DataFrame) -> Ranker:
+        if "recent_embedding" not in films.columns:
+            return super().search(films)
+        catalogue = CatalogueRanker(films)
+        return lambda users, k: catalogue.top_k(users, _score_by_recency, k)
 
-    def pair_score(self, pairs: DataFrame) -> Column:
-        usual = dot("user_embedding", "embedding", self.size + 2)
+    def film_vector(self, pairs: DataFrame) -> Column:
+        usual = super().film_vector(pairs)
         if "recent_embedding" not in pairs.columns:
             return usual
-        recent = dot("user_embedding", "recent_embedding", self.size + 2)
-        return F.when(is_recent(F.col("ts")) == 1, recent).otherwise(usual)
+        return F.when(is_recent(F.col("ts")) == 1, F.col("recent_embedding")).otherwise(usual)

@@ -2,7 +2,6 @@
 
 import hashlib
 from abc import abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -11,15 +10,14 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import dot
 from reelrank.models.candidates import CandidateSearch, candidate_recall
+from reelrank.models.inner_products import InnerProductSearch
 from reelrank.models.interface import FitInputs, Ranker, Recommender
 from reelrank.models.learned.trainer import Objective, Schedule, Trainer, Validator
-from reelrank.models.retrieval import CatalogueRanker, ScoringModel
-from reelrank.models.vectors import dot_product
 from reelrank.operators.interactions import user_baskets
 from reelrank.operators.metrics import truth_sets, user_metrics
 from reelrank.operators.ranking import top_k_per_user
 from reelrank.operators.skew import salted_join
-from reelrank.session import bucketed_by_user, materialize, run_together, spread_users
+from reelrank.session import bucketed_by_user, run_together, spread_users
 from reelrank.sources.tables import Tables
 
 
@@ -42,13 +40,13 @@ class Learned(Schedule, Recommender):
     @abstractmethod
     def objective(self, inputs: FitInputs) -> Objective: ...
 
-    def scoring_model(self) -> ScoringModel:
-        """Scores a batch of users against a whole catalogue."""
-        return dot_product
+    def search(self, films: DataFrame) -> Ranker:
+        """Ranks all `films` for rows with a user's columns and the films they have `seen`."""
+        return InnerProductSearch(films).top_k
 
-    def pair_score(self, pairs: DataFrame) -> Column:
-        """The same score for rows with a film's columns and a user's, as `user_embedding`."""
-        return dot("user_embedding", "embedding", self.size)
+    def film_vector(self, pairs: DataFrame) -> Column:
+        """Which of the film's vectors counts in rows with its columns and a user's."""
+        return F.col("embedding")
 
     def fit(self, inputs: FitInputs) -> Tables:
         objective, (first_stage, validate) = run_together(
@@ -80,29 +78,29 @@ class Learned(Schedule, Recommender):
             return CandidateSearch(self.candidates, at_least=k).retrieve(first_stage, baskets)
         return baskets.withColumnRenamed("item_ids", "seen")
 
-    def _server(self, model: Tables) -> Callable[[DataFrame, int], DataFrame]:
+    def _server(self, model: Tables) -> Ranker:
         users, films = model["users"], model["films"]
 
         def rerank(candidates: DataFrame, k: int) -> DataFrame:
             tastes = users.withColumnRenamed("embedding", "user_embedding")
             pairs = salted_join(candidates.join(tastes, "user_id"), films, "item_id")
-            score = self.pair_score(pairs).alias("score")
+            score = dot("user_embedding", self.film_vector(pairs)).alias("score")
             return top_k_per_user(pairs.select("user_id", "item_id", score), k)
 
         if self.candidates:
             return rerank
-        catalogue, scoring = CatalogueRanker(films), self.scoring_model()
-        return lambda seen, k: catalogue.top_k(seen.join(users, "user_id"), scoring, k)
+        search = self.search(films)
+        return lambda seen, k: search(seen.join(users, "user_id"), k)
 
     def _prepare_ranking(self, inputs: FitInputs) -> tuple[Tables, Validator | None]:
         """The first stage's tables, and a validator whose users are stored once for all epochs."""
         tables, k = {}, inputs.k
         if self.candidates:
-            fitted = CandidateSearch(self.candidates, at_least=k).fit(inputs.baskets())
-            tables = {name: materialize(rows) for name, rows in fitted.items()}
+            tables |= CandidateSearch(self.candidates, at_least=k).fit(inputs.baskets())
         if inputs.valid.isEmpty():
             return tables, None
-        requests = bucketed_by_user(self._requests(tables, inputs.train, k))
+        # Joined in place by bucket, however small their files look to the planner.
+        requests = bucketed_by_user(self._requests(tables, inputs.train, k)).hint("merge")
         truth = bucketed_by_user(truth_sets(inputs.valid))
         if self.candidates:
             tables["candidate_recall"] = candidate_recall(requests, inputs.valid)

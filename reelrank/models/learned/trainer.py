@@ -132,9 +132,9 @@ class Trainer:
         """The embeddings of the best epoch, and the `progress` of all epochs."""
         reports, scores, ahead = [], [], None
         while not (ended_by := self.schedule.ended_by(scores)):
-            epoch = len(scores) + 1
+            epoch, point, ahead = len(scores) + 1, ahead, None
             if not is_published(self.spark, self._path(epoch)):
-                point = ahead or self._train(epoch, self._restore(epoch - 1))
+                point = point or self._train(epoch, self._restore(epoch - 1))
                 needed = not self.schedule.ended_by([*scores, -inf])
                 train_on = partial(self._train, epoch + 1, point) if needed else lambda: None
                 _, ahead = run_together(self.spark, partial(self._save, epoch, point), train_on)

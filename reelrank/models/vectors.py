@@ -12,6 +12,7 @@ from reelrank.models.inner_products import InnerProductSearch
 from reelrank.models.retrieval import Scorer, ScoringModel, rank_catalogue, with_seen
 from reelrank.operators.ranking import TOP_K
 from reelrank.operators.sequences import MAX_SEQUENCE_LENGTH, latest_views
+from reelrank.session import spread_users
 
 EMBEDDING_SIZE = 64
 
@@ -45,7 +46,7 @@ def score_all_items(
     user_vectors: DataFrame, film_vectors: DataFrame, log: DataFrame, k: int = TOP_K
 ) -> DataFrame:
     """Each user's `k` best films by dot product, among all that they have not seen in `log`."""
-    return InnerProductSearch(film_vectors).top_k(with_seen(user_vectors, log), k)
+    return InnerProductSearch(film_vectors).top_k(spread_users(with_seen(user_vectors, log)), k)
 
 
 def score_with_model(

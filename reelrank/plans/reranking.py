@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from reelrank.models.candidates import CandidateSearch, candidate_recall
 from reelrank.models.external import score_rows
 from reelrank.operators.catalogue import lookup_film_features
-from reelrank.operators.interactions import PAIR, user_baskets
+from reelrank.operators.interactions import PAIR
 from reelrank.operators.ranking import TOP_K, top_k_per_user
 from reelrank.operators.splits import BOARDS
 from reelrank.plans.experiment import save_metrics, submit
-from reelrank.session import materialize
+from reelrank.session import spread_users
 from reelrank.sources.model_store import save_table
 from reelrank.sources.tables import Tables
 
@@ -42,10 +42,9 @@ def rerank_and_submit(
     are unknown. `folder` also gets the `candidates`, and `board_metrics` with their recall beside
     that of the final lists, which tells the losses of one stage from those of the other.
     """
-    baskets = materialize(user_baskets(tables["train_ratings"]))
-    first_stage = {name: materialize(rows) for name, rows in search.fit(baskets).items()}
-    candidates = save_table(search.retrieve(first_stage, baskets), f"{folder}/candidates")
-    scores = score_rows(lookup_film_features(candidates, tables), model_folder, candidates.columns)
+    candidates = save_table(search.from_log(tables["train_ratings"]), f"{folder}/candidates")
+    rows = lookup_film_features(spread_users(candidates), tables)
+    scores = score_rows(rows, model_folder, candidates.columns)
     best = top_k_per_user(scores.select(*PAIR, "score", "candidate_rank"), k)
     lists = submit(best, folder, "rerank")
     stages = {"candidate_recall": candidates, "recall": lists}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.models import cooccurrence
+from reelrank.models.candidates import CandidateSearch, recall_by_depth
 from reelrank.models.external import score_histories
 from reelrank.models.graph import lightgcn_propagate
 from reelrank.models.popularity import fit_popularity, recommend_popular
@@ -35,6 +36,8 @@ from reelrank.sources.tables import parquet_tables, read_table
 
 logger = logging.getLogger(__name__)
 
+CANDIDATE_DEPTHS = [10, 25, 50, 100, 200]
+
 
 def _fit_and_submit(
     spark: SparkSession, data_dir: str, out_dir: str | None, name: str
@@ -221,6 +224,54 @@ def score_histories_with_model(
     return submit(score_histories(tables["train_ratings"], model_dir), folder, "autoencoder")
 
 
+_FILM_COMPONENTS = f"""(
+    SELECT item_id, unnest(embedding) AS x, generate_subscripts(embedding, 1) AS place
+    FROM {sql.usable_vectors("film_vectors")}
+)"""
+
+SCORE_HISTORIES_WITH_MODEL_SQL = sql.best_unseen(f"""
+    WITH codes AS (
+        SELECT user_id, list(x ORDER BY place) AS code
+        FROM (SELECT user_id, place, tanh(sum(x) / sqrt(count(*))) AS x
+              FROM {sql.SEEN_PAIRS} JOIN {_FILM_COMPONENTS} USING (item_id) GROUP BY user_id, place)
+        GROUP BY user_id
+    ), logits AS (
+        SELECT user_id, film.item_id, list_dot_product(code, film.embedding) AS logit,
+               logit - max(logit) OVER (PARTITION BY user_id) AS shifted
+        FROM (SELECT *, unnest({_ALL_FILMS}) AS film FROM codes)
+    )
+    SELECT user_id, item_id,
+           round(shifted - ln(sum(exp(shifted)) OVER (PARTITION BY user_id)), 9) AS score
+    FROM logits
+""")
+
+
+def _candidates_sql(size: int) -> str:
+    scores = sql.neighbour_scores(sql.SEEN_PAIRS, sql.neighbours(sql.SEEN_PAIRS))
+    return f"""(SELECT user_id, item_id, rank AS candidate_rank
+                FROM ({sql.best_unseen(scores, k=size)}))"""
+
+
+def candidate_recall_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most that any reranker could find on each test set among 10 to 200 candidates."""
+    tables, search = parquet_tables(spark, data_dir), CandidateSearch(max(CANDIDATE_DEPTHS))
+    candidates = search.from_log(tables["train_ratings"])
+    return recall_by_depth(candidates, tables["heldout_ratings"], CANDIDATE_DEPTHS)
+
+
+CANDIDATE_RECALL_BY_DEPTH_SQL = f"""
+    WITH truth AS (
+        SELECT DISTINCT board, user_id, item_id, unnest({CANDIDATE_DEPTHS}) AS depth
+        FROM heldout_ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL
+    )
+    SELECT board, depth, count(*) AS n_users, avg(share) AS recall
+    FROM (SELECT board, depth, count(*) FILTER (candidate_rank <= depth) / count(*) AS share
+          FROM truth LEFT JOIN {_candidates_sql(max(CANDIDATE_DEPTHS))} USING (user_id, item_id)
+          GROUP BY board, depth, user_id)
+    GROUP BY board, depth
+"""
+
+
 def rerank_candidates_with_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -232,6 +283,37 @@ def rerank_candidates_with_model(
     return rerank_and_submit(tables, model_dir, folder)
 
 
+RERANK_CANDIDATES_WITH_MODEL_SQL = sql.ranked(
+    f"""
+    WITH links AS (
+        SELECT *, count(*) OVER (PARTITION BY field, token) AS n_films,
+               count(*) OVER (PARTITION BY field, item_id) AS n_tokens
+        FROM (SELECT item_id, 0 AS field, genre AS token FROM {sql.FILM_GENRES}
+              UNION SELECT item_id, 1, CAST(director_id AS VARCHAR) FROM {sql.credits("director")}
+              UNION SELECT item_id, 2, CAST(writer_id AS VARCHAR) FROM {sql.credits("writer")})
+    ), tokens AS (
+        SELECT field, token, place, sum(x / n_films) AS x
+        FROM links JOIN {_FILM_COMPONENTS} USING (item_id) GROUP BY field, token, place
+    ), fields AS (
+        SELECT item_id, place, sum(x / n_tokens) AS x FROM links JOIN tokens USING (field, token)
+        GROUP BY item_id, field, place
+        UNION ALL SELECT item_id, place, x FROM {_FILM_COMPONENTS}
+    ), films AS (
+        SELECT item_id, list(total ORDER BY place) AS summed, sum(total ^ 2 - squares) / 2 AS alone
+        FROM (SELECT item_id, place, sum(x) AS total, sum(x * x) AS squares
+              FROM fields GROUP BY ALL)
+        GROUP BY item_id
+    )
+    SELECT user_id, item_id,
+           round(coalesce(alone, 0) + coalesce(list_dot_product(embedding, summed), 0), 9) AS score,
+           candidate_rank
+    FROM {_candidates_sql(100)} LEFT JOIN films USING (item_id)
+    LEFT JOIN {sql.usable_vectors("user_vectors")} USING (user_id)
+    """,
+    "score DESC, item_id",
+)
+
+
 def graph_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth the saved user and film vectors over two layers of the viewing graph."""
     tables = parquet_tables(spark, data_dir)
