@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import random_below
 from reelrank.operators.skew import salted_join
-from reelrank.session import materialize
+from reelrank.session import materialize, stored_copy
 
 # Links that one task resolves in memory; about 100 MB of working arrays.
 BLOCK_LINKS = 1_000_000
@@ -39,10 +39,10 @@ def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
 
 def _flatten(pointers: DataFrame) -> DataFrame:
     """Point every id of a forest at its root, halving the depth of the trees in each pass."""
-    pointers = materialize(pointers)
+    pointers = stored_copy(pointers)
     while True:
         marked = pointers.withColumn("before", F.col("component"))
-        jumped = materialize(_follow(marked, "component", pointers))
+        jumped = stored_copy(_follow(marked, "component", pointers))
         if jumped.where("component != before").isEmpty():
             return pointers
         pointers = jumped.drop("before")

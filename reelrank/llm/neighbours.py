@@ -23,7 +23,7 @@ from reelrank.llm.cosines import NO_FLOOR, NeighbourSearch
 from reelrank.llm.tiles import TileKernel, covering_tiles, map_tiles
 from reelrank.operators.ranking import top_k
 from reelrank.operators.skew import salted_join
-from reelrank.session import materialize
+from reelrank.session import materialize, stored_copy
 
 _EDGES = "id long, other long, cosine double"
 _COUNTS = "scope long, id long, links long"
@@ -105,7 +105,7 @@ class _Descent:
         merged = pairs.agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
         place = F.row_number().over(own.orderBy(F.desc("cosine"), "other"))
         fits = place <= self._room(F.count_if(self.is_link).over(own))
-        return materialize(merged.withColumn("fits", fits).where("fits").drop("fits"))
+        return stored_copy(merged.withColumn("fits", fits).where("fits").drop("fits"))
 
     def descend(self, graph: DataFrame) -> DataFrame:
         """Pass on neighbours' neighbours until the lists settle and hardly gain links any more."""
