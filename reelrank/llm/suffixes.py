@@ -119,6 +119,9 @@ class SuffixSearch:
     def repeated_spans(self, docs: DataFrame) -> DataFrame:
         """(doc_id, version, start, end): ranges of bytes to remove, which may overlap."""
         pieces, n_bytes, passes = self._pieces(docs), _total_bytes(docs, "text") or 1, []
+        # Pieces are dealt by their id, so all copies of a repeated row would meet in one task.
+        if docs.agg(F.count("doc_id") > F.count_distinct("doc_id")).first()[0]:
+            pieces = pieces.distinct()
         for seed in count():
             # Keys just over half a window long are few, and still rarely equal by chance.
             width = self.length if passes else ceil(self.length * 0.55)

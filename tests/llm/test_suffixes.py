@@ -80,6 +80,7 @@ def test_a_large_group_of_near_copies_is_split_and_still_exact(spark, monkeypatc
     # Variants recur, so many windows have their first place outside the group's first document.
     edits = [f"{base[:place]}#{base[place + 1 :]}" for place in rng.sample(range(len(base)), 40)]
     rows = list(enumerate([base, *rng.choices(edits, k=400), "x" * 30_000, "x" * 30_000]))
+    rows += [rows[0], rows[9]] * 150
     search = SuffixSearch(piece_bytes=500, shard_bytes=4_000)
     search_shard = SuffixSearch._search_shard
 
