@@ -13,10 +13,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.functions.arrow import flat_values, from_matrix, to_matrix
 from reelrank.functions.numbers import random_below
+from reelrank.session import bucketed
 
 USER, FILM, CONTEXT, FEATURE, TALLY = range(5)
 NODE = ["kind", "id"]
@@ -26,6 +28,9 @@ VECTORS = "kind int, id bigint, vector array<double>"
 MAX_BLOCK_ENTRIES = 2_000_000
 MIN_BLOCK_ENTRIES = 250_000
 
+# With more blocks than this, tasks run in enough waves to even out by themselves.
+_MAX_ADDRESSES = 4_096
+
 # Vectors are copied for this many pairs at a time, few enough to stay in the processor's cache.
 _PAIRS_AT_ONCE = 384
 
@@ -46,6 +51,33 @@ def block_of(identifier: str, count: int) -> Column:
     return random_below(count, 0, identifier).cast("int")
 
 
+class BlockTable:
+    """`rows` with a `block` below `count`, stored once as a bucketed table and never moved again.
+
+    Spark picks buckets by a hash, which would give some tasks several blocks and others none. So
+    each block goes by an `address` that hashes to a bucket of its own.
+    """
+
+    def __init__(self, rows: DataFrame, count: int):
+        self.count, self._address = count, F.col("block")
+        if 1 < count <= _MAX_ADDRESSES:
+            tried = rows.sparkSession.range(64 * count, numPartitions=1)
+            firsts = tried.groupBy(F.pmod(F.hash("id"), count)).min("id").collect()
+            self._address = F.expr(f"array({', '.join(f'{row[1]}L' for row in firsts)})[block]")
+        self.rows = bucketed(rows.withColumn("address", self._address), "address", count)
+
+    def each(self, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """What `kernel` makes of each block by itself."""
+        return self.rows.groupBy("address").applyInArrow(kernel, schema)
+
+    def meet(
+        self, sent: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """What `kernel` makes of each block and of the rows that are `sent` to that `block`."""
+        addressed = sent.withColumn("address", self._address).groupBy("address")
+        return self.rows.groupBy("address").cogroup(addressed).applyInArrow(kernel, schema)
+
+
 def sum_by_node(
     rows: DataFrame,
     width: int,

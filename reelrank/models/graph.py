@@ -19,6 +19,7 @@ from reelrank.models.blocks import (
     NODE,
     USER,
     VECTORS,
+    BlockTable,
     block_count,
     block_of,
     node_table,
@@ -29,7 +30,7 @@ from reelrank.models.blocks import (
 from reelrank.models.cooccurrence import film_audiences
 from reelrank.operators.interactions import user_baskets
 from reelrank.operators.skew import salted_join
-from reelrank.session import bucketed, materialize
+from reelrank.session import materialize
 
 # The users, and the films, whose vectors one tile holds: 25 MB each at 64 numbers.
 TILE_SIDE = 50_000
@@ -63,11 +64,11 @@ class ViewingGraph:
         edge = F.struct("item_id", (1 / F.sqrt(F.col("n") * F.col("n_users"))).alias("weight"))
         rows = (
             salted_join(pairs, audiences, "item_id", "n_users")
-            .groupBy(tile.alias("tile"), "user_id")
+            .groupBy(tile.alias("block"), "user_id")
             .agg(F.collect_list(edge).alias("edges"))
-            .selectExpr("tile", "user_id", "edges.item_id AS item_ids", "edges.weight AS weights")
+            .selectExpr("block", "user_id", "edges.item_id AS item_ids", "edges.weight AS weights")
         )
-        self.edges = bucketed(rows, "tile", self.blocks * self.slices)
+        self.edges = BlockTable(rows, self.blocks * self.slices)
 
     def _received(self, vectors: DataFrame) -> DataFrame:
         """What each tile adds to the next layer of its nodes."""
@@ -75,8 +76,7 @@ class ViewingGraph:
         row = F.sequence(start, start + self.slices - 1)
         column = F.sequence(block_of("id", self.slices), F.lit(last), F.lit(self.slices))
         tiles = F.explode(F.when(F.col("kind") == USER, row).otherwise(column))
-        sent = vectors.withColumn("tile", tiles).groupBy("tile")
-        return self.edges.groupBy("tile").cogroup(sent).applyInArrow(_next_layer, VECTORS)
+        return self.edges.meet(vectors.withColumn("block", tiles), _next_layer, VECTORS)
 
     def shares(self, vectors: DataFrame, size: int, depth: int) -> DataFrame:
         """Rows that add up, by node, to `smooth`."""

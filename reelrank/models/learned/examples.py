@@ -25,13 +25,14 @@ from reelrank.models.blocks import (
     TALLY,
     USER,
     VECTORS,
+    BlockTable,
     Nodes,
     block_count,
     block_of,
     node_table,
     vectors_of,
 )
-from reelrank.session import bucketed, materialize
+from reelrank.session import materialize
 
 # Up to this many vectors of films and features go to every block. Beyond that, a block is sent only
 # those that it asks for.
@@ -137,7 +138,7 @@ class ExampleTable:
             blocks = self._blocks(F.isnotnull("user_id"), "user_id")
             parts.append(extras.withColumn("block", blocks).drop("user_id").distinct())
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        self.rows, self.nodes = bucketed(rows, "block", self.count), materialize(nodes)
+        self.blocks, self.nodes = BlockTable(rows, self.count), materialize(nodes)
         self._send_all = self.nodes.where(F.col("kind") != USER).count() <= MAX_SHARED_NODES
 
     def _blocks(self, is_private: Column, user: str) -> Column:
@@ -154,8 +155,7 @@ class ExampleTable:
             needed = node_table(plan(block).nodes)
             return needed.append_column("block", pa.repeat(block["block"][0], len(needed)))
 
-        asked = self.rows.groupBy("block").applyInArrow(ask, "kind int, id bigint, block int")
-        return asked.join(vectors, NODE)
+        return self.blocks.each(ask, "kind int, id bigint, block int").join(vectors, NODE)
 
     def apply(self, vectors: DataFrame, plan: Callable[[pa.Table], Work], schema: str) -> DataFrame:
         """Do the work that `plan` finds in each block, with stored (kind, id, vector) rows."""
@@ -165,8 +165,7 @@ class ExampleTable:
             idle = not any(map(len, nodes.values()))
             return pa.table({}) if idle else compute(vectors_of(nodes, sent))
 
-        sent = self._send(vectors, plan).groupBy("block")
-        return self.rows.groupBy("block").cogroup(sent).applyInArrow(run, schema)
+        return self.blocks.meet(self._send(vectors, plan), run, schema)
 
     def gradient(
         self, vectors: DataFrame, stratum: Stratum, batch_of: Callable[[pa.Table, Examples], Batch]

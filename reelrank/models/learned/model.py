@@ -17,7 +17,7 @@ from reelrank.operators.interactions import user_baskets
 from reelrank.operators.metrics import truth_sets, user_metrics
 from reelrank.operators.ranking import top_k_per_user
 from reelrank.operators.skew import salted_join
-from reelrank.session import bucketed_by_user, run_together, spread_users
+from reelrank.session import bucketed, run_together, spread_users
 from reelrank.sources.tables import Tables
 
 
@@ -49,12 +49,13 @@ class Learned(Schedule, Recommender):
         return F.col("embedding")
 
     def fit(self, inputs: FitInputs) -> Tables:
-        objective, (first_stage, validate) = run_together(
+        objective, (first_stage, validate), fingerprint = run_together(
             inputs.train.sparkSession,
             partial(self.objective, inputs),
             partial(self._prepare_ranking, inputs),
+            partial(self.fingerprint, inputs),
         )
-        trainer = Trainer(objective, self, f"{inputs.folder}/{self.fingerprint(inputs)}", validate)
+        trainer = Trainer(objective, self, f"{inputs.folder}/{fingerprint}", validate)
         return {**first_stage, **trainer.fit()}
 
     def ranker(self, model: Tables) -> Ranker:
@@ -100,8 +101,8 @@ class Learned(Schedule, Recommender):
         if inputs.valid.isEmpty():
             return tables, None
         # Joined in place by bucket, however small their files look to the planner.
-        requests = bucketed_by_user(self._requests(tables, inputs.train, k)).hint("merge")
-        truth = bucketed_by_user(truth_sets(inputs.valid))
+        requests = bucketed(self._requests(tables, inputs.train, k), "user_id").hint("merge")
+        truth = bucketed(truth_sets(inputs.valid), "user_id").hint("merge")
         if self.candidates:
             tables["candidate_recall"] = candidate_recall(requests, inputs.valid)
 

@@ -126,7 +126,7 @@ class Trainer:
     ):
         self.objective, self.schedule = objective, schedule
         self.folder, self.validate = folder, validate
-        self.spark = objective.table.rows.sparkSession
+        self.spark = objective.table.nodes.sparkSession
 
     def fit(self) -> Tables:
         """The embeddings of the best epoch, and the `progress` of all epochs."""

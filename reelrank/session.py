@@ -146,9 +146,11 @@ def spread_users(users: DataFrame) -> DataFrame:
     return users.repartition(_partitions(users.sparkSession), "user_id")
 
 
-def _in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+def bucketed(rows: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
+    """Store `rows` in the shared folder, so that no join or grouping by `key` moves them again."""
     spark, name = rows.sparkSession, f"reelrank_{uuid.uuid4().hex}"
-    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(buckets or _partitions(spark), most)
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
     writer.saveAsTable(name, format="parquet", path=work_folder(spark, "buckets"))
     stored = spark.table(name)
@@ -157,19 +159,6 @@ def _in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     return stored
 
 
-def bucketed(rows: DataFrame, key: str, groups: int) -> DataFrame:
-    """Store `rows` in the shared folder, so that no join or grouping by `key` moves them again.
-
-    The `groups` are large, and get spare buckets so that few of them have to share one.
-    """
-    return _in_buckets(rows, key, 2 * groups - 1)
-
-
-def bucketed_by_user(rows: DataFrame) -> DataFrame:
-    """As `bucketed`, by user_id and over all cores."""
-    return _in_buckets(rows, "user_id", _partitions(rows.sparkSession))
-
-
 def run_side_by_side(
     spark: SparkSession, job: Callable[[str], _Result], names: Collection[str]
 ) -> dict[str, _Result]:

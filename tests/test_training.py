@@ -80,7 +80,7 @@ def without_tenths(films, tenths):
 
 def drawn(objective, strata):
     """(user, positive film, label, film) for each example of the strata, from all blocks."""
-    rows, found = objective.table.rows.toArrow(), []
+    rows, found = objective.table.blocks.rows.toArrow(), []
     for stratum in strata:
         for block in set(rows["block"].to_pylist()):
             _, users, films, labels = stratum.draw(rows.filter(rows["block"].to_numpy() == block))
@@ -263,6 +263,12 @@ def test_a_machines_score_sums_weights_and_all_pairs_of_features(spark, out):
     assert users[1] @ films[2] == pytest.approx(sum(feature[0] for feature in features) + pairs)
 
 
+def test_every_block_gets_a_task_of_its_own(spark):
+    stored = blocks.BlockTable(spark.range(99).selectExpr("int(id % 9) AS block"), 9)
+    tasks = stored.each(lambda rows: rows.select(["block"])[:1], "block int")
+    assert rows_of(tasks.select(F.spark_partition_id())) == [(task,) for task in range(9)]
+
+
 def test_sums_carry_over_from_batch_to_batch(spark):
     rows = spark.range(20).selectExpr("0 AS kind", "id % 3 AS id", "array(1D, id) AS vector")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):

@@ -146,8 +146,8 @@ def test_a_caller_can_supply_another_sequence_model(spark, awkward, awkward_dir)
 def test_a_tile_holds_one_block_of_the_users_and_one_slice_of_the_films(spark, monkeypatch):
     monkeypatch.setattr(graph, "TILE_SIDE", 100)
     log = spark.range(200 * 300).selectExpr("id % 200 AS user_id", "id DIV 200 AS item_id")
-    edges = graph.ViewingGraph(materialize(user_baskets(log))).edges
-    tiles = edges.selectExpr("tile", "size(item_ids) AS films").groupBy("tile", "films").count()
+    edges = graph.ViewingGraph(materialize(user_baskets(log))).edges.rows
+    tiles = edges.selectExpr("block", "size(item_ids) AS films").groupBy("block", "films").count()
     sizes = [row[1:] for row in tiles.collect()]
     assert len(sizes) == 2 * 3 and np.max(sizes) < 130 and np.prod(sizes, axis=1).sum() == 200 * 300
 
