@@ -20,22 +20,19 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import or_empty, sorted_structs
 from reelrank.functions.arrow import list_lengths, split_rows
 from reelrank.functions.numbers import random_below
 from reelrank.llm.bwt import seen_earlier
-from reelrank.llm.columns import unused_name, with_fields
+from reelrank.llm.columns import unused_name
 from reelrank.llm.minimizers import PIECE, Runs, shared_passages
 from reelrank.llm.words import per_text
 from reelrank.session import broadcast_if_small, materialize
 
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_RESULT = (
-    "struct<kept_bytes: binary, n_bytes: long, n_removed: long,"
-    " removed_spans: array<struct<start: long, end: long>>>"
-)
+_TEXT = ["doc_id", "version"]
 
 
 def _version() -> Column:
@@ -132,34 +129,29 @@ class SuffixSearch:
                 return reduce(DataFrame.union, passes).where(F.isnotnull("end")).drop("data")
 
 
-def _merged(spans: np.ndarray) -> list[tuple[int, int]]:
-    """The maximal ranges that (start, end) rows cover."""
-    merged = []
-    for start, end in sorted(spans.tolist()):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], end)
-        else:
-            merged.append((start, end))
-    return merged
+def _maximal_spans(spans: DataFrame) -> DataFrame:
+    """For each doc_id and version, the sorted list of the maximal ranges that its `spans` cover."""
+    in_order = Window.partitionBy(_TEXT).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opening", F.when(F.col("start") <= reach, None).otherwise(F.col("start")))
+        .select(*_TEXT, F.max("opening").over(in_order).alias("first"), "end")
+        .groupBy(*_TEXT, F.col("first").alias("start"))
+        .agg(F.max("end").alias("end"))
+        .groupBy(_TEXT)
+        .agg(sorted_structs("start", "end"))
+    )
 
 
-def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
+def _without(text: bytes, spans: np.ndarray) -> bytes:
+    edges = [0, *spans.ravel().tolist(), len(text)]
     return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
 
 def _cut(chunk: pa.RecordBatch) -> pa.Array:
-    texts = chunk["text"].cast(pa.large_binary()).fill_null(b"")
-    found = np.column_stack(chunk["spans"].flatten().flatten())
-    spans = list(map(_merged, split_rows(found, list_lengths(chunk["spans"]))))
-    kept = pa.array(map(_without, texts.to_pylist(), spans), pa.binary())
-    columns = {
-        "kept_bytes": kept,
-        "n_bytes": pc.binary_length(texts),
-        "n_removed": pc.subtract(pc.binary_length(texts), pc.binary_length(kept)),
-        "removed_spans": pa.array(spans, _SPANS),
-    }
-    return pa.record_batch(columns).to_struct_array()
+    texts = chunk["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
+    spans = np.column_stack(chunk["spans"].flatten().flatten())
+    return pa.array(map(_without, texts, split_rows(spans, list_lengths(chunk["spans"]))), "binary")
 
 
 def remove_repeated_bytes(docs: DataFrame, search: SuffixSearch = SuffixSearch()) -> DataFrame:
@@ -176,10 +168,18 @@ def remove_repeated_bytes(docs: DataFrame, search: SuffixSearch = SuffixSearch()
     other. A very long text is searched in pieces, but held whole, in a few copies, while it is cut.
     """
     key, version, spans = (unused_name(docs, name) for name in ("key", "version", "spans"))
-    by_text = search.repeated_spans(docs).groupBy("doc_id", "version")
-    cuts = by_text.agg(F.collect_set(F.struct("start", "end"))).toDF(key, version, spans)
+    cuts = _maximal_spans(search.repeated_spans(docs)).toDF(key, version, spans)
     same_text = (F.col("doc_id") == F.col(key)) & (_version() == F.col(version))
-    marked = docs.join(broadcast_if_small(cuts), same_text, "left").drop(key, version)
-    cut = with_fields(marked, per_text(_cut, _RESULT, F.col(spans).alias("spans"))).drop(spans)
-    text = F.make_valid_utf8(F.col("kept_bytes").cast("string"))
-    return cut.withColumn("text", F.when(F.isnotnull("text"), text))
+    n_bytes, kept = F.zeroifnull(F.octet_length("text")).cast("long"), F.col("kept_bytes")
+    columns = {
+        "text": F.when(F.isnotnull("text"), F.make_valid_utf8(kept.cast("string"))),
+        "n_bytes": n_bytes,
+        "n_removed": n_bytes - F.length(kept),
+        "removed_spans": or_empty(spans).cast("array<struct<start: long, end: long>>"),
+    }
+    return (
+        docs.join(broadcast_if_small(cuts), same_text, "left")
+        .withColumn("kept_bytes", per_text(_cut, "binary", F.col(spans).alias("spans")))
+        .withColumns(columns)
+        .drop(key, version, spans)
+    )
