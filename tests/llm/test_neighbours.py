@@ -40,10 +40,11 @@ def test_planted_groups_match_brute_force(spark, planted):
     assert found.recall == 1 and rows_of(found.vectors) == brute_force(planted)
 
 
-def test_the_descent_finds_the_links_that_the_first_cells_miss(spark, planted, monkeypatch):
-    rows = spark.createDataFrame(planted, EMBEDDINGS)
-    search = NeighbourSearch(cell_size=4, max_tables=3)
-    assert find_embedding_duplicates(rows, search).recall > 0.99
+def test_the_descent_finds_the_links_that_the_first_cells_miss(spark, monkeypatch):
+    pairs = unaudited(np.vstack(barely_linked(np.random.default_rng(4), 300, size=16)))
+    rows = spark.createDataFrame(pairs, EMBEDDINGS)
+    search = NeighbourSearch(cell_size=4, max_tables=3, audit_every=1)
+    assert find_embedding_duplicates(rows, search).recall > 0.95
     monkeypatch.setattr(_Descent, "descend", lambda _, graph: graph)
     with pytest.raises(RecallError, match="recall is 0.[0-8]"):
         find_embedding_duplicates(rows, search)
