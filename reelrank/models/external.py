@@ -1,22 +1,22 @@
 """Scoring with a model that was trained elsewhere and saved where every executor can read it.
 
 A saved model is a folder of Parquet tables of weights, with the function that builds a scorer from
-them. Each task reads the folder once, so the weights never pass through the machine that submits
-the job, and another model takes its place by being saved there. The function is pickled: load only
-folders that you would trust as code.
+them. Each task reads the folder once, and another model takes its place by being saved there. A
+mounted folder is read where it is. From any other store Spark fetches the files, with its own
+connectors and credentials, once for each machine. The function is pickled: load only folders that
+you would trust as code.
 """
 
 import pickle
-import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from urllib.parse import unquote
+from itertools import filterfalse
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,9 +56,14 @@ def save_scorer(
     save_model({**tables, _CODE_TABLE: code}, folder)
 
 
+def _is_mounted(url: str) -> bool:
+    return urlsplit(url).scheme == "file"
+
+
 def _read_file(url: str) -> pa.Table:
-    file_system, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", url))
-    return pq.ParquetFile(path, filesystem=file_system).read(use_threads=False)
+    path = unquote(urlsplit(url).path)
+    local = path if _is_mounted(url) else SparkFiles.get(path.rpartition("/")[2])
+    return pq.ParquetFile(local).read(use_threads=False)
 
 
 @dataclass(frozen=True)
@@ -71,9 +76,11 @@ class _ModelFiles:
     def of(cls, spark: SparkSession, model: Tables) -> "_ModelFiles":
         require_columns(model, [_CODE_TABLE], "the saved model")
         urls = {name: sorted(model[name].inputFiles()) for name in model if name != USER_TABLE}
-        size = sum(total_bytes(spark, unquote(url)) for own in urls.values() for url in own)
-        if size > MAX_MODEL_BYTES:
+        files = [url for own in urls.values() for url in own]
+        if sum(total_bytes(spark, unquote(url)) for url in files) > MAX_MODEL_BYTES:
             raise ValueError("the model is too large for a task; rank it with rank_catalogue")
+        for url in filterfalse(_is_mounted, files):
+            spark.sparkContext.addFile(url)
         return cls(urls)
 
     def load(self) -> tuple[Weights, Callable]:

@@ -124,6 +124,21 @@ def test_each_task_loads_a_callers_model_once(spark, tmp_path, monkeypatch):
         score_histories(log, folder)
 
 
+def test_a_model_is_served_and_replaced_in_a_store_that_only_spark_opens(spark, tmp_path):
+    link = "fs.viewfs.mounttable.models.link./shelf"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    folder, log = "viewfs://models/shelf/my model", log_of(spark, [(1, 0, None)])
+
+    def by_worth(weights):
+        return lambda seen: np.ones_like(seen) * weights["films"]["worth"].to_numpy()
+
+    for worth, best in (("id", (1, 1, 4, 4.0)), ("-id", (1, 1, 1, -1.0))):
+        films = spark.range(5).selectExpr("id AS item_id", f"{worth} AS worth")
+        save_scorer(by_worth, {"films": films}, folder)
+        assert rows_of(score_histories(log, folder, k=1)) == [best]
+    assert score_histories(log, folder).count() == 4
+
+
 def co_watched_candidates(seen):
     """(user, rank, film, count) by the 20 strongest neighbours of each of a user's films."""
     shared = defaultdict(Counter)
