@@ -29,6 +29,7 @@ from reelrank.functions.numbers import random_below
 from reelrank.llm.bwt import seen_earlier
 from reelrank.llm.columns import unused_name
 from reelrank.llm.minimizers import PIECE, Runs, shared_passages
+from reelrank.llm.sieve import with_decisions
 from reelrank.llm.words import per_text
 from reelrank.session import broadcast_if_small, materialize
 
@@ -169,7 +170,6 @@ def remove_repeated_bytes(docs: DataFrame, search: SuffixSearch = SuffixSearch()
     """
     key, version, spans = (unused_name(docs, name) for name in ("key", "version", "spans"))
     cuts = _maximal_spans(search.repeated_spans(docs)).toDF(key, version, spans)
-    same_text = (F.col("doc_id") == F.col(key)) & (_version() == F.col(version))
     n_bytes, kept = F.zeroifnull(F.octet_length("text")).cast("long"), F.col("kept_bytes")
     columns = {
         "text": F.when(F.isnotnull("text"), F.make_valid_utf8(kept.cast("string"))),
@@ -178,7 +178,7 @@ def remove_repeated_bytes(docs: DataFrame, search: SuffixSearch = SuffixSearch()
         "removed_spans": or_empty(spans).cast("array<struct<start: long, end: long>>"),
     }
     return (
-        docs.join(broadcast_if_small(cuts), same_text, "left")
+        with_decisions(docs, cuts, key, _version() == F.col(version))
         .withColumn("kept_bytes", per_text(_cut, "binary", F.col(spans).alias("spans")))
         .withColumns(columns)
         .drop(key, version, spans)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reelrank.llm import bwt, queries, suffixes
+from reelrank.llm import bwt, queries, sieve, suffixes
 from reelrank.llm.suffixes import SuffixSearch, remove_repeated_bytes
 from reelrank.sources.tables import read_table
 from tests.llm.support import (
@@ -105,7 +105,19 @@ def test_a_cut_inside_a_character_leaves_exact_bytes_and_valid_text(spark):
     assert (row.kept_bytes, row.text) == (b"x\xa8!", "x�!")
 
 
-def test_odd_rows_and_columns(spark):
+@pytest.mark.parametrize("words, most", [(sieve.SIEVE_WORDS, 1_005), (1, 9_000)])
+def test_the_sieve_passes_every_cut_text_and_few_others(spark, monkeypatch, words, most):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", words)
+    docs = spark.range(-4_500, 4_501).selectExpr("int(nullif(id, 1)) AS doc_id")
+    sifted = sieve.sift(docs, spark.range(-4_500, 4_500, 9), "id")
+    suspects, others = ([row.doc_id for row in part.collect()] for part in sifted)
+    assert set(range(-4_500, 4_500, 9)) <= set(suspects) and len(suspects) <= most
+    assert None in others and len(suspects + others) == len({*suspects, *others}) == 9_001
+
+
+@pytest.mark.parametrize("few_cuts", [True, False])
+def test_odd_rows_and_columns(spark, monkeypatch, few_cuts):
+    monkeypatch.setattr(sieve, "is_small", lambda _: few_cuts)
     rows = [*odd_documents(), (7, odd_documents()[3][1] + " and an ending")]
     docs = with_clashing_columns(documents(spark, rows), "N_Bytes", "version", "spans", "data")
     result = remove_repeated_bytes(docs)
