@@ -14,7 +14,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrow import flat_values, from_matrix, list_lengths
@@ -23,6 +23,7 @@ from reelrank.llm.columns import unused_name, with_fields
 from reelrank.llm.hadamard import exact_type, nearest_entries
 from reelrank.operators.skew import salted_join
 from reelrank.session import materialize
+from reelrank.sources.model_store import load_config, load_model, save_model
 
 _WIDE = "decimal(38, 0)"
 
@@ -140,6 +141,23 @@ def decode_vectors(coded: DataFrame, books: Codebooks) -> DataFrame:
     return coded.withColumn("decoded", decode("code"))
 
 
+def save_compressed(embeddings: DataFrame, books: Codebooks, folder: str) -> None:
+    """Store the rows of `encode_vectors`, less their `embedding`, together with the codebooks.
+
+    Codes mean nothing under other codebooks, so both appear, or are replaced, at once.
+    """
+    shape, entries = books.entries.shape, books.entries.ravel().tolist()
+    coded = encode_vectors(embeddings, books).drop("embedding")
+    save_model({"codes": coded}, folder, {"scale": books.scale, "shape": shape, "entries": entries})
+
+
+def load_compressed(spark: SparkSession, folder: str) -> tuple[DataFrame, Codebooks]:
+    """The rows and codebooks of the last `save_compressed` that finished; an error if none did."""
+    saved = load_config(spark, folder)
+    entries = np.array(saved["entries"], np.int64).reshape(saved["shape"])
+    return load_model(spark, folder)["codes"], Codebooks(entries, saved["scale"])
+
+
 def with_label_error(coded: DataFrame) -> DataFrame:
     """Add `label_error`, the `error` of all rows with that `label`; null if it exceeds 64 bits.
 
