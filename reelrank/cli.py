@@ -54,8 +54,8 @@ def _compare(arguments: argparse.Namespace) -> None:
 
 def _recommend(arguments: argparse.Namespace) -> None:
     reader = build_session(arguments.master).read.schema(SCHEMAS["train_ratings"])
-    views = reader.parquet(*arguments.views)
-    recommend_from_run(arguments.run_folder, views, arguments.output_folder, arguments.k).show()
+    views, folder = reader.parquet(*arguments.views), arguments.output_folder
+    recommend_from_run(arguments.run_folder, views, folder, arguments.k, arguments.fold_in).show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -90,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     later.add_argument("output_folder")
     later.add_argument("views", nargs="+", help="Parquet tables with user_id, item_id and ts")
     later.add_argument("-k", type=int, default=TOP_K, help="films per user")
+    later.add_argument("--fold-in", action="store_true", help="solve user vectors from the views")
     later.set_defaults(action=_recommend)
     return parser
 

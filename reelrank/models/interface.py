@@ -45,5 +45,9 @@ class Recommender(ABC):
     def ranker(self, model: Tables) -> Ranker:
         """Measure, arrange and distribute `model` once, for any number of rankings."""
 
+    def fold_in(self, model: Tables, history: DataFrame) -> Tables:
+        """`model` with all that it keeps per user worked out anew from `history`; often nothing."""
+        return model
+
     def recommend(self, model: Tables, history: DataFrame, k: int = TOP_K) -> DataFrame:
         return self.ranker(model)(history, k)

@@ -24,6 +24,7 @@ from reelrank.models.blocks import (
 from reelrank.models.graph import ViewingGraph
 from reelrank.models.interface import FitInputs
 from reelrank.models.learned.examples import Batch, Examples, ExampleTable, Stratum
+from reelrank.models.learned.fold_in import FoldIn
 from reelrank.models.learned.model import Learned
 from reelrank.models.learned.trainer import Objective
 from reelrank.operators.negatives import film_masses
@@ -85,6 +86,10 @@ class PairwiseFactors(Learned):
     def objective(self, inputs: FitInputs) -> Objective:
         return _RankingLoss(self, inputs.baskets())
 
+    def fold_in(self, model: Tables, history: DataFrame) -> Tables:
+        solver = FoldIn(l2=self.l2 / self.negatives, seed=self.seed)
+        return {**model, "users": materialize(solver.vectors(history, model["films"]))}
+
 
 @dataclass(frozen=True)
 class GraphFactors(PairwiseFactors):

@@ -62,6 +62,9 @@ class Learned(Schedule, Recommender):
         serve = self._server(model)
         return lambda history, k: serve(spread_users(self._requests(model, history, k)), k)
 
+    def fold_in(self, model: Tables, history: DataFrame) -> Tables:
+        raise ValueError(f"{type(self).__name__} cannot fold in users; train it again")
+
     def fingerprint(self, inputs: FitInputs) -> str:
         """Names the data and settings, so that only the same training is ever resumed."""
         tables = (inputs.train, inputs.valid, inputs.items, inputs.recent_spans)

@@ -34,18 +34,25 @@ def _known_films(model: Tables) -> DataFrame:
 
 
 def recommend_from_run(
-    run_folder: str, views: DataFrame, folder: str, k: int | Sequence[int] = TOP_K
+    run_folder: str,
+    views: DataFrame,
+    folder: str,
+    k: int | Sequence[int] = TOP_K,
+    fold_in: bool = False,
 ) -> DataFrame:
     """Submit `k` unseen films for the users of the current `views`, by the run's saved model.
 
     A user needs to have seen one of the model's films. `folder`, which must lie outside the run's,
-    also gets the `unserved_users`, who have no list, and the seen but `unknown_films`.
+    also gets the `unserved_users`, who have no list, and the seen but `unknown_films`. A factor
+    model serves the users it was trained on, unless told to `fold_in` everyone from their `views`.
     """
     spark, k = views.sparkSession, list_length(k)
     if f"{full_url(spark, folder)}/".startswith(f"{full_url(spark, run_folder)}/"):
         raise ValueError(f"{folder} lies in the saved run, which has to stay as it is")
     name, recommender, model = load_run(spark, run_folder)
     views, films = views.where(present(*PAIR)), _known_films(model)
+    if fold_in:
+        model = recommender.fold_in(model, views)
     servable = salted_join(views.select(PAIR), films, "item_id").select("user_id").distinct()
     ranked = recommender.recommend(model, views, k).join(servable, "user_id", "left_semi")
     lists = submit(ranked, folder, name)

@@ -28,6 +28,7 @@ from reelrank.plans.submissions import (
     blend_static_and_sequential,
     save_factor_model,
     submit_factor_model,
+    submit_new_users,
 )
 from reelrank.queries import sql_parts as sql
 from reelrank.session import materialize, work_folder
@@ -198,6 +199,16 @@ SAVED_MODEL_SUBMISSION_SQL = sql.best_unseen(f"""
 """)
 
 
+def new_user_submission(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Solve for the vectors of users that the saved factor model lacks, and submit ten each."""
+    folder, tables = out_dir or work_folder(spark, "new-users"), parquet_tables(spark, data_dir)
+    save_factor_model(tables["user_vectors"], tables["film_vectors"], f"{folder}/model")
+    views = tables["train_ratings"].select(PAIR).union(tables["rating_feed"].select(PAIR))
+    return submit_new_users(f"{folder}/model", views, folder)
+
+
 def approx_vector_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the best ten unseen films per user, from an index that skips most user-film pairs."""
     tables = parquet_tables(spark, data_dir)
