@@ -114,19 +114,44 @@ def _weight_rows(tiles: DataFrame, n_films: int, side: int) -> DataFrame:
     )
 
 
+def _positions(rows: DataFrame, film: str) -> DataFrame:
+    numbered = encode_ids(rows, film, "number")
+    return materialize(numbered.select(film, F.col("number") - 1).toDF("item_id", "position"))
+
+
+def _solve(gram_rows: DataFrame, films: DataFrame, l2: float, max_tile_side: int) -> DataFrame:
+    n_films = films.count()
+    side = ceil(n_films / ceil(n_films / max_tile_side)) if n_films else 1
+    gram = _gram_tiles(gram_rows, n_films, side, l2)
+    weights = _weight_rows(inverse(gram, ceil(n_films / side)), n_films, side)
+    return weights.join(hint_if_small(films), "position").select("item_id", "position", "weights")
+
+
 def fit_ease(log: DataFrame, l2: float = 250.0, max_tile_side: int = MAX_TILE_SIDE) -> DataFrame:
     """Per seen film: item_id, its `position`, and the `weights` to it from all positions.
 
     The weights are packed as little-endian doubles, which Spark moves whole and not one by one.
     """
-    numbered = encode_ids(log.where(present(*PAIR)), "item_id", "number")
-    films = materialize(numbered.select("item_id", (F.col("number") - 1).alias("position")))
+    films = _positions(log.where(present(*PAIR)), "item_id")
     baskets = _positioned_baskets(log, films, "inner").drop("seen").toDF("user_id", "item_ids")
-    n_films = films.count()
-    side = ceil(n_films / ceil(n_films / max_tile_side)) if n_films else 1
-    gram = _gram_tiles(cooccurrence_rows(materialize(baskets)), n_films, side, l2)
-    weights = _weight_rows(inverse(gram, ceil(n_films / side)), n_films, side)
-    return weights.join(hint_if_small(films), "position").select("item_id", "position", "weights")
+    return _solve(cooccurrence_rows(materialize(baskets)), films, l2, max_tile_side)
+
+
+def fit_ease_from_counts(
+    counts: DataFrame, l2: float = 250.0, max_tile_side: int = MAX_TILE_SIDE
+) -> DataFrame:
+    """The same model from a log's stored `pair_counts`, at a cost that its length has no part in.
+
+    A film has at most one count for each other film, so no key is hot however popular it is.
+    """
+    films = _positions(counts, "item_a")
+    ends = hint_if_small(films)
+    upper = counts.join(ends.toDF("item_a", "a"), "item_a").join(ends.toDF("item_b", "b"), "item_b")
+    cells = upper.withColumn("src_item", F.explode(F.array_distinct(F.array("a", "b"))))
+    cell = F.struct(F.expr("a + b - src_item").alias("other"), "n_users")
+    rows = cells.groupBy("src_item").agg(F.collect_list(cell).alias("cells"))
+    gram_rows = rows.selectExpr("src_item", "cells.other AS dst_items", "cells.n_users AS counts")
+    return _solve(gram_rows, films, l2, max_tile_side)
 
 
 def _sum_of_weights(targets: pa.Table) -> Scorer:

@@ -137,3 +137,7 @@ class CooccurrenceCounts:
         """The current `n_users` of every pair item_a <= item_b."""
         counts = load_model(self.spark, self.path)["counts"]
         return counts.select(*_FILM_PAIR, F.col("users_after").alias("n_users"))
+
+    def seen(self) -> DataFrame:
+        """The (user_id, item_id) pairs that those counts are of."""
+        return load_model(self.spark, self.path)["seen"]

@@ -22,12 +22,14 @@ from reelrank.models.vectors import (
 )
 from reelrank.operators.interactions import PAIR, VIEW, present, user_baskets
 from reelrank.plans.experiment import fit_whole_log, submit
+from reelrank.plans.merges import CooccurrenceCounts
 from reelrank.plans.reranking import rerank_and_submit
 from reelrank.plans.saved_run import recommend_from_run
 from reelrank.plans.submissions import (
     blend_static_and_sequential,
     save_factor_model,
     submit_factor_model,
+    submit_from_counts,
     submit_new_users,
 )
 from reelrank.queries import sql_parts as sql
@@ -98,6 +100,17 @@ def ease_submission(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _fit_and_submit(spark, data_dir, out_dir, "ease")
 
 
+def refresh_ease_submission(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Add the feed to stored co-occurrence counts, fit `ease` from those alone, and submit."""
+    folder, tables = out_dir or work_folder(spark, "ease-refresh"), parquet_tables(spark, data_dir)
+    counts = CooccurrenceCounts(spark, folder)
+    counts.initialize(tables["train_ratings"])
+    counts.update(tables["rating_feed"])
+    return submit_from_counts(counts, folder)
+
+
 def recommend_from_saved_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_dir: str | None = None
 ) -> DataFrame:

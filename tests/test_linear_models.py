@@ -8,11 +8,12 @@ import pyarrow as pa
 import pytest
 
 from reelrank.models import blocks, cholesky, cooccurrence, ease
-from reelrank.models.ease import fit_ease
+from reelrank.models.ease import fit_ease, fit_ease_from_counts
 from reelrank.models.item_weights import weights_ranker
 from reelrank.models.neighbourhood import fit_admm_slim, fit_ease_neighbours, needed_counts
 from reelrank.models.transitions import fit_transitions, recommend_from_latest
 from reelrank.operators.interactions import user_baskets
+from reelrank.plans.saved_run import load_run
 from reelrank.queries import recommendations
 from reelrank.session import materialize
 from tests.support import assert_rows, best_unseen, log_of, rows_of, seen_sets, settings, submitted
@@ -149,6 +150,27 @@ def test_ease_submission(spark, awkward, awkward_dir, out):
     assert submitted(out) == {user: [row[2] for row in own] for user, own in lists.items() if own}
 
 
+def test_ease_from_stored_counts_equals_the_closed_form(baskets, dense):
+    counts = materialize(cooccurrence.pair_counts(baskets))
+    model = rows_of(fit_ease_from_counts(counts, l2=5.0, max_tile_side=21))
+    assert [row[:2] for row in model] == [(film, place) for place, film in enumerate(dense.films)]
+    weights = [np.frombuffer(row[2], "<f8") for row in model]
+    np.testing.assert_allclose(weights, dense.ease(5.0).T, atol=1e-12)
+
+
+def test_refreshed_ease_equals_a_fit_on_all_views_and_needs_the_log_once(
+    spark, awkward, awkward_dir, empty_dir, out
+):
+    dense = Dense(seen_sets([*awkward["train_ratings"], *(r[1:4] for r in awkward["rating_feed"])]))
+    expected = []
+    for (user, films), line in zip(dense.seen.items(), (dense.x @ dense.ease(250.0)).round(9)):
+        expected += best_unseen(user, dict(zip(dense.films, line)), films)
+    for data_dir in (awkward_dir, empty_dir):
+        assert_rows(recommendations.refresh_ease_submission(spark, data_dir, out), expected)
+    assert load_run(spark, out)[0] == "ease"
+    assert recommendations.refresh_ease_submission(spark, empty_dir).collect() == []
+
+
 def test_ease_scores_add_up_across_the_steps_of_the_sparse_product(monkeypatch):
     monkeypatch.setattr(blocks, "_PAIRS_AT_ONCE", 3)
     weights = np.random.default_rng(0).normal(size=(4, 9))
