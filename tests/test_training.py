@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 from functools import partial
 from itertools import combinations, takewhile
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -23,7 +24,7 @@ from reelrank.operators.interactions import user_baskets
 from reelrank.operators.release import SPAN_EDGES
 from reelrank.plans.experiment import Evaluation, run_experiment
 from reelrank.queries import training
-from reelrank.session import materialize, run_side_by_side
+from reelrank.session import materialize, run_side_by_side, shared_folder
 from reelrank.sources.tables import read_table
 from tests.support import (
     Stopped,
@@ -352,3 +353,18 @@ def test_each_of_70000_films_keeps_its_own_vector_and_attributes(spark, out):
     items = log.select("item_id", F.col("item_id").alias("director"))
     machine = FactorizationMachine(negatives=1).objective(FitInputs(log, log, out, items=items))
     assert machine.table.nodes.count() == 7_000 + 2 * 70_000
+
+
+def kept_states(folder):
+    return sorted(int(state.parent.name[-4:]) for state in Path(folder).glob("*/epoch-*/state"))
+
+
+def test_a_run_keeps_only_its_best_and_its_latest_state(spark, inputs, out, monkeypatch):
+    model, scores = replace(SMALL, epochs=4), iter([0.1, 0.3, 0.2, 0.2])
+    monkeypatch.setattr(Trainer, "_score", lambda *_: next(scores))
+    trainer = Trainer(model.objective(inputs), model, f"{out}/run", None)
+    checkpoints = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(checkpoints.glob("rdd-*"))
+    assert trainer.fit()["users"].count() == 6
+    assert kept_states(out) == [2, 4]
+    assert before and len(set(checkpoints.glob("rdd-*")) - before) <= 1
