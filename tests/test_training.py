@@ -368,3 +368,11 @@ def test_a_run_keeps_only_its_best_and_its_latest_state(spark, inputs, out, monk
     assert trainer.fit()["users"].count() == 6
     assert kept_states(out) == [2, 4]
     assert before and len(set(checkpoints.glob("rdd-*")) - before) <= 1
+
+
+def test_without_validation_one_state_stays_and_a_shorter_rerun_still_works(inputs, out):
+    shorter = replace(SMALL, epochs=1)
+    SMALL.fit(inputs)
+    assert kept_states(out) == [2]
+    assert_same_model(shorter.fit(inputs), shorter.fit(replace(inputs, folder=f"{out}/fresh")))
+    assert kept_states(out) == [2]
