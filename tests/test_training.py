@@ -376,3 +376,16 @@ def test_without_validation_one_state_stays_and_a_shorter_rerun_still_works(inpu
     assert kept_states(out) == [2]
     assert_same_model(shorter.fit(inputs), shorter.fit(replace(inputs, folder=f"{out}/fresh")))
     assert kept_states(out) == [2]
+
+
+def test_candidates_are_scored_in_place_as_the_join_scores_them(described, monkeypatch, capsys):
+    machine = FactorizationMachine(size=2, epochs=1, steps=1, candidates=3)
+    spans = described.recent_spans.withColumn(SPAN_EDGES[1], F.lit(3).cast("bigint"))
+    model = machine.fit(replace(described, recent_spans=spans))
+    in_place = machine.recommend(model, described.train, 2)
+    in_place.explain()
+    assert "zip_with" not in capsys.readouterr().out
+    monkeypatch.setattr("reelrank.models.learned.model.is_small", lambda _: False)
+    joined = rows_of(machine.recommend(model, described.train, 2))
+    assert len(joined) == 12
+    assert_rows(in_place, joined)
