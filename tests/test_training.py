@@ -389,3 +389,18 @@ def test_candidates_are_scored_in_place_as_the_join_scores_them(described, monke
     joined = rows_of(machine.recommend(model, described.train, 2))
     assert len(joined) == 12
     assert_rows(in_place, joined)
+
+
+@pytest.mark.parametrize("largest_mass", [1, 10**7])
+def test_few_negatives_need_a_search_for_their_film(monkeypatch, largest_mass):
+    rng, search, searched = np.random.default_rng(0), np.searchsorted, []
+    ends = rng.integers(1, largest_mass + 1, 100).cumsum()
+    points = np.r_[0, ends - 1, ends[:-1], rng.integers(0, ends[-1], 50_000)]
+
+    def counted(line, wanted, side):
+        searched.append(len(wanted))
+        return search(line, wanted, side)
+
+    monkeypatch.setattr(np, "searchsorted", counted)
+    assert examples._stretch_of(ends, points).tolist() == search(ends, points, "right").tolist()
+    assert sum(searched) < len(points) / 5
