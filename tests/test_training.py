@@ -404,3 +404,18 @@ def test_few_negatives_need_a_search_for_their_film(monkeypatch, largest_mass):
     monkeypatch.setattr(np, "searchsorted", counted)
     assert examples._stretch_of(ends, points).tolist() == search(ends, points, "right").tolist()
     assert sum(searched) < len(points) / 5
+
+
+def test_dense_pairs_are_summed_by_strips_as_sparse_ones_are_one_by_one(monkeypatch):
+    rng = np.random.default_rng(0)
+    vectors, weights = rng.normal(size=(300, 3)), rng.normal(size=2_000)
+    left, right = rng.integers(5, 280, 2_000), rng.integers(250, 299, 2_000)
+    matrix = np.zeros((300, 300))
+    np.add.at(matrix, (left, right), weights)
+    monkeypatch.setattr(blocks, "_CELLS_AT_ONCE", 500)
+    for cells_per_pair, unused in ((64, "spread"), (0, "_spread_by_strips")):
+        with monkeypatch.context() as patch:
+            patch.setattr(blocks, "_MAX_CELLS_PER_PAIR", cells_per_pair)
+            patch.delattr(blocks, unused)
+            sums = blocks.spread_both_ways(vectors, left, right, weights)
+        np.testing.assert_allclose(sums, (matrix + matrix.T) @ vectors, atol=1e-12)
