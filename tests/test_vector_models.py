@@ -182,3 +182,21 @@ def test_propagation_equals_dense_matrix_powers(spark, awkward, awkward_dir, mon
 )
 def test_no_vectors_give_no_rows(spark, empty_dir, job):
     assert rows_of(job(spark, empty_dir)) == []
+
+
+def test_only_scores_that_may_be_listed_are_sorted(monkeypatch):
+    rng, partition, handled = np.random.default_rng(0), np.partition, []
+    tastes, vectors = rng.normal(size=(50, 64)), rng.normal(size=(4_000, 64))
+    films = pa.table({"item_id": range(4_000), "embedding": vectors.tolist()})
+    known = {"seen": [[3]] * 50, "floor": pa.nulls(50, pa.float64())}
+    users = pa.record_batch({"user_id": range(50), "embedding": tastes.tolist(), **known})
+
+    def counted(scores, place):
+        handled.append(scores.size)
+        return partition(scores, place)
+
+    monkeypatch.setattr(np, "partition", counted)
+    found, n_scores = FilmBands(films).search(users, 10)
+    lists = (best_unseen(u, dict(enumerate(vectors @ tastes[u])), [3]) for u in range(50))
+    assert found["item_id"].to_pylist() == [row[2] for own in lists for row in own]
+    assert sum(handled) < n_scores / 4
