@@ -5,7 +5,10 @@ import re
 import pytest
 
 from reelrank import session
+from reelrank.models.transitions import fit_transitions, recommend_successors
 from reelrank.operators import metrics, voting
+from reelrank.operators.interactions import user_baskets
+from reelrank.plans.experiment import Evaluation
 from reelrank.queries import all_jobs
 from reelrank.sources.tables import read_table
 from tests.support import assert_matches_sql, settings, sql_of
@@ -61,3 +64,14 @@ def test_many_votes_are_cut_and_scored_where_their_user_is(spark, sample_dir, la
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(metrics.leaderboard(lists, heldout, ["a"]))
     assert len(re.findall(r"hashpartitioning\(user_id\S+ item_id", plan)) == 1
+
+
+def test_a_user_meets_the_successors_as_one_row(large, plan_of):
+    log = large("train_ratings")
+    transitions = session.materialize(fit_transitions(log))
+    plan = plan_of(recommend_successors(log, user_baskets(log), transitions))
+    assert "Generate" not in plan[plan.index("Join") :]
+
+
+def test_a_split_takes_tasks_by_the_length_of_the_log(large):
+    assert Evaluation().split_log(large("train_ratings")).rdd.getNumPartitions() == TASKS
