@@ -5,6 +5,7 @@ import re
 import pytest
 
 from reelrank import session
+from reelrank.models.item_weights import score_item_weights
 from reelrank.models.transitions import fit_transitions, recommend_successors
 from reelrank.operators import metrics, voting
 from reelrank.operators.interactions import user_baskets
@@ -75,3 +76,12 @@ def test_a_user_meets_the_successors_as_one_row(large, plan_of):
 
 def test_a_split_takes_tasks_by_the_length_of_the_log(large):
     assert Evaluation().split_log(large("train_ratings")).rdd.getNumPartitions() == TASKS
+
+
+def test_summing_weights_takes_tasks_by_the_weights_that_are_reached(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    weights = spark.range(8).selectExpr("id % 2 AS src_item", "id + 2 AS dst_item", "1 AS weight")
+    for n_users in (30, 60):
+        baskets = spark.range(n_users).selectExpr("id AS user_id", "array(0L, 1L) AS item_ids")
+        scores = score_item_weights(baskets, weights)
+        assert shuffles(plan_of(scores)) == [n_users // 5] and scores.count() == 8 * n_users
