@@ -9,6 +9,7 @@ from reelrank.models.item_weights import score_item_weights
 from reelrank.models.transitions import fit_transitions, recommend_successors
 from reelrank.operators import metrics, voting
 from reelrank.operators.interactions import user_baskets
+from reelrank.operators.timeline import look_back
 from reelrank.plans.experiment import Evaluation
 from reelrank.queries import all_jobs
 from reelrank.sources.tables import read_table
@@ -85,3 +86,7 @@ def test_summing_weights_takes_tasks_by_the_weights_that_are_reached(spark, monk
         baskets = spark.range(n_users).selectExpr("id AS user_id", "array(0L, 1L) AS item_ids")
         scores = score_item_weights(baskets, weights)
         assert shuffles(plan_of(scores)) == [n_users // 5] and scores.count() == 8 * n_users
+
+
+def test_looking_back_takes_tasks_by_the_length_of_the_log(large, plan_of):
+    assert shuffles(plan_of(look_back(large("train_ratings"), 1, {}))) == [TASKS]
