@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.interactions import VIEW, complete_rows, first_views
 from reelrank.operators.splits import BOARDS, TRAIN, hide_test_pairs
 from reelrank.operators.timeline import number_first_views
-from reelrank.session import materialize
+from reelrank.session import materialize, tasks_for
 from reelrank.sources.model_store import save_model
 
 
@@ -18,7 +18,8 @@ def write_test_sets(
     The tables `train_ratings` and `heldout_ratings` make the folder an input for the other jobs,
     and `summary` has the rows and users of each set.
     """
-    numbered = number_first_views(first_views(complete_rows(log)))
+    tasks = tasks_for(log)
+    numbered = number_first_views(first_views(complete_rows(log), tasks), tasks=tasks)
     pairs = materialize(hide_test_pairs(numbered, train_ratio, seed))
     split = F.col("split")
     counts = F.count("user_id").alias("n_rows"), F.count_distinct("user_id").alias("n_users")

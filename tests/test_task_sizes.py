@@ -90,3 +90,8 @@ def test_summing_weights_takes_tasks_by_the_weights_that_are_reached(spark, monk
 
 def test_looking_back_takes_tasks_by_the_length_of_the_log(large, plan_of):
     assert shuffles(plan_of(look_back(large("train_ratings"), 1, {}))) == [TASKS]
+
+
+def test_hiding_test_films_takes_tasks_by_the_length_of_the_log(spark, sample_dir, large, out):
+    large("train_ratings")
+    assert all_jobs()["build_test_sets"](spark, sample_dir, out).rdd.getNumPartitions() == TASKS
