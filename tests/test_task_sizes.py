@@ -95,3 +95,8 @@ def test_looking_back_takes_tasks_by_the_length_of_the_log(large, plan_of):
 def test_hiding_test_films_takes_tasks_by_the_length_of_the_log(spark, sample_dir, large, out):
     large("train_ratings")
     assert all_jobs()["build_test_sets"](spark, sample_dir, out).rdd.getNumPartitions() == TASKS
+
+
+def test_a_vote_takes_tasks_by_the_length_of_the_lists(large, checked_shuffles):
+    large("model_rankings")
+    assert checked_shuffles("weighted_vote") == [TASKS] * 2
