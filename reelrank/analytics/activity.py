@@ -10,7 +10,7 @@ from reelrank.functions.numbers import share_of_total
 from reelrank.operators.interactions import complete_rows, distinct_views, user_activity
 from reelrank.operators.sessions import SESSION_GAP_SECONDS, sessions
 from reelrank.operators.timeline import look_back, time_order
-from reelrank.session import broadcast_if_small
+from reelrank.session import broadcast_if_small, tasks_for
 
 TOP_PERCENTS = (10, 20, 30)
 WHOLE_LOG = "all"
@@ -97,8 +97,9 @@ def interaction_gaps(log: DataFrame) -> DataFrame:
 
 def session_lengths(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per number of views."""
+    tasks = tasks_for(log)
     return (
-        sessions(distinct_views(log), gap_seconds)
+        sessions(distinct_views(log, tasks), gap_seconds, tasks)
         .groupBy(F.col("n_views").alias("session_size"))
         .agg(F.count("*").alias("n_sessions"))
         .withColumn("share", share_of_total("n_sessions"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import floor_div
+from reelrank.session import dealt
 
 SESSION_GAP_SECONDS = 1_800
 BULK_SESSION_VIEWS = 10
@@ -19,11 +20,16 @@ def _tick(gap_seconds: int) -> Column:
     return F.zeroifnull(floor_div(F.col("ts"), gap_seconds + 1)).alias("tick")
 
 
-def view_spans(views: DataFrame, gap_seconds: int) -> DataFrame:
+def _by_tick(views: DataFrame, gap_seconds: int, tasks: int | None) -> DataFrame:
+    return dealt(views.select("*", _tick(gap_seconds)), tasks, "user_id", "tick")
+
+
+def view_spans(views: DataFrame, gap_seconds: int, tasks: int | None = None) -> DataFrame:
     """Distinct views combined per user and tick: start_ts, end_ts and n_views."""
-    return views.groupBy("user_id", _tick(gap_seconds)).agg(
+    spans = _by_tick(views, gap_seconds, tasks).groupBy("user_id", "tick").agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_views")
     )
+    return dealt(spans, tasks, "user_id")
 
 
 def with_session_start(spans: DataFrame, gap_seconds: int) -> DataFrame:
@@ -46,9 +52,11 @@ def merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def sessions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """One row per session of the distinct `views`."""
-    return merge_spans(view_spans(views, gap_seconds), gap_seconds)
+def sessions(
+    views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, tasks: int | None = None
+) -> DataFrame:
+    """One row per session of the distinct `views`, worked out by that many `tasks` if given."""
+    return merge_spans(view_spans(views, gap_seconds, tasks), gap_seconds)
 
 
 def with_session_size(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

@@ -100,3 +100,8 @@ def test_hiding_test_films_takes_tasks_by_the_length_of_the_log(spark, sample_di
 def test_a_vote_takes_tasks_by_the_length_of_the_lists(large, checked_shuffles):
     large("model_rankings")
     assert checked_shuffles("weighted_vote") == [TASKS] * 2
+
+
+def test_sessions_take_tasks_by_the_length_of_the_log(large, checked_shuffles):
+    large("train_ratings")
+    assert checked_shuffles("session_lengths") == [TASKS] * 3
