@@ -10,6 +10,7 @@ from reelrank.operators.catalogue import attach
 from reelrank.operators.interactions import complete_rows, distinct_views
 from reelrank.operators.labels import genre_lists
 from reelrank.operators.sessions import BULK_SESSION_VIEWS, SESSION_GAP_SECONDS, with_session_size
+from reelrank.session import tasks_for
 
 
 def _genre_matrix(genres: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ def bulk_genre_share(
     bulk_views: int = BULK_SESSION_VIEWS,
 ) -> DataFrame:
     """The genre mix of 'bulk' sessions, with `bulk_views` or more, and of 'sporadic' ones."""
-    views = with_session_size(distinct_views(log), gap_seconds)
+    tasks = tasks_for(log)
+    views = with_session_size(distinct_views(log, tasks), gap_seconds, tasks)
     kind = F.when(F.col("session_size") >= bulk_views, "bulk").otherwise("sporadic")
     counts = rows_per_genre(views, genres, "session_kind", kind)
     return counts.withColumn("share", share_of_total("n_rows", "session_kind"))

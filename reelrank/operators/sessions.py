@@ -59,10 +59,12 @@ def sessions(
     return merge_spans(view_spans(views, gap_seconds, tasks), gap_seconds)
 
 
-def with_session_size(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def with_session_size(
+    views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, tasks: int | None = None
+) -> DataFrame:
     """Add to each distinct view the number of views in its session."""
     size = F.sum("n_views").over(Window.partitionBy("user_id", "session_start"))
-    ticks = with_session_start(view_spans(views, gap_seconds), gap_seconds).select(
+    ticks = with_session_start(view_spans(views, gap_seconds, tasks), gap_seconds).select(
         "user_id", "tick", size.alias("session_size")
     )
-    return views.select("*", _tick(gap_seconds)).join(ticks, ["user_id", "tick"]).drop("tick")
+    return _by_tick(views, gap_seconds, tasks).join(ticks, ["user_id", "tick"]).drop("tick")

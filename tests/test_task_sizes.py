@@ -105,3 +105,8 @@ def test_a_vote_takes_tasks_by_the_length_of_the_lists(large, checked_shuffles):
 def test_sessions_take_tasks_by_the_length_of_the_log(large, checked_shuffles):
     large("train_ratings")
     assert checked_shuffles("session_lengths") == [TASKS] * 3
+
+
+def test_session_sizes_take_tasks_by_the_length_of_the_log(large, checked_shuffles):
+    large("train_ratings")
+    assert set(checked_shuffles("bulk_genre_share")) == {TASKS}
