@@ -13,19 +13,30 @@ from reelrank.operators.interactions import complete_rows
 from reelrank.operators.labels import genre_lists
 from reelrank.operators.numbering import encode_ids
 from reelrank.operators.ranking import top_k
+from reelrank.operators.skew import HOT_ROWS
 from reelrank.operators.timeline import number_views
-from reelrank.session import broadcast_if_small, materialize
+from reelrank.session import broadcast_if_small, dealt, materialize, tasks_for
 
 
-def _genre_counts(rows: DataFrame, genres: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Rows per group and genre, and their `share` of the group. A null genre counts all rows."""
+def _genre_counts(
+    rows: DataFrame, genres: DataFrame, by: Sequence[str], tasks: int | None = None
+) -> DataFrame:
+    """Rows per group and genre, and their `share` of the group. A null genre counts all rows.
+
+    Given a number of `tasks`, rows need a `part` that cuts a huge group into bounded pieces.
+    """
     everything = F.lit(None).cast("string")
+    genre = F.explode(F.array_append(or_empty("genres"), everything))
+    pieces = [*by, "part"] if tasks else by
     counts = (
-        attach(rows, genre_lists(genres))
-        .withColumn("genre", F.explode(F.array_append(or_empty("genres"), everything)))
-        .groupBy(*by, "genre")
+        attach(dealt(rows, tasks, *pieces), genre_lists(genres))
+        .withColumn("genre", genre)
+        .groupBy(*pieces, "genre")
         .agg(F.count("*").alias("n_rows"))
     )
+    if tasks:
+        whole = dealt(counts, tasks, *by).groupBy(*by, "genre")
+        counts = whole.agg(F.sum("n_rows").alias("n_rows"))
     all_rows = F.max("n_rows").over(Window.partitionBy(*by))
     return counts.withColumn("share", F.col("n_rows") / all_rows)
 
@@ -103,8 +114,9 @@ def preference_evolution(log: DataFrame, genres: DataFrame, periods: int = 5) ->
         floor_div(place - long_periods, F.greatest(size, F.lit(1)))
     )
     views = number_views(log).withColumn("period_no", (period + 1).cast("int"))
+    parts = views.withColumn("part", floor_div(place, HOT_ROWS))
     return (
-        _genre_counts(views, genres, ["user_id", "period_no"])
+        _genre_counts(parts, genres, ["user_id", "period_no"], tasks_for(log))
         .where(F.col("genre").isNotNull())
         .withColumn("percentage", 100 * F.col("share"))
         .drop("share")

@@ -110,3 +110,9 @@ def test_sessions_take_tasks_by_the_length_of_the_log(large, checked_shuffles):
 def test_session_sizes_take_tasks_by_the_length_of_the_log(large, checked_shuffles):
     large("train_ratings")
     assert set(checked_shuffles("bulk_genre_share")) == {TASKS}
+
+
+def test_periods_take_tasks_by_the_length_of_the_log(large, checked_shuffles, monkeypatch):
+    large("train_ratings")
+    monkeypatch.setattr("reelrank.analytics.tastes.HOT_ROWS", 7)
+    assert checked_shuffles("preference_evolution") == [TASKS] * 3
