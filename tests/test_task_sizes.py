@@ -5,7 +5,9 @@ import re
 import pytest
 
 from reelrank import session
+from reelrank.models.ease import ease_ranker, fit_ease
 from reelrank.models.item_weights import score_item_weights
+from reelrank.models.retrieval import CatalogueRanker
 from reelrank.models.transitions import fit_transitions, recommend_successors
 from reelrank.operators import metrics, voting
 from reelrank.operators.interactions import user_baskets
@@ -13,7 +15,7 @@ from reelrank.operators.timeline import look_back
 from reelrank.plans.experiment import Evaluation
 from reelrank.queries import all_jobs
 from reelrank.sources.tables import read_table
-from tests.support import assert_matches_sql, settings, sql_of
+from tests.support import assert_matches_sql, log_of, rows_of, settings, sql_of
 
 TASKS = 7
 
@@ -116,3 +118,22 @@ def test_periods_take_tasks_by_the_length_of_the_log(large, checked_shuffles, mo
     large("train_ratings")
     monkeypatch.setattr("reelrank.analytics.tastes.HOT_ROWS", 7)
     assert checked_shuffles("preference_evolution") == [TASKS] * 3
+
+
+def test_a_user_takes_one_narrow_list_to_the_blocks_of_the_autoencoder(spark, monkeypatch):
+    log = log_of(spark, [(user, 2**40 + (user + n) % 9, n) for user in range(6) for n in range(3)])
+    model, history = session.materialize(fit_ease(log)), log.union(log_of(spark, [(9, -1, 0)]))
+    whole, sent = rows_of(ease_ranker(model)(history, 4)), []
+
+    class InBlocks(CatalogueRanker):
+        def __init__(self, catalogue, n_bytes):
+            super().__init__(catalogue, n_bytes // 3, n_bytes)
+
+        def top_k(self, users, *args, **options):
+            sent.extend(users.dtypes)
+            return super().top_k(users, *args, **options)
+
+    monkeypatch.setattr("reelrank.models.ease.CatalogueRanker", InBlocks)
+    assert rows_of(ease_ranker(model)(history, 4)) == whole
+    assert whole[-4:] == [(9, place + 1, 2**40 + place, 0.0) for place in range(4)]
+    assert sent == [("user_id", "bigint"), ("seen", "array<int>")]
