@@ -1,10 +1,15 @@
 """More rows make more tasks rather than larger ones, and no job moves more rows than it must."""
 
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank import session
+from reelrank.functions.arrow import from_matrix
+from reelrank.models import cooccurrence
 from reelrank.models.ease import ease_ranker, fit_ease
 from reelrank.models.item_weights import score_item_weights
 from reelrank.models.retrieval import CatalogueRanker
@@ -137,3 +142,14 @@ def test_a_user_takes_one_narrow_list_to_the_blocks_of_the_autoencoder(spark, mo
     assert rows_of(ease_ranker(model)(history, 4)) == whole
     assert whole[-4:] == [(9, place + 1, 2**40 + place, 0.0) for place in range(4)]
     assert sent == [("user_id", "bigint"), ("seen", "array<int>")]
+
+
+def test_counting_a_chunk_takes_few_bytes_for_each_pair():
+    baskets = pa.chunked_array([from_matrix(np.arange(100_000).reshape(-1, 50) % 1_000)] * 5)
+    tracemalloc.start()
+    try:
+        rows = cooccurrence._multiply(baskets, baskets, lambda films: films >= 0, None)
+        total, (_, peak) = sum(row.counts.sum() for row in rows), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert total == 500_000 * 50 and peak < 500_000 * 32
