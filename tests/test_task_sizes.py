@@ -153,3 +153,8 @@ def test_counting_a_chunk_takes_few_bytes_for_each_pair():
     finally:
         tracemalloc.stop()
     assert total == 500_000 * 50 and peak < 500_000 * 32
+
+
+def test_latest_views_take_tasks_by_the_length_of_the_log(large, checked_shuffles):
+    large("train_ratings")
+    assert checked_shuffles("latest_sequences") == [TASKS] * 2
