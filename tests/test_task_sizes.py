@@ -158,3 +158,11 @@ def test_counting_a_chunk_takes_few_bytes_for_each_pair():
 def test_latest_views_take_tasks_by_the_length_of_the_log(large, checked_shuffles):
     large("train_ratings")
     assert checked_shuffles("latest_sequences") == [TASKS] * 2
+
+
+def test_masking_takes_tasks_by_the_length_of_the_log(spark, sample_dir, large, plan_of):
+    job = all_jobs()["masked_sequences"]
+    expected = rows_of(job(spark, sample_dir))
+    large("train_ratings")
+    masked = job(spark, sample_dir)
+    assert shuffles(plan_of(masked)) == [TASKS] * 2 and rows_of(masked) == expected
