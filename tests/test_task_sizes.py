@@ -166,3 +166,8 @@ def test_masking_takes_tasks_by_the_length_of_the_log(spark, sample_dir, large,
     large("train_ratings")
     masked = job(spark, sample_dir)
     assert shuffles(plan_of(masked)) == [TASKS] * 2 and rows_of(masked) == expected
+
+
+def test_sequence_features_take_tasks_by_the_length_of_the_log(large, checked_shuffles):
+    large("train_ratings")
+    assert checked_shuffles("sequence_features") == [TASKS] * 2
