@@ -2,6 +2,7 @@
 
 import re
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -171,3 +172,10 @@ def test_masking_takes_tasks_by_the_length_of_the_log(spark, sample_dir, large,
 def test_sequence_features_take_tasks_by_the_length_of_the_log(large, checked_shuffles):
     large("train_ratings")
     assert checked_shuffles("sequence_features") == [TASKS] * 2
+
+
+def test_a_streams_first_sequences_take_tasks_by_the_log(spark, sample_dir, large, out):
+    large("train_ratings")
+    job = all_jobs()["stream_latest_sequences"]
+    assert_matches_sql(job(spark, sample_dir, out), sql_of(job), sample_dir)
+    assert len(list(Path(out).glob("**/initial/part-*"))) == TASKS
