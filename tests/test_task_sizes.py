@@ -174,6 +174,17 @@ def test_sequence_features_take_tasks_by_the_length_of_the_log(large, checked_sh
     assert checked_shuffles("sequence_features") == [TASKS] * 2
 
 
+@pytest.mark.parametrize("films_are_few", [True, False])
+def test_film_attributes_leave_the_sequences_in_sized_tasks(
+    spark, large, checked_shuffles, monkeypatch, films_are_few
+):
+    large("train_ratings")
+    monkeypatch.setattr("reelrank.operators.skew.is_small", lambda *_: films_are_few)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        planned = checked_shuffles("sequence_features")
+    assert set(planned) == {TASKS} and (len(planned) == 2) == films_are_few
+
+
 def test_a_streams_first_sequences_take_tasks_by_the_log(spark, sample_dir, large, out):
     large("train_ratings")
     job = all_jobs()["stream_latest_sequences"]
