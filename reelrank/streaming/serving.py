@@ -4,14 +4,15 @@ from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelrank.functions.arrays import or_empty
+from reelrank.functions.arrays import or_empty, total_length
 from reelrank.operators.ballots import first_places, ordered_lists
 from reelrank.operators.interactions import PAIR, complete_rows, present, user_baskets
 from reelrank.operators.ranking import TOP_K, top_k
 from reelrank.operators.release import second_rated
 from reelrank.operators.sequences import MAX_SEQUENCE_LENGTH, latest_steps, steps_to_sequences
+from reelrank.session import dealt, state_partitions, task_count
 from reelrank.sources.model_store import save_once
 from reelrank.streaming.extremes import keep_extremes
 from reelrank.streaming.feed import FeedJob
@@ -20,11 +21,13 @@ from reelrank.streaming.feed import FeedJob
 class _Upserts(FeedJob):
     """A table by `key`: its `initial` rows, and the whole new rows of each batch in `changes`.
 
-    The initial rows enter the state store as a second stream, together with the first batch.
+    The initial rows enter the state store as a second stream, together with the first batch. Each
+    element of their list `unpacked` is then a row, and those rows decide the number of tasks.
     """
 
     key: str
     schema: str
+    unpacked: str | None = None
 
     @abstractmethod
     def changes(self, initial: DataFrame, feed: DataFrame) -> DataFrame:
@@ -34,9 +37,19 @@ class _Upserts(FeedJob):
         initial = self.spark.readStream.schema(self.schema).parquet(f"{self.folder}/initial")
         return [self.by_batch("changes", self.changes(initial, feed).select(initial.columns))]
 
+    def _tasks(self) -> int:
+        initial = self.table("initial", self.schema)
+        n_rows = total_length(initial, self.unpacked) if self.unpacked else initial.count()
+        return task_count(self.spark, n_rows)
+
+    def start(self, feed: DataFrame, **trigger: object) -> list[StreamingQuery]:
+        with state_partitions(self.spark, self._tasks()):
+            return super().start(feed, **trigger)
+
     def latest(self) -> DataFrame:
         initial = self.table("initial", self.schema).withColumn("batch", F.lit(-1))
         versions = initial.union(self.table("changes", f"{self.schema}, batch bigint"))
+        versions = dealt(versions, self._tasks(), self.key)
         return top_k(versions, 1, [F.desc("batch")], [self.key]).drop("rank", "batch")
 
 
@@ -66,6 +79,7 @@ class LatestSequences(_Upserts):
 
     key = "user_id"
     schema = "user_id bigint, steps array<struct<ts: bigint, item_id: bigint>>"
+    unpacked = "steps"
 
     def __init__(self, spark: SparkSession, folder: str, max_length: int = MAX_SEQUENCE_LENGTH):
         super().__init__(spark, folder)
@@ -98,6 +112,7 @@ class ServedRecommendations(_Upserts):
     schema = (
         "model_name string, user_id bigint, entries array<struct<list_rank: int, item_id: bigint>>"
     )
+    unpacked = "entries"
 
     def __init__(self, spark: SparkSession, folder: str, k: int = TOP_K):
         super().__init__(spark, folder)
